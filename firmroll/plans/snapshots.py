@@ -10,7 +10,7 @@ from firmroll.operators.dictionary import DEFAULT_COUNTRY
 from firmroll.operators.loading import latest_deliveries, stage_keywords, stored_companies
 from firmroll.plans.common import RUN_TIME, adopted_target
 from firmroll.publishing.file_target import FileTarget
-from firmroll.publishing.refresh import load_slot, refresh_folder
+from firmroll.publishing.refresh import load_slot, refresh
 from firmroll.publishing.target import CACHE_TABLE, SLOT_TABLES, STAGE_TABLE, Snapshot
 from firmroll.sources.dictionaries import load_dictionary
 from firmroll.sources.scratch import output_or_scratch
@@ -30,7 +30,7 @@ def snapshot_refresh(
     """
     target = adopted_target(spark, folder, output, *SLOT_TABLES.values(), CACHE_TABLE)
     root = target.store.root
-    refresh_folder(spark, folder, root, country, run_time=run_time, allow_empty=output is None)
+    refresh(spark, folder, root, country, run_time=run_time, allow_empty=output is None)
     cached = ("keywords", "email", "phone", "created_at", "updated_at")
     served = target.read_active_snapshot().served()
     return served.select("ico", *schemas.ATTRIBUTES, *cached, "slot", "row_count", "batch_id")
@@ -49,7 +49,7 @@ def snapshot_first_load(
     target = FileTarget(spark, root)
     target.init_snapshot_tables(setup_time)
     after_setup = target.status().select(F.lit("setup").alias("phase"), "*")
-    refresh_folder(spark, folder, root, country, run_time=run_time, allow_empty=output is None)
+    refresh(spark, folder, root, country, run_time=run_time, allow_empty=output is None)
     return after_setup.unionByName(target.status().withColumn("phase", F.lit("loaded")))
 
 

@@ -96,16 +96,14 @@ class DatabaseTarget(Target):
     """Two slot tables with a meta row each, a cache table and a stage table.
 
     Spark's tasks write the rows in parallel; the database merges the stage and swaps the flags in
-    one transaction. ``table_names`` renames tables. Run one refresh at a time.
+    one transaction. Run one refresh at a time.
     """
 
-    def __init__(
-        self, spark: SparkSession, database: Database, table_names: Mapping[str, str] | None = None
-    ):
+    def __init__(self, spark: SparkSession, database: Database):
         self._spark = spark
         self._database = database
         self._dialect = dialect_of(database)
-        self._tables = {name: (table_names or {}).get(name, name) for name in _LAYOUT}
+        self._tables = {name: database.table(name) for name in _LAYOUT}
         self._slots = {slot: self._tables[name] for slot, name in SLOT_TABLES.items()}
         self._cache, self._stage = self._tables[CACHE_TABLE], self._tables[STAGE_TABLE]
 

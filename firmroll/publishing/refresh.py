@@ -5,13 +5,13 @@ nothing but the stored target to carry on.
 """
 
 import logging
-from collections.abc import Mapping
 from dataclasses import replace
 from datetime import UTC, datetime
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
+from firmroll import schemas
 from firmroll.errors import ConfigurationError, EmptyLoadError
 from firmroll.operators.dictionary import DEFAULT_COUNTRY, Dictionary
 from firmroll.operators.loading import company_rows, load_counts, stage_keywords
@@ -23,6 +23,7 @@ from firmroll.publishing.target import Load, Target, live_slot, other_slot
 from firmroll.register import Register
 from firmroll.sources.dictionaries import load_dictionary
 from firmroll.sources.jdbc import Database, scan_database
+from firmroll.sources.store import TableStore
 from firmroll.sources.tables import scan_registry
 
 log = logging.getLogger(__name__)
@@ -88,36 +89,41 @@ def refresh_snapshot(
     return load
 
 
-def refresh_folder(
+def open_register(spark: SparkSession, source: str | Database) -> Register:
+    """The register in a database, in the folder of an import or in a folder of Parquet tables."""
+    if isinstance(source, Database):
+        return scan_database(spark, source)
+    imported = TableStore(spark, source).current()
+    if imported.tables:
+        return Register(**{name: imported.read(name) for name in schemas.REGISTER})
+    return scan_registry(spark, source)
+
+
+def open_target(spark: SparkSession, target: str | Database | None) -> Target:
+    """The target in a database or a folder."""
+    if not target:
+        raise ConfigurationError("the target is not set")
+    kind = DatabaseTarget if isinstance(target, Database) else FileTarget
+    return kind(spark, target)
+
+
+def refresh(
     spark: SparkSession,
-    source: str,
-    target: str,
+    source: str | Database,
+    target: str | Database | None,
     country: str = DEFAULT_COUNTRY,
     dictionary_path: str | None = None,
+    dictionaries: str | None = None,
     run_time: datetime | None = None,
     allow_empty: bool = False,
 ) -> Load:
-    """Refresh the file target at ``target`` from the Parquet tables in the folder ``source``.
+    """The whole job, between any two of folders and databases.
 
-    The dictionary is the file at ``dictionary_path``, or else the country's in ``source``.
+    The dictionary is the file at ``dictionary_path``, or else the country's from the folder
+    ``dictionaries``, which defaults to a source folder. It is checked before anything is written.
     """
-    dictionary = load_dictionary(spark, source, country, dictionary_path)
-    register = scan_registry(spark, source)
-    return refresh_snapshot(register, dictionary, FileTarget(spark, target), run_time, allow_empty)
-
-
-def refresh_database(
-    spark: SparkSession,
-    source: Database,
-    target: Database | None,
-    dictionary: Dictionary,
-    table_names: Mapping[str, str] | None = None,
-    run_time: datetime | None = None,
-    allow_empty: bool = False,
-) -> Load:
-    """Refresh the slots and cache in one database from the register in another."""
-    if target is None:
-        raise ConfigurationError("the target database is not set")
-    destination = DatabaseTarget(spark, target, table_names)
-    register = scan_database(spark, source, table_names)
+    destination = open_target(spark, target)
+    folder = dictionaries or (source if isinstance(source, str) else None)
+    dictionary = load_dictionary(spark, folder, country, dictionary_path)
+    register = open_register(spark, source)
     return refresh_snapshot(register, dictionary, destination, run_time, allow_empty)

@@ -76,17 +76,22 @@ class Transaction:
 class Database:
     """Connection settings. ``properties`` may hold the user, the password and Spark JDBC options.
 
-    At most ``connections`` tasks read or write one table at a time.
+    At most ``connections`` tasks read or write one table at a time. ``table_names`` gives the
+    database's own name for each table that is called differently there.
     """
 
-    url: str | None
+    url: str | None = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
+    table_names: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         if not self.url:
             raise ConfigurationError("the JDBC URL of the database is not set")
 
+    def table(self, name: str) -> str:
+        return self.table_names.get(name, name)
+
     @contextmanager
     def transaction(self, spark: SparkSession) -> Iterator[Transaction]:
         """Commit the block's statements together, or roll all of them back if it raises."""
@@ -133,16 +138,11 @@ class Database:
         return {"fetchsize": "5000", "batchsize": "1000", **self.properties}
 
 
-def scan_database(
-    spark: SparkSession, database: Database, table_names: Mapping[str, str] | None = None
-) -> Register:
-    """Read the six register tables with their declared schemas; filters run in the database.
-
-    ``table_names`` gives the database's name for each table that is called differently there.
-    """
+def scan_database(spark: SparkSession, database: Database) -> Register:
+    """Read the six register tables with their declared schemas; filters run in the database."""
 
     def read(name: str) -> DataFrame:
-        rows = database.read_by_range(spark, (table_names or {}).get(name, name), SPLIT_COLUMNS[name])
+        rows = database.read_by_range(spark, database.table(name), SPLIT_COLUMNS[name])
         declared = StructType.fromDDL(schemas.REGISTER[name])
         return rows.select([F.col(c.name).cast(c.dataType).alias(c.name) for c in declared])
 

@@ -3,7 +3,7 @@
 import os
 from collections import Counter
 from collections.abc import Iterable, Mapping
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 import duckdb
@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from firmroll import schemas
+from firmroll.register import Register
 
 
 def sample_folder(scale: str) -> str:
@@ -36,11 +37,23 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[Mapping | tuple]) ->
     return spark.createDataFrame(arrow_table(schema, rows))
 
 
+def named_register(spark: SparkSession, companies: list[tuple[int, str]]) -> Register:
+    """A register in which organization n is active and has the nth number and name."""
+    tables = {name: [] for name in schemas.REGISTER}
+    for owner, (number, name) in enumerate(companies):
+        tables["organizations"].append({"id": owner, "source_register": "trades"})
+        tables["identifier_entries"].append((owner, number))
+        tables["name_entries"].append((owner, owner, name, date(2020, 1, 1)))
+    return Register(**{name: frame(spark, name, rows) for name, rows in tables.items()})
+
+
 def deliver(folder: Path | str, name: str, rows: Iterable[Mapping | tuple]) -> None:
     """Add one more file of rows to a table in a folder."""
     table = Path(folder) / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), table / f"{len(list(table.iterdir()))}.parquet")
+    # A running stream ignores hidden files, so it never sees half a delivery.
+    pq.write_table(arrow_table(name, rows), table / ".arriving")
+    (table / ".arriving").rename(table / f"{len(list(table.iterdir()))}.parquet")
 
 
 def write_tables(folder: Path | str, tables: Mapping[str, Iterable]) -> str:
@@ -50,6 +63,16 @@ def write_tables(folder: Path | str, tables: Mapping[str, Iterable]) -> str:
     return str(folder)
 
 
+def write_exports(folder: Path, **tables: list[str] | str | None) -> None:
+    """Write the register's CSV files: given lines under a header, a whole text, or no file."""
+    for name, schema in schemas.REGISTER.items():
+        content = tables.get(name, [])
+        if isinstance(content, list):
+            content = "\n".join([",".join(StructType.fromDDL(schema).names), *content, ""])
+        if content is not None:
+            (folder / f"{name}.csv").write_bytes(content.encode())
+
+
 def read_rows(folder: str, name: str) -> list[dict]:
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 

@@ -7,6 +7,7 @@ from firmroll.functions.text import fold_text
 from firmroll.operators.keyed import require_fields
 from firmroll.operators.profiles import current_entries
 from firmroll.operators.skew import lookup
+from firmroll.sources.scratch import materialize
 
 # An activity is boilerplate if more organizations than both of these limits hold it.
 BOILERPLATE_ORGANIZATIONS = 10
@@ -28,7 +29,7 @@ def without_boilerplate(held: DataFrame) -> DataFrame:
     """Drop the activities that so many organizations hold that they tell none apart."""
     n_organizations = held.agg(F.count_distinct("organization_id")).scalar()
     holders = F.col("count")
-    boilerplate = (
+    boilerplate = materialize(
         held.groupBy("activity")
         .count()
         .where(holders > BOILERPLATE_ORGANIZATIONS)

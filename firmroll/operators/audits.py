@@ -213,38 +213,38 @@ def shared_addresses(companies: DataFrame) -> DataFrame:
 
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Rows, nulls and distinct values of every column, and the empty values and size of texts."""
+    """Rows, nulls and distinct values of every column, and the empty values and size of texts.
 
-    def cells(table: str, rows: DataFrame) -> DataFrame:
-        def cell(name: str, kind: str) -> Column:
-            # As local time, two instants can read the same when the clocks go back.
-            value = F.unix_micros(name) if kind == "timestamp" else F.col(name)
-            return F.struct(F.lit(names.index((table, name))).alias("column"), value.cast("string").alias("value"))
+    All cells go through one aggregation, as text and under the number of their column.
+    """
+    columns = [(table, *column) for table, rows in tables.items() for column in rows.dtypes]
 
-        return rows.select(F.inline(F.array(*(cell(*column) for column in rows.dtypes))))
-
-    names = [(table, name) for table, rows in tables.items() for name in rows.columns]
-    is_text = [kind == "string" for rows in tables.values() for _, kind in rows.dtypes]
-    values = union_all(cells(*table) for table in tables.items()).groupBy("column", "value").count()
-    every_column = values.sparkSession.range(len(names)).select(F.col("id").cast("int").alias("column"))
+    def cells(table: str) -> DataFrame:
+        # As local time, two instants can read the same when the clocks go back.
+        texts = [
+            f"{number}, string({f'unix_micros({name})' if kind == 'timestamp' else name})"
+            for number, (owner, name, kind) in enumerate(columns)
+            if owner == table
+        ]
+        return tables[table].selectExpr(f"stack({len(texts)}, {', '.join(texts)}) AS (id, value)")
 
     def total(amount: Column) -> Column:
         return F.coalesce(F.sum(amount.cast("bigint") * F.col("count")), F.lit(0))
 
-    def of_column(facts: list) -> Column:
-        return F.lit(facts)[F.col("column")]
-
+    values = union_all(map(cells, tables)).groupBy("id", "value").count()
+    every_column = values.sparkSession.range(len(columns), numPartitions=1)
+    table_name, column_name, kind = (F.lit(list(facts))[F.col("id")] for facts in zip(*columns))
     return (
         union_all([values, every_column])
-        .groupBy("column")
+        .groupBy("id")
         .agg(
-            of_column([table for table, _ in names]).alias("table_name"),
-            of_column([name for _, name in names]).alias("column_name"),
+            table_name.alias("table_name"),
+            column_name.alias("column_name"),
             total(F.lit(1)).alias("n_rows"),
             total(F.isnull("value")).alias("n_null"),
             F.count("value").alias("n_distinct"),
-            F.when(of_column(is_text), total(F.col("value") == "")).alias("n_empty"),
-            F.when(of_column(is_text), total(F.length("value"))).alias("n_chars"),
+            F.when(kind == "string", total(F.col("value") == "")).alias("n_empty"),
+            F.when(kind == "string", total(F.length("value"))).alias("n_chars"),
         )
-        .drop("column")
+        .drop("id")
     )

@@ -35,8 +35,10 @@ def text_tokens(texts: DataFrame, key: str, text: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class TokenClassifier:
-    """``weights`` has a ``weight`` per ``token`` and ``label``. Its one row with a null token holds
-    the commonest label and that label's share."""
+    """A ``weight`` per ``token`` and ``label``.
+
+    The one row with a null token holds the commonest label and that label's share.
+    """
 
     weights: DataFrame
 
@@ -52,7 +54,8 @@ class TokenClassifier:
             .count()
             .withColumn("total", F.sum("count").over(Window.partitionBy("token")))
         )
-        strongest = top_per_key(counts, ["token"], [F.desc("count"), "label"], LABELS_PER_TOKEN, "_")
+        by_count = [F.desc("count"), "label"]
+        strongest = top_per_key(counts, ["token"], by_count, LABELS_PER_TOKEN, "_rank")
         weight = F.expr(f"count / (total + {SMOOTHING}) * ln(count / total / prior)")
         votes = strongest.join(priors, "label").select("token", "label", weight.alias("weight"))
         fallback = priors.orderBy(F.desc("prior"), "label").limit(1)

@@ -1,6 +1,6 @@
 """Clients, the users who look for companies: their segments, prospects and own register entry."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmroll.functions.lists import or_empty, slug_labels
@@ -64,7 +64,7 @@ def best_prospects(clients: DataFrame, companies: DataFrame, count: int) -> Data
     eligible = top_per_key(located, ["town", "keywords"], ["ico"], count, "_rank").drop("_rank")
     offered = subsets_by_size(materialize(eligible), "keywords", INDEXED_LABELS)
 
-    def best_position(labels: str):
+    def best_position(labels: str) -> Column:
         first_shared = F.get(F.array_intersect("keywords", labels), 0)
         return F.array_position("keywords", first_shared).cast("int")
 
@@ -72,7 +72,10 @@ def best_prospects(clients: DataFrame, companies: DataFrame, count: int) -> Data
     by_fit = [best_position("subset"), "ico"]
     leaders = top_per_key(union_all(offered), combination, by_fit, count, "_rank").drop("_rank")
     long_requests = wanted[-1].where(F.size("sought") > INDEXED_LABELS)
-    met = [lookup(union_all(wanted), leaders, combination), long_requests.join(offered[-1], combination)]
+    met = [
+        lookup(union_all(wanted), leaders, combination),
+        long_requests.join(offered[-1], combination),
+    ]
     candidates = union_all(met).select(
         *request,
         "ico",

@@ -12,7 +12,7 @@ from firmroll.sources.scratch import materialize
 # dimensions of the vectors, which bound the size of the cluster centres.
 WORD_HASHES = 2**18
 DIMENSIONS = 2**14
-# Keeps a word that everyone uses from weighing nothing, which could leave a vector without direction.
+# A word that everyone uses must weigh something, or a vector could be left without a direction.
 MIN_WEIGHT = 0.01
 ITERATIONS = 10
 SEED = 1
@@ -35,6 +35,7 @@ def cluster_by_words(texts: DataFrame, key: str, text: str, clusters: int) -> Da
     k_means = KMeans(
         k=clusters,
         distanceMeasure="cosine",
+        initMode="random",
         maxIter=ITERATIONS,
         seed=SEED,
         predictionCol="cluster_id",

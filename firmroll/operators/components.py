@@ -2,8 +2,8 @@
 
 In each step every node adopts the name of a nearby node with a low pseudo-random priority, and
 links between equal names vanish. The graph shrinks by a constant factor per step, so a chain of any
-length takes a logarithmic number of steps. "Nearby" means connected within the same task's share of
-the links, which makes the factor far larger than looking at direct neighbours would.
+length takes a logarithmic number of steps. "Nearby" means connected within the same task's share
+of the links, which makes the factor far larger than looking at direct neighbours would.
 """
 
 from collections.abc import Iterator
@@ -24,14 +24,14 @@ BATCHES_IN_MEMORY = 100
 def linked_groups(members: DataFrame) -> DataFrame:
     """Group nodes that share a token, directly or through other nodes.
 
-    ``members`` pairs a ``node`` with a ``token``; a null token links nothing. The result has one row
-    per node, with its group's lowest node as ``first_node``, its ``n_nodes`` and its ``n_tokens``.
+    ``members`` pairs a ``node`` with a ``token``; a null token links nothing. The result has one
+    row per node, with its group's lowest node as ``first_node``, its ``n_nodes`` and ``n_tokens``.
     """
     tokens = members.where("token IS NOT NULL")
     # Linking the holders of a token to the lowest of them takes one link each, not one per pair.
     hubs = tokens.groupBy("token").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
     links = lookup(tokens, hubs.where("hub != last"), ["token"]).selectExpr("node AS a", "hub AS b")
-    nodes = (
+    nodes = materialize(
         members.selectExpr("node", "0 AS n_tokens")
         .unionByName(hubs.selectExpr("hub AS node", "1 AS n_tokens"))
         .groupBy("node")
@@ -58,7 +58,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         links = scratch.materialize(links.where("a != b"))
         for seed in count():
             renamings.append(materialize(_leaders(links, seed)))
-            links = scratch.materialize(_contracted(links, renamings[-1]))
+            links = scratch.materialize(_between_leaders(links, renamings[-1]))
             if links.isEmpty():
                 break
     components = renamings.pop().withColumnRenamed("leader", "component")
@@ -68,7 +68,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     return components
 
 
-def _contracted(links: DataFrame, leaders: DataFrame) -> DataFrame:
+def _between_leaders(links: DataFrame, leaders: DataFrame) -> DataFrame:
     """The distinct links that remain when both ends take their leader's name."""
     for end in "ab":
         named = leaders.selectExpr(f"node AS {end}", f"leader AS leader_{end}")

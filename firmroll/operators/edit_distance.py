@@ -11,6 +11,8 @@ from itertools import combinations, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from firmroll.operators.skew import before_fan_out
+
 MAX_DISTANCE = 2
 PIECES = 8
 
@@ -18,12 +20,14 @@ PIECES = 8
 def _signatures(texts: DataFrame, text: str, growths: tuple[int, ...]) -> DataFrame:
     """One ``signature`` per pair of left-out pieces and way in which edits resize those two."""
     layouts = {}
-    for (a, b), (grow_a, grow_b) in product(combinations(range(PIECES), 2), product(growths, growths)):
+    for (a, b), grow_a, grow_b in product(combinations(range(PIECES), 2), growths, growths):
         # Nothing lies between neighbouring pieces, so only their total growth matters.
         outcome = (a, b, grow_a + grow_b, grow_a if b > a + 1 else None)
         layouts[outcome] = f"struct({a} a, {b} b, {grow_a} shift, {grow_a + grow_b} growth)"
-    rows = texts.selectExpr(
-        text, f"length({text}) AS size", f"inline(array({', '.join(layouts.values())}))"
+    rows = (
+        before_fan_out(texts.select(text).distinct())
+        .withColumn("size", F.length(text))
+        .selectExpr("*", f"inline(array({', '.join(layouts.values())}))")
     )
     a, b, shift, growth, size = map(F.col, ("a", "b", "shift", "growth", "size"))
     target_size = size - growth
@@ -39,8 +43,9 @@ def _signatures(texts: DataFrame, text: str, growths: tuple[int, ...]) -> DataFr
 
 def close_texts(queries: DataFrame, targets: DataFrame) -> DataFrame:
     """Every ``query`` and ``target`` at a Levenshtein ``distance`` of at most two, once."""
-    probes = _signatures(queries.select("query").distinct(), "query", growths=(-1, 0, 1))
-    index = _signatures(targets.select("target").distinct(), "target", growths=(0,))
-    candidates = probes.join(index, "signature").select("query", "target").distinct()
+    probes = _signatures(queries, "query", growths=(-1, 0, 1))
+    index = _signatures(targets, "target", growths=(0,))
+    # The planner does not know that each text became many rows, and might broadcast them.
+    candidates = probes.hint("merge").join(index, "signature").select("query", "target").distinct()
     distance = F.levenshtein("query", "target", MAX_DISTANCE)
     return candidates.withColumn("distance", distance).where("distance >= 0")

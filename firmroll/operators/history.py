@@ -13,7 +13,7 @@ from firmroll.functions.companies import address_line
 from firmroll.functions.text import fold_text
 from firmroll.operators.intervals import merge_intervals, overlay
 from firmroll.operators.keyed import require_fields, union_all
-from firmroll.operators.ordered import Preceding, highest, in_order, row_count
+from firmroll.operators.ordered import Measure, Preceding, highest, in_order, row_count
 from firmroll.operators.profiles import lookup_sector
 
 OWNER = ["organization_id"]
@@ -41,7 +41,7 @@ def _as_date(day: Column) -> Column:
     return F.when(day < _ENDLESS, F.date_from_unix_date(day.cast("int")))
 
 
-def _last_of(*values: str):
+def _last_of(*values: str) -> Measure:
     return highest(F.struct(*ENTRY_ORDER, *values))
 
 
@@ -123,7 +123,7 @@ def unbroken_periods(activity_entries: DataFrame) -> DataFrame:
 
 
 def renamings(name_entries: DataFrame) -> DataFrame:
-    """Each change of an organization's folded name, numbered, and whether it had the name before."""
+    """Each change of an organization's folded name, numbered, and whether it returns to one."""
 
     def changes(entries: DataFrame, preceding: Preceding) -> DataFrame:
         names = entries.select(*OWNER, *ENTRY_ORDER, "name", fold_text("name").alias("folded"))

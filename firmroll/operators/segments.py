@@ -8,7 +8,6 @@ from firmroll.functions.lists import distinct_values
 from firmroll.functions.text import fold_text
 from firmroll.operators.itemsets import subsets_by_size
 from firmroll.operators.keyed import require_fields, top_per_key
-from firmroll.operators.skew import lookup
 from firmroll.sources.scratch import materialize
 
 

@@ -122,7 +122,8 @@ def _candidates(sets: DataFrame, threshold: float) -> DataFrame:
     pairs = sharing(small, "bucket")
     if crowded is not None:
         rare = _rarest_tokens(sets.join(crowded, "set_id", "left_semi"), threshold)
-        pairs = pairs.unionByName(sharing(materialize(crowded.join(rare, "set_id")), "bucket", "token"))
+        divided = materialize(crowded.join(rare, "set_id"))
+        pairs = pairs.unionByName(sharing(divided, "bucket", "token"))
     return pairs.distinct()
 
 
@@ -132,7 +133,7 @@ def _rarest_tokens(sets: DataFrame, threshold: float) -> DataFrame:
     Buckets get crowded through tokens that many sets share, such as a legal form. Asking for a
     common rare token as well divides them and loses no pair (Chaudhuri, Ganti and Kaushik, 2006).
     """
-    tokens = sets.select("set_id", F.size("tokens").alias("size"), F.explode("tokens").alias("token"))
+    tokens = sets.selectExpr("set_id", "size(tokens) AS size", "explode(tokens) AS token")
     rarest_first = Window.partitionBy("set_id").orderBy("count", "token")
     least_overlap = F.ceil(F.col("size") * threshold - 1e-9)
     return (

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from firmroll.sources.scratch import materialize
 
+# Up to this many keys of oversized groups are broadcast; more are joined as a table.
+MAX_BROADCAST_KEYS = 10_000
+
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a ``table`` with few rows per key.
@@ -28,12 +31,24 @@ def split_large_groups(
     Costs one pre-aggregated pass over the key columns, which must not be null.
     """
     large = rows.groupBy(*key).count().where(F.col("count") > max_rows).select(*key)
-    if large.isEmpty():
+    first_keys = large.limit(MAX_BROADCAST_KEYS + 1).toArrow()
+    if len(first_keys) == 0:
         return rows, None
-    large = materialize(large)
+    if len(first_keys) <= MAX_BROADCAST_KEYS:
+        large = F.broadcast(rows.sparkSession.createDataFrame(first_keys))
+    else:
+        large = materialize(large)
     return rows.join(large, list(key), "left_anti"), rows.join(large, list(key), "left_semi")
 
 
+def before_fan_out(rows: DataFrame) -> DataFrame:
+    """Divide rows that are about to multiply among all shuffle partitions.
+
+    Adaptive execution sizes a stage by what it reads, and would give these rows too few tasks.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has fewer splits than the cluster has cores.
 

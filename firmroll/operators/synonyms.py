@@ -17,8 +17,9 @@ from firmroll.sources.scratch import materialize
 # Words are neighbours up to this many places apart, and a vector has this many of them.
 NEIGHBOUR_DISTANCE = 4
 VECTOR_SIZE = 40
-# Two words must meet this often to be taken as related.
-MIN_MEETINGS = 2
+# Two words are related if their meetings exceed chance with this t-score, or 95% certainty.
+# That keeps out filler words, which would connect every term to the whole vocabulary.
+MIN_T_SCORE = 1.645
 # Forms of one word share a stem of at least this length and have endings of at most that length.
 MIN_STEM = 5
 MAX_ENDING = 3
@@ -35,7 +36,8 @@ def propose_synonyms(texts: DataFrame, text: str, dictionary: Dictionary, count:
     vectors = materialize(_word_vectors(meetings))
     terms = first_per_key(dictionary.terms, ["term"], ["rule_pos"]).select("term", "keyword")
     forms = materialize(_inflections(terms, meetings.select("word").distinct()))
-    summed = forms.join(vectors, "word").groupBy("term", "neighbour").agg(F.sum("weight").alias("weight"))
+    form_vectors = forms.join(vectors, "word")
+    summed = form_vectors.groupBy("term", "neighbour").agg(F.sum("weight").alias("weight"))
     term_vectors = _unit_vectors(summed, "term").withColumnRenamed("weight", "term_weight")
     products = term_vectors.join(vectors, "neighbour").selectExpr(
         "term", "word", "term_weight * weight AS product", "false AS is_form"
@@ -83,13 +85,15 @@ def _meetings(texts: DataFrame, text: str) -> DataFrame:
 def _word_vectors(meetings: DataFrame) -> DataFrame:
     pairs = meetings.where("neighbour IS NOT NULL")
     totals = pairs.groupBy("word").agg(F.sum("count").alias("total"))
-    frequent = pairs.where(F.col("count") >= MIN_MEETINGS)
+    observed = F.col("count")
+    frequent = pairs.where(observed > MIN_T_SCORE**2)
     for side in ("word", "neighbour"):
         frequent = lookup(frequent, totals.toDF(side, f"{side}_total"), [side])
     expected = F.col("word_total") / pairs.agg(F.sum("count")).scalar() * F.col("neighbour_total")
     # The plain measure overrates rare pairs, so it is discounted for them.
-    weight = F.ln(F.col("count") / expected) * F.col("count") / (F.col("count") + MIN_MEETINGS)
-    weighted = frequent.select("word", "neighbour", weight.alias("weight")).where("weight > 0")
+    weight = F.ln(observed / expected) * observed / (observed + 2)
+    related = frequent.where(observed - expected > MIN_T_SCORE * F.sqrt(observed))
+    weighted = related.select("word", "neighbour", weight.alias("weight"))
     return _unit_vectors(weighted, "word")
 
 

@@ -117,7 +117,8 @@ def newest(table: str, entry_counts: str = IS_CURRENT) -> str:
     return f"""(
         SELECT * FROM {table} WHERE organization_id IS NOT NULL AND {entry_counts}
         QUALIFY 1 = row_number() OVER (
-            PARTITION BY organization_id ORDER BY effective_from DESC NULLS FIRST, entry_id DESC))"""
+            PARTITION BY organization_id
+            ORDER BY effective_from DESC NULLS FIRST, entry_id DESC))"""
 
 
 def named_organizations(counts: str = IS_ACTIVE, entry_counts: str = IS_CURRENT) -> str:

@@ -23,7 +23,7 @@ from firmroll.sources.tables import read_table, scan_registry
 def _train_and_predict(
     tokens: DataFrame, rows: DataFrame, store: TableStore, model: str
 ) -> DataFrame:
-    """Learn from rows with a ``label`` that are not ``held_out``; predict the rest by the stored model."""
+    """Learn from the labelled rows that are not ``held_out``, store the model, predict the rest."""
     tokens = materialize(tokens)
     trains = F.isnotnull("label") & ~F.col("held_out")
     TokenClassifier.train(tokens, rows.where(trains)).save(store, model)

@@ -1,20 +1,29 @@
 """Loading, publishing and reading snapshots."""
 
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmroll import schemas
 from firmroll.operators.dictionary import DEFAULT_COUNTRY
+from firmroll.operators.keyed import union_all
 from firmroll.operators.loading import latest_deliveries, stage_keywords, stored_companies
-from firmroll.plans.common import RUN_TIME, adopted_target
+from firmroll.plans.common import RUN_TIME, adopted_target, output_store
 from firmroll.publishing.file_target import FileTarget
-from firmroll.publishing.refresh import load_slot, refresh
-from firmroll.publishing.target import CACHE_TABLE, SLOT_TABLES, STAGE_TABLE, Snapshot
+from firmroll.publishing.incremental import apply_delivery, split_by_arrival
+from firmroll.publishing.refresh import load_slot, load_standby, refresh, refresh_snapshot
+from firmroll.publishing.target import (
+    CACHE_TABLE,
+    SLOT_TABLES,
+    STAGE_TABLE,
+    TARGET_TABLES,
+    Snapshot,
+)
 from firmroll.sources.dictionaries import load_dictionary
 from firmroll.sources.scratch import output_or_scratch
-from firmroll.sources.tables import read_table
+from firmroll.sources.tables import read_table, scan_registry
 
 
 def snapshot_refresh(
@@ -28,7 +37,7 @@ def snapshot_refresh(
 
     Only a trial run, which has no ``output``, may publish an empty load.
     """
-    target = adopted_target(spark, folder, output, *SLOT_TABLES.values(), CACHE_TABLE)
+    target = adopted_target(spark, folder, output, *TARGET_TABLES)
     root = target.store.root
     refresh(spark, folder, root, country, run_time=run_time, allow_empty=output is None)
     cached = ("keywords", "email", "phone", "created_at", "updated_at")
@@ -53,6 +62,49 @@ def snapshot_first_load(
     return after_setup.unionByName(target.status().withColumn("phase", F.lit("loaded")))
 
 
+def snapshot_refresh_restart(
+    spark: SparkSession, folder: str, country: str = DEFAULT_COUNTRY, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """A recovery drill on a copy of the target: what readers see after each of three daily runs.
+
+    The first stops before it publishes, the second before it clears the old slot, and the third
+    completes. Each opens the target anew and knows nothing of the run before.
+    """
+    root = adopted_target(spark, folder, None, *TARGET_TABLES).store.root
+    register, dictionary = scan_registry(spark, folder), load_dictionary(spark, folder, country)
+    attempts = (
+        load_standby,
+        partial(refresh_snapshot, allow_empty=True, clear_old=False),
+        partial(refresh_snapshot, allow_empty=True),
+    )
+    seen = []
+    for days, attempt in enumerate(attempts):
+        target = FileTarget(spark, root)
+        attempt(register, dictionary, target, run_time + timedelta(days=days))
+        seen.append(target.read_active_snapshot().served().withColumn("attempt", F.lit(days + 1)))
+    cached = ("email", "phone", "keywords", "created_at", "updated_at")
+    return union_all(seen).select("attempt", "ico", "slot", "business_name", *cached)
+
+
+def snapshot_incremental_refresh(
+    spark: SparkSession,
+    folder: str,
+    country: str = DEFAULT_COUNTRY,
+    output: str | None = None,
+    base_time: datetime = datetime(2025, 1, 1, tzinfo=UTC),
+    run_time: datetime = RUN_TIME,
+) -> DataFrame:
+    """Bring the tagged companies stored at ``base_time`` up to date with the rows written since.
+
+    The base is built from the earlier rows if ``output`` does not hold it yet.
+    """
+    register, dictionary = scan_registry(spark, folder), load_dictionary(spark, folder, country)
+    store = output_store(spark, output)
+    base, additions = split_by_arrival(register, base_time)
+    apply_delivery(store, f"before {base_time.isoformat()}", base, dictionary, base_time)
+    return apply_delivery(store, f"since {base_time.isoformat()}", additions, dictionary, run_time)
+
+
 def standby_load(
     spark: SparkSession,
     folder: str,

@@ -18,7 +18,12 @@ from firmroll.operators.rules import prepare_rules, scan_rules
 from firmroll.operators.skew import spread
 from firmroll.plans.common import output_store, read_search_texts, tagged_register
 from firmroll.publishing.target import SLOT_TABLES
-from firmroll.sources.dictionaries import load_dictionary, read_dictionaries, terms_of
+from firmroll.sources.dictionaries import (
+    dictionary_file,
+    load_dictionary,
+    read_dictionaries,
+    terms_of,
+)
 from firmroll.sources.store import Version
 from firmroll.sources.tables import read_table
 
@@ -29,9 +34,18 @@ def company_keywords(spark: SparkSession, folder: str, country: str = DEFAULT_CO
     return companies.select("ico", "organization_id", *schemas.TEXT_ATTRIBUTES, "keywords")
 
 
-def dictionary_rules(spark: SparkSession, folder: str) -> DataFrame:
-    """The usable rules of every dictionary in a folder, as tagging will apply them."""
-    return prepare_rules(scan_rules(read_dictionaries(spark, folder)))
+def dictionary_rules(
+    spark: SparkSession, folder: str, country: str | None = None, path: str | None = None
+) -> DataFrame:
+    """The usable rules of every dictionary in a folder, as tagging will apply them.
+
+    Asking for one dictionary, by its country or path, fails if a refresh could not use it.
+    """
+    if country is None and path is None:
+        return prepare_rules(scan_rules(read_dictionaries(spark, folder)))
+    choice = (folder, country or DEFAULT_COUNTRY, path)
+    load_dictionary(spark, *choice)
+    return prepare_rules(scan_rules(dictionary_file(spark, *choice)))
 
 
 def folded_names(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from firmroll import schemas
 from firmroll.concurrency import run_together
-from firmroll.errors import WriteConflictError
+from firmroll.errors import SlotStateError, WriteConflictError
 from firmroll.operators.keyed import union_all
 from firmroll.operators.loading import company_rows, merge_cache
 from firmroll.publishing.target import (
@@ -148,6 +148,8 @@ class FileTarget(Target):
     def status(self) -> DataFrame:
         """One row per meta row, with the slot's stored companies and the size of the cache."""
         version = self.store.current()
+        if not any(_get_meta(version).values()):
+            raise SlotStateError(f"no target has been set up in {self.store.root}")
         labels = F.coalesce(F.sum(F.size("keywords")), F.lit(0))
         cache_size = F.struct(F.count("*").alias("cache_rows"), labels.alias("cached_labels"))
         cache = version.read(CACHE_TABLE).agg(cache_size)

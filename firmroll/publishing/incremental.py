@@ -10,8 +10,9 @@ from collections.abc import Mapping
 from dataclasses import replace
 from datetime import datetime
 from functools import partial
+from operator import methodcaller
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmroll import schemas
@@ -31,6 +32,17 @@ PROFILE_COLUMNS = ("ico", "organization_id", *schemas.TEXT_ATTRIBUTES)
 _GROWING_TABLES = ("organizations", *schemas.ENTRY_TABLES)
 
 
+def split_by_arrival(register: Register, moment: datetime) -> tuple[Register, Register]:
+    """The rows written before a moment, or at an unknown time, and all the others."""
+
+    def rows_with(condition: Column) -> Register:
+        keep = methodcaller("where", condition)
+        return register.narrow(organizations=keep, entries=keep)
+
+    is_later = F.col("updated_at") >= F.lit(moment)
+    return rows_with(F.isnull("updated_at") | ~is_later), rows_with(is_later)
+
+
 def receive(version: Version, additions: Mapping[str, DataFrame]) -> DataFrame:
     """Append rows to the stored register tables, and return the organizations they belong to."""
     appends = (partial(version.append, name, rows) for name, rows in additions.items())

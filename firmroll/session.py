@@ -1,11 +1,18 @@
 """The recommended Spark session and the library's own session settings."""
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 MAX_GROUP_ROWS = "spark.firmroll.maxGroupRows"
 MAX_DICTIONARY_BYTES = "spark.firmroll.maxDictionaryBytes"
-
+MAX_BATCH_BYTES = "spark.firmroll.maxBatchBytes"
+
+# Settings that cannot be changed in a running session. Recording the Python call site of every
+# column expression would double the time it takes to build a plan.
+AT_START = {
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
 RECOMMENDED = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -19,9 +26,8 @@ RECOMMENDED = {
 
 
 def build_session(name: str = "firmroll", settings: dict[str, str] | None = None) -> SparkSession:
-    """Start a session with the recommended values wherever the cluster or caller sets none."""
-    conf = SparkConf().set("spark.ui.enabled", "false").setAll(list((settings or {}).items()))
-    spark = SparkSession.builder.appName(name).config(conf=conf).getOrCreate()
+    """Start a session. A recommended value applies unless the cluster or caller gives another."""
+    spark = SparkSession.builder.appName(name).config(map=AT_START | (settings or {})).getOrCreate()
     given = spark.sparkContext.getConf()
     for key, value in RECOMMENDED.items():
         if not given.contains(key):
@@ -37,3 +43,8 @@ def max_group_rows(spark: SparkSession) -> int:
 def max_dictionary_bytes(spark: SparkSession) -> int:
     """The most dictionary text that is broadcast; larger dictionaries are matched by a join."""
     return int(spark.conf.get(MAX_DICTIONARY_BYTES, str(4 * 1024 * 1024)))
+
+
+def max_batch_bytes(spark: SparkSession) -> int:
+    """The most input that a stream takes into one micro-batch; a larger backlog takes several."""
+    return int(spark.conf.get(MAX_BATCH_BYTES, str(256 * 1024**3)))

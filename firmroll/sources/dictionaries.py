@@ -39,33 +39,36 @@ def terms_of(files: DataFrame) -> DataFrame:
     return rule_terms(prepare_rules(scan_rules(files)))
 
 
+def dictionary_file(
+    spark: SparkSession, folder: str | None, country: str = DEFAULT_COUNTRY, path: str | None = None
+) -> DataFrame:
+    """The file at ``path``, or else the folder's dictionary for the trimmed, lower-case country."""
+    if path:
+        if not Files(spark, path).exists(path):
+            raise DictionaryError(f"dictionary {path} not found")
+        return read_dictionary_files(spark, path)
+    if not folder:
+        raise DictionaryError("dictionary not found: neither a folder nor a path was given")
+    return read_dictionaries(spark, folder).where(F.col("country_code") == country.strip().lower())
+
+
 def load_dictionary(
     spark: SparkSession,
     folder: str | None = None,
     country: str = DEFAULT_COUNTRY,
     path: str | None = None,
 ) -> Dictionary:
-    """Load the file at ``path``, or else the country's dictionary from a folder.
+    """Make a ``dictionary_file`` ready for matching.
 
-    Raises ``DictionaryError`` if it is missing, is not valid JSON or has no usable rule.
+    Raises ``DictionaryError`` if it is missing, is not valid JSON or has no usable rule. A small,
+    sound file takes one Spark job; only other files are looked at more closely.
     """
-    if path:
-        if not Files(spark, path).exists(path):
-            raise DictionaryError(f"dictionary {path} not found")
-        return _checked(read_dictionary_files(spark, path), path)
-    if not folder:
-        raise DictionaryError("dictionary not found: neither a folder nor a path was given")
-    code = country.strip().lower()
-    file = read_dictionaries(spark, folder).where(F.col("country_code") == code)
-    return _checked(file, f"'{code}' in {folder}")
-
-
-def _checked(file: DataFrame, name: str) -> Dictionary:
-    """A small, sound file takes one Spark job. Only other files are looked at more closely."""
-    is_small = F.octet_length("body") <= max_dictionary_bytes(file.sparkSession)
+    file = dictionary_file(spark, folder, country, path)
+    is_small = F.octet_length("body") <= max_dictionary_bytes(spark)
     dictionary = BroadcastDictionary(terms_of(file.where(is_small)))
     if not dictionary.is_empty():
         return dictionary
+    name = path or f"'{country}' in {folder}"
     verdict = file.select(is_valid_json("body").alias("valid")).first()
     if verdict is None:
         raise DictionaryError(f"dictionary {name} not found")

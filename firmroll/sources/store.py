@@ -25,10 +25,10 @@ from firmroll.sources.files import Files
 from firmroll.sources.tables import empty_table
 
 MAX_COMMIT_ATTEMPTS = 5
-# Keyed changes are folded together beyond this many folders, and into the table's other rows once
-# they reach this share of its size. That limits the cost of reading and of writing alike.
-MAX_CHANGE_FOLDERS = 8
-MAX_CHANGE_SHARE = 0.1
+# A table's recent writes are folded together beyond this many folders, and into its older rows once
+# they reach this share of those. That limits the cost of reading and of writing alike.
+MAX_RECENT_FOLDERS = 8
+MAX_RECENT_SHARE = 0.1
 
 
 @dataclass(frozen=True)
@@ -79,6 +79,10 @@ class TableStore:
                 return version
         raise WriteConflictError(f"other writers keep changing {self.root}")
 
+    def create(self, name: str, schema: StructType | str) -> None:
+        """Make sure that a table exists and has these columns."""
+        self.update(lambda version: version.create(name, schema))
+
     def save(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace one table whole and return it as stored."""
         table = self.write(rows, partition_by)
@@ -104,10 +108,17 @@ class TableStore:
         return merged.where("NOT _deleted").select(*schema.names)
 
     def compact(self, table: StoredTable) -> StoredTable:
-        """The same rows with fewer change folders."""
-        if self._size(table.changes) >= MAX_CHANGE_SHARE * self._size(table.parts):
+        """The same rows in fewer folders, if merges or appends have left too many."""
+        older = table.parts if table.changes else table.parts[:1]
+        recent = table.changes or table.parts[1:]
+        if len(recent) <= MAX_RECENT_FOLDERS:
+            return table
+        if self._size(recent) >= MAX_RECENT_SHARE * self._size(older):
             return self.write(self.read(table))
-        return replace(table, changes=self.write(self._changes(table)).parts)
+        if table.changes:
+            return replace(table, changes=self.write(self._changes(table)).parts)
+        folded = self.write(self.read(replace(table, parts=recent)))
+        return replace(table, parts=[*older, *folded.parts])
 
     def data_path(self, folder: str) -> str:
         return f"{self.root}/data/{folder}"
@@ -180,7 +191,7 @@ class Version:
         """Add rows to a table that takes no keyed changes, and return them as stored."""
         added = self.store.write(rows)
         earlier = self.tables[name].parts if name in self.tables else ()
-        self.tables[name] = replace(added, parts=[*earlier, *added.parts])
+        self.tables[name] = self.store.compact(replace(added, parts=[*earlier, *added.parts]))
         return self.store.read(added)
 
     def merge(
@@ -190,18 +201,16 @@ class Version:
 
         A key may occur once in the two inputs together. Columns that ``upserts`` lacks become null.
         """
-        changes = upserts.withColumn("_deleted", F.lit(False))
-        if deletes is not None:
-            changes = union_all([changes, deletes.select(*key, F.lit(True).alias("_deleted"))])
         self.create(name, upserts.schema)
         table = self.tables[name]
-        if not table.parts and not table.changes:
+        if not table.parts:
             self.tables[name] = replace(table, parts=self.store.write(upserts).parts)
             return
+        changes = upserts.withColumn("_deleted", F.lit(False))
+        if deletes is not None:
+            changes = union_all([changes, deletes.select(*key, F.lit(True).alias("_deleted"))])
         folders = [*table.changes, *self.store.write(changes).parts]
-        table = replace(table, changes=folders, key=key)
-        too_many = len(folders) > MAX_CHANGE_FOLDERS
-        self.tables[name] = self.store.compact(table) if too_many else table
+        self.tables[name] = self.store.compact(replace(table, changes=folders, key=key))
 
     def to_json(self) -> str:
         tables = {name: asdict(table) for name, table in self.tables.items()}

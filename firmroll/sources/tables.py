@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 
 from firmroll import schemas
 from firmroll.register import Register
+from firmroll.session import max_batch_bytes
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -13,11 +14,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(f"{folder}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, **options: str) -> DataFrame:
+def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``NAME.parquet`` as a stream in which every new file is a delivery of rows."""
+    reader = spark.readStream.schema(schemas.TABLES[name])
     # The stream reader takes a plain path for a folder; as a pattern it also accepts one file.
     pattern = f"{folder}/{{{name}.parquet}}"
-    return spark.readStream.schema(schemas.TABLES[name]).options(**options).parquet(pattern)
+    return reader.option("maxBytesPerTrigger", max_batch_bytes(spark)).parquet(pattern)
 
 
 def scan_registry(spark: SparkSession, folder: str) -> Register:

@@ -3,7 +3,7 @@
 from dataclasses import replace
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,12 +15,13 @@ from firmroll.publishing.incremental import COMPANIES_TABLE, PROFILE_COLUMNS, re
 from firmroll.register import Register
 from firmroll.sources.scratch import Scratch
 from firmroll.sources.store import TableStore, Version
-from firmroll.streaming.sink import upsert_into, write_batches
+from firmroll.streaming.sink import write_batches
 
 FILINGS_TABLE = "filings"
 FLAGS_TABLE = "renamed_and_moved"
 
 _MICROSECOND = timedelta(microseconds=1)
+_PLACEMENT = ["organization_id", "effective_from", "updated_at"]
 _COMPANIES = (
     "ico string, organization_id bigint, business_name string, business_activity string, "
     "sector string, address string"
@@ -29,6 +30,10 @@ _FILINGS = (
     "organization_id bigint, first_at timestamp, last_at timestamp, "
     "n_entries bigint, n_current bigint"
 )
+_FLAGS = (
+    "name_entry_id bigint, address_entry_id bigint, organization_id bigint, name string, "
+    "flagged_at timestamp"
+)
 
 
 def keep_profiles_current(
@@ -52,7 +57,7 @@ def keep_profiles_current(
         else:
             version.merge(COMPANIES_TABLE, ["ico"], *reconsolidate(state, touched, scratch))
 
-    store.update(lambda version: version.create(COMPANIES_TABLE, _COMPANIES))
+    store.create(COMPANIES_TABLE, _COMPANIES)
     return write_batches(entries, store, COMPANIES_TABLE, maintain, interval=interval)
 
 
@@ -97,7 +102,7 @@ def track_filings(
         "1L AS n_entries",
         "bigint(effective_to IS NULL) AS n_current",
     )
-    store.update(lambda version: version.create(FILINGS_TABLE, _FILINGS))
+    store.create(FILINGS_TABLE, _FILINGS)
     return write_batches(entries, store, FILINGS_TABLE, merge, interval=interval)
 
 
@@ -112,33 +117,43 @@ def flag_rename_and_move(
     """Record every new name and new address that an organization files close together.
 
     An entry is new if it starts after the organization was established. The two streams are joined
-    on the organization and on a period of length ``max_apart``, so an entry meets only those of its
-    own and the two neighbouring periods, and a busy organization is spread over many tasks.
+    on the organization and on a period of time, so an entry meets only those filed near it, and a
+    busy organization is spread over many tasks. The organizations are looked up afterwards, in
+    each batch, because Spark cannot split a hot key inside a stateful query.
     """
-    established = organizations.selectExpr("id AS organization_id", "established_on")
-    width = max_apart // _MICROSECOND
+    reach = max_apart // _MICROSECOND
 
-    def changes(entries: DataFrame) -> DataFrame:
-        dated = entries.where("updated_at IS NOT NULL").join(established, "organization_id")
-        return dated.where("effective_from > established_on").withColumn(
-            "period", F.expr(f"unix_micros(updated_at) div {width}")
-        )
+    def period(offset: int) -> Column:
+        return F.expr(f"(unix_micros(updated_at) + {offset}) div {4 * reach}")
 
-    names = changes(name_entries).selectExpr(
-        "organization_id", "period", "entry_id AS name_entry_id", "name", "updated_at AS named_at"
+    names = name_entries.dropna(subset=_PLACEMENT).select(
+        "organization_id",
+        period(0).alias("period"),
+        F.struct("entry_id", "effective_from", "updated_at", "name").alias("named"),
     )
-    addresses = changes(address_entries).selectExpr(
+    addresses = address_entries.dropna(subset=_PLACEMENT).select(
         "organization_id",
-        "explode(array(period - 1, period, period + 1)) AS period",
-        "entry_id AS address_entry_id",
-        "updated_at AS moved_at",
+        F.explode(F.sequence(period(-reach), period(reach))).alias("period"),
+        F.struct("entry_id", "effective_from", "updated_at").alias("moved"),
     )
-    flags = (
-        names.join(addresses, ["organization_id", "period"])
-        .where(F.abs(F.unix_micros("named_at") - F.unix_micros("moved_at")) <= width)
-        .withColumn("flagged_at", F.greatest("named_at", "moved_at"))
-        .select("name_entry_id", "address_entry_id", "organization_id", "name", "flagged_at")
+    pairs = names.join(addresses, ["organization_id", "period"]).where(
+        f"abs(unix_micros(named.updated_at) - unix_micros(moved.updated_at)) <= {reach}"
     )
-    store.update(lambda version: version.create(FLAGS_TABLE, flags.schema))
-    record = upsert_into(FLAGS_TABLE, "name_entry_id", "address_entry_id")
-    return write_batches(flags, store, FLAGS_TABLE, record, interval=interval)
+    established = organizations.selectExpr("id AS organization_id", "established_on")
+
+    def record(version: Version, batch: DataFrame, _) -> None:
+        flags = (
+            lookup(batch, established, ["organization_id"])
+            .where("least(named.effective_from, moved.effective_from) > established_on")
+            .selectExpr(
+                "named.entry_id AS name_entry_id",
+                "moved.entry_id AS address_entry_id",
+                "organization_id",
+                "named.name",
+                "greatest(named.updated_at, moved.updated_at) AS flagged_at",
+            )
+        )
+        version.append(FLAGS_TABLE, flags)
+
+    store.create(FLAGS_TABLE, _FLAGS)
+    return write_batches(pairs, store, FLAGS_TABLE, record, interval=interval)

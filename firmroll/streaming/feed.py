@@ -39,9 +39,7 @@ def keep_slot_current(
         rows = loading.company_rows(latest, now, F.col("seq").alias("last_seq"))
         version.merge(SLOT_TABLES[slot], ["ico"], rows)
 
-    target.store.update(
-        lambda version: version.create(SLOT_TABLES[slot], f"{schemas.COMPANIES}, last_seq bigint")
-    )
+    target.store.create(SLOT_TABLES[slot], f"{schemas.COMPANIES}, last_seq bigint")
     latest = loading.latest_deliveries(feed)
     return write_batches(latest, target.store, SLOT_TABLES[slot], upsert, "update", interval)
 
@@ -60,7 +58,7 @@ def keep_keywords_current(
         rows = loading.merge_cache(version.read(CACHE_TABLE), stage, run_time or datetime.now(UTC))
         version.merge(CACHE_TABLE, ["ico"], rows)
 
-    target.store.update(lambda version: version.create(CACHE_TABLE, schemas.CACHE))
+    target.store.create(CACHE_TABLE, schemas.CACHE)
     latest = loading.latest_deliveries(feed)
     return write_batches(latest, target.store, CACHE_TABLE, merge, "update", interval)
 
@@ -86,7 +84,7 @@ def track_progress(
         )
         .withColumn("n_repeats", F.expr("n_delivered - n_accepted - n_skipped"))
     )
-    store.update(lambda version: version.create(PROGRESS_TABLE, hours.schema))
+    store.create(PROGRESS_TABLE, hours.schema)
     upsert = upsert_into(PROGRESS_TABLE, "hour_start")
     return write_batches(hours, store, PROGRESS_TABLE, upsert, "update", interval)
 
@@ -103,6 +101,6 @@ def track_trends(feed: DataFrame, store: TableStore, interval: str | None = None
         .groupBy("window_start", "label")
         .agg(F.count("*").alias("n_companies"))
     )
-    store.update(lambda version: version.create(TRENDS_TABLE, weeks.schema))
+    store.create(TRENDS_TABLE, weeks.schema)
     upsert = upsert_into(TRENDS_TABLE, "window_start", "label")
     return write_batches(weeks, store, TRENDS_TABLE, upsert, "update", interval)

@@ -14,9 +14,9 @@ BLANKS = [None, "", " "]
 NAMES = [
     "Kaviareň & Bar, s.r.o.",
     "KAVIAREN AND BAR s r o",
-    "Kaviareň & Bar, a.s.",
+    "Kaviaren\u030c & Bar, a.s.",
     "Hotel Łódź",
-    "Hotel Łodz 2",
+    "Hotel\u00a0Łodz 2",
     "🐝 Med „Alfa“ – 100%",
     'O\'Neil "Real"\r\nEstate\\',
     "Real",
@@ -105,7 +105,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list]:
     def address() -> dict:
         return {
             "formatted_address": pick(["Hlavná 1, Nitra", ""], odd_share=0.8),
-            "street": pick(["Hlavná", " Dlhá "], BLANKS, 0.5),
+            "street": pick(["Hlavná", "\u00a0Dlhá "], BLANKS, 0.5),
             "reg_number": pick([0, 12], odd_share=0.5),
             "building_number": pick(["3A", "/5/", "/"], BLANKS, 0.5),
             "postal_code": pick(["811 01"], BLANKS, 0.5),
@@ -180,7 +180,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list]:
         "client_profiles": [
             {
                 "profile_id": number,
-                "country_code": pick(["sk", "en", " EN "], [*BLANKS, "xa", "xb", "zz"], 0.3),
+                "country_code": pick(["sk", "en", "\u00a0EN "], [*BLANKS, "xa", "xb", "zz"], 0.3),
                 "company_name": pick([name[1:] + "x" * (number % 3) for name in NAMES], BLANKS),
                 "website": pick(["http://shop.example"], BLANKS, 0.5),
                 "city": pick(TOWNS, BLANKS),

@@ -10,14 +10,15 @@ from firmroll.sources.tables import scan_registry
 from tests.support import assert_same_rows, frame, tuples, utc, write_exports
 
 # Texts made up to trip a CSV parser.
-TEXTS = [None, "", " ", " x ", '"', '""', 'a"b', "\\", '\\"', "\\N", "null", ",", "#x", "﻿x"]
-TEXTS += ["\r", "\n", "a\r\nb", "a\n\nb", '",\n"', "a\x00b", "é", "🐝" * 30_000]
+TEXTS = [None, "", " ", " x ", '"', '""', 'a"b', "\\", '\\"', "\\N", "null", ",", "#x", "\ufeffx"]
+TEXTS += ["\r", "\n", "a\r\nb", "a\n\nb", '",\n"', "a\x00b", "e\u0301", "🐝" * 30_000]
 
 
 def test_export_and_import_keep_every_value(spark, awkward, tmp_path):
     extremes = date(1, 1, 1), date(9999, 12, 31), utc(1880, 1, 1, 0, 0, 0, 1)
     rows = [(n - 2**63, 2**63 - 1, text, *extremes) for n, text in enumerate(TEXTS)]
-    register = replace(scan_registry(spark, awkward), name_entries=frame(spark, "name_entries", rows))
+    names = frame(spark, "name_entries", rows)
+    register = replace(scan_registry(spark, awkward), name_entries=names)
     export_register(register, f"{tmp_path}/exports")
     imported = import_register(f"{tmp_path}/exports", TableStore(spark, f"{tmp_path}/tables"))
     for name, table in imported.tables().items():

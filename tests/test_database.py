@@ -17,9 +17,10 @@ NOW = utc(2025, 7, 1)
 
 def fill(spark, database: Database, register) -> Database:
     for name, rows in register.tables().items():
+        table = database.table(name)
         with database.transaction(spark) as sql:
-            sql.execute(dialect_of(database).create_table(database.table(name), schemas.TABLES[name]))
-        database.append(database.table(name), rows)
+            sql.execute(dialect_of(database).create_table(table, schemas.TABLES[name]))
+        database.append(table, rows)
     return database
 
 

@@ -16,7 +16,8 @@ def folder(request, awkward):
 
 
 def test_distinct_counts_by_year_and_for_a_range_of_years(spark, folder, tmp_path):
-    exact = {row["start_year"]: row for row in dicts(run_sql(folder, history_sql.EXACT_YEARLY_FILERS))}
+    years = dicts(run_sql(folder, history_sql.EXACT_YEARLY_FILERS))
+    exact = {row["start_year"]: row for row in years}
     estimates = dicts(history.approx_yearly_filers(spark, folder, str(tmp_path)))
     assert sorted(row["start_year"] for row in estimates) == sorted(exact)
     for row in estimates:
@@ -43,7 +44,8 @@ def test_common_activities_are_reported_and_rare_ones_are_not(spark, folder):
 
 
 def test_lifetime_quantiles_are_lifetimes_of_nearly_the_right_rank(spark, folder):
-    exact = {(kind, year): days for kind, year, days in tuples(run_sql(folder, history_sql.ENTRY_LIFETIMES))}
+    groups = tuples(run_sql(folder, history_sql.ENTRY_LIFETIMES))
+    exact = {(kind, year): days for kind, year, days in groups}
     estimates = dicts(history.approx_entry_lifetimes(spark, folder))
     assert len(estimates) == len(exact)
     for row in estimates:

@@ -49,10 +49,8 @@ def test_long_chains_and_a_hot_token_are_grouped_across_many_tasks(spark, config
 
 def test_labels_spread_step_by_step(spark):
     random = Random(1)
-    nodes = [
-        (node, random.sample(range(120), random.randint(0, 3)), "bažc"[node % 4] if node < 12 else None)
-        for node in range(200)
-    ]
+    labels = [*"bažc" * 3, *[None] * 188]
+    nodes = [(n, random.sample(range(120), random.randint(0, 3)), labels[n]) for n in range(200)]
     expected = propagate_by_hand(nodes)
     assert {None, 0, 1, 2, 3} <= {step for _, _, step in expected}
     rows = frame(spark, "node int, items array<int>, label string", nodes)
@@ -86,7 +84,8 @@ def test_frequent_itemsets_equal_counting_every_subset(spark):
     random = Random(1)
     baskets = [sorted(random.sample("abcdefghi", random.randint(1, 6))) for _ in range(80)]
     baskets.append(sorted([*"abcdefghi", *(f"rare {n}" for n in range(20))]))
-    counts = Counter(s for items in baskets for size in (2, 3, 4) for s in combinations(items, size))
+    counts = Counter(s for items in baskets for n in (2, 3, 4) for s in combinations(items, n))
     members = [(owner, item) for owner, items in enumerate(baskets) for item in items]
-    found = frequent_itemsets(frame(spark, "owner int, item string", members), "owner", "item", 5, 4)
+    rows = frame(spark, "owner int, item string", members)
+    found = frequent_itemsets(rows, "owner", "item", min_owners=5, max_size=4)
     assert_same_rows(found, [(subset, n) for subset, n in counts.items() if n >= 5])

@@ -34,7 +34,8 @@ def test_an_addition_can_change_remove_or_hand_over_a_company(spark, awkward, tm
     apply_delivery(store, "base", named_register(spark, base), dictionary, BEFORE)
     newer = {1: "Same", 2: "Hotel", 3: "", 5: None}
     entries = [(100 + owner, owner, name, date(2025, 3, 1)) for owner, name in newer.items()]
-    delivery = replace(named_register(spark, []), name_entries=frame(spark, "name_entries", entries))
+    names = frame(spark, "name_entries", entries)
+    delivery = replace(named_register(spark, []), name_entries=names)
     companies = apply_delivery(store, "renamings", delivery, dictionary, AFTER)
     assert tuples(companies.select("ico", "business_name", "keywords", "changed_at")) == [
         ("00000001", "Untouched", [], BEFORE),

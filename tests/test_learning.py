@@ -13,6 +13,7 @@ from firmroll.plans import learning, stages_sql
 from firmroll.sources.store import TableStore
 from tests.awkward import awkward_tables
 from tests.support import (
+    TERMS,
     assert_same_rows,
     dicts,
     frame,
@@ -111,9 +112,10 @@ def test_words_used_alike_are_proposed_as_synonyms(spark):
         for names, wares in trades.values()
     ]
     terms = [(n, f"label {n}", 1, term) for n, term in enumerate([*trades, "unheard"])]
-    dictionary = Dictionary.of(frame(spark, "rule_pos int, keyword string, min_hits int, term string", terms))
-    proposals = propose_synonyms(frame(spark, "text string", zip(texts)), "text", dictionary, 1)
-    found = {(p["term"], p["relation"]): (p["candidate"], p["is_matched"]) for p in dicts(proposals)}
+    dictionary = Dictionary.of(frame(spark, TERMS, terms))
+    rows = frame(spark, "text string", zip(texts))
+    proposals = dicts(propose_synonyms(rows, "text", dictionary, 1))
+    found = {(p["term"], p["relation"]): (p["candidate"], p["is_matched"]) for p in proposals}
     assert found == {
         ("bakery", "inflection"): ("bakeries", False),
         ("bakery", "synonym"): ("patisserie", False),

@@ -92,21 +92,23 @@ def test_missing_attributes_differ_from_empty_ones(spark):
 
 def test_address_lines(spark):
     cases = {
-        "Hlavná 12/3A, 811 01 Nitra, I, SK": (None, "Hlavná", 12, "3A", "811 01", "Nitra", "I", "SK"),
+        "Dlhá 12/3A, 811 01 Nitra, I, SK": (None, "Dlhá", 12, "3A", "811 01", "Nitra", "I", "SK"),
         "Hlavná 3A, Nitra": (None, "Hlavná", None, "3A", None, "Nitra", "", None),
         "12, Lúky, SK": (None, None, 12, "", None, "Lúky", None, "SK"),
         "Hlavná 0/5": (None, "Hlavná", 0, "5/"),
         "": ("", "Hlavná", 1, "2"),
         " , SK": (None, " ", None, "/", " ", None, " ", "SK"),
-        " Dlhá": (None, "  Dlhá "),
+        "\u00a0Dlhá": (None, " \u00a0Dlhá "),
     }
-    entries = frame(spark, "address_entries", [(n, n, *row) for n, row in enumerate(cases.values())])
+    rows = [(n, n, *parts) for n, parts in enumerate(cases.values())]
+    entries = frame(spark, "address_entries", rows)
     lines = profiles.compose_addresses(entries).select("entry_id", "address")
     assert_same_rows(lines, list(enumerate(cases)))
 
 
 def test_activities_sort_by_code_point_unless_a_collation_is_given(spark):
-    entries = frame(spark, "activity_entries", [(1, text) for text in ("chata", "čaj", "Z", "hrad")])
+    rows = [(1, text) for text in ("chata", "čaj", "Z", "hrad")]
+    entries = frame(spark, "activity_entries", rows)
     assert tuples(profiles.concat_activities(entries)) == [(1, "Z; chata; hrad; čaj", 4)]
     in_slovak = profiles.concat_activities(entries, collation="sk")
     assert tuples(in_slovak) == [(1, "čaj; hrad; chata; Z", 4)]

@@ -7,7 +7,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from firmroll.operators import intervals
+from firmroll.operators import intervals, skew
 from firmroll.operators.skew import lookup, split_large_groups, spread
 from firmroll.plans import history, history_sql, profiles, tagging
 from firmroll.session import MAX_GROUP_ROWS
@@ -48,7 +48,8 @@ def test_a_hot_key_is_split_even_when_the_other_side_was_just_grouped(spark, con
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20kb")
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20kb")
     configure("spark.sql.shuffle.partitions", 32)
-    rows = spark.range(0, 90_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS x")
+    numbers = spark.range(0, 90_000, 1, 8)
+    rows = numbers.selectExpr("if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS x")
     sizes = rows.groupBy("key").count()
 
     def is_split(joined) -> bool:
@@ -60,7 +61,9 @@ def test_a_hot_key_is_split_even_when_the_other_side_was_just_grouped(spark, con
     assert not is_split(rows.join(sizes, "key"))
 
 
-def test_only_oversized_groups_are_set_apart(spark):
+@pytest.mark.parametrize("broadcast_keys", [0, 10])
+def test_only_oversized_groups_are_set_apart(spark, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", broadcast_keys)
     rows = frame(spark, "key int", zip([1, 1, 1, 2, 2]))
     assert split_large_groups(rows, ["key"], 3) == (rows, None)
     small, large = split_large_groups(rows, ["key"], 2)

@@ -63,7 +63,8 @@ def test_similar_sets_with_crowded_buckets_and_many_copies(spark, monkeypatch):
     monkeypatch.setattr(set_similarity, "TILE_SIZE", 7)
     random = Random(1)
     legal_form = {f"common {n}" for n in range(12)}
-    sets = [legal_form | set(random.sample("abcdefghijkl", random.randint(1, 5))) for _ in range(120)]
+    stems = [random.sample("abcdefghijkl", random.randint(1, 5)) for _ in range(120)]
+    sets = [legal_form.union(stem) for stem in stems]
     sets += sets[:1] * 40 + sets[1:20] * 2 + [set(), set()]
     items = frame(spark, "id int, tokens array<string>", enumerate(map(list, sets)))
     found = set_similarity.similar_sets(items, 0.8)

@@ -61,23 +61,26 @@ def test_a_change_is_repeated_on_top_of_another_writers_commit(spark, store):
 
 
 @pytest.mark.parametrize("change_share", [0.0, 100.0])
-def test_merges_equal_a_dictionary_through_either_compaction(
+def test_merges_and_appends_lose_nothing_through_either_compaction(
     spark, store, monkeypatch, change_share
 ):
-    monkeypatch.setattr(stores, "MAX_CHANGE_FOLDERS", 2)
-    monkeypatch.setattr(stores, "MAX_CHANGE_SHARE", change_share)
-    random, expected = Random(1), {}
+    monkeypatch.setattr(stores, "MAX_RECENT_FOLDERS", 2)
+    monkeypatch.setattr(stores, "MAX_RECENT_SHARE", change_share)
+    random, expected, appended = Random(1), {}, []
     for step in range(7):
         keys = random.sample(range(12), 7)
         upserts, deletes = [(key, step) for key in keys[:5]], keys[5:]
         changes = frame(spark, ROWS, upserts), frame(spark, ROWS, zip(deletes))
+        store.update(lambda version: version.append("log", changes[0]))
         version = store.update(lambda version: version.merge("table", ["key"], *changes))
+        appended += upserts
         expected = {k: v for k, v in (expected | dict(upserts)).items() if k not in deletes}
-        assert len(version.tables["table"].changes) <= 2
+        assert len(version.tables["table"].changes) <= 2 and len(version.tables["log"].parts) <= 3
     assert_same_rows(store.current().read("table"), list(expected.items()))
+    assert_same_rows(store.current().read("log"), appended)
 
 
-def test_an_export_has_a_folder_per_label_and_replaces_the_one_before(spark, store, sample, awkward):
+def test_an_export_has_a_folder_per_label_and_replaces_the_last(spark, store, sample, awkward):
     segment_contact_export(spark, sample, store.root)
     exported = segment_contact_export(spark, awkward, store.root)
     assert_same_rows(exported, segment_contact_export(spark, awkward))

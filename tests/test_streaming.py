@@ -26,6 +26,11 @@ STREAMED_TABLES = {
 }
 
 
+@pytest.fixture(autouse=True)
+def few_state_stores(configure):
+    configure("spark.sql.shuffle.partitions", 2)
+
+
 @pytest.mark.parametrize("name", STREAMED_TABLES)
 def test_late_rows_restarts_and_a_replayed_batch_change_nothing(spark, tmp_path, monkeypatch, name):
     tables, streamed = awkward_tables(seed=2), STREAMED_TABLES[name]

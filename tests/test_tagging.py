@@ -11,10 +11,9 @@ from firmroll.plans.tagging import dictionary_rules
 from firmroll.session import MAX_DICTIONARY_BYTES
 from firmroll.sources.dictionaries import load_dictionary
 from tests.awkward import DICTIONARIES
-from tests.support import assert_same_rows, frame, tuples
+from tests.support import TERMS, assert_same_rows, frame, tuples
 
 COMPANIES = "id int, business_name string, business_activity string, sector string"
-TERMS = "rule_pos int, keyword string, min_hits int, term string"
 
 
 def rules_in(spark, *bodies: object):
@@ -71,6 +70,7 @@ def test_only_whole_valid_json_gives_rules(spark):
 
 def test_a_folder_of_files_gives_the_same_rules_as_the_table(spark, files, awkward):
     assert_same_rows(dictionary_rules(spark, files), dictionary_rules(spark, awkward))
+    assert {rule[0] for rule in tuples(dictionary_rules(spark, files, "EN"))} == {"en"}
 
 
 def test_the_country_picks_the_file_unless_a_path_is_given(spark, files):
@@ -87,7 +87,7 @@ def test_the_country_picks_the_file_unless_a_path_is_given(spark, files):
 )
 def test_an_unusable_dictionary_is_refused_with_its_cause(spark, files, country, cause):
     with pytest.raises(DictionaryError, match=cause):
-        load_dictionary(spark, files, country)
+        dictionary_rules(spark, files, country)
     with pytest.raises(DictionaryError, match=cause):
         load_dictionary(spark, path=f"{files}/{country}.json")
 

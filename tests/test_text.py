@@ -13,7 +13,8 @@ from tests.support import frame, tuples
 
 def evaluate(spark, function, values, kind="string") -> list:
     rows = frame(spark, f"position int, value {kind}", enumerate(values))
-    return [result for _, result in sorted(tuples(rows.select("position", function(F.col("value")))))]
+    results = tuples(rows.select("position", function(F.col("value"))))
+    return [result for _, result in sorted(results)]
 
 
 def folded_in_python(text: str) -> str:
@@ -29,13 +30,13 @@ def test_folding_examples(spark):
         " -/- ": "",
         "Ľudské  ZDROJE": "ludske zdroje",
         "Kaviareň & Bar, s.r.o.": "kaviaren and bar s r o",
-        "Kaviareň": "kaviaren",
+        "Kaviaren\u030c": "kaviaren",
         "R&D": "r and d",
         "O'Neil (a+b)": "o neil a b",
         "a_b #1 @x 5% *": "a_b #1 @x 5% *",
         "„Alfa“ – s.r.o.": "„alfa“ – s r o",
         "Łódź Straße Ørn": "łodz straße ørn",
-        "a b\tc\u001fd​e": "a b c d​e",
+        "a\u00a0b\tc\u001fd\u200be": "a b c d\u200be",
         "İSTANBUL ΟΔΌΣ": "istanbul οδος",
     }
     assert evaluate(spark, fold_text, cases) == list(cases.values())
@@ -62,7 +63,7 @@ def test_every_settled_character_folds_as_unicode_says(spark):
 
 
 @settings(max_examples=5, deadline=None, database=None)
-@given(st.lists(st.text(f"aZžŽłİ한é́̌&_🐝{PUNCTUATION}{WHITE_SPACE}"), min_size=40))
+@given(st.lists(st.text(f"aZžŽłİ한é\u0301\u030c&_🐝{PUNCTUATION}{WHITE_SPACE}"), min_size=40))
 def test_folding_is_idempotent_and_ignores_the_normal_form(spark, texts):
     folded = evaluate(spark, fold_text, texts)
     assert folded == list(map(folded_in_python, texts))
@@ -71,7 +72,8 @@ def test_folding_is_idempotent_and_ignores_the_normal_form(spark, texts):
 
 
 def test_lists_are_cleaned_in_order(spark):
-    lists = [None, [], [" b ", None, "a", "", "b", "B", "a  a"], ["Lock & Key", "lock_and_key"]]
+    lists = [None, [], [" b\u00a0", None, "a", "", "b", "B", "a  a"]]
+    lists.append(["Lock & Key", "lock_and_key"])
     assert evaluate(spark, clean_strings, lists[:3], "array<string>") == [
         [],
         [],

@@ -11,6 +11,8 @@ PUNCTUATION = "'\"()/,.;:+!?[]{}|\\-"
 # Unicode's white space, which ends at U+3000, and the separators U+001C to U+001F.
 WHITE_SPACE = "".join(char for char in map(chr, range(0x3001)) if char.isspace())
 
+STEM_LENGTH = 5
+
 _SEPARATOR_RUN = rf"[{re.escape(PUNCTUATION)} \t\n\x0B\f\r\x1C\x1D\x1E\x1F\x85\p{{Z}}]+"
 
 
@@ -58,6 +60,11 @@ def words(folded: Column | str) -> Column:
     return F.array_remove(F.split(folded, " "), "")
 
 
+def stem(word: Column | str) -> Column:
+    """The first letters of a word, which its inflected forms mostly share."""
+    return F.left(word, F.lit(STEM_LENGTH))
+
+
 def search_fields(fields: Column) -> Column:
     """Fold an array of fields, dropping those that come out empty or equal to an earlier one."""
     return F.array_distinct(F.array_remove(F.transform(fields, fold_text), ""))

@@ -10,27 +10,25 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from firmroll.functions.text import words
+from firmroll.functions.text import stem, words
 from firmroll.operators.keyed import top_per_key
 from firmroll.operators.skew import lookup
 from firmroll.sources.store import TableStore
 
-# A word also counts as its first letters, which its inflected forms share.
-STEM_LENGTH = 5
 # Added to a token's count, so that a rare token is not trusted fully.
 SMOOTHING = 3
 # The model keeps a token's strongest labels. That is its feature selection: the rest add noise.
 LABELS_PER_TOKEN = 5
 
 
-def text_tokens(texts: DataFrame, key: str, text: str) -> DataFrame:
-    """The distinct pairs of ``id`` and ``token`` in folded texts, of which an id may have many."""
-    stem = F.concat(F.left("word", F.lit(STEM_LENGTH)), F.lit("-"))
-    return (
-        texts.select(F.col(key).alias("id"), F.explode(words(text)).alias("word"))
-        .select("id", F.explode(F.array("word", stem)).alias("token"))
-        .distinct()
-    )
+def vocabularies(texts: DataFrame, key: str, text: str) -> DataFrame:
+    """The distinct pairs of ``id`` and ``word`` in folded texts, of which an id may have many."""
+    return texts.select(F.col(key).alias("id"), F.explode(words(text)).alias("word")).distinct()
+
+
+def _as_tokens(rows: DataFrame) -> DataFrame:
+    """Each word counts as itself and as its stem."""
+    return rows.withColumn("token", F.explode(F.array("word", F.concat(stem("word"), F.lit("-")))))
 
 
 @dataclass(frozen=True)
@@ -43,13 +41,14 @@ class TokenClassifier:
     weights: DataFrame
 
     @staticmethod
-    def train(tokens: DataFrame, examples: DataFrame) -> "TokenClassifier":
-        """Learn from the tokens of ``examples``, which have one ``label`` per ``id``."""
+    def train(vocabulary: DataFrame, examples: DataFrame) -> "TokenClassifier":
+        """Learn from the words of ``examples``, which have one ``label`` per ``id``."""
         priors = examples.groupBy("label").agg(
             (F.count("*") / examples.agg(F.count("*")).scalar()).alias("prior")
         )
+        labelled_words = lookup(vocabulary, examples.select("id", "label"), ["id"])
         counts = (
-            lookup(tokens, examples.select("id", "label"), ["id"])
+            _as_tokens(labelled_words)
             .groupBy("token", "label")
             .count()
             .withColumn("total", F.sum("count").over(Window.partitionBy("token")))
@@ -72,13 +71,13 @@ class TokenClassifier:
     def load(store: TableStore, name: str) -> "TokenClassifier":
         return TokenClassifier(store.current().read(name))
 
-    def predict(self, tokens: DataFrame, rows: DataFrame) -> DataFrame:
+    def predict(self, vocabulary: DataFrame, rows: DataFrame) -> DataFrame:
         """Add ``prediction`` and ``confidence``, its share of the votes, to rows with an ``id``.
 
         A row without a known token gets the commonest label. Votes are summed as integers, so
         equal texts get equal results in whatever order their tokens arrive.
         """
-        asked = lookup(tokens, rows.select("id"), ["id"], "left_semi")
+        asked = _as_tokens(lookup(vocabulary, rows.select("id"), ["id"], "left_semi"))
         winners = (
             lookup(asked, self.weights, ["token"])
             .groupBy("id", "label")

@@ -10,7 +10,7 @@ from firmroll.operators.dictionary import DEFAULT_COUNTRY, Dictionary
 from firmroll.operators.edit_distance import close_texts
 from firmroll.operators.itemsets import subsets_by_size
 from firmroll.operators.keyed import first_per_key, require_fields, top_per_key, union_all
-from firmroll.operators.skew import lookup
+from firmroll.operators.skew import lookup, spread
 from firmroll.sources.scratch import materialize
 
 # Companies are indexed by every combination of up to this many of their labels.
@@ -62,7 +62,7 @@ def best_prospects(clients: DataFrame, companies: DataFrame, count: int) -> Data
     located = companies.select("ico", "keywords", fold_text("municipality").alias("town"))
     located = require_fields(located, "town").where(F.size("keywords") > 0)
     eligible = top_per_key(located, ["town", "keywords"], ["ico"], count, "_rank").drop("_rank")
-    offered = subsets_by_size(materialize(eligible), "keywords", INDEXED_LABELS)
+    offered = subsets_by_size(spread(materialize(eligible)), "keywords", INDEXED_LABELS)
 
     def best_position(labels: str) -> Column:
         first_shared = F.get(F.array_intersect("keywords", labels), 0)

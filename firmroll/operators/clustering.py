@@ -1,11 +1,14 @@
 """Clustering by vocabulary, with MLlib's k-means on TF-IDF vectors and cosine distance."""
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
+from pyspark.ml.feature import ElementwiseProduct, HashingTF
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmroll.functions.text import words
+from firmroll.functions.text import stem, words
 from firmroll.sources.scratch import materialize
 
 # Words are hashed twice: to a range that bounds one key's word set while it is gathered, and to the
@@ -19,19 +22,19 @@ SEED = 1
 
 
 def cluster_by_words(texts: DataFrame, key: str, text: str, clusters: int) -> DataFrame:
-    """A ``cluster_id`` from 0 for each key, from the distinct words of all its folded texts."""
-    word_sets = materialize(
+    """A ``cluster_id`` from 0 for each key, from the distinct word stems of all its folded texts."""
+    word_sets = (
         texts.select(key, F.explode(words(text)).alias("word"))
         .groupBy(key)
-        .agg(F.collect_set(F.pmod(F.xxhash64("word"), F.lit(WORD_HASHES))).alias("words"))
+        .agg(F.collect_set(F.pmod(F.xxhash64(stem("word")), F.lit(WORD_HASHES))).alias("words"))
     )
-    if word_sets.isEmpty():
-        return word_sets.select(key, F.lit(0).alias("cluster_id"))
     hashing = HashingTF(numFeatures=DIMENSIONS, binary=True, inputCol="words", outputCol="present")
-    present = hashing.transform(word_sets)
-    weights = IDF(inputCol="present").fit(present).idf + MIN_WEIGHT
+    present = materialize(hashing.transform(word_sets).drop("words"))
+    if present.isEmpty():
+        return present.select(key, F.lit(0).alias("cluster_id"))
+    shares = present.agg(Summarizer.mean(F.col("present"))).first()[0].toArray()
+    weights = Vectors.dense(MIN_WEIGHT - np.log(np.where(shares > 0, shares, 1)))
     weighting = ElementwiseProduct(scalingVec=weights, inputCol="present", outputCol="features")
-    vectors = weighting.transform(present)
     k_means = KMeans(
         k=clusters,
         distanceMeasure="cosine",
@@ -40,4 +43,6 @@ def cluster_by_words(texts: DataFrame, key: str, text: str, clusters: int) -> Da
         seed=SEED,
         predictionCol="cluster_id",
     )
-    return k_means.fit(vectors).transform(vectors).select(key, "cluster_id")
+    # Equal vocabularies train once, so boilerplate can neither seed nor attract several centres.
+    model = k_means.fit(weighting.transform(present.select("present").distinct()))
+    return model.transform(weighting.transform(present)).select(key, "cluster_id")

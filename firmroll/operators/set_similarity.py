@@ -34,12 +34,9 @@ def similar_sets(items: DataFrame, threshold: float) -> DataFrame:
     tokens are searched as one set, and become separate pairs again only in the result.
     """
     sorted_items = items.select("id", F.sort_array("tokens").alias("tokens"))
-    members = materialize(
-        sorted_items.where(F.size("tokens") > 0).withColumn(
-            "set_id", F.unhex(F.md5(F.to_json("tokens")))
-        )
-    )
-    sets = materialize(members.groupBy("set_id", "tokens").agg(F.count("*").alias("n_copies")))
+    members = materialize(sorted_items.withColumn("set_id", F.unhex(F.md5(F.to_json("tokens")))))
+    copies = members.where(F.size("tokens") > 0).groupBy("set_id", "tokens")
+    sets = materialize(copies.agg(F.count("*").alias("n_copies")))
     pairs = _candidates(sets, threshold).unionByName(
         sets.where("n_copies > 1").selectExpr("set_id AS set_id_a", "set_id AS set_id_b")
     )

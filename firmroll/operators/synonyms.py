@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from firmroll.functions.text import words
 from firmroll.operators.dictionary import Dictionary
 from firmroll.operators.keyed import first_per_key, top_per_key, union_all
-from firmroll.operators.skew import lookup
+from firmroll.operators.skew import before_fan_out, lookup
 from firmroll.sources.scratch import materialize
 
 # Words are neighbours up to this many places apart, and a vector has this many of them.
@@ -65,18 +65,17 @@ def propose_synonyms(texts: DataFrame, text: str, dictionary: Dictionary, count:
 
 
 def _meetings(texts: DataFrame, text: str) -> DataFrame:
-    """How often each ``word`` has each ``neighbour``, which is null for a word on its own.
+    """How often each ``word`` has each ``neighbour``, which is null beyond the text's ends.
 
     Each distinct text counts once, so boilerplate weighs no more than free text.
     """
     offsets = [step for step in range(-NEIGHBOUR_DISTANCE, NEIGHBOUR_DISTANCE + 1) if step]
-    neighbours = F.array_compact(F.array(*(F.get("words", F.col("at") + step) for step in offsets)))
+    neighbours = F.array(*(F.get("words", F.col("at") + step) for step in offsets))
     return (
-        texts.select(text)
-        .distinct()
+        before_fan_out(texts.select(text).distinct())
         .select(words(text).alias("words"))
         .select("words", F.posexplode("words").alias("at", "word"))
-        .select("word", F.explode_outer(neighbours).alias("neighbour"))
+        .select("word", F.explode(neighbours).alias("neighbour"))
         .groupBy("word", "neighbour")
         .count()
     )

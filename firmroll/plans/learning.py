@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from firmroll.functions.text import fold_text
 from firmroll.operators import tagging
 from firmroll.operators.activities import folded_activities
-from firmroll.operators.classifier import TokenClassifier, text_tokens
+from firmroll.operators.classifier import TokenClassifier, vocabularies
 from firmroll.operators.clustering import cluster_by_words
 from firmroll.operators.dictionary import DEFAULT_COUNTRY
 from firmroll.operators.keyed import require_fields
@@ -21,13 +21,13 @@ from firmroll.sources.tables import read_table, scan_registry
 
 
 def _train_and_predict(
-    tokens: DataFrame, rows: DataFrame, store: TableStore, model: str
+    vocabulary: DataFrame, rows: DataFrame, store: TableStore, model: str
 ) -> DataFrame:
     """Learn from the labelled rows that are not ``held_out``, store the model, predict the rest."""
-    tokens = materialize(tokens)
+    vocabulary = materialize(vocabulary)
     trains = F.isnotnull("label") & ~F.col("held_out")
-    TokenClassifier.train(tokens, rows.where(trains)).save(store, model)
-    return TokenClassifier.load(store, model).predict(tokens, rows.where(~trains))
+    TokenClassifier.train(vocabulary, rows.where(trains)).save(store, model)
+    return TokenClassifier.load(store, model).predict(vocabulary, rows.where(~trains))
 
 
 def sector_prediction(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -37,16 +37,17 @@ def sector_prediction(spark: SparkSession, folder: str, output: str | None = Non
     """
     register = scan_registry(spark, folder)
     codes = register.activity_codes.selectExpr("id AS main_activity_code_id", "id AS label")
-    organizations = register.organizations.join(codes, "main_activity_code_id", "left").selectExpr(
-        "id", "label", "label IS NOT NULL AND id % 5 = 0 AS held_out"
+    coded = register.organizations.join(codes, "main_activity_code_id", "left")
+    organizations = materialize(
+        coded.selectExpr("id", "label", "label IS NOT NULL AND id % 5 = 0 AS held_out")
     )
     texts = register.name_entries.selectExpr("organization_id", "name AS text").unionByName(
         register.activity_entries.selectExpr("organization_id", "description AS text")
     )
     folded = spread(texts.dropna()).withColumn("text", fold_text("text"))
-    tokens = text_tokens(folded, "organization_id", "text")
+    vocabulary = vocabularies(folded, "organization_id", "text")
     store = output_store(spark, output)
-    return _train_and_predict(tokens, organizations, store, "sector_model").selectExpr(
+    return _train_and_predict(vocabulary, organizations, store, "sector_model").selectExpr(
         "id AS organization_id", "held_out", "prediction AS predicted_code_id", "confidence"
     )
 
@@ -68,9 +69,9 @@ def segment_prediction(
             F.right("ico", F.lit(1)).isin("0", "5").alias("held_out"),
         )
     )
-    tokens = text_tokens(companies, "id", "search_text")
+    vocabulary = vocabularies(companies, "id", "search_text")
     store = output_store(spark, output)
-    return _train_and_predict(tokens, companies, store, "segment_model").selectExpr(
+    return _train_and_predict(vocabulary, companies, store, "segment_model").selectExpr(
         "id AS ico", "label AS dictionary_label", "prediction AS predicted_label", "confidence"
     )
 
@@ -90,5 +91,6 @@ def term_synonyms(
     spark: SparkSession, folder: str, country: str = DEFAULT_COUNTRY, count: int = 5
 ) -> DataFrame:
     """Inflected forms and synonyms for each dictionary term, learnt from all descriptions."""
-    activities = folded_activities(spread(read_table(spark, folder, "activity_entries")))
+    descriptions = read_table(spark, folder, "activity_entries").select("description").distinct()
+    activities = folded_activities(descriptions)
     return propose_synonyms(activities, "activity", load_dictionary(spark, folder, country), count)

@@ -1,7 +1,7 @@
 """A target in a relational database, where applications read it and edit contacts in place."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from datetime import datetime
 from functools import partial
 
@@ -23,7 +23,6 @@ from firmroll.publishing.target import (
     Target,
     live_slot,
     other_slot,
-    read_meta_rows,
     refuse_live,
 )
 from firmroll.sources.jdbc import Database, Transaction
@@ -126,7 +125,14 @@ class DatabaseTarget(Target):
                     self._set_meta(sql, slot, vars(SlotMeta.initial(slot, run_time)))
 
     def meta_rows(self) -> MetaRows:
-        return read_meta_rows({slot: self._read(table) for slot, table in self._slots.items()})
+        columns = ", ".join(field.name for field in fields(SlotMeta))
+        both_slots = " UNION ALL ".join(
+            f"SELECT '{slot}', {columns} FROM {table} WHERE {_IS_META}"
+            for slot, table in self._slots.items()
+        )
+        with self._database.transaction(self._spark) as sql:
+            rows = sql.fetch(both_slots, limit=len(self._slots) + 1)
+        return {slot: [SlotMeta(*row) for s, *row in rows if s == slot] for slot in self._slots}
 
     def clear_snapshot(self, slot: str) -> None:
         refuse_live(self.meta_rows(), slot)

@@ -25,6 +25,16 @@ SPLIT_COLUMNS = {
 }
 
 
+def _value(result, position: int) -> object:
+    java_class = result.getMetaData().getColumnClassName(position)
+    if java_class.startswith("java.lang."):
+        return result.getObject(position)
+    if java_class != "java.sql.Timestamp":
+        return result.getString(position)
+    time = result.getTimestamp(position)
+    return None if time is None else datetime.fromisoformat(time.toInstant().toString())
+
+
 class Transaction:
     """Statements on one connection. They carry parameters and small results, never table data."""
 
@@ -37,16 +47,19 @@ class Transaction:
         with self._prepared(sql, parameters) as statement:
             return statement.executeLargeUpdate()
 
-    def first_row(self, sql: str, *parameters: object) -> list[str | None]:
-        """The values, as text, of a query that gives one row."""
+    def fetch(self, sql: str, *parameters: object, limit: int = 1) -> list[list]:
+        """The first rows of a query. Instants come as datetimes, and dates as text."""
         with self._prepared(sql, parameters) as statement:
-            result = statement.executeQuery()
-            result.next()
-            return [result.getString(i + 1) for i in range(result.getMetaData().getColumnCount())]
+            statement.setMaxRows(limit)
+            result, rows = statement.executeQuery(), []
+            positions = range(1, result.getMetaData().getColumnCount() + 1)
+            while result.next():
+                rows.append([_value(result, position) for position in positions])
+            return rows
 
     def count(self, rows: str, *parameters: object) -> int:
         """Count the rows of a table, given with an optional WHERE clause."""
-        return int(self.first_row(f"SELECT COUNT(*) FROM {rows}", *parameters)[0])
+        return self.fetch(f"SELECT COUNT(*) FROM {rows}", *parameters)[0][0]
 
     def has_table(self, table: str) -> bool:
         catalog = self._connection.getMetaData()
@@ -113,11 +126,11 @@ class Database:
     def read_by_range(self, spark: SparkSession, table: str, column: str) -> DataFrame:
         """Read a table in equal ranges of a number or date column. Nulls join the first range."""
         with self.transaction(spark) as sql:
-            lowest, highest = sql.first_row(f"SELECT MIN({column}), MAX({column}) FROM {table}")
+            [(lowest, highest)] = sql.fetch(f"SELECT MIN({column}), MAX({column}) FROM {table}")
         options = self._options()
         if lowest is not None:
-            options |= {"partitionColumn": column, "lowerBound": lowest, "upperBound": highest}
-            options["numPartitions"] = str(self.connections)
+            options |= {"partitionColumn": column, "numPartitions": str(self.connections)}
+            options |= {"lowerBound": str(lowest), "upperBound": str(highest)}
         return spark.read.jdbc(self.url, table, properties=options)
 
     def read_by_digits(self, spark: SparkSession, table: str, column: str) -> DataFrame:

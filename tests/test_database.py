@@ -80,7 +80,7 @@ def test_a_failure_inside_the_publish_rolls_back_flags_and_deletions(
     publish(target, load, NOW)
     target.clear_snapshot("B")
     with database.transaction(spark) as sql:
-        assert sql.first_row("SELECT COUNT(*), MIN(row_type) FROM companies_b") == ["1", "meta"]
+        assert sql.fetch("SELECT row_type FROM companies_b", limit=2) == [["meta"]]
 
 
 def test_a_database_needs_a_known_url_and_hides_its_settings(spark):

@@ -5,7 +5,7 @@ from random import Random
 
 import pytest
 
-from firmroll.operators.classifier import TokenClassifier, text_tokens
+from firmroll.operators.classifier import TokenClassifier, vocabularies
 from firmroll.operators.clustering import cluster_by_words
 from firmroll.operators.dictionary import Dictionary
 from firmroll.operators.synonyms import propose_synonyms
@@ -33,13 +33,13 @@ def folder() -> str:
 def test_a_stored_model_predicts_and_falls_back_to_the_commonest_label(spark, tmp_path):
     texts = ["bakery bread", "bread rolls", "bakery", "timber yard", "timber saws"]
     texts += ["bakeries", "saws unheard", "unheard", ""]
-    tokens = text_tokens(frame(spark, "key int, text string", enumerate(texts)), "key", "text")
+    vocabulary = vocabularies(frame(spark, "key int, text string", enumerate(texts)), "key", "text")
     examples = frame(spark, "id int, label string", enumerate(["food"] * 3 + ["wood"] * 2))
     store = TableStore(spark, str(tmp_path))
-    TokenClassifier.train(tokens, examples).save(store, "model")
+    TokenClassifier.train(vocabulary, examples).save(store, "model")
     asked = frame(spark, "id int", zip(range(5, 9)))
     assert_same_rows(
-        TokenClassifier.load(store, "model").predict(tokens, asked),
+        TokenClassifier.load(store, "model").predict(vocabulary, asked),
         [(5, "food", 1.0), (6, "wood", 1.0), (7, "food", 0.6), (8, "food", 0.6)],
     )
 

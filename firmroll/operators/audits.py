@@ -12,7 +12,8 @@ from firmroll.functions.lists import distinct_values
 from firmroll.functions.text import fold_text
 from firmroll.operators import profiles
 from firmroll.operators.dictionary import Dictionary
-from firmroll.operators.keyed import require_fields, union_all
+from firmroll.operators.keyed import dedupe_last, require_fields, union_all
+from firmroll.operators.loading import has_contact, obsolete_cache_rows
 from firmroll.operators.skew import lookup
 from firmroll.operators.tagging import DEFAULT_LIMIT
 from firmroll.register import Register
@@ -60,6 +61,27 @@ def exclusions(register: Register) -> DataFrame:
     return facts.where(F.isnull("is_published")).select("organization_id", reason.alias("reason"))
 
 
+def renumbered_contacts(register: Register, cache: DataFrame) -> DataFrame:
+    """For contacts that a refresh would delete, the ``new_ico`` under which the company goes on.
+
+    That is the lowest published number of the highest published organization that ever carried
+    the old one. ``is_taken`` tells whether the new number has contacts of its own.
+    """
+    owners = profiles.number_owners(number_claims(register))
+    with_contacts = cache.where(has_contact())
+    doomed = obsolete_cache_rows(with_contacts, owners).select("ico", "email", "phone")
+    carriers = profiles.format_identifiers(register.identifier_entries)
+    published = owners.groupBy("organization_id").agg(F.min("ico").alias("new_ico"))
+    former = lookup(carriers.select("ico", "organization_id"), doomed, ["ico"])
+    heirs = dedupe_last(lookup(former, published, ["organization_id"]), ["ico"], "organization_id")
+    taken = with_contacts.selectExpr("ico AS new_ico", "true AS is_taken")
+    return (
+        lookup(heirs, taken, ["new_ico"], "left")
+        .fillna(False, ["is_taken"])
+        .select("ico", "email", "phone", "organization_id", "new_ico", "is_taken")
+    )
+
+
 def entry_quality(register: Register, export_date: date) -> DataFrame:
     """For each history table, how many rows fail each check. A row may fail several."""
 

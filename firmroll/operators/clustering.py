@@ -22,7 +22,7 @@ SEED = 1
 
 
 def cluster_by_words(texts: DataFrame, key: str, text: str, clusters: int) -> DataFrame:
-    """A ``cluster_id`` from 0 for each key, from the distinct word stems of all its folded texts."""
+    """A ``cluster_id`` from 0 for each key, from the word stems of all its folded texts."""
     word_sets = (
         texts.select(key, F.explode(words(text)).alias("word"))
         .groupBy(key)

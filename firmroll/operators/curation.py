@@ -64,6 +64,22 @@ def change_impact(texts: DataFrame, live: Dictionary, draft: Dictionary) -> Data
     )
 
 
+def coverage(texts: DataFrame, dictionary: Dictionary) -> DataFrame:
+    """For each ``sector`` of the texts, its companies that get a label, and why others do not."""
+    scored = tagging.count_rule_hits(texts, dictionary).select(
+        F.coalesce("sector", F.lit("")).alias("sector"),
+        (F.size("scores") > 0).alias("has_hit"),
+        F.exists("scores", tagging.passes).alias("is_tagged"),
+    )
+    return scored.groupBy("sector").agg(
+        F.count("*").alias("n_companies"),
+        F.count_if("is_tagged").alias("n_tagged"),
+        F.expr("count_if(has_hit AND NOT is_tagged)").alias("n_below_threshold"),
+        F.expr("count_if(NOT has_hit)").alias("n_without_term"),
+        (F.count_if("is_tagged") / F.count("*")).alias("coverage"),
+    )
+
+
 def usage(texts: DataFrame, dictionary: Dictionary) -> DataFrame:
     """For every rule and term, the companies it matches, how, and where the rule depends on it."""
     # One company matches at most one row per term of a rule, which bounds this window.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from firmroll import schemas
 from firmroll.functions.lists import or_empty
-from firmroll.operators.keyed import dedupe_last, require_fields
+from firmroll.operators.keyed import all_filled, dedupe_last, require_fields
 
 
 def stored_companies(slot: DataFrame) -> DataFrame:
@@ -70,6 +70,11 @@ def merge_cache(cache: DataFrame, stage: DataFrame, run_time: datetime) -> DataF
     )
 
 
+def has_contact() -> Column:
+    """True for a cache row in which someone has entered anything as email or phone."""
+    return all_filled("email") | all_filled("phone")
+
+
 def obsolete_cache_rows(cache: DataFrame, stage: DataFrame) -> DataFrame:
     """The cache rows whose key is not staged. A refresh deletes them, contacts and all."""
     return cache.join(stage, "ico", "left_anti")

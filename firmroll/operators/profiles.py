@@ -16,6 +16,7 @@ from firmroll.functions.companies import address_line, company_number
 from firmroll.operators.keyed import first_per_key, require_fields
 from firmroll.operators.skew import lookup
 from firmroll.register import Register
+from firmroll.session import activity_collation
 
 ACTIVITY_SEPARATOR = "; "
 
@@ -85,15 +86,14 @@ def latest_address(entries: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     return latest.select(*_owner(scope), "entry_id", "address", "municipality", "district")
 
 
-def concat_activities(
-    entries: DataFrame, scope: Sequence[str] = (), collation: str | None = None
-) -> DataFrame:
+def concat_activities(entries: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Each organization's descriptions as one sorted ``business_activity``, and ``n_entries``.
 
-    Repeats and empty descriptions stay, nulls are skipped. The order is by code point unless a
-    collation such as 'sk' is given. Repeats travel as counts, so the task that builds a text
+    Repeats and empty descriptions stay, nulls are skipped. The order is by code point unless the
+    session names a collation. Repeats travel as counts, so the task that builds a text
     receives no more than that text's distinct descriptions.
     """
+    collation = activity_collation(entries.sparkSession)
     sort_key = [F.collate("description", collation)] if collation else []
     run = F.when(F.col("description").isNotNull(), F.struct(*sort_key, "description", "count"))
     counted = entries.groupBy(*_owner(scope), "description").count()
@@ -124,23 +124,26 @@ def named_organizations(
     return keyed.select(*_owner(scope), "main_activity_code_id").join(names, _owner(scope))
 
 
-def join_attributes(named: DataFrame, state: Register, scope: Sequence[str] = ()) -> DataFrame:
-    """Add each organization's address and activities, null where it has no entry."""
-    addresses = latest_address(state.address_entries, scope).drop("entry_id")
-    activities = concat_activities(state.activity_entries, scope).drop("n_entries")
-    return named.join(addresses, _owner(scope), "left").join(activities, _owner(scope), "left")
-
-
 def lookup_sector(organizations: DataFrame, codes: DataFrame) -> DataFrame:
     """Add the name of the main activity code as ``sector``, null if the code is unknown."""
     sectors = codes.selectExpr("id AS main_activity_code_id", "name AS sector")
     return organizations.join(sectors, "main_activity_code_id", "left")
 
 
-def organization_profiles(state: Register, scope: Sequence[str] = ()) -> DataFrame:
+def join_attributes(named: DataFrame, state: Register, scope: Sequence[str] = ()) -> DataFrame:
+    """Add each organization's sector, address and activities, null where it has none."""
+    addresses = latest_address(state.address_entries, scope).drop("entry_id")
+    activities = concat_activities(state.activity_entries, scope).drop("n_entries")
+    return (
+        lookup_sector(named, state.activity_codes)
+        .join(addresses, _owner(scope), "left")
+        .join(activities, _owner(scope), "left")
+    )
+
+
+def organization_profiles(state: Register) -> DataFrame:
     """One row per named organization, with all its attributes but no company number."""
-    named = named_organizations(state.organizations, state.name_entries, scope)
-    return join_attributes(lookup_sector(named, state.activity_codes), state, scope)
+    return join_attributes(named_organizations(state.organizations, state.name_entries), state)
 
 
 def join_identifiers(
@@ -181,7 +184,7 @@ def companies_of(state: Register, scope: Sequence[str] = ()) -> DataFrame:
     """
     named = named_organizations(state.organizations, state.name_entries, scope)
     owners = number_owners(join_identifiers(named, state.identifier_entries, scope), scope)
-    return _without_coordinates(lookup(owners, organization_profiles(state, scope), _owner(scope)))
+    return _without_coordinates(lookup(owners, join_attributes(named, state, scope), _owner(scope)))
 
 
 def current_companies(register: Register) -> DataFrame:

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from firmroll.operators.skew import lookup, split_large_groups
+from firmroll.operators.skew import before_fan_out, lookup, split_large_groups
 from firmroll.session import max_group_rows
 from firmroll.sources.scratch import materialize
 
@@ -153,7 +153,9 @@ def _pairs_of_copies(set_pairs: DataFrame, members: DataFrame, sets: DataFrame)
     pairs = set_pairs.drop("tokens_a", "tokens_b")
     for side in "ab":
         tiles = F.sequence(F.lit(0).cast("bigint"), last_tile(f"n_copies_{side}"))
-        key = [f"set_id_{side}", f"tile_{side}"]
-        pairs = pairs.withColumn(key[1], F.explode(tiles)).join(_suffixed(tiled, side), key)
+        pairs = pairs.withColumn(f"tile_{side}", F.explode(tiles))
+    pairs = before_fan_out(pairs)
+    for side in "ab":
+        pairs = pairs.join(_suffixed(tiled, side), [f"set_id_{side}", f"tile_{side}"])
     in_order = {"id_a": F.least("id_a", "id_b"), "id_b": F.greatest("id_a", "id_b")}
     return pairs.where("set_id_a != set_id_b OR id_a < id_b").withColumns(in_order).select(*_PAIR)

@@ -41,16 +41,20 @@ def match_terms(texts: DataFrame, dictionary: Dictionary) -> DataFrame:
     The text gives way to what it shows: ``first_at``, counted in code points from 1, and whether
     some occurrence ``starts_word`` or ``is_whole_word``.
     """
-    found = dictionary.find(texts, "search_text").withColumn("term", F.explode("found"))
-    padded = F.concat(F.lit(" "), "search_text", F.lit(" "))
-    placed = found.withColumns(
-        {
-            "first_at": F.instr("search_text", F.col("term")),
-            "starts_word": padded.contains(F.concat(F.lit(" "), "term")),
-            "is_whole_word": padded.contains(F.concat(F.lit(" "), "term", F.lit(" "))),
-        }
+    space, padded = F.lit(" "), F.col("_padded")
+    placed = (
+        dictionary.find(texts, "search_text")
+        .withColumn("_padded", F.concat(space, "search_text", space))
+        .withColumn("term", F.explode("found"))
+        .withColumns(
+            {
+                "first_at": F.instr("search_text", F.col("term")),
+                "starts_word": padded.contains(F.concat(space, "term")),
+                "is_whole_word": padded.contains(F.concat(space, "term", space)),
+            }
+        )
     )
-    return lookup(placed.drop("found", "search_text"), dictionary.terms, ["term"])
+    return lookup(placed.drop("found", "search_text", "_padded"), dictionary.terms, ["term"])
 
 
 def without_terms(rows: DataFrame, text: str, dictionary: Dictionary) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from firmroll.operators import audits, loading
 from firmroll.operators.dictionary import DEFAULT_COUNTRY
-from firmroll.operators.keyed import all_filled
 from firmroll.operators.profiles import current_companies
 from firmroll.plans.common import EXPORT_DATE, output_store, read_companies, read_histories
 from firmroll.sources.dictionaries import load_dictionary
@@ -40,8 +39,13 @@ def obsolete_cache_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The cache rows, and so the hand-entered contacts, that the next refresh would delete."""
     upcoming = audits.number_claims(scan_registry(spark, folder)).select("ico").distinct()
     doomed = loading.obsolete_cache_rows(read_table(spark, folder, "company_cache"), upcoming)
-    has_contact = all_filled("email") | all_filled("phone")
-    return doomed.drop("updated_at").withColumn("has_contact", has_contact)
+    return doomed.drop("updated_at").withColumn("has_contact", loading.has_contact())
+
+
+def renumbered_contacts(spark: SparkSession, folder: str) -> DataFrame:
+    """Contacts that the next refresh would delete only because the company has a new number."""
+    cache = read_table(spark, folder, "company_cache")
+    return audits.renumbered_contacts(scan_registry(spark, folder), cache)
 
 
 def snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:

@@ -70,6 +70,16 @@ SELECT ico, email, phone, keywords, created_at, concat(email, phone) <> '' AS ha
 FROM company_cache WHERE ico NOT IN (SELECT ico FROM {sql.profiles()})
 """
 
+RENUMBERED_CONTACTS = f"""
+SELECT doomed.ico, email, phone, heir.organization_id, heir.ico AS new_ico,
+    heir.ico IN (SELECT ico FROM company_cache c WHERE concat(c.email, c.phone) <> '') AS is_taken
+FROM ({OBSOLETE_CACHE_ROWS}) doomed
+JOIN identifier_entries carried ON lpad(carried.ipo::VARCHAR, 8, '0') = doomed.ico
+JOIN {sql.companies()} heir ON heir.organization_id = carried.organization_id
+WHERE has_contact
+QUALIFY 1 = row_number() OVER (PARTITION BY doomed.ico ORDER BY heir.organization_id DESC, heir.ico)
+"""
+
 _DIFFERING = ", ".join(
     f"CASE WHEN was.{name} IS DISTINCT FROM will.{name} THEN '{name}' END"
     for name in sql.TEXT_ATTRIBUTES.split(", ")

@@ -4,6 +4,7 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from firmroll.concurrency import run_together
 from firmroll.operators.loading import stored_companies
 from firmroll.operators.profiles import current_companies
 from firmroll.operators.skew import spread
@@ -38,8 +39,12 @@ def read_search_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 def tagged_register(spark: SparkSession, folder: str, country: str) -> DataFrame:
     """The register's current companies with their ``keywords``."""
-    dictionary = load_dictionary(spark, folder, country)
-    return tag_rows(current_companies(scan_registry(spark, folder)), dictionary)
+    companies, dictionary = run_together(
+        spark,
+        lambda: current_companies(scan_registry(spark, folder)),
+        lambda: load_dictionary(spark, folder, country),
+    )
+    return tag_rows(companies, dictionary)
 
 
 def output_store(spark: SparkSession, output: str | None) -> TableStore:

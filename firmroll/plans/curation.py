@@ -7,7 +7,7 @@ from firmroll.operators import curation, tagging
 from firmroll.operators.dictionary import DEFAULT_COUNTRY, Dictionary
 from firmroll.operators.set_cover import greedy_cover
 from firmroll.operators.skew import spread
-from firmroll.plans.common import read_search_texts
+from firmroll.plans.common import read_companies, read_search_texts
 from firmroll.sources.dictionaries import load_dictionary
 from firmroll.sources.tables import read_table
 
@@ -27,6 +27,14 @@ def dictionary_change_impact(
     return curation.change_impact(read_search_texts(spark, folder), old, new)
 
 
+def dictionary_coverage(
+    spark: SparkSession, folder: str, country: str = DEFAULT_COUNTRY
+) -> DataFrame:
+    """The share of each sector's companies that get a label, to show where terms are missing."""
+    texts = tagging.build_search_text(spread(read_companies(spark, folder)))
+    return curation.coverage(texts, load_dictionary(spark, folder, country))
+
+
 def term_usage(spark: SparkSession, folder: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
     """Shows unused terms, terms that only match inside words, and terms that decide a label."""
     return curation.usage(read_search_texts(spark, folder), load_dictionary(spark, folder, country))

@@ -29,6 +29,14 @@ FROM {_TAGGED} live JOIN {sql.tagged(sql.STORED_TEXTS, sql.terms_of("sk_next"))}
 WHERE live.labels <> draft.labels
 """
 
+DICTIONARY_COVERAGE = f"""
+SELECT coalesce(sector, '') AS sector, count(*) AS n_companies,
+    count(*) FILTER (len(labels) > 0) AS n_tagged,
+    count(*) FILTER (ico IN (SELECT ico FROM {_MATCHES})) - n_tagged AS n_below_threshold,
+    n_companies - n_tagged - n_below_threshold AS n_without_term, n_tagged / n_companies AS coverage
+FROM {_TAGGED} GROUP BY 1
+"""
+
 TERM_USAGE = f"""
 SELECT rule_pos, term, keyword, count(ico) AS n_companies,
     count(*) FILTER (contains(' ' || search_text, ' ' || term)) AS n_word_start,

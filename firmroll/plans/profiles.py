@@ -23,10 +23,10 @@ def current_addresses(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.latest_address(entries).select("organization_id", "entry_id", "address")
 
 
-def current_activities(spark: SparkSession, folder: str, collation: str | None = None) -> DataFrame:
+def current_activities(spark: SparkSession, folder: str) -> DataFrame:
     """Each organization's current activities as one sorted text, and their number."""
     entries = profiles.current_entries(read_table(spark, folder, "activity_entries"))
-    return profiles.concat_activities(entries, collation=collation)
+    return profiles.concat_activities(entries)
 
 
 def profiles_as_of(

@@ -45,11 +45,16 @@ _COMPARED = ("ico", "row_type", "staged_by")
 
 @dataclass(frozen=True)
 class Dialect:
-    """A database's column types by Spark type. Without a list type, keywords are JSON text."""
+    """A database's column types by Spark type.
+
+    Without a list type, keywords are JSON text. The cache's key is declared unique only where the
+    database tells apart keys that differ in trailing spaces.
+    """
 
     types: Mapping[str, str]
     compared_text: str
     has_lists: bool
+    compares_exactly: bool
 
     def create_table(self, table: str, schema: str) -> str:
         def sql_type(column) -> str:
@@ -77,9 +82,13 @@ DIALECTS = {
         },
         compared_text="text",
         has_lists=True,
+        compares_exactly=True,
     ),
     "jdbc:derby:": Dialect(
-        {"string": "clob", "array<string>": "clob"}, compared_text="varchar(1000)", has_lists=False
+        {"string": "clob", "array<string>": "clob"},
+        compared_text="varchar(1000)",
+        has_lists=False,
+        compares_exactly=False,
     ),
 }
 
@@ -114,7 +123,9 @@ class DatabaseTarget(Target):
                     continue
                 sql.execute(self._dialect.create_table(table, _LAYOUT[name]))
                 column = "row_type" if name in SLOT_TABLES.values() else "ico"
-                sql.execute(f"CREATE INDEX {table.split('.')[-1]}_{column} ON {table} ({column})")
+                is_unique = name == CACHE_TABLE and self._dialect.compares_exactly
+                index = f"{'UNIQUE ' * is_unique}INDEX {table.split('.')[-1]}_{column}"
+                sql.execute(f"CREATE {index} ON {table} ({column})")
 
     def init_snapshot_tables(self, run_time: datetime) -> None:
         self.create_tables()

@@ -5,6 +5,7 @@ from pyspark.sql import SparkSession
 MAX_GROUP_ROWS = "spark.firmroll.maxGroupRows"
 MAX_DICTIONARY_BYTES = "spark.firmroll.maxDictionaryBytes"
 MAX_BATCH_BYTES = "spark.firmroll.maxBatchBytes"
+ACTIVITY_COLLATION = "spark.firmroll.activityCollation"
 
 # Settings that cannot be changed in a running session. Recording the Python call site of every
 # column expression would double the time it takes to build a plan.
@@ -48,3 +49,8 @@ def max_dictionary_bytes(spark: SparkSession) -> int:
 def max_batch_bytes(spark: SparkSession) -> int:
     """The most input that a stream takes into one micro-batch; a larger backlog takes several."""
     return int(spark.conf.get(MAX_BATCH_BYTES, str(256 * 1024**3)))
+
+
+def activity_collation(spark: SparkSession) -> str | None:
+    """The collation, such as 'sk', that orders a company's activities; None for code points."""
+    return spark.conf.get(ACTIVITY_COLLATION, None)

@@ -90,7 +90,8 @@ class Database:
     """Connection settings. ``properties`` may hold the user, the password and Spark JDBC options.
 
     At most ``connections`` tasks read or write one table at a time. ``table_names`` gives the
-    database's own name for each table that is called differently there.
+    database's own name for each table that is called differently there. For a source table it may
+    also be a subquery that renames columns, such as ``(SELECT id AS entry_id, ...) AS names``.
     """
 
     url: str | None = field(repr=False)

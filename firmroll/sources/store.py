@@ -52,13 +52,14 @@ class TableStore:
 
     def current(self) -> "Version":
         """The newest version. An unused root has version 0, without tables."""
-        step = 1
+        # Versions are numbered without gaps, so a search finds the last without listing them all.
+        number, step = self._latest, 1
         while step:
-            if self._files.exists(self._version_file(self._latest + step)):
-                self._latest, step = self._latest + step, step * 2
+            if self._files.exists(self._version_file(number + step)):
+                number, step = number + step, step * 2
             else:
                 step //= 2
-        number = self._latest
+        self._latest = number
         stored = json.loads(self._files.read_text(self._version_file(number))) if number else {}
         tables = {name: StoredTable(**table) for name, table in stored.get("tables", {}).items()}
         return Version(self, number, tables, stored.get("notes", {}))
@@ -171,6 +172,13 @@ class Version:
             raise SourceError(f"table {name} not found in {self.store.root}")
         return self.store.read(self.tables[name])
 
+    def folder(self, name: str) -> str:
+        """Where other tools find a table that was written in one piece, such as an export."""
+        table = self.tables[name]
+        if len(table.parts) != 1 or table.changes:
+            raise SourceError(f"table {name} does not lie in a single folder")
+        return self.store.data_path(table.parts[0])
+
     def create(self, name: str, schema: StructType | str) -> None:
         """Add the table, empty, if it is missing. If it lacks columns, add those, as nulls."""
         wanted = StructType.fromDDL(schema) if isinstance(schema, str) else schema

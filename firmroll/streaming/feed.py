@@ -1,11 +1,13 @@
 """Jobs on the stream of company rows, which come late, twice and out of order.
 
 None of them has a watermark, because a row must count however late it comes. Their state lives in
-Spark's state store and is spread over keys so fine that no company, hour or label can be hot.
+Spark's state store, in small rows under fine keys, and copies are combined before they reach it.
 """
 
+from collections.abc import Iterator
 from datetime import UTC, datetime
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,7 +16,7 @@ from firmroll import schemas
 from firmroll.functions.lists import distinct_values
 from firmroll.operators import loading
 from firmroll.operators.dictionary import Dictionary
-from firmroll.operators.keyed import all_filled, require_fields
+from firmroll.operators.keyed import all_filled, require_fields, union_all
 from firmroll.operators.tagging import tag_rows
 from firmroll.publishing.file_target import FileTarget
 from firmroll.publishing.target import CACHE_TABLE, SLOT_TABLES
@@ -63,24 +65,36 @@ def keep_keywords_current(
     return write_batches(latest, target.store, CACHE_TABLE, merge, "update", interval)
 
 
+def _first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, the first time it comes.
+
+    Spark's streaming deduplication would send all copies of a row to one task, so every task first
+    drops the copies that it reads together.
+    """
+
+    def drop_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            copies = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from copies.aggregate([]).to_batches()
+
+    return stream.mapInArrow(drop_copies, stream.schema.toNullable()).dropDuplicates()
+
+
 def track_progress(
     feed: DataFrame, store: TableStore, interval: str | None = None
 ) -> StreamingQuery:
     """Count the rows delivered, accepted, skipped and repeated in each UTC hour of sending."""
-    deliveries = feed.where("sent_at IS NOT NULL").select(
-        "seq", "sent_at", all_filled("ico", "business_name").alias("is_accepted")
-    )
-    # Every delivery is counted without a verdict; the first of each seq once more, with it.
-    events = deliveries.select("sent_at").unionByName(
-        deliveries.dropDuplicates(["seq"]).drop("seq"), allowMissingColumns=True
-    )
-    verdict = F.col("is_accepted")
+    hour = F.window("sent_at", "1 hour")["start"].alias("hour_start")
+    is_accepted = all_filled("ico", "business_name").alias("is_accepted")
+    deliveries = feed.where("sent_at IS NOT NULL").select(hour, "seq", is_accepted)
+    # Every delivery is counted without a verdict, and the first of each seq once more, with it.
     hours = (
-        events.groupBy(F.window("sent_at", "1 hour")["start"].alias("hour_start"))
+        union_all([deliveries.select("hour_start"), _first_sightings(deliveries)])
+        .groupBy("hour_start")
         .agg(
-            F.count_if(verdict.isNull()).alias("n_delivered"),
-            F.count_if(verdict).alias("n_accepted"),
-            F.count_if(~verdict).alias("n_skipped"),
+            F.count_if(F.isnull("is_accepted")).alias("n_delivered"),
+            F.count_if("is_accepted").alias("n_accepted"),
+            F.count_if(~F.col("is_accepted")).alias("n_skipped"),
         )
         .withColumn("n_repeats", F.expr("n_delivered - n_accepted - n_skipped"))
     )
@@ -96,8 +110,7 @@ def track_trends(feed: DataFrame, store: TableStore, interval: str | None = None
     )
     week = F.window("sent_at", "7 days", "1 day")["start"].alias("window_start")
     weeks = (
-        labelled.select(week, "label", "ico")
-        .dropDuplicates()
+        _first_sightings(labelled.select(week, "label", "ico"))
         .groupBy("window_start", "label")
         .agg(F.count("*").alias("n_companies"))
     )

@@ -5,6 +5,7 @@ from datetime import date
 from firmroll import schemas
 from firmroll.operators import profiles
 from firmroll.register import Register
+from firmroll.session import ACTIVITY_COLLATION
 from tests.support import assert_same_rows, frame, tuples, utc
 
 Y2020, Y2021, Y2999 = date(2020, 1, 1), date(2021, 1, 1), date(2999, 1, 1)
@@ -106,12 +107,12 @@ def test_address_lines(spark):
     assert_same_rows(lines, list(enumerate(cases)))
 
 
-def test_activities_sort_by_code_point_unless_a_collation_is_given(spark):
+def test_activities_sort_by_code_point_unless_a_collation_is_set(spark, configure):
     rows = [(1, text) for text in ("chata", "čaj", "Z", "hrad")]
     entries = frame(spark, "activity_entries", rows)
     assert tuples(profiles.concat_activities(entries)) == [(1, "Z; chata; hrad; čaj", 4)]
-    in_slovak = profiles.concat_activities(entries, collation="sk")
-    assert tuples(in_slovak) == [(1, "čaj; hrad; chata; Z", 4)]
+    configure(ACTIVITY_COLLATION, "sk")
+    assert tuples(profiles.concat_activities(entries)) == [(1, "čaj; hrad; chata; Z", 4)]
 
 
 def test_a_past_state_includes_an_entry_but_not_an_organization_on_its_last_day(spark):

@@ -84,8 +84,8 @@ def test_an_export_has_a_folder_per_label_and_replaces_the_last(spark, store, sa
     segment_contact_export(spark, sample, store.root)
     exported = segment_contact_export(spark, awkward, store.root)
     assert_same_rows(exported, segment_contact_export(spark, awkward))
-    (folder,) = store.current().tables["contact_lists"].parts
-    segments = {path.name for path in Path(store.data_path(folder)).glob("segment=*")}
+    folder = Path(store.current().folder("contact_lists"))
+    segments = {path.name for path in folder.glob("segment=*")}
     assert "segment=retail" in segments
     assert len(segments) == exported.select("label").distinct().count()
 

@@ -98,7 +98,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add = command("status", _status, "show both slots of a file target")
     add("--target", required=True)
-    add("--superseded", action="store_true", help="list the data folders no longer in use instead")
+    add("--superseded", action="store_true", help="list unused folders over a week old instead")
 
     add = command("run", _run, "run one job or report")
     add("plan", choices=PLANS, metavar="PLAN")

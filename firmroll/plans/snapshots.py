@@ -12,7 +12,7 @@ from firmroll.operators.keyed import union_all
 from firmroll.operators.loading import latest_deliveries, stage_keywords, stored_companies
 from firmroll.plans.common import RUN_TIME, adopted_target, output_store
 from firmroll.publishing.file_target import FileTarget
-from firmroll.publishing.incremental import apply_delivery, split_by_arrival
+from firmroll.publishing.incremental import catch_up
 from firmroll.publishing.refresh import load_slot, load_standby, refresh, refresh_snapshot
 from firmroll.publishing.target import (
     CACHE_TABLE,
@@ -94,15 +94,14 @@ def snapshot_incremental_refresh(
     base_time: datetime = datetime(2025, 1, 1, tzinfo=UTC),
     run_time: datetime = RUN_TIME,
 ) -> DataFrame:
-    """Bring the tagged companies stored at ``base_time`` up to date with the rows written since.
+    """Bring stored, tagged companies up to date with the register rows written since the last run.
 
-    The base is built from the earlier rows if ``output`` does not hold it yet.
+    A new ``output`` first gets a base, built from the rows written before ``base_time``.
     """
     register, dictionary = scan_registry(spark, folder), load_dictionary(spark, folder, country)
     store = output_store(spark, output)
-    base, additions = split_by_arrival(register, base_time)
-    apply_delivery(store, f"before {base_time.isoformat()}", base, dictionary, base_time)
-    return apply_delivery(store, f"since {base_time.isoformat()}", additions, dictionary, run_time)
+    catch_up(store, register, dictionary, base_time, before=base_time)
+    return catch_up(store, register, dictionary, run_time)
 
 
 def standby_load(

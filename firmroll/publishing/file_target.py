@@ -1,7 +1,7 @@
 """A target made of Parquet tables in a folder."""
 
 from collections.abc import Mapping
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from datetime import datetime
 from functools import partial
 
@@ -27,7 +27,7 @@ from firmroll.publishing.target import (
     read_meta_rows,
     refuse_live,
 )
-from firmroll.sources.store import TableStore, Version
+from firmroll.sources.store import StoredTable, TableStore, Version
 
 _META_COLUMNS = ("is_active", "batch_id", "loaded_at", "row_count")
 _TIMES = ("loaded_at", "updated_at")
@@ -118,7 +118,24 @@ class FileTarget(Target):
         self._write_pending(load, STAGE_TABLE, stage)
 
     def publish_snapshot(self, load: Load, run_time: datetime) -> None:
-        """The cache is read only now, and again if it changes meanwhile, so no edit is lost."""
+        """The cache is read only now, so contacts edited during the load are kept.
+
+        If another writer commits during the merge, only the rows it changed are merged again.
+        """
+        merged_from: dict[tuple[str, ...], StoredTable] = {}
+
+        def merge_stage(version: Version) -> None:
+            stage = self.store.read(version.tables.pop(STAGE_TABLE))
+            cache = version.tables[CACHE_TABLE]
+            parts = tuple(cache.parts)
+            if parts not in merged_from:
+                version.replace(CACHE_TABLE, merge_cache(self.store.read(cache), stage, run_time))
+                merged_from[parts] = version.tables[CACHE_TABLE]
+                return
+            edited = self.store.read(replace(cache, parts=()))
+            staying = stage.join(edited, "ico", "left_semi")
+            version.tables[CACHE_TABLE] = merged_from[parts]
+            version.merge(CACHE_TABLE, ["ico"], merge_cache(edited, staying, run_time))
 
         def swap(version: Version) -> None:
             meta_rows = _get_meta(version)
@@ -126,8 +143,7 @@ class FileTarget(Target):
             expected = dict.fromkeys([SLOT_TABLES[other_slot(old)], STAGE_TABLE], load.batch_id)
             if _pending(version) != expected:
                 raise WriteConflictError(f"load {load.batch_id} is no longer on standby")
-            stage = self.store.read(version.tables.pop(STAGE_TABLE))
-            version.replace(CACHE_TABLE, merge_cache(version.read(CACHE_TABLE), stage, run_time))
+            merge_stage(version)
             _pending(version).clear()
             _set_meta(version, load.slot, SlotMeta.published(load, run_time))
             _set_meta(version, old, meta_rows[old][0].retired(run_time))

@@ -4,15 +4,18 @@ Beside the companies, the store keeps the register rows that can affect them: ac
 and current entries. A delivery is appended to those. The numbers claimed by the organizations in it
 are then consolidated anew, by the same operators as in a full refresh, and only companies that
 differ are tagged and written.
+
+Rows can only be added. If earlier rows are corrected, or the activity codes or the dictionary
+change, start a new store.
 """
 
 from collections.abc import Mapping
 from dataclasses import replace
-from datetime import datetime
+from datetime import UTC, datetime, timedelta
 from functools import partial
 from operator import methodcaller
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmroll import schemas
@@ -32,17 +35,6 @@ PROFILE_COLUMNS = ("ico", "organization_id", *schemas.TEXT_ATTRIBUTES)
 _GROWING_TABLES = ("organizations", *schemas.ENTRY_TABLES)
 
 
-def split_by_arrival(register: Register, moment: datetime) -> tuple[Register, Register]:
-    """The rows written before a moment, or at an unknown time, and all the others."""
-
-    def rows_with(condition: Column) -> Register:
-        keep = methodcaller("where", condition)
-        return register.narrow(organizations=keep, entries=keep)
-
-    is_later = F.col("updated_at") >= F.lit(moment)
-    return rows_with(F.isnull("updated_at") | ~is_later), rows_with(is_later)
-
-
 def receive(version: Version, additions: Mapping[str, DataFrame]) -> DataFrame:
     """Append rows to the stored register tables, and return the organizations they belong to."""
     appends = (partial(version.append, name, rows) for name, rows in additions.items())
@@ -73,6 +65,27 @@ def reconsolidate(
     return companies, claims.select("ico").distinct().join(companies, "ico", "left_anti")
 
 
+def _apply(version: Version, additions: Register, dictionary: Dictionary, now: datetime) -> None:
+    """``changed_at`` moves only when a company's name, activities, sector or address does."""
+    content = ["ico", *schemas.TEXT_ATTRIBUTES]
+
+    def stamped(companies: DataFrame) -> DataFrame:
+        return tag_rows(companies.select(*content), dictionary).withColumn("changed_at", F.lit(now))
+
+    current = profiles.current_state(additions)
+    touched = receive(version, {name: getattr(current, name) for name in _GROWING_TABLES})
+    state = replace(current, **{name: version.read(name) for name in _GROWING_TABLES})
+    if COMPANIES_TABLE not in version.tables:
+        version.replace(COMPANIES_TABLE, stamped(profiles.companies_of(state)))
+        return
+    with Scratch(version.store.spark) as scratch:
+        companies, unowned = reconsolidate(state, touched, scratch)
+        stored = version.read(COMPANIES_TABLE).select("ico", F.struct(*content).alias("stored"))
+        same = companies.join(stored, "ico").where(F.struct(*content) == F.col("stored"))
+        changed = companies.join(same.select("ico"), "ico", "left_anti")
+        version.merge(COMPANIES_TABLE, ["ico"], stamped(changed), deletes=unowned)
+
+
 def apply_delivery(
     store: TableStore,
     delivery_id: str,
@@ -80,36 +93,51 @@ def apply_delivery(
     dictionary: Dictionary,
     run_time: datetime,
 ) -> DataFrame:
-    """Add a delivery of register rows to a store, and return its tagged companies.
+    """Add a delivery of register rows, with all activity codes, and return the tagged companies.
 
-    The first delivery is the base. Every delivery brings the whole list of activity codes; if that
-    list or the dictionary changes, start a new store. ``changed_at`` moves only when a company's
-    name, activities, sector or address does. Repeated rows are meaningful in the register, so a
-    repeated delivery is recognized by its id, and changes nothing.
+    The first delivery is the base. Repeated rows are meaningful in the register, so a repeated
+    delivery is recognized by its id, and changes nothing.
     """
-    current = profiles.current_state(additions)
-    content = ["ico", *schemas.TEXT_ATTRIBUTES]
-
-    def stamped(companies: DataFrame) -> DataFrame:
-        tagged = tag_rows(companies.select(*content), dictionary)
-        return tagged.withColumn("changed_at", F.lit(run_time))
 
-    def apply(version: Version) -> None:
+    def apply_once(version: Version) -> None:
         applied = version.notes.setdefault("deliveries", [])
-        if delivery_id in applied:
-            return
-        applied.append(delivery_id)
-        touched = receive(version, {name: getattr(current, name) for name in _GROWING_TABLES})
-        state = replace(current, **{name: version.read(name) for name in _GROWING_TABLES})
-        if COMPANIES_TABLE not in version.tables:
-            version.replace(COMPANIES_TABLE, stamped(profiles.companies_of(state)))
-            return
-        with Scratch(store.spark) as scratch:
-            companies, unowned = reconsolidate(state, touched, scratch)
-            stored = version.read(COMPANIES_TABLE).select("ico", F.struct(*content).alias("stored"))
-            changed = companies.join(stored, "ico", "left").where(
-                ~F.struct(*content).eqNullSafe(F.col("stored"))
-            )
-            version.merge(COMPANIES_TABLE, ["ico"], stamped(changed), deletes=unowned)
-
-    return store.update(apply).read(COMPANIES_TABLE)
+        if delivery_id not in applied:
+            _apply(version, additions, dictionary, run_time)
+            applied.append(delivery_id)
+
+    return store.update(apply_once).read(COMPANIES_TABLE)
+
+
+def catch_up(
+    store: TableStore,
+    register: Register,
+    dictionary: Dictionary,
+    run_time: datetime,
+    before: datetime | None = None,
+) -> DataFrame:
+    """Add the rows of a whole register that were written since the last call, by ``updated_at``.
+
+    The first call also takes rows without a time. ``before`` leaves later rows for the next call.
+    A call that finds no later row changes nothing.
+    """
+    end = before or _just_after_last_write(register) or run_time
+
+    def apply_new_rows(version: Version) -> None:
+        written = F.col("updated_at")
+        is_new = written.isNull() | (written < F.lit(end))
+        if "received_before" in version.notes:
+            start = datetime.fromisoformat(version.notes["received_before"])
+            if end <= start:
+                return
+            is_new = (written >= F.lit(start)) & (written < F.lit(end))
+        new_rows = methodcaller("where", is_new)
+        _apply(version, register.narrow(new_rows, new_rows), dictionary, run_time)
+        version.notes["received_before"] = end.isoformat()
+
+    return store.update(apply_new_rows).read(COMPANIES_TABLE)
+
+
+def _just_after_last_write(register: Register) -> datetime | None:
+    times = union_all(getattr(register, name).select("updated_at") for name in _GROWING_TABLES)
+    last = times.agg(F.max("updated_at")).toArrow()[0][0].as_py()
+    return last and last.astimezone(UTC) + timedelta(microseconds=1)

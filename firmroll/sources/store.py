@@ -2,7 +2,7 @@
 
 Plain Parquet has no transactions, so outputs follow a small folder convention::
 
-    ROOT/data/<id>/          rows written by Spark, never changed afterwards
+    ROOT/data/<time>-<id>/   rows written by Spark, never changed afterwards
     ROOT/versions/<n>.json   which data folders make up each table
 
 A change becomes visible, for all its tables at once, when the next version file appears. A job
@@ -13,6 +13,7 @@ deleted here: ``superseded_folders`` lists what a retention job may remove.
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, replace
+from datetime import UTC, datetime, timedelta
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,8 @@ MAX_COMMIT_ATTEMPTS = 5
 MAX_RECENT_FOLDERS = 8
 MAX_RECENT_SHARE = 0.1
 
+_SORTABLE_TIME = "%Y%m%dT%H%M%S%f"
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -94,7 +97,7 @@ class TableStore:
 
         Partition columns only name subfolders and are not part of the table.
         """
-        folder = uuid4().hex
+        folder = f"{datetime.now(UTC):{_SORTABLE_TIME}}-{uuid4().hex}"
         rows.write.partitionBy(*partition_by).parquet(self.data_path(folder))
         schema = StructType([field for field in rows.schema if field.name not in partition_by])
         return StoredTable(schema.toNullable().jsonValue(), [folder])
@@ -124,15 +127,16 @@ class TableStore:
     def data_path(self, folder: str) -> str:
         return f"{self.root}/data/{folder}"
 
-    def superseded_folders(self) -> list[str]:
-        """Data folders that the newest version does not use.
+    def superseded_folders(self, min_age: timedelta = timedelta(days=7)) -> list[str]:
+        """Data folders that the newest version does not use, and that no writer will still commit.
 
-        They are safe to remove once no job that began before this call is still running.
+        ``min_age`` must exceed the longest job. Readers of an earlier version may still need them.
         """
+        cutoff = f"{datetime.now(UTC) - min_age:{_SORTABLE_TIME}}"
+        old = {folder for folder in self._files.names(f"{self.root}/data") if folder < cutoff}
         tables = self.current().tables.values()
         in_use = {folder for table in tables for folder in (*table.parts, *table.changes)}
-        folders = set(self._files.names(f"{self.root}/data"))
-        return [self.data_path(folder) for folder in sorted(folders - in_use)]
+        return [self.data_path(folder) for folder in sorted(old - in_use)]
 
     def _version_file(self, number: int) -> str:
         return f"{self.root}/versions/{number}.json"

@@ -2,12 +2,24 @@ from dataclasses import replace
 from datetime import date
 
 from firmroll import schemas
+from firmroll.plans.snapshots import snapshot_incremental_refresh
 from firmroll.plans.tagging_sql import COMPANY_KEYWORDS
 from firmroll.publishing.incremental import apply_delivery
 from firmroll.register import Register
 from firmroll.sources.dictionaries import load_dictionary
 from firmroll.sources.store import TableStore
-from tests.support import assert_same_rows, frame, named_register, read_rows, run_sql, tuples, utc
+from tests.awkward import DICTIONARIES
+from tests.support import (
+    assert_same_rows,
+    deliver,
+    frame,
+    named_register,
+    read_rows,
+    run_sql,
+    tuples,
+    utc,
+    write_tables,
+)
 
 BEFORE, AFTER = utc(2025, 1, 1), utc(2025, 7, 1)
 
@@ -43,3 +55,23 @@ def test_an_addition_can_change_remove_or_hand_over_a_company(spark, awkward, tm
         ("00000003", "Hotel", ["lodging"], AFTER),
         ("00000005", "Heir", [], AFTER),
     ]
+
+
+def test_each_run_takes_only_the_rows_written_since_the_last(spark, tmp_path):
+    tables = {
+        "organizations": [{"id": 1, "source_register": "trades"}],
+        "identifier_entries": [(1, 42)],
+        "name_entries": [(1, 1, "Name")],
+        "activity_entries": [(1, "undated"), (1, "a", None, None, BEFORE)],
+        "keyword_dictionaries": DICTIONARIES,
+    }
+    folder, store = write_tables(tmp_path / "in", tables), TableStore(spark, f"{tmp_path}/out")
+
+    def run() -> list[tuple]:
+        companies = snapshot_incremental_refresh(spark, folder, output=store.root)
+        return tuples(companies.select("business_activity"))
+
+    assert run() == run() == [("a; undated",)]
+    assert store.current().number == 2
+    deliver(folder, "activity_entries", [(1, "b", None, None, AFTER)])
+    assert run() == [("a; b; undated",)]

@@ -144,9 +144,10 @@ def test_keys_that_differ_in_trailing_spaces_are_different_companies(editable, l
 
 def test_an_edit_made_while_the_cache_is_being_merged_survives(spark, tmp_path, monkeypatch, load):
     target, other_writer = (FileTarget(spark, str(tmp_path)) for _ in range(2))
-    publish(target, load(target, "B", {ONE: "Hotel"}), DAY_1)
-    loaded = load(target, "A", {ONE: "Bar"})
-    merge_cache, edits = file_target.merge_cache, [frame(spark, "company_cache", [(ONE, EMAIL)])]
+    publish(target, load(target, "B", {ONE: "Hotel", TWO: "Leaver"}), DAY_1)
+    loaded = load(target, "A", {ONE: "Bar", THREE: "New"})
+    merge_cache = file_target.merge_cache
+    edits = [frame(spark, "company_cache", [(ico, EMAIL)]) for ico in (ONE, TWO)]
 
     def merge_and_get_overtaken(*arguments):
         if edits:
@@ -155,7 +156,10 @@ def test_an_edit_made_while_the_cache_is_being_merged_survives(spark, tmp_path,
 
     monkeypatch.setattr(file_target, "merge_cache", merge_and_get_overtaken)
     publish(target, loaded, DAY_2)
-    assert served(target, "email", "keywords") == [(ONE, EMAIL, ["food_and_drink"])]
+    assert tuples(target.read_active_snapshot().cache) == [
+        (ONE, EMAIL, None, ["food_and_drink"], DAY_1, DAY_2),
+        (THREE, None, None, [], DAY_2, DAY_2),
+    ]
 
 
 def test_the_old_slot_is_cleared_unless_the_caller_keeps_it(spark, dictionary, tmp_path, load):

@@ -1,3 +1,4 @@
+from datetime import timedelta
 from pathlib import Path
 from random import Random
 from types import SimpleNamespace
@@ -32,7 +33,8 @@ def test_a_failed_change_leaves_every_table_as_it_was(spark, store):
     assert tuples(store.current().read("first")) == [(1, 1)]
     with pytest.raises(SourceError):
         store.current().read("second")
-    assert len(store.superseded_folders()) == 1
+    assert len(store.superseded_folders(min_age=timedelta(0))) == 1
+    assert not store.superseded_folders()
 
 
 def test_a_reader_keeps_the_version_it_opened(spark, store):

@@ -1 +1,11 @@
-"""Operators that take DataFrames and return DataFrames."""
+"""Operators that take DataFrames and return DataFrames.
+
+The refresh: ``profiles``, ``rules``, ``dictionary``, ``tagging`` and ``loading``.
+
+Reports on the register: ``activities``, ``audits``, ``clients``, ``curation``, ``history``,
+``segments``, ``sketches`` and ``synonyms``.
+
+Building blocks that know nothing of companies: ``keyed``, ``skew``, ``ordered``, ``intervals``,
+``components``, ``propagation``, ``itemsets``, ``set_cover``, ``set_similarity``,
+``edit_distance``, ``classifier`` and ``clustering``.
+"""

@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -94,30 +95,33 @@ def entry_quality(register: Register, export_date: date) -> DataFrame:
             F.lit(name).alias("table_name"), *_PLACEMENT, is_blank.alias("is_blank"), "count"
         )
 
-    def rows_with(condition: Column) -> Column:
-        return F.coalesce(F.sum(F.when(condition, F.col("count"))), F.lit(0))
-
+    checks = {
+        "n_rows": F.lit(True),
+        "n_current": F.isnull("effective_to"),
+        "n_ownerless": F.isnull("organization_id"),
+        "n_orphans": F.isnotnull("organization_id"),
+        "n_undated": F.isnull("effective_from"),
+        "n_backward": F.col("effective_to") < F.col("effective_from"),
+        "n_ending_later": F.col("effective_to") > F.lit(export_date),
+        "n_blank": F.col("is_blank"),
+    }
+    amounts = {name: F.when(holds, F.col("count")) for name, holds in checks.items()}
+    amounts["n_repeats"] = F.col("count") - 1
     histories = register.histories()
-    entries = union_all(distinct_entries(name, rows) for name, rows in histories.items())
     known = register.organizations.selectExpr("id AS organization_id", "true AS is_known")
-    every_table = entries.sparkSession.range(1).select(
-        F.explode(F.lit(list(histories))).alias("table_name")
+    # Summing per organization comes before the join, so the join has no hot key.
+    per_organization = (
+        union_all(distinct_entries(name, rows) for name, rows in histories.items())
+        .groupBy("table_name", "organization_id")
+        .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+        .join(known, "organization_id", "left")
+        .withColumn("n_orphans", F.when(F.isnull("is_known"), F.col("n_orphans")))
     )
-    all_rows = rows_with(F.lit(True))
+    every_table = known.sparkSession.createDataFrame(pa.table({"table_name": list(histories)}))
     return (
-        union_all([lookup(entries, known, ["organization_id"], "left"), every_table])
+        union_all([per_organization, every_table])
         .groupBy("table_name")
-        .agg(
-            all_rows.alias("n_rows"),
-            rows_with(F.isnull("effective_to")).alias("n_current"),
-            rows_with(F.isnull("organization_id")).alias("n_ownerless"),
-            rows_with(F.isnotnull("organization_id") & F.isnull("is_known")).alias("n_orphans"),
-            rows_with(F.isnull("effective_from")).alias("n_undated"),
-            rows_with(F.expr("effective_to < effective_from")).alias("n_backward"),
-            rows_with(F.col("effective_to") > F.lit(export_date)).alias("n_ending_later"),
-            rows_with(F.col("is_blank")).alias("n_blank"),
-            (all_rows - F.count("count")).alias("n_repeats"),
-        )
+        .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in amounts))
     )
 
 

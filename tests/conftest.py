@@ -13,10 +13,10 @@ from tests.support import sample_folder, write_tables
 @pytest.fixture(scope="session")
 def spark():
     settings = {
-        "spark.master": "local[*]",
+        # As on a cluster, a failed task is tried again.
+        "spark.master": "local[*, 2]",
         "spark.driver.memory": "4g",
-        # The tests run thousands of tiny jobs, on which the optimizing compiler is wasted.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-Xms2g -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         # No result may depend on the session's zone, so the tests use one with an odd offset.

@@ -3,6 +3,7 @@
 from dataclasses import replace
 
 import pytest
+from pyspark import TaskContext
 
 from firmroll.errors import (
     ConfigurationError,
@@ -116,6 +117,22 @@ def test_a_stopped_load_stays_invisible_and_cannot_be_published_later(editable,
         publish(target, restarted, DAY_3)
 
 
+def test_tasks_that_die_halfway_neither_lose_nor_double_rows_or_counts(spark, dictionary, target):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError
+
+    rows = frame(spark, "company_feed", [(2, f"{n:08}", "Hotel") for n in range(40)])
+    rows = rows.withColumnRenamed("seq", "n_rows")
+    companies = rows.mapInArrow(die_on_first_attempt, rows.schema)
+    target.init_snapshot_tables(DAY_1)
+    loaded = load_slot(companies, dictionary, target, "B", DAY_1)
+    publish(target, loaded, DAY_1)
+    assert (loaded.row_count, loaded.company_count) == (80, 40)
+    assert served(target, "keywords") == [(f"{n:08}", ["lodging"]) for n in range(40)]
+
+
 def test_neither_an_empty_load_nor_clearing_harms_the_live_slot(target, load):
     publish(target, load(target, "B", {ONE: "Hotel"}), DAY_1)
     with pytest.raises(SlotStateError):

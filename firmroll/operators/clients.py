@@ -16,6 +16,8 @@ from firmroll.sources.scratch import materialize
 # Companies are indexed by every combination of up to this many of their labels.
 INDEXED_LABELS = 3
 
+_REQUEST = ["town", "sought"]
+
 
 def tag_clients(clients: DataFrame, dictionaries: Dictionary) -> DataFrame:
     """Add each client's ``dictionary`` and the ``labels`` it gives, or null if it is unusable.
@@ -55,39 +57,41 @@ def best_prospects(clients: DataFrame, companies: DataFrame, count: int) -> Data
         fold_text("city").alias("town"),
         F.sort_array(slug_labels("keywords")).alias("sought"),
     )
-    asked = materialize(require_fields(asked, "town"))
-    request = ["town", "sought"]
-    wanted = subsets_by_size(asked.select(*request).distinct(), "sought", INDEXED_LABELS)
-
+    asked = require_fields(asked, "town")
     located = companies.select("ico", "keywords", fold_text("municipality").alias("town"))
     located = require_fields(located, "town").where(F.size("keywords") > 0)
     eligible = top_per_key(located, ["town", "keywords"], ["ico"], count, "_rank").drop("_rank")
-    offered = subsets_by_size(spread(materialize(eligible)), "keywords", INDEXED_LABELS)
-
-    def best_position(labels: str) -> Column:
-        first_shared = F.get(F.array_intersect("keywords", labels), 0)
-        return F.array_position("keywords", first_shared).cast("int")
-
-    combination = ["town", "subset"]
-    by_fit = [best_position("subset"), "ico"]
-    leaders = top_per_key(union_all(offered), combination, by_fit, count, "_rank").drop("_rank")
-    long_requests = wanted[-1].where(F.size("sought") > INDEXED_LABELS)
-    met = [
-        lookup(union_all(wanted), leaders, combination),
-        long_requests.join(offered[-1], combination),
-    ]
-    candidates = union_all(met).select(
-        *request,
+    met = _candidates(asked.select(*_REQUEST).distinct(), spread(materialize(eligible)), count)
+    scored = met.select(
+        *_REQUEST,
         "ico",
         F.size(F.array_intersect("keywords", "sought")).alias("n_shared"),
-        best_position("sought").alias("best_position"),
+        _best_position("sought").alias("best_position"),
     )
     order = [F.desc("n_shared"), "best_position", "ico"]
-    best = top_per_key(candidates.distinct(), request, order, count, "match_rank")
-    matches = lookup(asked, best, request)
+    best = top_per_key(scored.distinct(), _REQUEST, order, count, "match_rank")
+    matches = lookup(asked, best, _REQUEST)
     return matches.select("profile_id", "ico", "match_rank", "n_shared", "best_position")
 
 
+def _best_position(labels: str) -> Column:
+    """Where the first of these labels stands among a company's keywords, from 1."""
+    first_shared = F.get(F.array_intersect("keywords", labels), 0)
+    return F.array_position("keywords", first_shared).cast("int")
+
+
+def _candidates(requests: DataFrame, companies: DataFrame, count: int) -> DataFrame:
+    """Each request with the companies that could be among its best, some of them repeatedly."""
+    combination = ["town", "subset"]
+    wanted = materialize(union_all(subsets_by_size(requests, "sought", INDEXED_LABELS)))
+    held = union_all(subsets_by_size(companies, "keywords", INDEXED_LABELS))
+    offered = materialize(lookup(held, wanted.select(*combination), combination, "left_semi"))
+    by_fit = [_best_position("subset"), "ico"]
+    leaders = top_per_key(offered, combination, by_fit, count, "_rank").drop("_rank")
+    beyond_index = wanted.where(f"size(subset) = {INDEXED_LABELS} AND size(sought) > size(subset)")
+    return lookup(wanted, leaders, combination).unionByName(beyond_index.join(offered, combination))
+
+
 def link_to_register(clients: DataFrame, companies: DataFrame) -> DataFrame:
     """Each client's nearest company by folded name, within two typing errors.
 

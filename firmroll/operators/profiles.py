@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from firmroll import schemas
 from firmroll.functions.companies import address_line, company_number
 from firmroll.operators.keyed import first_per_key, require_fields
-from firmroll.operators.skew import lookup
+from firmroll.operators.skew import lookup, split_large_groups
 from firmroll.register import Register
-from firmroll.session import activity_collation
+from firmroll.session import activity_collation, max_group_rows
 
 ACTIVITY_SEPARATOR = "; "
 
@@ -90,24 +90,50 @@ def concat_activities(entries: DataFrame, scope: Sequence[str] = ()) -> DataFram
     """Each organization's descriptions as one sorted ``business_activity``, and ``n_entries``.
 
     Repeats and empty descriptions stay, nulls are skipped. The order is by code point unless the
-    session names a collation. Repeats travel as counts, so the task that builds a text
-    receives no more than that text's distinct descriptions.
+    session names a collation. Repeats travel as counts. An oversized organization is sorted and
+    joined in ranges by many tasks, so the task that builds its row only lines up those pieces.
     """
-    collation = activity_collation(entries.sparkSession)
-    sort_key = [F.collate("description", collation)] if collation else []
-    run = F.when(F.col("description").isNotNull(), F.struct(*sort_key, "description", "count"))
-    counted = entries.groupBy(*_owner(scope), "description").count()
-    gathered = counted.groupBy(*_owner(scope)).agg(
-        F.sort_array(F.collect_list(run)).alias("runs"), F.sum("count").alias("n_entries")
-    )
+    spark, owner = entries.sparkSession, _owner(scope)
+    collation = activity_collation(spark)
+    order = [F.collate("description", collation), "description"] if collation else ["description"]
+
+    def runs_of(rows: DataFrame) -> DataFrame:
+        counted = rows.groupBy(*owner, "description").agg(F.count("*").alias("n_entries"))
+        return counted.withColumn("text", F.lit(None).cast("string"))
+
+    small, large = split_large_groups(entries, owner, max_group_rows(spark))
+    runs = runs_of(small)
+    if large is not None:
+        ranged = runs_of(large).repartitionByRange(*owner, *order)
+        ranged = ranged.withColumn("_range", F.spark_partition_id())
+        runs = runs.unionByName(_join_runs(ranged, [*owner, "_range"], order).drop("_range"))
+    joined = _join_runs(runs, owner, order)
+    return joined.selectExpr(*owner, "text AS business_activity", "n_entries")
+
+
+def _join_runs(runs: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Join each key's runs of entries, in order, into one run.
 
-    def spelled_out(run: Column) -> Column:
+    A run has ``n_entries`` and begins with ``description``. If it has no ``text`` yet, all its
+    entries are copies of that description.
+    """
+
+    def text_of(run: Column) -> Column:
         further_copy = F.concat(F.lit(ACTIVITY_SEPARATOR), run["description"])
-        return F.concat(run["description"], F.repeat(further_copy, (run["count"] - 1).cast("int")))
+        further_copies = F.repeat(further_copy, (run["n_entries"] - 1).cast("int"))
+        return F.coalesce(run["text"], F.concat(run["description"], further_copies))
 
-    text = F.array_join(F.transform("runs", spelled_out), ACTIVITY_SEPARATOR)
-    activity = F.when(F.size("runs") > 0, text).alias("business_activity")
-    return gathered.select(*_owner(scope), activity, "n_entries")
+    described = F.when(F.isnotnull("description"), F.struct(*order, "n_entries", "text"))
+    gathered = runs.groupBy(*key).agg(
+        F.sort_array(F.collect_list(described)).alias("runs"), F.sum("n_entries").alias("n_entries")
+    )
+    text = F.array_join(F.transform("runs", text_of), ACTIVITY_SEPARATOR)
+    return gathered.select(
+        *key,
+        F.get("runs", 0)["description"].alias("description"),
+        F.when(F.size("runs") > 0, text).alias("text"),
+        "n_entries",
+    )
 
 
 def format_identifiers(entries: DataFrame) -> DataFrame:

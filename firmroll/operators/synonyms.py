@@ -8,7 +8,7 @@ The vectors are sparse rows of a table, so learning and comparing them are count
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from firmroll.functions.text import words
+from firmroll.functions.text import STEM_LENGTH, words
 from firmroll.operators.dictionary import Dictionary
 from firmroll.operators.keyed import first_per_key, top_per_key, union_all
 from firmroll.operators.skew import before_fan_out, lookup
@@ -20,8 +20,7 @@ VECTOR_SIZE = 40
 # Two words are related if their meetings exceed chance with this t-score, or 95% certainty.
 # That keeps out filler words, which would connect every term to the whole vocabulary.
 MIN_T_SCORE = 1.645
-# Forms of one word share a stem of at least this length and have endings of at most that length.
-MIN_STEM = 5
+# Forms of one word share at least their stem and differ in endings of at most this length.
 MAX_ENDING = 3
 
 
@@ -107,8 +106,9 @@ def _inflections(terms: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """The distinct pairs of a ``term`` and a ``word`` that shares a stem with one of its words."""
 
     def with_stems(rows: DataFrame, word: str) -> DataFrame:
-        shortest = F.least(F.greatest(F.length(word) - MAX_ENDING, F.lit(MIN_STEM)), F.length(word))
-        lengths = rows.withColumn("length", F.explode(F.sequence(shortest, F.length(word))))
+        whole = F.length(word)
+        shortest = F.least(F.greatest(whole - MAX_ENDING, F.lit(STEM_LENGTH)), whole)
+        lengths = rows.withColumn("length", F.explode(F.sequence(shortest, whole)))
         return lengths.withColumn("stem", F.left(word, "length")).drop("length")
 
     parts = with_stems(terms.select("term", F.explode(words("term")).alias("part")), "part")

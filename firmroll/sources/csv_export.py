@@ -68,7 +68,7 @@ def read_export(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def _header(spark: SparkSession, path: str) -> list[str]:
-    first_line = spark.read.text(path).first()
+    first_line = spark.read.text(path).where("_metadata.file_block_start = 0").first()
     return next(csv.reader([first_line.value]), []) if first_line else []
 
 

@@ -1,17 +1,24 @@
 """Parquet tables that lie side by side in one folder, read with their declared schemas."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from firmroll import schemas
+from firmroll.errors import SourceError
 from firmroll.register import Register
 from firmroll.session import max_batch_bytes
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``NAME.parquet``, which may be one file or a folder of files."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(f"{folder}/{name}.parquet")
+    try:
+        return spark.read.schema(schemas.TABLES[name]).parquet(f"{folder}/{name}.parquet")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise SourceError(f"table {name} not found in {folder}") from error
 
 
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

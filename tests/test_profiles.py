@@ -2,10 +2,12 @@
 
 from datetime import date
 
+import pytest
+
 from firmroll import schemas
 from firmroll.operators import profiles
 from firmroll.register import Register
-from firmroll.session import ACTIVITY_COLLATION
+from firmroll.session import ACTIVITY_COLLATION, MAX_GROUP_ROWS
 from tests.support import assert_same_rows, frame, tuples, utc
 
 Y2020, Y2021, Y2999 = date(2020, 1, 1), date(2021, 1, 1), date(2999, 1, 1)
@@ -107,7 +109,10 @@ def test_address_lines(spark):
     assert_same_rows(lines, list(enumerate(cases)))
 
 
-def test_activities_sort_by_code_point_unless_a_collation_is_set(spark, configure):
+@pytest.mark.parametrize("max_group_rows", [1, 100])
+def test_activities_sort_by_code_point_unless_a_collation_is_set(spark, configure, max_group_rows):
+    configure(MAX_GROUP_ROWS, max_group_rows)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     rows = [(1, text) for text in ("chata", "čaj", "Z", "hrad")]
     entries = frame(spark, "activity_entries", rows)
     assert tuples(profiles.concat_activities(entries)) == [(1, "Z; chata; hrad; čaj", 4)]

@@ -10,6 +10,7 @@ from firmroll.errors import (
     DictionaryError,
     EmptyLoadError,
     SlotStateError,
+    SourceError,
     WriteConflictError,
 )
 from firmroll.publishing import file_target
@@ -226,4 +227,6 @@ def test_the_entry_point_checks_its_settings_before_it_writes(spark, awkward, tm
         refresh(spark, awkward, None)
     with pytest.raises(DictionaryError):
         refresh(spark, awkward, str(tmp_path), country="xb")
+    with pytest.raises(SourceError):
+        refresh(spark, f"{tmp_path}/missing", str(tmp_path), dictionaries=awkward)
     assert not list(tmp_path.iterdir())

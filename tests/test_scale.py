@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from firmroll.operators import intervals, skew
 from firmroll.operators.skew import lookup, split_large_groups, spread
-from firmroll.plans import history, history_sql, profiles, tagging
+from firmroll.plans import history, history_sql, profiles, profiles_sql, tagging
 from firmroll.session import MAX_GROUP_ROWS
 from tests.support import assert_same_rows, frame, run_sql
 
@@ -20,13 +20,23 @@ def explained(rows) -> str:
     return text.getvalue()
 
 
-@pytest.mark.parametrize("name", ["history_gaps_and_overlaps", "name_changes", "relocation_flows"])
-def test_a_history_cut_into_ranges_gives_the_same_result(spark, configure, awkward, name):
+@pytest.mark.parametrize(
+    ("plan", "sql"),
+    [
+        (history.history_gaps_and_overlaps, history_sql.HISTORY_GAPS_AND_OVERLAPS),
+        (history.name_changes, history_sql.NAME_CHANGES),
+        (history.relocation_flows, history_sql.RELOCATION_FLOWS),
+        (profiles.current_activities, profiles_sql.CURRENT_ACTIVITIES),
+        (profiles.profiles_as_of, profiles_sql.PROFILES_AS_OF),
+    ],
+    ids=lambda value: getattr(value, "__name__", "sql"),
+)
+def test_a_history_cut_into_ranges_gives_the_same_result(spark, configure, awkward, plan, sql):
     configure(MAX_GROUP_ROWS, 4)
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
-    result = getattr(history, name)(spark, awkward)
+    result = plan(spark, awkward)
     assert "_range" in explained(result)
-    assert_same_rows(result, run_sql(awkward, getattr(history_sql, name.upper())))
+    assert_same_rows(result, run_sql(awkward, sql))
 
 
 def test_overlay_finds_the_top_span_at_every_point_for_small_and_large_keys(spark):

@@ -202,7 +202,7 @@ class FileTarget(Target):
         contacts = edits.select("ico", "email", "phone")
 
         def edit(version: Version) -> None:
-            cache = version.read(CACHE_TABLE)
+            cache = version.read(CACHE_TABLE, keys=contacts.select("ico"))
             edited = cache.drop("email", "phone").join(contacts, "ico").select(*cache.columns)
             version.merge(CACHE_TABLE, ["ico"], edited)
 

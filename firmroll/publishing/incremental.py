@@ -49,11 +49,13 @@ def reconsolidate(
 ) -> tuple[DataFrame, DataFrame]:
     """The companies whose number a touched organization claims, and such numbers left unowned.
 
-    Every other claimant of those numbers takes part, since a number may pass to one of them.
+    Every other claimant of those numbers takes part, since a number may pass to one of them. The
+    keys are written down, so that Spark knows when they are few enough to filter the scans with.
     """
     owner = ["organization_id"]
     identifiers = profiles.format_identifiers(state.identifier_entries)
-    numbers = lookup(identifiers, touched.distinct(), owner, "left_semi").select("ico").distinct()
+    their_entries = lookup(identifiers, touched.distinct(), owner, "left_semi")
+    numbers = scratch.materialize(their_entries.select("ico").distinct())
     claims = scratch.materialize(lookup(identifiers, numbers, ["ico"], "left_semi"))
     claimants = claims.select(*owner).distinct()
     involved = state.narrow(
@@ -80,9 +82,8 @@ def _apply(version: Version, additions: Register, dictionary: Dictionary, now: d
         return
     with Scratch(version.store.spark) as scratch:
         companies, unowned = reconsolidate(state, touched, scratch)
-        stored = version.read(COMPANIES_TABLE).select("ico", F.struct(*content).alias("stored"))
-        same = companies.join(stored, "ico").where(F.struct(*content) == F.col("stored"))
-        changed = companies.join(same.select("ico"), "ico", "left_anti")
+        stored = version.read(COMPANIES_TABLE, keys=companies.select("ico"))
+        changed = companies.select(*content).subtract(stored.select(*content))
         version.merge(COMPANIES_TABLE, ["ico"], stamped(changed), deletes=unowned)
 
 

@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 
 from firmroll.errors import SourceError, WriteConflictError
 from firmroll.operators.keyed import dedupe_last, union_all, upsert
+from firmroll.operators.skew import lookup
 from firmroll.sources.files import Files
 from firmroll.sources.tables import empty_table
 
@@ -102,13 +103,18 @@ class TableStore:
         schema = StructType([field for field in rows.schema if field.name not in partition_by])
         return StoredTable(schema.toNullable().jsonValue(), [folder])
 
-    def read(self, table: StoredTable) -> DataFrame:
-        """A table's rows, with its changes applied."""
+    def read(self, table: StoredTable, keys: DataFrame | None = None) -> DataFrame:
+        """A table's rows, with its changes applied.
+
+        ``keys`` holds values of some key columns, and selects the rows that have them. That happens
+        first, so fetching a few rows scans the table without shuffling it.
+        """
         schema = StructType.fromJson(table.schema)
-        rows = self._scan(table.parts, schema)
+        rows = self._scan(table.parts, schema, keys)
         if not table.changes:
             return rows
-        merged = upsert(rows.withColumn("_deleted", F.lit(False)), self._changes(table), table.key)
+        changes = self._changes(table, keys)
+        merged = upsert(rows.withColumn("_deleted", F.lit(False)), changes, table.key)
         return merged.where("NOT _deleted").select(*schema.names)
 
     def compact(self, table: StoredTable) -> StoredTable:
@@ -144,19 +150,24 @@ class TableStore:
     def _size(self, folders: Sequence[str]) -> int:
         return sum(self._files.size(self.data_path(folder)) for folder in folders)
 
-    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+    def _scan(
+        self, folders: Sequence[str], schema: StructType, keys: DataFrame | None
+    ) -> DataFrame:
         if not folders:
             return empty_table(self.spark, schema)
         reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
-        return reader.parquet(*map(self.data_path, folders))
+        rows = reader.parquet(*map(self.data_path, folders))
+        if keys is None:
+            return rows
+        return lookup(rows, keys, keys.columns, "left_semi").select(*schema.names)
 
-    def _changes(self, table: StoredTable) -> DataFrame:
+    def _changes(self, table: StoredTable, keys: DataFrame | None = None) -> DataFrame:
         """The last change to each key."""
         schema = StructType.fromJson(table.schema).add("_deleted", "boolean")
         if len(table.changes) == 1:
-            return self._scan(table.changes, schema)
+            return self._scan(table.changes, schema, keys)
         numbered = union_all(
-            self._scan([folder], schema).withColumn("_change", F.lit(number))
+            self._scan([folder], schema, keys).withColumn("_change", F.lit(number))
             for number, folder in enumerate(table.changes)
         )
         return dedupe_last(numbered, table.key, "_change").drop("_change")
@@ -171,10 +182,11 @@ class Version:
     tables: dict[str, StoredTable]
     notes: dict
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, keys: DataFrame | None = None) -> DataFrame:
+        """A table, or only its rows with the given values of some key columns."""
         if name not in self.tables:
             raise SourceError(f"table {name} not found in {self.store.root}")
-        return self.store.read(self.tables[name])
+        return self.store.read(self.tables[name], keys)
 
     def folder(self, name: str) -> str:
         """Where other tools find a table that was written in one piece, such as an export."""

@@ -81,7 +81,7 @@ def track_filings(
             (F.min("first_at") - max_pause).alias("earliest"),
             (F.max("last_at") + max_pause).alias("latest"),
         )
-        stored = lookup(version.read(FILINGS_TABLE), reach, owner)
+        stored = lookup(version.read(FILINGS_TABLE, keys=reach.select(*owner)), reach, owner)
         near = stored.where("last_at >= earliest AND first_at <= latest")
         spans = union_all([entries, near]).withColumns(
             {"first": F.unix_micros("first_at"), "last": F.unix_micros("last_at")}

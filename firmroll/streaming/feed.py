@@ -57,8 +57,7 @@ def keep_keywords_current(
 
     def merge(version: Version, latest: DataFrame, _) -> None:
         stage = loading.stage_keywords(tag_rows(latest, dictionary))
-        # Narrowing the cache first lets Spark filter it by a small batch instead of shuffling it.
-        cached = version.read(CACHE_TABLE).join(latest, "ico", "left_semi")
+        cached = version.read(CACHE_TABLE, keys=latest.select("ico"))
         rows = loading.merge_cache(cached, stage, run_time or datetime.now(UTC))
         version.merge(CACHE_TABLE, ["ico"], rows)
 

@@ -80,6 +80,8 @@ def test_merges_and_appends_lose_nothing_through_either_compaction(
         assert len(version.tables["table"].changes) <= 2 and len(version.tables["log"].parts) <= 3
     assert_same_rows(store.current().read("table"), list(expected.items()))
     assert_same_rows(store.current().read("log"), appended)
+    some = store.current().read("table", keys=frame(spark, "key int", zip(range(6))))
+    assert_same_rows(some, [(key, value) for key, value in expected.items() if key < 6])
 
 
 def test_an_export_has_a_folder_per_label_and_replaces_the_last(spark, store, sample, awkward):

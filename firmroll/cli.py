@@ -19,12 +19,17 @@ from firmroll.sources.jdbc import Database
 from firmroll.sources.store import TableStore
 
 
-def _location(text: str | None, role: str, renames: Sequence[str]) -> str | Database:
+def _renaming(text: str) -> tuple[str, str]:
+    name, actual = text.split("=", 1)
+    return name, actual
+
+
+def _location(text: str | None, role: str, renames: Sequence[tuple[str, str]]) -> str | Database:
     if not text:
         raise ConfigurationError(f"give --{role} or set FIRMROLL_{role.upper()}")
     if not text.startswith("jdbc:"):
         return text
-    return Database(text, table_names=dict(rename.split("=", 1) for rename in renames))
+    return Database(text, table_names=dict(renames))
 
 
 def _refresh(args: argparse.Namespace) -> None:
@@ -89,7 +94,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--dictionaries", help="folder of dictionaries, if not the source")
     add("--country", default=DEFAULT_COUNTRY, help="which of them to use")
     add("--dictionary", help="a dictionary file to use instead")
-    add("--table", action="append", default=[], metavar="NAME=ACTUAL", help="name in the database")
+    add("--table", action="append", default=[], type=_renaming, help="NAME=name in the database")
     add("--allow-empty", action="store_true", help="publish even a load without companies")
 
     add = command("import", _import, "store CSV exports of the register as typed tables")

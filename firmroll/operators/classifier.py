@@ -56,7 +56,8 @@ class TokenClassifier:
         by_count = [F.desc("count"), "label"]
         strongest = top_per_key(counts, ["token"], by_count, LABELS_PER_TOKEN, "_rank")
         weight = F.expr(f"count / (total + {SMOOTHING}) * ln(count / total / prior)")
-        votes = strongest.join(priors, "label").select("token", "label", weight.alias("weight"))
+        with_priors = lookup(strongest, priors, ["label"])
+        votes = with_priors.select("token", "label", weight.alias("weight"))
         fallback = priors.orderBy(F.desc("prior"), "label").limit(1)
         return TokenClassifier(
             votes.where("weight > 0").unionByName(

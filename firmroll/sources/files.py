@@ -13,7 +13,8 @@ class Files:
         self._context = spark.sparkContext
         self._hadoop = self._context._jvm.org.apache.hadoop.fs
         self._path = self._hadoop.Path
-        self._fs = self._path(location).getFileSystem(self._context._jsc.hadoopConfiguration())
+        self._conf = self._context._jsc.hadoopConfiguration()
+        self._fs = self._path(location).getFileSystem(self._conf)
 
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
@@ -43,18 +44,25 @@ class Files:
             stream.write(bytearray(text, "utf-8"))
         finally:
             stream.close()
-        # Unlike FileSystem.rename, this rename never replaces its destination.
-        context = self._hadoop.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
-        no_options = self._context._gateway.new_array(self._hadoop.Options.Rename, 0)
         try:
-            context.rename(draft, self._path(path), no_options)
-        except Py4JJavaError:
+            self._rename_without_replacing(draft, self._path(path))
+        except (Py4JJavaError, OSError):
             if not self.exists(path):
                 raise
             self._fs.delete(draft, False)
             return False
         return True
 
+    def _rename_without_replacing(self, source, destination) -> None:
+        """Use Hadoop's strict rename where the file system has one, and else look first."""
+        uri = self._fs.getUri()
+        if self._conf.get(f"fs.AbstractFileSystem.{uri.getScheme()}.impl"):
+            no_options = self._context._gateway.new_array(self._hadoop.Options.Rename, 0)
+            strict = self._hadoop.FileContext.getFileContext(uri, self._conf)
+            strict.rename(source, destination, no_options)
+        elif self._fs.exists(destination) or not self._fs.rename(source, destination):
+            raise OSError(f"could not create {destination}")
+
     def temporary_folder(self, parent: str) -> "TemporaryFolder":
         """Make a new folder under ``parent`` that lasts until the application ends."""
         path = f"{parent.rstrip('/')}/firmroll-{uuid4().hex}"

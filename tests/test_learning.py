@@ -9,7 +9,7 @@ from firmroll.operators.classifier import TokenClassifier, vocabularies
 from firmroll.operators.clustering import cluster_by_words
 from firmroll.operators.dictionary import Dictionary
 from firmroll.operators.synonyms import propose_synonyms
-from firmroll.plans import learning, stages_sql
+from firmroll.plans import common_sql, learning, stages_sql
 from firmroll.sources.store import TableStore
 from tests.awkward import awkward_tables
 from tests.support import (
@@ -99,6 +99,22 @@ def test_equal_vocabularies_share_a_cluster_even_with_few_rows(spark):
     assert cluster[1] == cluster[2] != cluster[3] and len(cluster) == 4
 
 
+def test_proposed_synonyms_belong_to_the_terms_own_rule_more_often_than_by_chance(spark, folder):
+    # The rules play no part in learning the vectors, so their grouping of terms is held out.
+    terms = dicts(run_sql(folder, f"SELECT * FROM {common_sql.SLOVAK_TERMS}"))
+    proposals = dicts(learning.term_synonyms(spark, folder).where("relation = 'synonym'"))
+    rules_of = {
+        word: {row["keyword"] for row in terms if row["term"] in word}
+        for word in {proposal["candidate"] for proposal in proposals}
+    }
+    labels = [proposal["keyword"] for proposal in proposals]
+
+    def agreeing(labels: list[str]) -> int:
+        return sum(label in rules_of[p["candidate"]] for label, p in zip(labels, proposals))
+
+    assert agreeing(labels) > 2 * agreeing(Random(1).sample(labels, len(labels)))
+
+
 def test_words_used_alike_are_proposed_as_synonyms(spark):
     random = Random(1)
     trades = {

@@ -1,4 +1,5 @@
 from datetime import timedelta
+from functools import partial
 from pathlib import Path
 from random import Random
 from types import SimpleNamespace
@@ -8,6 +9,7 @@ import pytest
 from firmroll.errors import ConfigurationError, SourceError, WriteConflictError
 from firmroll.plans.segments import segment_contact_export
 from firmroll.sources import store as stores
+from firmroll.sources.files import Files
 from firmroll.sources.scratch import Scratch, shared_folder
 from firmroll.sources.store import TableStore
 from tests.support import assert_same_rows, frame, tuples
@@ -37,6 +39,18 @@ def test_a_failed_change_leaves_every_table_as_it_was(spark, store):
     assert not store.superseded_folders()
 
 
+@pytest.mark.parametrize("has_strict_rename", [True, False])
+def test_a_file_is_created_only_once(spark, tmp_path, request, has_strict_rename):
+    conf, key = spark.sparkContext._jsc.hadoopConfiguration(), "fs.AbstractFileSystem.file.impl"
+    if not has_strict_rename:
+        request.addfinalizer(partial(conf.set, key, conf.get(key)))
+        conf.unset(key)
+    files, path = Files(spark, str(tmp_path)), f"file://{tmp_path}/note"
+    assert [files.create_once(path, text) for text in ("prvý", "second")] == [True, False]
+    assert files.read_text(path) == "prvý"
+    assert files.names(str(tmp_path)) == ["note"]
+
+
 def test_a_reader_keeps_the_version_it_opened(spark, store):
     opened = store.save("table", frame(spark, ROWS, [(1, 1)]))
     store.update(lambda version: version.clear("table", ROWS))

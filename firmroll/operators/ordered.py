@@ -35,6 +35,7 @@ def highest(value: Column) -> Measure:
 
 
 def row_count() -> Measure:
+    """The number of rows, or null if there is none."""
     return Measure(F.lit(1), F.sum, lambda a, b: F.coalesce(a + b, a, b))
 
 

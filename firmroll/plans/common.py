@@ -48,6 +48,7 @@ def tagged_register(spark: SparkSession, folder: str, country: str) -> DataFrame
 
 
 def output_store(spark: SparkSession, output: str | None) -> TableStore:
+    """The store at ``output``, or a new one in scratch space."""
     return TableStore(spark, output_or_scratch(spark, output))
 
 

@@ -94,6 +94,7 @@ DIALECTS = {
 
 
 def dialect_of(database: Database) -> Dialect:
+    """The dialect that the database's URL names."""
     for prefix, dialect in DIALECTS.items():
         if database.url.startswith(prefix):
             return dialect

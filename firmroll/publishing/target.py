@@ -27,6 +27,7 @@ _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
 def other_slot(slot: str) -> str:
+    """The slot that this one alternates with."""
     return "B" if slot == "A" else "A"
 
 

@@ -39,6 +39,21 @@ CACHE = (
     "created_at timestamp, updated_at timestamp"
 )
 
+# The tables that the streams of register entries maintain.
+PROFILES = (
+    "ico string, organization_id bigint, business_name string, business_activity string, "
+    "sector string, address string"
+)
+FILINGS = (
+    "organization_id bigint, first_at timestamp, last_at timestamp, "
+    "n_entries bigint, n_current bigint"
+)
+CHANGES = "organization_id bigint, kind string, entry_id bigint, updated_at timestamp, name string"
+FLAGS = (
+    "name_entry_id bigint, address_entry_id bigint, organization_id bigint, name string, "
+    "flagged_at timestamp"
+)
+
 TABLES = {
     **REGISTER,
     "keyword_dictionaries": "country_code string, body string",

@@ -3,10 +3,11 @@
 from dataclasses import replace
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from firmroll import schemas
 from firmroll.operators import profiles
 from firmroll.operators.intervals import merge_intervals
 from firmroll.operators.keyed import union_all
@@ -18,22 +19,10 @@ from firmroll.sources.store import TableStore, Version
 from firmroll.streaming.sink import write_batches
 
 FILINGS_TABLE = "filings"
+CHANGES_TABLE = "changes"
 FLAGS_TABLE = "renamed_and_moved"
 
 _MICROSECOND = timedelta(microseconds=1)
-_PLACEMENT = ["organization_id", "effective_from", "updated_at"]
-_COMPANIES = (
-    "ico string, organization_id bigint, business_name string, business_activity string, "
-    "sector string, address string"
-)
-_FILINGS = (
-    "organization_id bigint, first_at timestamp, last_at timestamp, "
-    "n_entries bigint, n_current bigint"
-)
-_FLAGS = (
-    "name_entry_id bigint, address_entry_id bigint, organization_id bigint, name string, "
-    "flagged_at timestamp"
-)
 
 
 def keep_profiles_current(
@@ -57,7 +46,7 @@ def keep_profiles_current(
         else:
             version.merge(COMPANIES_TABLE, ["ico"], *reconsolidate(state, touched, scratch))
 
-    store.create(COMPANIES_TABLE, _COMPANIES)
+    store.create(COMPANIES_TABLE, schemas.PROFILES)
     return write_batches(entries, store, COMPANIES_TABLE, maintain, interval=interval)
 
 
@@ -102,7 +91,7 @@ def track_filings(
         "1L AS n_entries",
         "bigint(effective_to IS NULL) AS n_current",
     )
-    store.create(FILINGS_TABLE, _FILINGS)
+    store.create(FILINGS_TABLE, schemas.FILINGS)
     return write_batches(entries, store, FILINGS_TABLE, merge, interval=interval)
 
 
@@ -116,44 +105,57 @@ def flag_rename_and_move(
 ) -> StreamingQuery:
     """Record every new name and new address that an organization files close together.
 
-    An entry is new if it starts after the organization was established. The two streams are joined
-    on the organization and on a period of time, so an entry meets only those filed near it, and a
-    busy organization is spread over many tasks. The organizations are looked up afterwards, in
-    each batch, because Spark cannot split a hot key inside a stateful query.
+    An entry is a change if it starts after the organization was established. Each batch's changes
+    are paired with each other and with the stored changes of the same organizations. A join of the
+    two streams would not do, because Spark cannot split a hot key inside a stateful query.
+    """
+    owner = ["organization_id"]
+    established = organizations.selectExpr("id AS organization_id", "established_on")
+
+    def record(version: Version, entries: DataFrame, _) -> None:
+        earlier = version.read(CHANGES_TABLE, keys=entries.select(*owner).distinct())
+        changes = lookup(entries, established, owner).where("effective_from > established_on")
+        new = version.append(CHANGES_TABLE, changes.select(*earlier.columns))
+        with_new_name = _close_pairs(new, new.unionByName(earlier), max_apart)
+        with_earlier_name = _close_pairs(earlier, new, max_apart)
+        version.append(FLAGS_TABLE, with_new_name.unionByName(with_earlier_name))
+
+    placement = [*owner, "entry_id", "effective_from", "updated_at"]
+    names = name_entries.selectExpr(*placement, "'name' AS kind", "name")
+    addresses = address_entries.selectExpr(*placement, "'address' AS kind")
+    store.create(CHANGES_TABLE, schemas.CHANGES)
+    store.create(FLAGS_TABLE, schemas.FLAGS)
+    entries = union_all([names, addresses]).dropna(subset=placement)
+    return write_batches(entries, store, FLAGS_TABLE, record, interval=interval)
+
+
+def _close_pairs(renamings: DataFrame, moves: DataFrame, max_apart: timedelta) -> DataFrame:
+    """The name changes among ``renamings`` with the nearby address changes among ``moves``.
+
+    They are joined on the organization and a period of time, so a change meets only those filed
+    near it, and a busy organization is spread over many tasks.
     """
     reach = max_apart // _MICROSECOND
 
-    def period(offset: int) -> Column:
-        return F.expr(f"(unix_micros(updated_at) + {offset}) div {4 * reach}")
+    def period(offset: int) -> str:
+        return f"(unix_micros(updated_at) + {offset}) div {4 * reach}"
 
-    names = name_entries.dropna(subset=_PLACEMENT).select(
+    names = renamings.where("kind = 'name'").selectExpr(
         "organization_id",
-        period(0).alias("period"),
-        F.struct("entry_id", "effective_from", "updated_at", "name").alias("named"),
+        f"{period(0)} AS period",
+        "entry_id AS name_entry_id",
+        "updated_at AS named_at",
+        "name",
     )
-    addresses = address_entries.dropna(subset=_PLACEMENT).select(
+    addresses = moves.where("kind = 'address'").selectExpr(
         "organization_id",
-        F.explode(F.sequence(period(-reach), period(reach))).alias("period"),
-        F.struct("entry_id", "effective_from", "updated_at").alias("moved"),
+        f"explode(sequence({period(-reach)}, {period(reach)})) AS period",
+        "entry_id AS address_entry_id",
+        "updated_at AS moved_at",
     )
-    pairs = names.join(addresses, ["organization_id", "period"]).where(
-        f"abs(unix_micros(named.updated_at) - unix_micros(moved.updated_at)) <= {reach}"
+    return (
+        names.join(addresses, ["organization_id", "period"])
+        .where(F.abs(F.unix_micros("named_at") - F.unix_micros("moved_at")) <= reach)
+        .withColumn("flagged_at", F.greatest("named_at", "moved_at"))
+        .select("name_entry_id", "address_entry_id", "organization_id", "name", "flagged_at")
     )
-    established = organizations.selectExpr("id AS organization_id", "established_on")
-
-    def record(version: Version, batch: DataFrame, _) -> None:
-        flags = (
-            lookup(batch, established, ["organization_id"])
-            .where("least(named.effective_from, moved.effective_from) > established_on")
-            .selectExpr(
-                "named.entry_id AS name_entry_id",
-                "moved.entry_id AS address_entry_id",
-                "organization_id",
-                "named.name",
-                "greatest(named.updated_at, moved.updated_at) AS flagged_at",
-            )
-        )
-        version.append(FLAGS_TABLE, flags)
-
-    store.create(FLAGS_TABLE, _FLAGS)
-    return write_batches(pairs, store, FLAGS_TABLE, record, interval=interval)

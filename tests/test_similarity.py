@@ -81,11 +81,18 @@ def test_groups_too_large_to_gather_are_still_compared(spark, configure):
     assert_true_and_nearly_complete(tuples(found), expected)
 
 
-@pytest.mark.parametrize("name", ["lookalike_names", "similar_organizations"])
-def test_a_search_reports_only_true_pairs_and_nearly_all(spark, name):
+@pytest.mark.parametrize(
+    ("search", "all_pairs"),
+    [
+        (linkage.lookalike_names, linkage_sql.ALL_LOOKALIKE_NAMES),
+        (linkage.similar_organizations, linkage_sql.ALL_SIMILAR_ORGANIZATIONS),
+    ],
+    ids=["names", "organizations"],
+)
+def test_a_search_reports_only_true_pairs_and_nearly_all(spark, search, all_pairs):
     folder = sample_folder("sf0.01")
-    expected = run_sql(folder, getattr(linkage_sql, f"ALL_{name.upper()}"))
-    assert_true_and_nearly_complete(tuples(getattr(linkage, name)(spark, folder)), tuples(expected))
+    expected = tuples(run_sql(folder, all_pairs))
+    assert_true_and_nearly_complete(tuples(search(spark, folder)), expected)
 
 
 def test_prospects_in_one_crowded_town_equal_ranking_all_its_companies(spark):

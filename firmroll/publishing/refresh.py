@@ -16,6 +16,7 @@ from firmroll.errors import ConfigurationError, EmptyLoadError
 from firmroll.operators.dictionary import DEFAULT_COUNTRY, Dictionary
 from firmroll.operators.loading import company_rows, load_counts, stage_keywords
 from firmroll.operators.profiles import current_companies
+from firmroll.operators.skew import spread
 from firmroll.operators.tagging import tag_rows
 from firmroll.publishing.database_target import DatabaseTarget
 from firmroll.publishing.file_target import FileTarget
@@ -35,7 +36,7 @@ def split_outputs(rows: DataFrame, dictionary: Dictionary, target: Target, load:
     Tagging reads the rows as written, so the load is computed once and both outputs agree.
     """
     written = target.write_companies(load, rows)
-    target.write_stage(load, stage_keywords(tag_rows(written, dictionary)))
+    target.write_stage(load, stage_keywords(tag_rows(spread(written), dictionary)))
 
 
 def load_slot(

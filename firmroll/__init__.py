@@ -1,3 +1,10 @@
 """Consolidate a company register, tag it with business segments and publish it, on Spark."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Tasks carry the library code that they run, so executors do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

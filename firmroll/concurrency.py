@@ -2,13 +2,18 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
-    """Run all actions at once, in the caller's job group, and return their results in order."""
+    """Run all actions at once and return their results in order.
+
+    They stay in the caller's job group and scratch scope.
+    """
+    inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max(1, len(actions))) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inherit(action)) for action in actions]
     return [future.result() for future in running]

@@ -68,6 +68,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     return components
 
 
+def lowest_connected(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For the links that one task holds, between nodes numbered from 0: each node's lowest peer."""
+    leader = np.arange(n_nodes)
+    while np.any(leader[a] != leader[b]):
+        low, high = np.sort([leader[a], leader[b]], axis=0)
+        np.minimum.at(leader, high, low)
+        while np.any(leader[leader] != leader):
+            leader = leader[leader]
+    return leader
+
+
 def _between_leaders(links: DataFrame, leaders: DataFrame) -> DataFrame:
     """The distinct links that remain when both ends take their leader's name."""
     for end in "ab":
@@ -91,12 +102,7 @@ def _leaders(links: DataFrame, seed: int) -> DataFrame:
             priority[ends.indices] = np.concatenate([table["priority_a"], table["priority_b"]])
             by_priority = np.argsort(priority)
             a, b = np.argsort(by_priority)[ends.indices].reshape(2, -1)
-            leader = np.arange(len(by_priority))
-            while np.any(leader[a] != leader[b]):
-                low, high = np.sort([leader[a], leader[b]], axis=0)
-                np.minimum.at(leader, high, low)
-                while np.any(leader[leader] != leader):
-                    leader = leader[leader]
+            leader = lowest_connected(len(by_priority), a, b)
             nodes = ends.dictionary.take(by_priority)
             yield pa.record_batch({"node": nodes, "leader": nodes.take(leader)})
 

@@ -48,6 +48,12 @@ def in_order(
     return result if large is None else result.unionByName(logic(large, _preceding_by_ranges))
 
 
+def positions(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add each row's ``position``, from 0, in a total order of the whole table."""
+    counted = _preceding_by_ranges(rows, [], order, position=row_count())
+    return counted.fillna(0, ["position"])
+
+
 def _preceding_by_window(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], **measures: Measure
 ) -> DataFrame:

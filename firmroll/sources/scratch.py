@@ -4,7 +4,9 @@ A written table survives the loss of any executor, cuts the lineage of iterative
 planner its true size.
 """
 
-import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,15 +15,18 @@ from firmroll.errors import ConfigurationError
 from firmroll.sources.files import Files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+WAREHOUSE_DIR = "spark.sql.warehouse.dir"
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only local mode may leave it unset."""
+    """The checkpoint folder, or else the warehouse if every executor can reach it."""
     folder = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if spark.sparkContext.master.partition("[")[0] == "local":
-        return tempfile.gettempdir()
+    warehouse = spark.conf.get(WAREHOUSE_DIR)
+    if spark.sparkContext.master.partition("[")[0] == "local" or not warehouse.startswith("file:"):
+        return warehouse
     raise ConfigurationError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
 
 
@@ -47,11 +52,39 @@ class Scratch:
         self._folder.remove()
 
 
+_scope: ContextVar[Scratch | None] = ContextVar("scratch", default=None)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[Scratch]:
+    """Remove every table that is materialized inside the block, however deep, when it ends."""
+    with Scratch(spark) as scratch:
+        outer = _scope.set(scratch)
+        try:
+            yield scratch
+        finally:
+            _scope.reset(outer)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once, into a table that stays readable until the application ends."""
-    return Scratch(rows.sparkSession).materialize(rows)
+    """Compute rows once, into a table that lasts for the scratch scope or else the application."""
+    return (_scope.get() or Scratch(rows.sparkSession)).materialize(rows)
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each action in the block as soon as that action ends.
+
+    They otherwise wait for a garbage collection, and a job of several steps needs disk for all.
+    """
+    earlier = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, earlier)
 
 
 def output_or_scratch(spark: SparkSession, output: str | None) -> str:
-    """The caller's output location, or a new scratch folder for a trial run."""
+    """The caller's output location, or else a new scratch folder."""
     return output or Scratch(spark).path

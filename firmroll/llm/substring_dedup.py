@@ -10,6 +10,7 @@ runs of a crowded minimiser travel window by window instead, each to the bucket
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import compress, groupby, islice
@@ -37,21 +38,29 @@ RUNS_PER_BATCH = 10_000
 PHRASE_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 SPANS = "array<struct<start:int,end:int>>"
-RUN = "bucket long, id long, digest long, start long, n_windows long, crowded boolean, packed binary"
+RUN = """
+    bucket long, id long, digest long, starts array<long>, n_windows long, crowded boolean,
+    packed binary"""
 
 
 class Run(NamedTuple):
-    """Successive windows of a document. Without a packed string, all are known to be repeats."""
+    """Successive windows, at one or more places of a document.
+
+    Without a packed string, all of them are known to be repeats.
+    """
 
     bucket: int
     id: int
     digest: int
-    start: int
+    starts: list[int]
     n_windows: int
     crowded: bool
     packed: bytes | None
 
 
+_DOCUMENT = attrgetter("id", "digest")
+
+
 def remove_repeats(
     docs: DataFrame, window: int = 50, minimiser_words: int = 8, max_bucket_windows: int = 16_384
 ) -> DataFrame:
@@ -103,7 +112,7 @@ def _repeated_spans(texts: DataFrame, shared: DataFrame, window: int) -> DataFra
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (batch[rows] for batch in batches for rows in slices(batch["text"]))
         runs = _settle_copies(run for part in parts for run in _pack(part, window))
-        return _to_batches(_settle_copies(_split_crowded(runs, window)))
+        return _to_batches(_merge_settled(_settle_copies(_split_crowded(runs, window))))
 
     def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs = (run for batch in batches for run in map(Run, *batch.to_pydict().values()))
@@ -117,6 +126,7 @@ def _repeated_spans(texts: DataFrame, shared: DataFrame, window: int) -> DataFra
         .repartition("bucket")
         .sortWithinPartitions("bucket", "id")
         .mapInArrow(receive, RUN)
+        .withColumn("start", F.explode("starts"))
         .groupBy(F.struct("id", "digest").alias("key"))
         .agg(F.collect_set(F.struct("start", end)).cast(SPANS).alias("removed"))
     )
@@ -149,7 +159,7 @@ def _pack(docs: pa.RecordBatch, window: int) -> Iterator[Run]:
     first = offsets_of(words.counts)[owners] + starts
     packed = words.phrases(first, first + n_windows + window - 1)
     ids, digests = (docs[name].to_numpy()[owners] for name in ("id", "digest"))
-    fields = (minimisers, ids, digests, starts, n_windows, crowded)
+    fields = (minimisers, ids, digests, starts[:, None], n_windows, crowded)
     return map(Run, *(field.tolist() for field in fields), packed)
 
 
@@ -158,7 +168,7 @@ def _settle_copies(runs: Iterable[Run]) -> Iterator[Run]:
     smallest, held = {}, 0
     for run in runs:
         if smallest.get(run.packed, run.id) < run.id:
-            run = run._replace(bucket=run.id, packed=None)
+            run = run._replace(packed=None)
         elif run.packed is not None:
             held += len(run.packed)
             if held > MEMORY_BYTES:
@@ -168,15 +178,33 @@ def _settle_copies(runs: Iterable[Run]) -> Iterator[Run]:
 
 
 def _split_crowded(runs: Iterable[Run], window: int) -> Iterator[Run]:
-    for run in runs:
-        if run.packed is None or not run.crowded:
-            yield run
-            continue
-        words = run.packed.split(b" ")
-        for offset in range(run.n_windows):
-            packed = b" ".join(words[offset : offset + window])
-            bucket = xxh3_64_intdigest(packed) >> 1
-            yield Run(bucket, run.id, run.digest, run.start + offset, 1, True, packed)
+    """Turn a document's crowded runs into their distinct windows."""
+    for document, own in groupby(runs, _DOCUMENT):
+        places = defaultdict(list)
+        for run in own:
+            if run.packed is None or not run.crowded:
+                yield run
+                continue
+            words = run.packed.split(b" ")
+            for offset in range(run.n_windows):
+                places[b" ".join(words[offset : offset + window])].append(run.starts[0] + offset)
+        for packed, starts in places.items():
+            yield Run(xxh3_64_intdigest(packed) >> 1, *document, starts, 1, True, packed)
+
+
+def _merge_settled(runs: Iterable[Run]) -> Iterator[Run]:
+    """Join the neighbouring repeats of a document, so that a whole copy is a single row."""
+    for (doc_id, digest), own in groupby(runs, _DOCUMENT):
+        spans = []
+        for run in own:
+            if run.packed is None:
+                spans += [(start, start + run.n_windows) for start in run.starts]
+            else:
+                yield run
+        if spans:
+            starts, ends = np.array(spans).T
+            for start, end in zip(*true_runs(covered(starts, ends, ends.max()))):
+                yield Run(doc_id, doc_id, digest, [start], end - start, False, None)
 
 
 def _judge_buckets(runs: Iterable[Run], window: int) -> Iterator[Run]:
@@ -211,12 +239,13 @@ def _sort_windows(runs: list[Run], window: int) -> Iterator[Run]:
     repeated[np.arange(len(windows)) + owners] = smallest[ranks] < ids
     starts, ends = true_runs(repeated)
     owners = np.searchsorted(places, starts, "right") - 1
-    for owner, offset, length in np.stack([owners, starts - places[owners], ends - starts], 1).tolist():
-        yield runs[owner]._replace(start=runs[owner].start + offset, n_windows=length, packed=None)
+    for owner, offset, length in zip(owners, starts - places[owners], ends - starts):
+        run = runs[owner]
+        yield run._replace(starts=[run.starts[0] + offset], n_windows=length, packed=None)
 
 
 def _to_batches(runs: Iterator[Run]) -> Iterator[pa.RecordBatch]:
-    types = [pa.int64()] * 5 + [pa.bool_(), pa.binary()]
+    types = [*[pa.int64()] * 3, pa.list_(pa.int64()), pa.int64(), pa.bool_(), pa.binary()]
     while held := list(islice(runs, RUNS_PER_BATCH)):
         yield pa.record_batch(list(map(pa.array, zip(*held), types)), Run._fields)
 

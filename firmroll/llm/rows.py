@@ -42,8 +42,9 @@ def attach(docs: DataFrame, results: DataFrame, key: Column | None = None) -> Da
 
     The key is ``row_key()`` unless another is given. A document without a result gets nulls.
     """
-    name = working_name()
-    found = F.col(name)
-    packed = results.select(F.struct("*").alias(name))
-    joined = docs.join(packed, (row_key() if key is None else key) == found["key"], "left")
-    return with_fields(joined, found.dropFields("key")).drop(name)
+    own, found = working_name(), working_name()
+    # With the key as a column, the text crosses the join only if a later step reads it.
+    keyed = docs.withColumn(own, row_key() if key is None else key)
+    packed = results.select(F.struct("*").alias(found))
+    joined = keyed.join(packed, F.col(own) == F.col(found)["key"], "left")
+    return with_fields(joined, F.col(found).dropFields("key")).drop(own, found)

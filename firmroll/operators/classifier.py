@@ -11,14 +11,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmroll.functions.text import stem, words
-from firmroll.operators.keyed import top_per_key
 from firmroll.operators.skew import lookup
 from firmroll.sources.store import TableStore
 
 # Added to a token's count, so that a rare token is not trusted fully.
 SMOOTHING = 3
-# The model keeps a token's strongest labels. That is its feature selection: the rest add noise.
-LABELS_PER_TOKEN = 5
 
 
 def vocabularies(texts: DataFrame, key: str, text: str) -> DataFrame:
@@ -53,10 +50,8 @@ class TokenClassifier:
             .count()
             .withColumn("total", F.sum("count").over(Window.partitionBy("token")))
         )
-        by_count = [F.desc("count"), "label"]
-        strongest = top_per_key(counts, ["token"], by_count, LABELS_PER_TOKEN, "_rank")
         weight = F.expr(f"count / (total + {SMOOTHING}) * ln(count / total / prior)")
-        with_priors = lookup(strongest, priors, ["label"])
+        with_priors = lookup(counts, priors, ["label"])
         votes = with_priors.select("token", "label", weight.alias("weight"))
         fallback = priors.orderBy(F.desc("prior"), "label").limit(1)
         return TokenClassifier(

@@ -11,25 +11,41 @@ from pyspark.sql import functions as F
 from firmroll.functions.text import stem, words
 from firmroll.sources.scratch import materialize
 
-# Words are hashed twice: to a range that bounds one key's word set while it is gathered, and to the
-# dimensions of the vectors, which bound the size of the cluster centres.
-WORD_HASHES = 2**18
-DIMENSIONS = 2**14
 # A word that everyone uses must weigh something, or a vector could be left without a direction.
 MIN_WEIGHT = 0.01
-ITERATIONS = 10
 SEED = 1
 
 
-def cluster_by_words(texts: DataFrame, key: str, text: str, clusters: int) -> DataFrame:
-    """A ``cluster_id`` from 0 for each key, from the word stems of all its folded texts."""
+def word_features(texts: DataFrame, key: str, text: str, dimensions: int) -> DataFrame:
+    """For each key, a vector that marks the words ``present`` in its texts, and their stems."""
+    word = F.col("word")
+    # A first, wider hash bounds one key's set while it is gathered.
+    hashed = F.pmod(F.xxhash64("feature"), F.lit(16 * dimensions))
     word_sets = (
         texts.select(key, F.explode(words(text)).alias("word"))
+        .select(key, F.explode(F.array(word, F.concat(stem(word), F.lit("-")))).alias("feature"))
         .groupBy(key)
-        .agg(F.collect_set(F.pmod(F.xxhash64(stem("word")), F.lit(WORD_HASHES))).alias("words"))
+        .agg(F.collect_set(hashed).alias("words"))
     )
-    hashing = HashingTF(numFeatures=DIMENSIONS, binary=True, inputCol="words", outputCol="present")
-    present = materialize(hashing.transform(word_sets).drop("words"))
+    hashing = HashingTF(numFeatures=dimensions, binary=True, inputCol="words", outputCol="present")
+    return hashing.transform(word_sets).drop("words")
+
+
+def cluster_by_words(
+    texts: DataFrame,
+    key: str,
+    text: str,
+    clusters: int,
+    dimensions: int = 2**15,
+    tolerance: float = 0.005,
+    max_iterations: int = 1000,
+) -> DataFrame:
+    """A ``cluster_id`` from 0 for each key, from the whole words of all its folded texts.
+
+    Words are hashed to ``dimensions``, which bounds the size of the centres. The search ends when
+    no centre moves by a cosine distance of more than ``tolerance``.
+    """
+    present = materialize(word_features(texts, key, text, dimensions))
     if present.isEmpty():
         return present.select(key, F.lit(0).alias("cluster_id"))
     shares = present.agg(Summarizer.mean(F.col("present"))).first()[0].toArray()
@@ -39,7 +55,8 @@ def cluster_by_words(texts: DataFrame, key: str, text: str, clusters: int) -> Da
         k=clusters,
         distanceMeasure="cosine",
         initMode="random",
-        maxIter=ITERATIONS,
+        maxIter=max_iterations,
+        tol=tolerance,
         seed=SEED,
         predictionCol="cluster_id",
     )

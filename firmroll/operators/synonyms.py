@@ -5,7 +5,7 @@ often than chance would have it, weighted by pointwise mutual information (Levy
 The vectors are sparse rows of a table, so learning and comparing them are counts and joins.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmroll.functions.text import STEM_LENGTH, words
@@ -14,9 +14,8 @@ from firmroll.operators.keyed import first_per_key, top_per_key, union_all
 from firmroll.operators.skew import before_fan_out, lookup
 from firmroll.sources.scratch import materialize
 
-# Words are neighbours up to this many places apart, and a vector has this many of them.
+# Words are neighbours up to this many places apart.
 NEIGHBOUR_DISTANCE = 4
-VECTOR_SIZE = 40
 # Two words are related if their meetings exceed chance with this t-score, or 95% certainty.
 # That keeps out filler words, which would connect every term to the whole vocabulary.
 MIN_T_SCORE = 1.645
@@ -35,10 +34,10 @@ def propose_synonyms(texts: DataFrame, text: str, dictionary: Dictionary, count:
     vectors = materialize(_word_vectors(meetings))
     terms = first_per_key(dictionary.terms, ["term"], ["rule_pos"]).select("term", "keyword")
     forms = materialize(_inflections(terms, meetings.select("word").distinct()))
-    form_vectors = forms.join(vectors, "word")
+    form_vectors = lookup(forms, vectors, ["word"])
     summed = form_vectors.groupBy("term", "neighbour").agg(F.sum("weight").alias("weight"))
     term_vectors = _unit_vectors(summed, "term").withColumnRenamed("weight", "term_weight")
-    products = term_vectors.join(vectors, "neighbour").selectExpr(
+    products = lookup(term_vectors, vectors, ["neighbour"]).selectExpr(
         "term", "word", "term_weight * weight AS product", "false AS is_form"
     )
     related = (
@@ -96,10 +95,10 @@ def _word_vectors(meetings: DataFrame) -> DataFrame:
 
 
 def _unit_vectors(weights: DataFrame, key: str) -> DataFrame:
-    """Each key's heaviest neighbours, scaled to length 1."""
-    heaviest = top_per_key(weights, [key], [F.desc("weight"), "neighbour"], VECTOR_SIZE, "_rank")
-    length = F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy(key)))
-    return heaviest.select(key, "neighbour", (F.col("weight") / length).alias("weight"))
+    """Each key's weights, all of them, scaled to length 1."""
+    weights = materialize(weights)
+    lengths = weights.groupBy(key).agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
+    return lookup(weights, lengths, [key]).selectExpr(key, "neighbour", "weight / length AS weight")
 
 
 def _inflections(terms: DataFrame, vocabulary: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from random import Random
 import pytest
 
 from firmroll.operators.classifier import TokenClassifier, vocabularies
-from firmroll.operators.clustering import cluster_by_words
+from firmroll.operators.clustering import cluster_by_words, word_features
 from firmroll.operators.dictionary import Dictionary
 from firmroll.operators.synonyms import propose_synonyms
 from firmroll.plans import common_sql, learning, stages_sql
@@ -44,6 +44,13 @@ def test_a_stored_model_predicts_and_falls_back_to_the_commonest_label(spark, tm
     )
 
 
+def test_a_token_keeps_its_vote_for_every_label_that_it_makes_likelier(spark):
+    texts = frame(spark, "key int, text string", enumerate(["shared"] * 8 + ["other"] * 8))
+    examples = frame(spark, "id int, label int", enumerate(range(16)))
+    weights = TokenClassifier.train(vocabularies(texts, "key", "text"), examples).weights
+    assert weights.where("token = 'shared'").count() == 8
+
+
 def test_sectors_of_held_out_organizations_are_mostly_right(spark, folder):
     known = {row["id"] for row in read_rows(folder, "activity_codes")}
     codes = {row["id"]: row["main_activity_code_id"] for row in read_rows(folder, "organizations")}
@@ -99,6 +106,23 @@ def test_equal_vocabularies_share_a_cluster_even_with_few_rows(spark):
     assert cluster[1] == cluster[2] != cluster[3] and len(cluster) == 4
 
 
+def test_words_with_the_same_first_letters_are_different_features(spark):
+    rows = frame(spark, "key int, text string", [(1, "transport"), (2, "translation")])
+    features = word_features(rows, "key", "text", 999).collect()
+    first, second = (set(row.present.indices) for row in features)
+    assert len(first - second) == len(second - first) == len(first & second) == 1
+
+
+def test_similarity_rests_on_all_neighbours_however_many(spark):
+    # The two words have 45 strong neighbours each and meet only in 5 weaker ones.
+    pairs = [(word, f"{word}{n}") for word in ("mill", "quern") for n in range(45)] * 6
+    pairs += [(word, f"both{n}") for word in ("mill", "quern") for n in range(5)] * 5
+    texts = [f"{word} {other} " + f"x{n} " * 9 for n, (word, other) in enumerate(pairs)]
+    dictionary = Dictionary.of(frame(spark, TERMS, [(0, "milling", 1, "mill")]))
+    proposals = propose_synonyms(frame(spark, "text string", zip(texts)), "text", dictionary, 999)
+    assert proposals.where("candidate = 'quern' AND similarity > 0").count() == 1
+
+
 def test_proposed_synonyms_belong_to_the_terms_own_rule_more_often_than_by_chance(spark, folder):
     # The rules play no part in learning the vectors, so their grouping of terms is held out.
     terms = dicts(run_sql(folder, f"SELECT * FROM {common_sql.SLOVAK_TERMS}"))

@@ -8,13 +8,13 @@ from firmroll.functions.text import fold_text, trim_white_space
 from firmroll.operators import tagging
 from firmroll.operators.dictionary import DEFAULT_COUNTRY, Dictionary
 from firmroll.operators.edit_distance import close_texts
-from firmroll.operators.itemsets import subsets_by_size
+from firmroll.operators.itemsets import empty_subsets, grow_subsets
 from firmroll.operators.keyed import first_per_key, require_fields, top_per_key, union_all
 from firmroll.operators.skew import lookup, spread
 from firmroll.sources.scratch import materialize
 
-# Companies are indexed by every combination of up to this many of their labels.
-INDEXED_LABELS = 3
+# A combination of labels that at most this many requests seek is paired with all its holders.
+FEW_REQUESTS = 2
 
 _REQUEST = ["town", "sought"]
 
@@ -48,9 +48,6 @@ def best_prospects(clients: DataFrame, companies: DataFrame, count: int) -> Data
     - of companies with the same town and labels, only the first ``count`` can ever be chosen;
     - a company that shares exactly the labels S with a request can only be chosen if it is among
       the ``count`` best holders of S, so only those leaders are candidates.
-
-    Leaders are known for combinations of up to three labels. A longer request also meets all
-    companies with which it shares three, which covers those that share more.
     """
     asked = clients.select(
         "profile_id",
@@ -61,7 +58,8 @@ def best_prospects(clients: DataFrame, companies: DataFrame, count: int) -> Data
     located = companies.select("ico", "keywords", fold_text("municipality").alias("town"))
     located = require_fields(located, "town").where(F.size("keywords") > 0)
     eligible = top_per_key(located, ["town", "keywords"], ["ico"], count, "_rank").drop("_rank")
-    met = _candidates(asked.select(*_REQUEST).distinct(), spread(materialize(eligible)), count)
+    requests = asked.select(*_REQUEST).distinct()
+    met = prospect_candidates(requests, spread(materialize(eligible)), count)
     scored = met.select(
         *_REQUEST,
         "ico",
@@ -80,16 +78,29 @@ def _best_position(labels: str) -> Column:
     return F.array_position("keywords", first_shared).cast("int")
 
 
-def _candidates(requests: DataFrame, companies: DataFrame, count: int) -> DataFrame:
-    """Each request with the companies that could be among its best, some of them repeatedly."""
-    combination = ["town", "subset"]
-    wanted = materialize(union_all(subsets_by_size(requests, "sought", INDEXED_LABELS)))
-    held = union_all(subsets_by_size(companies, "keywords", INDEXED_LABELS))
-    offered = materialize(lookup(held, wanted.select(*combination), combination, "left_semi"))
-    by_fit = [_best_position("subset"), "ico"]
-    leaders = top_per_key(offered, combination, by_fit, count, "_rank").drop("_rank")
-    beyond_index = wanted.where(f"size(subset) = {INDEXED_LABELS} AND size(sought) > size(subset)")
-    return lookup(wanted, leaders, combination).unionByName(beyond_index.join(offered, combination))
+def prospect_candidates(requests: DataFrame, companies: DataFrame, count: int) -> DataFrame:
+    """Each request with the companies that could be among its best, some of them repeatedly.
+
+    Combinations that a town both seeks and holds grow by one label at a time. One with few holders
+    or few requests pairs them all and grows no further; any other gives its requests its leaders.
+    Each row of a join therefore meets a bounded number of rows of the other side.
+    """
+    combination, found = ["town", "subset"], []
+    wanted, held = empty_subsets(requests, "sought"), empty_subsets(companies, "keywords")
+    while True:
+        wanted = materialize(grow_subsets(wanted))
+        demand = wanted.groupBy(*combination).agg((F.count("*") > FEW_REQUESTS).alias("popular"))
+        held = materialize(lookup(grow_subsets(held), demand, combination))
+        by_fit = [_best_position("subset"), "ico"]
+        # One more than the leaders shows that a combination has holders left over.
+        ranked = top_per_key(held.where("popular"), combination, by_fit, count + 1, "_rank")
+        chosen = union_all([held.where("NOT popular"), ranked.where(f"_rank <= {count}")])
+        found.append(lookup(wanted, chosen.select(*combination, "ico", "keywords"), combination))
+        crowded = materialize(ranked.where(f"_rank > {count}").select(*combination))
+        if crowded.isEmpty():
+            return union_all(found).select(*_REQUEST, "ico", "keywords")
+        wanted = lookup(wanted, crowded, combination, "left_semi")
+        held = lookup(held.drop("popular"), crowded, combination, "left_semi")
 
 
 def link_to_register(clients: DataFrame, companies: DataFrame) -> DataFrame:

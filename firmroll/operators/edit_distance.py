@@ -2,31 +2,41 @@
 
 A target text is cut into eight pieces. Two edits touch at most two of them, so a query within reach
 holds the other six unchanged, at most slightly shifted. Both sides hash every such choice of six
-pieces, and only texts with an equal hash are compared. Three quarters of a name must agree for
-that, so a legal form shared by millions of names does not make them candidates.
+pieces, and only texts with an equal hash are compared.
+
+Many targets can share six pieces, as when a long legal form follows short names. What tells them
+apart, and every edit, then lies in the two pieces left out. Those become the text that is cut and
+hashed again, within that group, until no hash is crowded.
 """
 
-from itertools import combinations, product
+from itertools import combinations, pairwise, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmroll.operators.skew import before_fan_out
+from firmroll.operators.keyed import union_all
+from firmroll.operators.skew import before_fan_out, lookup
+from firmroll.sources.scratch import materialize
 
 MAX_DISTANCE = 2
 PIECES = 8
+# A signature with more targets than this is divided instead of being joined.
+MAX_TARGETS = 16
 
 
 def _signatures(texts: DataFrame, text: str, growths: tuple[int, ...]) -> DataFrame:
-    """One ``signature`` per pair of left-out pieces and way in which edits resize those two."""
+    """One ``signature`` per pair of left-out pieces and way in which edits resize those two.
+
+    ``part`` is the text, or what an earlier ``signature`` left out of it; both are replaced.
+    """
     layouts = {}
     for (a, b), grow_a, grow_b in product(combinations(range(PIECES), 2), growths, growths):
         # Nothing lies between neighbouring pieces, so only their total growth matters.
         outcome = (a, b, grow_a + grow_b, grow_a if b > a + 1 else None)
         layouts[outcome] = f"struct({a} a, {b} b, {grow_a} shift, {grow_a + grow_b} growth)"
     rows = (
-        before_fan_out(texts.select(text).distinct())
-        .withColumn("size", F.length(text))
+        before_fan_out(texts)
+        .withColumn("size", F.length("part"))
         .selectExpr("*", f"inline(array({', '.join(layouts.values())}))")
     )
     a, b, shift, growth, size = map(F.col, ("a", "b", "shift", "growth", "size"))
@@ -35,17 +45,44 @@ def _signatures(texts: DataFrame, text: str, growths: tuple[int, ...]) -> DataFr
     def start_of(piece: Column) -> Column:
         return (piece * target_size / PIECES).cast("int")
 
-    head = F.substring(text, 1, start_of(a))
-    middle = F.substring(text, start_of(a + 1) + shift + 1, start_of(b) - start_of(a + 1))
-    tail = F.substring(text, start_of(b + 1) + growth + 1, target_size - start_of(b + 1))
-    return rows.select(text, F.xxhash64(target_size, a, b, head, middle, tail).alias("signature"))
+    cuts = [F.lit(0), start_of(a), start_of(a + 1) + shift, start_of(b) + shift]
+    cuts += [start_of(b + 1) + growth, size]
+    head, first, middle, second, tail = (
+        F.substring("part", low + 1, high - low) for low, high in pairwise(cuts)
+    )
+    together = F.substring("part", cuts[1] + 1, cuts[4] - cuts[1])
+    return rows.select(
+        text,
+        F.xxhash64("signature", target_size, a, b, head, middle, tail).alias("signature"),
+        F.when(b == a + 1, together).otherwise(F.concat(first, second)).alias("part"),
+    )
+
+
+def candidate_texts(queries: DataFrame, targets: DataFrame) -> DataFrame:
+    """The pairs of a ``query`` and a ``target`` that are worth comparing, some repeatedly."""
+    probes, index = (
+        texts.select(text).distinct().selectExpr(text, "0L AS signature", f"{text} AS part")
+        for texts, text in ((queries, "query"), (targets, "target"))
+    )
+    key, found = ["signature"], []
+    while True:
+        probes = _signatures(probes, "query", growths=(-1, 0, 1))
+        index = _signatures(index, "target", growths=(0,))
+        # Targets that differ only in so few places are all within reach of each other anyway.
+        divisible = index.where(F.length("part") > MAX_DISTANCE).groupBy(*key).count()
+        crowded = materialize(divisible.where(F.col("count") > MAX_TARGETS).select(*key))
+        is_last = crowded.isEmpty()
+        rare = index if is_last else lookup(index, crowded, key, "left_anti")
+        # The planner does not know that each text became many rows, and might broadcast them.
+        found.append(probes.hint("merge").join(rare, key).select("query", "target"))
+        if is_last:
+            return union_all(found)
+        probes = materialize(lookup(probes, crowded, key, "left_semi").distinct())
+        index = materialize(lookup(index, probes.select(*key), key, "left_semi"))
 
 
 def close_texts(queries: DataFrame, targets: DataFrame) -> DataFrame:
     """Every ``query`` and ``target`` at a Levenshtein ``distance`` of at most two, once."""
-    probes = _signatures(queries, "query", growths=(-1, 0, 1))
-    index = _signatures(targets, "target", growths=(0,))
-    # The planner does not know that each text became many rows, and might broadcast them.
-    candidates = probes.hint("merge").join(index, "signature").select("query", "target").distinct()
     distance = F.levenshtein("query", "target", MAX_DISTANCE)
+    candidates = candidate_texts(queries, targets).distinct()
     return candidates.withColumn("distance", distance).where("distance >= 0")

@@ -8,11 +8,12 @@ from firmroll.operators.skew import lookup
 from firmroll.sources.scratch import materialize
 
 
-def _empty_subsets(rows: DataFrame, items: str) -> DataFrame:
+def empty_subsets(rows: DataFrame, items: str) -> DataFrame:
+    """Give each row an empty ``subset`` of its items, for ``grow_subsets`` to extend."""
     return rows.withColumns({"subset": F.slice(items, 1, 0), "_later": F.sort_array(items)})
 
 
-def _grow(subsets: DataFrame) -> DataFrame:
+def grow_subsets(subsets: DataFrame) -> DataFrame:
     """Extend each subset by each item that sorts after its own."""
     grown = {
         "subset": F.array_append("subset", F.col("_item")),
@@ -24,9 +25,9 @@ def _grow(subsets: DataFrame) -> DataFrame:
 
 def subsets_by_size(rows: DataFrame, items: str, max_size: int) -> list[DataFrame]:
     """For each size from 1, one row per sorted ``subset`` of a short list of distinct items."""
-    level, levels = _empty_subsets(rows, items), []
+    level, levels = empty_subsets(rows, items), []
     for _ in range(max_size):
-        level = _grow(level)
+        level = grow_subsets(level)
         levels.append(level.drop("_later"))
     return levels
 
@@ -49,10 +50,10 @@ def frequent_itemsets(
         .groupBy("basket")
         .count()
     )
-    level = _grow(_empty_subsets(materialize(baskets), "basket").drop("basket"))
+    level = grow_subsets(empty_subsets(materialize(baskets), "basket").drop("basket"))
     found = []
     for _ in range(2, max_size + 1):
-        level = _grow(level)
+        level = grow_subsets(level)
         counted = level.groupBy("subset").agg(F.sum("count").alias("n_owners"))
         found.append(materialize(counted.where(F.col("n_owners") >= min_owners)))
         level = lookup(level, found[-1], ["subset"], "left_semi")

@@ -37,7 +37,7 @@ def similar_sets(items: DataFrame, threshold: float) -> DataFrame:
     members = materialize(sorted_items.withColumn("set_id", F.unhex(F.md5(F.to_json("tokens")))))
     copies = members.where(F.size("tokens") > 0).groupBy("set_id", "tokens")
     sets = materialize(copies.agg(F.count("*").alias("n_copies")))
-    pairs = _candidates(sets, threshold).unionByName(
+    pairs = candidate_sets(sets, threshold).unionByName(
         sets.where("n_copies > 1").selectExpr("set_id AS set_id_a", "set_id AS set_id_b")
     )
     for side in "ab":
@@ -106,7 +106,7 @@ def _buckets(token_hashes: Column, threshold: float) -> Column:
     return band_hashes(token_hashes)
 
 
-def _candidates(sets: DataFrame, threshold: float) -> DataFrame:
+def candidate_sets(sets: DataFrame, threshold: float) -> DataFrame:
     """The distinct pairs of different sets that are worth comparing."""
 
     def sharing(rows: DataFrame, *key: str) -> DataFrame:

@@ -3,16 +3,21 @@
 import math
 from itertools import combinations
 from random import Random
+from string import ascii_lowercase
 
 import pytest
+from pyspark.sql import functions as F
 
+from firmroll.functions.text import trigrams
 from firmroll.operators import set_similarity
-from firmroll.operators.clients import best_prospects
-from firmroll.operators.edit_distance import close_texts
+from firmroll.operators.clients import best_prospects, prospect_candidates
+from firmroll.operators.edit_distance import candidate_texts, close_texts
 from firmroll.plans import linkage, linkage_sql
 from firmroll.session import MAX_GROUP_ROWS
 from tests.support import assert_same_rows, frame, run_sql, sample_folder, tuples
 
+LEGAL_FORM = " spolocnost s rucenim obmedzenym"
+
 
 def edit_distance(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
@@ -37,7 +42,9 @@ def assert_true_and_nearly_complete(found: list[tuple], expected: list[tuple]) -
     assert len(missing) <= math.ceil(0.02 * sum(pair[-1] < 1 for pair in expected))
 
 
-def test_every_text_within_two_edits_is_found(spark):
+@pytest.mark.parametrize("ending", ["", LEGAL_FORM])
+def test_every_text_within_two_edits_is_found(spark, monkeypatch, ending):
+    monkeypatch.setattr("firmroll.operators.edit_distance.MAX_TARGETS", 1)
     random = Random(1)
 
     def mistyped(text: str) -> str:
@@ -46,8 +53,10 @@ def test_every_text_within_two_edits_is_found(spark):
             text = text[:at] + random.choice(["", "a", "🐝"]) + text[at + random.randint(0, 1) :]
         return text
 
-    targets = {"".join(random.choices("abł🐝", k=length)) for length in [*range(1, 30)] * 2}
+    lengths = [3, 4, 9] * 10 if ending else [*range(1, 30)] * 2
+    targets = {"".join(random.choices("abł🐝", k=length)) + ending for length in lengths}
     queries = {mistyped(target) for target in sorted(targets) for _ in range(15)}
+    queries |= {mistyped(target.removesuffix(ending)) + ending for target in sorted(targets) * 3}
     expected = [
         (query, target, distance)
         for query in queries
@@ -113,3 +122,44 @@ def test_prospects_in_one_crowded_town_equal_ranking_all_its_companies(spark):
         count=4,
     )
     assert_same_rows(found, expected)
+
+
+def random_names(random: Random, count: int, letters: int, ending: str) -> list[tuple]:
+    return [("".join(random.choices(ascii_lowercase, k=letters)) + ending,) for _ in range(count)]
+
+
+def test_name_candidates_grow_with_the_rows_despite_a_long_legal_form(spark):
+    def n_candidates(count: int) -> int:
+        names = random_names(Random(count), 2 * count, 8, LEGAL_FORM)
+        # Half of the queries are among the targets.
+        queries, targets = names[:count], names[count // 2 : count // 2 + count]
+        sides = frame(spark, "query string", queries), frame(spark, "target string", targets)
+        return candidate_texts(*sides).distinct().count()
+
+    few, many = n_candidates(250), n_candidates(1000)
+    assert many <= 5 * few and many < 1000
+
+
+def test_prospect_candidates_grow_with_the_rows_of_a_town(spark):
+    def n_candidates(count: int) -> int:
+        random = Random(count)
+        labels = [random.sample(ascii_lowercase[:14], 6) for _ in range(2 * count)]
+        requests = [("nitra", sorted(own)) for own in labels[:count]]
+        companies = [(str(n), own, "nitra") for n, own in enumerate(labels[count:])]
+        return prospect_candidates(
+            frame(spark, "town string, sought array<string>", requests),
+            frame(spark, "ico string, keywords array<string>, town string", companies),
+            count=10,
+        ).count()
+
+    assert n_candidates(4000) <= 5 * n_candidates(1000)
+
+
+def test_lookalike_candidates_grow_with_the_rows_despite_a_legal_form(spark):
+    def n_candidates(count: int) -> int:
+        names = random_names(Random(count), count, 14, " s r o")
+        names += [(f"x{name}",) for (name,) in names[: count // 10]]
+        sets = frame(spark, "set_id string", names).withColumn("tokens", trigrams(F.col("set_id")))
+        return set_similarity.candidate_sets(sets, 0.8).count()
+
+    assert n_candidates(4000) <= 5 * n_candidates(1000)

@@ -8,7 +8,7 @@ values of the wrong type are coerced or dropped instead of failing the job.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmroll.functions.lists import distinct_values
+from firmroll.functions.lists import distinct_values, or_empty
 from firmroll.functions.text import fold_text, slug_label
 
 _STRICT = {"allowSingleQuotes": "false"}
@@ -19,21 +19,29 @@ _LARGEST_INT = 2**31 - 1
 def is_valid_json(body: Column | str) -> Column:
     """True if the text is exactly one JSON value.
 
-    Spark's parser stops after the first value, so the text is followed by a marker that it can
-    only reach if nothing else comes in between.
+    Spark's parser stops after the first value, so the text is put into an object and a list that
+    must both reach their ends. No tail can continue the one as well as the other.
     """
     marked = F.concat(F.lit('{"value": '), body, F.lit(', "complete": true}'))
-    return F.from_json(marked, "complete boolean", _STRICT)["complete"].isNotNull()
+    fills_object = F.from_json(marked, "complete boolean", _STRICT)["complete"].isNotNull()
+    n_values = F.json_array_length(F.concat(F.lit("["), body, F.lit(", true]")))
+    return fills_object & n_values.eqNullSafe(2)
 
 
 def scan_rules(files: DataFrame) -> DataFrame:
     """One row per raw rule of each valid file: ``country_code``, ``rule_pos`` and its JSON."""
-    listed = F.coalesce(
-        F.from_json("body", "array<string>", _STRICT),
-        F.from_json("body", "rules array<string>", _STRICT)["rules"],
-    )
+
+    def listed(element: str) -> Column:
+        bare = F.from_json("body", f"array<{element}>", _STRICT)
+        return F.coalesce(bare, F.from_json("body", f"rules array<{element}>", _STRICT)["rules"])
+
+    def unless_string(text: Column, value: Column) -> Column:
+        """Read as text, a string that holds a rule would look like the rule itself."""
+        return F.when(~F.schema_of_variant(value).eqNullSafe("STRING"), text)
+
+    rules = F.zip_with(listed("string"), or_empty(listed("variant")), unless_string)
     valid = files.where(is_valid_json("body"))
-    return valid.select("country_code", F.posexplode(listed).alias("rule_pos", "rule"))
+    return valid.select("country_code", F.posexplode(rules).alias("rule_pos", "rule"))
 
 
 def _term(value: Column, text: Column) -> Column:
@@ -54,11 +62,12 @@ def prepare_rules(raw_rules: DataFrame) -> DataFrame:
     """The usable rules: a label slug, distinct folded terms in order, and ``min_hits``."""
     parsed = raw_rules.withColumns(
         {
-            "typed": F.from_json("rule", "terms array<variant>, minHits variant"),
+            "typed": F.from_json("rule", "keyword variant, terms array<variant>, minHits variant"),
             "text": F.from_json("rule", "keyword string, terms array<string>"),
         }
     )
-    cleaned = parsed.select(
+    is_scalar = ~F.schema_of_variant("typed.keyword").rlike("^(ARRAY|OBJECT)")
+    cleaned = parsed.where(is_scalar).select(
         "country_code",
         "rule_pos",
         slug_label("text.keyword").alias("keyword"),

@@ -63,7 +63,7 @@ RULES = f"""(
                 WHEN json_type(term) = 'VARCHAR' OR term::VARCHAR = 'true'
                     OR TRY_CAST(term::VARCHAR AS DOUBLE) <> 0
                 THEN json_extract_string(term, '$') END) AS texts
-        FROM raw),
+        FROM raw WHERE json_type(rule, '$.keyword') NOT IN ('ARRAY', 'OBJECT')),
     cleaned AS (
         SELECT country_code, rule_pos::INTEGER AS rule_pos, {slug("keyword")} AS keyword,
             {search_fields("texts")} AS terms,

@@ -3,10 +3,12 @@
 Both are seen as ``files``: a DataFrame with one ``country_code`` and JSON ``body`` per dictionary.
 """
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmroll.errors import DictionaryError
+from firmroll.errors import ConfigurationError, DictionaryError
 from firmroll.operators.dictionary import DEFAULT_COUNTRY, BroadcastDictionary, Dictionary
 from firmroll.operators.rules import is_valid_json, prepare_rules, rule_terms, scan_rules
 from firmroll.session import max_dictionary_bytes
@@ -14,24 +16,32 @@ from firmroll.sources.files import Files
 from firmroll.sources.tables import read_table
 
 DICTIONARY_TABLE = "keyword_dictionaries"
+FILE_PATTERN = "{country}.json"
 
 
-def read_dictionary_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read UTF-8 JSON files. A file's name, without its extension, is its country code."""
+def read_dictionary_files(spark: SparkSession, paths: list[str], naming: str) -> DataFrame:
+    """Read UTF-8 JSON files. The regular expression's group finds the country in a file's name."""
     name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return spark.read.text(path, wholetext=True).select(
-        F.regexp_replace(name, r"\.[^.]*$", "").alias("country_code"), F.col("value").alias("body")
+    return spark.read.text(paths, wholetext=True).select(
+        F.regexp_extract(name, naming, 1).alias("country_code"), F.col("value").alias("body")
     )
 
 
-def read_dictionaries(spark: SparkSession, folder: str) -> DataFrame:
-    """All dictionaries of a folder: its dictionary table, or else its ``COUNTRY.json`` files."""
+def read_dictionaries(spark: SparkSession, folder: str, pattern: str = FILE_PATTERN) -> DataFrame:
+    """All dictionaries of a folder: its dictionary table, or else the files that fit ``pattern``.
+
+    The pattern is a file name with ``{country}`` in place of the country code.
+    """
+    if pattern.count("{country}") != 1:
+        raise ConfigurationError(f"the file name pattern {pattern} needs one {{country}}")
     files = Files(spark, folder)
     if files.exists(f"{folder}/{DICTIONARY_TABLE}.parquet"):
         return read_table(spark, folder, DICTIONARY_TABLE)
-    if not any(name.endswith(".json") for name in files.names(folder)):
+    naming = "^" + "(.+)".join(map(re.escape, pattern.split("{country}"))) + "$"
+    paths = [f"{folder}/{name}" for name in files.names(folder) if re.match(naming, name)]
+    if not paths:
         raise DictionaryError(f"dictionaries not found in {folder}")
-    return read_dictionary_files(spark, f"{folder}/*.json")
+    return read_dictionary_files(spark, paths, naming)
 
 
 def terms_of(files: DataFrame) -> DataFrame:
@@ -40,16 +50,21 @@ def terms_of(files: DataFrame) -> DataFrame:
 
 
 def dictionary_file(
-    spark: SparkSession, folder: str | None, country: str = DEFAULT_COUNTRY, path: str | None = None
+    spark: SparkSession,
+    folder: str | None,
+    country: str = DEFAULT_COUNTRY,
+    path: str | None = None,
+    pattern: str = FILE_PATTERN,
 ) -> DataFrame:
     """The file at ``path``, or else the folder's dictionary for the trimmed, lower-case country."""
     if path:
         if not Files(spark, path).exists(path):
             raise DictionaryError(f"dictionary {path} not found")
-        return read_dictionary_files(spark, path)
+        return read_dictionary_files(spark, [path], r"^(.*?)(\.[^.]*)?$")
     if not folder:
         raise DictionaryError("dictionary not found: neither a folder nor a path was given")
-    return read_dictionaries(spark, folder).where(F.col("country_code") == country.strip().lower())
+    is_wanted = F.col("country_code") == country.strip().lower()
+    return read_dictionaries(spark, folder, pattern).where(is_wanted)
 
 
 def load_dictionary(
@@ -57,13 +72,14 @@ def load_dictionary(
     folder: str | None = None,
     country: str = DEFAULT_COUNTRY,
     path: str | None = None,
+    pattern: str = FILE_PATTERN,
 ) -> Dictionary:
     """Make a ``dictionary_file`` ready for matching.
 
     Raises ``DictionaryError`` if it is missing, is not valid JSON or has no usable rule. A small,
     sound file takes one Spark job; only other files are looked at more closely.
     """
-    file = dictionary_file(spark, folder, country, path)
+    file = dictionary_file(spark, folder, country, path, pattern)
     is_small = F.octet_length("body") <= max_dictionary_bytes(spark)
     dictionary = BroadcastDictionary(terms_of(file.where(is_small)))
     if not dictionary.is_empty():

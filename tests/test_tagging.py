@@ -52,11 +52,13 @@ def test_terms_are_folded_and_unusable_rules_keep_their_position(spark):
         {"keyword": "--", "terms": ["t"]},
         {"keyword": "k"},
         *({"keyword": "k", "terms": value} for value in (None, [], [" "], "text", 5)),
+        *({"keyword": value, "terms": ["t"]} for value in (["k"], {"k": 1})),
+        '{"keyword": "k", "terms": ["t"]}',
         "text",
         None,
     ]
     found = rules_in(spark, [*unusable, {"keyword": " Lock & Key", "terms": terms}])
-    assert tuples(found) == [("0", 11, "lock_and_key", ["cafe", "5", "0", "true", "1 5", "2 0"], 1)]
+    assert tuples(found) == [("0", 14, "lock_and_key", ["cafe", "5", "0", "true", "1 5", "2 0"], 1)]
 
 
 def test_only_whole_valid_json_gives_rules(spark):
@@ -64,6 +66,7 @@ def test_only_whole_valid_json_gives_rules(spark):
     valid = [f"[{rule}]", f' {{"notes": {{"rules": 1}}, "rules": [{rule}]}}\n']
     invalid = [f"[{rule}", f"[{rule}] x", f"[{rule}][]", f"[{rule},]", rule, "", "null"]
     invalid += [f'{{"rules": [{rule}], "notes": ', f"[{rule}]".replace('"', "'")]
+    invalid += [f'{{"rules": [{rule}]}}{tail}' for tail in (', "notes": "x"', ", 1", ", 1]", "}")]
     found = rules_in(spark, *valid, *invalid).select("country_code", "keyword")
     assert tuples(found) == [("0", "k"), ("1", "k")]
 
@@ -92,6 +95,12 @@ def test_an_unusable_dictionary_is_refused_with_its_cause(spark, files, country,
         load_dictionary(spark, path=f"{files}/{country}.json")
 
 
+def test_a_dictionary_with_a_tail_is_refused(spark, tmp_path):
+    (tmp_path / "sk.json").write_text('{"rules": [{"keyword": "a", "terms": ["b"]}]}, "notes": "x"')
+    with pytest.raises(DictionaryError, match="not valid JSON"):
+        load_dictionary(spark, str(tmp_path))
+
+
 @pytest.mark.parametrize(("limit", "kind"), [(10**6, BroadcastDictionary), (10, JoinedDictionary)])
 def test_tagging_examples(spark, configure, files, limit, kind):
     configure(MAX_DICTIONARY_BYTES, limit)

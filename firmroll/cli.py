@@ -1,4 +1,4 @@
-"""The command line: ``python -m firmroll refresh | import | status | run | list``."""
+"""The command line: ``python -m firmroll refresh | retag | import | status | run | list``."""
 
 import argparse
 import inspect
@@ -12,9 +12,10 @@ from firmroll.errors import ConfigurationError, FirmrollError
 from firmroll.operators.dictionary import DEFAULT_COUNTRY
 from firmroll.plans.catalog import PLANS
 from firmroll.publishing.file_target import FileTarget
-from firmroll.publishing.refresh import refresh
+from firmroll.publishing.refresh import refresh, roll_out_dictionary
 from firmroll.session import build_session
 from firmroll.sources.csv_export import import_register
+from firmroll.sources.dictionaries import FILE_PATTERN
 from firmroll.sources.jdbc import Database
 from firmroll.sources.store import TableStore
 
@@ -43,10 +44,16 @@ def _refresh(args: argparse.Namespace) -> None:
         args.dictionary,
         args.dictionaries,
         allow_empty=args.allow_empty,
+        pattern=args.pattern,
     )
     print(f"batch {load.batch_id}: {load.company_count} companies are live in slot {load.slot}")
 
 
+def _retag(args: argparse.Namespace) -> None:
+    target = _location(args.target, "target", args.table)
+    roll_out_dictionary(build_session(), target, args.dictionaries, args.pattern, args.country)
+
+
 def _import(args: argparse.Namespace) -> None:
     register = import_register(args.exports, TableStore(build_session(), args.output))
     for name, rows in register.tables().items():
@@ -64,6 +71,8 @@ def _status(args: argparse.Namespace) -> None:
 def _run(args: argparse.Namespace) -> None:
     plan = PLANS[args.plan]
     given = {"output": args.output, "country": args.country, "run_time": datetime.now(UTC)}
+    given |= {"allow_empty": args.allow_empty}
+    given |= {"target": args.target and _location(args.target, "target", args.table)}
     accepted = inspect.signature(plan).parameters
     options = {name: value for name, value in given.items() if value and name in accepted}
     result = plan(build_session(args.plan), args.tables, **options)
@@ -93,10 +102,18 @@ def _parser() -> argparse.ArgumentParser:
     add("--target", default=os.environ.get("FIRMROLL_TARGET"), help="folder or JDBC URL")
     add("--dictionaries", help="folder of dictionaries, if not the source")
     add("--country", default=DEFAULT_COUNTRY, help="which of them to use")
+    add("--pattern", default=FILE_PATTERN, help="how their files are named")
     add("--dictionary", help="a dictionary file to use instead")
     add("--table", action="append", default=[], type=_renaming, help="NAME=name in the database")
     add("--allow-empty", action="store_true", help="publish even a load without companies")
 
+    add = command("retag", _retag, "put a revised dictionary live without reading the register")
+    add("--target", default=os.environ.get("FIRMROLL_TARGET"), help="folder or JDBC URL")
+    add("--dictionaries", required=True, help="folder of dictionaries")
+    add("--country", default=DEFAULT_COUNTRY, help="which of them to use")
+    add("--pattern", default=FILE_PATTERN, help="how their files are named")
+    add("--table", action="append", default=[], type=_renaming, help="NAME=name in the database")
+
     add = command("import", _import, "store CSV exports of the register as typed tables")
     add("--exports", required=True, help="folder with one NAME.csv per table")
     add("--output", required=True, help="folder to store them in; usable as a refresh's source")
@@ -109,6 +126,9 @@ def _parser() -> argparse.ArgumentParser:
     add("plan", choices=PLANS, metavar="PLAN")
     add("--tables", required=True, help="folder with one NAME.parquet per table")
     add("--country", help="the dictionary to use")
+    add("--target", help="report on the live slot of this folder or JDBC URL")
+    add("--table", action="append", default=[], type=_renaming, help="NAME=name in the database")
+    add("--allow-empty", action="store_true", help="publish even a load without companies")
     add("--output", help="where a job keeps its tables between runs")
     add("--result", help="new folder for the returned rows; without it, the first are shown")
 

@@ -1,12 +1,17 @@
-"""Submitting independent Spark actions side by side, so that they share the cluster."""
+"""Running Spark actions side by side, and beside other writers."""
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from firmroll.errors import WriteConflictError
+
+MAX_ATTEMPTS = 5
+
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run all actions at once and return their results in order.
@@ -17,3 +22,11 @@ def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     with ThreadPoolExecutor(max(1, len(actions))) as pool:
         running = [pool.submit(copy_context().run, inherit(action)) for action in actions]
     return [future.result() for future in running]
+
+
+def again_on_conflict(job: Callable, *arguments: object) -> object:
+    """Run a job, from the start again each time that another writer gets in its way."""
+    for _ in range(MAX_ATTEMPTS - 1):
+        with suppress(WriteConflictError):
+            return job(*arguments)
+    return job(*arguments)

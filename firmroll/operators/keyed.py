@@ -43,7 +43,14 @@ def dedupe_last(rows: DataFrame, key: Sequence[str], sequence: str) -> DataFrame
 
 def upsert(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """Stored rows, replaced whole or added to by ``changes``, which has one row per key."""
-    return changes.unionByName(stored.join(changes, list(key), "left_anti"))
+    return union_all([changes, stored.join(changes, list(key), "left_anti")])
+
+
+def replace_groups(stored: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+    """Stored rows, with those of each key in ``groups``, null included, replaced by its rows."""
+    keys = groups.select(F.col(key).alias("_key")).distinct()
+    others = stored.join(keys, F.col(key).eqNullSafe(F.col("_key")), "left_anti")
+    return others.unionByName(groups)
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

@@ -17,6 +17,7 @@ from firmroll.operators.keyed import first_per_key, require_fields
 from firmroll.operators.skew import lookup, split_large_groups
 from firmroll.register import Register
 from firmroll.session import activity_collation, max_group_rows
+from firmroll.sources.scratch import materialize
 
 ACTIVITY_SEPARATOR = "; "
 
@@ -90,21 +91,18 @@ def concat_activities(entries: DataFrame, scope: Sequence[str] = ()) -> DataFram
     """Each organization's descriptions as one sorted ``business_activity``, and ``n_entries``.
 
     Repeats and empty descriptions stay, nulls are skipped. The order is by code point unless the
-    session names a collation. Repeats travel as counts. An oversized organization is sorted and
-    joined in ranges by many tasks, so the task that builds its row only lines up those pieces.
+    session names a collation. The entries are read once, into a table of counted descriptions. An
+    oversized organization is sorted and joined in ranges by many tasks, so the task that builds its
+    row only lines up those pieces.
     """
     spark, owner = entries.sparkSession, _owner(scope)
     collation = activity_collation(spark)
     order = [F.collate("description", collation), "description"] if collation else ["description"]
-
-    def runs_of(rows: DataFrame) -> DataFrame:
-        counted = rows.groupBy(*owner, "description").agg(F.count("*").alias("n_entries"))
-        return counted.withColumn("text", F.lit(None).cast("string"))
-
-    small, large = split_large_groups(entries, owner, max_group_rows(spark))
-    runs = runs_of(small)
+    counted = materialize(entries.groupBy(*owner, "description").agg(F.expr("count(*) n_entries")))
+    without_text = counted.withColumn("text", F.lit(None).cast("string"))
+    runs, large = split_large_groups(without_text, owner, max_group_rows(spark))
     if large is not None:
-        ranged = runs_of(large).repartitionByRange(*owner, *order)
+        ranged = large.repartitionByRange(*owner, *order)
         ranged = ranged.withColumn("_range", F.spark_partition_id())
         runs = runs.unionByName(_join_runs(ranged, [*owner, "_range"], order).drop("_range"))
     joined = _join_runs(runs, owner, order)
@@ -160,11 +158,8 @@ def join_attributes(named: DataFrame, state: Register, scope: Sequence[str] = ()
     """Add each organization's sector, address and activities, null where it has none."""
     addresses = latest_address(state.address_entries, scope).drop("entry_id")
     activities = concat_activities(state.activity_entries, scope).drop("n_entries")
-    return (
-        lookup_sector(named, state.activity_codes)
-        .join(addresses, _owner(scope), "left")
-        .join(activities, _owner(scope), "left")
-    )
+    attributes = addresses.join(activities, _owner(scope), "full")
+    return lookup(lookup_sector(named, state.activity_codes), attributes, _owner(scope), "left")
 
 
 def organization_profiles(state: Register) -> DataFrame:
@@ -181,10 +176,13 @@ def join_identifiers(
 
 
 def number_owners(claims: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Give each ico to the highest organization that claims it; ``n_rows`` counts the claims."""
-    return claims.groupBy("ico", *scope).agg(
-        F.max("organization_id").alias("organization_id"), F.count("*").alias("n_rows")
+    """Give each ico the whole claim of its highest organization; ``n_rows`` counts the claims."""
+    key = ["ico", *scope]
+    claim = F.struct(*(name for name in claims.columns if name not in (*key, "ipo")))
+    owners = claims.groupBy(*key).agg(
+        F.max_by(claim, "organization_id").alias("claim"), F.count("*").alias("n_rows")
     )
+    return owners.select(*key, "claim.*", "n_rows")
 
 
 def _without_coordinates(profiles: DataFrame) -> DataFrame:
@@ -206,11 +204,11 @@ def company_profiles(register: Register) -> DataFrame:
 def companies_of(state: Register, scope: Sequence[str] = ()) -> DataFrame:
     """One profile per ico in a state of the register, with its place and ``n_rows``.
 
-    Owners are settled on keys alone, so the long texts are never shuffled by ico.
+    Owners are settled before addresses and activities join, so long texts never shuffle by ico.
     """
     named = named_organizations(state.organizations, state.name_entries, scope)
     owners = number_owners(join_identifiers(named, state.identifier_entries, scope), scope)
-    return _without_coordinates(lookup(owners, join_attributes(named, state, scope), _owner(scope)))
+    return _without_coordinates(join_attributes(owners, state, scope))
 
 
 def current_companies(register: Register) -> DataFrame:

@@ -6,8 +6,11 @@ from pyspark.sql import functions as F
 from firmroll.functions.companies import usable_email, usable_phone
 from firmroll.functions.lists import distinct_values
 from firmroll.functions.text import fold_text
+from firmroll.operators.dictionary import Dictionary
 from firmroll.operators.itemsets import subsets_by_size
-from firmroll.operators.keyed import require_fields, top_per_key
+from firmroll.operators.keyed import require_fields, top_per_key, union_all
+from firmroll.operators.skew import lookup
+from firmroll.operators.tagging import build_search_text
 from firmroll.sources.scratch import materialize
 
 
@@ -45,6 +48,29 @@ def sizes(cache: DataFrame) -> DataFrame:
     )
 
 
+def sizes_and_use(companies: DataFrame, cache: DataFrame, dictionary: Dictionary) -> DataFrame:
+    """For each label of the companies or the dictionary: its size, and how its terms are used.
+
+    ``n_matched`` counts the companies with any term of the label, whatever the thresholds, and
+    ``n_unused_terms`` its terms that no company has.
+    """
+    cached = sizes(cache.join(companies, "ico", "left_semi")).where("label != ''")
+    terms = dictionary.terms.selectExpr("keyword AS label", "term").distinct()
+    texts = build_search_text(companies).select("ico", "search_text")
+    found = dictionary.find(texts, "search_text")
+    found = materialize(found.select("ico", F.explode("found").alias("term")))
+    matched = lookup(found, terms, ["term"]).select("label", "ico").distinct()
+    unused = terms.join(found.select("term").distinct(), "term", "left_anti")
+    parts = [
+        cached,
+        matched.selectExpr("label", "1L AS n_matched"),
+        unused.selectExpr("label", "1L AS n_unused_terms"),
+    ]
+    counts = ["n_companies", "n_first", "n_reachable", "n_matched", "n_unused_terms"]
+    totals = union_all(parts).groupBy("label").agg(*(F.sum(name).alias(name) for name in counts))
+    return totals.fillna(0, counts)
+
+
 def geography(companies: DataFrame) -> DataFrame:
     """Each label's companies by town, by district and overall, and its concentration there."""
     spellings = _labelled(companies).groupBy("district", "municipality", "label").count()

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from firmroll.operators import audits, loading
 from firmroll.operators.dictionary import DEFAULT_COUNTRY
 from firmroll.operators.profiles import current_companies
-from firmroll.plans.common import EXPORT_DATE, output_store, read_companies, read_histories
+from firmroll.plans.common import EXPORT_DATE, Location, Stored, output_store, read_histories
 from firmroll.sources.dictionaries import load_dictionary
-from firmroll.sources.tables import read_table, scan_registry
+from firmroll.sources.tables import scan_registry
 
 
 def profile_exclusions(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -35,34 +35,34 @@ def ambiguous_current_entries(spark: SparkSession, folder: str) -> DataFrame:
     return audits.ambiguous_choices(read_histories(spark, folder, "name", "address"))
 
 
-def obsolete_cache_rows(spark: SparkSession, folder: str) -> DataFrame:
+def obsolete_cache_rows(spark: SparkSession, folder: str, target: Location = None) -> DataFrame:
     """The cache rows, and so the hand-entered contacts, that the next refresh would delete."""
     upcoming = audits.number_claims(scan_registry(spark, folder)).select("ico").distinct()
-    doomed = loading.obsolete_cache_rows(read_table(spark, folder, "company_cache"), upcoming)
+    doomed = loading.obsolete_cache_rows(Stored(spark, folder, target).cache(), upcoming)
     return doomed.drop("updated_at").withColumn("has_contact", loading.has_contact())
 
 
-def renumbered_contacts(spark: SparkSession, folder: str) -> DataFrame:
+def renumbered_contacts(spark: SparkSession, folder: str, target: Location = None) -> DataFrame:
     """Contacts that the next refresh would delete only because the company has a new number."""
-    cache = read_table(spark, folder, "company_cache")
+    cache = Stored(spark, folder, target).cache()
     return audits.renumbered_contacts(scan_registry(spark, folder), cache)
 
 
-def snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
-    """A preview of the companies that a refresh would add to, remove from or change in slot A."""
+def snapshot_diff(spark: SparkSession, folder: str, target: Location = None) -> DataFrame:
+    """A preview of the companies that a refresh would add to, remove from or change in a slot."""
     upcoming = current_companies(scan_registry(spark, folder))
-    return audits.company_changes(read_companies(spark, folder), upcoming)
+    return audits.company_changes(Stored(spark, folder, target).companies(), upcoming)
 
 
 def snapshot_cache_audit(
-    spark: SparkSession, folder: str, country: str = DEFAULT_COUNTRY
+    spark: SparkSession, folder: str, country: str = DEFAULT_COUNTRY, target: Location = None
 ) -> DataFrame:
-    """Where slot A and its cache disagree with each other or with the dictionary."""
-    cache = read_table(spark, folder, "company_cache")
+    """Where a slot and its cache disagree with each other or with the dictionary."""
+    stored = Stored(spark, folder, target)
     dictionary = load_dictionary(spark, folder, country)
-    return audits.cache_problems(read_companies(spark, folder), cache, dictionary)
+    return audits.cache_problems(stored.companies(), stored.cache(), dictionary)
 
 
-def shared_addresses(spark: SparkSession, folder: str) -> DataFrame:
+def shared_addresses(spark: SparkSession, folder: str, target: Location = None) -> DataFrame:
     """Addresses at which several companies are registered, such as mailbox offices."""
-    return audits.shared_addresses(read_companies(spark, folder))
+    return audits.shared_addresses(Stored(spark, folder, target).companies())

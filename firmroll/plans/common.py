@@ -1,6 +1,7 @@
 """Defaults and inputs that several plans share."""
 
 from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +11,10 @@ from firmroll.operators.profiles import current_companies
 from firmroll.operators.skew import spread
 from firmroll.operators.tagging import build_search_text, tag_rows
 from firmroll.publishing.file_target import FileTarget
+from firmroll.publishing.refresh import open_target
+from firmroll.publishing.target import CACHE_TABLE, SLOT_TABLES
 from firmroll.sources.dictionaries import load_dictionary
+from firmroll.sources.jdbc import Database
 from firmroll.sources.scratch import output_or_scratch
 from firmroll.sources.store import TableStore
 from firmroll.sources.tables import read_table, scan_registry
@@ -20,21 +24,39 @@ from firmroll.sources.tables import read_table, scan_registry
 EXPORT_DATE = date(2025, 6, 30)
 RUN_TIME = datetime(2025, 7, 1, tzinfo=UTC)
 
+# Where a refresh publishes: a folder or a database.
+Location = str | Database | None
+
 
 def read_histories(spark: SparkSession, folder: str, *kinds: str) -> dict[str, DataFrame]:
     """History tables by kind: 'identifier', 'name', 'address' or 'activity'."""
     return {kind: read_table(spark, folder, f"{kind}_entries") for kind in kinds}
 
 
-def read_companies(spark: SparkSession, folder: str) -> DataFrame:
-    """The companies stored in slot A."""
-    return stored_companies(read_table(spark, folder, "companies_a"))
+class Stored:
+    """The companies and the cache that a report is about.
+
+    They are the live slot of ``target`` with the cache published beside it. The target defaults to
+    the folder itself if a refresh has published there; otherwise the folder's export of slot A and
+    of the cache is read.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, target: Location = None):
+        self._export = partial(read_table, spark, folder)
+        if not target and FileTarget(spark, folder).meta_rows():
+            target = folder
+        self._live = open_target(spark, target).read_active_snapshot() if target else None
+
+    def companies(self) -> DataFrame:
+        slot = self._live.companies if self._live else self._export(SLOT_TABLES["A"])
+        return stored_companies(slot)
 
+    def cache(self) -> DataFrame:
+        return self._live.cache if self._live else self._export(CACHE_TABLE)
 
-def read_search_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """``ico``, ``search_text`` and ``n_fields`` of the companies stored in slot A."""
-    companies = spread(read_companies(spark, folder))
-    return build_search_text(companies).select("ico", "search_text", "n_fields")
+    def search_texts(self) -> DataFrame:
+        """Each company's ``ico``, ``search_text`` and ``n_fields``."""
+        return build_search_text(spread(self.companies())).select("ico", "search_text", "n_fields")
 
 
 def tagged_register(spark: SparkSession, folder: str, country: str) -> DataFrame:
@@ -52,7 +74,9 @@ def output_store(spark: SparkSession, output: str | None) -> TableStore:
     return TableStore(spark, output_or_scratch(spark, output))
 
 
-def adopted_target(spark: SparkSession, folder: str, output: str | None, *names: str) -> FileTarget:
+def adopted_target(
+    spark: SparkSession, folder: str, output: str | None, *names: str, standby_rows: bool = True
+) -> FileTarget:
     """The target at ``output``, which on first use starts as a copy of the named tables."""
     target = FileTarget(spark, output_or_scratch(spark, output))
-    return target.adopt({name: read_table(spark, folder, name) for name in names})
+    return target.adopt({name: read_table(spark, folder, name) for name in names}, standby_rows)

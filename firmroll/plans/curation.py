@@ -7,45 +7,58 @@ from firmroll.operators import curation, tagging
 from firmroll.operators.dictionary import DEFAULT_COUNTRY, Dictionary
 from firmroll.operators.set_cover import greedy_cover
 from firmroll.operators.skew import spread
-from firmroll.plans.common import read_companies, read_search_texts
+from firmroll.plans.common import Location, Stored
 from firmroll.sources.dictionaries import load_dictionary
 from firmroll.sources.tables import read_table
 
 
-def keyword_drift(spark: SparkSession, folder: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
+def keyword_drift(
+    spark: SparkSession, folder: str, country: str = DEFAULT_COUNTRY, target: Location = None
+) -> DataFrame:
     """How far each segment's cached labels have drifted from what today's dictionary gives."""
-    cache = read_table(spark, folder, "company_cache")
+    stored = Stored(spark, folder, target)
     dictionary = load_dictionary(spark, folder, country)
-    return curation.drift(read_search_texts(spark, folder), cache, dictionary)
+    return curation.drift(stored.search_texts(), stored.cache(), dictionary)
 
 
 def dictionary_change_impact(
-    spark: SparkSession, folder: str, country: str = DEFAULT_COUNTRY, draft: str = "sk_next"
+    spark: SparkSession,
+    folder: str,
+    country: str = DEFAULT_COUNTRY,
+    draft: str = "sk_next",
+    target: Location = None,
 ) -> DataFrame:
     """The companies that a draft dictionary would label differently."""
     old, new = (load_dictionary(spark, folder, name) for name in (country, draft))
-    return curation.change_impact(read_search_texts(spark, folder), old, new)
+    return curation.change_impact(Stored(spark, folder, target).search_texts(), old, new)
 
 
 def dictionary_coverage(
-    spark: SparkSession, folder: str, country: str = DEFAULT_COUNTRY
+    spark: SparkSession, folder: str, country: str = DEFAULT_COUNTRY, target: Location = None
 ) -> DataFrame:
     """The share of each sector's companies that get a label, to show where terms are missing."""
-    texts = tagging.build_search_text(spread(read_companies(spark, folder)))
+    texts = tagging.build_search_text(spread(Stored(spark, folder, target).companies()))
     return curation.coverage(texts, load_dictionary(spark, folder, country))
 
 
-def term_usage(spark: SparkSession, folder: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
+def term_usage(
+    spark: SparkSession, folder: str, country: str = DEFAULT_COUNTRY, target: Location = None
+) -> DataFrame:
     """Shows unused terms, terms that only match inside words, and terms that decide a label."""
-    return curation.usage(read_search_texts(spark, folder), load_dictionary(spark, folder, country))
+    stored = Stored(spark, folder, target)
+    return curation.usage(stored.search_texts(), load_dictionary(spark, folder, country))
 
 
 def term_candidates(
-    spark: SparkSession, folder: str, country: str = DEFAULT_COUNTRY, count: int = 20
+    spark: SparkSession,
+    folder: str,
+    country: str = DEFAULT_COUNTRY,
+    count: int = 20,
+    target: Location = None,
 ) -> DataFrame:
     """Suggested new terms: uncovered words that are typical of each segment's companies."""
     dictionary = load_dictionary(spark, folder, country)
-    return curation.candidates(read_search_texts(spark, folder), dictionary, count)
+    return curation.candidates(Stored(spark, folder, target).search_texts(), dictionary, count)
 
 
 def unmatched_activities(
@@ -57,20 +70,26 @@ def unmatched_activities(
 
 
 def core_terms(
-    spark: SparkSession, folder: str, country: str = DEFAULT_COUNTRY, count: int = 20
+    spark: SparkSession,
+    folder: str,
+    country: str = DEFAULT_COUNTRY,
+    count: int = 20,
+    target: Location = None,
 ) -> DataFrame:
     """The terms that, one after another, reach the most companies not yet reached."""
     dictionary = load_dictionary(spark, folder, country)
-    found = dictionary.find(read_search_texts(spark, folder), "search_text")
+    found = dictionary.find(Stored(spark, folder, target).search_texts(), "search_text")
     return greedy_cover(found, "found", count).withColumnRenamed("item", "term")
 
 
-def large_dictionary_keywords(spark: SparkSession, folder: str) -> DataFrame:
+def large_dictionary_keywords(
+    spark: SparkSession, folder: str, target: Location = None
+) -> DataFrame:
     """Tag companies with activity codes, by a dictionary made from the register's vocabulary."""
     organizations = read_table(spark, folder, "organizations")
     entries = spread(read_table(spark, folder, "activity_entries"))
     dictionary = Dictionary.of(curation.derive_terms(organizations, entries))
-    scored = tagging.count_rule_hits(read_search_texts(spark, folder), dictionary)
+    scored = tagging.count_rule_hits(Stored(spark, folder, target).search_texts(), dictionary)
     ranked = scored.withColumn("ranked", tagging.rank_labels(tagging.min_hits_filter("scores")))
     return ranked.select(
         "ico",

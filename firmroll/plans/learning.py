@@ -13,7 +13,7 @@ from firmroll.operators.keyed import require_fields
 from firmroll.operators.profiles import current_entries
 from firmroll.operators.skew import spread
 from firmroll.operators.synonyms import propose_synonyms
-from firmroll.plans.common import output_store, read_search_texts
+from firmroll.plans.common import Location, Stored, output_store
 from firmroll.sources.dictionaries import load_dictionary
 from firmroll.sources.scratch import materialize
 from firmroll.sources.store import TableStore
@@ -53,13 +53,17 @@ def sector_prediction(spark: SparkSession, folder: str, output: str | None = Non
 
 
 def segment_prediction(
-    spark: SparkSession, folder: str, country: str = DEFAULT_COUNTRY, output: str | None = None
+    spark: SparkSession,
+    folder: str,
+    country: str = DEFAULT_COUNTRY,
+    output: str | None = None,
+    target: Location = None,
 ) -> DataFrame:
     """Propose a segment for the companies that the dictionary leaves untagged.
 
     Tagged companies with an ico ending in 0 or 5 are predicted too, to show how good the model is.
     """
-    texts = require_fields(read_search_texts(spark, folder), "search_text")
+    texts = require_fields(Stored(spark, folder, target).search_texts(), "search_text")
     scored = tagging.count_rule_hits(texts, load_dictionary(spark, folder, country))
     companies = materialize(
         scored.select(

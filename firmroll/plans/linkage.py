@@ -13,7 +13,7 @@ from firmroll.operators.profiles import ACTIVITY_SEPARATOR
 from firmroll.operators.segments import with_usable_contacts
 from firmroll.operators.set_similarity import similar_groups, similar_sets
 from firmroll.operators.skew import spread
-from firmroll.plans.common import read_companies, tagged_register
+from firmroll.plans.common import Location, Stored, tagged_register
 from firmroll.sources.scratch import materialize
 from firmroll.sources.tables import read_table
 
@@ -30,10 +30,10 @@ def client_company_matches(
     return clients.best_prospects(profiles, tagged_register(spark, folder, country), count)
 
 
-def client_register_links(spark: SparkSession, folder: str) -> DataFrame:
+def client_register_links(spark: SparkSession, folder: str, target: Location = None) -> DataFrame:
     """The stored company behind each client's hand-typed company name."""
     profiles = read_table(spark, folder, "client_profiles")
-    return clients.link_to_register(profiles, read_companies(spark, folder))
+    return clients.link_to_register(profiles, Stored(spark, folder, target).companies())
 
 
 def organization_lineages(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,9 +48,9 @@ def organization_lineages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def contact_groups(spark: SparkSession, folder: str) -> DataFrame:
+def contact_groups(spark: SparkSession, folder: str, target: Location = None) -> DataFrame:
     """Companies tied by a shared email or phone, so that one owner is approached only once."""
-    cache = with_usable_contacts(read_table(spark, folder, "company_cache"))
+    cache = with_usable_contacts(Stored(spark, folder, target).cache())
     # An email holds '@' and a phone only digits, so the two kinds cannot be confused.
     contacts = cache.selectExpr("ico AS node", "explode(array(email, phone)) AS token")
     return linked_groups(contacts).selectExpr(
@@ -58,9 +58,12 @@ def contact_groups(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def lookalike_names(spark: SparkSession, folder: str, threshold: float = 0.8) -> DataFrame:
+def lookalike_names(
+    spark: SparkSession, folder: str, threshold: float = 0.8, target: Location = None
+) -> DataFrame:
     """Companies with nearly the same name, which may be double registrations or imitations."""
-    names = spread(read_companies(spark, folder)).withColumn("name", fold_text("business_name"))
+    stored = Stored(spark, folder, target)
+    names = spread(stored.companies()).withColumn("name", fold_text("business_name"))
     sets = names.select(F.col("ico").alias("id"), trigrams(F.col("name")).alias("tokens"))
     return similar_sets(sets, threshold).selectExpr("id_a AS ico_a", "id_b AS ico_b", "similarity")
 

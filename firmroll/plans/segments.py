@@ -10,13 +10,14 @@ from firmroll.operators.dictionary import DEFAULT_COUNTRY
 from firmroll.operators.profiles import ACTIVITY_SEPARATOR
 from firmroll.operators.propagation import propagate_labels
 from firmroll.operators.skew import spread
-from firmroll.plans.common import output_store, read_companies, tagged_register
-from firmroll.sources.tables import read_table
+from firmroll.plans.common import Location, Stored, tagged_register
+from firmroll.sources.exports import replace_export
+from firmroll.sources.scratch import output_or_scratch
 
 
-def segment_sizes(spark: SparkSession, folder: str) -> DataFrame:
+def segment_sizes(spark: SparkSession, folder: str, target: Location = None) -> DataFrame:
     """The size of each segment, and how many of its companies can be contacted."""
-    return segments.sizes(read_table(spark, folder, "company_cache"))
+    return segments.sizes(Stored(spark, folder, target).cache())
 
 
 def segment_geography(
@@ -26,9 +27,9 @@ def segment_geography(
     return segments.geography(tagged_register(spark, folder, country))
 
 
-def segment_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
+def segment_cooccurrence(spark: SparkSession, folder: str, target: Location = None) -> DataFrame:
     """Segments that occur together, which points to related trades or overlapping rules."""
-    return segments.cooccurrence(read_table(spark, folder, "company_cache"))
+    return segments.cooccurrence(Stored(spark, folder, target).cache())
 
 
 def sector_top_segments(
@@ -39,24 +40,30 @@ def sector_top_segments(
 
 
 def segment_contact_export(
-    spark: SparkSession, folder: str, output: str | None = None
+    spark: SparkSession, folder: str, output: str | None = None, target: Location = None
 ) -> DataFrame:
-    """Export the reachable companies, one folder per segment, in place of any earlier export."""
-    cache = read_table(spark, folder, "company_cache")
-    lists = segments.contact_lists(read_companies(spark, folder), cache)
+    """Export the reachable companies, one folder per segment, in place of any earlier export.
+
+    The lists are plain Parquet under ``OUTPUT/contact_lists``.
+    """
+    stored = Stored(spark, folder, target)
+    cache = stored.cache()
+    lists = segments.contact_lists(stored.companies(), cache)
     # A cached label can be any text. One that is no safe folder name is filed under its hash.
     label = F.col("label")
     segment = F.when(label.rlike(r"\A[a-z0-9_]{1,100}\z"), label).otherwise(F.sha1(label))
-    filed = lists.withColumn("segment", segment).hint("rebalance", "segment")
-    return output_store(spark, output).save("contact_lists", filed, partition_by=["segment"])
+    filed = lists.withColumn("segment", segment)
+    exported = replace_export(filed, output_or_scratch(spark, output), "contact_lists", "segment")
+    return exported.drop("segment")
 
 
-def segment_propagation(spark: SparkSession, folder: str) -> DataFrame:
+def segment_propagation(spark: SparkSession, folder: str, target: Location = None) -> DataFrame:
     """One main segment per company, spread through shared activities from those with only one."""
+    stored = Stored(spark, folder, target)
     labels = distinct_values("keywords")
-    seeds = read_table(spark, folder, "company_cache").where(F.size(labels) == 1)
+    seeds = stored.cache().where(F.size(labels) == 1)
     activities = search_fields(F.split("business_activity", ACTIVITY_SEPARATOR))
-    companies = spread(read_companies(spark, folder)).join(seeds, "ico", "left")
+    companies = spread(stored.companies()).join(seeds, "ico", "left")
     nodes = companies.select(
         F.col("ico").alias("node"), activities.alias("items"), F.get(labels, 0).alias("label")
     )

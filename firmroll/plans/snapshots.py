@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmroll import schemas
-from firmroll.operators.dictionary import DEFAULT_COUNTRY
+from firmroll.operators.dictionary import DEFAULT_COUNTRY, Dictionary
 from firmroll.operators.keyed import union_all
 from firmroll.operators.loading import latest_deliveries, stage_keywords, stored_companies
+from firmroll.operators.segments import sizes_and_use
+from firmroll.operators.skew import spread
 from firmroll.plans.common import RUN_TIME, adopted_target, output_store
 from firmroll.publishing.file_target import FileTarget
 from firmroll.publishing.incremental import catch_up
@@ -20,6 +22,7 @@ from firmroll.publishing.target import (
     STAGE_TABLE,
     TARGET_TABLES,
     Snapshot,
+    Target,
 )
 from firmroll.sources.dictionaries import load_dictionary
 from firmroll.sources.scratch import output_or_scratch
@@ -32,14 +35,12 @@ def snapshot_refresh(
     country: str = DEFAULT_COUNTRY,
     output: str | None = None,
     run_time: datetime = RUN_TIME,
+    allow_empty: bool = False,
 ) -> DataFrame:
-    """Refresh a copy of the exported slots and cache, and return what readers then see.
-
-    Only a trial run, which has no ``output``, may publish an empty load.
-    """
-    target = adopted_target(spark, folder, output, *TARGET_TABLES)
+    """Refresh a copy of the exported slots and cache, and return what readers then see."""
+    target = adopted_target(spark, folder, output, *TARGET_TABLES, standby_rows=False)
     root = target.store.root
-    refresh(spark, folder, root, country, run_time=run_time, allow_empty=output is None)
+    refresh(spark, folder, root, country, run_time=run_time, allow_empty=allow_empty)
     cached = ("keywords", "email", "phone", "created_at", "updated_at")
     served = target.read_active_snapshot().served()
     return served.select("ico", *schemas.ATTRIBUTES, *cached, "slot", "row_count", "batch_id")
@@ -52,13 +53,14 @@ def snapshot_first_load(
     output: str | None = None,
     setup_time: datetime = RUN_TIME - timedelta(days=1),
     run_time: datetime = RUN_TIME,
+    allow_empty: bool = False,
 ) -> DataFrame:
     """Set up a new target and refresh it, reporting both slots after each phase."""
     root = output_or_scratch(spark, output)
     target = FileTarget(spark, root)
     target.init_snapshot_tables(setup_time)
     after_setup = target.status().select(F.lit("setup").alias("phase"), "*")
-    refresh(spark, folder, root, country, run_time=run_time, allow_empty=output is None)
+    refresh(spark, folder, root, country, run_time=run_time, allow_empty=allow_empty)
     return after_setup.unionByName(target.status().withColumn("phase", F.lit("loaded")))
 
 
@@ -94,14 +96,13 @@ def snapshot_incremental_refresh(
     base_time: datetime = datetime(2025, 1, 1, tzinfo=UTC),
     run_time: datetime = RUN_TIME,
 ) -> DataFrame:
-    """Bring stored, tagged companies up to date with the register rows written since the last run.
+    """Bring stored, tagged companies up to date with the register files added since the last run.
 
     A new ``output`` first gets a base, built from the rows written before ``base_time``.
     """
-    register, dictionary = scan_registry(spark, folder), load_dictionary(spark, folder, country)
-    store = output_store(spark, output)
-    catch_up(store, register, dictionary, base_time, before=base_time)
-    return catch_up(store, register, dictionary, run_time)
+    dictionary = load_dictionary(spark, folder, country)
+    companies = catch_up(output_store(spark, output), folder, dictionary, run_time, base_time)
+    return companies.select("ico", *schemas.TEXT_ATTRIBUTES, "keywords", "changed_at")
 
 
 def standby_load(
@@ -113,7 +114,8 @@ def standby_load(
 ) -> DataFrame:
     """Load the feed into slot B and the keyword stage, and return both with the load's counts."""
     dictionary = load_dictionary(spark, folder, country)
-    target = adopted_target(spark, folder, output, SLOT_TABLES["B"])
+    meta_row = read_table(spark, folder, SLOT_TABLES["B"]).where("row_type = 'meta'")
+    target = FileTarget(spark, output_or_scratch(spark, output)).adopt({SLOT_TABLES["B"]: meta_row})
     companies = latest_deliveries(read_table(spark, folder, "company_feed"))
     load = load_slot(companies, dictionary, target, "B", run_time)
     loaded = target.read(SLOT_TABLES["B"]).join(target.read(STAGE_TABLE), "ico")
@@ -150,3 +152,26 @@ def live_snapshot_read(spark: SparkSession, folder: str) -> DataFrame:
     slots = {slot: read_table(spark, folder, table) for slot, table in SLOT_TABLES.items()}
     snapshot = Snapshot.of_tables(slots, read_table(spark, folder, CACHE_TABLE))
     return snapshot.served().drop("created_at", "updated_at", "row_count")
+
+
+def live_segment_report(
+    spark: SparkSession,
+    folder: str,
+    country: str = DEFAULT_COUNTRY,
+    output: str | None = None,
+    run_time: datetime = RUN_TIME,
+    allow_empty: bool = False,
+) -> DataFrame:
+    """Refresh a target, and report segment sizes and term use in its live slot before and after."""
+    dictionary = load_dictionary(spark, folder, country)
+    target = adopted_target(spark, folder, output, *TARGET_TABLES, standby_rows=False)
+    before = _live_segments(target, dictionary, "before")
+    refresh_snapshot(scan_registry(spark, folder), dictionary, target, run_time, allow_empty)
+    return before.unionByName(_live_segments(target, dictionary, "after"))
+
+
+def _live_segments(target: Target, dictionary: Dictionary, phase: str) -> DataFrame:
+    live = target.read_active_snapshot()
+    report = sizes_and_use(spread(stored_companies(live.companies)), live.cache, dictionary)
+    heading = [F.lit(phase).alias("phase"), "label", F.lit(live.slot).alias("slot")]
+    return report.select(*heading, *report.drop("label").columns)

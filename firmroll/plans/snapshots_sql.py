@@ -88,3 +88,29 @@ SELECT ico, {sql.TEXT_ATTRIBUTES}, labels AS keywords,
         THEN {_BASE_TIME} ELSE {sql.RUN_TIME} END AS changed_at
 FROM {sql.TAGGED_COMPANIES} LEFT JOIN base USING (ico)
 """
+
+LIVE_SEGMENT_REPORT = f"""
+WITH states AS (
+    SELECT 'before' AS phase, slot, ico, {sql.TEXT_ATTRIBUTES}, email, phone, keywords
+    FROM ({LIVE_SNAPSHOT_READ})
+    UNION ALL
+    SELECT 'after', slot, ico, {sql.TEXT_ATTRIBUTES}, email, phone, keywords
+    FROM ({REFRESHED_COMPANIES})),
+served AS MATERIALIZED (
+    SELECT *, {sql.distinct_values("keywords")} AS labels FROM {sql.with_search_text("states")}),
+terms AS MATERIALIZED (SELECT DISTINCT keyword, term FROM {sql.SLOVAK_TERMS}),
+hits AS MATERIALIZED (SELECT * FROM served JOIN terms ON contains(search_text, term)),
+held AS (SELECT *, unnest(labels) AS label FROM served),
+listed AS (
+    SELECT phase, label FROM held
+    UNION SELECT phase, keyword FROM terms, unnest(['before', 'after']) phases (phase))
+SELECT phase, label, if((phase = 'before') = ({LIVE_SLOT} = 'A'), 'A', 'B') AS slot,
+    count(ico) AS n_companies, count(*) FILTER (label = labels[1]) AS n_first,
+    count(*) FILTER (contains(email, '@') OR length(regexp_replace(phone, '[^0-9]', '', 'g')) >= 9)
+        AS n_reachable,
+    (SELECT count(DISTINCT ico) FROM hits WHERE phase = listed.phase AND keyword = listed.label)
+        AS n_matched,
+    (SELECT count(*) FROM terms WHERE keyword = listed.label
+        AND term NOT IN (SELECT term FROM hits WHERE phase = listed.phase)) AS n_unused_terms
+FROM listed LEFT JOIN held USING (phase, label) GROUP BY listed.phase, listed.label
+"""

@@ -11,7 +11,7 @@ from firmroll import schemas
 from firmroll.operators import loading, profiles, tagging
 from firmroll.operators.dictionary import DEFAULT_COUNTRY
 from firmroll.operators.keyed import dedupe_last, union_all
-from firmroll.plans.common import read_search_texts
+from firmroll.plans.common import Location, Stored
 from firmroll.sources.dictionaries import load_dictionary
 from firmroll.sources.tables import read_table, scan_registry
 
@@ -69,20 +69,22 @@ def organization_attributes(spark: SparkSession, folder: str) -> DataFrame:
     return joined.select("organization_id", *schemas.TEXT_ATTRIBUTES)
 
 
-def ranked_segments(spark: SparkSession, folder: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
+def ranked_segments(
+    spark: SparkSession, folder: str, country: str = DEFAULT_COUNTRY, target: Location = None
+) -> DataFrame:
     """Each stored company's passed rules in rank order, before repeated labels are removed."""
     dictionary = load_dictionary(spark, folder, country)
-    scored = tagging.count_rule_hits(read_search_texts(spark, folder), dictionary)
+    scored = tagging.count_rule_hits(Stored(spark, folder, target).search_texts(), dictionary)
     ranked = scored.withColumn("ranked", tagging.rank_labels(tagging.min_hits_filter("scores")))
     return ranked.selectExpr("ico", "ranked.keyword AS labels", "ranked.hits AS hits")
 
 
 def stored_company_keywords(
-    spark: SparkSession, folder: str, country: str = DEFAULT_COUNTRY
+    spark: SparkSession, folder: str, country: str = DEFAULT_COUNTRY, target: Location = None
 ) -> DataFrame:
     """The labels that today's dictionary gives each stored company."""
     dictionary = load_dictionary(spark, folder, country)
-    scored = tagging.count_rule_hits(read_search_texts(spark, folder), dictionary)
+    scored = tagging.count_rule_hits(Stored(spark, folder, target).search_texts(), dictionary)
     return scored.select("ico", tagging.best_labels("scores").alias("keywords"))
 
 

@@ -12,7 +12,7 @@ from firmroll import schemas
 from firmroll.operators.dictionary import DEFAULT_COUNTRY
 from firmroll.operators.loading import stored_companies
 from firmroll.plans.common import RUN_TIME, adopted_target, output_store
-from firmroll.publishing.incremental import COMPANIES_TABLE
+from firmroll.publishing.stored_register import COMPANIES
 from firmroll.publishing.target import CACHE_TABLE, SLOT_TABLES
 from firmroll.sources.dictionaries import load_dictionary
 from firmroll.sources.tables import read_table, scan_registry, stream_table
@@ -27,7 +27,8 @@ def stream_company_upsert(
     rows = stream_table(spark, folder, "company_feed")
     feed.keep_slot_current(rows, target, "A", run_time).awaitTermination()
     stored = stored_companies(target.read(SLOT_TABLES["A"]))
-    return stored.select("ico", *schemas.ATTRIBUTES, "last_seq")
+    last_seq = "last_seq" if "last_seq" in stored.columns else "bigint(NULL) AS last_seq"
+    return stored.selectExpr("ico", *schemas.ATTRIBUTES, last_seq)
 
 
 def stream_keyword_cache(
@@ -67,7 +68,7 @@ def stream_company_profiles(
     streams = {name: stream_table(spark, folder, name) for name in schemas.ENTRY_TABLES}
     register = replace(scan_registry(spark, folder), **streams)
     entries.keep_profiles_current(register, store).awaitTermination()
-    return store.current().read(COMPANIES_TABLE)
+    return store.current().read(COMPANIES.name)
 
 
 def stream_filing_sessions(
@@ -76,7 +77,7 @@ def stream_filing_sessions(
     """Bursts of activity changes as filings, so that an organization is retagged once for each."""
     store = output_store(spark, output)
     entries.track_filings(stream_table(spark, folder, "activity_entries"), store).awaitTermination()
-    return store.current().read(entries.FILINGS_TABLE)
+    return store.current().read(entries.FILINGS.name)
 
 
 def stream_rename_and_move(
@@ -88,4 +89,4 @@ def stream_rename_and_move(
     addresses = stream_table(spark, folder, "address_entries")
     organizations = read_table(spark, folder, "organizations")
     entries.flag_rename_and_move(names, addresses, organizations, store).awaitTermination()
-    return store.current().read(entries.FLAGS_TABLE)
+    return store.current().read(entries.FLAGS.name)

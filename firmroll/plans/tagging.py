@@ -16,7 +16,7 @@ from firmroll.operators.keyed import union_all
 from firmroll.operators.loading import stored_companies
 from firmroll.operators.rules import prepare_rules, scan_rules
 from firmroll.operators.skew import spread
-from firmroll.plans.common import output_store, read_search_texts, tagged_register
+from firmroll.plans.common import Location, Stored, output_store, tagged_register
 from firmroll.publishing.target import SLOT_TABLES
 from firmroll.sources.dictionaries import (
     dictionary_file,
@@ -55,22 +55,26 @@ def folded_names(spark: SparkSession, folder: str) -> DataFrame:
     return folded.withColumn("slug", folded_to_slug("folded"))
 
 
-def search_texts(spark: SparkSession, folder: str) -> DataFrame:
+def search_texts(spark: SparkSession, folder: str, target: Location = None) -> DataFrame:
     """The text in which terms are sought for each stored company."""
-    return read_search_texts(spark, folder)
+    return Stored(spark, folder, target).search_texts()
 
 
-def term_matches(spark: SparkSession, folder: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
+def term_matches(
+    spark: SparkSession, folder: str, country: str = DEFAULT_COUNTRY, target: Location = None
+) -> DataFrame:
     """Every rule's terms found in every stored company, and where each first occurs."""
     dictionary = load_dictionary(spark, folder, country)
-    matches = tagging.match_terms(read_search_texts(spark, folder), dictionary)
+    matches = tagging.match_terms(Stored(spark, folder, target).search_texts(), dictionary)
     return matches.select("ico", "rule_pos", "term", "keyword", "first_at")
 
 
-def rule_scores(spark: SparkSession, folder: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
+def rule_scores(
+    spark: SparkSession, folder: str, country: str = DEFAULT_COUNTRY, target: Location = None
+) -> DataFrame:
     """Every stored company's hits on every rule, with the rank of the rules that pass."""
     dictionary = load_dictionary(spark, folder, country)
-    scored = tagging.count_rule_hits(read_search_texts(spark, folder), dictionary)
+    scored = tagging.count_rule_hits(Stored(spark, folder, target).search_texts(), dictionary)
     columns = ("ico", "rule_pos", "keyword", "hits", "min_hits", "passed", "rule_rank")
     return tagging.score_rows(scored).select(*columns)
 

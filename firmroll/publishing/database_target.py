@@ -4,6 +4,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, fields
 from datetime import datetime
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from pyspark.sql.types import StructType
 from firmroll import schemas
 from firmroll.concurrency import run_together
 from firmroll.errors import ConfigurationError, WriteConflictError
+from firmroll.operators.loading import company_rows
 from firmroll.publishing.target import (
     CACHE_TABLE,
     SLOT_TABLES,
@@ -24,20 +26,23 @@ from firmroll.publishing.target import (
     live_slot,
     other_slot,
     refuse_live,
+    refuse_replaced,
 )
-from firmroll.sources.jdbc import Database, Transaction
-from firmroll.sources.scratch import materialize
+from firmroll.sources.jdbc import Database, Transaction, number_predicates
+from firmroll.sources.scratch import materialize, scratch_scope
 
 MAX_ATTEMPTS = 3
+UPSERT_TABLE = "company_stage"
 
 _IS_COMPANY = "row_type = 'company'"
 _IS_META = "row_type = 'meta'"
 # Standard SQL ignores trailing spaces when it compares text; keys must be equal exactly.
-_SAME_KEY = "staged.ico = cached.ico AND LENGTH(staged.ico) = LENGTH(cached.ico)"
+_SAME_KEY = "staged.ico = stored.ico AND LENGTH(staged.ico) = LENGTH(stored.ico)"
 _LAYOUT = {
     **dict.fromkeys(SLOT_TABLES.values(), schemas.SLOT),
     CACHE_TABLE: schemas.CACHE,
     STAGE_TABLE: f"{schemas.STAGE}, staged_by string",
+    UPSERT_TABLE: schemas.COMPANIES,
 }
 # The text columns that statements compare, which some databases cannot do with their long type.
 _COMPARED = ("ico", "row_type", "staged_by")
@@ -47,8 +52,8 @@ _COMPARED = ("ico", "row_type", "staged_by")
 class Dialect:
     """A database's column types by Spark type.
 
-    Without a list type, keywords are JSON text. The cache's key is declared unique only where the
-    database tells apart keys that differ in trailing spaces.
+    Without a list type, keywords are JSON text. Where the database does not tell apart texts that
+    differ in trailing spaces, the cache's key includes their length.
     """
 
     types: Mapping[str, str]
@@ -56,13 +61,27 @@ class Dialect:
     has_lists: bool
     compares_exactly: bool
 
-    def create_table(self, table: str, schema: str) -> str:
-        def sql_type(column) -> str:
-            name = column.dataType.simpleString()
-            return self.compared_text if column.name in _COMPARED else self.types.get(name, name)
+    def create_table(self, table: str, schema: str, *more: str, **rules: str) -> str:
+        """The statement for a schema, with ``rules`` for single columns and ``more`` after all."""
 
-        columns = ", ".join(f"{c.name} {sql_type(c)}" for c in StructType.fromDDL(schema))
-        return f"CREATE TABLE {table} ({columns})"
+        def declaration(column) -> str:
+            name = column.dataType.simpleString()
+            kind = self.compared_text if column.name in _COMPARED else self.types.get(name, name)
+            return f"{column.name} {kind} {rules.get(column.name, '')}".rstrip()
+
+        parts = [*map(declaration, StructType.fromDDL(schema)), *more]
+        return f"CREATE TABLE {table} ({', '.join(parts)})"
+
+    def create_cache(self, table: str) -> str:
+        """An application may insert just a key and contacts; the database fills in the rest."""
+        key = ["PRIMARY KEY (ico)"]
+        if not self.compares_exactly:
+            length = "ico_length int NOT NULL GENERATED ALWAYS AS (LENGTH(ico))"
+            key = [length, "PRIMARY KEY (ico, ico_length)"]
+        no_keywords = "{}" if self.has_lists else "[]"
+        rules = dict.fromkeys(["created_at", "updated_at"], "NOT NULL DEFAULT CURRENT_TIMESTAMP")
+        rules |= {"ico": "NOT NULL", "keywords": f"NOT NULL DEFAULT '{no_keywords}'"}
+        return self.create_table(table, schemas.CACHE, *key, **rules)
 
     def encode(self, rows: DataFrame) -> DataFrame:
         return rows if self.has_lists else rows.withColumn("keywords", F.to_json("keywords"))
@@ -101,8 +120,21 @@ def dialect_of(database: Database) -> Dialect:
     raise ConfigurationError(f"the target's URL must start with one of {', '.join(DIALECTS)}")
 
 
+def upsert_statement(slot_table: str, stage_table: str) -> str:
+    """Overwrites or inserts the staged companies, and leaves the slot's meta row alone."""
+    values = [*schemas.ATTRIBUTES, "updated_at"]
+    columns = ["row_type", "ico", *values]
+    return (
+        f"MERGE INTO {slot_table} AS stored USING {stage_table} AS staged "
+        f"ON {_SAME_KEY} AND stored.{_IS_COMPANY} "
+        f"WHEN MATCHED THEN UPDATE SET {', '.join(f'{name} = staged.{name}' for name in values)} "
+        f"WHEN NOT MATCHED THEN INSERT ({', '.join(columns)}) "
+        f"VALUES ({', '.join(f'staged.{name}' for name in columns)})"
+    )
+
+
 class DatabaseTarget(Target):
-    """Two slot tables with a meta row each, a cache table and a stage table.
+    """Two slot tables with a meta row each, a cache table, and tables to stage rows in.
 
     Spark's tasks write the rows in parallel; the database merges the stage and swaps the flags in
     one transaction. Run one refresh at a time.
@@ -117,16 +149,17 @@ class DatabaseTarget(Target):
         self._cache, self._stage = self._tables[CACHE_TABLE], self._tables[STAGE_TABLE]
 
     def create_tables(self) -> None:
-        """Create the missing tables, with an index on the key where the merge needs one."""
+        """Create the missing tables, with the indexes that the merges need."""
         with self._database.transaction(self._spark) as sql:
             for name, table in self._tables.items():
                 if sql.has_table(table):
                     continue
+                if name == CACHE_TABLE:
+                    sql.execute(self._dialect.create_cache(table))
+                    continue
                 sql.execute(self._dialect.create_table(table, _LAYOUT[name]))
-                column = "row_type" if name in SLOT_TABLES.values() else "ico"
-                is_unique = name == CACHE_TABLE and self._dialect.compares_exactly
-                index = f"{'UNIQUE ' * is_unique}INDEX {table.split('.')[-1]}_{column}"
-                sql.execute(f"CREATE {index} ON {table} ({column})")
+                key = "row_type, ico" if name in SLOT_TABLES.values() else "ico"
+                sql.execute(f"CREATE INDEX {table.split('.')[-1]}_key ON {table} ({key})")
 
     def init_snapshot_tables(self, run_time: datetime) -> None:
         self.create_tables()
@@ -158,10 +191,7 @@ class DatabaseTarget(Target):
         return rows
 
     def write_stage(self, load: Load, stage: DataFrame) -> None:
-        rows = self._dialect.encode(stage).withColumn("staged_by", F.lit(load.batch_id))
-        with self._database.transaction(self._spark) as sql:
-            sql.execute(f"DELETE FROM {self._stage}")
-        self._insert_once(self._stage, materialize(rows), "ico IS NOT NULL")
+        self._stage_keywords(stage, load.batch_id)
 
     def publish_snapshot(self, load: Load, run_time: datetime) -> None:
         with self._database.transaction(self._spark) as sql:
@@ -176,17 +206,26 @@ class DatabaseTarget(Target):
             )
             if found != (1, 1, load.company_count, load.company_count):
                 raise WriteConflictError(f"load {load.batch_id} is no longer on standby")
-            sql.execute(
-                f"DELETE FROM {self._cache} AS cached "
-                f"WHERE NOT EXISTS (SELECT * FROM {self._stage} AS staged WHERE {_SAME_KEY})"
-            )
-            sql.execute(
-                f"MERGE INTO {self._cache} AS cached USING {self._stage} AS staged ON {_SAME_KEY} "
-                "WHEN MATCHED THEN UPDATE SET keywords = staged.keywords, updated_at = ? "
-                "WHEN NOT MATCHED THEN INSERT (ico, keywords, created_at, updated_at) "
-                "VALUES (staged.ico, staged.keywords, ?, ?)",
-                *[run_time] * 3,
-            )
+            self._merge_stage(sql, run_time)
+
+    def upsert_companies(self, slot: str, companies: DataFrame, run_time: datetime) -> None:
+        self.create_tables()
+        self._fill(self._tables[UPSERT_TABLE], company_rows(companies, run_time))
+        with self._database.transaction(self._spark) as sql:
+            sql.execute(upsert_statement(self._slots[slot], self._tables[UPSERT_TABLE]))
+
+    def sync_cache(
+        self, stage: DataFrame, run_time: datetime, live: Snapshot | None = None
+    ) -> None:
+        self._stage_keywords(stage, str(uuid4()))
+        refuse_replaced(self.meta_rows(), live)
+        with self._database.transaction(self._spark) as sql:
+            self._merge_stage(sql, run_time)
+
+    def read(self, table: str) -> DataFrame:
+        """A slot or the cache as it is stored when the rows are fetched, live or not."""
+        rows = self._read(self._tables[table]).select(*StructType.fromDDL(_LAYOUT[table]).names)
+        return self._dialect.decode(rows) if table == CACHE_TABLE else rows
 
     def read_active_snapshot(self) -> Snapshot:
         """Parallel reads share no transaction, so they are repeated if a swap comes in between."""
@@ -195,15 +234,42 @@ class DatabaseTarget(Target):
             slot = live_slot(before)
             companies, cache = run_together(
                 self._spark,
-                partial(materialize, self._read(self._slots[slot]).where(_IS_COMPANY)),
-                partial(materialize, self._dialect.decode(self._read(self._cache))),
+                partial(materialize, self.read(SLOT_TABLES[slot]).where(_IS_COMPANY)),
+                partial(materialize, self.read(CACHE_TABLE)),
             )
             if self.meta_rows() == before:
                 return Snapshot(slot, before[slot][0], companies, cache)
         raise WriteConflictError("the slots kept being swapped while they were read")
 
+    def _stage_keywords(self, stage: DataFrame, batch_id: str) -> None:
+        rows = self._dialect.encode(stage).withColumn("staged_by", F.lit(batch_id))
+        self._fill(self._stage, rows)
+
+    def _fill(self, table: str, rows: DataFrame) -> None:
+        with self._database.transaction(self._spark) as sql:
+            sql.execute(f"DELETE FROM {table}")
+        with scratch_scope(self._spark):
+            self._insert_once(table, materialize(rows), "ico IS NOT NULL")
+
+    def _merge_stage(self, sql: Transaction, run_time: datetime) -> None:
+        staged = f"FROM {self._stage} AS staged WHERE"
+        now = f"CAST(? AS {self._dialect.types.get('timestamp', 'timestamp')})"
+        cache = f"{self._cache} AS stored"
+        sql.execute(f"DELETE FROM {cache} WHERE NOT EXISTS (SELECT * {staged} {_SAME_KEY})")
+        sql.execute(
+            f"UPDATE {cache} SET keywords = (SELECT keywords {staged} {_SAME_KEY}), updated_at = ?",
+            run_time,
+        )
+        sql.execute(
+            f"INSERT INTO {self._cache} (ico, keywords, created_at, updated_at) "
+            f"SELECT ico, keywords, {now}, {now} {staged} "
+            f"NOT EXISTS (SELECT * FROM {cache} WHERE {_SAME_KEY})",
+            *[run_time] * 2,
+        )
+
     def _read(self, table: str) -> DataFrame:
-        rows = self._database.read_by_digits(self._spark, table, "ico")
+        predicates = number_predicates("ico", self._database.connections)
+        rows = self._database.read(self._spark, table, predicates)
         return rows.toDF(*(name.lower() for name in rows.columns))
 
     def _set_meta(self, sql: Transaction, slot: str, values: dict, only_if: str = "TRUE") -> int:

@@ -1,7 +1,7 @@
 """A target made of Parquet tables in a folder."""
 
-from collections.abc import Mapping
-from dataclasses import asdict, replace
+from collections.abc import Callable, Mapping
+from dataclasses import asdict
 from datetime import datetime
 from functools import partial
 
@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmroll import schemas
-from firmroll.concurrency import run_together
+from firmroll.concurrency import again_on_conflict, run_together
 from firmroll.errors import SlotStateError, WriteConflictError
-from firmroll.operators.keyed import union_all
+from firmroll.operators.keyed import union_all, upsert
 from firmroll.operators.loading import company_rows, merge_cache
 from firmroll.publishing.target import (
     CACHE_TABLE,
@@ -22,12 +22,17 @@ from firmroll.publishing.target import (
     SlotMeta,
     Snapshot,
     Target,
+    is_live,
     live_slot,
     other_slot,
     read_meta_rows,
     refuse_live,
+    refuse_replaced,
 )
-from firmroll.sources.store import StoredTable, TableStore, Version
+from firmroll.sources.buckets import BucketedTable
+from firmroll.sources.store import TableStore, Version
+
+CACHE_BUCKETS = BucketedTable(CACHE_TABLE, ["ico"])
 
 _META_COLUMNS = ("is_active", "batch_id", "loaded_at", "row_count")
 _TIMES = ("loaded_at", "updated_at")
@@ -57,37 +62,44 @@ class FileTarget(Target):
     """Slots, cache and stage as the tables of one ``TableStore``.
 
     The two meta rows live in the store's version file. Swapping them and replacing the cache is
-    therefore a single commit, and finding the live slot takes no Spark job.
+    therefore a single step, and finding the live slot takes no Spark job.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.store = TableStore(spark, root)
 
-    def adopt(self, tables: Mapping[str, DataFrame]) -> "FileTarget":
+    def adopt(self, tables: Mapping[str, DataFrame], standby_rows: bool = True) -> "FileTarget":
         """Copy in exported slot tables, with their meta rows, and a cache, all given by name.
 
-        A table that the target already has is left alone.
+        A table that the target already has is left alone. Without ``standby_rows``, a slot whose
+        rows the next refresh would only clear brings nothing but its meta row.
         """
 
         def copy(version: Version) -> None:
-            def copy_table(name: str) -> None:
-                rows = tables[name]
-                if name != CACHE_TABLE:
-                    rows = rows.where("row_type = 'company'").drop(*_META_COLUMNS)
-                version.replace(name, rows)
-
-            def copy_meta(slot: str) -> None:
-                _set_meta(version, slot, *read_meta_rows({slot: tables[SLOT_TABLES[slot]]})[slot])
-
-            missing = [name for name in tables if name not in version.tables]
-            slots = [slot for slot, name in SLOT_TABLES.items() if name in missing]
-            run_together(
-                self.store.spark,
-                *(partial(copy_table, name) for name in missing),
-                *(partial(copy_meta, slot) for slot in slots),
-            )
-
-        self.store.update(copy)
+            def copy_slot(slot: str) -> None:
+                name = SLOT_TABLES[slot]
+                if standby_rows or not is_live(_get_meta(version), other_slot(slot)):
+                    rows = tables[name].where("row_type = 'company'")
+                    version.replace(name, rows.drop(*_META_COLUMNS))
+                else:
+                    version.clear(name, schemas.COMPANIES)
+
+            def copy_meta() -> None:
+                for slot, rows in (read_meta_rows(slots) if slots else {}).items():
+                    _set_meta(version, slot, *rows)
+
+            missing = {name: rows for name, rows in tables.items() if name not in version.tables}
+            slots = {slot: missing[name] for slot, name in SLOT_TABLES.items() if name in missing}
+            copies = [partial(copy_slot, slot) for slot in slots]
+            if CACHE_TABLE in missing:
+                copies.append(partial(version.replace, CACHE_TABLE, missing[CACHE_TABLE]))
+            if standby_rows:
+                copies.append(copy_meta)
+            else:
+                copy_meta()
+            run_together(self.store.spark, *copies)
+
+        self._update(copy)
         return self
 
     def init_snapshot_tables(self, run_time: datetime) -> None:
@@ -98,7 +110,7 @@ class FileTarget(Target):
                 if not _get_meta(version).get(slot):
                     _set_meta(version, slot, SlotMeta.initial(slot, run_time))
 
-        self.store.update(create_missing)
+        self._update(create_missing)
 
     def meta_rows(self) -> MetaRows:
         return _get_meta(self.store.current())
@@ -109,7 +121,7 @@ class FileTarget(Target):
             version.clear(SLOT_TABLES[slot], schemas.COMPANIES)
             _pending(version).pop(SLOT_TABLES[slot], None)
 
-        self.store.update(clear)
+        self._update(clear)
 
     def write_companies(self, load: Load, rows: DataFrame) -> DataFrame:
         return self._write_pending(load, SLOT_TABLES[load.slot], rows)
@@ -120,22 +132,8 @@ class FileTarget(Target):
     def publish_snapshot(self, load: Load, run_time: datetime) -> None:
         """The cache is read only now, so contacts edited during the load are kept.
 
-        If another writer commits during the merge, only the rows it changed are merged again.
+        If they are edited even during the merge, it is done again.
         """
-        merged_from: dict[tuple[str, ...], StoredTable] = {}
-
-        def merge_stage(version: Version) -> None:
-            stage = self.store.read(version.tables.pop(STAGE_TABLE))
-            cache = version.tables[CACHE_TABLE]
-            parts = tuple(cache.parts)
-            if parts not in merged_from:
-                version.replace(CACHE_TABLE, merge_cache(self.store.read(cache), stage, run_time))
-                merged_from[parts] = version.tables[CACHE_TABLE]
-                return
-            edited = self.store.read(replace(cache, parts=()))
-            staying = stage.join(edited, "ico", "left_semi")
-            version.tables[CACHE_TABLE] = merged_from[parts]
-            version.merge(CACHE_TABLE, ["ico"], merge_cache(edited, staying, run_time))
 
         def swap(version: Version) -> None:
             meta_rows = _get_meta(version)
@@ -143,12 +141,13 @@ class FileTarget(Target):
             expected = dict.fromkeys([SLOT_TABLES[other_slot(old)], STAGE_TABLE], load.batch_id)
             if _pending(version) != expected:
                 raise WriteConflictError(f"load {load.batch_id} is no longer on standby")
-            merge_stage(version)
+            stage = self.store.read(version.tables.pop(STAGE_TABLE))
+            version.replace(CACHE_TABLE, merge_cache(version.read(CACHE_TABLE), stage, run_time))
             _pending(version).clear()
             _set_meta(version, load.slot, SlotMeta.published(load, run_time))
             _set_meta(version, old, meta_rows[old][0].retired(run_time))
 
-        self.store.update(swap)
+        self._update(swap)
 
     def read_active_snapshot(self) -> Snapshot:
         version = self.store.current()
@@ -185,28 +184,35 @@ class FileTarget(Target):
         return slots.withColumn("cache", cache.scalar()).select(*slots.columns, "cache.*")
 
     def upsert_companies(self, slot: str, companies: DataFrame, run_time: datetime) -> None:
-        """Overwrite or insert companies, given once each, without rewriting the rest of a slot."""
-        rows = company_rows(companies, run_time)
-        self.store.update(lambda version: version.merge(SLOT_TABLES[slot], ["ico"], rows))
+        name, rows = SLOT_TABLES[slot], company_rows(companies, run_time)
 
-    def sync_cache(self, stage: DataFrame, run_time: datetime) -> None:
-        """Give the cache exactly the staged keys and keywords, without swapping slots."""
+        def rewrite(version: Version) -> None:
+            version.replace(name, upsert(version.read(name), rows, ["ico"]))
 
+        self._update(rewrite)
+
+    def sync_cache(
+        self, stage: DataFrame, run_time: datetime, live: Snapshot | None = None
+    ) -> None:
         def synchronize(version: Version) -> None:
+            refuse_replaced(_get_meta(version), live)
             version.replace(CACHE_TABLE, merge_cache(version.read(CACHE_TABLE), stage, run_time))
 
-        self.store.update(synchronize)
+        self._update(synchronize)
 
     def edit_contacts(self, edits: DataFrame) -> None:
         """Set ``email`` and ``phone`` of cached companies, given once each, at any time."""
         contacts = edits.select("ico", "email", "phone")
 
-        def edit(version: Version) -> None:
-            cache = version.read(CACHE_TABLE, keys=contacts.select("ico"))
+        def edit(cache: DataFrame) -> DataFrame:
             edited = cache.drop("email", "phone").join(contacts, "ico").select(*cache.columns)
-            version.merge(CACHE_TABLE, ["ico"], edited)
+            return upsert(cache, edited, ["ico"])
+
+        self._update(lambda version: CACHE_BUCKETS.rewrite(version, contacts, edit))
 
-        self.store.update(edit)
+    def _update(self, change: Callable[[Version], None]) -> Version:
+        """People and streams write to a target too, so a step may have to be taken again."""
+        return again_on_conflict(self.store.update, change)
 
     def _write_pending(self, load: Load, name: str, rows: DataFrame) -> DataFrame:
         table = self.store.write(rows)
@@ -216,4 +222,4 @@ class FileTarget(Target):
             version.tables[name] = table
             _pending(version)[name] = load.batch_id
 
-        return self.store.update(attach).read(name)
+        return self._update(attach).read(name)

@@ -1,90 +1,34 @@
-"""Keeping stored companies current from rows added to the register, without a full refresh.
+"""Keeping stored, tagged companies current from deliveries of register rows.
 
-Beside the companies, the store keeps the register rows that can affect them: active organizations
-and current entries. A delivery is appended to those. The numbers claimed by the organizations in it
-are then consolidated anew, by the same operators as in a full refresh, and only companies that
-differ are tagged and written.
+A delivery is merged into the stored register. The numbers that it may affect are then consolidated
+anew, by the same operators as in a full refresh, and only companies that differ are tagged and
+written. New rows are recognized by their delivery or their file and never by their time, so late,
+undated and future-dated rows count like any other.
 
-Rows can only be added. If earlier rows are corrected, or the activity codes or the dictionary
-change, start a new store.
+If the activity codes or the dictionary change, start a new store.
 """
 
-from collections.abc import Mapping
 from dataclasses import replace
-from datetime import UTC, datetime, timedelta
-from functools import partial
+from datetime import datetime
 from operator import methodcaller
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmroll import schemas
-from firmroll.concurrency import run_together
-from firmroll.operators import profiles
+from firmroll.errors import SourceError
 from firmroll.operators.dictionary import Dictionary
 from firmroll.operators.keyed import union_all
-from firmroll.operators.skew import lookup
+from firmroll.operators.profiles import current_companies
 from firmroll.operators.tagging import tag_rows
+from firmroll.publishing import stored_register
+from firmroll.publishing.stored_register import COMPANIES, TABLES
 from firmroll.register import Register
-from firmroll.sources.scratch import Scratch
+from firmroll.sources.scratch import materialize, scratch_scope
 from firmroll.sources.store import TableStore, Version
+from firmroll.sources.tables import list_files, read_files, scan_registry
 
-COMPANIES_TABLE = "companies"
-PROFILE_COLUMNS = ("ico", "organization_id", *schemas.TEXT_ATTRIBUTES)
-
-_GROWING_TABLES = ("organizations", *schemas.ENTRY_TABLES)
-
-
-def receive(version: Version, additions: Mapping[str, DataFrame]) -> DataFrame:
-    """Append rows to the stored register tables, and return the organizations they belong to."""
-    appends = (partial(version.append, name, rows) for name, rows in additions.items())
-    stored = run_together(version.store.spark, *appends)
-    return union_all(
-        rows.withColumnRenamed("id", "organization_id").select("organization_id") for rows in stored
-    )
-
-
-def reconsolidate(
-    state: Register, touched: DataFrame, scratch: Scratch
-) -> tuple[DataFrame, DataFrame]:
-    """The companies whose number a touched organization claims, and such numbers left unowned.
-
-    Every other claimant of those numbers takes part, since a number may pass to one of them. The
-    keys are written down, so that Spark knows when they are few enough to filter the scans with.
-    """
-    owner = ["organization_id"]
-    identifiers = profiles.format_identifiers(state.identifier_entries)
-    their_entries = lookup(identifiers, touched.distinct(), owner, "left_semi")
-    numbers = scratch.materialize(their_entries.select("ico").distinct())
-    claims = scratch.materialize(lookup(identifiers, numbers, ["ico"], "left_semi"))
-    claimants = claims.select(*owner).distinct()
-    involved = state.narrow(
-        organizations=lambda rows: rows.join(claimants.toDF("id"), "id", "left_semi"),
-        entries=lambda rows: lookup(rows, claimants, owner, "left_semi"),
-    )
-    companies = profiles.companies_of(replace(involved, identifier_entries=claims))
-    companies = scratch.materialize(companies.select(*PROFILE_COLUMNS))
-    return companies, claims.select("ico").distinct().join(companies, "ico", "left_anti")
-
-
-def _apply(version: Version, additions: Register, dictionary: Dictionary, now: datetime) -> None:
-    """``changed_at`` moves only when a company's name, activities, sector or address does."""
-    content = ["ico", *schemas.TEXT_ATTRIBUTES]
-
-    def stamped(companies: DataFrame) -> DataFrame:
-        return tag_rows(companies.select(*content), dictionary).withColumn("changed_at", F.lit(now))
-
-    current = profiles.current_state(additions)
-    touched = receive(version, {name: getattr(current, name) for name in _GROWING_TABLES})
-    state = replace(current, **{name: version.read(name) for name in _GROWING_TABLES})
-    if COMPANIES_TABLE not in version.tables:
-        version.replace(COMPANIES_TABLE, stamped(profiles.companies_of(state)))
-        return
-    with Scratch(version.store.spark) as scratch:
-        companies, unowned = reconsolidate(state, touched, scratch)
-        stored = version.read(COMPANIES_TABLE, keys=companies.select("ico"))
-        changed = companies.select(*content).subtract(stored.select(*content))
-        version.merge(COMPANIES_TABLE, ["ico"], stamped(changed), deletes=unowned)
+FILES_TABLE = "received_files"
 
 
 def apply_delivery(
@@ -106,39 +50,108 @@ def apply_delivery(
             _apply(version, additions, dictionary, run_time)
             applied.append(delivery_id)
 
-    return store.update(apply_once).read(COMPANIES_TABLE)
+    return store.update(apply_once).read(COMPANIES.name)
+
+
+def merge_changes(
+    store: TableStore, changes: Register, dictionary: Dictionary, run_time: datetime
+) -> DataFrame:
+    """Merge rows that close, correct or add to the stored register, and return what that changes.
+
+    An organization with any identifier or activity in ``changes`` must bring all its rows of that
+    table. The result has each company that is 'added', 'changed' or 'removed', with its new values
+    or, if removed, its old ones. Merging the same rows again changes nothing.
+    """
+    before = store.current().read(COMPANIES.name)
+    merged = store.update(lambda version: _apply(version, changes, dictionary, run_time, True))
+    values = [name for name in before.columns if name not in ("ico", "changed_at")]
+    old = before.select("ico", F.struct(*values).alias("old"))
+    new = merged.read(COMPANIES.name).select("ico", F.struct(*values).alias("new"))
+    change = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("changed")
+    differing = old.join(new, "ico", "full").where("NOT old <=> new")
+    row = F.coalesce("new", "old").alias("row")
+    labelled = differing.select("ico", change.alias("change"), row)
+    return labelled.select("ico", "change", "row.*")
 
 
 def catch_up(
     store: TableStore,
-    register: Register,
+    folder: str,
     dictionary: Dictionary,
     run_time: datetime,
-    before: datetime | None = None,
+    base_time: datetime | None = None,
 ) -> DataFrame:
-    """Add the rows of a whole register that were written since the last call, by ``updated_at``.
+    """Add every file that has come to the register's tables since the last call.
 
-    The first call also takes rows without a time. ``before`` leaves later rows for the next call.
-    A call that finds no later row changes nothing.
+    With a ``base_time``, a new store first gets the state of that time, from the undated and
+    earlier rows, so that ``changed_at`` tells what has changed since; the other rows follow at
+    once. A file that was received and has since been altered or removed raises ``SourceError``.
     """
-    end = before or _just_after_last_write(register) or run_time
-
-    def apply_new_rows(version: Version) -> None:
-        written = F.col("updated_at")
-        is_new = written.isNull() | (written < F.lit(end))
-        if "received_before" in version.notes:
-            start = datetime.fromisoformat(version.notes["received_before"])
-            if end <= start:
-                return
-            is_new = (written >= F.lit(start)) & (written < F.lit(end))
-        new_rows = methodcaller("where", is_new)
-        _apply(version, register.narrow(new_rows, new_rows), dictionary, run_time)
-        version.notes["received_before"] = end.isoformat()
-
-    return store.update(apply_new_rows).read(COMPANIES_TABLE)
-
-
-def _just_after_last_write(register: Register) -> datetime | None:
-    times = union_all(getattr(register, name).select("updated_at") for name in _GROWING_TABLES)
-    last = times.agg(F.max("updated_at")).toArrow()[0][0].as_py()
-    return last and last.astimezone(UTC) + timedelta(microseconds=1)
+    register = scan_registry(store.spark, folder)
+    files = union_all(
+        list_files(getattr(register, name)).withColumn("name", F.lit(name)) for name in TABLES
+    )
+
+    def in_files(listed: DataFrame, condition: Column) -> Register:
+        paths = dict(listed.groupBy("name").agg(F.collect_list("path")).collect())
+        tables = {name: read_files(store.spark, name, paths.get(name, [])) for name in TABLES}
+        return replace(register, **tables).narrow(*[methodcaller("where", condition)] * 2)
+
+    def store_base(version: Version) -> None:
+        if base_time and FILES_TABLE not in version.tables:
+            _apply(version, in_files(files, ~_written_since(base_time)), dictionary, base_time)
+            version.replace(FILES_TABLE, files)
+            version.notes["owed_since"] = base_time.isoformat()
+
+    def add_new_files(version: Version) -> None:
+        version.create(FILES_TABLE, files.schema)
+        received = version.read(FILES_TABLE)
+        if gone := received.subtract(files).first():
+            raise SourceError(f"{gone.path} has changed since it was received; start a new store")
+        new, owed_since = files.subtract(received), version.notes.pop("owed_since", None)
+        if not owed_since and new.isEmpty():
+            return
+        additions = in_files(new, F.lit(True))
+        if owed_since:
+            owed = in_files(received, _written_since(datetime.fromisoformat(owed_since)))
+            both = {name: getattr(additions, name).union(getattr(owed, name)) for name in TABLES}
+            additions = replace(register, **both)
+        _apply(version, additions, dictionary, run_time)
+        version.replace(FILES_TABLE, files)
+
+    store.update(store_base)
+    return store.update(add_new_files).read(COMPANIES.name)
+
+
+def _written_since(time: datetime) -> Column:
+    return (F.col("updated_at") >= F.lit(time)).eqNullSafe(True)
+
+
+def _apply(
+    version: Version, rows: Register, dictionary: Dictionary, now: datetime, restated: bool = False
+) -> None:
+    """``changed_at`` moves only when a company's name, activities, sector or address does."""
+    columns = stored_register.PROFILE_COLUMNS
+    with scratch_scope(version.store.spark):
+        delivery = {name: getattr(rows, name) for name in TABLES}
+        numbers = stored_register.receive(version, delivery, restated)
+        if COMPANIES.name not in version.tables:
+            companies = current_companies(stored_register.whole_register(version, rows))
+            stamped = companies.select(*columns, F.lit(now).alias("changed_at"))
+            COMPANIES.replace(version, tag_rows(stamped, dictionary))
+            return
+        numbers = materialize(numbers.distinct())
+        companies = stored_register.reconsolidate(version, rows, numbers)
+        content = F.struct(*schemas.TEXT_ATTRIBUTES)
+        earlier = COMPANIES.read(version, numbers).select(
+            "ico", content.alias("content"), F.col("organization_id").alias("owner"), "changed_at"
+        )
+        is_same = content.eqNullSafe(F.col("content"))
+        changed_at = F.when(is_same, F.col("changed_at")).otherwise(F.lit(now))
+        differing = materialize(
+            companies.join(earlier, "ico", "full")
+            .where(~is_same | F.expr("NOT organization_id <=> owner"))
+            .select(*columns, changed_at.alias("changed_at"))
+        )
+        owned = tag_rows(differing.where("organization_id IS NOT NULL"), dictionary)
+        stored_register.replace_companies(version, differing.select("ico"), owned)

@@ -7,23 +7,26 @@ nothing but the stored target to carry on.
 import logging
 from dataclasses import replace
 from datetime import UTC, datetime
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from firmroll import schemas
+from firmroll.concurrency import run_together
 from firmroll.errors import ConfigurationError, EmptyLoadError
 from firmroll.operators.dictionary import DEFAULT_COUNTRY, Dictionary
-from firmroll.operators.loading import company_rows, load_counts, stage_keywords
-from firmroll.operators.profiles import current_companies
+from firmroll.operators.loading import company_rows, load_counts, stage_keywords, stored_companies
+from firmroll.operators.profiles import current_companies, current_state
 from firmroll.operators.skew import spread
 from firmroll.operators.tagging import tag_rows
 from firmroll.publishing.database_target import DatabaseTarget
 from firmroll.publishing.file_target import FileTarget
 from firmroll.publishing.target import Load, Target, live_slot, other_slot
 from firmroll.register import Register
-from firmroll.sources.dictionaries import load_dictionary
+from firmroll.sources.dictionaries import FILE_PATTERN, load_dictionary
 from firmroll.sources.jdbc import Database, scan_database
+from firmroll.sources.scratch import materialize, scratch_scope
 from firmroll.sources.store import TableStore
 from firmroll.sources.tables import scan_registry
 
@@ -60,9 +63,16 @@ def load_standby(
     register: Register, dictionary: Dictionary, target: Target, run_time: datetime
 ) -> Load:
     """The first stage: fill the standby slot from the register. Readers notice nothing."""
+    with scratch_scope(register.organizations.sparkSession):
+        return _load_standby(current_companies(register), dictionary, target, run_time)
+
+
+def _load_standby(
+    companies: DataFrame, dictionary: Dictionary, target: Target, run_time: datetime
+) -> Load:
     target.init_snapshot_tables(run_time)
     standby = other_slot(live_slot(target.meta_rows()))
-    return load_slot(current_companies(register), dictionary, target, standby, run_time)
+    return load_slot(companies, dictionary, target, standby, run_time)
 
 
 def publish(target: Target, load: Load, run_time: datetime, allow_empty: bool = False) -> None:
@@ -91,9 +101,14 @@ def refresh_snapshot(
 
 
 def open_register(spark: SparkSession, source: str | Database) -> Register:
-    """The register in a database, in the folder of an import or in a folder of Parquet tables."""
+    """The register in a database, in the folder of an import or in a folder of Parquet tables.
+
+    A database is read once: its active organizations and current entries land in shared storage.
+    """
     if isinstance(source, Database):
-        return scan_database(spark, source)
+        tables = current_state(scan_database(spark, source)).tables()
+        landed = run_together(spark, *(partial(materialize, rows) for rows in tables.values()))
+        return Register(**dict(zip(tables, landed)))
     imported = TableStore(spark, source).current()
     if imported.tables:
         return Register(**{name: imported.read(name) for name in schemas.REGISTER})
@@ -117,14 +132,44 @@ def refresh(
     dictionaries: str | None = None,
     run_time: datetime | None = None,
     allow_empty: bool = False,
+    pattern: str = FILE_PATTERN,
 ) -> Load:
     """The whole job, between any two of folders and databases.
 
     The dictionary is the file at ``dictionary_path``, or else the country's from the folder
-    ``dictionaries``, which defaults to a source folder. It is checked before anything is written.
+    ``dictionaries``, which defaults to a source folder and whose files are named by ``pattern``.
+    It is checked before anything is written to the target.
     """
-    destination = open_target(spark, target)
+    destination, run_time = open_target(spark, target), run_time or datetime.now(UTC)
     folder = dictionaries or (source if isinstance(source, str) else None)
-    dictionary = load_dictionary(spark, folder, country, dictionary_path)
-    register = open_register(spark, source)
-    return refresh_snapshot(register, dictionary, destination, run_time, allow_empty)
+    with scratch_scope(spark):
+        dictionary, companies = run_together(
+            spark,
+            partial(load_dictionary, spark, folder, country, dictionary_path, pattern),
+            lambda: current_companies(open_register(spark, source)),
+        )
+        load = _load_standby(companies, dictionary, destination, run_time)
+    publish(destination, load, run_time, allow_empty)
+    destination.clear_snapshot(other_slot(load.slot))
+    return load
+
+
+def roll_out_dictionary(
+    spark: SparkSession,
+    target: str | Database | None,
+    dictionaries: str,
+    pattern: str = FILE_PATTERN,
+    country: str = DEFAULT_COUNTRY,
+    run_time: datetime | None = None,
+) -> None:
+    """Tag the live companies with a revised dictionary, without reading the register.
+
+    The cache gets exactly their keys and keeps their contacts; neither slot changes. An unusable
+    dictionary and unclear slot flags are refused before anything is written.
+    """
+    destination = open_target(spark, target)
+    with scratch_scope(spark):
+        dictionary = load_dictionary(spark, dictionaries, country, pattern=pattern)
+        live = destination.read_active_snapshot()
+        stage = stage_keywords(tag_rows(spread(stored_companies(live.companies)), dictionary))
+        destination.sync_cache(stage, run_time or datetime.now(UTC), live)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmroll import schemas
-from firmroll.errors import SlotStateError
+from firmroll.errors import SlotStateError, WriteConflictError
 from firmroll.operators.keyed import union_all
 from firmroll.operators.loading import stored_companies
 
@@ -136,8 +136,14 @@ class Snapshot:
         )
 
 
+def refuse_replaced(meta_rows: MetaRows, live: Snapshot | None) -> None:
+    """Raise ``WriteConflictError`` if a refresh has been published since ``live`` was read."""
+    if live and list(meta_rows.get(live.slot, ())) != [live.meta]:
+        raise WriteConflictError(f"batch {live.meta.batch_id} is no longer live")
+
+
 class Target(ABC):
-    """A place to publish to. Only ``publish_snapshot`` changes what readers see."""
+    """A place to publish to. Of a refresh, only ``publish_snapshot`` changes what readers see."""
 
     @abstractmethod
     def init_snapshot_tables(self, run_time: datetime) -> None:
@@ -169,3 +175,16 @@ class Target(ABC):
     @abstractmethod
     def read_active_snapshot(self) -> Snapshot:
         """The live companies and their cache, both from the same publication."""
+
+    @abstractmethod
+    def upsert_companies(self, slot: str, companies: DataFrame, run_time: datetime) -> None:
+        """Overwrite or insert companies, given once each. Nothing else in the target changes."""
+
+    @abstractmethod
+    def sync_cache(
+        self, stage: DataFrame, run_time: datetime, live: Snapshot | None = None
+    ) -> None:
+        """In one step, give the cache exactly the staged keys and keywords. No slot changes.
+
+        If the stage was made from ``live``, that snapshot must not have been replaced since.
+        """

@@ -5,6 +5,7 @@ from pyspark.sql import SparkSession
 MAX_GROUP_ROWS = "spark.firmroll.maxGroupRows"
 MAX_DICTIONARY_BYTES = "spark.firmroll.maxDictionaryBytes"
 MAX_BATCH_BYTES = "spark.firmroll.maxBatchBytes"
+STATE_BUCKETS = "spark.firmroll.stateBuckets"
 ACTIVITY_COLLATION = "spark.firmroll.activityCollation"
 
 # Settings that cannot be changed in a running session. Recording the Python call site of every
@@ -51,6 +52,11 @@ def max_batch_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_BATCH_BYTES, str(256 * 1024**3)))
 
 
+def state_buckets(spark: SparkSession) -> int:
+    """Into how many buckets a state table is divided; a change rewrites only those it touches."""
+    return int(spark.conf.get(STATE_BUCKETS, "16"))
+
+
 def activity_collation(spark: SparkSession) -> str | None:
     """The collation, such as 'sk', that orders a company's activities; None for code points."""
     return spark.conf.get(ACTIVITY_COLLATION, None)

@@ -25,9 +25,22 @@ class Files:
             return []
         return [entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder))]
 
-    def size(self, path: str) -> int:
-        """The bytes stored in a file or under a folder."""
-        return self._fs.getContentSummary(self._path(path)).getLength()
+    def parquet_columns(self, uri: str) -> list[str]:
+        """The columns in a Parquet file's footer. Spark's own reader would start a job for them."""
+        jvm = self._context._jvm
+        parquet = jvm.org.apache.parquet.hadoop
+        file = parquet.util.HadoopInputFile.fromPath(self._path(jvm.java.net.URI(uri)), self._conf)
+        options = jvm.org.apache.parquet.HadoopReadOptions.builder(self._conf).build()
+        reader = parquet.ParquetFileReader.open(file, options)
+        try:
+            return [field.getName() for field in reader.getFileMetaData().getSchema().getFields()]
+        finally:
+            reader.close()
+
+    def move(self, source: str, destination: str) -> None:
+        """Give a file or folder a path that is not taken."""
+        self._fs.mkdirs(self._path(destination).getParent())
+        self._rename_without_replacing(self._path(source), self._path(destination))
 
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))

@@ -1,6 +1,6 @@
 """Relational databases: parallel reads and writes through Spark, and short transactions."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
@@ -13,16 +13,39 @@ from firmroll import schemas
 from firmroll.errors import ConfigurationError
 from firmroll.register import Register
 
-# The column whose range divides each register table among tasks. The organization would be a poor
-# choice for the histories, since one of them can own a large share of the rows.
-SPLIT_COLUMNS = {
-    "organizations": "id",
-    "identifier_entries": "ipo",
-    "name_entries": "entry_id",
-    "address_entries": "entry_id",
-    "activity_entries": "effective_from",
-    "activity_codes": "id",
+# The numbers whose hash divides each register table among tasks. The organization alone would be a
+# poor choice for the histories, since one of them can own a large share of the rows.
+SPLIT_VALUES = {
+    "organizations": ["id"],
+    "identifier_entries": ["organization_id", "ipo"],
+    "name_entries": ["entry_id"],
+    "address_entries": ["entry_id"],
+    "activity_entries": ["organization_id", "LENGTH(description)"],
+    "activity_codes": ["id"],
 }
+# A prime, and its golden section, which scatters values that follow each other at any stride.
+_HASH_MODULUS, _HASH_MULTIPLIER = 10_007, 6_185
+
+
+def hash_predicates(values: Sequence[str], parts: int) -> list[str]:
+    """Conditions of which every row meets one, evenly however its numbers are distributed."""
+    hashed = "0"
+    for value in values:
+        term = f"ABS(MOD(COALESCE({value}, 0), {_HASH_MODULUS}))"
+        hashed = f"MOD(({hashed} + {term}) * {_HASH_MULTIPLIER}, {_HASH_MODULUS})"
+    return _ranges(hashed, [part * _HASH_MODULUS // parts for part in range(1, parts)])
+
+
+def number_predicates(column: str, parts: int) -> list[str]:
+    """The same for a text column of company numbers, by their last three digits."""
+    digits = f"SUBSTR(COALESCE({column}, '') || '00000000', 6, 3)"
+    return _ranges(digits, [f"'{part * 1000 // parts:03}'" for part in range(1, parts)])
+
+
+def _ranges(value: str, cuts: Sequence[object]) -> list[str]:
+    lower = ["1 = 1", *(f"{value} >= {cut}" for cut in cuts)]
+    upper = [*(f"{value} < {cut}" for cut in cuts), "1 = 1"]
+    return [f"{low} AND {high}" for low, high in zip(lower, upper)]
 
 
 def _value(result, position: int) -> object:
@@ -124,24 +147,9 @@ class Database:
         finally:
             connection.close()
 
-    def read_by_range(self, spark: SparkSession, table: str, column: str) -> DataFrame:
-        """Read a table in equal ranges of a number or date column. Nulls join the first range."""
-        with self.transaction(spark) as sql:
-            [(lowest, highest)] = sql.fetch(f"SELECT MIN({column}), MAX({column}) FROM {table}")
-        options = self._options()
-        if lowest is not None:
-            options |= {"partitionColumn": column, "numPartitions": str(self.connections)}
-            options |= {"lowerBound": str(lowest), "upperBound": str(highest)}
-        return spark.read.jdbc(self.url, table, properties=options)
-
-    def read_by_digits(self, spark: SparkSession, table: str, column: str) -> DataFrame:
-        """Read a table in ranges of a text column that usually starts with digits."""
-        cuts = [f"'{part * 1000 // self.connections:03}'" for part in range(1, self.connections)]
-        lower = [f"{column} IS NOT NULL", *(f"{column} >= {cut}" for cut in cuts)]
-        upper = [*(f"{column} < {cut}" for cut in cuts), f"{column} IS NOT NULL"]
-        ranges = [f"{low} AND {high}" for low, high in zip(lower, upper)]
-        ranges[0] += f" OR {column} IS NULL"
-        return spark.read.jdbc(self.url, table, predicates=ranges, properties=self._options())
+    def read(self, spark: SparkSession, table: str, predicates: list[str]) -> DataFrame:
+        """Read a table with one task for each condition."""
+        return spark.read.jdbc(self.url, table, predicates=predicates, properties=self._options())
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Insert rows in batches, with one transaction per task."""
@@ -156,7 +164,8 @@ def scan_database(spark: SparkSession, database: Database) -> Register:
     """Read the six register tables with their declared schemas; filters run in the database."""
 
     def read(name: str) -> DataFrame:
-        rows = database.read_by_range(spark, database.table(name), SPLIT_COLUMNS[name])
+        predicates = hash_predicates(SPLIT_VALUES[name], database.connections)
+        rows = database.read(spark, database.table(name), predicates)
         declared = StructType.fromDDL(schemas.REGISTER[name])
         return rows.select([F.col(c.name).cast(c.dataType).alias(c.name) for c in declared])
 

@@ -4,6 +4,7 @@ A written table survives the loss of any executor, cuts the lineage of iterative
 planner its true size.
 """
 
+import os
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -16,18 +17,24 @@ from firmroll.sources.files import Files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 WAREHOUSE_DIR = "spark.sql.warehouse.dir"
+LOCAL_SCRATCH = "FIRMROLL_LOCAL_SCRATCH"
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The checkpoint folder, or else the warehouse if every executor can reach it."""
+    """The checkpoint folder, or else the warehouse if every executor can reach it.
+
+    In local mode the environment may name a folder to use in place of the warehouse.
+    """
     folder = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
     warehouse = spark.conf.get(WAREHOUSE_DIR)
-    if spark.sparkContext.master.partition("[")[0] == "local" or not warehouse.startswith("file:"):
-        return warehouse
-    raise ConfigurationError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
+    if spark.sparkContext.master.partition("[")[0] == "local":
+        return os.environ.get(LOCAL_SCRATCH, warehouse)
+    if warehouse.startswith("file:"):
+        raise ConfigurationError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
+    return warehouse
 
 
 class Scratch:
@@ -66,9 +73,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[Scratch]:
             _scope.reset(outer)
 
 
+def current_scratch(spark: SparkSession) -> Scratch:
+    """The folder of the enclosing scratch scope, or else a new one."""
+    return _scope.get() or Scratch(spark)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, into a table that lasts for the scratch scope or else the application."""
-    return (_scope.get() or Scratch(rows.sparkSession)).materialize(rows)
+    return current_scratch(rows.sparkSession).materialize(rows)
 
 
 @contextmanager

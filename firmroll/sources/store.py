@@ -1,48 +1,40 @@
-"""Parquet tables that change together.
-
-Plain Parquet has no transactions, so outputs follow a small folder convention::
+"""A version pointer that makes several ordinary Parquet writes visible together.
 
     ROOT/data/<time>-<id>/   rows written by Spark, never changed afterwards
-    ROOT/versions/<n>.json   which data folders make up each table
+    ROOT/versions/<n>.json   the folders in which each table lies
 
-A change becomes visible, for all its tables at once, when the next version file appears. A job
-that stops earlier has changed nothing, and a reader keeps the version that it opened. Nothing is
-deleted here: ``superseded_folders`` lists what a retention job may remove.
+A job that stops before its version file appears has changed nothing, and a reader keeps the version
+that it opened. Reading a table is a plain scan of its folders. Nothing is deleted here:
+``superseded_folders`` lists what a retention job may remove.
 """
 
 import json
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass
 from datetime import UTC, datetime, timedelta
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from firmroll.errors import SourceError, WriteConflictError
-from firmroll.operators.keyed import dedupe_last, union_all, upsert
-from firmroll.operators.skew import lookup
 from firmroll.sources.files import Files
 from firmroll.sources.tables import empty_table
 
-MAX_COMMIT_ATTEMPTS = 5
-# A table's recent writes are folded together beyond this many folders, and into its older rows once
-# they reach this share of those. That limits the cost of reading and of writing alike.
-MAX_RECENT_FOLDERS = 8
-MAX_RECENT_SHARE = 0.1
-
 _SORTABLE_TIME = "%Y%m%dT%H%M%S%f"
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """Where a table's rows lie: ``parts``, overlaid with ``changes`` by ``key``, oldest first."""
+    """A table's schema and folders: one if it was written whole, else one or None per bucket."""
 
     schema: dict
-    parts: Sequence[str] = ()
-    changes: Sequence[str] = ()
-    key: Sequence[str] = ()
+    folders: Sequence[str | None] = ()
+
+    @staticmethod
+    def of(schema: StructType | str, folders: Sequence[str | None] = ()) -> "StoredTable":
+        fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        return StoredTable(fields.toNullable().jsonValue(), folders)
 
 
 class TableStore:
@@ -51,127 +43,81 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._files = Files(spark, root)
-        self._latest = 0
+        self.files = Files(spark, root)
 
     def current(self) -> "Version":
         """The newest version. An unused root has version 0, without tables."""
         # Versions are numbered without gaps, so a search finds the last without listing them all.
-        number, step = self._latest, 1
+        number, step = 0, 1
         while step:
-            if self._files.exists(self._version_file(number + step)):
+            if self.files.exists(self._version_file(number + step)):
                 number, step = number + step, step * 2
             else:
                 step //= 2
-        self._latest = number
-        stored = json.loads(self._files.read_text(self._version_file(number))) if number else {}
+        stored = json.loads(self.files.read_text(self._version_file(number))) if number else {}
         tables = {name: StoredTable(**table) for name, table in stored.get("tables", {}).items()}
         return Version(self, number, tables, stored.get("notes", {}))
 
     def update(self, change: Callable[["Version"], object]) -> "Version":
-        """Let ``change`` edit the newest version, and commit the result if it differs.
+        """Let ``change`` edit the newest version, and point to the result if it differs.
 
-        If another writer commits first, ``change`` runs again on that writer's version.
+        Raises ``WriteConflictError`` if another writer has moved the pointer in the meantime.
         """
-        for _ in range(MAX_COMMIT_ATTEMPTS):
-            version = self.current()
-            before = version.to_json()
-            change(version)
-            if version.to_json() == before:
-                return version
+        version = self.current()
+        before = version.to_json()
+        change(version)
+        if version.to_json() != before:
             version.number += 1
-            if self._files.create_once(self._version_file(version.number), version.to_json()):
-                return version
-        raise WriteConflictError(f"other writers keep changing {self.root}")
+            if not self.files.create_once(self._version_file(version.number), version.to_json()):
+                raise WriteConflictError(f"another writer has changed {self.root}")
+        return version
 
     def create(self, name: str, schema: StructType | str) -> None:
-        """Make sure that a table exists and has these columns."""
+        """Add a table, empty, if it is missing."""
         self.update(lambda version: version.create(name, schema))
 
-    def save(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace one table whole and return it as stored."""
-        table = self.write(rows, partition_by)
+        table = self.write(rows)
         return self.update(lambda version: version.tables.update({name: table})).read(name)
 
-    def write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> StoredTable:
-        """Write rows to a new data folder, which no reader sees until a version names it.
-
-        Partition columns only name subfolders and are not part of the table.
-        """
-        folder = f"{datetime.now(UTC):{_SORTABLE_TIME}}-{uuid4().hex}"
-        rows.write.partitionBy(*partition_by).parquet(self.data_path(folder))
-        schema = StructType([field for field in rows.schema if field.name not in partition_by])
-        return StoredTable(schema.toNullable().jsonValue(), [folder])
+    def write(self, rows: DataFrame) -> StoredTable:
+        """Write rows to a new folder, which no reader sees until a version names it."""
+        folder = self.new_folder()
+        rows.write.parquet(self.data_path(folder))
+        return StoredTable.of(rows.schema, [folder])
 
-    def read(self, table: StoredTable, keys: DataFrame | None = None) -> DataFrame:
-        """A table's rows, with its changes applied.
-
-        ``keys`` holds values of some key columns, and selects the rows that have them. That happens
-        first, so fetching a few rows scans the table without shuffling it.
-        """
+    def read(self, table: StoredTable) -> DataFrame:
         schema = StructType.fromJson(table.schema)
-        rows = self._scan(table.parts, schema, keys)
-        if not table.changes:
-            return rows
-        changes = self._changes(table, keys)
-        merged = upsert(rows.withColumn("_deleted", F.lit(False)), changes, table.key)
-        return merged.where("NOT _deleted").select(*schema.names)
-
-    def compact(self, table: StoredTable) -> StoredTable:
-        """The same rows in fewer folders, if merges or appends have left too many."""
-        older = table.parts if table.changes else table.parts[:1]
-        recent = table.changes or table.parts[1:]
-        if len(recent) <= MAX_RECENT_FOLDERS:
-            return table
-        if self._size(recent) >= MAX_RECENT_SHARE * self._size(older):
-            return self.write(self.read(table))
-        if table.changes:
-            return replace(table, changes=self.write(self._changes(table)).parts)
-        folded = self.write(self.read(replace(table, parts=recent)))
-        return replace(table, parts=[*older, *folded.parts])
+        paths = [self.data_path(folder) for folder in table.folders if folder]
+        if not paths:
+            return empty_table(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def new_folder(self) -> str:
+        return f"{datetime.now(UTC):{_SORTABLE_TIME}}-{uuid4().hex}"
 
     def data_path(self, folder: str) -> str:
         return f"{self.root}/data/{folder}"
 
     def superseded_folders(self, min_age: timedelta = timedelta(days=7)) -> list[str]:
-        """Data folders that the newest version does not use, and that no writer will still commit.
+        """Data folders that the newest version does not use, and that no writer will still name.
 
         ``min_age`` must exceed the longest job. Readers of an earlier version may still need them.
         """
         cutoff = f"{datetime.now(UTC) - min_age:{_SORTABLE_TIME}}"
-        old = {folder for folder in self._files.names(f"{self.root}/data") if folder < cutoff}
         tables = self.current().tables.values()
-        in_use = {folder for table in tables for folder in (*table.parts, *table.changes)}
-        return [self.data_path(folder) for folder in sorted(old - in_use)]
+        in_use = {folder for table in tables for folder in table.folders if folder}
+        partly_used = {folder.partition("/")[0] for folder in in_use} - in_use
+        old = {folder for folder in self.files.names(f"{self.root}/data") if folder < cutoff}
+        for folder in old & partly_used:
+            names = self.files.names(self.data_path(folder))
+            old |= {f"{folder}/{name}" for name in names if not name.startswith("_")}
+        return [self.data_path(folder) for folder in sorted(old - partly_used - in_use)]
 
     def _version_file(self, number: int) -> str:
         return f"{self.root}/versions/{number}.json"
 
-    def _size(self, folders: Sequence[str]) -> int:
-        return sum(self._files.size(self.data_path(folder)) for folder in folders)
-
-    def _scan(
-        self, folders: Sequence[str], schema: StructType, keys: DataFrame | None
-    ) -> DataFrame:
-        if not folders:
-            return empty_table(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
-        rows = reader.parquet(*map(self.data_path, folders))
-        if keys is None:
-            return rows
-        return lookup(rows, keys, keys.columns, "left_semi").select(*schema.names)
-
-    def _changes(self, table: StoredTable, keys: DataFrame | None = None) -> DataFrame:
-        """The last change to each key."""
-        schema = StructType.fromJson(table.schema).add("_deleted", "boolean")
-        if len(table.changes) == 1:
-            return self._scan(table.changes, schema, keys)
-        numbered = union_all(
-            self._scan([folder], schema, keys).withColumn("_change", F.lit(number))
-            for number, folder in enumerate(table.changes)
-        )
-        return dedupe_last(numbered, table.key, "_change").drop("_change")
-
 
 @dataclass
 class Version:
@@ -182,60 +128,21 @@ class Version:
     tables: dict[str, StoredTable]
     notes: dict
 
-    def read(self, name: str, keys: DataFrame | None = None) -> DataFrame:
-        """A table, or only its rows with the given values of some key columns."""
+    def read(self, name: str) -> DataFrame:
         if name not in self.tables:
             raise SourceError(f"table {name} not found in {self.store.root}")
-        return self.store.read(self.tables[name], keys)
-
-    def folder(self, name: str) -> str:
-        """Where other tools find a table that was written in one piece, such as an export."""
-        table = self.tables[name]
-        if len(table.parts) != 1 or table.changes:
-            raise SourceError(f"table {name} does not lie in a single folder")
-        return self.store.data_path(table.parts[0])
+        return self.store.read(self.tables[name])
 
     def create(self, name: str, schema: StructType | str) -> None:
-        """Add the table, empty, if it is missing. If it lacks columns, add those, as nulls."""
-        wanted = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        table = self.tables.get(name, StoredTable(StructType().jsonValue()))
-        present = StructType.fromJson(table.schema)
-        fields = [*present, *(field for field in wanted if field.name not in present.names)]
-        self.tables[name] = replace(table, schema=StructType(fields).toNullable().jsonValue())
+        """Add the table, empty, if it is missing."""
+        self.tables.setdefault(name, StoredTable.of(schema))
 
     def clear(self, name: str, schema: StructType | str) -> None:
-        """Make the table empty."""
-        self.tables.pop(name, None)
-        self.create(name, schema)
+        self.tables[name] = StoredTable.of(schema)
 
     def replace(self, name: str, rows: DataFrame) -> None:
         self.tables[name] = self.store.write(rows)
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table that takes no keyed changes, and return them as stored."""
-        added = self.store.write(rows)
-        earlier = self.tables[name].parts if name in self.tables else ()
-        self.tables[name] = self.store.compact(replace(added, parts=[*earlier, *added.parts]))
-        return self.store.read(added)
-
-    def merge(
-        self, name: str, key: Sequence[str], upserts: DataFrame, deletes: DataFrame | None = None
-    ) -> None:
-        """Insert or overwrite whole rows and delete keys, writing only those rows.
-
-        A key may occur once in the two inputs together. Columns that ``upserts`` lacks become null.
-        """
-        self.create(name, upserts.schema)
-        table = self.tables[name]
-        if not table.parts:
-            self.tables[name] = replace(table, parts=self.store.write(upserts).parts)
-            return
-        changes = upserts.withColumn("_deleted", F.lit(False))
-        if deletes is not None:
-            changes = union_all([changes, deletes.select(*key, F.lit(True).alias("_deleted"))])
-        folders = [*table.changes, *self.store.write(changes).parts]
-        self.tables[name] = self.store.compact(replace(table, changes=folders, key=key))
-
     def to_json(self) -> str:
         tables = {name: asdict(table) for name, table in self.tables.items()}
         return json.dumps({"tables": tables, "notes": self.notes}, sort_keys=True)

@@ -1,5 +1,8 @@
 """Parquet tables that lie side by side in one folder, read with their declared schemas."""
 
+from collections.abc import Sequence
+from urllib.parse import unquote
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,20 +12,49 @@ from firmroll import schemas
 from firmroll.errors import SourceError
 from firmroll.register import Register
 from firmroll.session import max_batch_bytes
+from firmroll.sources.files import Files
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``NAME.parquet``, which may be one file or a folder of files."""
     try:
-        return spark.read.schema(schemas.TABLES[name]).parquet(f"{folder}/{name}.parquet")
+        return read_files(spark, name, [f"{folder}/{name}.parquet"])
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         raise SourceError(f"table {name} not found in {folder}") from error
 
 
+def read_files(spark: SparkSession, name: str, paths: Sequence[str]) -> DataFrame:
+    """Read some files of a table, and raise ``SourceError`` if the first or last lacks a column.
+
+    Spark would read a missing column as null, which in the register means active or current.
+    """
+    if not paths:
+        return empty_table(spark, schemas.TABLES[name])
+    rows = spark.read.schema(schemas.TABLES[name]).parquet(*paths)
+    uris = sorted(rows.inputFiles())
+    for uri in {*uris[:1], *uris[-1:]}:
+        present = {column.lower() for column in Files(spark, uri).parquet_columns(uri)}
+        if missing := [column for column in rows.columns if column not in present]:
+            raise SourceError(f"table {name} lacks the columns {', '.join(missing)} in {uri}")
+    return rows
+
+
+def list_files(rows: DataFrame) -> DataFrame:
+    """The ``path``, ``length`` and ``modificationTime`` of the files that a scan reads."""
+    spark, paths = rows.sparkSession, [unquote(uri) for uri in rows.inputFiles()]
+    if not paths:
+        return empty_table(spark, "path string, length bigint, modificationTime timestamp")
+    listed = spark.read.format("binaryFile").load(paths)
+    return listed.select("path", "length", "modificationTime")
+
+
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``NAME.parquet`` as a stream in which every new file is a delivery of rows."""
+    if Files(spark, folder).exists(f"{folder}/{name}.parquet"):
+        # The files that are there already must have all columns.
+        read_table(spark, folder, name)
     reader = spark.readStream.schema(schemas.TABLES[name])
     # The stream reader takes a plain path for a folder; as a pattern it also accepts one file.
     pattern = f"{folder}/{{{name}.parquet}}"

@@ -1,6 +1,5 @@
 """Jobs on the streams of entries added to the register. No row is dropped for being late."""
 
-from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -12,15 +11,17 @@ from firmroll.operators import profiles
 from firmroll.operators.intervals import merge_intervals
 from firmroll.operators.keyed import union_all
 from firmroll.operators.skew import lookup
-from firmroll.publishing.incremental import COMPANIES_TABLE, PROFILE_COLUMNS, receive, reconsolidate
+from firmroll.publishing import stored_register
+from firmroll.publishing.stored_register import COMPANIES, PROFILE_COLUMNS
 from firmroll.register import Register
-from firmroll.sources.scratch import Scratch
+from firmroll.sources.buckets import BucketedTable
+from firmroll.sources.scratch import materialize
 from firmroll.sources.store import TableStore, Version
 from firmroll.streaming.sink import write_batches
 
-FILINGS_TABLE = "filings"
-CHANGES_TABLE = "changes"
-FLAGS_TABLE = "renamed_and_moved"
+FILINGS = BucketedTable("filings", ["organization_id"])
+CHANGES = BucketedTable("changes", ["organization_id"])
+FLAGS = BucketedTable("renamed_and_moved", ["organization_id"])
 
 _MICROSECOND = timedelta(microseconds=1)
 
@@ -32,22 +33,23 @@ def keep_profiles_current(
 
     The streams form one query, so a micro-batch changes the profiles for all four at once.
     """
-    current = profiles.current_state(register)
-    histories = current.histories()
+    histories = profiles.current_state(register).histories()
     entries = union_all(rows.select(F.struct("*").alias(name)) for name, rows in histories.items())
 
-    def maintain(version: Version, batch: DataFrame, scratch: Scratch) -> None:
+    def maintain(version: Version, batch: DataFrame) -> None:
         is_first = not any(name in version.tables for name in histories)
         added = {name: batch.where(F.isnotnull(name)).select(f"{name}.*") for name in histories}
-        touched = receive(version, added)
-        state = replace(current, **{name: version.read(name) for name in histories})
+        numbers = stored_register.receive(version, added)
         if is_first:
-            version.replace(COMPANIES_TABLE, profiles.companies_of(state).select(*PROFILE_COLUMNS))
+            whole = stored_register.whole_register(version, register)
+            COMPANIES.replace(version, profiles.current_companies(whole).select(*PROFILE_COLUMNS))
         else:
-            version.merge(COMPANIES_TABLE, ["ico"], *reconsolidate(state, touched, scratch))
+            numbers = materialize(numbers.distinct())
+            companies = stored_register.reconsolidate(version, register, numbers)
+            stored_register.replace_companies(version, numbers, companies)
 
-    store.create(COMPANIES_TABLE, schemas.PROFILES)
-    return write_batches(entries, store, COMPANIES_TABLE, maintain, interval=interval)
+    store.create(COMPANIES.name, schemas.PROFILES)
+    return write_batches(entries, store, COMPANIES.name, maintain, interval=interval)
 
 
 def track_filings(
@@ -60,17 +62,17 @@ def track_filings(
 
     A late entry may extend a filing of any age or unite two. Spark's session windows allow that
     only by writing out all sessions in every batch, so the filings are kept in the store instead.
-    Each batch is merged with the stored filings near it, and only those are written again.
+    Each batch is merged with the stored filings near it, in the buckets of its organizations.
     """
     owner, counts = ["organization_id"], ["n_entries", "n_current"]
     key = [*owner, "first_at"]
 
-    def merge(version: Version, entries: DataFrame, scratch: Scratch) -> None:
+    def merge(version: Version, entries: DataFrame) -> None:
         reach = entries.groupBy(*owner).agg(
             (F.min("first_at") - max_pause).alias("earliest"),
             (F.max("last_at") + max_pause).alias("latest"),
         )
-        stored = lookup(version.read(FILINGS_TABLE, keys=reach.select(*owner)), reach, owner)
+        stored = lookup(FILINGS.read(version, reach), reach, owner)
         near = stored.where("last_at >= earliest AND first_at <= latest")
         spans = union_all([entries, near]).withColumns(
             {"first": F.unix_micros("first_at"), "last": F.unix_micros("last_at")}
@@ -81,8 +83,9 @@ def track_filings(
             F.timestamp_micros("last").alias("last_at"),
             *counts,
         )
-        filings = scratch.materialize(filings)
-        version.merge(FILINGS_TABLE, key, filings, deletes=near.join(filings, key, "left_anti"))
+        FILINGS.rewrite(
+            version, entries, lambda stored: stored.join(near, key, "left_anti").union(filings)
+        )
 
     entries = activity_entries.dropna(subset=[*owner, "updated_at"]).selectExpr(
         *owner,
@@ -91,8 +94,8 @@ def track_filings(
         "1L AS n_entries",
         "bigint(effective_to IS NULL) AS n_current",
     )
-    store.create(FILINGS_TABLE, schemas.FILINGS)
-    return write_batches(entries, store, FILINGS_TABLE, merge, interval=interval)
+    store.create(FILINGS.name, schemas.FILINGS)
+    return write_batches(entries, store, FILINGS.name, merge, interval=interval)
 
 
 def flag_rename_and_move(
@@ -112,21 +115,22 @@ def flag_rename_and_move(
     owner = ["organization_id"]
     established = organizations.selectExpr("id AS organization_id", "established_on")
 
-    def record(version: Version, entries: DataFrame, _) -> None:
-        earlier = version.read(CHANGES_TABLE, keys=entries.select(*owner).distinct())
+    def record(version: Version, entries: DataFrame) -> None:
         changes = lookup(entries, established, owner).where("effective_from > established_on")
-        new = version.append(CHANGES_TABLE, changes.select(*earlier.columns))
+        new = materialize(changes.select(*owner, "kind", "entry_id", "updated_at", "name"))
+        earlier = CHANGES.read(version, new)
+        CHANGES.append(version, new)
         with_new_name = _close_pairs(new, new.unionByName(earlier), max_apart)
         with_earlier_name = _close_pairs(earlier, new, max_apart)
-        version.append(FLAGS_TABLE, with_new_name.unionByName(with_earlier_name))
+        FLAGS.append(version, materialize(with_new_name.unionByName(with_earlier_name)))
 
     placement = [*owner, "entry_id", "effective_from", "updated_at"]
     names = name_entries.selectExpr(*placement, "'name' AS kind", "name")
     addresses = address_entries.selectExpr(*placement, "'address' AS kind")
-    store.create(CHANGES_TABLE, schemas.CHANGES)
-    store.create(FLAGS_TABLE, schemas.FLAGS)
+    store.create(CHANGES.name, schemas.CHANGES)
+    store.create(FLAGS.name, schemas.FLAGS)
     entries = union_all([names, addresses]).dropna(subset=placement)
-    return write_batches(entries, store, FLAGS_TABLE, record, interval=interval)
+    return write_batches(entries, store, FLAGS.name, record, interval=interval)
 
 
 def _close_pairs(renamings: DataFrame, moves: DataFrame, max_apart: timedelta) -> DataFrame:

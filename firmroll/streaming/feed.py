@@ -16,12 +16,14 @@ from firmroll import schemas
 from firmroll.functions.lists import distinct_values
 from firmroll.operators import loading
 from firmroll.operators.dictionary import Dictionary
-from firmroll.operators.keyed import all_filled, require_fields, union_all
+from firmroll.operators.keyed import all_filled, require_fields, union_all, upsert
 from firmroll.operators.tagging import tag_rows
-from firmroll.publishing.file_target import FileTarget
+from firmroll.publishing.file_target import CACHE_BUCKETS, FileTarget
 from firmroll.publishing.target import CACHE_TABLE, SLOT_TABLES
+from firmroll.sources.buckets import BucketedTable
+from firmroll.sources.scratch import materialize
 from firmroll.sources.store import TableStore, Version
-from firmroll.streaming.sink import upsert_into, write_batches
+from firmroll.streaming.sink import write_batches
 
 PROGRESS_TABLE = "load_progress"
 TRENDS_TABLE = "segment_trends"
@@ -35,15 +37,15 @@ def keep_slot_current(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Upsert each company's row with the highest ``seq`` so far, which is kept as ``last_seq``."""
+    table = BucketedTable(SLOT_TABLES[slot], ["ico"])
 
-    def upsert(version: Version, latest: DataFrame, _) -> None:
+    def write(version: Version, latest: DataFrame) -> None:
         now = run_time or datetime.now(UTC)
-        rows = loading.company_rows(latest, now, F.col("seq").alias("last_seq"))
-        version.merge(SLOT_TABLES[slot], ["ico"], rows)
+        table.upsert(version, loading.company_rows(latest, now, F.col("seq").alias("last_seq")))
 
-    target.store.create(SLOT_TABLES[slot], f"{schemas.COMPANIES}, last_seq bigint")
+    target.store.create(table.name, f"{schemas.COMPANIES}, last_seq bigint")
     latest = loading.latest_deliveries(feed)
-    return write_batches(latest, target.store, SLOT_TABLES[slot], upsert, "update", interval)
+    return write_batches(latest, target.store, table.name, write, "update", interval)
 
 
 def keep_keywords_current(
@@ -55,11 +57,14 @@ def keep_keywords_current(
 ) -> StreamingQuery:
     """Tag each company's latest row and merge it into the cache. Contacts stay; nothing is lost."""
 
-    def merge(version: Version, latest: DataFrame, _) -> None:
-        stage = loading.stage_keywords(tag_rows(latest, dictionary))
-        cached = version.read(CACHE_TABLE, keys=latest.select("ico"))
-        rows = loading.merge_cache(cached, stage, run_time or datetime.now(UTC))
-        version.merge(CACHE_TABLE, ["ico"], rows)
+    def merge(version: Version, latest: DataFrame) -> None:
+        stage = materialize(loading.stage_keywords(tag_rows(latest, dictionary)))
+        now = run_time or datetime.now(UTC)
+
+        def change(cache: DataFrame) -> DataFrame:
+            return upsert(cache, loading.merge_cache(cache, stage, now), ["ico"])
+
+        CACHE_BUCKETS.rewrite(version, stage, change)
 
     target.store.create(CACHE_TABLE, schemas.CACHE)
     latest = loading.latest_deliveries(feed)
@@ -100,8 +105,8 @@ def track_progress(
         .withColumn("n_repeats", F.expr("n_delivered - n_accepted - n_skipped"))
     )
     store.create(PROGRESS_TABLE, hours.schema)
-    upsert = upsert_into(PROGRESS_TABLE, "hour_start")
-    return write_batches(hours, store, PROGRESS_TABLE, upsert, "update", interval)
+    table = BucketedTable(PROGRESS_TABLE, ["hour_start"])
+    return write_batches(hours, store, PROGRESS_TABLE, table.upsert, "update", interval)
 
 
 def track_trends(feed: DataFrame, store: TableStore, interval: str | None = None) -> StreamingQuery:
@@ -116,5 +121,5 @@ def track_trends(feed: DataFrame, store: TableStore, interval: str | None = None
         .agg(F.count("*").alias("n_companies"))
     )
     store.create(TRENDS_TABLE, weeks.schema)
-    upsert = upsert_into(TRENDS_TABLE, "window_start", "label")
-    return write_batches(weeks, store, TRENDS_TABLE, upsert, "update", interval)
+    table = BucketedTable(TRENDS_TABLE, ["window_start", "label"])
+    return write_batches(weeks, store, TRENDS_TABLE, table.upsert, "update", interval)

@@ -5,17 +5,20 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from firmroll.sources.scratch import Scratch
+from firmroll.concurrency import again_on_conflict
+from firmroll.errors import ConfigurationError
+from firmroll.sources.scratch import materialize, scratch_scope
 from firmroll.sources.store import TableStore, Version
 
-ApplyBatch = Callable[[Version, DataFrame, Scratch], None]
+# While it runs a batch, Spark keeps here the id that a query has had since its checkpoint was new.
+QUERY_ID = "sql.streaming.queryId"
 
 
 def write_batches(
     stream: DataFrame,
     store: TableStore,
     job: str,
-    apply: ApplyBatch,
+    apply: Callable[[Version, DataFrame], None],
     output_mode: str = "append",
     interval: str | None = None,
 ) -> StreamingQuery:
@@ -23,21 +26,29 @@ def write_batches(
 
     Without an ``interval``, such as '5 minutes', it handles what has arrived and stops. Started
     again under the same ``job`` name, it resumes from its checkpoint beside the tables. A batch's
-    number is committed with its changes, so one that Spark replays after a stop is skipped.
+    number is stored with its changes, so one that Spark replays after a stop is skipped. Numbers
+    mean nothing under another checkpoint, so a job that has lost its own fails. Whatever a batch
+    materializes is removed when it ends.
     """
 
     def handle(batch: DataFrame, number: int) -> None:
-        with Scratch(store.spark) as scratch:
+        query = store.spark.sparkContext.getLocalProperty(QUERY_ID)
+        with scratch_scope(store.spark):
             # Even a skipped batch is computed, and only once, because that also saves its state.
-            rows = scratch.materialize(batch)
+            rows = materialize(batch)
 
             def apply_once(version: Version) -> None:
+                if version.notes.setdefault("queries", {}).setdefault(job, query) != query:
+                    raise ConfigurationError(
+                        f"{job} in {store.root} was written under another checkpoint; "
+                        "restore that checkpoint or use a new output"
+                    )
                 finished = version.notes.setdefault("batches", {})
                 if number > finished.get(job, -1):
-                    apply(version, rows, scratch)
+                    apply(version, rows)
                     finished[job] = number
 
-            store.update(apply_once)
+            again_on_conflict(store.update, apply_once)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
@@ -47,8 +58,3 @@ def write_batches(
         .foreachBatch(handle)
         .start()
     )
-
-
-def upsert_into(table: str, *key: str) -> ApplyBatch:
-    """Apply a batch by overwriting or inserting its rows."""
-    return lambda version, rows, _: version.merge(table, key, rows)

@@ -4,20 +4,23 @@ from uuid import uuid4
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from firmroll.session import build_session
+from firmroll.session import STATE_BUCKETS, build_session
 from firmroll.sources.jdbc import Database
+from firmroll.sources.scratch import Scratch
 from tests.awkward import awkward_tables
-from tests.support import sample_folder, write_tables
+from tests.support import explained, sample_folder, write_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
         # As on a cluster, a failed task is tried again.
         "spark.master": "local[*, 2]",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-Xms2g -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
+        STATE_BUCKETS: "4",
         "spark.ui.showConsoleProgress": "false",
         # No result may depend on the session's zone, so the tests use one with an odd offset.
         "spark.sql.session.timeZone": "America/St_Johns",
@@ -45,6 +48,19 @@ def configure(spark):
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def written(monkeypatch) -> list[str]:
+    """The plans of all intermediate tables that a test writes."""
+    plans, materialize = [], Scratch.materialize
+
+    def record(scratch, rows):
+        plans.append(explained(rows))
+        return materialize(scratch, rows)
+
+    monkeypatch.setattr(Scratch, "materialize", record)
+    return plans
+
+
 @pytest.fixture(scope="session")
 def sample() -> str:
     return sample_folder("sf0.001")

@@ -1,8 +1,10 @@
 """Helpers for building small tables and comparing results."""
 
+import io
 import os
 from collections import Counter
 from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
 from datetime import UTC, date, datetime
 from pathlib import Path
 
@@ -89,6 +91,12 @@ def run_sql(folder: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def explained(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def dicts(table: DataFrame | pa.Table) -> list[dict]:
     return (table.toArrow() if isinstance(table, DataFrame) else table).to_pylist()
 

@@ -1,10 +1,13 @@
 from dataclasses import replace
 from datetime import date
 
+import pytest
+
 from firmroll import schemas
+from firmroll.errors import SourceError
 from firmroll.plans.snapshots import snapshot_incremental_refresh
 from firmroll.plans.tagging_sql import COMPANY_KEYWORDS
-from firmroll.publishing.incremental import apply_delivery
+from firmroll.publishing.incremental import apply_delivery, merge_changes
 from firmroll.register import Register
 from firmroll.sources.dictionaries import load_dictionary
 from firmroll.sources.store import TableStore
@@ -32,7 +35,7 @@ def test_deliveries_add_up_to_a_full_refresh(spark, awkward, tmp_path):
         rows["activity_codes"] = tables["activity_codes"]
         delivery = Register(**{name: frame(spark, name, rows[name]) for name in tables})
         companies = apply_delivery(store, f"part {part}", delivery, dictionary, AFTER)
-    expected = run_sql(awkward, COMPANY_KEYWORDS).drop("organization_id")
+    expected = run_sql(awkward, COMPANY_KEYWORDS)
     assert_same_rows(companies.drop("changed_at"), expected)
 
     versions = store.current().number
@@ -57,7 +60,7 @@ def test_an_addition_can_change_remove_or_hand_over_a_company(spark, awkward, tm
     ]
 
 
-def test_each_run_takes_only_the_rows_written_since_the_last(spark, tmp_path):
+def test_each_run_takes_every_row_of_the_new_files_whatever_its_time(spark, tmp_path):
     tables = {
         "organizations": [{"id": 1, "source_register": "trades"}],
         "identifier_entries": [(1, 42)],
@@ -73,5 +76,58 @@ def test_each_run_takes_only_the_rows_written_since_the_last(spark, tmp_path):
 
     assert run() == run() == [("a; undated",)]
     assert store.current().number == 2
+    times = {"late": utc(2020, 1, 1), "timeless": None, "future": utc(2035, 1, 1)}
+    deliver(folder, "activity_entries", [(1, text, None, None, at) for text, at in times.items()])
+    assert run() == [("a; future; late; timeless; undated",)]
     deliver(folder, "activity_entries", [(1, "b", None, None, AFTER)])
-    assert run() == [("a; b; undated",)]
+    assert run() == tuples(run_sql(folder, COMPANY_KEYWORDS).select(["business_activity"]))
+
+    (tmp_path / "in/activity_entries.parquet/1.parquet").touch()
+    with pytest.raises(SourceError, match="has changed since it was received"):
+        run()
+
+
+def test_a_delivery_for_one_key_reads_and_writes_one_bucket_of_each_table(
+    spark, awkward, tmp_path, monkeypatch
+):
+    store, dictionary = TableStore(spark, str(tmp_path)), load_dictionary(spark, awkward)
+    base = named_register(spark, [(number, "Bar") for number in range(60)])
+    apply_delivery(store, "base", base, dictionary, BEFORE)
+    before, read, scanned = store.current().tables, TableStore.read, []
+
+    def recording_read(self, table):
+        scanned.append(table.folders)
+        return read(self, table)
+
+    monkeypatch.setattr(TableStore, "read", recording_read)
+    names = frame(spark, "name_entries", [(100, 7, "Hotel", date(2025, 3, 1))])
+    delivery = replace(named_register(spark, []), name_entries=names)
+    companies = apply_delivery(store, "renaming", delivery, dictionary, AFTER)
+    *during_delivery, _ = scanned
+    assert max(map(len, during_delivery)) == 1
+    for name, table in store.current().tables.items():
+        assert len(set(table.folders) - set(before[name].folders)) <= 1
+    assert tuples(companies.where("business_name = 'Hotel'").select("ico")) == [("00000007",)]
+
+
+def test_changes_close_correct_and_move_entries_and_can_be_merged_twice(spark, awkward, tmp_path):
+    store, dictionary = TableStore(spark, str(tmp_path)), load_dictionary(spark, awkward)
+    base = [(1, "Closed"), (2, "Renumbered"), (3, "Typo"), (4, "Misfiled"), (5, "Same")]
+    apply_delivery(store, "base", named_register(spark, base), dictionary, BEFORE)
+    closed = {"id": 0, "source_register": "trades", "terminated_on": date(2025, 2, 1)}
+    changes = replace(
+        named_register(spark, []),
+        organizations=frame(spark, "organizations", [closed]),
+        identifier_entries=frame(spark, "identifier_entries", [(1, 9), (4, 5)]),
+        name_entries=frame(spark, "name_entries", [(2, 2, "Hotel"), (3, 77, "Misfiled")]),
+    )
+    merged = merge_changes(store, changes, dictionary, AFTER)
+    assert tuples(merged.select("ico", "change", "business_name")) == [
+        ("00000001", "removed", "Closed"),
+        ("00000002", "removed", "Renumbered"),
+        ("00000003", "changed", "Hotel"),
+        ("00000004", "removed", "Misfiled"),
+        ("00000009", "added", "Renumbered"),
+    ]
+    assert merge_changes(store, changes, dictionary, AFTER).isEmpty()
+    assert store.current().read("identifier_entries").count() == len(base)

@@ -4,10 +4,12 @@ from importlib import import_module
 
 import pytest
 
+from firmroll.errors import EmptyLoadError
 from firmroll.plans import snapshots_sql
 from firmroll.plans.catalog import PLANS
 from firmroll.session import MAX_DICTIONARY_BYTES
-from tests.support import assert_same_rows, run_sql
+from tests.awkward import awkward_tables
+from tests.support import assert_same_rows, dicts, run_sql, write_tables
 
 
 def sql_of(name: str) -> str | None:
@@ -59,11 +61,30 @@ def test_plan_is_the_same_with_a_dictionary_too_large_to_broadcast(spark, config
 @pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 def test_refresh_publishes_the_tagged_register(spark, request, tables):
     folder = request.getfixturevalue(tables)
-    served = PLANS["snapshot_refresh"](spark, folder).toArrow()
+    served = PLANS["snapshot_refresh"](spark, folder, allow_empty=tables == "empty").toArrow()
     assert_same_rows(served.drop("batch_id"), run_sql(folder, snapshots_sql.REFRESHED_COMPANIES))
     assert len(served["batch_id"].unique()) == min(1, len(served))
 
 
+@pytest.mark.parametrize("name", ["snapshot_refresh", "snapshot_first_load"])
+def test_a_plan_refuses_an_empty_load_unless_it_is_allowed(spark, empty, name):
+    with pytest.raises(EmptyLoadError):
+        PLANS[name](spark, empty)
+
+
+def test_reports_read_the_slot_that_a_refresh_made_live(spark, awkward, tmp_path):
+    target = str(tmp_path / "target")
+    served = dicts(PLANS["snapshot_refresh"](spark, awkward, output=target))
+    assert {row["slot"] for row in served} == {"B"}
+    companies = [row | {"row_type": "company"} for row in served]
+    live = {"companies_a": companies, "company_cache": served}
+    export = write_tables(tmp_path / "export", awkward_tables() | live)
+    for name in ("term_usage", "segment_sizes", "keyword_drift"):
+        assert_same_rows(PLANS[name](spark, awkward, target=target), run_sql(export, sql_of(name)))
+    sizes = PLANS["segment_sizes"]
+    assert_same_rows(sizes(spark, target), sizes(spark, export))
+
+
 def test_first_load_fills_b_and_leaves_a_with_its_batch(spark, awkward):
     states = PLANS["snapshot_first_load"](spark, awkward).toArrow()
     assert_same_rows(states.drop("batch_id"), run_sql(awkward, snapshots_sql.FIRST_LOAD_STATES))

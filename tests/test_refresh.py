@@ -16,7 +16,14 @@ from firmroll.errors import (
 from firmroll.publishing import file_target
 from firmroll.publishing.database_target import DatabaseTarget
 from firmroll.publishing.file_target import FileTarget
-from firmroll.publishing.refresh import load_slot, load_standby, publish, refresh, refresh_snapshot
+from firmroll.publishing.refresh import (
+    load_slot,
+    load_standby,
+    publish,
+    refresh,
+    refresh_snapshot,
+    roll_out_dictionary,
+)
 from firmroll.publishing.target import SlotMeta, Snapshot, live_slot
 from firmroll.sources.dictionaries import load_dictionary
 from tests.support import frame, named_register, tuples, utc
@@ -160,6 +167,48 @@ def test_keys_that_differ_in_trailing_spaces_are_different_companies(editable, l
     ]
 
 
+def test_an_upsert_overwrites_whole_rows_and_leaves_everything_else(spark, target, load):
+    publish(target, load(target, "B", {"1": "Kept", "2": "Old"}), DAY_1)
+    meta_rows = target.meta_rows()
+    for activity in ("Overwritten", None, None):
+        rows = frame(spark, "company_feed", [(1, "2", "New", activity), (1, "1 ", "Padded")])
+        target.upsert_companies("B", rows, DAY_2)
+    live = target.read_active_snapshot()
+    stored = live.companies.select("ico", "business_name", "business_activity", "updated_at")
+    assert sorted(tuples(stored)) == [
+        ("1", "Kept", None, DAY_1),
+        ("1 ", "Padded", None, DAY_2),
+        ("2", "New", None, DAY_2),
+    ]
+    assert target.meta_rows() == meta_rows and live.cache.count() == 2
+
+
+def test_keywords_made_from_a_replaced_snapshot_are_refused(spark, target, load):
+    publish(target, load(target, "B", {ONE: "Hotel"}), DAY_1)
+    live = target.read_active_snapshot()
+    stage = frame(spark, "ico string, keywords array<string>", [(ONE, ["new"])])
+    target.sync_cache(stage, DAY_2, live)
+    assert served(target, "keywords", "created_at", "updated_at") == [(ONE, ["new"], DAY_1, DAY_2)]
+    publish(target, load(target, "A", {TWO: "Hotel"}), DAY_3)
+    with pytest.raises(WriteConflictError):
+        target.sync_cache(stage, DAY_3, live)
+    assert served(target, "keywords") == [(TWO, ["lodging"])]
+
+
+def test_a_dictionary_found_by_its_name_pattern_goes_live(spark, tmp_path, load):
+    target, pattern = FileTarget(spark, f"{tmp_path}/target"), "rules.{country}.txt"
+    publish(target, load(target, "B", {ONE: "Hotel"}), DAY_1)
+    (tmp_path / "rules.next.txt").write_text('[{"keyword": "Inns", "terms": ["hotel"]}]')
+    (tmp_path / "other.json").write_text('[{"keyword": "Other", "terms": ["hotel"]}]')
+    before = target.store.current()
+    with pytest.raises(DictionaryError):
+        roll_out_dictionary(spark, target.store.root, str(tmp_path), pattern, "other")
+    assert target.store.current().number == before.number
+    roll_out_dictionary(spark, target.store.root, str(tmp_path), pattern, " Next ")
+    assert served(target, "keywords", "slot") == [(ONE, ["inns"], "B")]
+    assert target.store.current().tables["companies_b"] == before.tables["companies_b"]
+
+
 def test_an_edit_made_while_the_cache_is_being_merged_survives(spark, tmp_path, monkeypatch, load):
     target, other_writer = (FileTarget(spark, str(tmp_path)) for _ in range(2))
     publish(target, load(target, "B", {ONE: "Hotel", TWO: "Leaver"}), DAY_1)

@@ -1,23 +1,17 @@
 """The properties of plans that matter on a large cluster."""
 
-import io
-from contextlib import redirect_stdout
+import re
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
+from firmroll import schemas
 from firmroll.operators import intervals, skew
 from firmroll.operators.skew import lookup, split_large_groups, spread
 from firmroll.plans import history, history_sql, profiles, profiles_sql, tagging
 from firmroll.session import MAX_GROUP_ROWS
-from tests.support import assert_same_rows, frame, run_sql
-
-
-def explained(rows) -> str:
-    with redirect_stdout(io.StringIO()) as text:
-        rows.explain("formatted")
-    return text.getvalue()
+from tests.support import assert_same_rows, explained, frame, run_sql
 
 
 @pytest.mark.parametrize(
@@ -85,8 +79,8 @@ def test_a_scan_with_enough_splits_is_not_shuffled(spark):
     assert spread(wide) is wide
 
 
-def test_consolidation_filters_in_the_scan_and_reduces_before_the_shuffle(spark, sample):
-    plan = explained(profiles.company_profiles(spark, sample))
+def test_consolidation_filters_in_the_scan_and_reduces_before_the_shuffle(spark, sample, written):
+    plan = explained(profiles.company_profiles(spark, sample)) + "".join(written)
     pushed = [line for line in plan.splitlines() if line.startswith("PushedFilters")]
     assert sum("IsNull(effective_to)" in line for line in pushed) == 4
     assert any("IsNull(terminated_on)" in line for line in pushed)
@@ -95,6 +89,16 @@ def test_consolidation_filters_in_the_scan_and_reduces_before_the_shuffle(spark,
     assert "Python" not in plan
 
 
+@pytest.mark.parametrize("query", [profiles.company_profiles, tagging.company_keywords])
+def test_each_register_table_is_scanned_once_despite_a_hot_key(
+    spark, configure, sample, written, query
+):
+    configure(MAX_GROUP_ROWS, 4)
+    plan = explained(query(spark, sample)) + "".join(written)
+    assert "_range" in plan
+    assert sorted(re.findall(r"Location: .*/(\w+)\.parquet", plan)) == sorted(schemas.REGISTER)
+
+
 def test_tagging_adds_one_vectorized_scan_and_no_shuffle(spark, sample):
     untagged = explained(tagging.search_texts(spark, sample))
     tagged = explained(tagging.rule_scores(spark, sample))

@@ -4,15 +4,19 @@ from pathlib import Path
 from random import Random
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
+from firmroll.concurrency import MAX_ATTEMPTS, again_on_conflict, run_together
 from firmroll.errors import ConfigurationError, SourceError, WriteConflictError
 from firmroll.plans.segments import segment_contact_export
-from firmroll.sources import store as stores
+from firmroll.session import STATE_BUCKETS
+from firmroll.sources.buckets import BucketedTable
 from firmroll.sources.files import Files
-from firmroll.sources.scratch import Scratch, shared_folder
+from firmroll.sources.scratch import Scratch, materialize, scratch_scope, shared_folder
 from firmroll.sources.store import TableStore
-from tests.support import assert_same_rows, frame, tuples
+from firmroll.sources.tables import read_table
+from tests.support import arrow_table, assert_same_rows, frame, tuples
 
 ROWS = "key int, value int"
 
@@ -58,56 +62,81 @@ def test_a_reader_keeps_the_version_it_opened(spark, store):
     assert store.current().read("table").isEmpty()
 
 
-def test_a_change_is_repeated_on_top_of_another_writers_commit(spark, store):
+def test_an_overtaken_change_is_refused_and_can_be_made_again(spark, store):
     rival = TableStore(spark, store.root)
 
     def count(version):
         version.notes["n"] = version.notes.get("n", 0) + 1
 
-    def overtaken_once(version):
-        if version.number == 0:
-            rival.update(count)
+    def overtaken(version):
+        rival.update(count)
         count(version)
 
-    assert store.update(overtaken_once).notes == {"n": 2}
     with pytest.raises(WriteConflictError):
-        store.update(lambda version: (rival.update(count), count(version)))
-    newest = TableStore(spark, store.root).current()
-    assert newest.number == newest.notes["n"] == 2 + stores.MAX_COMMIT_ATTEMPTS
-
-
-@pytest.mark.parametrize("change_share", [0.0, 100.0])
-def test_merges_and_appends_lose_nothing_through_either_compaction(
-    spark, store, monkeypatch, change_share
-):
-    monkeypatch.setattr(stores, "MAX_RECENT_FOLDERS", 2)
-    monkeypatch.setattr(stores, "MAX_RECENT_SHARE", change_share)
-    random, expected, appended = Random(1), {}, []
-    for step in range(7):
-        keys = random.sample(range(12), 7)
-        upserts, deletes = [(key, step) for key in keys[:5]], keys[5:]
-        changes = frame(spark, ROWS, upserts), frame(spark, ROWS, zip(deletes))
-        store.update(lambda version: version.append("log", changes[0]))
-        version = store.update(lambda version: version.merge("table", ["key"], *changes))
-        appended += upserts
-        expected = {k: v for k, v in (expected | dict(upserts)).items() if k not in deletes}
-        assert len(version.tables["table"].changes) <= 2 and len(version.tables["log"].parts) <= 3
+        store.update(overtaken)
+    done = again_on_conflict(store.update, lambda v: overtaken(v) if v.number == 1 else count(v))
+    assert done.notes == {"n": 3}
+    with pytest.raises(WriteConflictError):
+        again_on_conflict(store.update, overtaken)
+    assert store.current().number == store.current().notes["n"] == 3 + MAX_ATTEMPTS
+
+
+def test_upserts_and_appends_lose_nothing_when_the_buckets_change(spark, store, configure):
+    table, log = BucketedTable("table", ["key"]), BucketedTable("log", ["key"])
+    random, expected, appended = Random(1), {20: 0}, []
+    store.save("table", frame(spark, ROWS, expected.items()))
+    store.create("log", ROWS)
+    for step, n_buckets in enumerate([3, 3, 3, 5, 5]):
+        configure(STATE_BUCKETS, n_buckets)
+        upserts = [(key, step) for key in random.sample(range(8), 3)]
+        rows = frame(spark, ROWS, upserts)
+        store.update(lambda version: (log.append(version, rows), table.upsert(version, rows)))
+        appended, expected = appended + upserts, expected | dict(upserts)
     assert_same_rows(store.current().read("table"), list(expected.items()))
     assert_same_rows(store.current().read("log"), appended)
-    some = store.current().read("table", keys=frame(spark, "key int", zip(range(6))))
-    assert_same_rows(some, [(key, value) for key, value in expected.items() if key < 6])
+    some = table.read(store.current(), frame(spark, "key int", zip(range(4))))
+    assert_same_rows(some, [(key, value) for key, value in expected.items() if key < 4])
+
 
+def test_one_key_is_read_from_and_written_to_one_bucket(spark, store):
+    table, row = BucketedTable("table", ["key"]), frame(spark, ROWS, [(7, -1)])
+    whole = frame(spark, ROWS, enumerate(range(99)))
+    before = store.update(lambda version: table.replace(version, whole)).tables["table"].folders
+    assert len(table.read(store.current(), row).inputFiles()) == 1
+    after = store.update(lambda version: table.upsert(version, row)).tables["table"].folders
+    [replaced] = set(before) - set(after)
+    assert store.superseded_folders(min_age=timedelta(0)) == [store.data_path(replaced)]
+    assert store.current().read("table").count() == 99
 
-def test_an_export_has_a_folder_per_label_and_replaces_the_last(spark, store, sample, awkward):
-    segment_contact_export(spark, sample, store.root)
-    exported = segment_contact_export(spark, awkward, store.root)
+
+def test_a_plain_read_finds_only_the_latest_export(spark, tmp_path, sample, awkward):
+    segment_contact_export(spark, sample, str(tmp_path))
+    exported = segment_contact_export(spark, awkward, str(tmp_path))
     assert_same_rows(exported, segment_contact_export(spark, awkward))
-    folder = Path(store.current().folder("contact_lists"))
-    segments = {path.name for path in folder.glob("segment=*")}
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/contact_lists").drop("segment"), exported)
+    assert_same_rows(spark.read.parquet(str(tmp_path), recursiveFileLookup=True), exported)
+    segments = {path.name for path in tmp_path.glob("contact_lists/segment=*")}
     assert "segment=retail" in segments
     assert len(segments) == exported.select("label").distinct().count()
 
 
+def test_a_parquet_table_that_lacks_a_column_is_refused(spark, tmp_path):
+    folder = tmp_path / "with space"
+    folder.mkdir()
+    partial_table = arrow_table("organizations", [(1,)]).drop("terminated_on")
+    pq.write_table(partial_table, folder / "organizations.parquet")
+    with pytest.raises(SourceError, match="lacks the columns terminated_on"):
+        read_table(spark, str(folder), "organizations")
+
+
+def test_a_scope_removes_what_any_of_its_threads_materialized(spark):
+    before = set(Path(shared_folder(spark)).iterdir())
+    with scratch_scope(spark):
+        tables = run_together(spark, *[partial(materialize, spark.range(3))] * 2)
+        assert [table.count() for table in tables] == [3, 3]
+    assert set(Path(shared_folder(spark)).iterdir()) == before
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_block(spark):
     with Scratch(spark) as scratch:
         assert scratch.materialize(spark.range(3)).count() == 3
@@ -118,7 +147,9 @@ def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_block(spark):
 
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    local = {"spark.sql.warehouse.dir": "file:/warehouse"}
     with pytest.raises(ConfigurationError):
-        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
-    named = {"spark.checkpoint.dir": "hdfs:///shared"}
-    assert shared_folder(SimpleNamespace(conf=named, sparkContext=context)) == "hdfs:///shared"
+        shared_folder(SimpleNamespace(conf=local, sparkContext=context))
+    for setting in ("spark.checkpoint.dir", "spark.sql.warehouse.dir"):
+        named = local | {setting: "hdfs:///shared"}
+        assert shared_folder(SimpleNamespace(conf=named, sparkContext=context)) == "hdfs:///shared"

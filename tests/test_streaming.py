@@ -1,9 +1,15 @@
+import shutil
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from firmroll.plans import streams, streams_sql
+from firmroll.publishing.file_target import FileTarget
+from firmroll.session import MAX_DICTIONARY_BYTES
+from firmroll.sources.dictionaries import load_dictionary
+from firmroll.sources.scratch import shared_folder
 from firmroll.sources.store import TableStore
 from firmroll.sources.tables import stream_table
 from firmroll.streaming import feed
@@ -89,3 +95,26 @@ def test_a_job_with_an_interval_keeps_running(spark, tmp_path):
     finally:
         query.stop()
     assert tuples(store.current().read(feed.PROGRESS_TABLE)) == [(utc(2025, 6, 1, 8), 3, 1, 1, 1)]
+
+
+def test_a_job_that_has_lost_its_checkpoint_fails_instead_of_skipping_rows(spark, tmp_path):
+    row = {"seq": 1, "ico": "1", "business_name": "Hotel", "sent_at": utc(2025, 6, 1)}
+    deliver(tmp_path, "company_feed", [row])
+    streams.stream_load_progress(spark, str(tmp_path), f"{tmp_path}/out")
+    tables_only = shutil.ignore_patterns("checkpoints")
+    shutil.copytree(tmp_path / "out", tmp_path / "restored", ignore=tables_only)
+    deliver(tmp_path, "company_feed", [row | {"seq": 2}])
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        streams.stream_load_progress(spark, str(tmp_path), f"{tmp_path}/restored")
+
+
+def test_batches_tagged_by_a_join_leave_no_intermediate_table(spark, configure, awkward, tmp_path):
+    configure(MAX_DICTIONARY_BYTES, 10)
+    dictionary, target = load_dictionary(spark, awkward), FileTarget(spark, f"{tmp_path}/out")
+    before = set(Path(shared_folder(spark)).iterdir())
+    for seq in range(3):
+        deliver(tmp_path, "company_feed", [(seq, str(seq), "Hotel")])
+        rows = stream_table(spark, str(tmp_path), "company_feed")
+        feed.keep_keywords_current(rows, dictionary, target).awaitTermination()
+    assert tuples(target.read("company_cache").select("keywords")) == [(["lodging"],)] * 3
+    assert set(Path(shared_folder(spark)).iterdir()) == before

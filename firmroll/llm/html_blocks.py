@@ -30,7 +30,11 @@ FURNITURE = set(
 # Those with which they mark the article or a wrapper around it.
 CONTENT = set("article main content entry post story".split())
 
-OUTSIDE, IN_GUESSED_STORY, IN_MARKED_STORY = range(3)
+# A class such as "has-sidebar" tells what an element holds, not what it is.
+MODIFIER = r"\b(has|with|without|no)[-_]\S*"
+
+# Where a block stands, from the least to the most likely place for main text.
+IN_FURNITURE, OUTSIDE_MARKED, BESIDE_STORY, IN_GUESSED_STORY, IN_MARKED_STORY = range(5)
 # The text under the same element as the top heading counts this many times in finding the story.
 HEADLINE_WEIGHT = 3
 
@@ -39,11 +43,11 @@ class Block(NamedTuple):
     text: str
     n_words: int
     link_density: float
+    headline: bool
     heading: bool
     paragraph: bool
     item: bool
-    furniture: bool
-    story: int
+    place: int
 
 
 @dataclass(eq=False)
@@ -61,7 +65,7 @@ class _Element:
     marked: "_Element | None" = None
     has_headline: bool = False
     n_words: int = 0
-    in_story: bool = False
+    place: int = BESIDE_STORY
 
 
 def text_blocks(html: str) -> list[Block]:
@@ -70,25 +74,16 @@ def text_blocks(html: str) -> list[Block]:
     page.feed(html)
     page.close()
     _settle_furniture(page.elements)
-    story = _find_story(page)
-    for element in page.elements:
-        element.in_story = element is story or bool(element.parent and element.parent.in_story)
-    inside = IN_MARKED_STORY if story and story.mark else IN_GUESSED_STORY
+    _settle_places(page.elements, *_find_story(page))
+    kinds = ({"h1"}, HEADINGS, PARAGRAPHS, ITEMS)
     return [
-        Block(
-            text,
-            text.count(" ") + 1,
-            link_density,
-            *(holder.tag in kind for kind in (HEADINGS, PARAGRAPHS, ITEMS)),
-            holder.furniture,
-            inside if holder.in_story else OUTSIDE,
-        )
-        for text, link_density, holder in page.blocks
+        Block(text, text.count(" ") + 1, links, *(holder.tag in k for k in kinds), holder.place)
+        for text, links, holder in page.blocks
     ]
 
 
 def _settle_furniture(elements: list[_Element]) -> None:
-    """Pass the mark down, except from a wrapper such as ``class="has-sidebar"`` around the story."""
+    """Pass the mark down, except from a wrapper, such as a form, around most of the page."""
     page = elements[0]
     for element in reversed(elements[1:]):
         element.parent.n_words += element.n_words
@@ -99,8 +94,20 @@ def _settle_furniture(elements: list[_Element]) -> None:
         element.furniture = element.parent.furniture or element.furniture and not wrapper
 
 
-def _find_story(page: "_Page") -> _Element | None:
-    """The most strongly marked element around the largest group of neighbouring paragraphs."""
+def _settle_places(elements: list[_Element], story: _Element, marked: _Element | None) -> None:
+    for element in elements:
+        if element.furniture:
+            element.place = IN_FURNITURE
+        elif element is story:
+            element.place = IN_MARKED_STORY if marked else IN_GUESSED_STORY
+        elif element.parent and element is not marked:
+            element.place = element.parent.place
+        elif marked and element is not marked:
+            element.place = OUTSIDE_MARKED
+
+
+def _find_story(page: "_Page") -> tuple[_Element, _Element | None]:
+    """The element around the largest group of paragraphs, and the marked one around that."""
     scores, headlined = Counter(), set()
     for text, link_density, holder in page.blocks:
         if holder.furniture or link_density == 1:
@@ -117,8 +124,9 @@ def _find_story(page: "_Page") -> _Element | None:
         weight = HEADLINE_WEIGHT if group in headlined else 1
         return group.marked.mark if group.marked else 0, weight * scores[group]
 
-    best = max(scores, key=rank, default=None)
-    return best and (best.marked or best)
+    best = max(scores, key=rank, default=page.elements[0])
+    is_whole = not best.marked or best in headlined and best.marked.tag != "article"
+    return best if is_whole else best.marked, best.marked
 
 
 class _Page(HTMLParser):
@@ -175,7 +183,8 @@ class _Page(HTMLParser):
 
 
 def _child(parent: _Element, tag: str, attributes: dict[str, str]) -> _Element:
-    hidden = "hidden" in attributes or bool(re.search(r"display:\s*none", attributes.get("style", "")))
+    style = attributes.get("style", "").replace(" ", "")
+    hidden = "hidden" in attributes or "display:none" in style
     element = _Element(tag, parent, parent.holder, marked=parent.marked, has_headline=tag == "h1")
     element.unseen = parent.unseen or hidden or tag in UNSEEN
     element.linked = parent.linked or tag == "a" and "href" in attributes
@@ -184,7 +193,8 @@ def _child(parent: _Element, tag: str, attributes: dict[str, str]) -> _Element:
     element.holder = element
     if tag != "body":
         names = " ".join(attributes.get(name, "") for name in ("id", "class", "role"))
-        hints = {tag, *map(str.lower, re.findall("[A-Z]?[a-z]+|[A-Z]+", names))}
+        parts = re.findall("[A-Z]?[a-z]+|[A-Z]+", re.sub(MODIFIER, "", names))
+        hints = {tag, *map(str.lower, parts)}
         # The header of an article holds its headline, unlike that of a page.
         element.furniture = bool((hints - {"header"} if parent.marked else hints) & FURNITURE)
         element.mark = 2 if tag == "article" else int(bool(hints & CONTENT))

@@ -1,4 +1,4 @@
-"""The main text of web pages, from shallow features of their blocks (Kohlschütter and others, 2010).
+"""The main text of web pages, from shallow features of blocks (Kohlschütter and others, 2010).
 
 A page is flattened into text blocks. A decision tree, trained on a small table of labelled pages,
 keeps or drops each block by its word count and link density, those of its two neighbours, and the
@@ -20,12 +20,12 @@ from firmroll.llm.rows import working_name
 
 BLOCKS = """array<struct<
     text: string, n_words: int, link_density: double,
-    heading: boolean, paragraph: boolean, item: boolean, furniture: boolean, story: int>>"""
+    headline: boolean, heading: boolean, paragraph: boolean, item: boolean, place: int>>"""
 
 # A feature is a field of the block itself (0), the one before it (-1) or the one after it (1).
 FEATURES = (
-    *((field, 0) for field in ("furniture", "heading", "paragraph", "item")),
-    *((field, offset) for offset in (0, -1, 1) for field in ("story", "link_density", "n_words")),
+    *((field, 0) for field in ("headline", "heading", "paragraph", "item")),
+    *((field, offset) for offset in (0, -1, 1) for field in ("place", "link_density", "n_words")),
 )
 
 
@@ -40,7 +40,7 @@ class Split:
 
 
 def train_block_tree(
-    labelled: DataFrame, max_blocks: int = 50_000, max_depth: int = 8, min_leaf: int = 5
+    labelled: DataFrame, max_blocks: int = 50_000, max_depth: int = 8, min_leaf: int = 10
 ) -> Split | bool:
     """Grow a tree from pages that have their ``html`` and their right ``main_text``.
 
@@ -53,8 +53,8 @@ def train_block_tree(
         wanted.alias("wanted"), _blocks(F.col("html")).alias("blocks")
     )
 
-    def example(block: Column, place: Column) -> Column:
-        features = F.array(*(_feature(F.col("blocks"), place, feature) for feature in FEATURES))
+    def example(block: Column, index: Column) -> Column:
+        features = F.array(*(_feature(F.col("blocks"), index, feature) for feature in FEATURES))
         is_main = F.col("wanted").contains(F.format_string(" %s ", block["text"]))
         return F.struct(F.xxhash64(block).alias("draw"), features.alias("x"), is_main.alias("y"))
 
@@ -72,7 +72,7 @@ def extract_main_text(pages: DataFrame, tree: Split | bool) -> DataFrame:
     are read one by one, without a shuffle, so repeated rows get equal results.
     """
     name = working_name()
-    kept = F.filter(name, lambda _, place: _decide(tree, F.col(name), place))
+    kept = F.filter(name, lambda _, index: _decide(tree, F.col(name), index))
     flattened = pages.withColumn(name, _blocks(F.col("html")))
     return flattened.withColumn("text", F.array_join(kept["text"], "\n")).drop(name)
 
@@ -87,20 +87,20 @@ def _blocks(html: Column) -> Column:
     return text_udf(flatten, BLOCKS)(html)
 
 
-def _feature(blocks: Column, place: Column, feature: tuple[str, int]) -> Column:
+def _feature(blocks: Column, index: Column, feature: tuple[str, int]) -> Column:
     field, offset = feature
-    return F.coalesce(F.get(blocks, place + offset)[field].cast("double"), F.lit(0.0))
+    return F.coalesce(F.get(blocks, index + offset)[field].cast("double"), F.lit(0.0))
 
 
-def _decide(tree: Split | bool, blocks: Column, place: Column) -> Column:
+def _decide(tree: Split | bool, blocks: Column, index: Column) -> Column:
     if not isinstance(tree, Split):
         return F.lit(tree)
-    at_most, above = (_decide(side, blocks, place) for side in (tree.at_most, tree.above))
-    return F.when(_feature(blocks, place, tree.feature) <= tree.threshold, at_most).otherwise(above)
+    at_most, above = (_decide(side, blocks, index) for side in (tree.at_most, tree.above))
+    return F.when(_feature(blocks, index, tree.feature) <= tree.threshold, at_most).otherwise(above)
 
 
 def _grow(features: np.ndarray, labels: np.ndarray, depth: int, min_leaf: int) -> Split | bool:
-    """Split where the Gini impurity falls most, until a node is pure, small or deep."""
+    """Split where the entropy falls most, until a node is pure, small or deep."""
     n, n_main = len(labels), int(labels.sum())
     majority = 2 * n_main >= n
     if depth == 0 or n_main in (0, n):
@@ -109,7 +109,7 @@ def _grow(features: np.ndarray, labels: np.ndarray, depth: int, min_leaf: int) -
     values = np.take_along_axis(features.T, order, axis=1)
     low, low_main = np.arange(1, n), np.cumsum(labels[order], axis=1)[:, :-1]
     high, high_main = n - low, n_main - low_main
-    impurity = low_main * (1 - low_main / low) + high_main * (1 - high_main / high)
+    impurity = _entropy(low_main, low) + _entropy(high_main, high)
     impurity[(values[:, 1:] == values[:, :-1]) | (np.minimum(low, high) < min_leaf)] = np.inf
     feature, cut = np.unravel_index(impurity.argmin(), impurity.shape)
     if np.isinf(impurity[feature, cut]):
@@ -118,3 +118,7 @@ def _grow(features: np.ndarray, labels: np.ndarray, depth: int, min_leaf: int) -
     is_low = features[:, feature] <= threshold
     sides = [_grow(features[rows], labels[rows], depth - 1, min_leaf) for rows in (is_low, ~is_low)]
     return sides[0] if sides[0] == sides[1] else Split(FEATURES[feature], threshold, *sides)
+
+
+def _entropy(n_main: np.ndarray, n: np.ndarray) -> np.ndarray:
+    return sum(part * np.log(n / np.maximum(part, 1)) for part in (n_main, n - n_main))

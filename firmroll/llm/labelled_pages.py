@@ -1,9 +1,9 @@
 """The labelled pages from which the default block tree is trained.
 
-They are common page layouts, labelled by hand: ``{+n}`` stands for up to n words of the article and
-``{-n}`` for up to n words of anything else. No feature looks at the wording, so each layout is
-filled several times with made-up words of varying number. Pages labelled from your own crawl can
-be added to this table or take its place.
+They are put together from common parts of pages, labelled by hand: ``{+n}`` stands for up to n
+words of the article and ``{-n}`` for up to n words of anything else. No feature looks at the
+wording, so the words are made up. Parts come in varying order, or the tree would learn which of
+them happen to be neighbours. Pages labelled from your own crawl can be added or used instead.
 """
 
 import re
@@ -12,66 +12,70 @@ from random import Random
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-_LINK = '<a href="/">{-3}</a>'
-_MENU = "<ul>" + f"<li>{_LINK}</li>" * 4 + "</ul>"
-_TEASERS = "<ul>" + '<li><a href="/">{-12}</a></li>' * 2 + '<li><a href="/">{-12}</a> {-1}</li></ul>'
-_TRAIL = " | ".join([_LINK] * 4)
-_PROSE = "<p>{+90}</p><p>{+4}</p><p>{+40}</p><p>{+12}</p><p>{+2}</p>"
-_RICH_PROSE = """
-    <p>{+60} <a href="/">{+4}</a> {+30}</p><h2>{+7}</h2><p>{+3} <a href="/">{+3}</a> {+2}</p>
-    <ul><li>{+12}</li><li>{+3}</li><li>{+9} <a href="/">{+2}</a> {+5}</li></ul><p>{+50}</p>
-    <p><a href="/">{+3}</a></p><blockquote>{+30}</blockquote><h3>{+4}</h3><pre>{+20}</pre>
-    <table><tr><th>{+2}</th><td>{+4}</td></tr></table><p>{+70}</p>
-"""
+MENU = "<ul>" + '<li><a href="/">{-3}</a></li>' * 3 + "</ul>"
+TRAIL = " | ".join(['<a href="/">{-3}</a>'] * 4)
 
-LAYOUTS = (
-    # Pages that use the sectioning elements.
-    """<header><h1>{-3}</h1><p>{-10}</p></header><nav>MENU</nav><div class="ad">{-20}</div>
-    <article><h1>{+12}</h1>PROSE PROSE</article><footer><p>{-30}</p>MENU</footer>""",
-    """<div id="cookie-notice"><p>{-50}</p></div><nav>TRAIL</nav><main><article>
-    <header><h1>{+12}</h1></header>RICH<div class="share">TRAIL</div>
-    <aside><p>{-40}</p></aside>PROSE<div class="advert"><p>{-25}</p></div><div>{+60}</div>TEASERS
-    </article><section id="comments"><h2>{-2}</h2><article><p>{-80}</p></article>
-    <article><p>{-20}</p></article><form><p>{-8}</p></form></section></main><footer>{-9}</footer>""",
-    """<div>MENU</div><div><p>{-40}</p></div><article><h1><a href="/">{+9}</a></h1>
-    <div>{+80}</div><div>{+5}</div><section><h2>{+6}</h2>PROSE</section><div>TRAIL</div></article>
-    <div><h3>{-2}</h3><div><b>{-2}</b><p>{-70}</p></div><div><b>{-2}</b><p>{-30}</p></div></div>
-    <div>{-14}</div>""",
-    # Pages that say what is what in class names.
-    """<div id="header">{-5}MENU</div><div class="breadcrumbs">TRAIL</div><div class="page">
-    <h1>{+10}</h1><div class="entry-content">RICH PROSE</div><div class="related"><h3>{-3}</h3>
-    TEASERS</div></div><div class="sidebar"><h3>{-2}</h3><p>{-60}</p>MENU</div>
-    <div class="comments"><p>{-90}</p><p>{-6}</p></div><div id="footer">{-25}</div>""",
-    """<div role="navigation">MENU</div><p>{-12}</p><div id="content"><h2>{+10}</h2>
-    {+70}<br><br>{+6}<br>{+50}<div class="newsletter"><p>{-20}</p></div>PROSE TEASERS</div>
-    <div><h4>{-3}</h4><p>{-45}</p></div><p>{-10} TRAIL</p>""",
-    # Pages whose markup says nothing.
-    """<div><h1><a href="/">{-3}</a></h1>MENU</div><div>{-25}</div><div><h1>{+12}</h1>PROSE RICH
-    <div>TRAIL</div></div><div><h3>{-3}</h3>TEASERS<p>{-30}</p></div>
-    <div><div><p>{-3}</p><p>{-40}</p></div><div><p>{-3}</p><p>{-25}</p></div></div><div>{-12}</div>""",
-    """<div>TRAIL</div><div><div><h1>{+12}</h1></div><div>PROSE<div><a href="/">{-10}</a></div>
-    PROSE PROSE</div></div><div><p>{-20}</p><p>TRAIL</p></div>""",
-    """<table><tr><td>{-4}</td></tr><tr><td>MENU</td><td><h2>{+8}</h2>PROSE PROSE</td>
-    <td>{-15}TEASERS</td></tr><tr><td>{-10} TRAIL</td></tr></table>""",
-    """MENU<div>{-8}</div><div>TRAIL</div><h1>{+10}</h1>PROSE RICH TEASERS<div>{-12}</div>""",
-    """<div>MENU</div><div><div>{+90}</div><div>{+70}</div><div>{+80}</div></div><div>TRAIL</div>""",
-    """<h1>{+8}</h1>PROSE""",
-    """{+60}""",
-    # Pages without an article.
-    """<nav>MENU</nav><div>TEASERS TEASERS</div><footer>{-20}</footer>""",
+# Where the article stands; TEXT is the place of its parts.
+STORIES = (
+    "<article><h1>{+12}</h1>TEXT</article>",
+    '<article><header><h1><a href="/">{+9}</a></h1></header>TEXT</article>',
+    "<article>TEXT</article>",
+    "<main><h2>{+10}</h2>TEXT</main>",
+    '<h1>{+10}</h1><div class="entry-content">TEXT</div>',
+    "<div><h1>{+12}</h1><p>{+150}</p>TEXT</div>",
+    "<div><h1>{+12}</h1></div><div><p>{+150}</p>TEXT<p>{+150}</p></div>",
+    "<div><h1>{+9}</h1>TEXT<p>{+150}</p></div><div><p>{+150}</p><p>{+150}</p></div>",
+    "<table><tr><td>" + MENU + "</td><td><h1>{+8}</h1><p>{+150}</p>TEXT</td></tr></table>",
+)
+# What an article is made of.
+TEXTS = (
+    "<p>{+200}</p>",
+    "<p>{+40}</p><p>{+12}</p>",
+    "<p>{+4}</p>",
+    "<div>{+80}</div>",
+    "<div>{+5}</div>",
+    '<p>{+30} <a href="/">{+4}</a> {+30}</p>',
+    '<p>{+3} <a href="/">{+3}</a> {+2}</p>',
+    '<p>{+30}</p><p><a href="/">{+3}</a></p>',
+    "<h2>{+7}</h2><blockquote>{+30}</blockquote>",
+    '<ul><li>{+9} <a href="/">{+2}</a> {+5}</li><li>{+3}</li></ul>',
+    "<table><tr><th>{+2}</th><td>{+4}</td></tr></table><pre>{+20}</pre>",
+)
+# What can interrupt an article as well as surround it.
+INSERTS = (
+    '<div class="ad">{-20}</div>',
+    '<div id="cookie-notice">{-200}</div>',
+    "<aside><h3>{-3}</h3><p>{-80}</p></aside>",
+    "<form><p>{-8}</p></form>",
+    '<section class="comments"><p>{-200}</p><div>{-60}</div><p>{-6}</p></section>',
+    '<ul><li><a href="/">{-12}</a></li><li><a href="/">{-18}</a> {-1}</li></ul>',
+    f"<div>{TRAIL}</div>",
+    f"<p>{TRAIL}</p>",
+    '<div><a href="/">{-6}</a></div>',
+    MENU,
+)
+# What stands only around it, with or without markup that says so.
+SURROUNDINGS = (
+    "<header><h1>{-3}</h1></header>",
+    f"<nav>{MENU}</nav>",
+    "<footer><p>{-60}</p></footer>",
+    '<div><h1><a href="/">{-3}</a></h1></div>',
+    "<div>{-25}</div>",
+    "<div><h3>{-3}</h3><p>{-30}</p></div>",
+    "<div><div><p>{-3}</p><p>{-50}</p></div><div><p>{-25}</p></div></div>",
+    "<div><div><p>{-50}</p></div><div><p>{-15}</p></div></div>",
 )
 
 
-def labelled_pages(spark: SparkSession, fillings: int = 12) -> DataFrame:
-    """Each layout ``fillings`` times, as ``html`` and its ``main_text``."""
+def labelled_pages(spark: SparkSession, n_pages: int = 400) -> DataFrame:
+    """Pages with their ``html`` and its ``main_text``, the same on every call."""
     random = Random(0)
-    pages = [_fill(layout, random) for layout in LAYOUTS for _ in range(fillings)]
-    return spark.createDataFrame(pa.Table.from_pylist(pages))
+    return spark.createDataFrame(pa.Table.from_pylist([_page(random) for _ in range(n_pages)]))
 
 
-def _fill(layout: str, random: Random) -> dict[str, str]:
-    parts = {"MENU": _MENU, "TEASERS": _TEASERS, "TRAIL": _TRAIL, "PROSE": _PROSE, "RICH": _RICH_PROSE}
-    main = []
+def _page(random: Random) -> dict[str, str]:
+    def some(parts: tuple[str, ...], fewest: int, most: int) -> list[str]:
+        return random.choices(parts, k=random.randint(fewest, most))
 
     def words(slot: re.Match) -> str:
         count = random.randint(1 + int(slot[2]) // 6, int(slot[2]))
@@ -80,5 +84,8 @@ def _fill(layout: str, random: Random) -> dict[str, str]:
             main.append(text)
         return text
 
-    whole = re.sub("|".join(parts), lambda name: parts[name[0]], layout)
-    return {"html": re.sub(r"\{([+-])(\d+)}", words, whole), "main_text": " ".join(main)}
+    inside, main = some(TEXTS, 1, 8) + some(INSERTS, 0, 2), []
+    story = random.choice(STORIES).replace("TEXT", "".join(random.sample(inside, len(inside))))
+    before, after = ("".join(some(SURROUNDINGS + INSERTS, 0, 4)) for _ in range(2))
+    html = re.sub(r"\{([+-])(\d+)}", words, before + story + after)
+    return {"html": html, "main_text": " ".join(main)}

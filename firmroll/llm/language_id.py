@@ -135,7 +135,8 @@ def _identify(texts: pa.Array, profiles: LanguageProfiles, penalty: float) -> pa
     order = np.argsort(-selected.T, axis=1, kind="stable")
     shares = np.take_along_axis(selected.T, order, axis=1)
     present = shares > 0
-    listed = pa.StructArray.from_arrays([names.take(order[present]), shares[present]], ["lang", "share"])
+    entries = [names.take(order[present]), shares[present]]
+    listed = pa.StructArray.from_arrays(entries, ["lang", "share"])
     fields = {
         "lang_pred": names.take(order[:, 0]),
         "score": proportions[order[:, 0], np.arange(len(texts))].clip(0, 1),

@@ -130,7 +130,8 @@ def score_documents(docs: DataFrame, model: LanguageModel, n_common: int = 200_0
     summed = docs.select(row_key().alias("key"), sum_common("text").alias("sums"))
     rows = materialize(summed.select(F.monotonically_increasing_id().alias("row"), "key", "sums.*"))
 
-    rare = lookup(rows.select("row", F.explode("rare").alias("word")), model.lexicon, ["word"], "left")
+    rare_words = rows.select("row", F.explode("rare").alias("word"))
+    rare = lookup(rare_words, model.lexicon, ["word"], "left")
     unseen = model.pieces.log10_likelihood(F.when(F.isnull("count"), F.col("word")))
     rare_sums = (
         rare.withColumn("score", F.coalesce("score", unseen))

@@ -41,7 +41,8 @@ class WordVectors:
             places = [(hashes >> bit).astype(np.int64) % dimensions for bit in (32, 40, 48, 56)]
             pairs, _ = words.windows(2)
             left, right = codes[pairs], codes[pairs + 1]
-            for word, other, plus, minus in ((left, right, *places[:2]), (right, left, *places[2:])):
+            sides = (left, right, *places[:2]), (right, left, *places[2:])
+            for word, other, plus, minus in sides:
                 np.add.at(totals.reshape(-1), cells[word] + plus[other], 1)
                 np.add.at(totals.reshape(-1), cells[word] + minus[other], -1)
 

@@ -26,7 +26,7 @@ from firmroll.llm.rows import attach, row_key
 from firmroll.llm.words import Words, offsets_of, ranges
 from firmroll.operators.components import connected_components, lowest_connected
 from firmroll.operators.skew import lookup
-from firmroll.sources.scratch import Scratch, materialize, scratch_scope
+from firmroll.sources.scratch import current_scratch, materialize, scratch_scope
 
 BITS = 64
 HASH_SEED = 42
@@ -66,6 +66,7 @@ def group_near_duplicates(
         raise ConfigurationError(f"sizes must be positive and the distance at most {MAX_DISTANCE}")
     spark = docs.sparkSession
     bits = fingerprint(F.col("text"), shingle_words)
+    lasting = current_scratch(spark)
     with scratch_scope(spark):
         rows = materialize(docs.select(row_key().alias("key"), bits.alias("node")).distinct())
         nodes = materialize(rows.select("node").distinct())
@@ -75,7 +76,7 @@ def group_near_duplicates(
         groups = lookup(named, named.groupBy("component").agg(first), ["component"]).selectExpr(
             "key", "node AS fingerprint", "first.id AS component_id", "key = first AS is_first"
         )
-        return attach(docs, Scratch(spark).materialize(groups))
+        return attach(docs, lasting.materialize(groups))
 
 
 def keep_first(grouped: DataFrame) -> DataFrame:
@@ -86,7 +87,7 @@ def keep_first(grouped: DataFrame) -> DataFrame:
 def fingerprint_groups(
     nodes: DataFrame, max_distance: int, max_tree_size: int, max_broadcast_nodes: int
 ) -> DataFrame:
-    """For distinct fingerprints: each ``node`` that has a link, and a name for its ``component``."""
+    """For distinct fingerprints: each ``node`` with a link, and a name for its ``component``."""
     masks = F.array(*map(F.lit, shard_masks(nodes.count(), max_distance))).cast("array<long>")
     members = nodes.select(F.explode(masks).alias("mask"), "node")
     trees = materialize(
@@ -168,7 +169,7 @@ def _grow_trees(batches: Iterator[pa.RecordBatch], max_size: int) -> Iterator[pa
         roots = np.flatnonzero((places - np.maximum.accumulate(places * is_root)) % max_size == 0)
         offsets = np.append(roots, len(batch))
         forest = Forest.grow(batch["node"].to_numpy(), np.diff(offsets))
-        lists = [pa.ListArray.from_arrays(offsets, part) for part in (forest.values, forest.parents)]
+        lists = [pa.ListArray.from_arrays(offsets, own) for own in (forest.values, forest.parents)]
         yield pa.record_batch([batch["shard"].take(roots), *lists], ["shard", "nodes", "parents"])
 
 

@@ -89,9 +89,10 @@ def count_tokens(docs: DataFrame, tokenizer: TokenizerFile, cache: str) -> DataF
     )
     if not misses.isEmpty():
         texts = docs.select("text", digest.alias("content_digest"), holder.alias("holder"))
-        counts = _encode(texts.join(misses, misses.columns, "left_semi"), tokenizer)
+        missing = texts.join(misses, misses.columns, "left_semi").dropDuplicates(misses.columns)
+        release = F.lit(tokenizer_digest)
         with short_lived_shuffles(spark):
-            entries = counts.distinct().withColumn("tokenizer_digest", F.lit(tokenizer_digest))
+            entries = _encode(missing, tokenizer).withColumn("tokenizer_digest", release)
             entries.write.mode("append").partitionBy("tokenizer_digest").parquet(cache)
     # Runs that overlap may both have appended a digest.
     known = _stored(spark, cache, tokenizer_digest).groupBy(F.col("content_digest").alias("key"))

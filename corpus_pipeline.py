@@ -75,10 +75,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _wrap(docs: DataFrame) -> DataFrame:
     """Put the columns where an operator's result of the same name cannot replace them."""
-    others = F.struct(*(docs[n] for n, name in enumerate(docs.columns) if name != "text"))
+    others = F.struct(*(f"`{name.replace('`', '``')}`" for name in docs.drop("text").columns))
     return docs.select("doc_id", "text", "source", others.alias("others"))
 
 
 def _unwrap(rows: DataFrame, docs: DataFrame, *more: str) -> DataFrame:
-    columns = (name if name == "text" else rows["others"][name].alias(name) for name in docs.columns)
+    others = rows["others"]
+    columns = (name if name == "text" else others[name].alias(name) for name in docs.columns)
     return rows.select(*columns, *more)

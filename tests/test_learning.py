@@ -115,8 +115,8 @@ def test_words_with_the_same_first_letters_are_different_features(spark):
 
 def test_similarity_rests_on_all_neighbours_however_many(spark):
     # The two words have 45 strong neighbours each and meet only in 5 weaker ones.
-    pairs = [(word, f"{word}{n}") for word in ("mill", "quern") for n in range(45)] * 6
-    pairs += [(word, f"both{n}") for word in ("mill", "quern") for n in range(5)] * 5
+    pairs = [(word, f"{word}{n}") for word in ("mill", "quern") for n in range(45)] * 9
+    pairs += [(word, f"both{n}") for word in ("mill", "quern") for n in range(5)] * 8
     texts = [f"{word} {other} " + f"x{n} " * 9 for n, (word, other) in enumerate(pairs)]
     dictionary = Dictionary.of(frame(spark, TERMS, [(0, "milling", 1, "mill")]))
     proposals = propose_synonyms(frame(spark, "text string", zip(texts)), "text", dictionary, 999)

@@ -2,6 +2,9 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder with the
 other tables. Every result is written as Parquet and read again, so no stage is ever computed twice.
+
+All stages take nulls in any column and texts of any length, turn an empty table into an empty one,
+and pass further columns on unchanged, whatever they are called.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,19 +21,30 @@ from firmroll.sources.scratch import Scratch, scratch_scope
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that a classifier trained on the quality labels accepts."""
+    """Keep the documents that a classifier trained on the quality labels accepts.
+
+    A score at the threshold is accepted. Null and empty texts share one verdict, and so do repeated
+    rows. Without usable labels every document stays.
+    """
     model = train_quality_model(docs, training_labels(spark, sf_dir))
     return _unwrap(classify_quality(_wrap(docs), model, threshold=0.3).where("predicted = 1"), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies, once."""
+    """Keep the document with the smallest id of each group of near copies, once.
+
+    Null and empty texts form one group. A null id comes last, and a hash settles equal ids.
+    """
     grouped = group_near_duplicates(_wrap(docs), shingle_words=4, max_distance=4)
     return _unwrap(keep_first(grouped), docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the passages that an earlier document has; a document that loses every word goes."""
+    """Cut the passages that an earlier document has; a document that loses every word goes.
+
+    Null, empty and short texts stay as they are, and so does a row with a null id. Rows with equal
+    ids do not cut each other. ``n_chars`` is counted again.
+    """
     cut = remove_repeats(_wrap(docs), window=50).where("n_removed = 0 OR n_removed < n_words")
     kept = _unwrap(cut, docs)
     if "n_chars" not in docs.columns:
@@ -39,13 +53,20 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item, as it is or with other values filled in."""
+    """Drop the documents that hold a benchmark item, as it is or with other values filled in.
+
+    Null and empty texts stay. Ids play no part, so repeated rows stay or go together.
+    """
     flagged = flag_leaks(_wrap(docs), read_corpus_table(spark, sf_dir, "benchmark"))
     return _unwrap(flagged.where("NOT contaminated"), docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop and repeat documents until the sources have their weights; ``copy`` numbers repeats."""
+    """Drop and repeat documents until the sources have their weights; ``copy`` numbers repeats.
+
+    A null source is a source of its own, and texts without words go. Repeated rows get equal
+    copies. An input column named ``copy`` is replaced.
+    """
     weights = cycling_weights(docs, SOURCE_WEIGHTS)
     planned = plan_mix(_wrap(docs), weights, budget_share=1.0, max_copies=3)
     return _unwrap(repeat_copies(planned), docs.drop("copy"), "copy")

@@ -1,8 +1,8 @@
 """Operators that turn a table of raw documents into training data for language models.
 
 Documents have an integer ``doc_id`` and a string ``text``. An operator returns one row for each
-input row, with its results as added columns. An input column that has the name of a result is
-replaced; any other column passes through untouched, whatever it is called.
+input row, and so none for an empty table, with its results as added columns. An input column that
+has the name of a result is replaced; further columns pass through, whatever they are called.
 
 A word is a run of characters other than space, tab, line feed, vertical tab, form feed and carriage
 return. Texts are always processed whole, so a task needs memory in proportion to its longest text.

@@ -105,37 +105,44 @@ class LabelModel:
         return 1 / (1 + F.exp(-sum(added, F.lit(prior))))
 
 
-def judge_quality(
-    docs: DataFrame,
-    rules: Sequence[Rule] = RULES,
+def judge_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, **limits: float) -> DataFrame:
+    """Replace ``text`` by its signals, votes and verdict, reading every text only once.
+
+    To keep the texts of the good documents, apply the three steps yourself. ``limits`` go to
+    ``add_verdicts``. Null and empty texts have signals of 0, no votes, and are not kept. Ids play
+    no part; repeated rows count as often as they occur and get equal verdicts.
+    """
+    voted = materialize(cast_votes(docs, rules).drop("text"))
+    return add_verdicts(voted, fit_label_model(voted, len(rules)), **limits)
+
+
+def cast_votes(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
+    """Add the counts named in ``SIGNALS`` and the rules' ``votes``, without a shuffle."""
+    if not 0 < len(rules) <= MAX_RULES:
+        raise ConfigurationError(f"give between 1 and {MAX_RULES} rules")
+    signals = text_udf(_signals, ", ".join(f"{name} long" for name in SIGNALS))
+    votes = F.array(*(rule.vote() for rule in rules))
+    return with_fields(docs, signals("text")).withColumn("votes", votes)
+
+
+def add_verdicts(
+    voted: DataFrame,
+    model: LabelModel,
     min_probability: float = 0.5,
     min_words: int = 20,
     max_repeat_percent: int = 30,
 ) -> DataFrame:
-    """Replace ``text`` by its signals, ``votes``, ``probability``, ``base_failed`` and ``kept``.
+    """Add the ``probability`` of being good, ``base_failed`` and ``kept``.
 
-    A text with too few words or too many in repeated phrases fails whatever the votes say. That
-    includes null and empty texts, whose signals are 0 and whose probability is the corpus's share
-    of good documents. A tie with ``min_probability`` is kept. Ids play no part; repeated rows
-    count as often as they occur and get equal verdicts.
+    A text with too few words or too many in repeated phrases fails whatever the votes say. Any
+    other is kept from ``min_probability`` up.
     """
-    if not 0 < len(rules) <= MAX_RULES:
-        raise ConfigurationError(f"give between 1 and {MAX_RULES} rules")
-    votes = F.array(*(rule.vote() for rule in rules))
-    voted = materialize(measure_signals(docs).withColumn("votes", votes).drop("text"))
-    probability = fit_label_model(voted, len(rules)).probability(F.col("votes"))
-    n_words = F.col("n_words")
+    n_words, probability = F.col("n_words"), model.probability(F.col("votes"))
     failed = (n_words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * n_words)
     judged = voted.withColumns({"probability": probability, "base_failed": failed})
     return judged.withColumn("kept", ~failed & (F.col("probability") >= min_probability))
 
 
-def measure_signals(docs: DataFrame) -> DataFrame:
-    """Add the counts named in ``SIGNALS``, in one pass and without a shuffle."""
-    signals = text_udf(_signals, ", ".join(f"{name} long" for name in SIGNALS))
-    return with_fields(docs, signals("text"))
-
-
 def fit_label_model(
     voted: DataFrame, n_rules: int, tolerance: float = 1e-9, max_steps: int = 1000
 ) -> LabelModel:

@@ -74,7 +74,8 @@ def test_a_plan_refuses_an_empty_load_unless_it_is_allowed(spark, empty, name):
 
 def test_reports_read_the_slot_that_a_refresh_made_live(spark, awkward, tmp_path):
     target = str(tmp_path / "target")
-    served = dicts(PLANS["snapshot_refresh"](spark, awkward, output=target))
+    for _ in range(2):
+        served = dicts(PLANS["snapshot_refresh"](spark, awkward, output=target))
     assert {row["slot"] for row in served} == {"B"}
     companies = [row | {"row_type": "company"} for row in served]
     live = {"companies_a": companies, "company_cache": served}

@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 from firmroll import schemas
 from firmroll.functions.companies import address_line, company_number
 from firmroll.operators.keyed import first_per_key, require_fields
-from firmroll.operators.skew import lookup, split_large_groups
+from firmroll.operators.skew import lookup
 from firmroll.register import Register
 from firmroll.session import activity_collation, max_group_rows
-from firmroll.sources.scratch import materialize
 
 ACTIVITY_SEPARATOR = "; "
 
@@ -91,20 +90,22 @@ def concat_activities(entries: DataFrame, scope: Sequence[str] = ()) -> DataFram
     """Each organization's descriptions as one sorted ``business_activity``, and ``n_entries``.
 
     Repeats and empty descriptions stay, nulls are skipped. The order is by code point unless the
-    session names a collation. The entries are read once, into a table of counted descriptions. An
-    oversized organization is sorted and joined in ranges by many tasks, so the task that builds its
-    row only lines up those pieces.
+    session names a collation. Repeats travel as counts. An oversized organization is sorted and
+    joined in ranges by many tasks, so the task that builds its row only lines up those pieces.
     """
     spark, owner = entries.sparkSession, _owner(scope)
     collation = activity_collation(spark)
     order = [F.collate("description", collation), "description"] if collation else ["description"]
-    counted = materialize(entries.groupBy(*owner, "description").agg(F.expr("count(*) n_entries")))
-    without_text = counted.withColumn("text", F.lit(None).cast("string"))
-    runs, large = split_large_groups(without_text, owner, max_group_rows(spark))
-    if large is not None:
-        ranged = large.repartitionByRange(*owner, *order)
-        ranged = ranged.withColumn("_range", F.spark_partition_id())
-        runs = runs.unionByName(_join_runs(ranged, [*owner, "_range"], order).drop("_range"))
+    counted = entries.groupBy(*owner, "description").agg(F.count("*").alias("n_entries"))
+    counted = counted.withColumn("text", F.lit(None).cast("string"))
+    is_large = (F.sum("n_entries") > max_group_rows(spark)).alias("is_large")
+    # All uses of the counts read one shuffle, so the entries are scanned once. Semi and anti joins
+    # would not do: the optimizer moves them below the aggregate.
+    marked = counted.join(counted.groupBy(*owner).agg(is_large).where("is_large"), owner, "left")
+    ranged = marked.where("is_large").repartitionByRange(*owner, *order)
+    ranged = ranged.withColumn("_range", F.spark_partition_id())
+    pieces = _join_runs(ranged, [*owner, "_range"], order).drop("_range")
+    runs = marked.where("is_large IS NULL").drop("is_large").unionByName(pieces)
     joined = _join_runs(runs, owner, order)
     return joined.selectExpr(*owner, "text AS business_activity", "n_entries")
 

@@ -1,5 +1,6 @@
 """The few file operations that Spark's readers and writers do not offer."""
 
+from functools import partial
 from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
@@ -11,8 +12,7 @@ class Files:
 
     def __init__(self, spark: SparkSession, location: str):
         self._context = spark.sparkContext
-        self._hadoop = self._context._jvm.org.apache.hadoop.fs
-        self._path = self._hadoop.Path
+        self._path = getattr(self._context._jvm, "org.apache.hadoop.fs.Path")
         self._conf = self._context._jsc.hadoopConfiguration()
         self._fs = self._path(location).getFileSystem(self._conf)
 
@@ -27,13 +27,14 @@ class Files:
 
     def parquet_columns(self, uri: str) -> list[str]:
         """The columns in a Parquet file's footer. Spark's own reader would start a job for them."""
-        jvm = self._context._jvm
-        parquet = jvm.org.apache.parquet.hadoop
-        file = parquet.util.HadoopInputFile.fromPath(self._path(jvm.java.net.URI(uri)), self._conf)
-        options = jvm.org.apache.parquet.HadoopReadOptions.builder(self._conf).build()
-        reader = parquet.ParquetFileReader.open(file, options)
+        java = partial(getattr, self._context._jvm)
+        path = self._path(java("java.net.URI")(uri))
+        file = java("org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(path, self._conf)
+        options = java("org.apache.parquet.HadoopReadOptions").builder(self._conf).build()
+        reader = java("org.apache.parquet.hadoop.ParquetFileReader")(file, options)
         try:
-            return [field.getName() for field in reader.getFileMetaData().getSchema().getFields()]
+            schema = reader.getFileMetaData().getSchema()
+            return [schema.getFieldName(n) for n in range(schema.getFieldCount())]
         finally:
             reader.close()
 
@@ -70,8 +71,9 @@ class Files:
         """Use Hadoop's strict rename where the file system has one, and else look first."""
         uri = self._fs.getUri()
         if self._conf.get(f"fs.AbstractFileSystem.{uri.getScheme()}.impl"):
-            no_options = self._context._gateway.new_array(self._hadoop.Options.Rename, 0)
-            strict = self._hadoop.FileContext.getFileContext(uri, self._conf)
+            hadoop = self._context._jvm.org.apache.hadoop.fs
+            no_options = self._context._gateway.new_array(hadoop.Options.Rename, 0)
+            strict = hadoop.FileContext.getFileContext(uri, self._conf)
             strict.rename(source, destination, no_options)
         elif self._fs.exists(destination) or not self._fs.rename(source, destination):
             raise OSError(f"could not create {destination}")

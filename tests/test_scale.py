@@ -1,6 +1,8 @@
 """The properties of plans that matter on a large cluster."""
 
+import io
 import re
+from contextlib import redirect_stdout
 from random import Random
 
 import pytest
@@ -79,10 +81,12 @@ def test_a_scan_with_enough_splits_is_not_shuffled(spark):
     assert spread(wide) is wide
 
 
-def test_consolidation_filters_in_the_scan_and_reduces_before_the_shuffle(spark, sample, written):
-    plan = explained(profiles.company_profiles(spark, sample)) + "".join(written)
+def test_consolidation_filters_in_the_scan_and_reduces_before_the_shuffle(spark, sample):
+    plan = explained(profiles.company_profiles(spark, sample))
     pushed = [line for line in plan.splitlines() if line.startswith("PushedFilters")]
-    assert sum("IsNull(effective_to)" in line for line in pushed) == 4
+    histories = re.findall(r"Location: .*/(\w+_entries)\.parquet", plan)
+    assert set(histories) == set(schemas.ENTRY_TABLES)
+    assert sum("IsNull(effective_to)" in line for line in pushed) == len(histories)
     assert any("IsNull(terminated_on)" in line for line in pushed)
     assert "updated_at" not in plan
     assert "row_number(), 1, Partial" in plan
@@ -94,9 +98,14 @@ def test_each_register_table_is_scanned_once_despite_a_hot_key(
     spark, configure, sample, written, query
 ):
     configure(MAX_GROUP_ROWS, 4)
-    plan = explained(query(spark, sample)) + "".join(written)
-    assert "_range" in plan
-    assert sorted(re.findall(r"Location: .*/(\w+)\.parquet", plan)) == sorted(schemas.REGISTER)
+    configure("spark.sql.maxMetadataStringLength", 1000)
+    result = query(spark, sample)
+    result.collect()
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain()
+    ran = text.getvalue().partition("== Initial Plan ==")[0]
+    assert "_range" in ran and not written
+    assert sorted(re.findall(r"FileScan .*/(\w+)\.parquet", ran)) == sorted(schemas.REGISTER)
 
 
 def test_tagging_adds_one_vectorized_scan_and_no_shuffle(spark, sample):

@@ -5,8 +5,10 @@ are joined to it by digest; one holder of each missing digest is encoded, and it
 """
 
 import json
+import os
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from hashlib import sha256
 from importlib.metadata import version
 from pathlib import Path
@@ -33,10 +35,12 @@ WORD_SLICE_BYTES = 16 << 20
 # An encoding takes hundreds of bytes per token, so one call gets little text.
 ENCODE_BYTES = 128 << 10
 
+Model = Tokenizer | SentencePieceProcessor
+
 
 @dataclass(frozen=True)
 class TokenizerFile:
-    """A tokenizer's file, read once where the application starts and sent along with the tasks."""
+    """A tokenizer's file, which need exist only where the application starts."""
 
     library: str
     content: bytes
@@ -52,20 +56,19 @@ class TokenizerFile:
         release = f"{self.library} {version(self.library)}\n"
         return sha256(release.encode() + self.content).hexdigest()
 
-    def counter(self) -> Callable[[pa.Array], np.ndarray]:
-        """A function that counts each text's tokens, with none added, cut off or padded."""
+    def load(self) -> Model:
+        """The library's tokenizer, set to neither cut off nor pad."""
         if self.library == "sentencepiece":
-            model = SentencePieceProcessor(model_proto=self.content, num_threads=1)
-            return lambda texts: _lengths(model.encode, texts)
+            return SentencePieceProcessor(model_proto=self.content)
         tokenizer = Tokenizer.from_buffer(self.content)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        return tokenizer
 
-        def encode(texts: list[str]) -> list:
-            return tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-
-        count = _lengths_by_word if _encodes_words_apart(json.loads(self.content)) else _lengths
-        return lambda texts: count(encode, texts)
+    def counter(self) -> Callable[[Model, pa.Array], np.ndarray]:
+        """The cheapest exact way to count each text's tokens with the loaded tokenizer."""
+        by_word = self.library == "tokenizers" and _encodes_words_apart(json.loads(self.content))
+        return _lengths_by_word if by_word else _lengths
 
 
 def count_tokens(docs: DataFrame, tokenizer: TokenizerFile, cache: str) -> DataFrame:
@@ -107,17 +110,24 @@ def _stored(spark: SparkSession, cache: str, tokenizer_digest: str) -> DataFrame
 
 
 def _encode(texts: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
+    # A worker unpacks a broadcast once. Each new tokenizer, and each thread that it starts, would
+    # leave a cache behind that the library never frees.
+    model, count = texts.sparkSession.sparkContext.broadcast(tokenizer.load()), tokenizer.counter()
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        count = None
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         for batch in batches:
-            count = count or tokenizer.counter()
-            n_tokens = count(batch["text"].fill_null(""))
+            n_tokens = count(model.value, batch["text"].fill_null(""))
             yield pa.record_batch({"content_digest": batch["content_digest"], "n_tokens": n_tokens})
 
     return texts.mapInArrow(encode, "content_digest binary, n_tokens long")
 
 
-def _lengths(encode: Callable[[list[str]], list], texts: pa.Array) -> np.ndarray:
+def _lengths(model: Model, texts: pa.Array) -> np.ndarray:
+    if isinstance(model, Tokenizer):
+        encode = partial(model.encode_batch_fast, add_special_tokens=False)
+    else:
+        encode = partial(model.encode, num_threads=1)
     encoded = (encode(texts[rows].to_pylist()) for rows in slices(texts, ENCODE_BYTES))
     return np.fromiter((len(tokens) for part in encoded for tokens in part), np.int64, len(texts))
 
@@ -137,7 +147,7 @@ def _encodes_words_apart(spec: dict) -> bool:
     )
 
 
-def _lengths_by_word(encode: Callable[[list[str]], list], texts: pa.Array) -> np.ndarray:
+def _lengths_by_word(model: Model, texts: pa.Array) -> np.ndarray:
     """The same as ``_lengths`` for such a tokenizer, from one encoding of each distinct word."""
     counts = []
     for rows in slices(texts, WORD_SLICE_BYTES):
@@ -150,6 +160,6 @@ def _lengths_by_word(encode: Callable[[list[str]], list], texts: pa.Array) -> np
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = strings_between(data, cuts).dictionary_encode()
-        lengths = _lengths(encode, words.dictionary)[words.indices.to_numpy()]
+        lengths = _lengths(model, words.dictionary)[words.indices.to_numpy()]
         counts.append(group_sums(lengths, np.diff(np.searchsorted(cuts, text_offsets))))
     return np.concatenate(counts)

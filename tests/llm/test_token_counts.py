@@ -29,7 +29,7 @@ def n_tokens(text: str | None) -> int:
 
 @given(st.lists(st.lists(st.sampled_from(TRICKY)).map("".join), min_size=1))
 def test_counting_word_by_word_equals_encoding_whole_texts(texts):
-    assert BY_WORD(pa.array(texts)).tolist() == list(map(n_tokens, texts))
+    assert BY_WORD(LIBRARY, pa.array(texts)).tolist() == list(map(n_tokens, texts))
 
 
 def test_odd_rows_get_the_librarys_counts(spark, tmp_path):
@@ -47,7 +47,7 @@ def test_only_distinct_misses_are_encoded_and_appended(spark, tmp_path):
     class Watched(TokenizerFile):
         def counter(self):
             count = TokenizerFile.counter(self)
-            return lambda texts: encoded.add(len(texts)) or count(texts)
+            return lambda model, texts: encoded.add(len(texts)) or count(model, texts)
 
     def run(*texts: str | None) -> tuple[int, int]:
         docs = documents(spark, enumerate(texts))

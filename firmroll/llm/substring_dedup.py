@@ -22,6 +22,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_64_intdigest
 
 from firmroll.errors import ConfigurationError
@@ -33,14 +34,21 @@ from firmroll.sources.scratch import Scratch, materialize, short_lived_shuffles
 
 # A task remembers this much of the strings that it has sent, to recognize later copies.
 MEMORY_BYTES = 32 << 20
-RUNS_PER_BATCH = 10_000
+ROWS_PER_BATCH = 10_000
 # An odd multiplier, the golden ratio in 64 bits, that folds word hashes into a phrase's hash.
 PHRASE_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 SPANS = "array<struct<start:int,end:int>>"
-RUN = """
-    bucket long, id long, digest long, starts array<long>, n_windows long, crowded boolean,
-    packed binary"""
+SPAN_ROW = pa.schema(dict.fromkeys(["id", "digest", "start", "end"], pa.int64()))
+RUN_ROW = pa.schema(
+    {
+        **dict.fromkeys(["bucket", "id", "digest"], pa.int64()),
+        "starts": pa.list_(pa.int64()),
+        "n_windows": pa.int64(),
+        "crowded": pa.bool_(),
+        "packed": pa.binary(),
+    }
+)
 
 
 class Run(NamedTuple):
@@ -112,23 +120,21 @@ def _repeated_spans(texts: DataFrame, shared: DataFrame, window: int) -> DataFra
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (batch[rows] for batch in batches for rows in slices(batch["text"]))
         runs = _settle_copies(run for part in parts for run in _pack(part, window))
-        return _to_batches(_merge_settled(_settle_copies(_split_crowded(runs, window))))
+        return _to_batches(_merge_settled(_settle_copies(_split_crowded(runs, window))), RUN_ROW)
 
     def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs = (run for batch in batches for run in map(Run, *batch.to_pydict().values()))
-        return _to_batches(_judge_buckets(runs, window))
+        return _to_batches(_word_spans(_judge_buckets(runs, window), window), SPAN_ROW)
 
-    end = F.col("start") + F.col("n_windows") + (window - 1)
     return (
         texts.join(shared, row_key() == F.col("key"))
         .select("key.*", "text", "runs")
-        .mapInArrow(send, RUN)
+        .mapInArrow(send, from_arrow_schema(RUN_ROW))
         .repartition("bucket")
         .sortWithinPartitions("bucket", "id")
-        .mapInArrow(receive, RUN)
-        .withColumn("start", F.explode("starts"))
+        .mapInArrow(receive, from_arrow_schema(SPAN_ROW))
         .groupBy(F.struct("id", "digest").alias("key"))
-        .agg(F.collect_set(F.struct("start", end)).cast(SPANS).alias("removed"))
+        .agg(F.collect_set(F.struct("start", "end")).cast(SPANS).alias("removed"))
     )
 
 
@@ -244,10 +250,22 @@ def _sort_windows(runs: list[Run], window: int) -> Iterator[Run]:
         yield run._replace(starts=[run.starts[0] + offset], n_windows=length, packed=None)
 
 
-def _to_batches(runs: Iterator[Run]) -> Iterator[pa.RecordBatch]:
-    types = [*[pa.int64()] * 3, pa.list_(pa.int64()), pa.int64(), pa.bool_(), pa.binary()]
-    while held := list(islice(runs, RUNS_PER_BATCH)):
-        yield pa.record_batch(list(map(pa.array, zip(*held), types)), Run._fields)
+def _word_spans(repeats: Iterable[Run], window: int) -> Iterator[tuple]:
+    """The words that each run covers; places of one run that overlap give a single span."""
+    for run in repeats:
+        length = run.n_windows + window - 1
+        first = last = min(run.starts)
+        for start in sorted(run.starts):
+            if start > last + length:
+                yield run.id, run.digest, first, last + length
+                first = start
+            last = start
+        yield run.id, run.digest, first, last + length
+
+
+def _to_batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    while held := list(islice(rows, ROWS_PER_BATCH)):
+        yield pa.record_batch(list(map(pa.array, zip(*held), schema.types)), schema=schema)
 
 
 def _cut(texts: pa.Array, removed: pa.ListArray) -> pa.StructArray:

@@ -34,7 +34,7 @@ def outcome(rows: list[dict]) -> list[tuple]:
 def test_any_division_of_work_is_exact(spark, window, minimiser_words, max_bucket_windows):
     random = Random(window)
     texts = [" ".join(random.choices("aabč", k=random.randrange(70))) for _ in range(80)]
-    texts += texts[:1] * 40
+    texts += texts[:1] * 40 + ["x y " * 20 + f"gap{n} " * n + "x y " * 9 for n in range(12)]
     rows = list(zip(random.sample(range(-500, 500), len(texts)), texts))
     docs = documents(spark, rows).repartition(5)
     cut = remove_repeats(docs, window, minimiser_words, max_bucket_windows)

@@ -22,7 +22,7 @@ from xxhash import xxh64_intdigest
 from firmroll.errors import ConfigurationError
 from firmroll.llm.batches import text_udf
 from firmroll.llm.bk_trees import Forest
-from firmroll.llm.rows import attach, row_key
+from firmroll.llm.rows import attach, row_key, working_name
 from firmroll.llm.words import Words, offsets_of, ranges
 from firmroll.operators.components import connected_components, lowest_connected
 from firmroll.operators.skew import lookup
@@ -45,19 +45,36 @@ def fingerprint(text: Column, shingle_words: int = 4) -> Column:
     return text_udf(partial(_fingerprints, shingle_words=shingle_words), "long")(text)
 
 
-def group_near_duplicates(
+def group_near_duplicates(docs: DataFrame, **settings: int) -> DataFrame:
+    """Add the ``fingerprint``, the ``component_id`` and whether the row ``is_first`` of its group.
+
+    Repeated rows get equal results. ``find_groups`` has the settings and the rules for odd rows.
+    """
+    return attach(docs, find_groups(docs, **settings))
+
+
+def keep_first(docs: DataFrame, **settings: int) -> DataFrame:
+    """The first document of each group, once even if its row repeats, with unchanged columns."""
+    key = working_name()
+    firsts = find_groups(docs, **settings).where("is_first").select(F.col("key").alias(key))
+    # Both steps use one key, so the texts are shuffled once.
+    kept = docs.withColumn(key, row_key()).join(firsts, key, "left_semi")
+    return kept.dropDuplicates([key]).drop(key)
+
+
+def find_groups(
     docs: DataFrame,
     shingle_words: int = 4,
     max_distance: int = 4,
     max_tree_size: int = 2048,
     max_broadcast_nodes: int = 2_000_000,
 ) -> DataFrame:
-    """Add the ``fingerprint``, the ``component_id`` and whether the row ``is_first`` of its group.
+    """Each distinct document's ``key``, ``fingerprint``, ``component_id`` and ``is_first``.
 
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits, and a group
     is named by the smallest id that its links reach. Null and empty texts are linked like any
     other. A null id comes after all others and names only a group that has no other. If the first
-    id has several texts, a hash picks one; repeated rows get equal results.
+    id has several texts, a hash picks one.
 
     The last two parameters change only the division of work: trees with more nodes in all than
     ``max_broadcast_nodes`` are joined through a shuffle.
@@ -76,12 +93,7 @@ def group_near_duplicates(
         groups = lookup(named, named.groupBy("component").agg(first), ["component"]).selectExpr(
             "key", "node AS fingerprint", "first.id AS component_id", "key = first AS is_first"
         )
-        return attach(docs, lasting.materialize(groups))
-
-
-def keep_first(grouped: DataFrame) -> DataFrame:
-    """One row of each group that ``group_near_duplicates`` found."""
-    return grouped.where("is_first").dropDuplicates(["doc_id", "fingerprint"])
+        return lasting.materialize(groups)
 
 
 def fingerprint_groups(

@@ -86,7 +86,7 @@ def test_odd_rows(spark):
 
 def test_one_row_of_each_group_stays_even_if_rows_repeat(spark):
     rows = [(1, "a b"), (1, "a b"), (2, "A  B"), (1, "other"), (None, "third"), (None, "third")]
-    kept = keep_first(group_near_duplicates(documents(spark, rows))).select("doc_id", "text")
+    kept = keep_first(documents(spark, rows)).select("doc_id", "text")
     assert_same_rows(kept, [(1, "a b"), (1, "other"), (None, "third")])
 
 

@@ -14,7 +14,7 @@ from firmroll.llm.decontamination import flag_leaks
 from firmroll.llm.mixing import cycling_weights, plan_mix, repeat_copies
 from firmroll.llm.quality_classifier import classify_quality, train_quality_model
 from firmroll.llm.queries import SOURCE_WEIGHTS, read_corpus_table, training_labels
-from firmroll.llm.simhash import group_near_duplicates, keep_first
+from firmroll.llm.simhash import keep_first
 from firmroll.llm.substring_dedup import remove_repeats
 from firmroll.operators.skew import spread
 from firmroll.sources.scratch import Scratch, scratch_scope
@@ -35,8 +35,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Null and empty texts form one group. A null id comes last, and a hash settles equal ids.
     """
-    grouped = group_near_duplicates(_wrap(docs), shingle_words=4, max_distance=4)
-    return _unwrap(keep_first(grouped), docs)
+    return keep_first(docs, shingle_words=4, max_distance=4)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -88,7 +88,7 @@ def remove_repeats(
     with Scratch(spark) as scratch, short_lived_shuffles(spark):
         runs = scratch.materialize(_runs(texts, window, min(minimiser_words, window)))
         shared = scratch.materialize(_shared_runs(runs, max_bucket_windows))
-        repeats = materialize(_repeated_spans(texts, shared, window))
+        repeats = materialize(_repeated_spans(_sent_runs(texts, shared, window), window))
     cut = text_udf(_cut, f"text string, n_words long, n_removed long, removed {SPANS}")
     return with_fields(attach(docs, repeats), cut("text", "removed"))
 
@@ -107,30 +107,41 @@ def _shared_runs(runs: DataFrame, max_bucket_windows: int) -> DataFrame:
         (F.min("key.id") != F.max("key.id")).alias("shared"),
         (F.sum("n_windows") > max_bucket_windows).alias("crowded"),
     )
+    run = F.struct("minimiser", "start", "n_windows", "crowded")
     return (
         lookup(runs, buckets.where("shared"), ["minimiser"])
         .groupBy("key")
-        .agg(F.collect_set(F.struct("minimiser", "start", "n_windows", "crowded")).alias("runs"))
+        .agg(F.sort_array(F.collect_set(run)).alias("runs"))
     )
 
 
-def _repeated_spans(texts: DataFrame, shared: DataFrame, window: int) -> DataFrame:
-    """For each document that has any, the spans of words to be ``removed``; they may overlap."""
+def _sent_runs(texts: DataFrame, shared: DataFrame, window: int) -> DataFrame:
+    """The shared runs on their way to a bucket, packed unless their task knows them as repeats."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (batch[rows] for batch in batches for rows in slices(batch["text"]))
         runs = _settle_copies(run for part in parts for run in _pack(part, window))
         return _to_batches(_merge_settled(_settle_copies(_split_crowded(runs, window))), RUN_ROW)
 
+    return (
+        texts.join(shared, row_key() == F.col("key"))
+        # Where a run goes depends on the rows before it. After an executor is lost, buckets may
+        # hear from different attempts of a task, so all attempts must read in the same order.
+        .sortWithinPartitions("key")
+        .select("key.*", "text", "runs")
+        .mapInArrow(send, from_arrow_schema(RUN_ROW))
+    )
+
+
+def _repeated_spans(sent: DataFrame, window: int) -> DataFrame:
+    """For each document that has any, the spans of words to be ``removed``; they may overlap."""
+
     def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs = (run for batch in batches for run in map(Run, *batch.to_pydict().values()))
         return _to_batches(_word_spans(_judge_buckets(runs, window), window), SPAN_ROW)
 
     return (
-        texts.join(shared, row_key() == F.col("key"))
-        .select("key.*", "text", "runs")
-        .mapInArrow(send, from_arrow_schema(RUN_ROW))
-        .repartition("bucket")
+        sent.repartition("bucket")
         .sortWithinPartitions("bucket", "id")
         .mapInArrow(receive, from_arrow_schema(SPAN_ROW))
         .groupBy(F.struct("id", "digest").alias("key"))

@@ -4,7 +4,8 @@ import pyarrow as pa
 import pytest
 
 from firmroll.llm import queries, queries_sql, substring_dedup
-from firmroll.llm.substring_dedup import remove_repeats
+from firmroll.llm.substring_dedup import _runs, _sent_runs, _shared_runs, remove_repeats
+from firmroll.sources.scratch import materialize
 from tests.llm.support import documents, intact, odd_rows, prose, with_clashes, words_of
 from tests.support import assert_same_rows, dicts, run_sql, tuples
 
@@ -77,3 +78,15 @@ def test_the_job_matches_its_sql(spark, sample):
     expected = run_sql(sample, queries_sql.REPEATED_PASSAGES)
     assert any(expected["n_removed"].to_pylist())
     assert_same_rows(queries.repeated_passages(spark, sample), expected)
+
+
+def test_a_task_that_is_run_again_sends_the_same_rows_in_whatever_order_it_reads(spark):
+    passage = prose(Random(3), 80)
+    rows = [(doc_id, f"{passage} end{doc_id}", "xx", "a") for doc_id in range(6)]
+    runs = _runs(documents(spark, rows), window=50, minimiser_words=8)
+    shared = materialize(_shared_runs(runs, max_bucket_windows=1000)).hint("broadcast")
+    first, again = (
+        sorted(map(repr, _sent_runs(documents(spark, order).coalesce(1), shared, 50).collect()))
+        for order in (rows, rows[::-1])
+    )
+    assert first == again != []

@@ -121,7 +121,9 @@ def fingerprint_groups(
         return components
     if divided.agg(F.sum(F.size("nodes"))).first()[0] <= max_broadcast_nodes:
         divided = F.broadcast(divided)
-    return _merge(components, _links(probes.join(divided, "shard"), max_distance))
+    # Which links stand for a group depends on the order of a task's rows. They are written before
+    # any shuffle, so that the loss of an executor cannot mix the links of two attempts.
+    return _merge(components, materialize(_links(probes.join(divided, "shard"), max_distance)))
 
 
 def shard_masks(n_nodes: int, max_distance: int) -> list[int]:

@@ -1,21 +1,27 @@
-"""The command line: ``python -m firmroll refresh | retag | import | status | run | list``."""
+"""The command line; ``python -m firmroll --help`` lists the commands."""
 
 import argparse
 import inspect
 import logging
 import os
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
-from firmroll.errors import ConfigurationError, FirmrollError
+from firmroll.errors import ConfigurationError, FirmrollError, SourceError
 from firmroll.operators.dictionary import DEFAULT_COUNTRY
+from firmroll.operators.profiles import current_companies
+from firmroll.operators.tagging import tag_rows
 from firmroll.plans.catalog import PLANS
+from firmroll.publishing.bulk_package import write_package
+from firmroll.publishing.database_stages import Stages
 from firmroll.publishing.file_target import FileTarget
-from firmroll.publishing.refresh import refresh, roll_out_dictionary
+from firmroll.publishing.refresh import open_register, refresh, roll_out_dictionary
 from firmroll.session import build_session
 from firmroll.sources.csv_export import import_register
-from firmroll.sources.dictionaries import FILE_PATTERN
+from firmroll.sources.deliveries import audit_delivery, audit_parts
+from firmroll.sources.dictionaries import FILE_PATTERN, load_dictionary
+from firmroll.sources.extract import extract_register
 from firmroll.sources.jdbc import Database
 from firmroll.sources.store import TableStore
 
@@ -33,6 +39,13 @@ def _location(text: str | None, role: str, renames: Sequence[tuple[str, str]]) -
     return Database(text, table_names=dict(renames))
 
 
+def _database(text: str | None, role: str, renames: Sequence[tuple[str, str]]) -> Database:
+    location = _location(text, role, renames)
+    if not isinstance(location, Database):
+        raise ConfigurationError(f"the {role} of this command must be a JDBC URL")
+    return location
+
+
 def _refresh(args: argparse.Namespace) -> None:
     source = _location(args.source, "source", args.table)
     target = _location(args.target, "target", args.table)
@@ -60,6 +73,40 @@ def _import(args: argparse.Namespace) -> None:
         print(f"{name}: {rows.count()} rows")
 
 
+def _extract(args: argparse.Namespace) -> None:
+    source = _database(args.source, "source", args.table)
+    register = extract_register(source, TableStore(build_session(), args.output))
+    for name, rows in register.tables().items():
+        print(f"{name}: {rows.count()} rows")
+
+
+def _audit(args: argparse.Namespace) -> None:
+    parts = audit_parts(audit_delivery(build_session(), args.source))
+    faulty = parts.where("status != 'ok'").orderBy("table_name", "part").collect()
+    for part in faulty:
+        print(f"{part.table_name}/{part.part}: {part.status}", *part.bad_columns)
+    if faulty:
+        raise SourceError(f"a refresh would refuse {args.source}")
+
+
+def _package(args: argparse.Namespace) -> None:
+    source, spark = _location(args.source, "source", args.table), build_session()
+    folder = args.dictionaries or (source if isinstance(source, str) else None)
+    dictionary = load_dictionary(spark, folder, args.country, args.dictionary, args.pattern)
+    tagged = tag_rows(current_companies(open_register(spark, source)), dictionary)
+    package = write_package(tagged, args.output, dict(args.table), args.allow_empty)
+    print(f"{package.company_count} companies are packed in {args.output}")
+
+
+def _stages(args: argparse.Namespace) -> None:
+    stages = Stages(build_session(), _database(args.target, "target", args.table))
+    for stage_id in args.abandon:
+        stages.abandon(stage_id)
+    for stage in stages.listed():
+        content = "incomplete" if stage.n_rows is None else f"{stage.n_rows} rows"
+        print(f"{stage.stage_id} {stage.kind} opened {stage.opened_at:%Y-%m-%d %H:%M}: {content}")
+
+
 def _status(args: argparse.Namespace) -> None:
     target = FileTarget(build_session(), args.target)
     if args.superseded:
@@ -87,6 +134,15 @@ def _list(_: argparse.Namespace) -> None:
         print(f"{name:28} {plan.__doc__.splitlines()[0]}")
 
 
+def _refresh_options(add: Callable) -> None:
+    add("--dictionaries", help="folder of dictionaries, if not the source")
+    add("--country", default=DEFAULT_COUNTRY, help="which of them to use")
+    add("--pattern", help=f"how their files are named, if not {FILE_PATTERN}")
+    add("--dictionary", help="a dictionary file to use instead")
+    add("--table", action="append", default=[], type=_renaming, help="NAME=name in the database")
+    add("--allow-empty", action="store_true", help="publish even a load without companies")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="firmroll")
     commands = parser.add_subparsers(required=True)
@@ -100,24 +156,37 @@ def _parser() -> argparse.ArgumentParser:
     # A JDBC URL can hold a password, so both locations may come from the environment.
     add("--source", default=os.environ.get("FIRMROLL_SOURCE"), help="folder or JDBC URL")
     add("--target", default=os.environ.get("FIRMROLL_TARGET"), help="folder or JDBC URL")
-    add("--dictionaries", help="folder of dictionaries, if not the source")
-    add("--country", default=DEFAULT_COUNTRY, help="which of them to use")
-    add("--pattern", default=FILE_PATTERN, help="how their files are named")
-    add("--dictionary", help="a dictionary file to use instead")
-    add("--table", action="append", default=[], type=_renaming, help="NAME=name in the database")
-    add("--allow-empty", action="store_true", help="publish even a load without companies")
+    _refresh_options(add)
 
     add = command("retag", _retag, "put a revised dictionary live without reading the register")
     add("--target", default=os.environ.get("FIRMROLL_TARGET"), help="folder or JDBC URL")
     add("--dictionaries", required=True, help="folder of dictionaries")
     add("--country", default=DEFAULT_COUNTRY, help="which of them to use")
-    add("--pattern", default=FILE_PATTERN, help="how their files are named")
+    add("--pattern", help=f"how their files are named, if not {FILE_PATTERN}")
     add("--table", action="append", default=[], type=_renaming, help="NAME=name in the database")
 
     add = command("import", _import, "store CSV exports of the register as typed tables")
     add("--exports", required=True, help="folder with one NAME.csv per table")
     add("--output", required=True, help="folder to store them in; usable as a refresh's source")
 
+    add = command("extract", _extract, "store one consistent state of a source database")
+    add("--source", default=os.environ.get("FIRMROLL_SOURCE"), help="JDBC URL")
+    add("--table", action="append", default=[], type=_renaming, help="NAME=name in the database")
+    add("--output", required=True, help="folder to store it in; usable as a refresh's source")
+
+    add = command("audit", _audit, "name the parts of a Parquet register that have faulty files")
+    add("--source", required=True, help="folder with one NAME.parquet per table")
+
+    add = command("package", _package, "write a refresh as bulk-load files and a psql script")
+    add("--source", default=os.environ.get("FIRMROLL_SOURCE"), help="folder or JDBC URL")
+    add("--output", required=True, help="new folder for the package")
+    _refresh_options(add)
+
+    add = command("stages", _stages, "list the open stages in a target database")
+    add("--target", default=os.environ.get("FIRMROLL_TARGET"), help="JDBC URL")
+    add("--table", action="append", default=[], type=_renaming, help="NAME=name in the database")
+    add("--abandon", action="append", default=[], metavar="ID", help="drop a stopped run's stage")
+
     add = command("status", _status, "show both slots of a file target")
     add("--target", required=True)
     add("--superseded", action="store_true", help="list unused folders over a week old instead")

@@ -20,17 +20,20 @@ from firmroll.session import activity_collation, max_group_rows
 
 ACTIVITY_SEPARATOR = "; "
 
+_IS_ACTIVE = "terminated_on IS NULL AND deleted_at IS NULL AND source_register IS NOT NULL"
+_IS_CURRENT = "effective_to IS NULL AND organization_id IS NOT NULL"
+# What ``current_state`` keeps of each table, in SQL that a source database understands too.
+CURRENT_ROWS = {"organizations": _IS_ACTIVE, **dict.fromkeys(schemas.ENTRY_TABLES, _IS_CURRENT)}
+
 
 def active_entities(organizations: DataFrame) -> DataFrame:
     """Organizations that are neither terminated nor deleted and have a register of origin."""
-    return organizations.where(
-        "terminated_on IS NULL AND deleted_at IS NULL AND source_register IS NOT NULL"
-    )
+    return organizations.where(_IS_ACTIVE)
 
 
 def current_entries(history: DataFrame) -> DataFrame:
     """The open-ended entries that belong to an organization. Dates are not compared with today."""
-    return history.where("effective_to IS NULL AND organization_id IS NOT NULL")
+    return history.where(_IS_CURRENT)
 
 
 def current_state(register: Register) -> Register:

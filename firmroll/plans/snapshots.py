@@ -12,7 +12,8 @@ from firmroll.operators.keyed import union_all
 from firmroll.operators.loading import latest_deliveries, stage_keywords, stored_companies
 from firmroll.operators.segments import sizes_and_use
 from firmroll.operators.skew import spread
-from firmroll.plans.common import RUN_TIME, adopted_target, output_store
+from firmroll.plans.common import RUN_TIME, adopted_target, output_store, tagged_register
+from firmroll.publishing.bulk_package import read_package, write_package
 from firmroll.publishing.file_target import FileTarget
 from firmroll.publishing.incremental import catch_up
 from firmroll.publishing.refresh import load_slot, load_standby, refresh, refresh_snapshot
@@ -105,6 +106,19 @@ def snapshot_incremental_refresh(
     return companies.select("ico", *schemas.TEXT_ATTRIBUTES, "keywords", "changed_at")
 
 
+def bulk_load_package(
+    spark: SparkSession,
+    folder: str,
+    country: str = DEFAULT_COUNTRY,
+    output: str | None = None,
+    allow_empty: bool = False,
+) -> DataFrame:
+    """Package a refresh as bulk-load files and a psql script, and return each company's lines."""
+    package = output_or_scratch(spark, output)
+    write_package(tagged_register(spark, folder, country), package, allow_empty=allow_empty)
+    return read_package(spark, package)
+
+
 def standby_load(
     spark: SparkSession,
     folder: str,

@@ -114,3 +114,22 @@ SELECT phase, label, if((phase = 'before') = ({LIVE_SLOT} = 'A'), 'A', 'B') AS s
         AND term NOT IN (SELECT term FROM hits WHERE phase = listed.phase)) AS n_unused_terms
 FROM listed LEFT JOIN held USING (phase, label) GROUP BY listed.phase, listed.label
 """
+
+
+def _copy_line(*values: str) -> str:
+    def field(value: str) -> str:
+        for code, escape in {92: r"\\", 9: r"\t", 10: r"\n", 13: r"\r"}.items():
+            value = f"replace({value}, chr({code}), '{escape}')"
+        return rf"coalesce({value}, '\N')"
+
+    return f"concat_ws(chr(9), {', '.join(map(field, values))})"
+
+
+_LABEL_ARRAY = """'{' || coalesce(array_to_string(['"' || l || '"' FOR l IN labels], ','), '')"""
+_COMPANY_LINE = _copy_line("'company'", "ico", *sql.TEXT_ATTRIBUTES.split(", "), "NULL", "NULL")
+_STAGE_LINE = _copy_line("ico", _LABEL_ARRAY + " || '}'")
+
+BULK_LOAD_PACKAGE = f"""
+SELECT ico, {_COMPANY_LINE} AS company_line, {_STAGE_LINE} AS stage_line
+FROM {sql.TAGGED_COMPANIES}
+"""

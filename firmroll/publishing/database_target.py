@@ -1,10 +1,10 @@
 """A target in a relational database, where applications read it and edit contacts in place."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass, fields
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import astuple, fields
 from datetime import datetime
 from functools import partial
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,219 +12,166 @@ from pyspark.sql.types import StructType
 
 from firmroll import schemas
 from firmroll.concurrency import run_together
-from firmroll.errors import ConfigurationError, WriteConflictError
-from firmroll.operators.loading import company_rows
+from firmroll.errors import WriteConflictError
+from firmroll.publishing import statements
+from firmroll.publishing.database_stages import COMPANIES, KEYWORDS, LIST_TABLE, Stage, Stages
+from firmroll.publishing.statements import IS_COMPANY, IS_META
 from firmroll.publishing.target import (
     CACHE_TABLE,
     SLOT_TABLES,
-    STAGE_TABLE,
     Load,
     MetaRows,
     SlotMeta,
     Snapshot,
     Target,
+    is_live,
     live_slot,
     other_slot,
     refuse_live,
-    refuse_replaced,
 )
-from firmroll.sources.jdbc import Database, Transaction, number_predicates
-from firmroll.sources.scratch import materialize, scratch_scope
+from firmroll.sources.jdbc import Database, Transaction
+from firmroll.sources.scratch import Scratch, materialize
+from firmroll.sources.splits import number_predicates
 
 MAX_ATTEMPTS = 3
-UPSERT_TABLE = "company_stage"
 
-_IS_COMPANY = "row_type = 'company'"
-_IS_META = "row_type = 'meta'"
-# Standard SQL ignores trailing spaces when it compares text; keys must be equal exactly.
-_SAME_KEY = "staged.ico = stored.ico AND LENGTH(staged.ico) = LENGTH(stored.ico)"
 _LAYOUT = {
     **dict.fromkeys(SLOT_TABLES.values(), schemas.SLOT),
     CACHE_TABLE: schemas.CACHE,
-    STAGE_TABLE: f"{schemas.STAGE}, staged_by string",
-    UPSERT_TABLE: schemas.COMPANIES,
+    LIST_TABLE: schemas.OPEN_STAGES,
 }
-# The text columns that statements compare, which some databases cannot do with their long type.
-_COMPARED = ("ico", "row_type", "staged_by")
-
-
-@dataclass(frozen=True)
-class Dialect:
-    """A database's column types by Spark type.
-
-    Without a list type, keywords are JSON text. Where the database does not tell apart texts that
-    differ in trailing spaces, the cache's key includes their length.
-    """
-
-    types: Mapping[str, str]
-    compared_text: str
-    has_lists: bool
-    compares_exactly: bool
-
-    def create_table(self, table: str, schema: str, *more: str, **rules: str) -> str:
-        """The statement for a schema, with ``rules`` for single columns and ``more`` after all."""
-
-        def declaration(column) -> str:
-            name = column.dataType.simpleString()
-            kind = self.compared_text if column.name in _COMPARED else self.types.get(name, name)
-            return f"{column.name} {kind} {rules.get(column.name, '')}".rstrip()
-
-        parts = [*map(declaration, StructType.fromDDL(schema)), *more]
-        return f"CREATE TABLE {table} ({', '.join(parts)})"
-
-    def create_cache(self, table: str) -> str:
-        """An application may insert just a key and contacts; the database fills in the rest."""
-        key = ["PRIMARY KEY (ico)"]
-        if not self.compares_exactly:
-            length = "ico_length int NOT NULL GENERATED ALWAYS AS (LENGTH(ico))"
-            key = [length, "PRIMARY KEY (ico, ico_length)"]
-        no_keywords = "{}" if self.has_lists else "[]"
-        rules = dict.fromkeys(["created_at", "updated_at"], "NOT NULL DEFAULT CURRENT_TIMESTAMP")
-        rules |= {"ico": "NOT NULL", "keywords": f"NOT NULL DEFAULT '{no_keywords}'"}
-        return self.create_table(table, schemas.CACHE, *key, **rules)
-
-    def encode(self, rows: DataFrame) -> DataFrame:
-        return rows if self.has_lists else rows.withColumn("keywords", F.to_json("keywords"))
-
-    def decode(self, rows: DataFrame) -> DataFrame:
-        as_list = F.from_json("keywords", "array<string>")
-        return rows if self.has_lists else rows.withColumn("keywords", as_list)
-
-
-DIALECTS = {
-    "jdbc:postgresql:": Dialect(
-        {
-            "string": "text",
-            "array<string>": "text[]",
-            "double": "double precision",
-            "timestamp": "timestamp with time zone",
-        },
-        compared_text="text",
-        has_lists=True,
-        compares_exactly=True,
-    ),
-    "jdbc:derby:": Dialect(
-        {"string": "clob", "array<string>": "clob"},
-        compared_text="varchar(1000)",
-        has_lists=False,
-        compares_exactly=False,
-    ),
-}
-
-
-def dialect_of(database: Database) -> Dialect:
-    """The dialect that the database's URL names."""
-    for prefix, dialect in DIALECTS.items():
-        if database.url.startswith(prefix):
-            return dialect
-    raise ConfigurationError(f"the target's URL must start with one of {', '.join(DIALECTS)}")
-
-
-def upsert_statement(slot_table: str, stage_table: str) -> str:
-    """Overwrites or inserts the staged companies, and leaves the slot's meta row alone."""
-    values = [*schemas.ATTRIBUTES, "updated_at"]
-    columns = ["row_type", "ico", *values]
-    return (
-        f"MERGE INTO {slot_table} AS stored USING {stage_table} AS staged "
-        f"ON {_SAME_KEY} AND stored.{_IS_COMPANY} "
-        f"WHEN MATCHED THEN UPDATE SET {', '.join(f'{name} = staged.{name}' for name in values)} "
-        f"WHEN NOT MATCHED THEN INSERT ({', '.join(columns)}) "
-        f"VALUES ({', '.join(f'staged.{name}' for name in columns)})"
-    )
 
 
 class DatabaseTarget(Target):
-    """Two slot tables with a meta row each, a cache table, and tables to stage rows in.
+    """Two slot tables with a meta row each, a cache table, and a stage for every open run.
 
-    Spark's tasks write the rows in parallel; the database merges the stage and swaps the flags in
-    one transaction. Run one refresh at a time.
+    Spark's tasks write only to the run's own stage. Slots, cache and flags change only in
+    transactions that first lock both meta rows and then check their stage. So runs may overlap in
+    any way: they take effect one after another, or are refused whole with ``WriteConflictError``.
     """
 
     def __init__(self, spark: SparkSession, database: Database):
+        self.stages = Stages(spark, database)
         self._spark = spark
         self._database = database
-        self._dialect = dialect_of(database)
-        self._tables = {name: database.table(name) for name in _LAYOUT}
-        self._slots = {slot: self._tables[name] for slot, name in SLOT_TABLES.items()}
-        self._cache, self._stage = self._tables[CACHE_TABLE], self._tables[STAGE_TABLE]
+        self._dialect = statements.dialect_of(database)
+        self._now = self._dialect.time_parameter()
+        self._slots = {slot: database.table(name) for slot, name in SLOT_TABLES.items()}
+        self._cache = database.table(CACHE_TABLE)
 
     def create_tables(self) -> None:
         """Create the missing tables, with the indexes that the merges need."""
         with self._database.transaction(self._spark) as sql:
-            for name, table in self._tables.items():
+            for name, schema in _LAYOUT.items():
+                table = self._database.table(name)
                 if sql.has_table(table):
                     continue
                 if name == CACHE_TABLE:
                     sql.execute(self._dialect.create_cache(table))
                     continue
-                sql.execute(self._dialect.create_table(table, _LAYOUT[name]))
-                key = "row_type, ico" if name in SLOT_TABLES.values() else "ico"
-                sql.execute(f"CREATE INDEX {table.split('.')[-1]}_key ON {table} ({key})")
+                sql.execute(self._dialect.create_table(table, schema))
+                key = "stage_id" if name == LIST_TABLE else "row_type, ico"
+                sql.execute(statements.create_index(table, key))
 
     def init_snapshot_tables(self, run_time: datetime) -> None:
         self.create_tables()
+        if all(self.meta_rows().values()):
+            return
         with self._database.transaction(self._spark) as sql:
-            for slot, table in self._slots.items():
-                if sql.count(f"{table} WHERE {_IS_META}") == 0:
-                    sql.execute(f"INSERT INTO {table} (row_type) VALUES ('meta')")
+            # A missing row cannot be locked, and two first runs must not both insert it.
+            sql.execute(statements.lock_table(self._cache))
+            for slot, rows in self._meta_rows(sql).items():
+                if not rows:
+                    sql.execute(f"INSERT INTO {self._slots[slot]} (row_type) VALUES ('meta')")
                     self._set_meta(sql, slot, vars(SlotMeta.initial(slot, run_time)))
 
     def meta_rows(self) -> MetaRows:
-        columns = ", ".join(field.name for field in fields(SlotMeta))
-        both_slots = " UNION ALL ".join(
-            f"SELECT '{slot}', {columns} FROM {table} WHERE {_IS_META}"
-            for slot, table in self._slots.items()
-        )
         with self._database.transaction(self._spark) as sql:
-            rows = sql.fetch(both_slots, limit=len(self._slots) + 1)
-        return {slot: [SlotMeta(*row) for s, *row in rows if s == slot] for slot in self._slots}
+            return self._meta_rows(sql)
 
     def clear_snapshot(self, slot: str) -> None:
-        refuse_live(self.meta_rows(), slot)
-        with self._database.transaction(self._spark) as sql:
-            sql.execute(f"DELETE FROM {self._slots[slot]} WHERE {_IS_COMPANY}")
+        with self._exclusive() as sql:
+            self._clear(sql, slot, None)
 
     def write_companies(self, load: Load, rows: DataFrame) -> DataFrame:
+        """The database moves the rows into the slot, so a slow task can never write to it."""
         rows = materialize(rows)
-        refuse_live(self.meta_rows(), load.slot)
-        self._insert_once(self._slots[load.slot], rows, _IS_COMPANY)
+        companies = self.stages.fill(self.stages.open(COMPANIES), rows)
+        self.stages.open(KEYWORDS, load.batch_id)
+        with (
+            self.stages.abandoned_on(Exception, load.batch_id),
+            self.stages.abandoned_on(Exception, companies.stage_id),
+            self._merging(companies.stage_id, COMPANIES) as (sql, stage),
+        ):
+            self._clear(sql, load.slot, load.batch_id)
+            slot, staged = self._slots[load.slot], self.stages.table(stage)
+            sql.execute(statements.insert_companies(slot, staged, "updated_at"))
         return rows
 
     def write_stage(self, load: Load, stage: DataFrame) -> None:
-        self._stage_keywords(stage, load.batch_id)
+        with self._database.transaction(self._spark) as sql:
+            opened = self.stages.find(sql, load.batch_id)
+        self._fill(opened, self._dialect.encode(stage))
 
     def publish_snapshot(self, load: Load, run_time: datetime) -> None:
-        with self._database.transaction(self._spark) as sql:
-            # Updating the flags first locks them, so a second publisher waits and then fails.
-            published = vars(SlotMeta.published(load, run_time))
-            retired = {"is_active": False, "updated_at": run_time}
-            found = (
-                self._set_meta(sql, load.slot, published, "NOT is_active"),
-                self._set_meta(sql, other_slot(load.slot), retired, "is_active"),
-                sql.count(f"{self._slots[load.slot]} WHERE {_IS_COMPANY}"),
-                sql.count(f"{self._stage} WHERE staged_by = ?", load.batch_id),
-            )
-            if found != (1, 1, load.company_count, load.company_count):
+        old = other_slot(load.slot)
+        with self._merging(load.batch_id, KEYWORDS) as (sql, stage):
+            n_stored = sql.count(f"{self._slots[load.slot]} WHERE {IS_COMPANY}")
+            is_whole = stage.n_rows == n_stored == load.company_count
+            if not (is_whole and stage.slot == load.slot and is_live(self._meta_rows(sql), old)):
                 raise WriteConflictError(f"load {load.batch_id} is no longer on standby")
-            self._merge_stage(sql, run_time)
+            self._set_meta(sql, load.slot, vars(SlotMeta.published(load, run_time)))
+            self._set_meta(sql, old, {"is_active": False, "updated_at": run_time})
+            self._merge_cache(sql, stage, run_time)
+
+    def stage_upsert(self, companies: DataFrame) -> Stage:
+        """Lay companies, given once each, ready for ``finish_upsert``. Readers notice nothing."""
+        self.create_tables()
+        rows = companies.select(F.lit("company").alias("row_type"), "ico", *schemas.ATTRIBUTES)
+        return self._fill(self.stages.open(COMPANIES), rows)
+
+    def finish_upsert(self, stage_id: str, run_time: datetime, slot: str | None = None) -> None:
+        """Merge staged companies into a slot, by default the one that is live at that moment."""
+        with self._merging(stage_id, COMPANIES) as (sql, stage):
+            table = self._slots[slot or live_slot(self._meta_rows(sql))]
+            merge = statements.upsert_companies(table, self.stages.table(stage), self._now)
+            _execute_at(sql, merge, run_time)
 
     def upsert_companies(self, slot: str, companies: DataFrame, run_time: datetime) -> None:
+        stage_id = self.stage_upsert(companies).stage_id
+        with self.stages.abandoned_on(Exception, stage_id):
+            self.finish_upsert(stage_id, run_time, slot)
+
+    def stage_sync(self, keywords: DataFrame, live: Snapshot | None = None) -> Stage:
+        """Lay keywords ready for ``finish_sync``. Give ``live`` if they were made from it."""
         self.create_tables()
-        self._fill(self._tables[UPSERT_TABLE], company_rows(companies, run_time))
-        with self._database.transaction(self._spark) as sql:
-            sql.execute(upsert_statement(self._slots[slot], self._tables[UPSERT_TABLE]))
+        based_on = _publication(live.slot, live.meta) if live else None
+        opened = self.stages.open(KEYWORDS, based_on=based_on)
+        return self._fill(opened, self._dialect.encode(keywords))
+
+    def finish_sync(self, stage_id: str, run_time: datetime) -> None:
+        """Give the cache exactly the staged keys and keywords.
+
+        Keywords made from the live slot are refused if it has been replaced or has gained
+        companies since, because the merge would delete those companies' contacts.
+        """
+        with self._merging(stage_id, KEYWORDS) as (sql, stage):
+            if stage.based_on and not self._covers_live_slot(sql, stage):
+                raise WriteConflictError(f"the live slot has changed since stage {stage_id}")
+            self._merge_cache(sql, stage, run_time)
 
     def sync_cache(
         self, stage: DataFrame, run_time: datetime, live: Snapshot | None = None
     ) -> None:
-        self._stage_keywords(stage, str(uuid4()))
-        refuse_replaced(self.meta_rows(), live)
-        with self._database.transaction(self._spark) as sql:
-            self._merge_stage(sql, run_time)
+        stage_id = self.stage_sync(stage, live).stage_id
+        with self.stages.abandoned_on(Exception, stage_id):
+            self.finish_sync(stage_id, run_time)
 
     def read(self, table: str) -> DataFrame:
         """A slot or the cache as it is stored when the rows are fetched, live or not."""
-        rows = self._read(self._tables[table]).select(*StructType.fromDDL(_LAYOUT[table]).names)
+        predicates = number_predicates("ico", self._database.connections)
+        rows = self._database.read(self._spark, self._database.table(table), predicates)
+        rows = rows.select(*StructType.fromDDL(_LAYOUT[table]).names)
         return self._dialect.decode(rows) if table == CACHE_TABLE else rows
 
     def read_active_snapshot(self) -> Snapshot:
@@ -234,62 +181,70 @@ class DatabaseTarget(Target):
             slot = live_slot(before)
             companies, cache = run_together(
                 self._spark,
-                partial(materialize, self.read(SLOT_TABLES[slot]).where(_IS_COMPANY)),
+                partial(materialize, self.read(SLOT_TABLES[slot]).where(IS_COMPANY)),
                 partial(materialize, self.read(CACHE_TABLE)),
             )
             if self.meta_rows() == before:
                 return Snapshot(slot, before[slot][0], companies, cache)
         raise WriteConflictError("the slots kept being swapped while they were read")
 
-    def _stage_keywords(self, stage: DataFrame, batch_id: str) -> None:
-        rows = self._dialect.encode(stage).withColumn("staged_by", F.lit(batch_id))
-        self._fill(self._stage, rows)
-
-    def _fill(self, table: str, rows: DataFrame) -> None:
+    @contextmanager
+    def _exclusive(self) -> Iterator[Transaction]:
+        """A transaction that other runs wait for. All take the two locks in the same order."""
         with self._database.transaction(self._spark) as sql:
-            sql.execute(f"DELETE FROM {table}")
-        with scratch_scope(self._spark):
-            self._insert_once(table, materialize(rows), "ico IS NOT NULL")
-
-    def _merge_stage(self, sql: Transaction, run_time: datetime) -> None:
-        staged = f"FROM {self._stage} AS staged WHERE"
-        now = f"CAST(? AS {self._dialect.types.get('timestamp', 'timestamp')})"
-        cache = f"{self._cache} AS stored"
-        sql.execute(f"DELETE FROM {cache} WHERE NOT EXISTS (SELECT * {staged} {_SAME_KEY})")
-        sql.execute(
-            f"UPDATE {cache} SET keywords = (SELECT keywords {staged} {_SAME_KEY}), updated_at = ?",
-            run_time,
-        )
-        sql.execute(
-            f"INSERT INTO {self._cache} (ico, keywords, created_at, updated_at) "
-            f"SELECT ico, keywords, {now}, {now} {staged} "
-            f"NOT EXISTS (SELECT * FROM {cache} WHERE {_SAME_KEY})",
-            *[run_time] * 2,
-        )
+            for table in self._slots.values():
+                sql.execute(statements.lock_flag(table))
+            yield sql
 
-    def _read(self, table: str) -> DataFrame:
-        predicates = number_predicates("ico", self._database.connections)
-        rows = self._database.read(self._spark, table, predicates)
-        return rows.toDF(*(name.lower() for name in rows.columns))
+    @contextmanager
+    def _merging(self, stage_id: str, kind: str) -> Iterator[tuple[Transaction, Stage]]:
+        """An exclusive transaction that uses up a complete stage.
 
-    def _set_meta(self, sql: Transaction, slot: str, values: dict, only_if: str = "TRUE") -> int:
+        A refused stage is dropped too. After any other failure it stays, for another attempt.
+        """
+        with self.stages.abandoned_on(WriteConflictError, stage_id), self._exclusive() as sql:
+            yield sql, self.stages.take(sql, stage_id, kind)
+        self.stages.abandon(stage_id)
+
+    def _fill(self, stage: Stage, rows: DataFrame) -> Stage:
+        with Scratch(self._spark) as scratch, self.stages.abandoned_on(Exception, stage.stage_id):
+            return self.stages.fill(stage, scratch.materialize(rows))
+
+    def _clear(self, sql: Transaction, slot: str, next_load: str | None) -> None:
+        refuse_live(self._meta_rows(sql), slot)
+        self.stages.assign_slot(sql, slot, next_load)
+        sql.execute(f"DELETE FROM {self._slots[slot]} WHERE {IS_COMPANY}")
+
+    def _covers_live_slot(self, sql: Transaction, stage: Stage) -> bool:
+        meta_rows = self._meta_rows(sql)
+        slot = live_slot(meta_rows)
+        unstaged = statements.unstaged_companies(self._slots[slot], self.stages.table(stage))
+        return stage.based_on == _publication(slot, *meta_rows[slot]) and not sql.count(unstaged)
+
+    def _merge_cache(self, sql: Transaction, stage: Stage, run_time: datetime) -> None:
+        for statement in statements.merge_cache(self._cache, self.stages.table(stage), self._now):
+            _execute_at(sql, statement, run_time)
+
+    def _meta_rows(self, sql: Transaction) -> MetaRows:
+        columns = ", ".join(field.name for field in fields(SlotMeta))
+        both_slots = " UNION ALL ".join(
+            f"SELECT '{slot}', {columns} FROM {table} WHERE {IS_META}"
+            for slot, table in self._slots.items()
+        )
+        rows = sql.fetch(both_slots, limit=None)
+        return {slot: [SlotMeta(*row) for s, *row in rows if s == slot] for slot in self._slots}
+
+    def _set_meta(self, sql: Transaction, slot: str, values: dict) -> None:
         assignments = ", ".join(f"{name} = ?" for name in values)
-        statement = f"UPDATE {self._slots[slot]} SET {assignments} WHERE {_IS_META} AND {only_if}"
-        return sql.execute(statement, *values.values())
+        statement = f"UPDATE {self._slots[slot]} SET {assignments} WHERE {IS_META}"
+        sql.execute(statement, *values.values())
 
-    def _insert_once(self, table: str, rows: DataFrame, ours: str) -> None:
-        """Insert rows with distinct keys into a table that has none meeting the condition ``ours``.
 
-        A task that is lost between its commit and its report runs again and inserts its rows a
-        second time. Keys that arrived twice are therefore deleted and sent anew.
-        """
-        expected, missing = rows.count(), rows
-        for _ in range(MAX_ATTEMPTS):
-            self._database.append(table, missing)
-            with self._database.transaction(self._spark) as sql:
-                if sql.count(f"{table} WHERE {ours}") == expected:
-                    return
-                doubled = f"SELECT ico FROM {table} WHERE {ours} GROUP BY ico HAVING COUNT(*) > 1"
-                sql.execute(f"DELETE FROM {table} WHERE {ours} AND ico IN ({doubled})")
-            missing = materialize(rows.join(self._read(table).where(ours), "ico", "left_anti"))
-        raise WriteConflictError(f"{table} does not hold the rows that were written to it")
+def _publication(slot: str, meta: SlotMeta) -> str:
+    """A text that changes with every refresh."""
+    return " ".join(map(str, (slot, *astuple(meta))))
+
+
+def _execute_at(sql: Transaction, statement: str, run_time: datetime) -> None:
+    """Run a statement all of whose parameters are the run time."""
+    sql.execute(statement, *[run_time] * statement.count("?"))

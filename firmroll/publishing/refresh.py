@@ -17,15 +17,17 @@ from firmroll.concurrency import run_together
 from firmroll.errors import ConfigurationError, EmptyLoadError
 from firmroll.operators.dictionary import DEFAULT_COUNTRY, Dictionary
 from firmroll.operators.loading import company_rows, load_counts, stage_keywords, stored_companies
-from firmroll.operators.profiles import current_companies, current_state
+from firmroll.operators.profiles import CURRENT_ROWS, current_companies
 from firmroll.operators.skew import spread
 from firmroll.operators.tagging import tag_rows
+from firmroll.publishing.database_stages import Stage
 from firmroll.publishing.database_target import DatabaseTarget
 from firmroll.publishing.file_target import FileTarget
-from firmroll.publishing.target import Load, Target, live_slot, other_slot
+from firmroll.publishing.target import Load, Snapshot, Target, live_slot, other_slot
 from firmroll.register import Register
-from firmroll.sources.dictionaries import FILE_PATTERN, load_dictionary
-from firmroll.sources.jdbc import Database, scan_database
+from firmroll.sources.dictionaries import load_dictionary
+from firmroll.sources.extract import copy_register
+from firmroll.sources.jdbc import Database
 from firmroll.sources.scratch import materialize, scratch_scope
 from firmroll.sources.store import TableStore
 from firmroll.sources.tables import scan_registry
@@ -101,14 +103,13 @@ def refresh_snapshot(
 
 
 def open_register(spark: SparkSession, source: str | Database) -> Register:
-    """The register in a database, in the folder of an import or in a folder of Parquet tables.
+    """The register in a database, in a stored import or extract, or a folder of Parquet tables.
 
-    A database is read once: its active organizations and current entries land in shared storage.
+    Of a database, the active organizations and current entries of one committed state land in
+    shared storage.
     """
     if isinstance(source, Database):
-        tables = current_state(scan_database(spark, source)).tables()
-        landed = run_together(spark, *(partial(materialize, rows) for rows in tables.values()))
-        return Register(**dict(zip(tables, landed)))
+        return copy_register(spark, source, lambda _, rows: materialize(rows), CURRENT_ROWS)
     imported = TableStore(spark, source).current()
     if imported.tables:
         return Register(**{name: imported.read(name) for name in schemas.REGISTER})
@@ -132,7 +133,7 @@ def refresh(
     dictionaries: str | None = None,
     run_time: datetime | None = None,
     allow_empty: bool = False,
-    pattern: str = FILE_PATTERN,
+    pattern: str | None = None,
 ) -> Load:
     """The whole job, between any two of folders and databases.
 
@@ -158,7 +159,7 @@ def roll_out_dictionary(
     spark: SparkSession,
     target: str | Database | None,
     dictionaries: str,
-    pattern: str = FILE_PATTERN,
+    pattern: str | None = None,
     country: str = DEFAULT_COUNTRY,
     run_time: datetime | None = None,
 ) -> None:
@@ -171,5 +172,15 @@ def roll_out_dictionary(
     with scratch_scope(spark):
         dictionary = load_dictionary(spark, dictionaries, country, pattern=pattern)
         live = destination.read_active_snapshot()
-        stage = stage_keywords(tag_rows(spread(stored_companies(live.companies)), dictionary))
-        destination.sync_cache(stage, run_time or datetime.now(UTC), live)
+        destination.sync_cache(_retagged(live, dictionary), run_time or datetime.now(UTC), live)
+
+
+def stage_rollout(spark: SparkSession, target: DatabaseTarget, dictionary: Dictionary) -> Stage:
+    """The first half of a rollout. Nothing changes until the target's ``finish_sync`` is called."""
+    with scratch_scope(spark):
+        live = target.read_active_snapshot()
+        return target.stage_sync(_retagged(live, dictionary), live)
+
+
+def _retagged(live: Snapshot, dictionary: Dictionary) -> DataFrame:
+    return stage_keywords(tag_rows(spread(stored_companies(live.companies)), dictionary))

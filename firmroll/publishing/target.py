@@ -163,7 +163,7 @@ class Target(ABC):
 
     @abstractmethod
     def write_stage(self, load: Load, stage: DataFrame) -> None:
-        """Replace the staged keywords by those of this load."""
+        """Stage the keywords of a load whose companies have been written."""
 
     @abstractmethod
     def publish_snapshot(self, load: Load, run_time: datetime) -> None:

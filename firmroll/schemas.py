@@ -34,6 +34,10 @@ SLOT = (
 )
 COMPANIES = f"row_type string, ico string, {_ATTRIBUTES}, updated_at timestamp"
 STAGE = "ico string, keywords array<string>"
+OPEN_STAGES = (
+    "stage_id string, kind string, opened_at timestamp, n_rows bigint, slot string, "
+    "based_on string"
+)
 CACHE = (
     "ico string, email string, phone string, keywords array<string>, "
     "created_at timestamp, updated_at timestamp"

@@ -27,16 +27,18 @@ def read_dictionary_files(spark: SparkSession, paths: list[str], naming: str) ->
     )
 
 
-def read_dictionaries(spark: SparkSession, folder: str, pattern: str = FILE_PATTERN) -> DataFrame:
-    """All dictionaries of a folder: its dictionary table, or else the files that fit ``pattern``.
+def read_dictionaries(spark: SparkSession, folder: str, pattern: str | None = None) -> DataFrame:
+    """All dictionaries of a folder: the files that fit ``pattern``.
 
-    The pattern is a file name with ``{country}`` in place of the country code.
+    The pattern is a file name with ``{country}`` in place of the country code. Without one, the
+    folder's dictionary table is read if it has one, and else the files named by ``FILE_PATTERN``.
     """
-    if pattern.count("{country}") != 1:
-        raise ConfigurationError(f"the file name pattern {pattern} needs one {{country}}")
     files = Files(spark, folder)
-    if files.exists(f"{folder}/{DICTIONARY_TABLE}.parquet"):
+    if not pattern and files.exists(f"{folder}/{DICTIONARY_TABLE}.parquet"):
         return read_table(spark, folder, DICTIONARY_TABLE)
+    pattern = pattern or FILE_PATTERN
+    if pattern.count("{country}") != 1:
+        raise ConfigurationError(f"the file name pattern {pattern} needs one {{country}}")
     naming = "^" + "(.+)".join(map(re.escape, pattern.split("{country}"))) + "$"
     paths = [f"{folder}/{name}" for name in files.names(folder) if re.match(naming, name)]
     if not paths:
@@ -54,7 +56,7 @@ def dictionary_file(
     folder: str | None,
     country: str = DEFAULT_COUNTRY,
     path: str | None = None,
-    pattern: str = FILE_PATTERN,
+    pattern: str | None = None,
 ) -> DataFrame:
     """The file at ``path``, or else the folder's dictionary for the trimmed, lower-case country."""
     if path:
@@ -72,7 +74,7 @@ def load_dictionary(
     folder: str | None = None,
     country: str = DEFAULT_COUNTRY,
     path: str | None = None,
-    pattern: str = FILE_PATTERN,
+    pattern: str | None = None,
 ) -> Dictionary:
     """Make a ``dictionary_file`` ready for matching.
 

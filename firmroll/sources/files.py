@@ -1,6 +1,5 @@
 """The few file operations that Spark's readers and writers do not offer."""
 
-from functools import partial
 from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
@@ -25,18 +24,15 @@ class Files:
             return []
         return [entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder))]
 
-    def parquet_columns(self, uri: str) -> list[str]:
-        """The columns in a Parquet file's footer. Spark's own reader would start a job for them."""
-        java = partial(getattr, self._context._jvm)
-        path = self._path(java("java.net.URI")(uri))
-        file = java("org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(path, self._conf)
-        options = java("org.apache.parquet.HadoopReadOptions").builder(self._conf).build()
-        reader = java("org.apache.parquet.hadoop.ParquetFileReader")(file, options)
+    def tail(self, uri: str, n_bytes: int) -> bytes:
+        """The last bytes of a file, or all of a shorter one."""
+        path = self._path(getattr(self._context._jvm, "java.net.URI")(uri))
+        stream = self._fs.open(path)
         try:
-            schema = reader.getFileMetaData().getSchema()
-            return [schema.getFieldName(n) for n in range(schema.getFieldCount())]
+            stream.seek(max(self._fs.getFileStatus(path).getLen() - n_bytes, 0))
+            return bytes(stream.readAllBytes())
         finally:
-            reader.close()
+            stream.close()
 
     def move(self, source: str, destination: str) -> None:
         """Give a file or folder a path that is not taken."""

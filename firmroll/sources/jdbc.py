@@ -1,55 +1,16 @@
 """Relational databases: parallel reads and writes through Spark, and short transactions."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from firmroll import schemas
 from firmroll.errors import ConfigurationError
-from firmroll.register import Register
 
-# The numbers whose hash divides each register table among tasks. The organization alone would be a
-# poor choice for the histories, since one of them can own a large share of the rows.
-SPLIT_VALUES = {
-    "organizations": ["id"],
-    "identifier_entries": ["organization_id", "ipo"],
-    "name_entries": ["entry_id"],
-    "address_entries": ["entry_id"],
-    "activity_entries": ["organization_id", "LENGTH(description)"],
-    "activity_codes": ["id"],
-}
-# A prime, and its golden section, which scatters values that follow each other at any stride.
-_HASH_MODULUS, _HASH_MULTIPLIER = 10_007, 6_185
 
-
-def hash_predicates(values: Sequence[str], parts: int) -> list[str]:
-    """Conditions of which every row meets one, evenly however its numbers are distributed."""
-    hashed = "0"
-    for value in values:
-        term = f"ABS(MOD(COALESCE({value}, 0), {_HASH_MODULUS}))"
-        hashed = f"MOD(({hashed} + {term}) * {_HASH_MULTIPLIER}, {_HASH_MODULUS})"
-    return _ranges(hashed, [part * _HASH_MODULUS // parts for part in range(1, parts)])
-
-
-def number_predicates(column: str, parts: int) -> list[str]:
-    """The same for a text column of company numbers, by their last three digits."""
-    digits = f"SUBSTR(COALESCE({column}, '') || '00000000', 6, 3)"
-    return _ranges(digits, [f"'{part * 1000 // parts:03}'" for part in range(1, parts)])
-
-
-def _ranges(value: str, cuts: Sequence[object]) -> list[str]:
-    lower = ["1 = 1", *(f"{value} >= {cut}" for cut in cuts)]
-    upper = [*(f"{value} < {cut}" for cut in cuts), "1 = 1"]
-    return [f"{low} AND {high}" for low, high in zip(lower, upper)]
-
-
-def _value(result, position: int) -> object:
-    java_class = result.getMetaData().getColumnClassName(position)
+def _value(result, position: int, java_class: str) -> object:
     if java_class.startswith("java.lang."):
         return result.getObject(position)
     if java_class != "java.sql.Timestamp":
@@ -70,14 +31,15 @@ class Transaction:
         with self._prepared(sql, parameters) as statement:
             return statement.executeLargeUpdate()
 
-    def fetch(self, sql: str, *parameters: object, limit: int = 1) -> list[list]:
-        """The first rows of a query. Instants come as datetimes, and dates as text."""
+    def fetch(self, sql: str, *parameters: object, limit: int | None = 1) -> list[list]:
+        """The first rows of a query, or all. Instants come as datetimes, and dates as text."""
         with self._prepared(sql, parameters) as statement:
-            statement.setMaxRows(limit)
+            statement.setMaxRows(limit or 0)
             result, rows = statement.executeQuery(), []
-            positions = range(1, result.getMetaData().getColumnCount() + 1)
+            columns = result.getMetaData()
+            classes = [columns.getColumnClassName(n + 1) for n in range(columns.getColumnCount())]
             while result.next():
-                rows.append([_value(result, position) for position in positions])
+                rows.append([_value(result, *column) for column in enumerate(classes, 1)])
             return rows
 
     def count(self, rows: str, *parameters: object) -> int:
@@ -148,25 +110,15 @@ class Database:
             connection.close()
 
     def read(self, spark: SparkSession, table: str, predicates: list[str]) -> DataFrame:
-        """Read a table with one task for each condition."""
-        return spark.read.jdbc(self.url, table, predicates=predicates, properties=self._options())
+        """Read a table with one task for each condition. Column names come in lower case."""
+        rows = spark.read.jdbc(self.url, table, predicates=predicates, properties=self.options())
+        return rows.toDF(*(name.lower() for name in rows.columns))
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Insert rows in batches, with one transaction per task."""
-        options = self._options() | {"numPartitions": str(self.connections)}
+        options = self.options() | {"numPartitions": str(self.connections)}
         rows.write.jdbc(self.url, table, mode="append", properties=options)
 
-    def _options(self) -> dict[str, str]:
+    def options(self) -> dict[str, str]:
+        """What Spark's readers and writers are given."""
         return {"fetchsize": "5000", "batchsize": "1000", **self.properties}
-
-
-def scan_database(spark: SparkSession, database: Database) -> Register:
-    """Read the six register tables with their declared schemas; filters run in the database."""
-
-    def read(name: str) -> DataFrame:
-        predicates = hash_predicates(SPLIT_VALUES[name], database.connections)
-        rows = database.read(spark, database.table(name), predicates)
-        declared = StructType.fromDDL(schemas.REGISTER[name])
-        return rows.select([F.col(c.name).cast(c.dataType).alias(c.name) for c in declared])
-
-    return Register(**{name: read(name) for name in schemas.REGISTER})

@@ -13,32 +13,45 @@ from firmroll.errors import SourceError
 from firmroll.register import Register
 from firmroll.session import max_batch_bytes
 from firmroll.sources.files import Files
+from firmroll.sources.footers import audit_files, first_fault
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``NAME.parquet``, which may be one file or a folder of files."""
+    """Read ``NAME.parquet``, which may be one file or a folder of files.
+
+    Raises ``SourceError``, naming the file, if any is unreadable or does not fit the schema.
+    """
+    return _checked(name, _open_table(spark, folder, name))
+
+
+def read_files(spark: SparkSession, name: str, paths: Sequence[str]) -> DataFrame:
+    """Read some files of a table, checked in the same way."""
+    if not paths:
+        return empty_table(spark, schemas.TABLES[name])
+    return _checked(name, spark.read.schema(schemas.TABLES[name]).parquet(*paths))
+
+
+def audit_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The ``path``, ``status``, ``bad_columns`` and ``n_rows`` of every file of a table."""
+    uris = _open_table(spark, folder, name).inputFiles()
+    return audit_files(spark, uris, StructType.fromDDL(schemas.TABLES[name]))
+
+
+def _open_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     try:
-        return read_files(spark, name, [f"{folder}/{name}.parquet"])
+        return spark.read.schema(schemas.TABLES[name]).parquet(f"{folder}/{name}.parquet")
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         raise SourceError(f"table {name} not found in {folder}") from error
 
 
-def read_files(spark: SparkSession, name: str, paths: Sequence[str]) -> DataFrame:
-    """Read some files of a table, and raise ``SourceError`` if the first or last lacks a column.
-
-    Spark would read a missing column as null, which in the register means active or current.
-    """
-    if not paths:
-        return empty_table(spark, schemas.TABLES[name])
-    rows = spark.read.schema(schemas.TABLES[name]).parquet(*paths)
-    uris = sorted(rows.inputFiles())
-    for uri in {*uris[:1], *uris[-1:]}:
-        present = {column.lower() for column in Files(spark, uri).parquet_columns(uri)}
-        if missing := [column for column in rows.columns if column not in present]:
-            raise SourceError(f"table {name} lacks the columns {', '.join(missing)} in {uri}")
-    return rows
+def _checked(name: str, rows: DataFrame) -> DataFrame:
+    declared = StructType.fromDDL(schemas.TABLES[name])
+    if fault := first_fault(rows.sparkSession, rows.inputFiles(), declared):
+        raise SourceError(f"table {name} {fault.complaint()}")
+    # Folders named like ``year=2020`` add a column that the files themselves do not have.
+    return rows if rows.columns == declared.names else rows.select(*declared.names)
 
 
 def list_files(rows: DataFrame) -> DataFrame:

@@ -16,7 +16,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from firmroll import schemas
+from firmroll.publishing.statements import dialect_of
 from firmroll.register import Register
+from firmroll.sources.jdbc import Database
 
 TERMS = "rule_pos int, keyword string, min_hits int, term string"
 
@@ -51,6 +53,15 @@ def named_register(spark: SparkSession, companies: list[tuple[int, str]]) -> Reg
     return Register(**{name: frame(spark, name, rows) for name, rows in tables.items()})
 
 
+def fill_database(spark: SparkSession, database: Database, register: Register) -> Database:
+    for name, rows in register.tables().items():
+        table = database.table(name)
+        with database.transaction(spark) as sql:
+            sql.execute(dialect_of(database).create_table(table, schemas.TABLES[name]))
+        database.append(table, rows)
+    return database
+
+
 def deliver(folder: Path | str, name: str, rows: Iterable[Mapping | tuple]) -> None:
     """Add one more file of rows to a table in a folder."""
     table = Path(folder) / f"{name}.parquet"

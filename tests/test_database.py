@@ -2,11 +2,9 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from firmroll import schemas
 from firmroll.errors import ConfigurationError
-from firmroll.operators.profiles import current_state
 from firmroll.plans.tagging_sql import COMPANY_KEYWORDS
-from firmroll.publishing.database_target import DatabaseTarget, dialect_of, upsert_statement
+from firmroll.publishing.database_target import DatabaseTarget
 from firmroll.publishing.refresh import (
     load_standby,
     open_register,
@@ -15,27 +13,19 @@ from firmroll.publishing.refresh import (
     refresh_snapshot,
 )
 from firmroll.publishing.target import live_slot
-from firmroll.sources import jdbc
 from firmroll.sources.dictionaries import load_dictionary
-from firmroll.sources.jdbc import Database, Transaction, scan_database
-from firmroll.sources.tables import read_table, scan_registry
-from tests.support import assert_same_rows, named_register, run_sql, sample_folder, tuples, utc
+from firmroll.sources.extract import scan_database
+from firmroll.sources.jdbc import Database, Transaction
+from firmroll.sources.tables import scan_registry
+from tests.support import assert_same_rows, fill_database, named_register, run_sql, tuples, utc
 
 NOW = utc(2025, 7, 1)
 
 
-def fill(spark, database: Database, register) -> Database:
-    for name, rows in register.tables().items():
-        table = database.table(name)
-        with database.transaction(spark) as sql:
-            sql.execute(dialect_of(database).create_table(table, schemas.TABLES[name]))
-        database.append(table, rows)
-    return database
-
-
 def test_no_value_changes_on_its_way_through_two_databases(spark, new_database, awkward):
     register = scan_registry(spark, awkward)
-    source = fill(spark, new_database(table_names={"name_entries": "history.names"}), register)
+    source = new_database(table_names={"name_entries": "history.names"})
+    fill_database(spark, source, register)
     for name, rows in scan_database(spark, source).tables().items():
         assert_same_rows(rows, register.tables()[name])
     for name, rows in open_register(spark, source).tables().items():
@@ -103,19 +93,6 @@ def test_a_database_needs_a_known_url_and_hides_its_settings(spark):
     assert "sesame" not in repr(Database("jdbc:derby:x;password=sesame", {"password": "sesame"}))
 
 
-def test_every_row_is_read_by_one_task_and_none_gets_twice_its_share(spark):
-    folder, parts = sample_folder("sf0.1"), 8
-    current = current_state(scan_registry(spark, folder)).tables()
-    divisions = [(t, jdbc.hash_predicates(jdbc.SPLIT_VALUES[n], parts)) for n, t in current.items()]
-    slot = read_table(spark, folder, "companies_a")
-    divisions.append((slot, jdbc.number_predicates("ico", parts)))
-    divisions.append((spark.range(-8000, 8000, 16), jdbc.hash_predicates(["id"], parts)))
-    for rows, predicates in divisions:
-        counts = (f"count_if({predicate})" for predicate in predicates)
-        total, *shares = rows.selectExpr("count(*)", *counts).first()
-        assert sum(shares) == total and max(shares) <= 2 * total / parts
-
-
 def test_the_cache_fills_in_what_an_application_leaves_out_and_refuses_nulls(spark, new_database):
     database = new_database()
     target = DatabaseTarget(spark, database)
@@ -129,17 +106,3 @@ def test_the_cache_fills_in_what_an_application_leaves_out_and_refuses_nulls(spa
     for row in ["(ico) VALUES ('1')", *nulled]:
         with pytest.raises(Py4JJavaError), database.transaction(spark) as sql:
             sql.execute(f"INSERT INTO company_cache {row}")
-
-
-def test_the_statements_for_postgresql():
-    assert dialect_of(Database("jdbc:postgresql:serving")).create_cache("cache") == (
-        "CREATE TABLE cache (ico text NOT NULL, email text, phone text, "
-        "keywords text[] NOT NULL DEFAULT '{}', "
-        "created_at timestamp with time zone NOT NULL DEFAULT CURRENT_TIMESTAMP, "
-        "updated_at timestamp with time zone NOT NULL DEFAULT CURRENT_TIMESTAMP, PRIMARY KEY (ico))"
-    )
-    assert upsert_statement("slot", "stage").startswith(
-        "MERGE INTO slot AS stored USING stage AS staged ON staged.ico = stored.ico "
-        "AND LENGTH(staged.ico) = LENGTH(stored.ico) AND stored.row_type = 'company' "
-        "WHEN MATCHED THEN UPDATE SET business_name = staged.business_name, "
-    )

@@ -26,7 +26,7 @@ from firmroll.publishing.refresh import (
 )
 from firmroll.publishing.target import SlotMeta, Snapshot, live_slot
 from firmroll.sources.dictionaries import load_dictionary
-from tests.support import frame, named_register, tuples, utc
+from tests.support import deliver, frame, named_register, tuples, utc
 
 DAY_1, DAY_2, DAY_3 = (utc(2025, 7, day) for day in (1, 2, 3))
 ONE, TWO, THREE = "00000001", "00000002", "00000003"
@@ -200,6 +200,7 @@ def test_a_dictionary_found_by_its_name_pattern_goes_live(spark, tmp_path, load)
     publish(target, load(target, "B", {ONE: "Hotel"}), DAY_1)
     (tmp_path / "rules.next.txt").write_text('[{"keyword": "Inns", "terms": ["hotel"]}]')
     (tmp_path / "other.json").write_text('[{"keyword": "Other", "terms": ["hotel"]}]')
+    deliver(tmp_path, "keyword_dictionaries", [("next", '[{"keyword": "Old", "terms": ["ho"]}]')])
     before = target.store.current()
     with pytest.raises(DictionaryError):
         roll_out_dictionary(spark, target.store.root, str(tmp_path), pattern, "other")

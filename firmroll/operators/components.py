@@ -68,6 +68,29 @@ def connected_components(links: DataFrame) -> DataFrame:
     return components
 
 
+def with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
+    """Add the ``component`` of each row's ``node``. A node without links is its own."""
+    joined = lookup(rows, components, ["node"], "left")
+    return joined.withColumn("component", F.coalesce("component", "node"))
+
+
+def extend_components(components: DataFrame, links: DataFrame) -> DataFrame:
+    """Join the components that further links connect.
+
+    The links are written before any shuffle, so they may depend on the order of a task's rows: the
+    loss of an executor cannot mix the links of two attempts.
+    """
+    links = materialize(links)
+    for end in "ab":
+        named = with_component(links.withColumnRenamed(end, "node"), components)
+        links = named.drop("node").withColumnRenamed("component", end)
+    links = materialize(links.where("a != b"))
+    if links.isEmpty():
+        return components
+    known = components.selectExpr("node AS a", "component AS b")
+    return materialize(connected_components(known.unionByName(links)))
+
+
 def lowest_connected(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """For the links that one task holds, between nodes numbered from 0: each node's lowest peer."""
     leader = np.arange(n_nodes)

@@ -41,12 +41,12 @@ def split_large_groups(
     return rows.join(large, list(key), "left_anti"), rows.join(large, list(key), "left_semi")
 
 
-def before_fan_out(rows: DataFrame) -> DataFrame:
-    """Divide rows that are about to multiply among all shuffle partitions.
+def before_fan_out(rows: DataFrame, *key: str) -> DataFrame:
+    """Divide rows that are about to multiply among all shuffle partitions, evenly or by a key.
 
     Adaptive execution sizes a stage by what it reads, and would give these rows too few tasks.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
 
 
 def spread(scan: DataFrame) -> DataFrame:

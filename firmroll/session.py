@@ -7,6 +7,7 @@ MAX_DICTIONARY_BYTES = "spark.firmroll.maxDictionaryBytes"
 MAX_BATCH_BYTES = "spark.firmroll.maxBatchBytes"
 STATE_BUCKETS = "spark.firmroll.stateBuckets"
 ACTIVITY_COLLATION = "spark.firmroll.activityCollation"
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Settings that cannot be changed in a running session. Recording the Python call site of every
 # column expression would double the time it takes to build a plan.
@@ -19,6 +20,8 @@ RECOMMENDED = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A job of several steps then needs disk for one step's shuffles instead of for all.
+    SHUFFLE_CLEANUP: "true",
     # The streams accept rows however late they come, so their state must be able to leave the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

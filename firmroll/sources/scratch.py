@@ -13,12 +13,12 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from firmroll.errors import ConfigurationError
+from firmroll.session import SHUFFLE_CLEANUP
 from firmroll.sources.files import Files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 WAREHOUSE_DIR = "spark.sql.warehouse.dir"
 LOCAL_SCRATCH = "FIRMROLL_LOCAL_SCRATCH"
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -88,13 +88,17 @@ def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free the shuffle files of each action in the block as soon as that action ends.
 
     They otherwise wait for a garbage collection, and a job of several steps needs disk for all.
+    ``build_session`` turns this on for good, and then nothing is switched here. In another session
+    Spark has no narrower way than its setting, so queries that run meanwhile free theirs too.
     """
-    earlier = spark.conf.get(SHUFFLE_CLEANUP)
+    if spark.conf.get(SHUFFLE_CLEANUP) == "true":
+        yield
+        return
     spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:
         yield
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP, earlier)
+        spark.conf.set(SHUFFLE_CLEANUP, "false")
 
 
 def output_or_scratch(spark: SparkSession, output: str | None) -> str:

@@ -18,9 +18,27 @@ BLOCK_CELLS = 1024
 
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> list[slice]:
     """Cut rows into ranges that hold at most ``max_bytes`` of text besides their first text."""
-    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy())
+    return _slices([texts], max_bytes)
+
+
+def _slices(columns: list[pa.Array], max_bytes: int) -> list[slice]:
+    ends = np.cumsum(sum(pc.binary_length(texts).fill_null(0).to_numpy() for texts in columns))
     cuts = np.flatnonzero(np.diff(ends // max_bytes)) + 1
-    return [slice(low, high) for low, high in pairwise([0, *cuts.tolist(), len(texts)])]
+    return [slice(low, high) for low, high in pairwise([0, *cuts.tolist(), len(ends)])]
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Cut rows that are sorted by a column into batches anew, so that no key is divided."""
+    held = []
+    for batch in filter(len, batches):
+        keys = batch[key]
+        last_group = pc.index(keys, keys[-1]).as_py()
+        if last_group > 0 or held and held[-1][key][-1] != keys[0]:
+            yield pa.concat_batches([*held, batch[:last_group]])
+            held = []
+        held.append(batch[last_group:])
+    if held:
+        yield pa.concat_batches(held)
 
 
 def text_udf(
@@ -29,7 +47,7 @@ def text_udf(
     """A column function that applies ``kernel`` to slices of a text column and any others."""
 
     def apply(*columns: pa.Array) -> pa.Array:
-        ranges = slices(columns[0], max_bytes)
+        ranges = _slices([own for own in columns if own.type == columns[0].type], max_bytes)
         return pa.concat_arrays([kernel(*(column[rows] for column in columns)) for rows in ranges])
 
     # The kernels are deterministic, but Spark would then run them again for a filter on the result.

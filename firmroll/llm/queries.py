@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from firmroll.errors import ConfigurationError
 from firmroll.llm.decontamination import flag_leaks
+from firmroll.llm.fill_in_middle import fill_in_middle, restore
 from firmroll.llm.html_extraction import extract_main_text, train_block_tree
 from firmroll.llm.labelled_pages import labelled_pages
 from firmroll.llm.language_id import identify_languages, learn_languages
 from firmroll.llm.lattice import Vocabulary
 from firmroll.llm.lm_scoring import score_documents, train_language_model
+from firmroll.llm.minhash import group_similar
 from firmroll.llm.mixing import cycling_weights, plan_mix
 from firmroll.llm.quality_classifier import classify_quality, train_quality_model
 from firmroll.llm.quality_rules import judge_quality
@@ -131,6 +133,21 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return flagged.select("doc_id", "contaminated", F.size("leaks").alias("n_leaks"), "leaks")
 
 
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of texts that share four fifths of their word pairs."""
+    grouped = group_similar(_documents(spark, folder), shingle_words=2, min_percent=80)
+    return grouped.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def infilling_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document is cut between lines, and digests of its example and its round trip."""
+    docs = _documents(spark, folder)
+    examples = fill_in_middle(docs, unit="line", seed=7, percent=100, spm_percent=50)
+    texts = {"output": F.col("output"), "restored": restore(F.col("output"), F.col("form"))}
+    digests = (F.sha2(text, 256).alias(f"{name}_sha256") for name, text in texts.items())
+    return examples.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
+
+
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return spread(read_corpus_table(spark, folder, "documents"))
 

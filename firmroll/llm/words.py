@@ -75,6 +75,13 @@ def string_hashes(strings: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, raw), np.uint64, len(raw))
 
 
+def mixed(values: np.ndarray) -> np.ndarray:
+    """Scatter unsigned 64-bit values, with the shifts and multipliers of SplitMix64."""
+    values = (values ^ values >> 30) * 0xBF58476D1CE4E5B9
+    values = (values ^ values >> 27) * 0x94D049BB133111EB
+    return values ^ values >> 31
+
+
 @dataclass(frozen=True)
 class Words:
     """All words of some texts in a row, each followed by one space.

@@ -4,13 +4,14 @@ Each stage takes the session, the documents that the stage before it kept, and t
 other tables. Every result is written as Parquet and read again, so no stage is ever computed twice.
 
 All stages take nulls in any column and texts of any length, turn an empty table into an empty one,
-and pass further columns on unchanged, whatever they are called.
+and pass further columns on unchanged, whatever they are called. They need a ``doc_id`` and a
+``text``, and only the last one a ``source``.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmroll.llm.decontamination import flag_leaks
+from firmroll.llm.decontamination import flag_leaks, index_benchmark
 from firmroll.llm.mixing import cycling_weights, plan_mix, repeat_copies
 from firmroll.llm.quality_classifier import classify_quality, train_quality_model
 from firmroll.llm.queries import SOURCE_WEIGHTS, read_corpus_table, training_labels
@@ -54,21 +55,24 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item, as it is or with other values filled in.
 
-    Null and empty texts stay. Ids play no part, so repeated rows stay or go together.
+    Wording that many items share is no reason to go. Null and empty texts stay. Ids play no part,
+    so repeated rows stay or go together.
     """
-    flagged = flag_leaks(_wrap(docs), read_corpus_table(spark, sf_dir, "benchmark"))
-    return _unwrap(flagged.where("NOT contaminated"), docs)
+    index = index_benchmark(read_corpus_table(spark, sf_dir, "benchmark"))
+    return _unwrap(flag_leaks(_wrap(docs), index).where("NOT contaminated"), docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop and repeat documents until the sources have their weights; ``copy`` numbers repeats.
 
     A null source is a source of its own, and texts without words go. Repeated rows get equal
-    copies. An input column named ``copy`` is replaced.
+    copies. If the input has a column ``copy``, the new one takes underscores until its name is free.
     """
-    weights = cycling_weights(docs, SOURCE_WEIGHTS)
-    planned = plan_mix(_wrap(docs), weights, budget_share=1.0, max_copies=3)
-    return _unwrap(repeat_copies(planned), docs.drop("copy"), "copy")
+    weights, number = cycling_weights(docs, SOURCE_WEIGHTS), "copy"
+    while number in map(str.lower, docs.columns):
+        number += "_"
+    planned = plan_mix(_wrap(docs, "source"), weights, budget_share=1.0, max_copies=3)
+    return _unwrap(repeat_copies(planned), docs, F.col("copy").alias(number))
 
 
 STAGES = [
@@ -93,13 +97,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _wrap(docs: DataFrame) -> DataFrame:
+def _wrap(docs: DataFrame, *needed: str) -> DataFrame:
     """Put the columns where an operator's result of the same name cannot replace them."""
     others = F.struct(*(f"`{name.replace('`', '``')}`" for name in docs.drop("text").columns))
-    return docs.select("doc_id", "text", "source", others.alias("others"))
+    return docs.select("doc_id", "text", *needed, others.alias("others"))
 
 
-def _unwrap(rows: DataFrame, docs: DataFrame, *more: str) -> DataFrame:
+def _unwrap(rows: DataFrame, docs: DataFrame, *more: Column) -> DataFrame:
     others = rows["others"]
     columns = (name if name == "text" else others[name].alias(name) for name in docs.columns)
     return rows.select(*columns, *more)

@@ -1,160 +1,206 @@
 """Finding benchmark items in documents, even with other numbers, names or units filled in.
 
-Both sides become templates: lower-case tokens without punctuation, with a typed placeholder for
-every number, name and unit. Windows of the templates are joined on their hash. Windows that align a
-document with an item in the same way form a passage, and the passage is a leak if its slots are
-consistent: what the item repeats, the document repeats, and what the item tells apart stays apart.
+Both sides become templates, once as plain tokens and once with typed placeholders, and windows of
+the templates are joined on their hash. Windows that align a document with an item in the same way
+form a passage, and the passage is a leak if its slots are consistent: what the item repeats, the
+document repeats, and what the item tells apart stays apart.
+
+Equal windows of several items are one class with a count of its members. So wording that many items
+share, such as an instruction, is no evidence against a document, and nothing is joined item by item.
 
 Everything here is built from DataFrame functions.
 """
 
-from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmroll.errors import ConfigurationError
 from firmroll.llm.rows import attach, row_key
+from firmroll.llm.templates import (
+    is_placeholder,
+    slot_values,
+    templates,
+    window_content,
+    window_hash,
+)
+from firmroll.operators.skew import lookup
 from firmroll.sources.scratch import materialize
 
-TOKEN = r"[\p{L}\p{M}]+|[0-9]+(?:[.,/:][0-9]+)*+|[\p{N}\p{Sc}%°]"
-CAPITALISED = r"^\p{Lu}.*\p{Ll}"
-NUMBER, NAME, UNIT, PRONOUN = "<number>", "<name>", "<unit>", "<pronoun>"
-
-# English words for numbers.
-NUMBER_WORDS = """
-    zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen
-    sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety
-    hundred thousand million billion half dozen
-""".split()
-# Units of money, share, length, mass, volume, time, speed and temperature.
-UNITS = """
-    $ € £ ¥ cent cents dollar dollars euro euros pound pounds yen % percent
-    mm cm m km millimeters centimeters centimetres meter meters metre metres kilometer kilometers
-    kilometre kilometres inch inches foot feet ft yard yards mile miles
-    mg g kg gram grams kilogram kilograms ounce ounces oz lb lbs ton tons tonnes
-    ml l liter liters litre litres cup cups pint pints gallon gallons
-    second seconds minute minutes hour hours day days week weeks month months year years
-    mph kph ° degree degrees celsius fahrenheit
-""".split()
-# Pronouns that change together with a name. They are no slots, as "her" stands for "him" and "his".
-PRONOUNS = "he she him her his hers himself herself".split()
-
-
-def flag_leaks(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    window: int = 13,
-    min_tokens: int = 6,
-    min_consistency: float = 0.8,
-    max_broadcast_windows: int = 5_000_000,
-) -> DataFrame:
-    """Add ``contaminated`` and the ``leaks`` of ``benchmark``, which has ``item_id`` and ``text``.
+LEAK = ("item_id", "n_items", "evidence", "start", "end", "n_tokens", "reparameterised")
 
-    A leak names the item, the half-open span of the document's tokens, from 0, and whether it is
-    ``reparameterised``. A window that repeats the item token for token is always a leak. Otherwise
-    at least half of a window must be plain words, and at least ``min_consistency`` of the passage's
-    substitutions one-to-one. An item shorter than ``window`` is matched whole; one shorter than
-    ``min_tokens`` is no evidence and matches nothing.
 
-    Null and empty texts are clean, and so is everything under an empty benchmark. Ids on both sides
-    may be null. Repeated documents get equal results, and repeated items are reported once.
+@dataclass(frozen=True)
+class BenchmarkIndex:
+    """The distinct ``windows`` that are evidence of a leak, each with the first item that has it.
 
-    Up to ``max_broadcast_windows`` hashes are broadcast, so that only matching windows leave the
-    scan. A larger benchmark gives the same result from a shuffle of all windows.
+    ``members`` has all the others too: an ``item_id`` for each window's hash, named ``evidence``.
     """
-    if not 0 < min_tokens <= window:
-        raise ConfigurationError("min_tokens must lie between 1 and the window's length")
-    wanted = materialize(_item_windows(benchmark, window, min_tokens))
-    n_windows, lengths = wanted.agg(F.count("*"), F.collect_set("item.length")).first()
-    texts = _templates(docs.select(row_key().alias("owner"), "text"), names=True)
-    windows = _windows(texts, sorted(lengths) or [window])
-    if n_windows <= max_broadcast_windows:
-        windows = windows.join(F.broadcast(wanted.select("hash")), "hash", "left_semi")
-    hits = windows.select("hash", _window().alias("doc")).join(wanted, "hash")
-    leaks = materialize(_leaks(hits, min_consistency))
-    no_leaks = F.array().cast(leaks.schema["leaks"].dataType)
-    flagged = attach(docs, leaks).withColumn("leaks", F.coalesce("leaks", no_leaks))
-    return flagged.withColumn("contaminated", F.size("leaks") > 0)
 
+    windows: DataFrame
+    members: DataFrame
 
-def _templates(texts: DataFrame, names: bool) -> DataFrame:
-    """Each ``owner`` with its lower-case ``tokens``, its ``template`` and that template's hashes.
 
-    Any capitalised word counts as a name, even at the start of a sentence, so that a passage has
-    the same template wherever it stands.
-    """
+def index_benchmark(
+    benchmark: DataFrame, window: int = 13, min_plain_words: int = 5
+) -> BenchmarkIndex:
+    """Index the items of ``benchmark``, which has ``item_id`` and ``text``.
 
-    def placeholder(written: Column, token: Column) -> Column:
-        return (
-            F.when((token >= "0") & (token < ":") | token.isin(NUMBER_WORDS), NUMBER)
-            .when(token.isin(UNITS), UNIT)
-            .when(token.isin(PRONOUNS), PRONOUN)
-            .when(F.lit(names) & (written != token) & written.rlike(CAPITALISED), NAME)
-            .otherwise(token)
-        )
+    An item shorter than ``window`` is one window, however short. An item's own words are those that
+    it shares with the fewest others, and a window is evidence if they are half of it, or as many as
+    in any of the item's windows. So every item has evidence. A window with placeholders also needs
+    ``min_plain_words``, or "Who wrote <name>" would match every such question.
 
-    return (
-        texts.select("owner", F.regexp_extract_all("text", F.lit(TOKEN), 0).alias("written"))
-        .withColumn("tokens", F.transform("written", lambda written: F.lower(written)))
-        .select("owner", "tokens", F.zip_with("written", "tokens", placeholder).alias("template"))
-        .withColumn("hashes", F.transform("template", lambda token: F.xxhash64(token)))
+    Ids may be null, and then come last. An item that is null or has no token matches nothing.
+    """
+    if window < 1:
+        raise ConfigurationError("the window's length must be positive")
+    items = materialize(_item_templates(benchmark))
+    # Items with one template need separate checks only if they repeat their values differently.
+    first_item = F.min_by(F.struct("*"), F.struct(_nulls_last("item_id"), "tokens")).alias("first")
+    variants = items.groupBy("form", "repeats").agg(first_item).select("first.*")
+    fits = F.expr("start + length - 1 <= size(template)")
+    places = materialize(
+        variants.withColumn("length", F.least(F.lit(window), F.size("template")))
+        .withColumn("start", F.explode(F.sequence(F.lit(1), F.size("template"))))
+        .select(
+            *("form", "repeats", "item_id", "lowered", "plain", "start", "length"),
+            F.when(fits, window_hash()).alias("evidence"),
+            F.when(fits, window_content()).alias("item"),
+        )
     )
+    n_plain = F.size(F.filter("item.template", lambda entry: ~is_placeholder(entry)))
+    telling = _telling(places, window).where(F.col("plain") | (n_plain >= min_plain_words))
+    telling = materialize(telling)
+
+    spellings = ["evidence", "lowered"]
+    forms = telling.groupBy(*spellings, "form").agg(F.min(_nulls_last("item_id")).alias("first"))
+    sizes = items.select("form", "item_id").distinct().groupBy("form").count()
+    classes = lookup(forms, sizes, ["form"]).groupBy(*spellings)
+    classes = classes.agg(F.expr("min(struct(first, form)).form"), F.sum("count"))
+    windows = lookup(telling, classes.toDF(*spellings, "form", "n_items"), [*spellings, "form"])
+    members = lookup(items, forms, ["form"]).select("evidence", "item_id").distinct()
+    return BenchmarkIndex(materialize(windows.drop("start")), members)
+
+
+def find_leaks(docs: DataFrame, index: BenchmarkIndex, **settings: float) -> DataFrame:
+    """One row for each distinct document and each item that it holds: its longest passage.
+
+    That is the document's tokens from ``start`` up to ``end``, which stand for ``n_tokens`` of the
+    item and may be ``reparameterised``. Of equally long passages an unchanged one wins, and then
+    the first. ``n_items`` items fit as well as ``item_id``; the index's ``members`` lists them under
+    the leak's ``evidence``. ``flag_leaks`` has the settings and the rules.
+    """
+    return _leaks(docs, index, **settings).select(F.col("key.id").alias("doc_id"), *LEAK)
 
 
-def _windows(templates: DataFrame, lengths: Sequence[int | Column]) -> DataFrame:
-    """One row for the ``start``, from 1, the ``length`` and the ``hash`` of every window."""
-    last = F.size("hashes") - F.col("length") + 1
-    return (
-        templates.withColumn("length", F.explode(F.array(*map(F.lit, lengths))))
-        .withColumn("start", F.explode(F.when(last > 0, F.sequence(F.lit(1), last))))
-        .withColumn("hash", F.xxhash64(F.slice("hashes", "start", "length")))
-    )
+def flag_leaks(docs: DataFrame, index: BenchmarkIndex, **settings: float) -> DataFrame:
+    """Add ``contaminated``, ``n_leaks`` and the longest ``leak`` as ``find_leaks`` describes it.
+
+    An item that is repeated token for token is always a leak, in any case and with any punctuation.
+    With other values it is one if at least ``min_consistency`` (0.8) of the passage's substitutions
+    are one-to-one; a tie is a leak. Use ``leak.n_tokens`` to forgive very short items.
+
+    Null and empty texts are clean, and so is everything under an empty benchmark. Long texts are
+    searched whole. Ids may be null, and repeated rows get equal results. An empty table stays empty;
+    other columns pass, unless named like a result.
+
+    Up to ``max_broadcast_windows`` (5 million) hashes are broadcast, so that only matching windows
+    leave the scan. A larger benchmark gives the same result from a shuffle of all windows.
+    """
+    longest = F.min_by(F.struct(*LEAK), F.struct(_rank(), _nulls_last("item_id"))).alias("leak")
+    totals = _leaks(docs, index, **settings).groupBy("key").agg(F.count("*").alias("n_leaks"), longest)
+    flagged = attach(docs, materialize(totals)).withColumn("n_leaks", F.nvl("n_leaks", F.lit(0)))
+    return flagged.withColumn("contaminated", F.col("n_leaks") > 0)
 
 
-def _window() -> Column:
-    cut = (F.slice(name, "start", "length").alias(name) for name in ("tokens", "template"))
-    return F.struct("owner", "start", "length", *cut)
+def _nulls_last(name: str) -> Column:
+    return F.struct(F.isnull(name).alias("missing"), name)
 
 
-def _item_windows(benchmark: DataFrame, window: int, min_tokens: int) -> DataFrame:
-    items = benchmark.select(F.col("item_id").alias("owner"), "text")
-    # The templates without names find copies that were turned into lower or upper case.
-    templates = _templates(items, names=True).union(_templates(items, names=False))
-    length = F.greatest(F.lit(min_tokens), F.least(F.lit(window), F.size("hashes")))
-    return _windows(templates, [length]).select("hash", _window().alias("item")).distinct()
+def _rank() -> Column:
+    return F.struct(-F.col("n_tokens"), "reparameterised", "start", "end", "n_items", "evidence")
 
 
-def _leaks(hits: DataFrame, min_consistency: float) -> DataFrame:
-    """From pairs of a ``doc`` and an ``item`` window with equal hashes to each document's leaks."""
-    aligned = F.arrays_zip(
-        F.col("item.template").alias("kind"),
-        F.col("item.tokens").alias("asked"),
-        F.col("doc.tokens").alias("found"),
+def _item_templates(benchmark: DataFrame) -> DataFrame:
+    """Each item's templates, with digests of their ``form`` and of how their values ``repeats``."""
+    # A text in lower case has no names, and so matches a variant in lower or upper case.
+    spellings = "stack(2, false, text, true, lower(text)) AS (lowered, text)"
+    items = templates(benchmark.selectExpr("item_id", spellings))
+    fillers = F.filter("tokens", lambda _, at: ~F.col("plain") & is_placeholder(F.col("kinds")[at]))
+    repeats = F.transform("fillers", lambda token: F.array_position("fillers", token))
+    return (
+        items.where("size(template) > 0 AND NOT (lowered AND plain)")
+        .withColumn("fillers", fillers)
+        .withColumn("form", F.sha2(F.concat_ws(" ", "lowered", "plain", "template"), 256))
+        .withColumn("repeats", F.xxhash64(repeats))
     )
-    slots = F.filter(aligned, lambda token: token["kind"].isin(NUMBER, NAME, UNIT))
+
+
+def _telling(places: DataFrame, window: int) -> DataFrame:
+    """From every place in the items' templates to the windows with enough of an item's own words."""
+    counts = places.groupBy("evidence", "lowered").agg(F.count_distinct("form").alias("n_forms"))
+    item = Window.partitionBy("form", "repeats")
+    in_order = item.orderBy("start")
+    return (
+        lookup(places, counts, ["evidence", "lowered"], "left")
+        .withColumn("shared_by", F.max("n_forms").over(in_order.rowsBetween(1 - window, 0)))
+        .withColumn("own", F.col("shared_by") == F.min("shared_by").over(item))
+        .withColumn("n_own", F.count_if("own").over(in_order.rowsBetween(0, window - 1)))
+        .withColumn("most_own", F.max("n_own").over(item))
+        .where("item IS NOT NULL AND (2 * n_own >= length OR n_own = most_own)")
+        .select(*places.columns)
+    )
+
+
+def _leaks(
+    docs: DataFrame,
+    index: BenchmarkIndex,
+    min_consistency: float = 0.8,
+    max_broadcast_windows: int = 5_000_000,
+) -> DataFrame:
+    asked, found = (slot_values(F.col(side)) for side in ("item", "doc"))
     passages = (
-        hits.where("doc.template = item.template")
-        .withColumns({"slots": slots, "verbatim": F.expr("doc.tokens = item.tokens")})
-        .where("verbatim OR 2 * size(slots) <= item.length")
-        .groupBy(
-            F.col("doc.owner").alias("key"),
-            F.col("item.owner").alias("item_id"),
-            F.expr("doc.start - item.start"),
-        )
+        _hits(docs, index.windows, max_broadcast_windows)
+        .withColumn("slots", F.arrays_zip(asked.alias("asked"), found.alias("found")))
+        .groupBy("key", "form", "repeats", "item_id", F.expr("doc.start - item.start AS shift"))
         .agg(
-            F.expr("min(doc.start) - 1 AS start"),
-            F.expr("max(doc.start + doc.length) - 1 AS end"),
-            F.bool_or("verbatim").alias("verbatim"),
-            F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"),
+            F.expr("min(doc.first) AS start"),
+            F.expr("max(doc.end) AS end"),
+            F.expr("max(item.end) - min(item.first) AS n_tokens"),
+            F.expr("min(n_items) AS n_items"),
+            F.expr("min(struct(n_items, evidence)).evidence AS evidence"),
+            F.expr("array_distinct(flatten(collect_set(IF(plain, NULL, slots)))) AS slots"),
         )
     )
     n_values = (F.size(F.array_distinct(f"slots.{side}")) for side in ("asked", "found"))
-    consistent = F.least(*n_values) >= min_consistency * F.size("slots")
     changed = F.exists("slots", lambda slot: slot["asked"] != slot["found"])
-    leak = F.struct("item_id", "start", "end", changed.alias("reparameterised"))
     return (
-        passages.where(F.col("verbatim") | consistent)
-        .groupBy("key")
-        .agg(F.sort_array(F.collect_set(leak)).alias("leaks"))
+        passages.where(F.least(*n_values) >= min_consistency * F.size("slots"))
+        .withColumn("reparameterised", changed)
+        .groupBy("key", "item_id")
+        .agg(F.min_by(F.struct(*LEAK), _rank()).alias("leak"))
+        .select("key", "leak.*")
     )
+
+
+def _hits(docs: DataFrame, wanted: DataFrame, max_broadcast_windows: int) -> DataFrame:
+    """Each ``doc`` window with the indexed ``item`` window that has the same template."""
+    n_windows, *lengths = wanted.selectExpr(
+        "count(*)",
+        "collect_set(length) FILTER (WHERE plain)",
+        "collect_set(length) FILTER (WHERE NOT plain)",
+    ).first()
+    plain, slotted = (F.array(*map(F.lit, sorted(own))).cast("array<int>") for own in lengths)
+    last = F.size("template") - F.col("length") + 1
+    windows = (
+        templates(docs.select(row_key().alias("key"), "text"))
+        .withColumn("length", F.explode(F.when(F.col("plain"), plain).otherwise(slotted)))
+        .withColumn("start", F.explode(F.when(last > 0, F.sequence(F.lit(1), last))))
+        .withColumn("evidence", window_hash())
+    )
+    if n_windows <= max_broadcast_windows:
+        windows = windows.join(F.broadcast(wanted.select("evidence")), "evidence", "left_semi")
+    found = windows.select("evidence", "key", window_content().alias("doc"))
+    return found.join(wanted, "evidence").where("doc.template = item.template")

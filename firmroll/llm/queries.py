@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmroll.errors import ConfigurationError
-from firmroll.llm.decontamination import flag_leaks
+from firmroll.llm.decontamination import flag_leaks, index_benchmark
 from firmroll.llm.fill_in_middle import fill_in_middle, restore
 from firmroll.llm.html_extraction import extract_main_text, train_block_tree
 from firmroll.llm.labelled_pages import labelled_pages
@@ -127,10 +127,10 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each document holds a benchmark item, and which items at which places."""
-    docs, items = (read_corpus_table(spark, folder, name) for name in ("documents", "benchmark"))
-    flagged = flag_leaks(docs, items)
-    return flagged.select("doc_id", "contaminated", F.size("leaks").alias("n_leaks"), "leaks")
+    """Whether each document holds benchmark items, how many, and where the longest leak is."""
+    index = index_benchmark(read_corpus_table(spark, folder, "benchmark"))
+    flagged = flag_leaks(read_corpus_table(spark, folder, "documents"), index)
+    return flagged.select("doc_id", "contaminated", "n_leaks", "leak")
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,22 +1,92 @@
 """The benchmark questions here are made up."""
 
+from collections import defaultdict
+from itertools import groupby
 from random import Random
 
 import pytest
+import regex
 
 from firmroll.llm import queries
-from firmroll.llm.decontamination import flag_leaks
+from firmroll.llm.decontamination import find_leaks, flag_leaks, index_benchmark
+from firmroll.llm.templates import NUMBER_WORDS, PRONOUNS, UNITS
 from tests.llm.support import assert_native, documents, intact, odd_rows, prose, with_clashes
-from tests.support import dicts, explained, frame, read_rows, sample_folder
+from tests.support import assert_same_rows, dicts, explained, frame, read_rows, sample_folder
 
 BENCHMARK = "item_id long, text string"
 FORM = (
     "{} walks {} {} every morning, and {} walks {} {} more than {}. "
     "How far does {} walk in a whole week?"
 )
+SHOPPING = "{} buys {} apples at the market and pays {} for all of them. What does {} pay for each?"
 QUESTION = FORM.format("Tom", 3, "miles", "Ann", 2, "miles", "Tom", "Ann")
 SHORT = "Which river runs through the old capital?"
-ITEMS = [(1, QUESTION), (2, SHORT), (3, "Yes or no?"), (4, " ".join(map(str, range(20))))]
+CHINESE = "小明有五个苹果，他给了小红两个，请问小明还剩下几个苹果？"
+INSTRUCTION = "read the question below with care and then write down the answer that you think is best"
+ITEMS = [
+    (1, QUESTION),
+    (2, SHORT),
+    (3, "Who wrote Moby Dick?"),
+    (4, " ".join(map(str, range(20)))),
+    (5, SHOPPING.format("Ann", 5, "12 dollars", "Ann")),
+    (6, CHINESE),
+]
+
+
+def entries_of(text: str, plain: bool) -> list[tuple[str, list[str]]]:
+    """A text's template, as pairs of an entry and the values that fill it."""
+    tokens, run = [], 0
+    for word, stop in regex.findall(r"(\p{L}+|\d+(?:[.,/:]\d+)*|[$%])([.,;:!?\n]?)", text):
+        token, is_name = word.lower(), word[0].isupper() and not word.isupper()
+        listed = {"<number>": NUMBER_WORDS, "<unit>": UNITS, "<pronoun>": PRONOUNS}
+        unlisted = "<number>" if token[0].isdigit() else "<name>" if is_name else token
+        kind = token if plain else next((k for k in listed if token in listed[k]), unlisted)
+        family = {"<number>": "amount", "<unit>": "amount", "<name>": "name"}.get(kind, len(tokens))
+        tokens.append(((run, family), kind, token))
+        run += bool(stop)
+    entries = []
+    for _, members in groupby(tokens, lambda token: token[0]):
+        values = defaultdict(list)
+        for _, kind, token in members:
+            values[kind].append(token)
+        slots = [" ".join(values[k]) for k in ("<number>", "<unit>", "<name>") if k in values]
+        entries.append(("<amount>" if len(values) > 1 else kind, slots))
+    return entries
+
+
+def telling_starts(form: tuple, forms: set[tuple], length: int) -> list[int]:
+    def holders(window: tuple) -> int:
+        fitting = (other for other in forms if min(len(other), 13) == length)
+        return sum(any(other[n : n + length] == window for n in range(len(other))) for other in fitting)
+
+    counts = [holders(form[n : n + length]) for n in range(len(form) - length + 1)]
+    shared = [max(counts[max(n - length + 1, 0) : n + 1]) for n in range(len(form))]
+    own = [shared[n : n + length].count(min(shared)) for n in range(len(counts))]
+    return [n for n, count in enumerate(own) if 2 * count >= length or count == max(own)]
+
+
+def leaks_by_sliding(texts: list[str], items: list[str]) -> set[tuple[int, int]]:
+    """Lay every item over every place of every text."""
+    leaks = set()
+    for plain, spelled in [(True, str), (False, str), (False, str.lower)]:
+        asked = [tuple(zip(*entries_of(spelled(item), plain))) for item in items]
+        written = [tuple(zip(*entries_of(text, plain))) for text in texts]
+        for item, (form, slots) in enumerate(asked):
+            length = min(len(form), 13)
+            starts = [
+                n
+                for n in telling_starts(form, {other for other, _ in asked}, length)
+                if plain or sum(entry[0] != "<" for entry in form[n : n + length]) >= 5
+            ]
+            for doc, (template, found) in enumerate(written):
+                passages = defaultdict(set)
+                for n, at in ((n, at) for n in starts for at in range(len(template))):
+                    if template[at : at + length] == form[n : n + length]:
+                        passages[at - n].update(*map(zip, slots[n : n + length], found[at:]))
+                for pairs in passages.values():
+                    if all(len(set(side)) >= 0.8 * len(pairs) for side in zip(*pairs)):
+                        leaks.add((doc, item))
+    return leaks
 
 
 @pytest.mark.parametrize("max_broadcast_windows", [0, 10**6])
@@ -24,7 +94,9 @@ def test_copies_and_consistent_variants_are_leaks(spark, max_broadcast_windows):
     cases = {
         QUESTION: [(1, False)],
         QUESTION.upper(): [(1, False)],
+        QUESTION.title(): [(1, False)],
         QUESTION.lower().replace(" ", " ,\n"): [(1, False)],
+        QUESTION.upper().replace("3", "8"): [(1, True)],
         " ".join(QUESTION.split()[3:18]): [(1, False)],
         FORM.format("Éva", "1,200.5", "km", "Li", "ten", "km", "Éva", "Li"): [(1, True)],
         FORM.format("Tom", 3, "miles", "Ann", 2, "miles", "Tom", "Bob"): [(1, True)],
@@ -34,32 +106,94 @@ def test_copies_and_consistent_variants_are_leaks(spark, max_broadcast_windows):
         " ".join(QUESTION.split()[:12]): [],
         QUESTION.replace("walk", "swim"): [],
         SHORT: [(2, False)],
-        "Yes or no?": [],
+        "who wrote Moby-Dick": [(3, False)],
+        "Who wrote Hamlet?": [],
         ITEMS[3][1]: [(4, False)],
         " ".join(map(str, range(100, 140))): [],
+        SHOPPING.format("Ann", 5, "$15", "Ann"): [(5, True)],
+        SHOPPING.format("Mary Lee", "twenty-five", "forty-two euros", "Mary Lee"): [(5, True)],
+        f"今天的题目是{CHINESE}答案是三个": [(6, False)],
     }
     random = Random(1)
     texts = [f"{prose(random, 30)} {case} {prose(random, 30)}" for case in cases]
-    docs, benchmark = documents(spark, enumerate(texts)), frame(spark, BENCHMARK, ITEMS)
-    flagged = flag_leaks(docs, benchmark, max_broadcast_windows=max_broadcast_windows)
-    rows = dicts(flagged.orderBy("doc_id"))
-    found = [[(leak["item_id"], leak["reparameterised"]) for leak in row["leaks"]] for row in rows]
-    assert found == list(cases.values())
-    assert [row["contaminated"] for row in rows] == list(map(bool, found))
-    assert (rows[0]["leaks"][0]["start"], rows[0]["leaks"][0]["end"]) == (30, 53)
+    docs, index = documents(spark, enumerate(texts)), index_benchmark(frame(spark, BENCHMARK, ITEMS))
+    leaks = dicts(find_leaks(docs, index, max_broadcast_windows=max_broadcast_windows))
+    for n, expected in enumerate(cases.values()):
+        assert [(r["item_id"], r["reparameterised"]) for r in leaks if r["doc_id"] == n] == expected
+    rows = dicts(flag_leaks(docs, index).orderBy("doc_id"))
+    assert [row["contaminated"] for row in rows] == list(map(bool, cases.values()))
+    assert (rows[0]["leak"]["start"], rows[0]["leak"]["end"]) == (30, 53)
+    assert [leak["n_tokens"] for leak in leaks if leak["item_id"] == 3] == [4]
+
+
+def test_a_shared_instruction_is_no_evidence_and_equal_items_are_one_leak(spark):
+    random = Random(1)
+    items = [f"{INSTRUCTION} {prose(random, random.randint(8, 20))}" for _ in range(200)]
+    items += items[:1] * 50
+    texts = [f"{prose(random, 9)} {INSTRUCTION} {prose(random, 9)}" for _ in range(200)]
+    index = index_benchmark(frame(spark, BENCHMARK, enumerate(items)))
+    leaks = find_leaks(documents(spark, enumerate(items[:200] + texts)), index)
+    expected = [(n, n, 1 if n else 51) for n in range(200)]
+    assert_same_rows(leaks.select("doc_id", "item_id", "n_items"), expected)
+    members = index.members.join(leaks.where("doc_id = 0"), "evidence", "left_semi")
+    assert_same_rows(members.select("item_id"), list(zip([0, *range(200, 250)])))
+
+
+def test_the_joins_equal_sliding_every_item_over_every_text(spark):
+    random = Random(2)
+    fillers = {
+        "name": ["Tom", "Ann Lee", "Li", "Éva", "Omar", "Zoe"],
+        "number": ["3", "4.5", "twenty-five", "ten", "7"],
+        "amount": ["$15", "12 dollars", "two km", "40%"],
+    }
+
+    def filled(form: list[str], noise: float) -> str:
+        chosen, words = {}, []
+        for word in form:
+            if word[:-1] in fillers and (word not in chosen or random.random() < noise):
+                chosen[word] = random.choice(fillers[word[:-1]])
+            words.append(chosen.get(word, word))
+        return " ".join(words)
+
+    def word_or_slot(word: str) -> str:
+        slot = f"{random.choice(list(fillers))}{random.randint(1, 2)}"
+        return slot if random.random() < 0.3 else word
+
+    forms = [list(map(word_or_slot, prose(random, n).split())) for n in range(3, 33)]
+    forms = [INSTRUCTION.split() * (n % 3 == 0) + form for n, form in enumerate(forms)]
+    items, texts = [filled(form, 0) for form in forms], []
+    for n in random.choices(range(len(forms)), k=240):
+        quoted = random.choice([items[n], filled(forms[n], 0), filled(forms[n], 1)]).split()
+        quoted = " ".join(quoted[: random.choice([12, 20, None, None])])
+        spelled = random.choice([str, str, str, str.upper, str.title])
+        texts.append(f"{prose(random, 5)} {spelled(quoted)} {prose(random, 5)}")
+    expected = leaks_by_sliding(texts, items)
+    assert 60 < len(expected) < 180
+    index = index_benchmark(frame(spark, BENCHMARK, enumerate(items)))
+    leaks = find_leaks(documents(spark, enumerate(texts)), index)
+    assert_same_rows(leaks.select("doc_id", "item_id"), list(expected))
 
 
 def test_odd_rows(spark):
     texts = {key: text for key, text, *_ in odd_rows()}
     ending = " ".join(texts[6].split()[-20:])
-    items = [(1, texts[8]), (1, texts[8]), (None, ending), (2, None), (3, "")]
-    docs = with_clashes(documents(spark, odd_rows()), "leaks", "contaminated", "owner")
-    benchmark = with_clashes(frame(spark, BENCHMARK, items), "doc_id")
-    for row in intact(flag_leaks(docs, benchmark), len(odd_rows())):
+    items = [(1, texts[8]), (1, texts[8]), (None, ending), (2, None), (3, ""), (4, "?!")]
+    docs = with_clashes(documents(spark, odd_rows()), "leak", "contaminated", "tokens", "plain")
+    index = index_benchmark(with_clashes(frame(spark, BENCHMARK, items), "doc_id"))
+    for row in intact(flag_leaks(docs, index), len(odd_rows())):
         expected = {texts[8]: [1], texts[6]: [None]}.get(row["text"], [])
-        assert [leak["item_id"] for leak in row["leaks"]] == expected
-    assert flag_leaks(docs, frame(spark, BENCHMARK, [])).where("contaminated").isEmpty()
-    assert flag_leaks(documents(spark, []), benchmark).isEmpty()
+        assert [row["leak"]["item_id"] for _ in range(row["n_leaks"])] == expected
+    nothing = index_benchmark(frame(spark, BENCHMARK, []))
+    assert flag_leaks(docs, nothing).where("contaminated").isEmpty()
+    assert flag_leaks(documents(spark, []), index).isEmpty()
+
+
+def test_every_sample_item_is_found_in_title_case(spark):
+    folder = sample_folder("sf0.01")
+    items = [(item["item_id"], item["text"].title()) for item in read_rows(folder, "benchmark")]
+    index = index_benchmark(queries.read_corpus_table(spark, folder, "benchmark"))
+    leaks = find_leaks(documents(spark, items), index)
+    assert_same_rows(leaks.select("doc_id", "item_id"), [(key, key) for key, _ in items])
 
 
 def test_the_job_finds_the_quoted_items_without_python(spark, written):

@@ -8,13 +8,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmroll.llm.batches import text_udf
 from firmroll.llm.network import Network
 from firmroll.llm.random_indexing import WordVectors
+from firmroll.llm.rows import attach
 from firmroll.llm.words import group_sums
+from firmroll.sources.scratch import (
+    current_scratch,
+    materialize,
+    scratch_scope,
+    short_lived_shuffles,
+)
 
 
 @dataclass(frozen=True)
@@ -26,14 +32,21 @@ class QualityModel:
     scale: np.ndarray
     network: Network
 
-    def scores(self, texts: pa.Array) -> pa.Array:
-        features = np.hstack(self.vectors.pool(texts))
-        return pa.array(self.network.probabilities((features - self.centre) / self.scale))
+    def score(self, features: Column) -> Column:
+        """The probability of quality 1, for a column of pooled features."""
+        centre, scale, network = self.centre, self.scale, self.network
+
+        def apply(pooled: pa.Array) -> pa.Array:
+            inputs = pooled.flatten().to_numpy().reshape(-1, len(centre))
+            return pa.array(network.probabilities((inputs - centre) / scale))
+
+        return F.arrow_udf(apply, "double")(features)
 
 
 def train_quality_model(
     docs: DataFrame,
     labels: DataFrame,
+    vectors: WordVectors | None = None,
     max_examples: int = 20_000,
     hidden_units: int = 32,
     steps: int = 1000,
@@ -41,37 +54,14 @@ def train_quality_model(
 ) -> QualityModel:
     """Learn from ``labels``, which give a ``doc_id`` the ``quality`` 0 or 1.
 
-    The network sees at most ``max_examples`` labelled documents, chosen by a hash of their ids.
-    Labels that are null, of another value, without a document or in conflict for one id are
-    ignored. Repeated rows are one example. With fewer than two examples of either kind, the model
-    gives every text the smoothed share of good ones.
+    The word ``vectors`` are learned from ``docs`` unless they are given. The network sees at most
+    ``max_examples`` labelled documents, chosen by a hash of their ids. Labels that are null, of
+    another value, without a document or in conflict for one id are ignored. Repeated rows are one
+    example. With fewer than two examples of either kind, the model gives every text the smoothed
+    share of good ones.
     """
-    vectors = WordVectors.learn(docs)
-    widths = np.array([group.shape[1] for group in vectors.pool(pa.array([""]))])
-
-    def pool(texts: pa.Array) -> pa.Array:
-        features = np.hstack(vectors.pool(texts)).astype(np.float32)
-        return pa.ListArray.from_arrays(np.arange(len(texts) + 1) * widths.sum(), features.ravel())
-
-    draw = F.xxhash64("doc_id", F.lit(seed))
-    chosen = (
-        labels.where("quality IN (0, 1)")
-        .groupBy("doc_id")
-        .agg(F.avg("quality").alias("label"))
-        .where("label IN (0, 1)")
-        .join(docs.select("doc_id"), "doc_id", "left_semi")
-        .orderBy(draw, "doc_id")
-        .limit(max_examples)
-    )
-    examples = (
-        docs.select("doc_id", "text")
-        .join(F.broadcast(chosen), "doc_id")
-        .select("doc_id", "label", text_udf(pool, "array<float>")("text").alias("features"))
-        .distinct()
-        .orderBy(draw, "features")
-        .limit(max_examples)
-        .toArrow()
-    )
+    vectors = vectors or WordVectors.learn(docs)
+    examples, widths = _examples(docs, labels, vectors, max_examples, seed), vectors.widths
     features = examples["features"].combine_chunks().flatten().to_numpy().reshape(-1, widths.sum())
     n_examples = max(len(features), 1)
     centre = features.sum(axis=0, dtype=float) / n_examples
@@ -86,8 +76,33 @@ def train_quality_model(
 def classify_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.3) -> DataFrame:
     """Add ``score``, the probability of quality 1, and ``predicted``: 1 from ``threshold`` up.
 
-    Null and empty texts all get the score of the zero vector. Rows are scored one by one, without
-    a shuffle, so ids may be null and repeated rows score alike.
+    Null and empty texts all get the score of the zero vector, and long ones are pooled whole. Ids
+    may be null, and repeated rows score alike. An empty table stays empty; other columns pass,
+    unless named like a result.
     """
-    scored = docs.withColumn("score", text_udf(model.scores, "double")("text"))
-    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+    spark = docs.sparkSession
+    lasting = current_scratch(spark)
+    with scratch_scope(spark), short_lived_shuffles(spark):
+        scores = model.vectors.pool(docs).withColumn("score", model.score(F.col("features")))
+        scores = lasting.materialize(scores.groupBy("key").agg(F.max("score").alias("score")))
+    return attach(docs, scores).withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def _examples(
+    docs: DataFrame, labels: DataFrame, vectors: WordVectors, max_examples: int, seed: int
+) -> pa.Table:
+    """The ``label`` and the pooled ``features`` of the chosen documents."""
+    spark, draw = docs.sparkSession, F.xxhash64("doc_id", F.lit(seed))
+    with scratch_scope(spark), short_lived_shuffles(spark):
+        chosen = materialize(
+            labels.where("quality IN (0, 1)")
+            .groupBy("doc_id")
+            .agg(F.avg("quality").alias("label"))
+            .where("label IN (0, 1)")
+            .join(docs.select("doc_id"), "doc_id", "left_semi")
+            .orderBy(draw, "doc_id")
+            .limit(max_examples)
+        )
+        pooled = vectors.pool(docs.join(F.broadcast(chosen), "doc_id", "left_semi"))
+        examples = pooled.selectExpr("key.id AS doc_id", "features").join(chosen, "doc_id")
+        return examples.distinct().orderBy(draw, "features").limit(max_examples).toArrow()

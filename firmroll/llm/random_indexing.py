@@ -1,69 +1,160 @@
 """Word vectors by random indexing (Kanerva, Kristoferson and Holst, 2000), pooled per document.
 
 A hash gives every word and character a fixed random index vector. A word's vector has three parts:
-the sum of the index vectors of its neighbours in the whole corpus, the mean of those of its
-characters, which says something even about an unseen word, and its own.
+its context, the sum of the index vectors of its neighbours in the whole corpus; the mean of those
+of its characters, which says something even about an unseen word; and its own.
+
+Contexts lie in a table with one row for every distinct word. The most frequent are sent to every
+task, which takes the hot keys out of the join that looks up all others.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from firmroll.llm.batches import sum_arrays
-from firmroll.llm.words import Words, flat_bytes, group_sums, string_hashes
+from firmroll.llm.batches import slices, text_udf
+from firmroll.llm.rows import row_key
+from firmroll.llm.vector_sums import packed, sum_vectors, unpacked
+from firmroll.llm.words import Words, flat_bytes, group_sums, mixed, offsets_of, string_hashes
+from firmroll.operators.skew import lookup
+from firmroll.sources.scratch import materialize, short_lived_shuffles
 
 SPELLING_DIMENSIONS = 16
 IDENTITY_DIMENSIONS = 16
+# Contexts have this length and whole coordinates, so their sums do not depend on the order.
+CONTEXT_LENGTH = 127
 # Pooling also measures how alike the vectors of words at these distances are.
 NEIGHBOUR_DISTANCES = (1, 2)
 # Means are taken as if a text had this many more words, so that a few words cannot look extreme.
 SHRINKAGE_WORDS = 4
+# Words repeat more in a larger slice, and only its distinct words are looked up or sent on.
+WORD_SLICE_BYTES = 8 << 20
+# A longer word is never among those that are sent to every task.
+MAX_COMMON_WORD_BYTES = 32
 
 
 @dataclass(frozen=True)
 class WordVectors:
-    """Unit-length ``contexts``, one column for each bucket of word hashes."""
+    """A ``table`` of each ``word``, its ``count`` and packed ``context``, and its ``common`` rows."""
+
+    table: DataFrame
+    common: pa.Table
+    dimensions: int
+
+    @classmethod
+    def learn(cls, docs: DataFrame, dimensions: int = 32, n_common: int = 500_000) -> "WordVectors":
+        """Sum over all neighbouring words of all texts; repeated rows count each time."""
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for texts in (batch["text"] for batch in batches):
+                for rows in slices(texts, WORD_SLICE_BYTES):
+                    yield _neighbour_sums(texts[rows], dimensions)
+
+        def normalise(words: pa.Array, sums: np.ndarray) -> dict:
+            lengths = np.linalg.norm(sums[:, 1:], axis=1, keepdims=True).clip(min=1)
+            contexts = packed(np.rint(CONTEXT_LENGTH * sums[:, 1:] / lengths))
+            return {"word": words, "count": sums[:, 0].copy(), "context": contexts}
 
-    contexts: np.ndarray
+        partial_sums = docs.select("text").mapInArrow(count, "word string, sums binary")
+        schema = "word string, count long, context binary"
+        with short_lived_shuffles(docs.sparkSession):
+            table = materialize(sum_vectors(partial_sums, 1 + dimensions, normalise, schema))
+        return cls.of(table, dimensions, n_common)
 
     @classmethod
-    def learn(cls, docs: DataFrame, dimensions: int = 32, n_buckets: int = 32_768) -> "WordVectors":
-        """Sum over all neighbouring words of all texts. Buckets bound the size of the result."""
-
-        def add(totals: np.ndarray, rows: pa.RecordBatch) -> None:
-            words = Words.of(rows["text"])
-            distinct, codes = words.encode()
-            hashes = string_hashes(distinct)
-            cells = (hashes % n_buckets).astype(np.int64) * dimensions
-            # An index vector is +1 in one dimension and -1 in another, different on either side.
-            places = [(hashes >> bit).astype(np.int64) % dimensions for bit in (32, 40, 48, 56)]
-            pairs, _ = words.windows(2)
-            left, right = codes[pairs], codes[pairs + 1]
-            sides = (left, right, *places[:2]), (right, left, *places[2:])
-            for word, other, plus, minus in sides:
-                np.add.at(totals.reshape(-1), cells[word] + plus[other], 1)
-                np.add.at(totals.reshape(-1), cells[word] + minus[other], -1)
-
-        sums = sum_arrays(docs.select("text"), (n_buckets, dimensions), add).T
-        unit = sums / np.linalg.norm(sums, axis=0).clip(min=1)
-        return cls(np.ascontiguousarray(unit, np.float32))
-
-    def pool(self, texts: pa.Array) -> list[np.ndarray]:
-        """Groups of features, each with one row per text.
-
-        They are the mean context, the mean spelling, and the mean similarity of neighbouring words
-        in each of the three parts. A text without words gets zeros.
+    def of(cls, table: DataFrame, dimensions: int, n_common: int) -> "WordVectors":
+        """Fetch at most ``n_common`` frequent words of a table. Their number changes no result."""
+        short = table.where(F.octet_length("word") <= MAX_COMMON_WORD_BYTES)
+        short = short.withColumn("level", F.floor(8 * F.log2("count")))
+        levels = short.groupBy("level").count().toArrow().sort_by([("level", "descending")])
+        surplus = levels["level"].to_numpy()[np.cumsum(levels["count"].to_numpy()) > n_common]
+        common = short.where(F.col("level") > int(surplus.max(initial=-1)))
+        return cls(table, common.select("word", "context").toArrow().combine_chunks(), dimensions)
+
+    @property
+    def widths(self) -> np.ndarray:
+        """The sizes of the groups of pooled features."""
+        return np.array([self.dimensions, SPELLING_DIMENSIONS, *[1, 1] * len(NEIGHBOUR_DISTANCES)])
+
+    def pool(self, docs: DataFrame) -> DataFrame:
+        """Each row's ``key`` and its ``features``, which are zeros for a text without words.
+
+        They are the mean context, to which an unknown word adds nothing, the mean spelling, and
+        the mean similarity of neighbouring words in their spellings and their own vectors.
         """
-        words = Words.of(texts)
-        distinct, codes = words.encode()
-        hashes = string_hashes(distinct)
-        context = self.contexts[:, hashes % self.contexts.shape[1]]
-        parts = context, _spellings(distinct), _index_vectors(hashes, IDENTITY_DIMENSIONS)
-        sums, likenesses = zip(*(_pool(part, codes, words) for part in parts))
-        groups = [*sums[:2], *(row[None] for likeness in likenesses for row in likeness)]
-        return [(group / (words.counts + SHRINKAGE_WORDS)).T for group in groups]
+        summarise = text_udf(
+            partial(_summaries, common=self.common, dimensions=self.dimensions),
+            "n_words long, context binary, surface array<float>, rare array<string>",
+            WORD_SLICE_BYTES,
+        )
+        rows = docs.select(row_key().alias("key"), summarise("text").alias("sums"))
+        rows = materialize(rows.select(F.monotonically_increasing_id().alias("row"), "key", "sums.*"))
+        rare = lookup(rows.select("row", F.explode("rare").alias("word")), self.table, ["word"])
+        contexts = sum_vectors(
+            rare.select("row", "context").union(rows.select("row", "context")),
+            self.dimensions,
+            lambda row, sums: {"row": row, "contexts": _float_lists(sums / CONTEXT_LENGTH)},
+            "row long, contexts array<float>",
+        )
+        size = F.col("n_words") + SHRINKAGE_WORDS
+        means = F.transform(F.concat("contexts", "surface"), lambda total: total / size)
+        return rows.join(contexts, "row").select("key", means.cast("array<float>").alias("features"))
+
+
+def index_places(words: pa.Array, dimensions: int) -> np.ndarray:
+    """Where each word's index vector is +1 and -1 as a right neighbour, and then as a left one."""
+    draws = mixed(string_hashes(words) + np.arange(4, dtype=np.uint64)[:, None])
+    return (draws % dimensions).astype(np.int64)
+
+
+def _neighbour_sums(texts: pa.Array, dimensions: int) -> pa.RecordBatch:
+    """Each distinct word with its count, followed by the sum of its neighbours' index vectors."""
+    words = Words.of(texts)
+    distinct, codes = words.encode()
+    places, pairs = 1 + index_places(distinct, dimensions), words.windows(2)[0]
+    sums = np.zeros((len(distinct), 1 + dimensions), np.int32)
+    sums[:, 0] = np.bincount(codes)
+    left, right = codes[pairs], codes[pairs + 1]
+    for word, other, plus, minus in (left, right, *places[:2]), (right, left, *places[2:]):
+        np.add.at(sums.reshape(-1), word * sums.shape[1] + plus[other], np.int32(1))
+        np.add.at(sums.reshape(-1), word * sums.shape[1] + minus[other], np.int32(-1))
+    return pa.record_batch({"word": distinct, "sums": packed(sums)})
+
+
+def _summaries(texts: pa.Array, common: pa.Table, dimensions: int) -> pa.StructArray:
+    words = Words.of(texts)
+    distinct, codes = words.encode()
+    places = pc.index_in(distinct, common["word"]).fill_null(-1).to_numpy()
+    contexts = np.zeros((dimensions, len(distinct)), np.int8)
+    known = common["context"].take(places[places >= 0]).combine_chunks()
+    contexts[:, places >= 0] = unpacked(known, dimensions).T
+    spellings = _spellings(distinct)
+    identities = _index_vectors(string_hashes(distinct), IDENTITY_DIMENSIONS)
+    likenesses = (_likenesses(part, codes, words) for part in (spellings, identities))
+    is_rare = (places < 0)[codes]
+    rare_offsets = offsets_of(group_sums(is_rare, words.counts))
+
+    def sums(vectors: np.ndarray) -> np.ndarray:
+        return np.array([group_sums(by_word[codes], words.counts) for by_word in vectors])
+
+    fields = {
+        "n_words": words.counts,
+        "context": packed(sums(contexts).T),
+        "surface": _float_lists(np.vstack([sums(spellings), *likenesses]).T),
+        "rare": pa.ListArray.from_arrays(rare_offsets, distinct.take(codes[is_rare])),
+    }
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+
+def _float_lists(rows: np.ndarray) -> pa.Array:
+    offsets = np.arange(len(rows) + 1) * rows.shape[1]
+    return pa.ListArray.from_arrays(offsets, rows.astype(np.float32).ravel())
 
 
 def _index_vectors(hashes: np.ndarray, dimensions: int) -> np.ndarray:
@@ -87,16 +178,14 @@ def _spellings(words: pa.Array) -> np.ndarray:
     return np.array([group_sums(row[data], lengths) / lengths for row in by_byte], np.float32)
 
 
-def _pool(vectors: np.ndarray, codes: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's sum of vectors and its sums of products of neighbours, a dimension at a time."""
-    sums = np.empty((len(vectors), len(words.counts)), np.float32)
+def _likenesses(vectors: np.ndarray, codes: np.ndarray, words: Words) -> np.ndarray:
+    """For each distance, each text's sum of the dot products of words that far apart."""
     products = np.zeros((len(NEIGHBOUR_DISTANCES), len(codes)), np.float32)
-    for dimension, by_word in enumerate(vectors):
+    for by_word in vectors:
         values = by_word[codes]
-        sums[dimension] = group_sums(values, words.counts)
         for product, distance in zip(products, NEIGHBOUR_DISTANCES):
             product[distance:] += values[distance:] * values[:-distance]
     owners = words.owners()
     for product, distance in zip(products, NEIGHBOUR_DISTANCES):
         product[distance:] *= owners[distance:] == owners[:-distance]
-    return sums, group_sums(products, words.counts)
+    return group_sums(products, words.counts)

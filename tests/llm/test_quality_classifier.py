@@ -1,25 +1,94 @@
+from collections import defaultdict
+from dataclasses import replace
+from itertools import pairwise
+from math import exp
 from random import Random
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from firmroll.llm import queries
 from firmroll.llm.network import Network, best_temperature
 from firmroll.llm.quality_classifier import classify_quality, train_quality_model
-from firmroll.llm.random_indexing import WordVectors
-from tests.llm.support import documents, intact, odd_rows, prose, spoiled, with_clashes
+from firmroll.llm.random_indexing import WordVectors, index_places
+from firmroll.llm.vector_sums import packed, unpacked
+from tests.llm.support import documents, intact, odd_rows, prose, spoiled, with_clashes, words_of
 from tests.support import dicts, frame, read_rows, sample_folder
 
 LABELS = "doc_id long, quality int"
 
 
+def contexts_of(texts: list[str]) -> dict[str, np.ndarray]:
+    sums = defaultdict(lambda: np.zeros(32))
+    for left, right in (pair for text in texts for pair in pairwise(words_of(text))):
+        as_right, as_left = index_places(pa.array([right, left]), 32).T
+        for word, (plus, minus) in (left, as_right[:2]), (right, as_left[2:]):
+            sums[word][plus] += 1
+            sums[word][minus] -= 1
+    return {word: np.rint(127 * own / max(np.linalg.norm(own), 1)) for word, own in sums.items()}
+
+
+def pooled(vectors: WordVectors, docs) -> np.ndarray:
+    return np.array([row["features"] for row in dicts(vectors.pool(docs).orderBy("key"))])
+
+
+def test_vectors_of_any_size_survive_packing():
+    vectors = np.array([[0, 0], [-(2**40), 1], [127, -127], [128, 5], [1, -(2**15)], [3, 2**31]])
+    assert [len(row) for row in packed(vectors).to_pylist()] == [2, 16, 2, 4, 8, 16]
+    assert np.array_equal(unpacked(packed(vectors)[1:], 2), vectors[1:])
+
+
 def test_words_with_the_same_neighbours_get_the_same_context(spark):
     docs = documents(spark, enumerate(["the cat sleeps", "the dog sleeps", "buy pills now", None]))
     vectors = WordVectors.learn(docs)
-    cat, dog, pills = vectors.pool(pa.array(["cat", "dog", "pills"]))[0]
+    cat, dog, pills = pooled(vectors, documents(spark, enumerate(["cat", "dog", "pills"])))[:, :32]
     assert cat.any() and np.array_equal(cat, dog) and not np.array_equal(cat, pills)
-    assert np.array_equal(vectors.contexts, WordVectors.learn(docs.repartition(3)).contexts)
+    assert vectors.table.exceptAll(WordVectors.learn(docs.repartition(3)).table).isEmpty()
+
+
+def test_vectors_and_scores_equal_those_worked_out_word_by_word(spark, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    random = Random(1)
+    texts = [prose(random, 2 + n) if n % 3 else spoiled(random, n, 20) for n in range(30)]
+    docs, contexts = documents(spark, enumerate([*texts, "unheard of"])), contexts_of(texts)
+    vectors = WordVectors.learn(docs.where("doc_id < 30"), n_common=20)
+    table = vectors.table.toArrow()
+    found = zip(table["word"].to_pylist(), unpacked(table["context"].combine_chunks(), 32).tolist())
+    assert sorted(found) == sorted((word, own.tolist()) for word, own in contexts.items())
+    assert 0 < len(vectors.common) <= 20
+
+    means = [sum(map(contexts.get, own)) / 127 / (len(own) + 4) for own in map(words_of, texts)]
+    for common in (vectors.common[:0], vectors.common, table):
+        features = pooled(replace(vectors, common=common), docs)
+        assert features[:, :32] == pytest.approx(np.array([*means, np.zeros(32)]), abs=1e-6)
+
+    labels = frame(spark, LABELS, [(n, int(n % 3 > 0)) for n in range(30)])
+    model = train_quality_model(docs, labels, vectors, steps=100)
+    network = model.network
+    for row, own in zip(dicts(classify_quality(docs, model).orderBy("doc_id")), features):
+        units = zip(network.hidden.T, network.hidden_bias, network.output)
+        inputs = (own - model.centre) / model.scale
+        logit = sum(max(sum(inputs * weights) + bias, 0) * out for weights, bias, out in units)
+        odds = exp((logit + network.output_bias[0]) / network.temperature)
+        assert row["score"] == pytest.approx(odds / (1 + odds))
+
+
+def test_labels_that_differ_only_in_vocabulary_need_the_learned_contexts(spark):
+    random = Random(1)
+    words = ["".join(random.choices("abcdefghij", k=6)) for _ in range(600)]
+    texts = [" ".join(random.sample(words[n % 2 :: 2], 60)) for n in range(600)]
+    docs = documents(spark, enumerate(texts))
+    labels = frame(spark, LABELS, [(n, n % 2) for n in range(300)])
+
+    def held_out_accuracy(vectors: WordVectors) -> float:
+        scored = classify_quality(docs, train_quality_model(docs, labels, vectors), threshold=0.5)
+        return scored.where("doc_id >= 300 AND predicted = doc_id % 2").count() / 300
+
+    learned = WordVectors.learn(docs)
+    zeroed = WordVectors.of(learned.table.withColumn("context", F.lit(bytes(32))), 32, 100)
+    assert held_out_accuracy(learned) > 0.97 and held_out_accuracy(zeroed) < 0.65
 
 
 def test_the_network_learns_what_no_line_separates():
@@ -65,6 +134,12 @@ def test_odd_rows(spark, labels, constant):
     assert constant is None or all(row["score"] == pytest.approx(constant) for row in rows)
 
 
+def test_a_score_at_the_threshold_is_accepted(spark):
+    docs = documents(spark, [(1, "any text")])
+    undecided = train_quality_model(docs, frame(spark, LABELS, []))
+    assert classify_quality(docs, undecided, 0.5).select("score", "predicted").first() == (0.5, 1)
+
+
 def test_an_empty_table_gives_no_scores(spark):
     docs = documents(spark, [])
     model = train_quality_model(docs, frame(spark, LABELS, [(1, 1)]))

@@ -22,8 +22,6 @@ from firmroll.sources.scratch import materialize
 
 GOOD, ABSTAIN, BAD = 1, 0, -1
 REPEAT_WINDOW = 8
-# Shares say little about a text with fewer words, so every rule abstains on it.
-MIN_VOTING_WORDS = 10
 # The model is fitted on the counts of vote patterns, of which n rules have at most 3 ** n.
 MAX_RULES = 12
 # Before it sees any document, the model holds this many right and wrong votes of every rule.
@@ -47,17 +45,21 @@ SIGNALS = (
 
 @dataclass(frozen=True)
 class Rule:
-    """Votes good up to one value of a SQL expression, bad above another, and else abstains."""
+    """Votes good up to one value of a SQL expression, bad above another, and else abstains.
+
+    It also abstains on a text with fewer than ``min_words``, about which its measure says little.
+    """
 
     name: str
     measure: str
     good_up_to: float
     bad_above: float
+    min_words: int = 1
 
     def vote(self) -> Column:
         value = F.expr(self.measure)
         return (
-            F.when(F.col("n_words") < MIN_VOTING_WORDS, ABSTAIN)
+            F.when(F.col("n_words") < self.min_words, ABSTAIN)
             .when(value <= self.good_up_to, GOOD)
             .when(value > self.bad_above, BAD)
             .otherwise(ABSTAIN)
@@ -66,15 +68,15 @@ class Rule:
 
 RULES = (
     Rule("symbols", "n_symbols / n_words", 0.05, 0.1),
-    Rule("non_letters", "1 - n_letters / word_chars", 0.1, 0.2),
-    Rule("letterless_words", "n_letterless_words / n_words", 0.1, 0.2),
-    Rule("capitals", "n_upper_words / n_words", 0.15, 0.3),
-    Rule("punctuation", "n_punctuated_words / n_words", 0.35, 0.5),
-    Rule("word_length", "abs(word_chars / n_words - 6.5)", 3.0, 4.0),
-    Rule("repeated_lines", "n_dup_lines / n_lines", 0.2, 0.5),
-    Rule("repeated_phrases", "n_repeat_words / n_words", 0.15, 0.3),
-    Rule("echoes", "n_echo_words / n_words", 0.05, 0.15),
-    Rule("dominant_word", "n_top_word / n_words", 0.15, 0.25),
+    Rule("non_letters", "1 - n_letters / word_chars", 0.1, 0.2, min_words=3),
+    Rule("letterless_words", "n_letterless_words / n_words", 0.1, 0.2, min_words=3),
+    Rule("capitals", "n_upper_words / n_words", 0.15, 0.3, min_words=3),
+    Rule("punctuation", "n_punctuated_words / n_words", 0.35, 0.5, min_words=10),
+    Rule("word_length", "abs(word_chars / n_words - 6.5)", 3.0, 4.0, min_words=10),
+    Rule("repeated_lines", "n_dup_lines / n_lines", 0.2, 0.5, min_words=10),
+    Rule("repeated_phrases", "n_repeat_words / n_words", 0.15, 0.3, min_words=10),
+    Rule("echoes", "n_echo_words / n_words", 0.05, 0.15, min_words=10),
+    Rule("dominant_word", "n_top_word / n_words", 0.15, 0.25, min_words=10),
 )
 
 
@@ -109,8 +111,11 @@ def judge_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, **limits: floa
     """Replace ``text`` by its signals, votes and verdict, reading every text only once.
 
     To keep the texts of the good documents, apply the three steps yourself. ``limits`` go to
-    ``add_verdicts``. Null and empty texts have signals of 0, no votes, and are not kept. Ids play
-    no part; repeated rows count as often as they occur and get equal verdicts.
+    ``add_verdicts``; a probability at the threshold is kept.
+
+    Null and empty texts have signals of 0, no votes, and are not kept; long ones are counted whole.
+    Ids play no part. Repeated rows count as often as they occur and get equal verdicts. An empty
+    table stays empty; other columns pass, unless named like a result.
     """
     voted = materialize(cast_votes(docs, rules).drop("text"))
     return add_verdicts(voted, fit_label_model(voted, len(rules)), **limits)

@@ -1,14 +1,73 @@
+from math import prod
 from random import Random
 
 import numpy as np
 import pytest
 
 from firmroll.llm import queries, queries_sql
-from firmroll.llm.quality_rules import BAD, RULES, SIGNALS, Rule, fit_label_model, judge_quality
-from tests.llm.support import documents, intact, odd_rows, prose, spoiled, with_clashes
+from firmroll.llm.quality_rules import (
+    BAD,
+    GOOD,
+    RULES,
+    SIGNALS,
+    LabelModel,
+    Rule,
+    add_verdicts,
+    cast_votes,
+    fit_label_model,
+    judge_quality,
+)
+from tests.llm.support import documents, intact, odd_rows, prose, spoiled, with_clashes, words_of
 from tests.support import assert_same_rows, dicts, frame, run_sql, write_tables
 
 
+def counts_of(text: str) -> tuple[int, ...]:
+    words, lines = words_of(text), [line for line in text.split("\n") if words_of(line)]
+    windows = [words[n : n + 8] for n in range(len(words) - 7)]
+    repeated = {n + k for n, own in enumerate(windows) if windows.count(own) > 1 for k in range(8)}
+    n_symbols = sum(character in "#*$%&|<>" for character in text)
+    return len(words), len("".join(words)), n_symbols, len(lines) - len(set(lines)), len(repeated)
+
+
+def posteriors_of(ballots: list[list[int]]) -> list[float]:
+    """Expectation-maximisation, one document and one rule at a time."""
+
+    def accuracy(rule: int, right: int, weights: list[float]) -> float:
+        cast = [(votes[rule], weight) for votes, weight in zip(ballots, weights) if votes[rule]]
+        n_right = sum(weight for vote, weight in cast if vote == right)
+        return (n_right + 2) / (sum(weight for _, weight in cast) + 2.5)
+
+    good = [0.5 ** votes.count(BAD) for votes in ballots]
+    for _ in range(300):
+        bad, ratios = [1 - share for share in good], []
+        for rule in range(len(ballots[0])):
+            on_good, on_bad = accuracy(rule, GOOD, good), accuracy(rule, BAD, bad)
+            ratios.append({GOOD: max(on_good / (1 - on_bad), 1), BAD: min((1 - on_good) / on_bad, 1)})
+        prior = (sum(good) + 1) / (sum(bad) + 1)
+        odds = [prior * prod(own.get(v, 1) for own, v in zip(ratios, votes)) for votes in ballots]
+        good = [own / (1 + own) for own in odds]
+    return good
+
+
+def test_counts_and_posteriors_equal_those_worked_out_document_by_document(spark):
+    random = Random(3)
+    texts = [prose(random, 1 + n) if n % 4 else spoiled(random, n // 4, 1 + n) for n in range(100)]
+    texts += [f"{text}\n \n{text}" for text in texts[::10]]
+    rows = dicts(judge_quality(documents(spark, enumerate(texts))).orderBy("doc_id"))
+    assert [tuple(row[name] for name in SIGNALS[:5]) for row in rows] == list(map(counts_of, texts))
+    expected = posteriors_of([row["votes"] for row in rows])
+    assert [row["probability"] for row in rows] == pytest.approx(expected, abs=1e-6)
+
+
+def test_each_rule_decides_when_to_abstain_and_the_threshold_keeps(spark):
+    rules = [Rule("any", "n_symbols", 0, 0), Rule("long", "n_symbols", 0, 0, min_words=30)]
+    voted = cast_votes(documents(spark, enumerate(["$$$", "$ " * 30, "a b", ""])), rules)
+    assert_same_rows(voted.select("votes"), [([-1, 0],), ([-1, -1],), ([1, 0],), ([0, 0],)])
+    undecided = LabelModel(0.5, np.full(2, 0.5), np.full(2, 0.5))
+    verdicts = add_verdicts(voted.where("doc_id = 2"), undecided, min_words=1)
+    assert_same_rows(verdicts.select("probability", "kept"), [(0.5, True)])
+
+
 def test_the_counts_match_their_sql(spark, sample, tmp_path):
     random = Random(1)
     alphabet = ["a ", "a ", "a ", "#é\t", "\n", " \r\n", "\xa0 "]

@@ -1,71 +1,138 @@
-"""A page as a flat list of text blocks, each with a few measures of its own and of its place."""
+"""A page as a flat list of text blocks, each with counts of its own and of its neighbours.
+
+Only what a browser does not show as text is left out here. Everything else is a measure.
+"""
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import groupby
+from math import inf
 from typing import NamedTuple
 
-# HTML elements, by their effect on the flow of text.
-HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+from firmroll.llm.rows import UNSPACED
+
+# HTML elements, by their effect on the flow of text. A higher heading has a higher rank.
+HEADINGS = {"h1": 3, "h2": 2, "h3": 1, "h4": 1, "h5": 1, "h6": 1}
 PARAGRAPHS = set("p pre blockquote".split())
 ITEMS = set("li dt dd td th tr caption figcaption".split())
-BLOCKS = HEADINGS | PARAGRAPHS | ITEMS
+BLOCKS = HEADINGS.keys() | PARAGRAPHS | ITEMS
 BLOCKS |= set("address article aside body br center details dialog div dl fieldset figure".split())
 BLOCKS |= set("footer form header hgroup hr main menu nav ol section summary table ul".split())
+# The blocks inside these count as siblings of the blocks around them.
+RUNNING = PARAGRAPHS | set("dd details dl figure header hgroup ol section table tr ul".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN = set("audio button canvas iframe noscript object script select style svg".split())
 UNSEEN |= set("template textarea title video".split())
 
-# Elements, roles and parts of class names with which authors set off what surrounds an article.
-FURNITURE = set(
-    """
-    aside dialog footer form header menu nav banner complementary contentinfo navigation search
-    ad ads advert adverts advertisement advertising breadcrumb breadcrumbs comment comments consent
-    cookie cookies copyright discussion disqus gdpr login masthead modal navbar newsletter notice
-    pager pagination popup promo recommended related replies reply share sharing sidebar signup
-    social sponsor sponsored subscribe tags teaser toolbar topbar widget
-    """.split()
-)
-# Those with which they mark the article or a wrapper around it.
-CONTENT = set("article main content entry post story".split())
+# The marks that an element gives to all that it holds: by its tag or role,
+TAG_MARKS = {
+    "in_article": {"article"},
+    "in_main": {"main"},
+    "in_header": {"header", "banner"},
+    "in_form": {"form", "search"},
+    "in_margin": set("aside dialog footer menu nav complementary contentinfo navigation".split()),
+}
+# and by the words of its id and class names.
+NAME_MARKS = {
+    "in_main": set("article content entry main post story".split()),
+    "in_header": {"header", "masthead"},
+    "margin_name": set(
+        """
+        ad ads advert adverts advertisement advertising anzeige aside banner breadcrumb breadcrumbs
+        consent cookie cookies copyright footer gdpr login menu modal nav navbar navigation
+        newsletter notice pager pagination popup promo publicidad publicite recommended reklama
+        related share sharing sidebar signup social sponsor sponsored subscribe tags teaser toolbar
+        topbar werbung widget
+        """.split()
+    ),
+    "comment_name": set(
+        """
+        comentario comentarios comment commentaire commentaires commenti comments disqus komentare
+        komentarze kommentar kommentare reacties replies reply
+        """.split()
+    ),
+}
+MARKS = (*TAG_MARKS, "margin_name", "comment_name")
+# An element with any other mark is a box: something that its author has set off from the text.
+CONTENT_MARKS = {"in_article", "in_main"}
+# A block outside all boxes is measured like one in a very large box.
+UNBOXED_WORDS = 10**9
+# A class such as "has-sidebar" or "category-advertising" does not tell what an element is.
+MODIFIER = r"(?<!\S)(has|with|without|no|tag|category)[-_]\S*"
 
-# A class such as "has-sidebar" tells what an element holds, not what it is.
-MODIFIER = r"\b(has|with|without|no)[-_]\S*"
 
-# Where a block stands, from the least to the most likely place for main text.
-IN_FURNITURE, OUTSIDE_MARKED, BESIDE_STORY, IN_GUESSED_STORY, IN_MARKED_STORY = range(5)
-# The text under the same element as the top heading counts this many times in finding the story.
-HEADLINE_WEIGHT = 3
+class Block(NamedTuple):
+    """A stretch of text. Blocks share a ``line`` if only an inline box divides them.
 
+    Its siblings are the blocks in the same container, itself included; ``heading_before`` stands
+    just before the first of them. ``words_before`` counts the unlinked words of all earlier blocks
+    that are no siblings. Its box is the nearest one around it.
+    """
 
-class Block(NamedTuple):
     text: str
+    line: int
     n_words: int
     link_density: float
-    headline: bool
-    heading: bool
+    words_before: int
+    heading: int
+    n_siblings: int
+    sibling_words: int
+    sibling_link_density: float
+    sibling_heading: int
+    heading_before: int
+    box_words: int
+    box_heading: int
+    before_headline: bool
     paragraph: bool
     item: bool
-    place: int
+    in_article: bool
+    in_main: bool
+    in_header: bool
+    in_form: bool
+    in_margin: bool
+    margin_name: bool
+    comment_name: bool
 
 
 @dataclass(eq=False)
 class _Element:
     tag: str
     parent: "_Element | None" = None
-    # The nearest block element, this one included.
+    # The nearest block element, the nearest that is not running, and the nearest box, or itself.
     holder: "_Element | None" = None
+    container: "_Element | None" = None
+    box: "_Element | None" = None
+    marks: frozenset = frozenset()
     unseen: bool = False
     linked: bool = False
-    furniture: bool = False
-    # 2 for an article element, 1 for another mark of content.
-    mark: int = 0
-    # The nearest element with the highest mark, this one included.
-    marked: "_Element | None" = None
-    has_headline: bool = False
+    in_code: bool = False
+    # The blocks inside it are those from this number up to that one.
+    first: int = 0
+    end: float = inf
+
+    def family(self) -> "_Element":
+        """The nearest container that is more than a wrapper around a single block."""
+        container = self.container
+        while container.end - container.first <= 1 and container.tag != "article":
+            container = container.parent.container
+        return container
+
+
+@dataclass
+class _Totals:
+    heading_before: int = 0
+    heading: int = 0
+    n_blocks: int = 0
     n_words: int = 0
-    place: int = BESIDE_STORY
+    n_linked: float = 0.0
+
+    def add(self, n_words: int, link_density: float, heading: int) -> None:
+        self.n_blocks += 1
+        self.n_words += n_words
+        self.n_linked += n_words * link_density
+        self.heading = max(self.heading, heading)
 
 
 def text_blocks(html: str) -> list[Block]:
@@ -73,89 +140,68 @@ def text_blocks(html: str) -> list[Block]:
     page = _Page()
     page.feed(html)
     page.close()
-    _settle_furniture(page.elements)
-    _settle_places(page.elements, *_find_story(page))
-    kinds = ({"h1"}, HEADINGS, PARAGRAPHS, ITEMS)
+    families, measured = {}, []
+    boxes = defaultdict(_Totals, {None: _Totals(n_words=UNBOXED_WORDS)})
+    n_unlinked, heading, last_headline = 0, 0, -1
+    for text, line, link_density, element in page.blocks:
+        siblings = families.setdefault(element.family(), _Totals(heading_before=heading))
+        words_before = round(n_unlinked - siblings.n_words + siblings.n_linked)
+        n_words, heading = _count_words(text), HEADINGS.get(element.holder.tag, 0)
+        own = text, line, n_words, link_density, words_before, heading
+        measured.append((own, element, siblings))
+        siblings.add(n_words, link_density, heading)
+        if element.box:
+            boxes[element.box].add(n_words, link_density, heading)
+        if element.holder.tag == "h1":
+            last_headline = line
+        n_unlinked += n_words * (1 - link_density)
     return [
-        Block(text, text.count(" ") + 1, links, *(holder.tag in k for k in kinds), holder.place)
-        for text, links, holder in page.blocks
+        Block(
+            *own,
+            *(siblings.n_blocks, siblings.n_words, siblings.n_linked / siblings.n_words),
+            *(siblings.heading, siblings.heading_before),
+            *(boxes[element.box].n_words, boxes[element.box].heading),
+            number < last_headline,
+            *(element.holder.tag in PARAGRAPHS, element.holder.tag in ITEMS),
+            *(mark in element.marks for mark in MARKS),
+        )
+        for number, (own, element, siblings) in enumerate(measured)
     ]
 
 
-def _settle_furniture(elements: list[_Element]) -> None:
-    """Pass the mark down, except from a wrapper, such as a form, around most of the page."""
-    page = elements[0]
-    for element in reversed(elements[1:]):
-        element.parent.n_words += element.n_words
-        element.parent.has_headline |= element.has_headline
-    for element in elements[1:]:
-        share = element.n_words / max(page.n_words, 1)
-        wrapper = element.has_headline and share > 0.5 and element.tag != "header"
-        element.furniture = element.parent.furniture or element.furniture and not wrapper
-
-
-def _settle_places(elements: list[_Element], story: _Element, marked: _Element | None) -> None:
-    for element in elements:
-        if element.furniture:
-            element.place = IN_FURNITURE
-        elif element is story:
-            element.place = IN_MARKED_STORY if marked else IN_GUESSED_STORY
-        elif element.parent and element is not marked:
-            element.place = element.parent.place
-        elif marked and element is not marked:
-            element.place = OUTSIDE_MARKED
-
-
-def _find_story(page: "_Page") -> tuple[_Element, _Element | None]:
-    """The element around the largest group of paragraphs, and the marked one around that."""
-    scores, headlined = Counter(), set()
-    for text, link_density, holder in page.blocks:
-        if holder.furniture or link_density == 1:
-            continue
-        is_leaf = holder.tag in HEADINGS or holder.tag in PARAGRAPHS
-        group = holder.parent.holder if is_leaf else holder
-        scores[group] += len(text) * (1 - link_density)
-        if group.parent:
-            scores[group.parent.holder] += len(text) * (1 - link_density) / 2
-        if holder.tag == "h1":
-            headlined.add(group)
-
-    def rank(group: _Element) -> tuple[int, float]:
-        weight = HEADLINE_WEIGHT if group in headlined else 1
-        return group.marked.mark if group.marked else 0, weight * scores[group]
-
-    best = max(scores, key=rank, default=page.elements[0])
-    is_whole = not best.marked or best in headlined and best.marked.tag != "article"
-    return best if is_whole else best.marked, best.marked
+def _count_words(text: str) -> int:
+    """In a script without spaces, two characters count as a word."""
+    n_unspaced = 0 if text.isascii() else len(re.findall(f"[{UNSPACED}]", text))
+    return text.count(" ") + 1 + n_unspaced // 2
 
 
 class _Page(HTMLParser):
-    """Gathers a page's elements, and its blocks as text, link density and holding element."""
+    """Gathers a page's blocks as text, line, link density and the element in which they begin."""
 
     def __init__(self):
         super().__init__()
         self._current = _Element("")
-        self._current.holder = self._current
-        self.elements, self.blocks = [self._current], []
-        self._open, self._pieces = Counter(), []
+        self._current.holder = self._current.container = self._current
+        self.blocks, self._open, self._pieces = [], Counter(), []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS and not self._current.unseen:
-            self._end_block()
+            self._end_line()
             open_tag = self._current.holder.tag
             if open_tag == "p" and tag != "br" or open_tag == tag and tag in ITEMS:
                 self.handle_endtag(open_tag)
         if tag not in VOID:
             self._current = _child(self._current, tag, {name: value or "" for name, value in attrs})
-            self.elements.append(self._current)
+            self._current.first = len(self.blocks)
             self._open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS and not self._current.unseen:
-            self._end_block()
+            self._end_line()
         still_open = self._open[tag] - 1
         while 0 <= still_open < self._open[tag]:
             self._open[self._current.tag] -= 1
+            self._current.end = len(self.blocks) + bool(self._pieces)
             self._current = self._current.parent
 
     def handle_data(self, data: str) -> None:
@@ -170,34 +216,39 @@ class _Page(HTMLParser):
         # What is left of a tag or comment in which the page breaks off is no text.
         if not re.match(r"<[a-zA-Z/!?]", self.rawdata):
             super().close()
-        self._end_block()
+        self._end_line()
 
-    def _end_block(self) -> None:
-        pieces, self._pieces = self._pieces, []
-        if words := "".join(data for data, _ in pieces).split():
-            linked = "".join(data for data, element in pieces if element.linked).split()
-            holder = pieces[0][1].holder
-            holder.n_words += max(len(words) - len(linked), 0)
-            link_density = sum(map(len, linked)) / sum(map(len, words)) if linked else 0.0
-            self.blocks.append((" ".join(words), link_density, holder))
+    def _end_line(self) -> None:
+        line = len(self.blocks)
+        for _, in_box in groupby(self._pieces, lambda piece: piece[1].box):
+            pieces = list(in_box)
+            if words := "".join(data for data, _ in pieces).split():
+                linked = "".join(data for data, element in pieces if element.linked).split()
+                link_density = sum(map(len, linked)) / sum(map(len, words)) if linked else 0.0
+                self.blocks.append((" ".join(words), line, link_density, pieces[0][1]))
+        self._pieces = []
 
 
 def _child(parent: _Element, tag: str, attributes: dict[str, str]) -> _Element:
     style = attributes.get("style", "").replace(" ", "")
     hidden = "hidden" in attributes or "display:none" in style
-    element = _Element(tag, parent, parent.holder, marked=parent.marked, has_headline=tag == "h1")
+    element = _Element(tag, parent, parent.holder, parent.container, parent.box, parent.marks)
     element.unseen = parent.unseen or hidden or tag in UNSEEN
     element.linked = parent.linked or tag == "a" and "href" in attributes
-    if tag not in BLOCKS:
-        return element
-    element.holder = element
-    if tag != "body":
-        names = " ".join(attributes.get(name, "") for name in ("id", "class", "role"))
-        parts = re.findall("[A-Z]?[a-z]+|[A-Z]+", re.sub(MODIFIER, "", names))
-        hints = {tag, *map(str.lower, parts)}
-        # The header of an article holds its headline, unlike that of a page.
-        element.furniture = bool((hints - {"header"} if parent.marked else hints) & FURNITURE)
-        element.mark = 2 if tag == "article" else int(bool(hints & CONTENT))
-    if element.mark >= (parent.marked.mark if parent.marked else 1):
-        element.marked = element
+    element.in_code = parent.in_code or tag in ("pre", "code")
+    if tag in BLOCKS:
+        element.holder, element.container = element, parent.container if tag in RUNNING else element
+    # The classes of the whole page describe its state, and those inside code its syntax.
+    if tag not in ("html", "body") and not parent.in_code:
+        names = f"{attributes.get('id', '')} {attributes.get('class', '')}"
+        if marks := _marks(tag, attributes.get("role"), names):
+            element.marks |= marks
+            element.box = element if marks - CONTENT_MARKS else parent.box
     return element
+
+
+def _marks(tag: str, role: str | None, names: str) -> set[str]:
+    parts = re.findall("[A-Z]?[a-z]+|[A-Z]+", re.sub(MODIFIER, "", names)) if names != " " else ()
+    words = set(map(str.lower, parts))
+    by_tag = {mark for mark, tags in TAG_MARKS.items() if tag in tags or role in tags}
+    return by_tag.union(mark for mark, known in NAME_MARKS.items() if words & known)

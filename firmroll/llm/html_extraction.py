@@ -1,46 +1,43 @@
 """The main text of web pages, from shallow features of blocks (Kohlschütter and others, 2010).
 
 A page is flattened into text blocks. A decision tree, trained on a small table of labelled pages,
-keeps or drops each block by its word count and link density, those of its two neighbours, and the
-markup around it. Only the flattening runs in Python; the tree is a column expression.
+keeps or drops each block by its word count and link density and those of its neighbours: the blocks
+before and after it, and its siblings. Tags and class names are further features, and no more than
+that: nothing picks a container beforehand, and no name drops a block unless the tree says so.
 """
 
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
 
-from firmroll.llm.batches import text_udf
-from firmroll.llm.html_blocks import text_blocks
-from firmroll.llm.rows import working_name
+from firmroll.llm.batches import slices, text_udf
+from firmroll.llm.decision_tree import Split, grow_tree
+from firmroll.llm.html_blocks import MARKS, Block, text_blocks
 
-BLOCKS = """array<struct<
-    text: string, n_words: int, link_density: double,
-    headline: boolean, heading: boolean, paragraph: boolean, item: boolean, place: int>>"""
+# A feature is a field of the block itself (0) or of one so many places before or after it.
+Feature = tuple[str, int]
 
-# A feature is a field of the block itself (0), the one before it (-1) or the one after it (1).
-FEATURES = (
-    *((field, 0) for field in ("headline", "heading", "paragraph", "item")),
-    *((field, offset) for offset in (0, -1, 1) for field in ("place", "link_density", "n_words")),
+COUNT_FEATURES = (
+    *((field, offset) for offset in (0, -1, 1) for field in ("n_words", "link_density")),
+    *((field, 0) for field in ("sibling_words", "sibling_link_density", "n_siblings")),
+    ("words_before", 0),
+)
+TAG_FEATURES = (
+    *((field, 0) for field in ("heading", "sibling_heading", "heading_before", "before_headline")),
+    *((field, 0) for field in ("paragraph", "item", *MARKS, "box_words", "box_heading")),
 )
-
-
-@dataclass(frozen=True)
-class Split:
-    """A node of a decision tree. A leaf is a boolean that says whether the block is main text."""
-
-    feature: tuple[str, int]
-    threshold: float
-    at_most: "Split | bool"
-    above: "Split | bool"
 
 
 def train_block_tree(
-    labelled: DataFrame, max_blocks: int = 50_000, max_depth: int = 8, min_leaf: int = 10
+    labelled: DataFrame,
+    features: Sequence[Feature] = COUNT_FEATURES + TAG_FEATURES,
+    max_blocks: int = 100_000,
+    max_depth: int = 16,
+    min_leaf: int = 10,
 ) -> Split | bool:
     """Grow a tree from pages that have their ``html`` and their right ``main_text``.
 
@@ -48,77 +45,60 @@ def train_block_tree(
     blocks are used, chosen by hash. Pages with a null in either column are ignored. A tied leaf
     keeps its blocks, and so does the tree that is grown from no examples.
     """
-    wanted = F.regexp_replace(F.format_string(" %s ", "main_text"), r"(?U)\s+", " ")
-    pages = labelled.where("main_text IS NOT NULL").select(
-        wanted.alias("wanted"), _blocks(F.col("html")).alias("blocks")
-    )
 
-    def example(block: Column, index: Column) -> Column:
-        features = F.array(*(_feature(F.col("blocks"), index, feature) for feature in FEATURES))
-        is_main = F.col("wanted").contains(F.format_string(" %s ", block["text"]))
-        return F.struct(F.xxhash64(block).alias("draw"), features.alias("x"), is_main.alias("y"))
+    def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pages in (batch[rows] for batch in batches for rows in slices(batch["html"])):
+            values, labels = [], []
+            for html, main_text in zip(*map(_decoded, pages.columns)):
+                blocks, wanted = text_blocks(html), f" {' '.join(main_text.split())} "
+                values += ([_value(blocks, n, own) for own in features] for n in range(len(blocks)))
+                labels += (f" {block.text} " in wanted for block in blocks)
+            columns = [pa.array(values, pa.list_(pa.float64())), pa.array(labels, pa.bool_())]
+            yield pa.record_batch(columns, ["x", "y"])
 
-    examples = pages.select(F.inline(F.transform("blocks", example)))
-    chosen = examples.orderBy("draw", "x", "y").limit(max_blocks).toArrow()
-    features = chosen["x"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
-    return _grow(features, chosen["y"].to_numpy(), max_depth, min_leaf)
+    pages = labelled.select("html", "main_text").dropna()
+    blocks = pages.mapInArrow(examples, "x array<double>, y boolean")
+    chosen = blocks.orderBy(F.xxhash64("x"), "y").limit(max_blocks).toArrow()
+    values = chosen["x"].combine_chunks().flatten().to_numpy().reshape(-1, len(features))
+    return grow_tree(values, np.asarray(chosen["y"], bool), features, max_depth, min_leaf)
 
 
 def extract_main_text(pages: DataFrame, tree: Split | bool) -> DataFrame:
     """Add ``text``: the blocks of ``html`` that the tree keeps, in page order, one on each line.
 
     Character references are decoded and white space within a block becomes one space. Markup may
-    be broken or cut off. A page that is null, empty or has no main text gives an empty text. Pages
-    are read one by one, without a shuffle, so repeated rows get equal results.
+    be broken or cut off. Every block is judged, so of two equally good parts both stay; a value at
+    a threshold counts as below it.
+
+    A page that is null, empty or has no main text gives an empty text. Pages are read whole and one
+    by one, without a shuffle, so repeated rows get equal results. An empty table stays empty; other
+    columns pass, unless named like the result.
     """
-    name = working_name()
-    kept = F.filter(name, lambda _, index: _decide(tree, F.col(name), index))
-    flattened = pages.withColumn(name, _blocks(F.col("html")))
-    return flattened.withColumn("text", F.array_join(kept["text"], "\n")).drop(name)
 
+    def extract(htmls: pa.Array) -> pa.Array:
+        return pa.array([_main_text(text_blocks(html), tree) for html in _decoded(htmls)], "string")
 
-def _blocks(html: Column) -> Column:
-    arrow_type = to_arrow_type(DataType.fromDDL(BLOCKS))
+    return pages.withColumn("text", text_udf(extract, "string")("html"))
 
-    def flatten(pages: pa.Array) -> pa.Array:
-        raw = pages.cast(pa.binary()).fill_null(b"").to_pylist()
-        return pa.array([text_blocks(page.decode(errors="replace")) for page in raw], arrow_type)
 
-    return text_udf(flatten, BLOCKS)(html)
+def is_main(blocks: Sequence[Block], index: int, tree: Split | bool) -> bool:
+    """The tree's verdict on one of a page's blocks."""
+    while not isinstance(tree, bool):
+        tree = tree.at_most if _value(blocks, index, tree.feature) <= tree.threshold else tree.above
+    return tree
 
 
-def _feature(blocks: Column, index: Column, feature: tuple[str, int]) -> Column:
+def _main_text(blocks: Sequence[Block], tree: Split | bool) -> str:
+    kept = (block for index, block in enumerate(blocks) if is_main(blocks, index, tree))
+    lines = groupby(kept, lambda block: block.line)
+    return "\n".join(" ".join(block.text for block in line) for _, line in lines)
+
+
+def _value(blocks: Sequence[Block], index: int, feature: Feature) -> float:
     field, offset = feature
-    return F.coalesce(F.get(blocks, index + offset)[field].cast("double"), F.lit(0.0))
-
-
-def _decide(tree: Split | bool, blocks: Column, index: Column) -> Column:
-    if not isinstance(tree, Split):
-        return F.lit(tree)
-    at_most, above = (_decide(side, blocks, index) for side in (tree.at_most, tree.above))
-    return F.when(_feature(blocks, index, tree.feature) <= tree.threshold, at_most).otherwise(above)
-
-
-def _grow(features: np.ndarray, labels: np.ndarray, depth: int, min_leaf: int) -> Split | bool:
-    """Split where the entropy falls most, until a node is pure, small or deep."""
-    n, n_main = len(labels), int(labels.sum())
-    majority = 2 * n_main >= n
-    if depth == 0 or n_main in (0, n):
-        return majority
-    order = np.argsort(features, axis=0, kind="stable").T
-    values = np.take_along_axis(features.T, order, axis=1)
-    low, low_main = np.arange(1, n), np.cumsum(labels[order], axis=1)[:, :-1]
-    high, high_main = n - low, n_main - low_main
-    impurity = _entropy(low_main, low) + _entropy(high_main, high)
-    impurity[(values[:, 1:] == values[:, :-1]) | (np.minimum(low, high) < min_leaf)] = np.inf
-    feature, cut = np.unravel_index(impurity.argmin(), impurity.shape)
-    if np.isinf(impurity[feature, cut]):
-        return majority
-    threshold = float(values[feature, cut : cut + 2].mean())
-    is_low = features[:, feature] <= threshold
-    sides = [_grow(features[rows], labels[rows], depth - 1, min_leaf) for rows in (is_low, ~is_low)]
-    return sides[0] if sides[0] == sides[1] else Split(FEATURES[feature], threshold, *sides)
-
-
-def _entropy(n_main: np.ndarray, n: np.ndarray) -> np.ndarray:
-    return sum(part * np.log(n / np.maximum(part, 1)) for part in (n_main, n - n_main))
+    return float(getattr(blocks[index + offset], field)) if 0 <= index + offset < len(blocks) else 0
+
+
+def _decoded(texts: pa.Array) -> list[str]:
+    raw = texts.cast(pa.binary()).fill_null(b"").to_pylist()
+    return [text.decode(errors="replace") for text in raw]

@@ -1,91 +1,214 @@
 """The labelled pages from which the default block tree is trained.
 
-They are put together from common parts of pages, labelled by hand: ``{+n}`` stands for up to n
-words of the article and ``{-n}`` for up to n words of anything else. No feature looks at the
-wording, so the words are made up. Parts come in varying order, or the tree would learn which of
-them happen to be neighbours. Pages labelled from your own crawl can be added or used instead.
+They are put together from common parts of pages, labelled by hand: ``{+a-b}`` stands for a to b
+words of the article and ``{-a-b}`` for as many of anything else. No feature looks at the wording,
+so the words are made up. Parts come in varying order, or the tree would learn which of them happen
+to be neighbours.
+
+Many pages lose all their telling tags and names, and others have misleading ones around the
+article, so it is word counts and link densities that the tree can rely on. Pages labelled from your
+own crawl can be added or used instead.
 """
 
 import re
+from itertools import count
 from random import Random
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-MENU = "<ul>" + '<li><a href="/">{-3}</a></li>' * 3 + "</ul>"
-TRAIL = " | ".join(['<a href="/">{-3}</a>'] * 4)
+LINK = '<a href="/">{-1-3}</a>'
+MENU = "<ul>" + f"<li>{LINK}</li>" * 4 + "</ul>"
+TRAIL = " | ".join([LINK] * 4)
+TEASERS = "<ul>" + '<li><a href="/">{-4-14}</a> {-1-1}</li>' * 2 + "</ul>"
+REPLY = '<li><article><footer>{-1-5}</footer><div class="content">{-9-90}</div></article></li>'
 
-# Where the article stands; TEXT is the place of its parts.
+# Where an article stands; TEXT is the place of its parts.
 STORIES = (
-    "<article><h1>{+12}</h1>TEXT</article>",
-    '<article><header><h1><a href="/">{+9}</a></h1></header>TEXT</article>',
-    "<article>TEXT</article>",
-    "<main><h2>{+10}</h2>TEXT</main>",
-    '<h1>{+10}</h1><div class="entry-content">TEXT</div>',
-    "<div><h1>{+12}</h1><p>{+150}</p>TEXT</div>",
-    "<div><h1>{+12}</h1></div><div><p>{+150}</p>TEXT<p>{+150}</p></div>",
-    "<div><h1>{+9}</h1>TEXT<p>{+150}</p></div><div><p>{+150}</p><p>{+150}</p></div>",
-    "<table><tr><td>" + MENU + "</td><td><h1>{+8}</h1><p>{+150}</p>TEXT</td></tr></table>",
+    "<article><h1>{+1-14}</h1><p>{+30-200}</p>TEXT</article>",
+    '<article><header><h1><a href="/">{+2-9}</a></h1></header><p>{+40-150}</p>TEXT</article>',
+    "<article><header><h1>{+2-12}</h1><p>{+8-30}</p></header>"
+    "<div><p>{+60-150}</p>TEXT</div></article>",
+    "<article><h2>{+2-12}</h2><p>{+50-150}</p>TEXT<p>{+20-150}</p></article>",
+    "<article><p>{+70-200}</p>TEXT<p>{+40-200}</p></article>",
+    "<article><h1>{+2-9}</h1><p>{+30-99}</p>TEXT"
+    "<section><h2>{+1-6}</h2><p>{+70-150}</p>TEXT</section></article>",
+    "<main><h2>{+2-10}</h2><p>{+70-150}</p>TEXT</main>",
+    "<div><h2>{+3-12}</h2><p>{+60-150}</p>TEXT<p>{+30-150}</p></div>",
+    "<div><h2>{+3-12}</h2><p>{+40-90}</p><p>{+30-90}</p><p>{+30-90}</p></div>",
+    "<main><h1>{+2-10}</h1>TEXT<p>{+30-150}</p></main>",
+    '<div class="post"><h1>{+2-12}</h1><p>{+30-150}</p>TEXT</div>',
+    '<div><h1>{+3-12}</h1></div><div class="entry-content"><p>{+60-150}</p>TEXT</div>',
+    '<article><div class="entry-header"><h1>{+3-12}</h1></div>'
+    '<div class="entry-content"><p>{+40-150}</p>TEXT</div><footer>{-2-12}</footer></article>',
+    "<main><div><h1>{+3-14}</h1><p>{+8-40}</p></div><div><p>{+60-150}</p>TEXT</div></main>",
+    "<article><div><p>{+40-120}</p></div><div><p>{+40-120}</p></div><div><p>{+30-90}</p></div>"
+    "</article>",
+    "<main>{+2-9}<br>{+50-150}<br>{+2-150}<br>{+50-150}</main>",
+    "<div><h1>{+2-9}</h1><div>{+30-150}<br>{+2-150}<br>{+10-150}</div></div>",
+    f"<table><tr><td>{MENU}</td><td><h1>{{+2-8}}</h1><p>{{+30-150}}</p>TEXT</td></tr></table>",
+)
+# Articles, or parts of them, that can be too short to be known without their tags.
+SHORT_STORIES = (
+    "<article><h1>{+1-14}</h1></article>",
+    "<article><h1>{+1-24}</h1><p>{+1-30}</p></article>",
+    "<article><h1>{+1-24}</h1>TEXT</article>",
+    "<article><p>{+1-9}</p>TEXT<div>{+1-9}</div></article>",
+    "<article><div>{+1-9}</div><p>{+1-9}</p>TEXT</article>",
+    "<article><p>{+1-99}</p><div>{+1-99}</div><p>{+1-99}</p></article>",
+    "<article><div>{+1-9}</div><p>{+1-9}</p><div>{+1-9}</div></article>",
+    "<article><p>{+45-400}</p></article>",
+    "<main><h1>{+1-14}</h1>TEXT</main>",
+    "<main><article><h1>{+1-9}</h1>TEXT</article><article><p>{+20-90}</p>TEXT</article></main>",
+    "<article><p>{+60-200}</p>TEXT</article><article><p>{+20-50}</p><p>{+15-50}</p></article>",
+    "<main><article><h2>{+1-9}</h2><p>{+20-200}</p>TEXT</article>"
+    "<article><h2>{+1-9}</h2><p>{+20-200}</p></article></main>",
+    "<article><h1>{+1-9}</h1>TEXT<section><h2>{+1-5}</h2>TEXT</section></article>",
+    "<article><h1>{+1-9}</h1><div>TEXT</div><div>TEXT</div></article>",
+    "<article><h1>{+1-9}</h1>TEXT"
+    '<section id="social-life"><h2>{+1-4}</h2><p>{+20-150}</p></section></article>',
+    "<article><h1>{+1-9}</h1>"
+    '<section id="sharing"><h2>{+1-4}</h2><p>{+20-99}</p>TEXT</section></article>',
 )
+# Pages with nothing but their text.
+BARE_PAGES = ("{+1-300}", "<p>{+1-300}</p>", "TEXT", "<h1>{+1-12}</h1>TEXT", "<h2>{+1-9}</h2>TEXT")
 # What an article is made of.
 TEXTS = (
-    "<p>{+200}</p>",
-    "<p>{+40}</p><p>{+12}</p>",
-    "<p>{+4}</p>",
-    "<div>{+80}</div>",
-    "<div>{+5}</div>",
-    '<p>{+30} <a href="/">{+4}</a> {+30}</p>',
-    '<p>{+3} <a href="/">{+3}</a> {+2}</p>',
-    '<p>{+30}</p><p><a href="/">{+3}</a></p>',
-    "<h2>{+7}</h2><blockquote>{+30}</blockquote>",
-    '<ul><li>{+9} <a href="/">{+2}</a> {+5}</li><li>{+3}</li></ul>',
-    "<table><tr><th>{+2}</th><td>{+4}</td></tr></table><pre>{+20}</pre>",
+    "<p>{+20-500}</p>",
+    "<p>{+20-120}</p>",
+    "<p>{+8-50}</p><p>{+2-20}</p>",
+    "<p>{+1-5}</p>",
+    "<div>{+10-400}</div>",
+    "<div>{+1-9}</div>",
+    '<p>{+5-40} <a href="/">{+1-4}</a> {+5-40}</p>',
+    '<p>{+2-5} <a href="/">{+1-3}</a> {+1-4}</p>',
+    "<h2>{+1-8}</h2><p>{+15-90}</p>",
+    "<h3>{+1-8}</h3><blockquote>{+5-40}</blockquote>",
+    '<ul><li>{+2-9} <a href="/">{+1-2}</a> {+1-5}</li><li>{+1-9}</li></ul>',
+    "<table><tr><th>{+1-2}</th><td>{+1-4}</td></tr></table><pre>{+3-20}</pre>",
 )
-# What can interrupt an article as well as surround it.
-INSERTS = (
-    '<div class="ad">{-20}</div>',
-    '<div id="cookie-notice">{-200}</div>',
-    "<aside><h3>{-3}</h3><p>{-80}</p></aside>",
-    "<form><p>{-8}</p></form>",
-    '<section class="comments"><p>{-200}</p><div>{-60}</div><p>{-6}</p></section>',
-    '<ul><li><a href="/">{-12}</a></li><li><a href="/">{-18}</a> {-1}</li></ul>',
-    f"<div>{TRAIL}</div>",
-    f"<p>{TRAIL}</p>",
-    '<div><a href="/">{-6}</a></div>',
-    MENU,
+# What can interrupt an article as well as surround it: links,
+LINKS = (MENU, "<h3>{-1-3}</h3>" + TEASERS, f"<p>{TRAIL}</p>", f"<div>{LINK}</div>")
+# and boxes that could be taken for a part of it without their tags. CHAT is shaped like TEXT.
+BOXES = (
+    '<div class="ad">{-1-30}</div>',
+    '<p class="sponsored">{-2-60}</p>',
+    '<p><span class="ad">{-1-20}</span></p>',
+    '<div id="cookie-notice">{-10-300}</div>',
+    '<div class="promo"><h3>{-1-6}</h3><p>{-10-150}</p></div>',
+    f'<div class="related"><h2>{{-1-3}}</h2>{TEASERS}</div>',
+    "<aside><p>{-10-400}</p></aside>",
+    "<aside><h2>{-1-9}</h2>CHAT</aside>",
+    "<aside><article><h2>{-2-12}</h2><p>{-10-90}</p></article></aside>",
+    "<footer>{-2-200}</footer>",
+    '<div class="share">{-1-9}</div>',
+    "<form><p>{-1-30}</p></form>",
+    "<form><h3>{-1-5}</h3>{-1-12}</form>",
+    '<section class="comments"><p>{-1-500}</p><div>{-1-500}</div><p>{-1-500}</p></section>',
+    '<div id="comments"><h2>{-1-4}</h2>CHAT</div>',
+    '<div id="comments">CHAT</div>',
+    '<div class="comment-content">CHAT</div>',
+    '<article class="comment"><p>{-5-300}</p></article>',
+    f'<div id="comments"><article><div>{LINK}</div><p>{{-15-150}}</p></article></div>',
+    f'<div id="comments"><h2>{{-1-6}}</h2><ol>{REPLY * 3}</ol></div>',
 )
-# What stands only around it, with or without markup that says so.
-SURROUNDINGS = (
-    "<header><h1>{-3}</h1></header>",
+# What stands before or after it.
+MARGINS = (
     f"<nav>{MENU}</nav>",
-    "<footer><p>{-60}</p></footer>",
-    '<div><h1><a href="/">{-3}</a></h1></div>',
-    "<div>{-25}</div>",
-    "<div><h3>{-3}</h3><p>{-30}</p></div>",
-    "<div><div><p>{-3}</p><p>{-50}</p></div><div><p>{-25}</p></div></div>",
-    "<div><div><p>{-50}</p></div><div><p>{-15}</p></div></div>",
+    f"<nav><h3>{{-1-3}}</h3>{MENU}</nav>",
+    f'<div class="sidebar"><h2>{{-1-3}}</h2><p>{{-5-35}}</p>{MENU}</div>',
+    '<div class="widget"><h3>{-1-3}</h3><p>{-8-50}</p></div>',
+    '<div class="notice">{-3-30}</div>',
+    f'<div class="cookies"><p>{{-10-50}} {LINK}</p></div>',
+    f"<aside><h2>{{-1-3}}</h2>{TEASERS}</aside>",
+    "<form><p>{-2-15}</p><p>{-1-3}</p></form>",
+    '<div class="related">' + '<div><h3><a href="/">{-3-10}</a></h3>{-1-15}</div>' * 3 + "</div>",
+    "<article><p>{-3-16}</p></article>",
+    "<article><h3>{-2-8}</h3><p>{-3-12}</p></article>",
+    '<article><h2><a href="/">{-3-10}</a></h2><p>{-3-25}</p></article>',
+)
+HEADS = (
+    f"<header><h1>{{-1-3}}</h1>{MENU}</header>",
+    f"<header><h1>{LINK}</h1><p>{{-2-10}}</p></header>",
+    f'<div id="header"><div>{{-1-8}}</div>{MENU}</div>',
+    "<header>{-1-8}</header>",
+)
+COMMENT = f'<div class="comment"><p>{LINK} {{-1-4}}</p><p>{{-3-120}}</p></div>'
+TAILS = (
+    f'<div class="comments"><h3>{{-1-3}}</h3>{COMMENT * 3}</div>',
+    f'<ol class="comments"><li><p>{{-1-4}}</p><p>{{-3-120}}</p><p>{LINK}</p></li></ol>',
+    '<div class="comments">' + "<div><p>{-3-120}</p></div>" * 2 + "</div>",
+    '<div class="comments"><h2>{-1-3}</h2><div><p>{-1-4}</p><p>{-3-50}</p></div></div>',
+    '<div class="comments"><h3>{-1-3}</h3><p>{-3-40}</p><p>{-3-40}</p></div>',
+    "<footer><p>{-3-60}</p></footer>",
+    f"<footer>{MENU}<p>{{-3-40}}</p></footer>",
+    "<footer>{-3-50}</footer>",
 )
+# What may be wrapped around the article, or around all of the page.
+WRAPPERS = (
+    "<form>PART</form>",
+    '<div class="sidebar-layout">PART</div>',
+    '<div class="content widget">PART</div>',
+    '<div class="post comments-open">PART</div>',
+    '<div id="content">PART</div>',
+    "<main>PART</main>",
+)
+TELLING_TAG = r"(?<=[</])(article|aside|footer|form|header|main|nav|section)\b"
+# The shares of pages that are bare, that have no telling tags, and that have a wrapper.
+BARE_SHARE, UNMARKED_SHARE, WRAPPED_SHARE = 0.06, 0.35, 0.5
 
 
-def labelled_pages(spark: SparkSession, n_pages: int = 400) -> DataFrame:
+def labelled_pages(spark: SparkSession, n_pages: int = 4000) -> DataFrame:
     """Pages with their ``html`` and its ``main_text``, the same on every call."""
     random = Random(0)
-    return spark.createDataFrame(pa.Table.from_pylist([_page(random) for _ in range(n_pages)]))
+    pages = [_filled(_layout(random), random) for _ in range(n_pages)]
+    return spark.createDataFrame(pa.Table.from_pylist(pages))
 
 
-def _page(random: Random) -> dict[str, str]:
+def _layout(random: Random) -> str:
     def some(parts: tuple[str, ...], fewest: int, most: int) -> list[str]:
         return random.choices(parts, k=random.randint(fewest, most))
 
+    def around(parts: list[str]) -> str:
+        parts = [_unmarked(part) if random.random() < 0.3 else part for part in parts]
+        return shuffled(parts + some(inserts, 0, 1))
+
+    def shuffled(parts: list[str]) -> str:
+        return "".join(random.sample(parts, len(parts)))
+
+    def text(_: re.Match) -> str:
+        return shuffled(some(TEXTS, 1, random.choice([2, 9])) + some(inserts, 0, 1))
+
+    if random.random() < BARE_SHARE:
+        return random.choice(BARE_PAGES).replace("TEXT", "".join(some(TEXTS, 1, 5)))
+    is_marked = random.random() >= UNMARKED_SHARE
+    inserts = LINKS + BOXES if is_marked else LINKS
+    story = re.sub("TEXT", text, random.choice(STORIES + SHORT_STORIES if is_marked else STORIES))
+    before = "".join(some(HEADS, 0, 1)) + random.choice(["", around(some(MARGINS, 1, 3))])
+    after = around(some(MARGINS, 0, 2) + some(TAILS, 0, 2))
+    if not is_marked:
+        return _unmarked(before + story + after)
+    page = f"{before}PART{after}"
+    if random.random() < WRAPPED_SHARE:
+        outer, inner = random.sample([page, random.choice(WRAPPERS)], 2)
+        page = outer.replace("PART", inner)
+    page = page.replace("PART", story)
+    return re.sub("CHAT", lambda _: "".join(some(TEXTS, 1, 9)).replace("{+", "{-"), page)
+
+
+def _unmarked(html: str) -> str:
+    return re.sub(TELLING_TAG, "div", re.sub(r' (class|id)="[^"]*"', "", html))
+
+
+def _filled(layout: str, random: Random) -> dict[str, str]:
+    main, numbers = [], count()
+
     def words(slot: re.Match) -> str:
-        count = random.randint(1 + int(slot[2]) // 6, int(slot[2]))
-        text = " ".join(f"{random.getrandbits(24):06x}" for _ in range(count))
+        fewest, most = int(slot[2]), int(slot[3])
+        n_words = round(fewest * (most / fewest) ** random.random())
+        text = " ".join([f"{next(numbers):02x}"] * n_words)
         if slot[1] == "+":
             main.append(text)
         return text
 
-    inside, main = some(TEXTS, 1, 8) + some(INSERTS, 0, 2), []
-    story = random.choice(STORIES).replace("TEXT", "".join(random.sample(inside, len(inside))))
-    before, after = ("".join(some(SURROUNDINGS + INSERTS, 0, 4)) for _ in range(2))
-    html = re.sub(r"\{([+-])(\d+)}", words, before + story + after)
-    return {"html": html, "main_text": " ".join(main)}
+    return {"html": re.sub(r"\{([+-])(\d+)-(\d+)}", words, layout), "main_text": " ".join(main)}

@@ -10,10 +10,11 @@ Everything here is built from DataFrame functions.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from firmroll.llm.rows import UNSPACED
+
 NUMBER, NAME, UNIT, AMOUNT, PRONOUN = "<number>", "<name>", "<unit>", "<amount>", "<pronoun>"
 
-# Thai, Lao, Myanmar, Khmer, kana and Han are written without spaces; each character is a token.
-UNSPACED = "฀-໿က-႟ក-៿぀-ヿ㐀-鿿\U00020000-\U0003ffff"
+# In a script without spaces each character is a token; other letters form runs.
 LETTER = rf"[a-zA-Z[\p{{L}}\p{{M}}&&[^{UNSPACED}]]]"
 # A slot does not reach over one of these marks.
 STOPS = ".,;:!?\n"
@@ -51,8 +52,9 @@ def templates(texts: DataFrame) -> DataFrame:
     def kind(spelling: Column, token: Column) -> Column:
         is_numeral = (token >= "0") & (token < ":")
         listed = F.when(token.isin(UNITS), UNIT).when(token.isin(PRONOUNS), PRONOUN)
+        is_listed = token.isin(NUMBER_WORDS + UNITS + PRONOUNS)
         return (
-            F.when(is_numeral | token.isin(NUMBER_WORDS + UNITS + PRONOUNS), listed.otherwise(NUMBER))
+            F.when(is_numeral | is_listed, listed.otherwise(NUMBER))
             .when(~spelling.startswith(token) & spelling.rlike(CAPITALISED), NAME)
             .otherwise(token)
         )

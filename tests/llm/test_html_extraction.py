@@ -2,23 +2,33 @@
 
 import html
 import re
+from collections import Counter
+from itertools import pairwise
+from math import log
 from random import Random
 
+import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from firmroll.llm import queries
+from firmroll.llm.decision_tree import Split, grow_tree
 from firmroll.llm.html_blocks import text_blocks
-from firmroll.llm.html_extraction import Split, extract_main_text, train_block_tree
+from firmroll.llm.html_extraction import (
+    COUNT_FEATURES,
+    extract_main_text,
+    is_main,
+    train_block_tree,
+)
 from firmroll.llm.labelled_pages import labelled_pages
+from tests.llm.pages import COMMON, LINKS, MISLEADING, UNSEEN, filled
 from tests.llm.support import intact, prose, with_clashes
 from tests.support import assert_same_rows, frame, read_rows
 
 PAGES = "page_id long, html string"
 LABELLED = "html string, main_text string"
 STORY = "<h1>{}</h1><p>{}<p>{}</p><p>{}</p><h2>{}</h2><p>{}</p><ul><li>{}</ul>"
-LINKS = "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(5))
 
 LAYOUTS = [
     """<header><a href="/">Site</a></header><nav><ul>{links}</ul></nav><main><article>{story}
@@ -45,13 +55,45 @@ def texts_of(page: str) -> list[str]:
     return [block.text for block in text_blocks(page)]
 
 
+def tree_by_trial(rows: list[tuple], depth: int, min_leaf: int) -> tuple[Split | bool, int]:
+    """Try every threshold of every feature, on rows that end with their label, and count errors."""
+
+    def entropy(side: list[tuple]) -> float:
+        return sum(n * log(len(side) / n) for n in Counter(row[-1] for row in side).values())
+
+    trials = []
+    for feature in range(len(rows[0]) - 1):
+        for low, high in pairwise(sorted({row[feature] for row in rows})):
+            sides = [[row for row in rows if (row[feature] > low) == above] for above in (0, 1)]
+            if min(map(len, sides)) >= min_leaf:
+                trials.append((round(sum(map(entropy, sides)), 9), feature, (low + high) / 2, sides))
+    majority = 2 * sum(row[-1] for row in rows) >= len(rows)
+    n_wrong = sum(row[-1] != majority for row in rows)
+    if trials and depth and n_wrong:
+        _, feature, threshold, sides = min(trials)
+        subtrees, costs = zip(*(tree_by_trial(side, depth - 1, min_leaf) for side in sides))
+        if sum(costs) + min_leaf <= n_wrong:
+            return Split(feature, threshold, *subtrees), sum(costs) + min_leaf
+    return majority, n_wrong
+
+
+def precision_and_recall(tree: Split | bool) -> tuple[float, float]:
+    verdicts = Counter()
+    for page, main_text in filled(UNSEEN * 20):
+        blocks, lines = text_blocks(page), main_text.split("\n")
+        verdicts.update((own.text in lines, is_main(blocks, n, tree)) for n, own in enumerate(blocks))
+    right = verdicts[True, True]
+    return right / (right + verdicts[False, True]), right / (right + verdicts[True, False])
+
+
 def test_blocks_are_decoded_and_free_of_markup():
     page = """<title>T</title><style>p {}</style><script>if (a<b) x="</p>";</script><!-- <p>c -->
         <P title="a>b">Fish &amp;\n\t ch<b>i</b>ps&nbsp;&#233;&#x1F41D; &lt;p&gt; 1 < 2<br>Next
         <![if x]><svg><text>icon</text></svg><p> </p>
         <ul><li>One<li><a href=x>Two</a> 2</ul><a hre"""
     assert texts_of(page) == ["Fish & chips é🐝 <p> 1 < 2", "Next", "One", "Two 2"]
-    assert text_blocks(page)[-1][1:3] == (2, 0.75)
+    last = text_blocks(page)[-1]
+    assert (last.n_words, last.link_density) == (2, 0.75)
 
 
 @given(st.lists(st.sampled_from([*"<>&#xpa'=/; ", *"</ <! <![ -- h1 div li script".split()])))
@@ -82,6 +124,36 @@ def test_no_length_makes_a_comment_main_text_or_an_article_boilerplate(spark, tr
     assert_same_rows(extracted.select("page_id", "text"), list(enumerate(expected)))
 
 
+def test_misleading_tags_and_names_neither_lose_nor_replace_the_article(spark, tree):
+    pages, expected = zip(*filled((MISLEADING + COMMON) * 5))
+    extracted = extract_main_text(frame(spark, PAGES, enumerate(pages)), tree)
+    assert_same_rows(extracted.select("page_id", "text"), list(enumerate(expected)))
+
+
+def test_an_advert_inside_a_paragraph_goes_and_a_comment_inside_code_stays(spark, tree):
+    first, second = prose(Random(1), 50), prose(Random(2), 50)
+    page = f"""<article><h1>Title</h1><p>{first} <span class="advert">Buy it now</span> {second}
+        <pre>x = 1 <span class="comment"># one</span></pre></article>"""
+    text = extract_main_text(frame(spark, PAGES, [(1, page)]), tree).first().text
+    assert text == f"Title\n{first} {second}\nx = 1 # one"
+
+
+def test_word_counts_and_link_densities_carry_the_decision(spark, tree):
+    assert tree.feature in COUNT_FEATURES
+    counts_only = train_block_tree(labelled_pages(spark), COUNT_FEATURES)
+    assert min(precision_and_recall(counts_only)) > 0.8
+    assert min(precision_and_recall(tree)) > 0.9
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_the_tree_equals_trying_every_split(seed):
+    random = np.random.default_rng(seed)
+    examples = random.integers(8, size=(200, 3)).astype(float)
+    labels = examples[:, 0] * examples[:, 1] + random.normal(0, 6, 200) > 12
+    rows = [(*row, label) for row, label in zip(examples.tolist(), labels.tolist())]
+    assert grow_tree(examples, labels, range(3), 5, 4) == tree_by_trial(rows, 5, 4)[0]
+
+
 def test_the_labels_decide_and_neighbours_count(spark):
     page = '<p><a href="/">go</a><p>before the<p>more of<p>end it'
     labelled = [(page, "before the")] * 10 + [(None, "no page"), ("no label", None)]
@@ -89,6 +161,7 @@ def test_the_labels_decide_and_neighbours_count(spark):
     assert tree == Split(("link_density", -1), 0.5, False, True)
     assert extract_main_text(frame(spark, PAGES, [(1, page)]), tree).first().text == "before the"
     assert train_block_tree(frame(spark, LABELLED, [])) is True
+    assert train_block_tree(frame(spark, LABELLED, [("tie", "tie"), ("tie", "")])) is True
 
 
 def test_odd_rows(spark, tree):

@@ -3,7 +3,8 @@
 A source's target asks for the same, usually fractional, number of copies of each of its documents.
 Rounding each on its own would miss the target by chance. Instead two fractions at a time trade
 words at random, keeping their sum and their expectations, until one of them is whole. Each block of
-documents is left with one fraction, and these meet in a tree of blocks until a source has one left.
+documents is left with one fraction, and these meet in a tree of blocks until a source has one left,
+which is rounded by a last draw.
 
 Everything here is built from DataFrame functions, and chance comes from hashes, so reruns agree.
 """
@@ -33,12 +34,15 @@ def plan_mix(
 
     The sources share ``budget_share`` of all words by their ``weight`` in ``weights``. No target
     exceeds ``max_copies`` times its source; the excess goes to the others, again by weight. Each
-    source ends within half a document of its target, since its last fraction goes to the nearer
-    whole number.
+    source ends within one document of its target and meets it in expectation, so that many small
+    sources do not bias the mix. A tie is no special case: half a copy is taken half of the time.
 
     A null ``source`` is a source like any other. One without a positive weight gets nothing, and
-    so does a null or empty text. Ids may be null. Rows equal in id, text and source count fully
-    and are rounded as one document, so they get equal copies. A block has about ``fan_in`` members.
+    so does a null or empty text; a long one is taken whole or not at all. Ids may be null. Rows
+    equal in id, text and source count fully and are rounded as one document, so they get equal
+    copies. An empty table stays empty; other columns pass, unless named like a result.
+
+    A block has about ``fan_in`` members.
     """
     if fan_in < 2 or budget_share < 0 or max_copies < 1:
         raise ConfigurationError("a mix needs fan_in >= 2, budget_share >= 0 and max_copies >= 1")
@@ -124,11 +128,17 @@ def _rounded_up(fractions: DataFrame, n_blocks: int, fan_in: int, seed: int) ->
         raised.append(blocks.select(F.explode("outcome.raised").alias("key")))
         fractions = blocks.selectExpr("pool", f"block DIV {fan_in} AS block", "outcome.fraction")
         if n_blocks == 1:
-            last = fractions.where("2 * fraction.mass > fraction.words").select("fraction.key")
+            is_raised = _chance(seed, F.col("key")) * F.col("words") < F.col("mass")
+            last = fractions.select("fraction.*").where(is_raised).select("key")
             return reduce(DataFrame.union, raised, last)
         n_blocks = -(-n_blocks // fan_in)
 
 
+def _chance(seed: int, *keys: Column) -> Column:
+    """A number from 0 up to 1 that is as good as random, but the same for the same keys."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(len(keys)), *keys), 11) / 2**53
+
+
 def _state(fraction: Column, raised: Column) -> Column:
     return F.struct(fraction.alias("fraction"), raised.alias("raised"))
 
@@ -138,7 +148,6 @@ def _duel(state: Column, rival: Column, seed: int) -> Column:
     holder = state["fraction"]
     mass = holder["mass"] + rival["mass"]
     gain, loss = (F.least(side["words"], mass) - side["mass"] for side in (holder, rival))
-    chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), holder["key"], rival["key"]), 11) / 2**53
 
     def won_by(winner: Column, loser: Column) -> Column:
         spare = _fraction(loser["key"], loser["words"], mass - winner["words"])
@@ -147,5 +156,5 @@ def _duel(state: Column, rival: Column, seed: int) -> Column:
         return F.when(mass >= winner["words"], filled).otherwise(emptied)
 
     # These odds make the holder's expected gain equal to its expected loss.
-    holder_wins = chance * (gain + loss) < loss
+    holder_wins = _chance(seed, holder["key"], rival["key"]) * (gain + loss) < loss
     return F.when(holder_wins, won_by(holder, rival)).otherwise(won_by(rival, holder))

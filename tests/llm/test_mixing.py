@@ -1,7 +1,10 @@
-from collections import defaultdict
+import struct
+from collections import Counter, defaultdict
+from functools import reduce
 from random import Random
 
 import pytest
+from xxhash import xxh64_intdigest
 
 from firmroll.llm import queries
 from firmroll.llm.mixing import cycling_weights, plan_mix, repeat_copies
@@ -28,10 +31,58 @@ def assert_near_targets(rows: list[dict]) -> None:
         target, sizes = own[0]["target"], [row["size"] for row in own]
         assert own[0]["source_size"] == sum(sizes)
         taken = sum(row["size"] * row["copies"] for row in own)
-        assert abs(taken - target) <= max(sizes) / 2 + 1e-6
+        assert abs(taken - target) < max(sizes) + 1e-6
         assert all(abs(row["copies"] - target / sum(sizes)) < 1 for row in own if row["size"])
 
 
+def hash_of(*parts: bytes) -> int:
+    """Spark's xxhash64 of several values: each one's hash seeds the next."""
+    return reduce(lambda seed, part: xxh64_intdigest(part, seed), parts, 42)
+
+
+def copies_by_duels(rows: list[dict]) -> Counter:
+    """Pivotal rounding of one source that fits into a block, one duel after the other."""
+
+    def chance(*sides: dict | None) -> float:
+        parts = [struct.pack("<i", 0), struct.pack("<i", len(sides))]
+        for row in filter(None, sides):
+            numbers = row["doc_id"], hash_of(row["text"].encode())
+            parts += [*(struct.pack("<Q", number) for number in numbers), row["source"].encode()]
+        return (hash_of(*parts) >> 11) / 2**53
+
+    whole, fraction = divmod(rows[0]["target"] / rows[0]["source_size"], 1)
+    copies = Counter({row["doc_id"]: int(whole) for row in rows})
+    holder, held = rows[0], fraction * rows[0]["size"]
+    for rival in rows[1:]:
+        mass = held + fraction * rival["size"]
+        gain, loss = min(holder["size"], mass) - held, min(rival["size"], mass) - (mass - held)
+        holder_wins = chance(holder, rival) * (gain + loss) < loss
+        winner, loser = (holder, rival) if holder_wins else (rival, holder)
+        is_full = mass >= winner["size"]
+        copies[winner["doc_id"]] += is_full
+        holder, held = (loser, mass - winner["size"]) if is_full else (winner, mass)
+    copies[holder["doc_id"]] += chance(holder) * holder["size"] < held
+    return copies
+
+
+def test_the_copies_equal_those_of_duels_fought_one_by_one(spark):
+    random = Random(1)
+    docs = sized(spark, {name: random.choices(range(1, 90), k=40) for name in "abc"})
+    rows = dicts(plan_mix(docs, cycling_weights(docs, (1, 2, 3))).orderBy("doc_id"))
+    total = sum(row["size"] for row in rows)
+    for weight, own in enumerate(by_source(rows).values(), 1):
+        assert own[0]["target"] == pytest.approx(total * weight / 6)
+        assert {row["doc_id"]: row["copies"] for row in own} == copies_by_duels(own)
+
+
+@pytest.mark.parametrize("budget_share", [0.4, 0.5])
+def test_many_sources_of_one_document_meet_the_budget_even_at_a_tie(spark, budget_share):
+    docs = sized(spark, {f"s{n}": [10] for n in range(2000)})
+    planned = plan_mix(docs, cycling_weights(docs, [1]), budget_share)
+    copies = [row["copies"] for row in dicts(planned)]
+    assert sum(copies) / len(copies) == pytest.approx(budget_share, abs=0.04)
+
+
 def test_the_excess_of_full_sources_is_shared_out_until_none_is_above(spark):
     docs = sized(spark, {"a": [10], "b": [90], "c": [400], "d": [450], "empty": [0], "left": [50]})
     weights = frame(spark, WEIGHTS, {"a": 3, "b": 2, "c": 1, "d": 3, "empty": 5, "x": 9}.items())

@@ -10,22 +10,27 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from sentencepiece import SentencePieceProcessor
 
 from firmroll.llm.words import covered, flat_bytes, group_sums
 
+# The arcs of a longer word are never held all at once, but this many bytes at a time.
+CHUNK_BYTES = 8192
+
 
 @dataclass(frozen=True)
 class Vocabulary:
     """The pieces' own ``probabilities``, and a trie that finds the pieces in a text.
 
     ``edges`` is sorted and holds a node's number times 256 plus a byte; the nth edge leads to node
-    n + 1. ``piece_at`` gives the piece that ends at a node, or -1.
+    n + 1. ``piece_at`` gives the piece that ends at a node, or -1. None is over ``longest`` bytes.
     """
 
     probabilities: np.ndarray
     edges: np.ndarray
     piece_at: np.ndarray
+    longest: int
 
     @classmethod
     def read(cls, path: str) -> "Vocabulary":
@@ -56,7 +61,7 @@ class Vocabulary:
         piece_at = np.full(len(nodes), -1)
         piece_at[[nodes[piece] for piece in pieces]] = np.arange(len(pieces))
         probabilities = np.array([usable[piece] for piece in pieces]) / usable.total()
-        return cls(probabilities, np.array(edges), piece_at)
+        return cls(probabilities, np.array(edges), piece_at, max(map(len, pieces)))
 
     def find(self, data: np.ndarray) -> np.ndarray:
         """Three rows: the start, the end and the number of every piece that occurs in the bytes."""
@@ -77,12 +82,18 @@ class Lattice:
     """The pieces in some words, as weighted arcs between byte positions.
 
     No arc passes over a cut, such as the start of a word. The stretches between cuts are therefore
-    independent, and the recursion advances through all of them at once.
+    independent, and the recursion advances through all of them at once. A very long word may have
+    no cut at all, and is solved on its own in chunks.
     """
 
     def __init__(self, words: pa.Array, vocabulary: Vocabulary, log_probabilities: np.ndarray):
         marked = pc.binary_join_element_wise("", words.cast(pa.string()), " ")
-        data, self._word_offsets = flat_bytes(marked)
+        is_long = pc.binary_length(marked).fill_null(0).to_numpy() > CHUNK_BYTES
+        self._long_words = {
+            row: _LongWord(flat_bytes(marked[row : row + 1])[0], vocabulary, log_probabilities)
+            for row in np.flatnonzero(is_long)
+        }
+        data, self._word_offsets = flat_bytes(pc.if_else(is_long, "", marked))
         self._starts, self._ends, self._pieces = vocabulary.find(data)
         self._weights = log_probabilities[self._pieces]
         self._cuts = np.flatnonzero(~covered(self._starts + 1, self._ends, len(data) + 1))
@@ -90,15 +101,80 @@ class Lattice:
     def log_likelihoods(self) -> np.ndarray:
         """The natural log of each word's probability, summed over its segmentations; 0 for null."""
         _, stretches = _forward(self._starts, self._ends, self._weights, self._cuts)
-        return group_sums(stretches, np.diff(np.searchsorted(self._cuts, self._word_offsets)))
+        totals = group_sums(stretches, np.diff(np.searchsorted(self._cuts, self._word_offsets)))
+        for row, word in self._long_words.items():
+            totals[row] = word.log_likelihood()
+        return totals
 
     def expected_uses(self, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each arc's piece, and how often it is taken if each word occurs ``counts`` times."""
+        """Pieces, some repeatedly, and how often they are taken if words occur ``counts`` times."""
         starts, ends, weights, cuts = self._starts, self._ends, self._weights, self._cuts
         before, stretches = _forward(starts, ends, weights, cuts)
         after, _ = _forward(cuts[-1] - ends, cuts[-1] - starts, weights, cuts[-1] - cuts[::-1])
         share = np.exp(before + weights + after - np.repeat(stretches, np.diff(cuts))[starts])
-        return self._pieces, share * np.repeat(counts, np.diff(self._word_offsets))[starts]
+        pieces = [self._pieces]
+        uses = [share * np.repeat(counts, np.diff(self._word_offsets))[starts]]
+        for row, word in self._long_words.items():
+            uses.append(counts[row] * word.expected_uses())
+            pieces.append(np.arange(len(uses[-1])))
+        return np.concatenate(pieces), np.concatenate(uses)
+
+
+class _LongWord:
+    """One word's lattice, a chunk at a time.
+
+    No arc is longer than the longest piece, so all that a chunk needs of the word before it is a
+    boundary: the forward values of that many positions.
+    """
+
+    def __init__(self, data: np.ndarray, vocabulary: Vocabulary, log_probabilities: np.ndarray):
+        self._data, self._vocabulary, self._reach = data, vocabulary, vocabulary.longest
+        self._log_probabilities = log_probabilities
+        self._chunks = range(0, len(data), CHUNK_BYTES)
+
+    def log_likelihood(self) -> float:
+        return self._boundaries()[-1][-1]
+
+    def expected_uses(self) -> np.ndarray:
+        """Each piece's expected count. The chance of passing a position flows back over its arcs."""
+        uses, carried = np.zeros(len(self._log_probabilities)), np.eye(self._reach)[-1]
+        for low, boundary in reversed(list(zip(self._chunks, self._boundaries()))):
+            pieces, weights = self._arcs(low)
+            reached = self._advance(boundary, weights)
+            sources = sliding_window_view(reached[:-1], self._reach)
+            shares = np.exp(sources + weights - reached[self._reach :, None])
+            shares /= shares.sum(axis=1, keepdims=True)
+            passed = np.concatenate([np.zeros(len(shares)), carried])
+            for place in reversed(range(len(shares))):
+                passed[place : place + self._reach] += passed[place + self._reach] * shares[place]
+            taken = shares * passed[self._reach :, None]
+            np.add.at(uses, pieces[pieces >= 0], taken[pieces >= 0])
+            carried = passed[: self._reach]
+        return uses
+
+    def _boundaries(self) -> list[np.ndarray]:
+        """The boundary before each chunk, and after the last."""
+        boundaries = [np.append(np.full(self._reach - 1, -np.inf), 0.0)]
+        for low in self._chunks:
+            reached = self._advance(boundaries[-1], self._arcs(low)[1])
+            boundaries.append(reached[-self._reach :].copy())
+        return boundaries
+
+    def _arcs(self, low: int) -> tuple[np.ndarray, np.ndarray]:
+        """The pieces, or -1, that end with each byte of a chunk, longest first, and their weights."""
+        first, high = max(low - self._reach + 1, 0), min(low + CHUNK_BYTES, len(self._data))
+        starts, ends, found = self._vocabulary.find(self._data[first:high])
+        pieces = np.full((high - first, self._reach), -1)
+        pieces[ends - 1, self._reach - (ends - starts)] = found
+        pieces = pieces[low - first :]
+        return pieces, np.where(pieces >= 0, self._log_probabilities[pieces], -np.inf)
+
+    def _advance(self, boundary: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """The boundary, followed by the log probability of all paths to each end in the chunk."""
+        reached, total = np.append(boundary, np.empty(len(weights))), np.logaddexp.reduce
+        for end, arcs in enumerate(weights, self._reach):
+            reached[end] = total(reached[end - self._reach : end] + arcs)
+        return reached
 
 
 def _forward(

@@ -114,7 +114,9 @@ def score_documents(docs: DataFrame, model: LanguageModel, n_common: int = 200_0
     """Add ``score``, the log10 probability of the text, and ``base_score``, that of the baseline.
 
     ``n_tokens`` counts the words and the end mark, and ``n_known`` those of them seen in training.
-    A null or empty text is an end mark alone. Ids may be null, and repeated rows score alike.
+    A null or empty text is an end mark alone. Texts and words of any length are scored whole. No
+    segmentation is chosen, so there are no ties. Ids may be null, and repeated rows score alike. An
+    empty table stays empty; other columns pass, unless named like a result.
 
     The ``n_common`` most frequent words are sent to every task, which takes the hot keys out of the
     join that looks up all other words. Their number does not change the result.

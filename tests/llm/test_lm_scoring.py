@@ -1,4 +1,5 @@
 import os
+import tracemalloc
 from collections import Counter
 from math import exp, log, log10, prod
 from random import Random
@@ -44,7 +45,9 @@ def assert_baseline(scored: list[tuple[dict, str | None]], training: list[str |
         assert row["base_score"] == pytest.approx(sum(log10((n + 1) / total) for n in seen))
 
 
-def test_the_recursions_equal_a_sum_over_all_segmentations():
+@pytest.mark.parametrize("chunk_bytes", [1, 2, 5, 8192])
+def test_the_recursions_equal_a_sum_over_all_segmentations(monkeypatch, chunk_bytes):
+    monkeypatch.setattr("firmroll.llm.lattice.CHUNK_BYTES", chunk_bytes)
     lattice = Lattice(pa.array([*WORDS, None]), TINY, np.log(TINY.probabilities))
     expected = [log(marginal(word, TINY.probabilities)) for word in WORDS]
     assert lattice.log_likelihoods() == pytest.approx([*expected, 0])
@@ -56,6 +59,20 @@ def test_the_recursions_equal_a_sum_over_all_segmentations():
     assert np.bincount(*lattice.expected_uses(np.arange(1, 8)), len(PIECES)) == pytest.approx(uses)
 
 
+def test_a_long_word_without_a_cut_is_scored_exactly_in_little_memory():
+    vocabulary, length = Vocabulary.of({b"-": 3, b"--": 1}), 200_000
+    space, single, double = vocabulary.probabilities[[ord(" "), ord("-"), ord("-") + 1]]
+    # The sum over all segmentations obeys a linear recurrence, whose larger root soon decides.
+    smaller, larger = sorted(np.roots([1, -single, -double]))
+    expected = log(space) + (length + 1) * log(larger) - log(larger - smaller)
+    tracemalloc.start()
+    lattice = Lattice(pa.array(["-" * length]), vocabulary, np.log(vocabulary.probabilities))
+    [score], (_, peak) = lattice.log_likelihoods(), tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert score == pytest.approx(expected, rel=1e-10)
+    assert peak < 4 << 20
+
+
 @pytest.mark.parametrize("n_common", [0, 2, 100])
 def test_a_document_scores_the_product_of_its_words_and_the_end(spark, n_common):
     model = train_language_model(documents(spark, enumerate(["a a ABAB b", "bé a"])), TINY)

@@ -92,8 +92,9 @@ def identify_languages(
     likelihood. Ties go to the first language in code point order.
 
     A text that is null or has no letter is 'und', with score 0 and no languages; so is every text
-    if no language was learned. Only the text is read, without a shuffle, so ids may be null and
-    repeated rows get equal results.
+    if no language was learned. Only the text is read, whole and without a shuffle, so ids may be
+    null and repeated rows get equal results. An empty table stays empty; other columns pass, unless
+    named like a result.
     """
     # A slice holds a likelihood for each of its words in each language.
     max_bytes = SLICE_BYTES * 8 // max(len(profiles.languages), 8)

@@ -79,7 +79,10 @@ def remove_repeats(
 
     Null, empty and short texts have no windows and stay as they are. Rows with equal ids do not
     cut each other, so repeated rows get equal results. A row with a null id is neither earlier nor
-    later than any other and stays whole. The last two parameters change only the division of work.
+    later than any other and stays whole. Long texts are searched whole. An empty table stays empty;
+    other columns pass, unless named like a result.
+
+    The last two parameters change only the division of work.
     """
     if min(window, minimiser_words) < 1:
         raise ConfigurationError("windows and minimisers need at least one word")

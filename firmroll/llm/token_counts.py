@@ -75,8 +75,9 @@ def count_tokens(docs: DataFrame, tokenizer: TokenizerFile, cache: str) -> DataF
     """Replace ``text`` by its ``content_digest``, its UTF-8 ``n_bytes`` and its ``n_tokens``.
 
     Content is normalised only by taking null as empty, since any other change could alter a count;
-    both have no tokens. Ids play no part in the result and may be null or repeated. Equal texts
-    are encoded once. The folder ``cache`` is created if it is missing and only ever grows.
+    both have no tokens. Long texts are encoded whole, and equal ones once. Ids play no part in the
+    result and may be null or repeated. An empty table stays empty; other columns pass, unless named
+    like a result. The folder ``cache`` is created if it is missing and only ever grows.
     """
     spark, tokenizer_digest = docs.sparkSession, tokenizer.digest()
     content = F.coalesce("text", F.lit(""))

@@ -1,3 +1,6 @@
+from collections import Counter
+from itertools import combinations
+from math import exp, log
 from random import Random
 from zlib import crc32
 
@@ -25,6 +28,43 @@ def identified(spark, profiles, texts: list, **options) -> list[dict]:
     return dicts(identify_languages(docs, profiles, **options).orderBy("doc_id"))
 
 
+def grams_of(word: str) -> list[str]:
+    padded = f" {word.rstrip('.')} "
+    return [padded[n : n + order] for order in range(1, 5) for n in range(len(padded) - order + 1)]
+
+
+def best_mixture(text: str, counts: dict[str, Counter]) -> dict[str, float]:
+    """Fit every set of languages word by word, and take the best by penalised likelihood."""
+    totals = {lang: own.total() for lang, own in counts.items()}
+    floor, words = 0.1 * len(totals) / sum(totals.values()), []
+    for grams in map(grams_of, text.split()):
+        logs = {k: sum(log(counts[k][gram] / totals[k] + floor) for gram in grams) for k in counts}
+        words.append({k: max(exp((own - max(logs.values())) / 4), 1e-3) for k, own in logs.items()})
+
+    def fit(chosen: tuple[str, ...]) -> tuple[float, dict[str, float]]:
+        shares = dict.fromkeys(chosen, 1 / len(chosen))
+        for _ in range(50):
+            mixed = [sum(shares[lang] * word[lang] for lang in chosen) for word in words]
+            for lang in chosen:
+                shares[lang] *= sum(word[lang] / own for word, own in zip(words, mixed)) / len(words)
+        return sum(map(log, mixed)) - 3 * log(1 + len(words)) * len(chosen), shares
+
+    sets = (chosen for size in range(1, len(counts) + 1) for chosen in combinations(counts, size))
+    return max(map(fit, sets), key=lambda fitted: fitted[0])[1]
+
+
+def test_the_selection_equals_trying_every_set_of_languages(spark):
+    random = Random(3)
+    known = {lang: prose(random, 300, syllables) for lang, syllables in LANGUAGES.items()}
+    counts = {lang: Counter(sum(map(grams_of, text.split()), [])) for lang, text in known.items()}
+    learned = learn_languages(documents(spark, [(0, text, lang) for lang, text in known.items()]))
+    sizes = [random.sample([40, *random.choices([0, 1, 12, 30], k=2)], 3) for _ in range(30)]
+    texts = [" ".join(map(prose, [random] * 3, own, LANGUAGES.values())) for own in sizes]
+    for row, text in zip(identified(spark, learned, texts), texts):
+        shares = {entry["lang"]: entry["share"] for entry in row["languages"]}
+        assert shares == pytest.approx(best_mixture(text, counts), abs=0.01)
+
+
 def test_proportions_are_estimated_and_a_stray_word_adds_no_language(spark, profiles):
     random = Random(2)
     mixes = [{"bb": 200}, {"aa": 140, "cc": 60}, {"cc": 100, "bb": 60, "aa": 40}]

@@ -3,7 +3,9 @@
 Equal fingerprints are one node. Distinct ones are dealt into shards by some of their bits, several
 times over, so that any two within the radius share a shard (Manku, Jain and Das Sarma, 2007). Each
 shard becomes BK-trees of bounded size, and every tree is searched by its own members. Where a shard
-has several trees, these are broadcast to the tasks that hold its other members.
+has several trees, these are broadcast to the tasks that hold its other members. If more of those are
+unsettled than a tree holds, as with templated pages, the shard is instead dealt out again by the
+bits in which its members still differ.
 
 No task emits pairs: it reduces what it finds to one link per fingerprint.
 """
@@ -24,7 +26,12 @@ from firmroll.llm.batches import text_udf
 from firmroll.llm.bk_trees import Forest
 from firmroll.llm.rows import attach, row_key, working_name
 from firmroll.llm.words import Words, offsets_of, ranges
-from firmroll.operators.components import connected_components, lowest_connected
+from firmroll.operators.components import (
+    connected_components,
+    extend_components,
+    lowest_connected,
+    with_component,
+)
 from firmroll.operators.skew import lookup
 from firmroll.sources.scratch import current_scratch, materialize, scratch_scope
 
@@ -48,18 +55,24 @@ def fingerprint(text: Column, shingle_words: int = 4) -> Column:
 def group_near_duplicates(docs: DataFrame, **settings: int) -> DataFrame:
     """Add the ``fingerprint``, the ``component_id`` and whether the row ``is_first`` of its group.
 
-    Repeated rows get equal results. ``find_groups`` has the settings and the rules for odd rows.
+    ``find_groups`` has the settings and the rules for nulls, empty texts and ties. Long texts are
+    hashed whole, and repeated rows get equal results. An empty table stays empty; other columns
+    pass, unless named like a result.
     """
     return attach(docs, find_groups(docs, **settings))
 
 
 def keep_first(docs: DataFrame, **settings: int) -> DataFrame:
     """The first document of each group, once even if its row repeats, with unchanged columns."""
-    key = working_name()
-    firsts = find_groups(docs, **settings).where("is_first").select(F.col("key").alias(key))
-    # Both steps use one key, so the texts are shuffled once.
-    kept = docs.withColumn(key, row_key()).join(firsts, key, "left_semi")
-    return kept.dropDuplicates([key]).drop(key)
+    names = [working_name() for _ in range(3)]
+
+    def flat(key: Column) -> dict[str, Column]:
+        return dict(zip(names, [F.nvl(key["id"], F.lit(0)), F.isnull(key["id"]), key["digest"]]))
+
+    firsts = find_groups(docs, **settings).where("is_first").withColumns(flat(F.col("key")))
+    # A join would cast a struct. With plain columns both steps share one shuffle of the texts.
+    kept = docs.withColumns(flat(row_key())).join(firsts.select(names), names, "left_semi")
+    return kept.dropDuplicates(names).drop(*names)
 
 
 def find_groups(
@@ -88,7 +101,7 @@ def find_groups(
         rows = materialize(docs.select(row_key().alias("key"), bits.alias("node")).distinct())
         nodes = materialize(rows.select("node").distinct())
         components = fingerprint_groups(nodes, max_distance, max_tree_size, max_broadcast_nodes)
-        named = materialize(_with_component(rows, components))
+        named = materialize(with_component(rows, components))
         first = F.min(F.struct(F.isnull("key.id"), "key"))["key"].alias("first")
         groups = lookup(named, named.groupBy("component").agg(first), ["component"]).selectExpr(
             "key", "node AS fingerprint", "first.id AS component_id", "key = first AS is_first"
@@ -101,29 +114,25 @@ def fingerprint_groups(
 ) -> DataFrame:
     """For distinct fingerprints: each ``node`` with a link, and a name for its ``component``."""
     masks = F.array(*map(F.lit, shard_masks(nodes.count(), max_distance))).cast("array<long>")
-    members = nodes.select(F.explode(masks).alias("mask"), "node")
-    trees = materialize(
-        members.selectExpr("struct(mask, node & mask AS bits) AS shard", "node")
-        # Ranges divide even a shard that holds a third of all rows, and keep close values together.
-        .orderBy("shard.mask", "shard.bits", "node")
-        .mapInArrow(
-            partial(_grow_trees, max_size=max_tree_size),
-            "shard struct<mask:long,bits:long>, nodes array<long>, parents array<long>",
-        )
-    )
-    own_members = trees.where("size(nodes) > 1").withColumn("probes", F.col("nodes"))
-    components = materialize(connected_components(_links(own_members, max_distance)))
-
-    several = trees.groupBy("shard").count().where("count > 1").select("shard")
-    divided = materialize(lookup(trees, several, ["shard"]))
-    probes = materialize(_outsiders(divided, components))
-    if probes.isEmpty():
-        return components
-    if divided.agg(F.sum(F.size("nodes"))).first()[0] <= max_broadcast_nodes:
-        divided = F.broadcast(divided)
-    # Which links stand for a group depends on the order of a task's rows. They are written before
-    # any shuffle, so that the loss of an executor cannot mix the links of two attempts.
-    return _merge(components, materialize(_links(probes.join(divided, "shard"), max_distance)))
+    trees = _trees(nodes.withColumn("masks", masks), max_tree_size)
+    components = materialize(connected_components(_links(_own_searches(trees), max_distance)))
+    while True:
+        several = trees.groupBy("shard").count().where("count > 1").select("shard")
+        divided = materialize(lookup(trees, several, ["shard"]))
+        probes = materialize(_outsiders(divided, components))
+        if probes.isEmpty():
+            return components
+        crowded = materialize(_crowded(divided, probes, max_distance, max_tree_size))
+        few = lookup(divided, crowded, ["shard"], "left_anti")
+        if (few.agg(F.sum(F.size("nodes"))).first()[0] or 0) <= max_broadcast_nodes:
+            few = F.broadcast(few)
+        searches = probes.join(few, "shard").where("root != nodes[0]").drop("root")
+        if crowded.isEmpty():
+            return extend_components(components, _links(searches, max_distance))
+        members = lookup(divided, crowded, ["shard"]).withColumn("node", F.explode("nodes"))
+        trees = _trees(members, max_tree_size)
+        searches = searches.unionByName(_own_searches(trees))
+        components = extend_components(components, _links(searches, max_distance))
 
 
 def shard_masks(n_nodes: int, max_distance: int) -> list[int]:
@@ -140,9 +149,43 @@ def shard_masks(n_nodes: int, max_distance: int) -> list[int]:
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
-def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
-    joined = lookup(rows, components, ["node"], "left")
-    return joined.withColumn("component", F.coalesce("component", "node"))
+def _trees(members: DataFrame, max_size: int) -> DataFrame:
+    """Deal each ``node`` into a shard for each of its ``masks``, and grow the shards' trees."""
+    return materialize(
+        members.select(F.explode("masks").alias("mask"), "node")
+        .selectExpr("struct(mask, node & mask AS bits) AS shard", "node")
+        # Ranges divide even a shard that holds a third of all rows, and keep close values together.
+        .orderBy("shard.mask", "shard.bits", "node")
+        .mapInArrow(
+            partial(_grow_trees, max_size=max_size),
+            "shard struct<mask:long,bits:long>, nodes array<long>, parents array<long>",
+        )
+    )
+
+
+def _own_searches(trees: DataFrame) -> DataFrame:
+    return trees.where("size(nodes) > 1").withColumn("probes", F.col("nodes"))
+
+
+def _crowded(trees: DataFrame, probes: DataFrame, max_distance: int, max_probes: int) -> DataFrame:
+    """The shards with too many probes to search all their trees, and ``masks`` that divide them.
+
+    The bits in which a shard's members differ are cut into one block more than the radius, so near
+    members agree in a block. That helps only if a block has far more values than there are blocks.
+    """
+    n_blocks = max_distance + 1
+    asking = probes.groupBy("shard").agg(F.sum(F.size("probes")).alias("n_probes"))
+    bits = "filter(sequence(0, 63), bit -> bit_get(varying, bit) = 1)"
+    block = f"filter({bits}, (bit, turn) -> turn % {n_blocks} = block)"
+    mask = f"aggregate({block}, ~varying, (mask, bit) -> mask | shiftleft(1L, bit))"
+    return (
+        lookup(trees, asking.where(F.col("n_probes") > max_probes), ["shard"])
+        .select("shard", F.explode("nodes").alias("node"))
+        .groupBy("shard")
+        .agg(F.expr("bit_or(node) ^ bit_and(node) AS varying"))
+        .where(F.bit_count("varying") >= n_blocks * (2 * n_blocks).bit_length())
+        .selectExpr("shard", f"transform(sequence(0, {max_distance}), block -> {mask}) AS masks")
+    )
 
 
 def _outsiders(trees: DataFrame, components: DataFrame) -> DataFrame:
@@ -152,7 +195,7 @@ def _outsiders(trees: DataFrame, components: DataFrame) -> DataFrame:
     already, is not compared with itself.
     """
     nodes = trees.select("shard", F.col("nodes")[0].alias("root"), F.explode("nodes").alias("node"))
-    members = _with_component(nodes, components)
+    members = with_component(nodes, components)
     sizes = members.groupBy("shard", "component").count()
     largest = F.max(F.struct("count", "component"))["component"].alias("largest")
     return (
@@ -163,18 +206,6 @@ def _outsiders(trees: DataFrame, components: DataFrame) -> DataFrame:
     )
 
 
-def _merge(components: DataFrame, links: DataFrame) -> DataFrame:
-    """Join the components that further links connect."""
-    for end in "ab":
-        named = _with_component(links.withColumnRenamed(end, "node"), components)
-        links = named.drop("node").withColumnRenamed("component", end)
-    links = materialize(links.where("a != b"))
-    if links.isEmpty():
-        return components
-    known = components.selectExpr("node AS a", "component AS b")
-    return connected_components(known.unionByName(links))
-
-
 def _grow_trees(batches: Iterator[pa.RecordBatch], max_size: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         masks, bits = (field.to_numpy() for field in batch["shard"].flatten())

@@ -1,3 +1,4 @@
+import re
 from itertools import combinations
 from random import Random
 
@@ -6,10 +7,11 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from firmroll.llm import bk_trees, queries
+from firmroll.llm import simhash as operator
 from firmroll.llm.bk_trees import Forest
 from firmroll.llm.simhash import fingerprint_groups, group_near_duplicates, keep_first, shard_masks
 from tests.llm.support import documents, intact, odd_rows, with_clashes, words_of
-from tests.support import assert_same_rows, frame, read_rows, sample_folder, tuples
+from tests.support import assert_same_rows, explained, frame, read_rows, sample_folder, tuples
 
 
 def simhash(text: str | None) -> int:
@@ -74,6 +76,31 @@ def test_any_division_into_trees_gives_the_true_groups(spark, max_tree_size, max
     assert found == {group for group in groups_of(values, 4) if len(group) > 1}
 
 
+def test_a_crowd_of_unlinked_fingerprints_costs_near_linear_searches(spark, monkeypatch):
+    links, searches = operator._links, []
+
+    def counted(rows, max_distance):
+        searches[-1] += rows.selectExpr("coalesce(sum(size(probes)), 0)").first()[0]
+        return links(rows, max_distance)
+
+    monkeypatch.setattr(operator, "_links", counted)
+    for count in (6000, 24_000):
+        random = Random(count)
+        values = signed({sum(1 << n for n in random.sample(range(64), 9)) for _ in range(count)})
+        searches.append(0)
+        groups = fingerprint_groups(frame(spark, "node long", zip(values.tolist())), 4, 256, 10**6)
+    assert searches[1] <= 6 * searches[0]
+    linked = {int(own) % 2**64 for own in values if (bk_trees.hamming(values, own) <= 4).sum() > 1}
+    found = tuples(groups.groupBy("component").agg({"node": "collect_list"}))
+    assert {frozenset(node % 2**64 for node in nodes) for _, nodes in found} == groups_of(linked, 4)
+
+
+def test_keeping_the_first_shuffles_the_texts_once(spark, sample, configure):
+    kept = keep_first(queries.read_corpus_table(spark, sample, "documents"))
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    assert len(re.findall(r"\) Exchange\nInput.*\btext#", explained(kept))) == 1
+
+
 def test_odd_rows(spark):
     docs = with_clashes(documents(spark, odd_rows()), "fingerprint", "component_id")
     grouped = group_near_duplicates(docs)

@@ -3,9 +3,8 @@
 Equal fingerprints are one node. Distinct ones are dealt into shards by some of their bits, several
 times over, so that any two within the radius share a shard (Manku, Jain and Das Sarma, 2007). Each
 shard becomes BK-trees of bounded size, and every tree is searched by its own members. Where a shard
-has several trees, these are broadcast to the tasks that hold its other members. If more of those are
-unsettled than a tree holds, as with templated pages, the shard is instead dealt out again by the
-bits in which its members still differ.
+has a few trees, these are broadcast to the tasks that hold its other members. A crowded shard, such
+as templated pages give, is instead dealt out again by the bits in which its members still differ.
 
 No task emits pairs: it reduces what it finds to one link per fingerprint.
 """
@@ -122,7 +121,7 @@ def fingerprint_groups(
         probes = materialize(_outsiders(divided, components))
         if probes.isEmpty():
             return components
-        crowded = materialize(_crowded(divided, probes, max_distance, max_tree_size))
+        crowded = materialize(_crowded(divided, probes, max_distance))
         few = lookup(divided, crowded, ["shard"], "left_anti")
         if (few.agg(F.sum(F.size("nodes"))).first()[0] or 0) <= max_broadcast_nodes:
             few = F.broadcast(few)
@@ -167,22 +166,26 @@ def _own_searches(trees: DataFrame) -> DataFrame:
     return trees.where("size(nodes) > 1").withColumn("probes", F.col("nodes"))
 
 
-def _crowded(trees: DataFrame, probes: DataFrame, max_distance: int, max_probes: int) -> DataFrame:
-    """The shards with too many probes to search all their trees, and ``masks`` that divide them.
+def _crowded(trees: DataFrame, probes: DataFrame, max_distance: int) -> DataFrame:
+    """The shards that take fewer searches if they are divided again, with the ``masks`` for that.
 
     The bits in which a shard's members differ are cut into one block more than the radius, so near
     members agree in a block. That helps only if a block has far more values than there are blocks.
     """
     n_blocks = max_distance + 1
-    asking = probes.groupBy("shard").agg(F.sum(F.size("probes")).alias("n_probes"))
+    shards = trees.select("shard", F.posexplode("nodes").alias("place", "node")).groupBy("shard")
+    sizes = shards.agg(
+        F.expr("count(*) AS n_nodes"),
+        F.expr("count_if(place = 0) AS n_trees"),
+        F.expr("bit_or(node) ^ bit_and(node) AS varying"),
+    )
+    asking = probes.groupBy("shard").agg(F.expr("sum(size(probes)) AS n_probes"))
     bits = "filter(sequence(0, 63), bit -> bit_get(varying, bit) = 1)"
     block = f"filter({bits}, (bit, turn) -> turn % {n_blocks} = block)"
     mask = f"aggregate({block}, ~varying, (mask, bit) -> mask | shiftleft(1L, bit))"
     return (
-        lookup(trees, asking.where(F.col("n_probes") > max_probes), ["shard"])
-        .select("shard", F.explode("nodes").alias("node"))
-        .groupBy("shard")
-        .agg(F.expr("bit_or(node) ^ bit_and(node) AS varying"))
+        sizes.join(asking, "shard")
+        .where(f"n_probes * (n_trees - 1) > {n_blocks} * n_nodes")
         .where(F.bit_count("varying") >= n_blocks * (2 * n_blocks).bit_length())
         .selectExpr("shard", f"transform(sequence(0, {max_distance}), block -> {mask}) AS masks")
     )

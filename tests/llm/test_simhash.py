@@ -76,20 +76,18 @@ def test_any_division_into_trees_gives_the_true_groups(spark, max_tree_size, max
     assert found == {group for group in groups_of(values, 4) if len(group) > 1}
 
 
-def test_a_crowd_of_unlinked_fingerprints_costs_near_linear_searches(spark, monkeypatch):
-    links, searches = operator._links, []
+def test_a_crowd_of_unlinked_fingerprints_does_not_search_all_its_trees(spark, monkeypatch):
+    links, searches, random = operator._links, [], Random(1)
 
     def counted(rows, max_distance):
-        searches[-1] += rows.selectExpr("coalesce(sum(size(probes)), 0)").first()[0]
+        searches.append(rows.selectExpr("coalesce(sum(size(probes)), 0)").first()[0])
         return links(rows, max_distance)
 
     monkeypatch.setattr(operator, "_links", counted)
-    for count in (6000, 24_000):
-        random = Random(count)
-        values = signed({sum(1 << n for n in random.sample(range(64), 9)) for _ in range(count)})
-        searches.append(0)
-        groups = fingerprint_groups(frame(spark, "node long", zip(values.tolist())), 4, 256, 10**6)
-    assert searches[1] <= 6 * searches[0]
+    values = signed({sum(1 << n for n in random.sample(range(64), 9)) for _ in range(8000)})
+    groups = fingerprint_groups(frame(spark, "node long", zip(values.tolist())), 4, 16, 10**6)
+    # Searching all trees of its shards would take each fingerprint about 60 searches.
+    assert sum(searches) <= 25 * len(values)
     linked = {int(own) % 2**64 for own in values if (bk_trees.hamming(values, own) <= 4).sum() > 1}
     found = tuples(groups.groupBy("component").agg({"node": "collect_list"}))
     assert {frozenset(node % 2**64 for node in nodes) for _, nodes in found} == groups_of(linked, 4)

@@ -4,13 +4,15 @@ A hash gives every word and character a fixed random index vector. A word's vect
 its context, the sum of the index vectors of its neighbours in the whole corpus; the mean of those
 of its characters, which says something even about an unseen word; and its own.
 
-Contexts lie in a table with one row for every distinct word. The most frequent are sent to every
-task, which takes the hot keys out of the join that looks up all others.
+Contexts lie in a table with one row for every distinct word, which is taken in lower case and
+without the punctuation after it. The most frequent are sent to every task, which takes the hot keys
+out of the join that looks up all others.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -33,18 +35,41 @@ CONTEXT_LENGTH = 127
 NEIGHBOUR_DISTANCES = (1, 2)
 # Means are taken as if a text had this many more words, so that a few words cannot look extreme.
 SHRINKAGE_WORDS = 4
-# Words repeat more in a larger slice, and only its distinct words are looked up or sent on.
-WORD_SLICE_BYTES = 8 << 20
+# A task sums this many slices of text before it sends their words on, this many at a time.
+SLICES_PER_SUM, WORDS_PER_BATCH = 32, 16_384
 # A longer word is never among those that are sent to every task.
 MAX_COMMON_WORD_BYTES = 32
 
 
+@dataclass(frozen=True)
+class CommonWords:
+    """Some ``words`` and their ``contexts``, in the order of their ``hashes``."""
+
+    words: pa.Array
+    hashes: np.ndarray
+    contexts: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pa.Table, dimensions: int) -> "CommonWords":
+        words, contexts = (rows[name].combine_chunks() for name in ("word", "context"))
+        hashes = string_hashes(words)
+        order = np.argsort(hashes)
+        return cls(words.take(order), hashes[order], unpacked(contexts, dimensions, np.int8)[order])
+
+    def find(self, words: pa.Array, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the words are here, and the contexts of those."""
+        places = np.searchsorted(self.hashes, hashes)
+        nearest = self.words.take(pa.array(places, mask=places == len(self.hashes)))
+        found = pc.equal(nearest, words).fill_null(False).to_numpy(zero_copy_only=False)
+        return found, self.contexts[places[found]]
+
+
 @dataclass(frozen=True)
 class WordVectors:
-    """A ``table`` of each ``word``, its ``count`` and packed ``context``, and its ``common`` rows."""
+    """A ``table`` of each ``word``, its ``count`` and packed ``context``, and its top rows."""
 
     table: DataFrame
-    common: pa.Table
+    common: CommonWords
     dimensions: int
 
     @classmethod
@@ -52,9 +77,9 @@ class WordVectors:
         """Sum over all neighbouring words of all texts; repeated rows count each time."""
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for texts in (batch["text"] for batch in batches):
-                for rows in slices(texts, WORD_SLICE_BYTES):
-                    yield _neighbour_sums(texts[rows], dimensions)
+            parts = (batch["text"][rows] for batch in batches for rows in slices(batch["text"]))
+            while held := [_neighbours(texts) for texts in islice(parts, SLICES_PER_SUM)]:
+                yield from _neighbour_sums(held, dimensions)
 
         def normalise(words: pa.Array, sums: np.ndarray) -> dict:
             lengths = np.linalg.norm(sums[:, 1:], axis=1, keepdims=True).clip(min=1)
@@ -74,8 +99,8 @@ class WordVectors:
         short = short.withColumn("level", F.floor(8 * F.log2("count")))
         levels = short.groupBy("level").count().toArrow().sort_by([("level", "descending")])
         surplus = levels["level"].to_numpy()[np.cumsum(levels["count"].to_numpy()) > n_common]
-        common = short.where(F.col("level") > int(surplus.max(initial=-1)))
-        return cls(table, common.select("word", "context").toArrow().combine_chunks(), dimensions)
+        common = short.where(F.col("level") > int(surplus.max(initial=-1))).drop("count", "level")
+        return cls(table, CommonWords.of(common.toArrow(), dimensions), dimensions)
 
     @property
     def widths(self) -> np.ndarray:
@@ -91,10 +116,10 @@ class WordVectors:
         summarise = text_udf(
             partial(_summaries, common=self.common, dimensions=self.dimensions),
             "n_words long, context binary, surface array<float>, rare array<string>",
-            WORD_SLICE_BYTES,
         )
-        rows = docs.select(row_key().alias("key"), summarise("text").alias("sums"))
-        rows = materialize(rows.select(F.monotonically_increasing_id().alias("row"), "key", "sums.*"))
+        summed = docs.select(row_key().alias("key"), summarise("text").alias("sums"))
+        number = F.monotonically_increasing_id().alias("row")
+        rows = materialize(summed.select(number, "key", "sums.*"))
         rare = lookup(rows.select("row", F.explode("rare").alias("word")), self.table, ["word"])
         contexts = sum_vectors(
             rare.select("row", "context").union(rows.select("row", "context")),
@@ -103,41 +128,57 @@ class WordVectors:
             "row long, contexts array<float>",
         )
         size = F.col("n_words") + SHRINKAGE_WORDS
-        means = F.transform(F.concat("contexts", "surface"), lambda total: total / size)
-        return rows.join(contexts, "row").select("key", means.cast("array<float>").alias("features"))
+        means = F.transform(F.concat("contexts", "surface"), lambda own: (own / size).cast("float"))
+        return rows.join(contexts, "row").select("key", means.alias("features"))
 
 
 def index_places(words: pa.Array, dimensions: int) -> np.ndarray:
     """Where each word's index vector is +1 and -1 as a right neighbour, and then as a left one."""
-    draws = mixed(string_hashes(words) + np.arange(4, dtype=np.uint64)[:, None])
-    return (draws % dimensions).astype(np.int64)
+    draws = mixed(string_hashes(words)).astype("<u8").view("<u2").reshape(-1, 4)
+    return draws.T.copy() % dimensions
 
 
-def _neighbour_sums(texts: pa.Array, dimensions: int) -> pa.RecordBatch:
-    """Each distinct word with its count, followed by the sum of its neighbours' index vectors."""
-    words = Words.of(texts)
-    distinct, codes = words.encode()
-    places, pairs = 1 + index_places(distinct, dimensions), words.windows(2)[0]
-    sums = np.zeros((len(distinct), 1 + dimensions), np.int32)
-    sums[:, 0] = np.bincount(codes)
-    left, right = codes[pairs], codes[pairs + 1]
-    for word, other, plus, minus in (left, right, *places[:2]), (right, left, *places[2:]):
-        np.add.at(sums.reshape(-1), word * sums.shape[1] + plus[other], np.int32(1))
-        np.add.at(sums.reshape(-1), word * sums.shape[1] + minus[other], np.int32(-1))
-    return pa.record_batch({"word": distinct, "sums": packed(sums)})
+def _entries(words: pa.Array) -> pa.Array:
+    """Words as the table has them."""
+    return pc.ascii_rtrim(pc.ascii_lower(words), ".,;:!?")
 
 
-def _summaries(texts: pa.Array, common: pa.Table, dimensions: int) -> pa.StructArray:
+def _neighbours(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Entries, each word's place among them, and whether the next word is of the same text."""
+    words = Words.of(texts)
+    distinct, codes = words.encode()
+    return _entries(distinct), codes.astype(np.int32), np.diff(words.owners()) == 0
+
+
+def _neighbour_sums(held: list[tuple], dimensions: int) -> Iterator[pa.RecordBatch]:
+    """Each distinct entry with its count, followed by the sum of its neighbours' index vectors."""
+    encoded = pa.concat_arrays([entries for entries, _, _ in held]).dictionary_encode()
+    words, numbers = encoded.dictionary, encoded.indices.to_numpy()
+    places = 1 + index_places(words, dimensions)
+    sums = np.zeros((len(words), 1 + dimensions), np.int32)
+    for entries, codes, continued in held:
+        own, numbers = numbers[codes].astype(np.int64), numbers[len(entries) :]
+        np.add.at(sums.reshape(-1), own * sums.shape[1], np.int32(1))
+        left, right = own[:-1][continued], own[1:][continued]
+        for word, other, plus, minus in (left, right, *places[:2]), (right, left, *places[2:]):
+            np.add.at(sums.reshape(-1), word * sums.shape[1] + plus[other], np.int32(1))
+            np.add.at(sums.reshape(-1), word * sums.shape[1] + minus[other], np.int32(-1))
+    for first in range(0, len(words), WORDS_PER_BATCH):
+        rows = slice(first, first + WORDS_PER_BATCH)
+        yield pa.record_batch({"word": words[rows], "sums": packed(sums[rows])})
+
+
+def _summaries(texts: pa.Array, common: CommonWords, dimensions: int) -> pa.StructArray:
     words = Words.of(texts)
     distinct, codes = words.encode()
-    places = pc.index_in(distinct, common["word"]).fill_null(-1).to_numpy()
-    contexts = np.zeros((dimensions, len(distinct)), np.int8)
-    known = common["context"].take(places[places >= 0]).combine_chunks()
-    contexts[:, places >= 0] = unpacked(known, dimensions).T
-    spellings = _spellings(distinct)
-    identities = _index_vectors(string_hashes(distinct), IDENTITY_DIMENSIONS)
+    entries = _entries(distinct)
+    hashes = string_hashes(entries)
+    is_common, known = common.find(entries, hashes)
+    contexts = np.zeros((len(entries), dimensions), np.int8)
+    contexts[is_common] = known
+    spellings, identities = _spellings(distinct), _index_vectors(hashes, IDENTITY_DIMENSIONS)
     likenesses = (_likenesses(part, codes, words) for part in (spellings, identities))
-    is_rare = (places < 0)[codes]
+    is_rare = ~is_common[codes]
     rare_offsets = offsets_of(group_sums(is_rare, words.counts))
 
     def sums(vectors: np.ndarray) -> np.ndarray:
@@ -145,9 +186,9 @@ def _summaries(texts: pa.Array, common: pa.Table, dimensions: int) -> pa.StructA
 
     fields = {
         "n_words": words.counts,
-        "context": packed(sums(contexts).T),
+        "context": packed(sums(contexts.T.copy()).T),
         "surface": _float_lists(np.vstack([sums(spellings), *likenesses]).T),
-        "rare": pa.ListArray.from_arrays(rare_offsets, distinct.take(codes[is_rare])),
+        "rare": pa.ListArray.from_arrays(rare_offsets, entries.take(codes[is_rare])),
     }
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 

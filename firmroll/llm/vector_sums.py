@@ -27,13 +27,13 @@ def packed(vectors: np.ndarray) -> pa.Array:
     return pa.concat_arrays(parts).take(np.argsort(np.argsort(kinds, kind="stable")))
 
 
-def unpacked(values: pa.Array, dimensions: int) -> np.ndarray:
-    """The rows that were packed."""
+def unpacked(values: pa.Array, dimensions: int, kind: type = np.int64) -> np.ndarray:
+    """The rows that were packed, as integers of a kind that holds them all."""
     lengths = pc.binary_length(values).to_numpy()
-    vectors = np.zeros((len(values), dimensions), np.int64)
+    vectors = np.zeros((len(values), dimensions), kind)
     for length in np.unique(lengths).tolist():
         own = values.filter(lengths == length).cast(pa.binary(length))
-        numbers = np.frombuffer(own.buffers()[1], f"<i{length // dimensions}", len(own) * dimensions)
+        numbers = np.frombuffer(own.buffers()[1][: len(own) * length], f"<i{length // dimensions}")
         vectors[lengths == length] = numbers.reshape(-1, dimensions)
     return vectors
 

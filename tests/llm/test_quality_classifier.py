@@ -1,5 +1,4 @@
 from collections import defaultdict
-from dataclasses import replace
 from itertools import pairwise
 from math import exp
 from random import Random
@@ -20,9 +19,13 @@ from tests.support import dicts, frame, read_rows, sample_folder
 LABELS = "doc_id long, quality int"
 
 
+def entries_of(text: str) -> list[str]:
+    return [word.lower().rstrip(".,;:!?") for word in words_of(text)]
+
+
 def contexts_of(texts: list[str]) -> dict[str, np.ndarray]:
     sums = defaultdict(lambda: np.zeros(32))
-    for left, right in (pair for text in texts for pair in pairwise(words_of(text))):
+    for left, right in (pair for text in texts for pair in pairwise(entries_of(text))):
         as_right, as_left = index_places(pa.array([right, left]), 32).T
         for word, (plus, minus) in (left, as_right[:2]), (right, as_left[2:]):
             sums[word][plus] += 1
@@ -57,11 +60,11 @@ def test_vectors_and_scores_equal_those_worked_out_word_by_word(spark, configure
     table = vectors.table.toArrow()
     found = zip(table["word"].to_pylist(), unpacked(table["context"].combine_chunks(), 32).tolist())
     assert sorted(found) == sorted((word, own.tolist()) for word, own in contexts.items())
-    assert 0 < len(vectors.common) <= 20
+    assert 0 < len(vectors.common.words) <= 20
 
-    means = [sum(map(contexts.get, own)) / 127 / (len(own) + 4) for own in map(words_of, texts)]
-    for common in (vectors.common[:0], vectors.common, table):
-        features = pooled(replace(vectors, common=common), docs)
+    means = [sum(map(contexts.get, own)) / 127 / (len(own) + 4) for own in map(entries_of, texts)]
+    for n_common in (0, 20, 10**6):
+        features = pooled(WordVectors.of(vectors.table, 32, n_common), docs)
         assert features[:, :32] == pytest.approx(np.array([*means, np.zeros(32)]), abs=1e-6)
 
     labels = frame(spark, LABELS, [(n, int(n % 3 > 0)) for n in range(30)])

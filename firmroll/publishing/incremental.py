@@ -8,6 +8,7 @@ undated and future-dated rows count like any other.
 If the activity codes or the dictionary change, start a new store.
 """
 
+from collections.abc import Callable
 from dataclasses import replace
 from datetime import datetime
 from operator import methodcaller
@@ -24,7 +25,7 @@ from firmroll.operators.tagging import tag_rows
 from firmroll.publishing import stored_register
 from firmroll.publishing.stored_register import COMPANIES, TABLES
 from firmroll.register import Register
-from firmroll.sources.scratch import materialize, scratch_scope
+from firmroll.sources.scratch import current_scratch, materialize, scratch_scope
 from firmroll.sources.store import TableStore, Version
 from firmroll.sources.tables import list_files, read_files, scan_registry
 
@@ -50,7 +51,7 @@ def apply_delivery(
             _apply(version, additions, dictionary, run_time)
             applied.append(delivery_id)
 
-    return store.update(apply_once).read(COMPANIES.name)
+    return _update(store, apply_once).read(COMPANIES.name)
 
 
 def merge_changes(
@@ -62,16 +63,18 @@ def merge_changes(
     table. The result has each company that is 'added', 'changed' or 'removed', with its new values
     or, if removed, its old ones. Merging the same rows again changes nothing.
     """
-    before = store.current().read(COMPANIES.name)
-    merged = store.update(lambda version: _apply(version, changes, dictionary, run_time, True))
-    values = [name for name in before.columns if name not in ("ico", "changed_at")]
-    old = before.select("ico", F.struct(*values).alias("old"))
-    new = merged.read(COMPANIES.name).select("ico", F.struct(*values).alias("new"))
-    change = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("changed")
-    differing = old.join(new, "ico", "full").where("NOT old <=> new")
-    row = F.coalesce("new", "old").alias("row")
-    labelled = differing.select("ico", change.alias("change"), row)
-    return labelled.select("ico", "change", "row.*")
+    lasting, reports = current_scratch(store.spark), []
+
+    def merge(version: Version) -> None:
+        if COMPANIES.name not in version.tables:
+            raise SourceError(f"{store.root} holds no companies to merge changes into")
+        before = replace(version, tables=dict(version.tables))
+        numbers = _apply(version, changes, dictionary, run_time, restated=True)
+        sides = (COMPANIES.read(side, numbers) for side in (before, version))
+        reports.append(lasting.materialize(_differences(*sides)))
+
+    _update(store, merge)
+    return reports[0]
 
 
 def catch_up(
@@ -119,8 +122,24 @@ def catch_up(
         _apply(version, additions, dictionary, run_time)
         version.replace(FILES_TABLE, files)
 
-    store.update(store_base)
-    return store.update(add_new_files).read(COMPANIES.name)
+    _update(store, store_base)
+    return _update(store, add_new_files).read(COMPANIES.name)
+
+
+def _update(store: TableStore, change: Callable[[Version], None]) -> Version:
+    with scratch_scope(store.spark):
+        return store.update(change)
+
+
+def _differences(before: DataFrame, after: DataFrame) -> DataFrame:
+    values = [name for name in before.columns if name not in ("ico", "changed_at")]
+    old = before.select("ico", F.struct(*values).alias("old"))
+    new = after.select("ico", F.struct(*values).alias("new"))
+    change = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("changed")
+    differing = old.join(new, "ico", "full").where("NOT old <=> new")
+    row = F.coalesce("new", "old").alias("row")
+    labelled = differing.select("ico", change.alias("change"), row)
+    return labelled.select("ico", "change", "row.*")
 
 
 def _written_since(time: datetime) -> Column:
@@ -129,29 +148,32 @@ def _written_since(time: datetime) -> Column:
 
 def _apply(
     version: Version, rows: Register, dictionary: Dictionary, now: datetime, restated: bool = False
-) -> None:
-    """``changed_at`` moves only when a company's name, activities, sector or address does."""
+) -> DataFrame:
+    """Merge the rows, and return the ``ico`` of every company that differs afterwards.
+
+    ``changed_at`` moves only when a company's name, activities, sector or address does.
+    """
     columns = stored_register.PROFILE_COLUMNS
-    with scratch_scope(version.store.spark):
-        delivery = {name: getattr(rows, name) for name in TABLES}
-        numbers = stored_register.receive(version, delivery, restated)
-        if COMPANIES.name not in version.tables:
-            companies = current_companies(stored_register.whole_register(version, rows))
-            stamped = companies.select(*columns, F.lit(now).alias("changed_at"))
-            COMPANIES.replace(version, tag_rows(stamped, dictionary))
-            return
-        numbers = materialize(numbers.distinct())
-        companies = stored_register.reconsolidate(version, rows, numbers)
-        content = F.struct(*schemas.TEXT_ATTRIBUTES)
-        earlier = COMPANIES.read(version, numbers).select(
-            "ico", content.alias("content"), F.col("organization_id").alias("owner"), "changed_at"
-        )
-        is_same = content.eqNullSafe(F.col("content"))
-        changed_at = F.when(is_same, F.col("changed_at")).otherwise(F.lit(now))
-        differing = materialize(
-            companies.join(earlier, "ico", "full")
-            .where(~is_same | F.expr("NOT organization_id <=> owner"))
-            .select(*columns, changed_at.alias("changed_at"))
-        )
-        owned = tag_rows(differing.where("organization_id IS NOT NULL"), dictionary)
-        stored_register.replace_companies(version, differing.select("ico"), owned)
+    delivery = {name: getattr(rows, name) for name in TABLES}
+    numbers = stored_register.receive(version, delivery, restated)
+    if COMPANIES.name not in version.tables:
+        companies = current_companies(stored_register.whole_register(version, rows))
+        stamped = companies.select(*columns, F.lit(now).alias("changed_at"))
+        COMPANIES.replace(version, tag_rows(stamped, dictionary))
+        return version.read(COMPANIES.name).select("ico")
+    numbers = materialize(numbers.distinct())
+    companies = stored_register.reconsolidate(version, rows, numbers)
+    content = F.struct(*schemas.TEXT_ATTRIBUTES)
+    earlier = COMPANIES.read(version, numbers).select(
+        "ico", content.alias("content"), F.col("organization_id").alias("owner"), "changed_at"
+    )
+    is_same = content.eqNullSafe(F.col("content"))
+    changed_at = F.when(is_same, F.col("changed_at")).otherwise(F.lit(now))
+    differing = materialize(
+        companies.join(earlier, "ico", "full")
+        .where(~is_same | F.expr("NOT organization_id <=> owner"))
+        .select(*columns, changed_at.alias("changed_at"))
+    )
+    owned = tag_rows(differing.where("organization_id IS NOT NULL"), dictionary)
+    stored_register.replace_companies(version, differing.select("ico"), owned)
+    return differing.select("ico")

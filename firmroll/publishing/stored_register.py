@@ -2,7 +2,8 @@
 
 Every table is bucketed by organization. Two kinds of index lead there: from a company number to the
 organizations that have claimed it, and from an entry's id to its organization. A delivery therefore
-reads and writes only the buckets of the keys in it.
+reads only the buckets of the keys in it. It writes its own rows, and again only those buckets in
+which it replaces a stored row.
 """
 
 from collections.abc import Mapping
@@ -29,7 +30,7 @@ TABLES = {
     "organizations": BucketedTable("organizations", ["id"]),
     **{name: BucketedTable(name, [OWNER]) for name in schemas.ENTRY_TABLES},
 }
-# A claim that has ended stays listed; it only makes one more organization be looked at.
+# A claim may have ended or be listed twice; it only makes one more organization be looked at.
 _CLAIMS = BucketedTable("claims", ["ico"])
 _ENTRY_OWNERS = {
     name: BucketedTable(f"{name}_owners", ["entry_id"])
@@ -101,14 +102,17 @@ def _merge(version: Version, name: str, rows: DataFrame, restated: bool) -> Data
     table = TABLES[name]
     owners = rows.select(*table.by).toDF(OWNER)
     if name == "organizations":
-        table.upsert(version, rows)
+        table.remove(version, materialize(table.read(version, rows).select("id")), ["id"])
+        table.append(version, rows)
     elif name in _ENTRY_OWNERS:
         index, placed = _ENTRY_OWNERS[name], rows.select("entry_id", OWNER)
         version.create(index.name, placed.schema)
+        corrected = materialize(index.read(version, placed))
         # A correction may move an entry to another organization.
-        owners = owners.union(index.read(version, placed).select(OWNER))
-        table.rewrite(version, owners, lambda stored: upsert(stored, rows, ["entry_id"]))
-        index.upsert(version, placed)
+        owners = owners.union(corrected.select(OWNER))
+        for stored, added in (table, rows), (index, placed):
+            stored.remove(version, corrected, ["entry_id"])
+            stored.append(version, added)
     elif restated:
         table.rewrite(version, rows, lambda stored: replace_groups(stored, rows, OWNER))
     else:
@@ -116,5 +120,5 @@ def _merge(version: Version, name: str, rows: DataFrame, restated: bool) -> Data
     if name == "identifier_entries":
         claims = _claims(rows)
         version.create(_CLAIMS.name, claims.schema)
-        _CLAIMS.rewrite(version, claims, lambda stored: stored.union(claims).distinct())
+        _CLAIMS.append(version, claims.distinct())
     return owners

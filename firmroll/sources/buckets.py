@@ -1,7 +1,8 @@
 """State tables that are partitioned by a hash of their key.
 
-A change reads the buckets that its keys fall into, computes their new rows with ordinary joins and
-writes them with ``partitionBy``. All other buckets stay where they are.
+New rows are written with ``partitionBy``, and their folders are listed beside the earlier ones.
+Only a change to stored rows reads the buckets that its keys fall into, computes their new rows with
+ordinary joins and writes those instead. All other buckets stay where they are.
 """
 
 from collections.abc import Callable, Sequence
@@ -29,17 +30,28 @@ class BucketedTable:
     def read(self, version: Version, keys: DataFrame) -> DataFrame:
         """The rows that agree with some row of ``keys`` in the dividing columns."""
         table = version.tables[self.name]
-        if len(table.folders) > 1:
-            table = _only(table, self._touched(keys, len(table.folders)))
+        if table.n_buckets and table.folders:
+            table = _only(table, self._touched(keys, table.n_buckets))
         rows = version.store.read(table)
         return lookup(rows, keys.select(*self.by), self.by, "left_semi").select(*rows.columns)
 
     def replace(self, version: Version, rows: DataFrame) -> None:
         """Write the whole table anew."""
-        self._write(version, rows, [None] * state_buckets(rows.sparkSession))
+        self._write(version, rows, state_buckets(rows.sparkSession), kept=[])
 
     def append(self, version: Version, rows: DataFrame) -> None:
-        self.rewrite(version, rows, lambda stored: stored.unionByName(rows))
+        """Add rows, without reading or writing any stored one unless the table is divided anew."""
+        table = version.tables[self.name]
+        if table.n_buckets == state_buckets(rows.sparkSession):
+            in_stored_columns = version.store.read(_only(table, set())).unionByName(rows)
+            self._write(version, in_stored_columns, table.n_buckets, table.folders)
+        else:
+            self.replace(version, version.store.read(table).unionByName(rows))
+
+    def remove(self, version: Version, rows: DataFrame, key: Sequence[str]) -> None:
+        """Take out stored rows, given by their ``key`` and their dividing columns."""
+        if version.tables[self.name].folders:
+            self.rewrite(version, rows, lambda stored: stored.join(rows, list(key), "left_anti"))
 
     def upsert(self, version: Version, rows: DataFrame) -> None:
         """Overwrite or insert rows, given once each, where the dividing columns are the key."""
@@ -53,11 +65,12 @@ class BucketedTable:
         A table that was written whole, or in another number of buckets, is divided anew.
         """
         table, n_buckets = version.tables[self.name], state_buckets(keys.sparkSession)
-        if len(table.folders) != n_buckets:
+        if table.n_buckets != n_buckets:
             self.replace(version, change(version.store.read(table)))
         elif touched := self._touched(keys, n_buckets):
-            kept = [None if n in touched else folder for n, folder in enumerate(table.folders)]
-            self._write(version, change(version.store.read(_only(table, touched))), kept)
+            changed = change(version.store.read(_only(table, touched)))
+            kept = _only(table, set(range(n_buckets)) - touched)
+            self._write(version, changed, n_buckets, kept.folders)
 
     def _bucket(self, n_buckets: int) -> Column:
         return F.pmod(F.xxhash64(*self.by), F.lit(n_buckets))
@@ -65,19 +78,17 @@ class BucketedTable:
     def _touched(self, keys: DataFrame, n_buckets: int) -> set[int]:
         return set(keys.agg(F.collect_set(self._bucket(n_buckets))).first()[0])
 
-    def _write(self, version: Version, rows: DataFrame, kept: list[str | None]) -> None:
-        store, folders = version.store, list(kept)
+    def _write(self, version: Version, rows: DataFrame, n_buckets: int, kept: list[str]) -> None:
+        store = version.store
         folder = store.new_folder()
-        filed = rows.withColumn("bucket", self._bucket(len(folders))).hint("rebalance", "bucket")
+        filed = rows.withColumn("bucket", self._bucket(n_buckets)).hint("rebalance", "bucket")
         filed.write.partitionBy("bucket").parquet(store.data_path(folder))
-        for name in store.files.names(store.data_path(folder)):
-            if name.startswith("bucket="):
-                number = int(name.removeprefix("bucket="))
-                if folders[number]:
-                    raise ValueError(f"a change of {self.name} has rows outside its keys' buckets")
-                folders[number] = f"{folder}/{name}"
-        version.tables[self.name] = StoredTable.of(rows.schema, folders)
+        names = store.files.names(store.data_path(folder))
+        added = [f"{folder}/{name}" for name in names if name.startswith("bucket=")]
+        table = StoredTable.of(rows.schema, [*kept, *added])
+        version.tables[self.name] = replace(table, n_buckets=n_buckets)
 
 
 def _only(table: StoredTable, buckets: set[int]) -> StoredTable:
-    return replace(table, folders=[table.folders[number] for number in sorted(buckets)])
+    chosen = [folder for folder in table.folders if int(folder.rpartition("=")[2]) in buckets]
+    return replace(table, folders=chosen)

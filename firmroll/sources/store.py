@@ -26,13 +26,14 @@ _SORTABLE_TIME = "%Y%m%dT%H%M%S%f"
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table's schema and folders: one if it was written whole, else one or None per bucket."""
+    """A table's schema, its folders and, unless it was written whole, its number of buckets."""
 
     schema: dict
-    folders: Sequence[str | None] = ()
+    folders: Sequence[str] = ()
+    n_buckets: int = 0
 
     @staticmethod
-    def of(schema: StructType | str, folders: Sequence[str | None] = ()) -> "StoredTable":
+    def of(schema: StructType | str, folders: Sequence[str] = ()) -> "StoredTable":
         fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         return StoredTable(fields.toNullable().jsonValue(), folders)
 

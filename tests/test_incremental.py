@@ -1,5 +1,6 @@
 from dataclasses import replace
 from datetime import date
+from operator import methodcaller
 
 import pytest
 
@@ -96,7 +97,7 @@ def test_a_delivery_for_one_key_reads_and_writes_one_bucket_of_each_table(
     before, read, scanned = store.current().tables, TableStore.read, []
 
     def recording_read(self, table):
-        scanned.append(table.folders)
+        scanned.append({folder.rpartition("/")[2] for folder in table.folders})
         return read(self, table)
 
     monkeypatch.setattr(TableStore, "read", recording_read)
@@ -110,6 +111,32 @@ def test_a_delivery_for_one_key_reads_and_writes_one_bucket_of_each_table(
     assert tuples(companies.where("business_name = 'Hotel'").select("ico")) == [("00000007",)]
 
 
+def test_new_rows_leave_the_stored_register_alone_and_a_report_reads_one_bucket(
+    spark, awkward, tmp_path, monkeypatch
+):
+    store, dictionary = TableStore(spark, str(tmp_path)), load_dictionary(spark, awkward)
+    register = named_register(spark, [(number, "Bar") for number in range(200)])
+    for half in range(2):
+        before = store.current().tables
+        delivery = register.narrow(
+            methodcaller("where", f"id % 2 = {half}"),
+            methodcaller("where", f"organization_id % 2 = {half}"),
+        )
+        companies = apply_delivery(store, f"half {half}", delivery, dictionary, AFTER)
+    assert companies.count() == 200
+    after = store.current().tables
+    rewritten = {name for name in before if set(before[name].folders) - set(after[name].folders)}
+    assert rewritten == {"companies"}
+
+    read, scanned = TableStore.read, set()
+    monkeypatch.setattr(TableStore, "read", lambda s, t: scanned.update(t.folders) or read(s, t))
+    names = frame(spark, "name_entries", [(7, 7, "Hotel")])
+    changes = replace(named_register(spark, []), name_entries=names)
+    report = merge_changes(store, changes, dictionary, AFTER)
+    assert tuples(report.select("ico", "change")) == [("00000007", "changed")]
+    assert len(scanned & set(after["companies"].folders)) == 1
+
+
 def test_changes_close_correct_and_move_entries_and_can_be_merged_twice(spark, awkward, tmp_path):
     store, dictionary = TableStore(spark, str(tmp_path)), load_dictionary(spark, awkward)
     base = [(1, "Closed"), (2, "Renumbered"), (3, "Typo"), (4, "Misfiled"), (5, "Same")]

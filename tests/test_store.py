@@ -109,6 +109,16 @@ def test_one_key_is_read_from_and_written_to_one_bucket(spark, store):
     assert store.current().read("table").count() == 99
 
 
+def test_an_append_of_many_keys_writes_only_its_own_rows(spark, store):
+    log = BucketedTable("log", ["key"])
+    history, added = (frame(spark, ROWS, [(key, n) for key in range(1000)]) for n in (1, 2))
+    before = store.update(lambda version: log.replace(version, history)).read("log")
+    after = store.update(lambda version: log.append(version, added)).read("log")
+    assert set(before.inputFiles()) < set(after.inputFiles())
+    assert_same_rows(spark.read.parquet(*set(after.inputFiles()) - set(before.inputFiles())), added)
+    assert tuples(log.read(store.current(), frame(spark, "key int", [(7,)]))) == [(7, 1), (7, 2)]
+
+
 def test_a_plain_read_finds_only_the_latest_export(spark, tmp_path, sample, awkward):
     segment_contact_export(spark, sample, str(tmp_path))
     exported = segment_contact_export(spark, awkward, str(tmp_path))

@@ -1,6 +1,6 @@
 """Clients, the users who look for companies: their segments, prospects and own register entry."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmroll.functions.lists import or_empty, slug_labels
@@ -8,13 +8,15 @@ from firmroll.functions.text import fold_text, trim_white_space
 from firmroll.operators import tagging
 from firmroll.operators.dictionary import DEFAULT_COUNTRY, Dictionary
 from firmroll.operators.edit_distance import close_texts
-from firmroll.operators.itemsets import empty_subsets, grow_subsets
+from firmroll.operators.itemsets import empty_subsets, grow_subsets, n_extensions
 from firmroll.operators.keyed import first_per_key, require_fields, top_per_key, union_all
-from firmroll.operators.skew import lookup, spread
+from firmroll.operators.skew import before_fan_out, lookup, spread
 from firmroll.sources.scratch import materialize
 
 # A combination of labels that at most this many requests seek is paired with all its holders.
 FEW_REQUESTS = 2
+# Where that is cheaper than combinations, a town's companies meet its requests in such blocks.
+BLOCK_COMPANIES = 1000
 
 _REQUEST = ["town", "sought"]
 
@@ -58,7 +60,7 @@ def best_prospects(clients: DataFrame, companies: DataFrame, count: int) -> Data
     located = companies.select("ico", "keywords", fold_text("municipality").alias("town"))
     located = require_fields(located, "town").where(F.size("keywords") > 0)
     eligible = top_per_key(located, ["town", "keywords"], ["ico"], count, "_rank").drop("_rank")
-    requests = asked.select(*_REQUEST).distinct()
+    requests = materialize(asked.select(*_REQUEST).distinct())
     met = prospect_candidates(requests, spread(materialize(eligible)), count)
     scored = met.select(
         *_REQUEST,
@@ -67,7 +69,9 @@ def best_prospects(clients: DataFrame, companies: DataFrame, count: int) -> Data
         _best_position("sought").alias("best_position"),
     )
     order = [F.desc("n_shared"), "best_position", "ico"]
-    best = top_per_key(scored.distinct(), _REQUEST, order, count, "match_rank")
+    # Repeated candidates share a dense rank, so each task keeps only its best before any shuffle.
+    rank = F.dense_rank().over(Window.partitionBy(*_REQUEST).orderBy(*order))
+    best = scored.withColumn("match_rank", rank).where(F.col("match_rank") <= count).distinct()
     matches = lookup(asked, best, _REQUEST)
     return matches.select("profile_id", "ico", "match_rank", "n_shared", "best_position")
 
@@ -84,10 +88,20 @@ def prospect_candidates(requests: DataFrame, companies: DataFrame, count: int) -
     Combinations that a town both seeks and holds grow by one label at a time. One with few holders
     or few requests pairs them all and grows no further; any other gives its requests its leaders.
     Each row of a join therefore meets a bounded number of rows of the other side.
+
+    Many shared labels have exponentially many combinations. So a town stops as soon as they would
+    have cost more rows than its requests and companies have pairs, and compares those instead. It
+    then has at most about twice the candidates of whichever way is the cheaper.
     """
     combination, found = ["town", "subset"], []
     wanted, held = empty_subsets(requests, "sought"), empty_subsets(companies, "keywords")
+    sides = {"n_requests": requests, "n_companies": companies}
+    towns = union_all(rows.select("town", F.lit(1).alias(name)) for name, rows in sides.items())
+    is_affordable = F.expr("cost < n_requests * n_companies")
     while True:
+        towns = materialize(_with_cost_of_growing(towns, wanted, held, count))
+        growing = towns.where(is_affordable)
+        wanted, held = (lookup(side, growing, ["town"], "left_semi") for side in (wanted, held))
         wanted = materialize(grow_subsets(wanted))
         demand = wanted.groupBy(*combination).agg((F.count("*") > FEW_REQUESTS).alias("popular"))
         held = materialize(lookup(grow_subsets(held), demand, combination))
@@ -98,11 +112,34 @@ def prospect_candidates(requests: DataFrame, companies: DataFrame, count: int) -
         found.append(lookup(wanted, chosen.select(*combination, "ico", "keywords"), combination))
         crowded = materialize(ranked.where(f"_rank > {count}").select(*combination))
         if crowded.isEmpty():
+            found.append(_compared_in_blocks(requests, companies, towns.where(~is_affordable)))
             return union_all(found).select(*_REQUEST, "ico", "keywords")
         wanted = lookup(wanted, crowded, combination, "left_semi")
         held = lookup(held.drop("popular"), crowded, combination, "left_semi")
 
 
+def _with_cost_of_growing(
+    towns: DataFrame, wanted: DataFrame, held: DataFrame, count: int
+) -> DataFrame:
+    """Add to each town's ``cost`` the rows and the leaders that one more step would give it."""
+    asking = wanted.select("town", (count * n_extensions()).alias("cost"))
+    holding = held.select("town", n_extensions().alias("cost"))
+    totals = (F.sum(name).alias(name) for name in ("n_requests", "n_companies", "cost"))
+    return union_all([towns, asking, holding]).groupBy("town").agg(*totals)
+
+
+def _compared_in_blocks(requests: DataFrame, companies: DataFrame, towns: DataFrame) -> DataFrame:
+    """In these towns, each request with every company that has one of its labels."""
+    blocks = towns.select("town", F.ceil(F.col("n_companies") / BLOCK_COMPANIES).alias("n_blocks"))
+    requests, companies = (lookup(side, blocks, ["town"]) for side in (requests, companies))
+    sides = (
+        requests.selectExpr(*_REQUEST, "explode(sequence(0, n_blocks - 1)) AS block"),
+        companies.selectExpr("town", "ico", "keywords", "pmod(xxhash64(ico), n_blocks) AS block"),
+    )
+    requests, companies = (before_fan_out(side, "town", "block") for side in sides)
+    return requests.join(companies, ["town", "block"]).where(F.arrays_overlap("sought", "keywords"))
+
+
 def link_to_register(clients: DataFrame, companies: DataFrame) -> DataFrame:
     """Each client's nearest company by folded name, within two typing errors.
 

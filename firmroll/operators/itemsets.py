@@ -1,6 +1,6 @@
 """Small subsets of the items in a row, and those that many rows have in common."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmroll.operators.keyed import union_all
@@ -23,6 +23,11 @@ def grow_subsets(subsets: DataFrame) -> DataFrame:
     return extended.withColumns(grown).drop("_at", "_item")
 
 
+def n_extensions() -> Column:
+    """How many rows ``grow_subsets`` would make of a row."""
+    return F.size("_later").cast("long")
+
+
 def subsets_by_size(rows: DataFrame, items: str, max_size: int) -> list[DataFrame]:
     """For each size from 1, one row per sorted ``subset`` of a short list of distinct items."""
     level, levels = empty_subsets(rows, items), []

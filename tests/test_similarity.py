@@ -104,10 +104,16 @@ def test_a_search_reports_only_true_pairs_and_nearly_all(spark, search, all_pair
     assert_true_and_nearly_complete(tuples(search(spark, folder)), expected)
 
 
-def test_prospects_in_one_crowded_town_equal_ranking_all_its_companies(spark):
+@pytest.mark.parametrize("common", [0, 20])
+def test_prospects_in_one_crowded_town_equal_ranking_all_its_companies(spark, monkeypatch, common):
+    def labels(own: str, count: int) -> list[str]:
+        chosen = [*random.sample(own, count), *(f"common{n}" for n in range(common))]
+        return random.sample(chosen, len(chosen))
+
+    monkeypatch.setattr("firmroll.operators.clients.BLOCK_COMPANIES", 50)
     random = Random(1)
-    companies = [(f"{n:04}", "Nitra", random.sample("abcdefg", n % 6)) for n in range(600)]
-    clients = [(n, "NITRA", random.sample("abcdefgh", n % 8)) for n in range(80)]
+    companies = [(f"{n:04}", "Nitra", labels("abcdefg", n % 6)) for n in range(600)]
+    clients = [(n, "NITRA", labels("abcdefgh", n % 8)) for n in range(80)]
     expected = []
     for client, _, sought in clients:
         fits = sorted(
@@ -155,6 +161,19 @@ def test_prospect_candidates_grow_with_the_rows_of_a_town(spark):
     assert n_candidates(4000) <= 5 * n_candidates(1000)
 
 
+@pytest.mark.parametrize(("n_requests", "n_companies"), [(3, 12), (100, 400)])
+def test_many_shared_labels_cost_no_more_than_comparing_all(spark, n_requests, n_companies):
+    shared = list(ascii_lowercase[:20])
+    requests = [("nitra", [*shared, f"z{n}"]) for n in range(n_requests)]
+    companies = [(str(n), shared, "nitra") for n in range(n_companies)]
+    candidates = prospect_candidates(
+        frame(spark, "town string, sought array<string>", requests),
+        frame(spark, "ico string, keywords array<string>, town string", companies),
+        count=10,
+    )
+    assert candidates.count() <= 2 * n_requests * n_companies
+
+
 def test_lookalike_candidates_grow_with_the_rows_despite_a_legal_form(spark):
     def n_candidates(count: int) -> int:
         names = random_names(Random(count), count, 14, " s r o")

@@ -93,24 +93,39 @@ def concat_activities(entries: DataFrame, scope: Sequence[str] = ()) -> DataFram
     """Each organization's descriptions as one sorted ``business_activity``, and ``n_entries``.
 
     Repeats and empty descriptions stay, nulls are skipped. The order is by code point unless the
-    session names a collation. Repeats travel as counts. An oversized organization is sorted and
-    joined in ranges by many tasks, so the task that builds its row only lines up those pieces.
+    session names a collation. The keys alone are counted first; unless that shows an oversized
+    organization, one shuffle does all the rest.
     """
     spark, owner = entries.sparkSession, _owner(scope)
     collation = activity_collation(spark)
     order = [F.collate("description", collation), "description"] if collation else ["description"]
-    counted = entries.groupBy(*owner, "description").agg(F.count("*").alias("n_entries"))
-    counted = counted.withColumn("text", F.lit(None).cast("string"))
-    is_large = (F.sum("n_entries") > max_group_rows(spark)).alias("is_large")
-    # All uses of the counts read one shuffle, so the entries are scanned once. Semi and anti joins
-    # would not do: the optimizer moves them below the aggregate.
-    marked = counted.join(counted.groupBy(*owner).agg(is_large).where("is_large"), owner, "left")
+    runs = entries.selectExpr(*owner, "description", "1L AS n_entries", "string(NULL) AS text")
+    if not _oversized(runs, owner).isEmpty():
+        runs = _with_ranges_joined(runs, owner, order)
+    joined = _join_runs(runs, owner, order)
+    return joined.selectExpr(*owner, "text AS business_activity", "n_entries")
+
+
+def _oversized(runs: DataFrame, owner: Sequence[str]) -> DataFrame:
+    is_large = F.sum("n_entries") > max_group_rows(runs.sparkSession)
+    return runs.groupBy(*owner).agg(is_large.alias("is_large")).where("is_large")
+
+
+def _with_ranges_joined(
+    runs: DataFrame, owner: Sequence[str], order: Sequence[Column | str]
+) -> DataFrame:
+    """Turn repeats into counts, and let many tasks sort and join each oversized organization.
+
+    The task that builds its row then only lines up those pieces.
+    """
+    counted = runs.groupBy(*owner, "description", "text").agg(F.sum("n_entries").alias("n_entries"))
+    # All uses of the counts read one shuffle, so the descriptions are scanned once. Semi and anti
+    # joins would not do: the optimizer moves them below the aggregate.
+    marked = counted.join(_oversized(counted, owner), list(owner), "left")
     ranged = marked.where("is_large").repartitionByRange(*owner, *order)
     ranged = ranged.withColumn("_range", F.spark_partition_id())
     pieces = _join_runs(ranged, [*owner, "_range"], order).drop("_range")
-    runs = marked.where("is_large IS NULL").drop("is_large").unionByName(pieces)
-    joined = _join_runs(runs, owner, order)
-    return joined.selectExpr(*owner, "text AS business_activity", "n_entries")
+    return marked.where("is_large IS NULL").drop("is_large").unionByName(pieces)
 
 
 def _join_runs(runs: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

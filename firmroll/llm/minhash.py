@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from firmroll.errors import ConfigurationError
 from firmroll.llm.batches import sum_arrays, text_udf
-from firmroll.llm.rows import attach, row_key
+from firmroll.llm.rows import attach, probably_among, row_key
 from firmroll.llm.shingles import OnePermutation, ShingleSets, band_hashes
 from firmroll.llm.words import Words, group_sums, offsets_of
 from firmroll.operators.components import connected_components, extend_components, with_component
@@ -90,12 +90,12 @@ def _link_nodes(
     """Each ``node`` that has a link, and a name for its ``component``."""
     banded = nodes.select("node", F.explode("buckets").alias("bucket"))
     shared = materialize(banded.groupBy("bucket").count().where("count > 1"))
-    members = materialize(lookup(banded, shared, ["bucket"]))
+    members = materialize(lookup(probably_among(banded, shared, "bucket"), shared, ["bucket"]))
     # The original of many variants lies in the fullest bucket of nearly every band.
     central = members.groupBy("node").agg(F.sum("count").alias("centrality"))
     central = materialize(central.join(nodes.select("node", "key"), "node"))
-    texts = lookup(keyed, central, ["key"]).select("node", "text").dropDuplicates(["node"])
-    texts = materialize(texts)
+    texts = lookup(probably_among(keyed, central, "key"), central, ["key"])
+    texts = materialize(texts.select("node", "text").dropDuplicates(["node"]))
     confirmed = partial(_confirmed, texts, shingle_words, min_percent)
     components = materialize(connected_components(confirmed(_stars(members, central))))
 

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 WORD = r"[^\x20\x09-\x0D]+"
 # The scripts that are written without spaces: Thai and Lao, Myanmar, Khmer, kana and Han.
 UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\U00020000-\U0003ffff"
+# The size of a Bloom filter, in words of 64 bits.
+FILTER_WORDS = 1 << 17
 
 
 def word_count(text: Column) -> Column:
@@ -39,6 +41,20 @@ def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
     return rows.withColumns(added).drop(name)
 
 
+def probably_among(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """All rows whose ``key`` is among ``keys``, and few others, without a shuffle of the rows.
+
+    What is broadcast is a Bloom filter of at most ``FILTER_WORDS`` rows, however many keys there
+    are. Millions of keys fill it, and it then lets more rows through, but never loses one.
+    """
+    digest, word, bits = f"xxhash64({key})", working_name(), working_name()
+    own_bits = F.expr(" | ".join(f"shiftleft(1L, int({digest} >> {n}))" for n in (40, 46, 52)))
+    place = F.expr(f"pmod({digest}, {FILTER_WORDS})")
+    bloom = keys.groupBy(place.alias(word)).agg(F.bit_or(own_bits).alias(bits))
+    is_set = (F.col(word) == place) & (F.col(bits).bitwiseAND(own_bits) == own_bits)
+    return rows.join(F.broadcast(bloom), is_set, "left_semi")
+
+
 def attach(docs: DataFrame, results: DataFrame, key: Column | None = None) -> DataFrame:
     """Add the other columns of ``results``, which has at most one row for each ``key``.
 

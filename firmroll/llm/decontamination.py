@@ -6,7 +6,7 @@ form a passage, and the passage is a leak if its slots are consistent: what the
 document repeats, and what the item tells apart stays apart.
 
 Equal windows of several items are one class with a count of its members. So wording that many items
-share, such as an instruction, is no evidence against a document, and nothing is joined item by item.
+share, such as an instruction, is no evidence of a leak, and nothing is joined item by item.
 
 Everything here is built from DataFrame functions.
 """
@@ -24,6 +24,7 @@ from firmroll.llm.templates import (
     templates,
     window_content,
     window_hash,
+    window_probe,
 )
 from firmroll.operators.skew import lookup
 from firmroll.sources.scratch import materialize
@@ -67,6 +68,7 @@ def index_benchmark(
         .select(
             *("form", "repeats", "item_id", "lowered", "plain", "start", "length"),
             F.when(fits, window_hash()).alias("evidence"),
+            F.when(fits, window_probe()).alias("probe"),
             F.when(fits, window_content()).alias("item"),
         )
     )
@@ -89,8 +91,8 @@ def find_leaks(docs: DataFrame, index: BenchmarkIndex, **settings: float) -> Dat
 
     That is the document's tokens from ``start`` up to ``end``, which stand for ``n_tokens`` of the
     item and may be ``reparameterised``. Of equally long passages an unchanged one wins, and then
-    the first. ``n_items`` items fit as well as ``item_id``; the index's ``members`` lists them under
-    the leak's ``evidence``. ``flag_leaks`` has the settings and the rules.
+    the first. ``n_items`` items fit as well as ``item_id``; the index's ``members`` lists them
+    under the leak's ``evidence``. ``flag_leaks`` has the settings and the rules.
     """
     return _leaks(docs, index, **settings).select(F.col("key.id").alias("doc_id"), *LEAK)
 
@@ -103,14 +105,15 @@ def flag_leaks(docs: DataFrame, index: BenchmarkIndex, **settings: float) -> Dat
     are one-to-one; a tie is a leak. Use ``leak.n_tokens`` to forgive very short items.
 
     Null and empty texts are clean, and so is everything under an empty benchmark. Long texts are
-    searched whole. Ids may be null, and repeated rows get equal results. An empty table stays empty;
-    other columns pass, unless named like a result.
+    searched whole. Ids may be null, and repeated rows get equal results. An empty table stays
+    empty; other columns pass, unless named like a result.
 
     Up to ``max_broadcast_windows`` (5 million) hashes are broadcast, so that only matching windows
     leave the scan. A larger benchmark gives the same result from a shuffle of all windows.
     """
     longest = F.min_by(F.struct(*LEAK), F.struct(_rank(), _nulls_last("item_id"))).alias("leak")
-    totals = _leaks(docs, index, **settings).groupBy("key").agg(F.count("*").alias("n_leaks"), longest)
+    leaks = _leaks(docs, index, **settings)
+    totals = leaks.groupBy("key").agg(F.count("*").alias("n_leaks"), longest)
     flagged = attach(docs, materialize(totals)).withColumn("n_leaks", F.nvl("n_leaks", F.lit(0)))
     return flagged.withColumn("contaminated", F.col("n_leaks") > 0)
 
@@ -139,7 +142,7 @@ def _item_templates(benchmark: DataFrame) -> DataFrame:
 
 
 def _telling(places: DataFrame, window: int) -> DataFrame:
-    """From every place in the items' templates to the windows with enough of an item's own words."""
+    """From every place in the templates to the windows with enough of an item's own words."""
     counts = places.groupBy("evidence", "lowered").agg(F.count_distinct("form").alias("n_forms"))
     item = Window.partitionBy("form", "repeats")
     in_order = item.orderBy("start")
@@ -198,9 +201,10 @@ def _hits(docs: DataFrame, wanted: DataFrame, max_broadcast_windows: int) -> Dat
         templates(docs.select(row_key().alias("key"), "text"))
         .withColumn("length", F.explode(F.when(F.col("plain"), plain).otherwise(slotted)))
         .withColumn("start", F.explode(F.when(last > 0, F.sequence(F.lit(1), last))))
-        .withColumn("evidence", window_hash())
     )
     if n_windows <= max_broadcast_windows:
-        windows = windows.join(F.broadcast(wanted.select("evidence")), "evidence", "left_semi")
-    found = windows.select("evidence", "key", window_content().alias("doc"))
-    return found.join(wanted, "evidence").where("doc.template = item.template")
+        probes = F.broadcast(wanted.select("probe"))
+        windows = windows.withColumn("probe", window_probe()).join(probes, "probe", "left_semi")
+    found = windows.select(window_hash().alias("evidence"), "key", window_content().alias("doc"))
+    # From a plain equality Spark would infer a null test, and cut out every window just for that.
+    return found.join(wanted, "evidence").where("(doc.template = item.template) IS TRUE")

@@ -20,6 +20,7 @@ LETTER = rf"[a-zA-Z[\p{{L}}\p{{M}}&&[^{UNSPACED}]]]"
 STOPS = ".,;:!?\n"
 TOKEN = rf"(?:{LETTER}++|[0-9]+(?:[.,/:][0-9]+)*+|[\p{{N}}\p{{Sc}}%°{UNSPACED}])[{STOPS}]?"
 CAPITALISED = r"^\p{Lu}.*\p{Ll}"
+PROBED_ENTRIES = 6
 
 # English words for numbers.
 NUMBER_WORDS = """
@@ -59,13 +60,13 @@ def templates(texts: DataFrame) -> DataFrame:
             .otherwise(token)
         )
 
-    def begins_entry(at: Column) -> Column:
-        own, previous = F.get(kinds, at), F.get(kinds, at - 1)
-        alike = F.when(own == NAME, previous == NAME).when(
-            own != PRONOUN, previous.isin(NUMBER, UNIT)
-        )
+    def entry_start(own: Column, at: Column) -> Column:
+        """A token's place, or -1 if it continues the slot before it."""
+        previous = F.get(kinds, at - 1)
+        both_amounts = own.isin(NUMBER, UNIT) & previous.isin(NUMBER, UNIT)
+        alike = both_amounts | (own == NAME) & (previous == NAME)
         stopped = F.lit(STOPS).contains(F.right(F.get(written, at - 1), F.lit(1)))
-        return F.when(is_placeholder(own) & alike & ~stopped, False).otherwise(True)
+        return F.when(~is_placeholder(own), at).when(alike & ~stopped, -1).otherwise(at)
 
     def entry(first: Column, number: Column) -> Column:
         length = bounds[number + 1] - first
@@ -77,15 +78,15 @@ def templates(texts: DataFrame) -> DataFrame:
         return F.struct(*(value.alias(name) for name, value in named.items()))
 
     places = F.sequence(F.lit(0), F.size(tokens))
+    starts = F.array_remove(F.transform(kinds, entry_start), -1)
     slotted = F.transform(F.slice(bounds, 1, F.size(bounds) - 1), entry)
     forms = F.array(form(True, tokens, places), form(False, slotted, bounds))
     return (
         texts.withColumn("written", F.regexp_extract_all(F.nvl("text", F.lit("")), F.lit(TOKEN), 0))
         .withColumn("tokens", F.transform(written, lambda own: F.lower(F.rtrim(own, F.lit(STOPS)))))
         .withColumn("kinds", F.zip_with(written, tokens, kind))
-        .withColumn("bounds", F.filter(places, begins_entry))
+        .withColumn("bounds", F.concat(starts, F.array(F.size(tokens))))
         .select(*texts.drop("text").columns, tokens, kinds, F.inline(forms))
-        .withColumn("hashes", F.transform("template", lambda own: F.xxhash64(own)))
     )
 
 
@@ -96,7 +97,13 @@ def is_placeholder(entry: Column) -> Column:
 
 def window_hash() -> Column:
     """A hash of the ``length`` entries of a template from ``start`` on, counted from 1."""
-    return F.xxhash64("plain", F.slice("hashes", "start", "length"))
+    return F.xxhash64("plain", F.slice("template", "start", "length"))
+
+
+def window_probe() -> Column:
+    """A cheaper hash of a few of those entries, which already rules out nearly all windows."""
+    steps = (f"int({n} * (length - 1) div {PROBED_ENTRIES - 1})" for n in range(PROBED_ENTRIES))
+    return F.xxhash64("plain", *(F.expr(f"template[start - 1 + {step}]") for step in steps))
 
 
 def window_content() -> Column:

@@ -22,7 +22,7 @@ SHOPPING = "{} buys {} apples at the market and pays {} for all of them. What do
 QUESTION = FORM.format("Tom", 3, "miles", "Ann", 2, "miles", "Tom", "Ann")
 SHORT = "Which river runs through the old capital?"
 CHINESE = "小明有五个苹果，他给了小红两个，请问小明还剩下几个苹果？"
-INSTRUCTION = "read the question below with care and then write down the answer that you think is best"
+INSTRUCTION = "read the question below with care and then put down the one that you think is best"
 ITEMS = [
     (1, QUESTION),
     (2, SHORT),
@@ -56,8 +56,8 @@ def entries_of(text: str, plain: bool) -> list[tuple[str, list[str]]]:
 
 def telling_starts(form: tuple, forms: set[tuple], length: int) -> list[int]:
     def holders(window: tuple) -> int:
-        fitting = (other for other in forms if min(len(other), 13) == length)
-        return sum(any(other[n : n + length] == window for n in range(len(other))) for other in fitting)
+        fitting = (own for own in forms if min(len(own), 13) == length)
+        return sum(any(own[n : n + length] == window for n in range(len(own))) for own in fitting)
 
     counts = [holders(form[n : n + length]) for n in range(len(form) - length + 1)]
     shared = [max(counts[max(n - length + 1, 0) : n + 1]) for n in range(len(form))]
@@ -116,7 +116,8 @@ def test_copies_and_consistent_variants_are_leaks(spark, max_broadcast_windows):
     }
     random = Random(1)
     texts = [f"{prose(random, 30)} {case} {prose(random, 30)}" for case in cases]
-    docs, index = documents(spark, enumerate(texts)), index_benchmark(frame(spark, BENCHMARK, ITEMS))
+    docs = documents(spark, enumerate(texts))
+    index = index_benchmark(frame(spark, BENCHMARK, ITEMS))
     leaks = dicts(find_leaks(docs, index, max_broadcast_windows=max_broadcast_windows))
     for n, expected in enumerate(cases.values()):
         assert [(r["item_id"], r["reparameterised"]) for r in leaks if r["doc_id"] == n] == expected

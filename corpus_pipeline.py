@@ -66,7 +66,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop and repeat documents until the sources have their weights; ``copy`` numbers repeats.
 
     A null source is a source of its own, and texts without words go. Repeated rows get equal
-    copies. If the input has a column ``copy``, the new one takes underscores until its name is free.
+    copies. If the input has a column ``copy``, the new one takes underscores until it differs.
     """
     weights, number = cycling_weights(docs, SOURCE_WEIGHTS), "copy"
     while number in map(str.lower, docs.columns):

@@ -136,7 +136,7 @@ class _LongWord:
         return self._boundaries()[-1][-1]
 
     def expected_uses(self) -> np.ndarray:
-        """Each piece's expected count. The chance of passing a position flows back over its arcs."""
+        """Each piece's expected count. The chance of passing a place flows back on its arcs."""
         uses, carried = np.zeros(len(self._log_probabilities)), np.eye(self._reach)[-1]
         for low, boundary in reversed(list(zip(self._chunks, self._boundaries()))):
             pieces, weights = self._arcs(low)
@@ -161,7 +161,7 @@ class _LongWord:
         return boundaries
 
     def _arcs(self, low: int) -> tuple[np.ndarray, np.ndarray]:
-        """The pieces, or -1, that end with each byte of a chunk, longest first, and their weights."""
+        """The pieces, or -1, that end at each byte of a chunk, longest first, and their weights."""
         first, high = max(low - self._reach + 1, 0), min(low + CHUNK_BYTES, len(self._data))
         starts, ends, found = self._vocabulary.find(self._data[first:high])
         pieces = np.full((high - first, self._reach), -1)

@@ -17,7 +17,8 @@ MISLEADING = [
     f'{NAV}<article class="post tag-social-media"><h1>[+6]</h1>{BODY}</article>'
     f'<section class="comments">{COMMENTS}</section>',
     f'<article class="social-media"><h1>[+6]</h1>{BODY}</article><div id="comments">{COMMENTS}',
-    f"{NAV}<main><article><h1>[+6]</h1>{BODY}</article><article><h2>[+4]</h2><p>[+50]</p></article>",
+    f"{NAV}<main><article><h1>[+6]</h1>{BODY}</article>"
+    "<article><h2>[+4]</h2><p>[+50]</p></article>",
     f"<main><article><h2>[+6]</h2>{BODY}</article><article><h2>[+6]</h2>{BODY}</article></main>",
     f"<main><article>{BODY}</article><article><p>[+40]</p><p>[+30]</p></article></main>{FOOTER}",
     f'{NAV}<div class="content-sidebar-wrap"><div><h2>[+6]</h2>{BODY}</div>'
@@ -43,21 +44,23 @@ _REPLY = '<li><article><footer><a href="/u">[-2]</a></footer><div><p>[-35]</p></
 # Common kinds of sites.
 COMMON = [
     # A blog.
-    f'<div id="page"><header class="site-header"><p>[-3]</p>{NAV}</header><div class="site-content">'
+    f'<div id="page"><header class="site-header"><p>[-3]</p>{NAV}</header>'
+    '<div class="site-content">'
     '<article><header class="entry-header"><h1>[+8]</h1></header><div class="entry-content">'
     f'{BODY}<h3>[+4]</h3><p>[+25]</p></div><footer class="entry-footer">[-6]</footer></article>'
     f'<div id="comments"><h2>[-5]</h2><ol>{_REPLY * 3}</ol></div></div>{FOOTER}</div>',
     # A newspaper.
-    f'<div role="dialog"><p>[-60]</p></div>{NAV}<main><div><h1>[+11]</h1><p>[+25]</p></div><section>'
-    f'{BODY}<div class="ad-slot">[-2]</div><p>[+30]</p><blockquote><p>[+15]</p></blockquote>'
+    f'<div role="dialog"><p>[-60]</p></div>{NAV}<main><div><h1>[+11]</h1><p>[+25]</p></div>'
+    f'<section>{BODY}<div class="ad-slot">[-2]</div><p>[+30]</p><blockquote><p>[+15]</p></blockquote>'
     f"</section><section><h3>[-3]</h3>{_CARD * 4}</section></main>{FOOTER}",
     # A manual.
     f'<div role="navigation"><ul>{LINKS * 4}</ul></div><div role="main"><section><h1>[+3]</h1>'
     "<p>[+40]</p><section><h2>[+2]</h2><p>[+30]</p><pre>[+12]</pre></section><section><h2>[+3]</h2>"
     f"<p>[+20]</p><table>{_ROW * 3}</table></section></section></div>{FOOTER}",
     # A page laid out by a table.
-    f"<table><tr><td colspan=2><b>[-4]</b></td></tr><tr><td><ul>{LINKS}</ul></td><td><b>[+6]</b><br>"
-    "[+80]<br><br>[+55]<br><br>[+70]</td></tr><tr><td colspan=2><small>[-12]</small></td></tr>",
+    f"<table><tr><td colspan=2><b>[-4]</b></td></tr><tr><td><ul>{LINKS}</ul></td>"
+    "<td><b>[+6]</b><br>[+80]<br><br>[+55]<br><br>[+70]</td></tr>"
+    "<tr><td colspan=2><small>[-12]</small></td></tr>",
     # Generated class names.
     f'<div class="x1"><div class="x2"><ul>{LINKS}</ul></div><div class="x3"><div class="x4">'
     f'<h1>[+9]</h1><div class="x5">{BODY}<p>[+6]</p></div></div><div class="x6">{_CARD * 5}</div>'
@@ -67,8 +70,8 @@ COMMON = [
     f'{"<li>[+4]</li>" * 6}</ul><h2>[+2]</h2><ol>{"<li>[+18]</li>" * 4}</ol></article>'
     f'<div class="newsletter"><h2>[-5]</h2><p>[-20]</p></div>{FOOTER}',
     # An encyclopedia.
-    f'<div id="content"><h1>[+2]</h1><div id="text"><p>[+60]</p><div id="toc"><ul>{LINKS}</ul></div>'
-    f'<h2>[+2]</h2>{BODY}</div></div><div id="panel"><h3>[-2]</h3><ul>{LINKS * 2}</ul></div>'
+    f'<div id="content"><h1>[+2]</h1><div id="text"><p>[+60]</p><div id="toc"><ul>{LINKS}</ul>'
+    f'</div><h2>[+2]</h2>{BODY}</div></div><div id="panel"><h3>[-2]</h3><ul>{LINKS * 2}</ul></div>'
     '<div id="bottom"><ul><li>[-12]</li><li>[-35]</li></ul></div>',
     # Paragraphs that each have a wrapper, and letters from readers.
     f"<div><ul>{LINKS}</ul></div><div><h1>[+7]</h1>{'<div><p>[+55]</p></div>' * 5}</div>"

@@ -66,7 +66,8 @@ def tree_by_trial(rows: list[tuple], depth: int, min_leaf: int) -> tuple[Split |
         for low, high in pairwise(sorted({row[feature] for row in rows})):
             sides = [[row for row in rows if (row[feature] > low) == above] for above in (0, 1)]
             if min(map(len, sides)) >= min_leaf:
-                trials.append((round(sum(map(entropy, sides)), 9), feature, (low + high) / 2, sides))
+                impurity = round(sum(map(entropy, sides)), 9)
+                trials.append((impurity, feature, (low + high) / 2, sides))
     majority = 2 * sum(row[-1] for row in rows) >= len(rows)
     n_wrong = sum(row[-1] != majority for row in rows)
     if trials and depth and n_wrong:
@@ -81,7 +82,8 @@ def precision_and_recall(tree: Split | bool) -> tuple[float, float]:
     verdicts = Counter()
     for page, main_text in filled(UNSEEN * 20):
         blocks, lines = text_blocks(page), main_text.split("\n")
-        verdicts.update((own.text in lines, is_main(blocks, n, tree)) for n, own in enumerate(blocks))
+        for index, block in enumerate(blocks):
+            verdicts[block.text in lines, is_main(blocks, index, tree)] += 1
     right = verdicts[True, True]
     return right / (right + verdicts[False, True]), right / (right + verdicts[True, False])
 

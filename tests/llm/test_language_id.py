@@ -2,6 +2,7 @@ from collections import Counter
 from itertools import combinations
 from math import exp, log
 from random import Random
+from statistics import fmean
 from zlib import crc32
 
 import pytest
@@ -46,7 +47,7 @@ def best_mixture(text: str, counts: dict[str, Counter]) -> dict[str, float]:
         for _ in range(50):
             mixed = [sum(shares[lang] * word[lang] for lang in chosen) for word in words]
             for lang in chosen:
-                shares[lang] *= sum(word[lang] / own for word, own in zip(words, mixed)) / len(words)
+                shares[lang] *= fmean(word[lang] / own for word, own in zip(words, mixed))
         return sum(map(log, mixed)) - 3 * log(1 + len(words)) * len(chosen), shares
 
     sets = (chosen for size in range(1, len(counts) + 1) for chosen in combinations(counts, size))

@@ -66,12 +66,13 @@ def test_each_stage_removes_its_own_kind_of_fault_and_nothing_else(spark, folder
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_takes_odd_rows_clashing_columns_and_no_rows(spark, folder, name, stage):
-    results = ["score", "fingerprint", "n_removed", "contaminated", "copies"]
+    results = ["score", "fingerprint", "n_removed", "contaminated", "copies", "copy"]
     docs = with_clashes(documents(spark, odd_rows()), *results)
     rows = intact(stage(spark, docs, folder))
     assert 6 in {row["doc_id"] for row in rows}
     assert all(row[column] == "mine" for row in rows for column in results)
-    assert stage(spark, documents(spark, []), folder).isEmpty()
+    nothing = documents(spark, []).drop("lang", "n_chars")
+    assert stage(spark, nothing.drop(*["source"] * (name != "source_mixing")), folder).isEmpty()
 
 
 def test_tasks_that_fail_once_change_nothing_and_a_run_leaves_only_its_result(spark, folder):

@@ -42,7 +42,8 @@ def posteriors_of(ballots: list[list[int]]) -> list[float]:
         bad, ratios = [1 - share for share in good], []
         for rule in range(len(ballots[0])):
             on_good, on_bad = accuracy(rule, GOOD, good), accuracy(rule, BAD, bad)
-            ratios.append({GOOD: max(on_good / (1 - on_bad), 1), BAD: min((1 - on_good) / on_bad, 1)})
+            praise, blame = on_good / (1 - on_bad), (1 - on_good) / on_bad
+            ratios.append({GOOD: max(praise, 1), BAD: min(blame, 1)})
         prior = (sum(good) + 1) / (sum(bad) + 1)
         odds = [prior * prod(own.get(v, 1) for own, v in zip(ratios, votes)) for votes in ballots]
         good = [own / (1 + own) for own in odds]

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmroll.errors import ConfigurationError
+from firmroll.llm.anchors import with_anchor
 from firmroll.llm.rows import attach, row_key
 from firmroll.llm.templates import (
     is_placeholder,
@@ -24,7 +25,6 @@ from firmroll.llm.templates import (
     templates,
     window_content,
     window_hash,
-    window_probe,
 )
 from firmroll.operators.skew import lookup
 from firmroll.sources.scratch import materialize
@@ -55,8 +55,8 @@ def index_benchmark(
 
     Ids may be null, and then come last. An item that is null or has no token matches nothing.
     """
-    if window < 1:
-        raise ConfigurationError("the window's length must be positive")
+    if min(window, min_plain_words) < 1:
+        raise ConfigurationError("a window needs at least one token and one plain word")
     items = materialize(_item_templates(benchmark))
     # Items with one template need separate checks only if they repeat their values differently.
     first_item = F.min_by(F.struct("*"), F.struct(_nulls_last("item_id"), "tokens")).alias("first")
@@ -68,7 +68,6 @@ def index_benchmark(
         .select(
             *("form", "repeats", "item_id", "lowered", "plain", "start", "length"),
             F.when(fits, window_hash()).alias("evidence"),
-            F.when(fits, window_probe()).alias("probe"),
             F.when(fits, window_content()).alias("item"),
         )
     )
@@ -108,8 +107,9 @@ def flag_leaks(docs: DataFrame, index: BenchmarkIndex, **settings: float) -> Dat
     searched whole. Ids may be null, and repeated rows get equal results. An empty table stays
     empty; other columns pass, unless named like a result.
 
-    Up to ``max_broadcast_windows`` (5 million) hashes are broadcast, so that only matching windows
-    leave the scan. A larger benchmark gives the same result from a shuffle of all windows.
+    The hashes of up to ``max_broadcast_windows`` (5 million) windows and of their anchors are
+    broadcast, so that few texts become templates and only matching windows leave the scan. A larger
+    benchmark gives the same result from a shuffle of all windows.
     """
     longest = F.min_by(F.struct(*LEAK), F.struct(_rank(), _nulls_last("item_id"))).alias("leak")
     leaks = _leaks(docs, index, **settings)
@@ -197,14 +197,18 @@ def _hits(docs: DataFrame, wanted: DataFrame, max_broadcast_windows: int) -> Dat
     ).first()
     plain, slotted = (F.array(*map(F.lit, sorted(own))).cast("array<int>") for own in lengths)
     last = F.size("template") - F.col("length") + 1
+    texts = docs.select(row_key().alias("key"), "text")
+    is_small = n_windows <= max_broadcast_windows
+    if is_small:
+        texts = with_anchor(texts, wanted.select("plain", "item.template"))
     windows = (
-        templates(docs.select(row_key().alias("key"), "text"))
+        templates(texts)
         .withColumn("length", F.explode(F.when(F.col("plain"), plain).otherwise(slotted)))
         .withColumn("start", F.explode(F.when(last > 0, F.sequence(F.lit(1), last))))
+        .withColumn("evidence", window_hash())
     )
-    if n_windows <= max_broadcast_windows:
-        probes = F.broadcast(wanted.select("probe"))
-        windows = windows.withColumn("probe", window_probe()).join(probes, "probe", "left_semi")
-    found = windows.select(window_hash().alias("evidence"), "key", window_content().alias("doc"))
+    if is_small:
+        windows = windows.join(F.broadcast(wanted.select("evidence")), "evidence", "left_semi")
+    found = windows.select("evidence", "key", window_content().alias("doc"))
     # From a plain equality Spark would infer a null test, and cut out every window just for that.
     return found.join(wanted, "evidence").where("(doc.template = item.template) IS TRUE")

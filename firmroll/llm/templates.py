@@ -18,9 +18,8 @@ NUMBER, NAME, UNIT, AMOUNT, PRONOUN = "<number>", "<name>", "<unit>", "<amount>"
 LETTER = rf"[a-zA-Z[\p{{L}}\p{{M}}&&[^{UNSPACED}]]]"
 # A slot does not reach over one of these marks.
 STOPS = ".,;:!?\n"
-TOKEN = rf"(?:{LETTER}++|[0-9]+(?:[.,/:][0-9]+)*+|[\p{{N}}\p{{Sc}}%°{UNSPACED}])[{STOPS}]?"
-CAPITALISED = r"^\p{Lu}.*\p{Ll}"
-PROBED_ENTRIES = 6
+TOKEN = rf"({LETTER}++|[0-9]+(?:[.,/:][0-9]+)*+|[\p{{N}}\p{{Sc}}%°{UNSPACED}])[ {STOPS}]?"
+CAPITALISED = rf"\p{{Lu}}(?<!{LETTER}.)(?={LETTER}*?\p{{Ll}}){LETTER}*+"
 
 # English words for numbers.
 NUMBER_WORDS = """
@@ -51,12 +50,10 @@ def templates(texts: DataFrame) -> DataFrame:
     written, tokens, kinds, bounds = map(F.col, ["written", "tokens", "kinds", "bounds"])
 
     def kind(spelling: Column, token: Column) -> Column:
-        is_numeral = (token >= "0") & (token < ":")
         listed = F.when(token.isin(UNITS), UNIT).when(token.isin(PRONOUNS), PRONOUN)
-        is_listed = token.isin(NUMBER_WORDS + UNITS + PRONOUNS)
         return (
-            F.when(is_numeral | is_listed, listed.otherwise(NUMBER))
-            .when(~spelling.startswith(token) & spelling.rlike(CAPITALISED), NAME)
+            F.when(_is_listed(token), listed.otherwise(NUMBER))
+            .when(spelling.rlike(CAPITALISED), NAME)
             .otherwise(token)
         )
 
@@ -82,14 +79,26 @@ def templates(texts: DataFrame) -> DataFrame:
     slotted = F.transform(F.slice(bounds, 1, F.size(bounds) - 1), entry)
     forms = F.array(form(True, tokens, places), form(False, slotted, bounds))
     return (
-        texts.withColumn("written", F.regexp_extract_all(F.nvl("text", F.lit("")), F.lit(TOKEN), 0))
-        .withColumn("tokens", F.transform(written, lambda own: F.lower(F.rtrim(own, F.lit(STOPS)))))
+        texts.withColumn("text", F.nvl("text", F.lit("")))
+        .withColumn("written", F.regexp_extract_all("text", F.lit(TOKEN), 0))
+        .withColumn("tokens", tokens_of(F.col("text")))
         .withColumn("kinds", F.zip_with(written, tokens, kind))
         .withColumn("bounds", F.concat(starts, F.array(F.size(tokens))))
         .select(*texts.drop("text").columns, tokens, kinds, F.inline(forms))
     )
 
 
+def tokens_of(text: Column) -> Column:
+    """The words, numbers and signs of a text in lower case, without its punctuation."""
+    return F.regexp_extract_all(F.lower(text), F.lit(TOKEN), 1)
+
+
+def fixed_words(text: Column) -> Column:
+    """The tokens that no placeholder replaces. This costs far less than the template does."""
+    without_names = F.regexp_replace(text, CAPITALISED, PRONOUNS[0])
+    return F.filter(tokens_of(without_names), lambda token: ~_is_listed(token))
+
+
 def is_placeholder(entry: Column) -> Column:
     """Whether an entry of a template stands for something that may change."""
     return entry.startswith("<")
@@ -100,12 +109,6 @@ def window_hash() -> Column:
     return F.xxhash64("plain", F.slice("template", "start", "length"))
 
 
-def window_probe() -> Column:
-    """A cheaper hash of a few of those entries, which already rules out nearly all windows."""
-    steps = (f"int({n} * (length - 1) div {PROBED_ENTRIES - 1})" for n in range(PROBED_ENTRIES))
-    return F.xxhash64("plain", *(F.expr(f"template[start - 1 + {step}]") for step in steps))
-
-
 def window_content() -> Column:
     """The same entries, with the tokens from ``first`` up to ``end`` that they stand for."""
     first, end = F.expr("bounds[start - 1]"), F.expr("bounds[start + length - 1]")
@@ -133,3 +136,8 @@ def slot_values(window: Column) -> Column:
         return F.array_remove(F.array(*map(of_kind, (NUMBER, UNIT, NAME))), "")
 
     return F.flatten(F.transform(window["template"], values))
+
+
+def _is_listed(token: Column) -> Column:
+    """Whether a token is a number, a unit or a pronoun."""
+    return (token < ":") & (token >= "0") | token.isin(NUMBER_WORDS + UNITS + PRONOUNS)

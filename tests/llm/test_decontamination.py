@@ -210,4 +210,6 @@ def test_the_job_finds_the_quoted_items_without_python(spark, written):
     assert {row["doc_id"]: row["contaminated"] for row in dicts(leaks)} == expected
     assert any(expected.values())
     assert_native(explained(leaks), *written)
-    assert written[-1].count("regexp_extract_all") == 1
+    for plan in written[-2:]:
+        splits = regex.findall(r"regexp_extract_all\([\w(]+", plan)
+        assert len(splits) == len(set(splits)) == 2, "no text is split twice in the same way"

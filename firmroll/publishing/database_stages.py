@@ -9,6 +9,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, fields, replace
 from datetime import UTC, datetime
+from functools import partial
 from uuid import UUID, uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from firmroll.publishing import statements
 from firmroll.publishing.target import STAGE_TABLE
 from firmroll.sources.jdbc import Database, Transaction
 from firmroll.sources.scratch import Scratch
-from firmroll.sources.splits import number_predicates
+from firmroll.sources.splits import text_predicates
 
 LIST_TABLE = "open_stages"
 KEYWORDS, COMPANIES = STAGE_TABLE, "company_stage"
@@ -144,7 +145,7 @@ class Stages:
         second time. Keys that arrived twice are therefore deleted and sent anew.
         """
         expected, missing = rows.count(), rows
-        predicates = number_predicates("ico", self._database.connections)
+        fetch = partial(self._database.fetch, self._spark)
         with Scratch(self._spark) as scratch:
             for _ in range(MAX_ATTEMPTS):
                 self._database.append(table, missing)
@@ -153,6 +154,7 @@ class Stages:
                         return expected
                     doubled = f"SELECT ico FROM {table} GROUP BY ico HAVING COUNT(*) > 1"
                     sql.execute(f"DELETE FROM {table} WHERE ico IN ({doubled})")
-                arrived = self._database.read(self._spark, table, predicates)
+                ranges = text_predicates(fetch, table, "ico", self._database.connections)
+                arrived = self._database.read(self._spark, table, ranges)
                 missing = scratch.materialize(rows.join(arrived, "ico", "left_anti"))
         raise WriteConflictError(f"{table} does not hold the rows that were written to it")

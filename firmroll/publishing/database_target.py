@@ -31,7 +31,7 @@ from firmroll.publishing.target import (
 )
 from firmroll.sources.jdbc import Database, Transaction
 from firmroll.sources.scratch import Scratch, materialize
-from firmroll.sources.splits import number_predicates
+from firmroll.sources.splits import text_predicates
 
 MAX_ATTEMPTS = 3
 
@@ -169,8 +169,11 @@ class DatabaseTarget(Target):
 
     def read(self, table: str) -> DataFrame:
         """A slot or the cache as it is stored when the rows are fetched, live or not."""
-        predicates = number_predicates("ico", self._database.connections)
-        rows = self._database.read(self._spark, self._database.table(table), predicates)
+        fetch, stored = partial(self._database.fetch, self._spark), self._database.table(table)
+        # A slot's index begins with the row type.
+        indexed = "1 = 1" if table == CACHE_TABLE else IS_COMPANY
+        ranges = text_predicates(fetch, stored, "ico", self._database.connections, indexed)
+        rows = self._database.read(self._spark, stored, ranges)
         rows = rows.select(*StructType.fromDDL(_LAYOUT[table]).names)
         return self._dialect.decode(rows) if table == CACHE_TABLE else rows
 

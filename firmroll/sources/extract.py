@@ -108,10 +108,7 @@ def scan_database(
     spark: SparkSession, database: Database, wanted: Mapping[str, str] | None = None
 ) -> Register:
     """The six tables with their declared schemas, as they are whenever a task fetches its range."""
-
-    def fetch(query: str) -> list[list]:
-        with database.transaction(spark) as sql:
-            return sql.fetch(query, limit=None)
+    fetch = partial(database.fetch, spark)
 
     def scan(name: str) -> DataFrame:
         table, condition = database.table(name), (wanted or {}).get(name, "1 = 1")

@@ -109,6 +109,11 @@ class Database:
         finally:
             connection.close()
 
+    def fetch(self, spark: SparkSession, query: str) -> list[list]:
+        """The few rows of a query, in a transaction of its own."""
+        with self.transaction(spark) as sql:
+            return sql.fetch(query, limit=None)
+
     def read(self, spark: SparkSession, table: str, predicates: list[str]) -> DataFrame:
         """Read a table with one task for each condition. Column names come in lower case."""
         rows = spark.read.jdbc(self.url, table, predicates=predicates, properties=self.options())

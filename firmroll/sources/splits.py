@@ -1,8 +1,8 @@
 """Conditions that divide a database table evenly among the tasks that read it.
 
-A table is cut at the quantiles of an integer key, so each task reads a plain range that the key's
-index can serve. Only where a quantile falls deep inside one key's rows does a hash of other columns
-divide these. The quantiles come from histograms that the database computes, in SQL that any has.
+A table is cut at the quantiles of a key, so each task reads a plain range that the key's index can
+serve. Only where a quantile falls deep inside one integer key's rows does a hash of other columns
+divide these. The database finds the quantiles itself, in standard SQL.
 
 Every possible row meets exactly one condition. Stale counts can make shares uneven, never wrong.
 """
@@ -19,6 +19,8 @@ Fetch = Callable[[str], Sequence[Sequence]]
 HISTOGRAM_BINS = 32
 # A cut may lie this much of a task's share before its quantile.
 TOLERANCE = 0.25
+# A cut in a text column is chosen among this many keys from its quantile on.
+CUT_CANDIDATES = 16
 # A prime, and its golden section, which scatters values that follow each other at any stride.
 _HASH_MODULUS, _HASH_MULTIPLIER = 10_007, 6_185
 
@@ -82,13 +84,34 @@ def range_predicates(
     return [_between(key, low, high) for low, high in pairwise([_Cut(None), *ordered, None])]
 
 
-def number_predicates(column: str, parts: int) -> list[str]:
-    """Conditions for a text column of company numbers, by their last three digits."""
-    digits = f"SUBSTR(COALESCE({column}, '') || '00000000', 6, 3)"
-    cuts = [f"'{part * 1000 // parts:03}'" for part in range(1, parts)]
-    lower = ["1 = 1", *(f"{digits} >= {cut}" for cut in cuts)]
-    upper = [*(f"{digits} < {cut}" for cut in cuts), "1 = 1"]
-    return [f"{low} AND {high}" for low, high in zip(lower, upper)]
+def text_predicates(
+    fetch: Fetch, table: str, column: str, parts: int, wanted: str = "1 = 1"
+) -> list[str]:
+    """The same for an indexed text ``column`` whose values rarely repeat, such as company numbers.
+
+    Each cut is a stored key, one share further along the index than the last. So the database's own
+    collation orders the cuts, and finding all of them walks the index once.
+    """
+    keys = f"{table} WHERE {wanted} AND {column} IS NOT NULL"
+    ((n_rows,),) = fetch(f"SELECT COUNT(*) FROM {keys}")
+    cuts, n_passed = [], 0
+    for part in range(1, parts):
+        later = f"{keys} AND {column} > {cuts[-1]}" if cuts else keys
+        n_skipped = max(part * n_rows // parts - n_passed, 0)
+        nearest = fetch(
+            f"SELECT {column} FROM {later} ORDER BY {column} "
+            f"OFFSET {n_skipped} ROWS FETCH FIRST {CUT_CANDIDATES} ROWS ONLY"
+        )
+        for n_read, (key,) in enumerate(nearest, n_skipped + 1):
+            # A cut becomes part of a statement, so it must need no escaping in any dialect.
+            if key.isascii() and key.isalnum():
+                cuts.append(f"'{key}'")
+                n_passed += n_read
+                break
+    if not cuts:
+        return ["1 = 1"]
+    inner = [f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts)]
+    return [f"({column} IS NULL OR {column} < {cuts[0]})", *inner, f"{column} >= {cuts[-1]}"]
 
 
 def _between(key: SplitKey, low: _Cut, high: _Cut | None) -> str:

@@ -17,12 +17,13 @@ from firmroll.sources import extract
 from firmroll.sources.extract import SPLIT_KEYS, extract_register, scan_database
 from firmroll.sources.jdbc import Database
 from firmroll.sources.scratch import materialize
-from firmroll.sources.splits import SplitKey, number_predicates, range_predicates
+from firmroll.sources.splits import SplitKey, range_predicates, text_predicates
 from firmroll.sources.store import TableStore
 from tests.stand_in import SNAPSHOT_ID, StandIn
 from tests.support import assert_same_rows, fill_database, named_register, sample_folder, tuples
 
 KEYS = st.one_of(st.none(), st.integers(-3, 3), st.integers(-(2**63), 2**63 - 1))
+TEXT_KEYS = st.lists(st.none() | st.text("01aAbB", max_size=3) | st.text("0a '\\ž", max_size=3))
 
 
 def shares(table: str, predicates: list[str]) -> list[int]:
@@ -53,9 +54,22 @@ def test_no_task_gets_twice_its_share_and_only_a_hot_key_is_hashed(parts, condit
             assert re.match(rf"{key.column} >= -?\d+ AND .*{key.column} <=? -?\d+", predicate)
 
 
-def test_company_numbers_are_divided_evenly():
-    sizes = shares(f"'{sample_folder('sf0.1')}/companies_a.parquet'", number_predicates("ico", 8))
-    assert max(sizes) <= 2 * sum(sizes) / 8
+@pytest.mark.parametrize("number", ["ico", "left(ico, 5) || '000'"])
+def test_company_numbers_are_divided_into_even_plain_ranges(number):
+    table = f"(SELECT {number} AS ico FROM '{sample_folder('sf0.1')}/companies_a.parquet')"
+    predicates = text_predicates(fetch, table, "ico", 8)
+    sizes = shares(table, predicates)
+    assert len(sizes) == 8 and max(sizes) <= 1.2 * sum(sizes) / 8
+    assert all(re.fullmatch(r"ico >= '\d+' AND ico < '\d+'", own) for own in predicates[1:-1])
+
+
+@settings(deadline=None, max_examples=60)
+@given(TEXT_KEYS, TEXT_KEYS, st.integers(1, 6), st.sampled_from(["C", "NOCASE"]))
+def test_every_text_key_is_read_once_in_any_collation(counted, later, parts, collation):
+    for name, keys in {"counted": counted, "later": counted + later}.items():
+        duckdb.register(name, pa.table({"k": pa.array(keys, pa.string())}))
+    collated = f"(SELECT k COLLATE {collation} AS k FROM {{}})".format
+    shares(collated("later"), text_predicates(fetch, collated("counted"), "k", parts))
 
 
 @pytest.mark.parametrize("hot", ["7", "NULL"])

@@ -12,6 +12,7 @@ from firmroll import schemas
 from firmroll.errors import SourceError
 from firmroll.register import Register
 from firmroll.session import max_batch_bytes
+from firmroll.sources.absent_columns import marking_absent, refuse_absent
 from firmroll.sources.files import Files
 from firmroll.sources.footers import audit_files, first_fault
 
@@ -64,14 +65,18 @@ def list_files(rows: DataFrame) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``NAME.parquet`` as a stream in which every new file is a delivery of rows."""
+    """Read ``NAME.parquet`` as a stream in which every new file is a delivery of rows.
+
+    The files that are there already are checked as by ``read_table``. A later one that lacks a
+    column which the query uses stops it, naming both, before its batch has any effect.
+    """
     if Files(spark, folder).exists(f"{folder}/{name}.parquet"):
-        # The files that are there already must have all columns.
         read_table(spark, folder, name)
-    reader = spark.readStream.schema(schemas.TABLES[name])
+    reader = spark.readStream.schema(marking_absent(StructType.fromDDL(schemas.TABLES[name])))
     # The stream reader takes a plain path for a folder; as a pattern it also accepts one file.
     pattern = f"{folder}/{{{name}.parquet}}"
-    return reader.option("maxBytesPerTrigger", max_batch_bytes(spark)).parquet(pattern)
+    rows = reader.option("maxBytesPerTrigger", max_batch_bytes(spark)).parquet(pattern)
+    return refuse_absent(rows, name)
 
 
 def scan_registry(spark: SparkSession, folder: str) -> Register:

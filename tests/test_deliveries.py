@@ -5,13 +5,16 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from firmroll.cli import main
 from firmroll.errors import SourceError
 from firmroll.sources import footers
 from firmroll.sources.deliveries import audit_delivery, audit_parts
-from firmroll.sources.tables import audit_table, read_table
-from tests.support import tuples, write_tables
+from firmroll.sources.store import TableStore
+from firmroll.sources.tables import audit_table, read_table, stream_table
+from firmroll.streaming.sink import write_batches
+from tests.support import assert_same_rows, tuples, write_tables
 
 ROWS = pa.table(
     {
@@ -107,3 +110,32 @@ def test_a_part_has_the_worst_state_of_its_files(spark, tmp_path, capsys):
     ]
     assert main(["audit", "--source", str(tmp_path)]) == 1
     assert "year=1: missing_column deleted_at terminated_on" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(
+    ("table", "column"),
+    [
+        ("name_entries", "effective_to"),
+        *[("company_feed", name) for name in ("seq", "ico", "latitude", "keywords", "sent_at")],
+    ],
+)
+def test_a_later_file_without_a_column_stops_a_stream_until_it_is_sent_again(
+    spark, sample, tmp_path, table, column
+):
+    whole, folder = pq.read_table(f"{sample}/{table}.parquet"), tmp_path / f"{table}.parquet"
+    folder.mkdir()
+    pq.write_table(whole[:50], folder / "early.parquet")
+    rows, store = stream_table(spark, str(tmp_path), table), TableStore(spark, f"{tmp_path}/out")
+
+    def copy() -> None:
+        query = write_batches(rows, store, "copy", lambda version, new: version.replace(table, new))
+        query.awaitTermination()
+
+    pq.write_table(whole[50:].drop(column), folder / "late.parquet")
+    with pytest.raises(StreamingQueryException, match=rf"lacks the column {column} in \S+/late"):
+        copy()
+    assert not store.current().tables
+
+    pq.write_table(whole[50:], folder / "late.parquet")
+    copy()
+    assert_same_rows(store.current().read(table), read_table(spark, sample, table))

@@ -7,6 +7,7 @@ lists of its members' next grams, until it is short or its words have no grams l
 Only then are they compared letter by letter.
 
 Tasks merge the lists that fit into them; longer ones first take further steps across the cluster.
+The words of a list that its grams fail to shorten are left unsettled, and paired exactly by flanks.
 """
 
 from collections.abc import Iterator
@@ -19,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from firmroll.llm.batches import slices, whole_groups
+from firmroll.llm.flanks import pairs_by_flanks
 from firmroll.llm.variable_grams import GramDictionary, Grams, Letters
 from firmroll.llm.words import mixed
 from firmroll.operators.keyed import union_all
@@ -27,6 +29,12 @@ from firmroll.sources.scratch import materialize
 
 # Comparing this many words directly costs less than another intersection.
 SHORT_LIST = 8
+# A list is intersected at most this often across the cluster, and as often again in its task.
+MAX_STEPS = 16
+# After its last intersection, a list is still compared directly if it has at most this many words.
+LAST_LIST = 64
+# What stands for the partner of a word that is left unsettled.
+UNSETTLED = -1
 # The cursor of an entry whose word has no grams left.
 _ENDED = -1
 
@@ -84,40 +92,58 @@ class Entries(NamedTuple):
 
 _STATE = Entries._fields[1:]
 _ENTRIES = "word string, n long, " + ", ".join(f"{name} long" for name in _STATE)
+_PAIRS = "a string, b string, n_a long, n_b long"
 
 
 def near_pairs(words: DataFrame, dictionary: GramDictionary, max_list_size: int) -> DataFrame:
     """For each distinct ``word`` with its ``n``: the near pairs ``a < b`` with ``n_a``, ``n_b``."""
+    fitting, unsettled = _lists_that_fit(words, dictionary, max_list_size)
+    lists = before_fan_out(fitting, "merged").sortWithinPartitions("merged")
+    merge = partial(_merge_rows, dictionary=dictionary)
+    found = materialize(lists.mapInArrow(merge, _PAIRS).distinct())
+    unsettled.append(found.where("b IS NULL").selectExpr("a AS word", "n_a AS n"))
+    pairs, rest = found.where("b IS NOT NULL"), union_all(unsettled)
+    return pairs if rest.isEmpty() else pairs.union(pairs_by_flanks(rest.distinct())).distinct()
+
+
+def _lists_that_fit(
+    words: DataFrame, dictionary: GramDictionary, max_list_size: int
+) -> tuple[DataFrame, list[DataFrame]]:
+    """The entries of lists that a task can hold, and the words of those that stay too long."""
     step = partial(_intersect_rows, dictionary=dictionary)
-    fitting, too_long = [], words.select("word", "n")
-    while too_long is not None:
+    fitting, unsettled, too_long = [], [], words.select("word", "n")
+    for _ in range(MAX_STEPS):
         entries = materialize(too_long.mapInArrow(step, _ENTRIES))
         short, too_long = split_large_groups(entries, ["merged"], max_list_size)
         fitting.append(short)
-        if too_long is not None:
-            # Such words differ only within a few letters, which bounds how many there can be.
-            fitting.append(too_long.where(f"cursor = {_ENDED}"))
-            too_long = too_long.where(f"cursor != {_ENDED}")
-    lists = before_fan_out(union_all(fitting), "merged").sortWithinPartitions("merged")
-    merge = partial(_merge_rows, dictionary=dictionary)
-    return lists.mapInArrow(merge, "a string, b string, n_a long, n_b long").distinct()
+        if too_long is None:
+            return union_all(fitting), unsettled
+        unsettled.append(too_long.where(f"cursor = {_ENDED}").select("word", "n"))
+        too_long = too_long.where(f"cursor != {_ENDED}")
+    return union_all(fitting), [*unsettled, too_long.select("word", "n")]
 
 
 def candidates(entries: Entries, grams: Grams) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Merge whole lists to the end; yields pairs of words, never more at once than entries."""
-    while len(entries.word):
+    """Merge whole lists; yields words and their partners, never more at once than entries."""
+    for steps_left in range(MAX_STEPS, -1, -1):
         entries = entries.only(np.argsort(entries.merged))
         _, sizes = np.unique(entries.merged, return_counts=True)
-        is_final = (np.repeat(sizes, sizes) <= SHORT_LIST) | (entries.cursor == _ENDED)
-        merged, words = entries.merged[is_final], entries.word[is_final]
-        places = np.arange(len(words))
-        for distance in count(1):
-            places = places[places + distance < len(words)]
-            places = places[merged[places] == merged[places + distance]]
-            if not len(places):
-                break
-            yield words[places], words[places + distance]
-        entries = entries.only(~is_final).intersected(grams)
+        is_last = (entries.cursor == _ENDED) | (steps_left == 0)
+        is_short = np.repeat(sizes, sizes) <= np.where(is_last, LAST_LIST, SHORT_LIST)
+        yield from _within_lists(entries.merged[is_short], entries.word[is_short])
+        left = np.unique(entries.word[is_last & ~is_short])
+        yield left, np.full_like(left, UNSETTLED)
+        entries = entries.only(~is_last & ~is_short).intersected(grams)
+
+
+def _within_lists(merged: np.ndarray, words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    places = np.arange(len(words))
+    for distance in count(1):
+        places = places[places + distance < len(words)]
+        places = places[merged[places] == merged[places + distance]]
+        if not len(places):
+            return
+        yield words[places], words[places + distance]
 
 
 def _entries(rows: pa.RecordBatch, words: np.ndarray) -> Entries:
@@ -143,12 +169,22 @@ def _merge_rows(
         encoded = rows["word"].dictionary_encode()
         words, numbers = encoded.dictionary, encoded.indices.to_numpy().astype(np.int64)
         counts = rows["n"].take(np.unique(numbers, return_index=True)[1])
-        letters, near = Letters.of(words, 1), [np.empty(0, np.int64)]
-        lengths = np.diff(letters.offsets)
-        for a, b in candidates(_entries(rows, numbers), dictionary.decompose(words)):
-            alike = (a != b) & (np.abs(lengths[a] - lengths[b]) <= 1)
-            a, b = np.minimum(a, b)[alike], np.maximum(a, b)[alike]
-            near.append((a << 32 | b)[letters.one_edit_apart(a, b)])
-        ends = np.divmod(np.unique(np.concatenate(near)), 1 << 32)
+        a, b = _verified(candidates(_entries(rows, numbers), dictionary.decompose(words)), words)
+        ends = a, pa.array(b, mask=b == UNSETTLED)
         columns = [values.take(end) for values in (words, counts) for end in ends]
         yield pa.record_batch(columns, ["a", "b", "n_a", "n_b"])
+
+
+def _verified(
+    found: Iterator[tuple[np.ndarray, np.ndarray]], words: pa.Array
+) -> tuple[np.ndarray, np.ndarray]:
+    """The near pairs and the unsettled words. A pair is compared once, whatever lists it shares."""
+    letters, pairs, left = Letters.of(words, 1), [], []
+    lengths = np.diff(letters.offsets)
+    for a, b in found:
+        left.append(a[b == UNSETTLED])
+        alike = (b != UNSETTLED) & (a != b) & (np.abs(lengths[a] - lengths[b]) <= 1)
+        pairs.append(np.minimum(a, b)[alike] << 32 | np.maximum(a, b)[alike])
+    a, b = np.divmod(np.unique(np.concatenate(pairs)), 1 << 32)
+    near, left = letters.one_edit_apart(a, b), np.concatenate(left)
+    return np.append(a[near], left), np.append(b[near], np.full_like(left, UNSETTLED))

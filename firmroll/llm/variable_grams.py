@@ -20,6 +20,8 @@ from firmroll.llm.words import flat_bytes, mixed, offsets_of, ranges
 
 # What a word is padded with, so that its first and last letters lie in as many grams as the others.
 BEFORE, AFTER = "\x02", "\x03"
+# Pairs of words are compared about this many letters at a time.
+COMPARED_LETTERS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -47,6 +49,11 @@ class Letters:
 
     def one_edit_apart(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Which pairs of different words have, around one letter, the same start and end."""
+        turns = np.cumsum(np.diff(self.offsets)[a]) // COMPARED_LETTERS
+        cuts = np.flatnonzero(np.diff(turns)) + 1
+        return np.concatenate(list(map(self._compare, np.split(a, cuts), np.split(b, cuts))))
+
+    def _compare(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         lengths = np.diff(self.offsets)
         shorter, longer = np.minimum(lengths[a], lengths[b]), np.maximum(lengths[a], lengths[b])
         steps, firsts = ranges(np.zeros_like(shorter), shorter), offsets_of(shorter)[:-1]

@@ -1,14 +1,16 @@
 from collections import Counter
-from itertools import product
+from itertools import permutations, product
 from random import Random
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from firmroll.llm.gram_lists import Entries, candidates
+from firmroll.llm import gram_lists, variable_grams
+from firmroll.llm.flanks import flank_hashes
+from firmroll.llm.gram_lists import UNSETTLED, Entries, candidates
 from firmroll.llm.spelling_variants import group_variants, letter_runs
-from firmroll.llm.variable_grams import GramDictionary
+from firmroll.llm.variable_grams import GramDictionary, Letters
 from tests.llm.support import SYLLABLES, documents, odd_rows, with_clashes
 from tests.support import assert_same_rows, frame, tuples
 
@@ -79,6 +81,56 @@ def test_a_dense_vocabulary_is_grouped_as_by_brute_force(spark, settings):
     assert_same_rows(grouped, expected)
 
 
+def hard_to_tell_apart() -> list[str]:
+    """Drawn-out words, and words that have the same grams in another order."""
+    drawn_out = ["n" * a + "o" * b for a in range(12) for b in range(7, 40)]
+    laughs = ["ha" * n + end for n in range(4, 60) for end in ("", "h")]
+    shuffled = ["oooo".join(["", *order, ""]) for order in permutations("hahnbé", 5)]
+    return sorted({*drawn_out, *laughs, *shuffled})
+
+
+def test_words_share_their_flanks_exactly_if_they_are_near(monkeypatch):
+    monkeypatch.setattr(variable_grams, "COMPARED_LETTERS", 1000)
+    words = ["".join(letters) for n in range(5) for letters in product("aé🐝", repeat=n)]
+    letters = Letters.of(pa.array(words), 1)
+    flanks = [set(own.ravel()) for own in np.split(flank_hashes(letters), letters.offsets[1:-1])]
+    pairs = list(permutations(range(len(words)), 2))
+    near = [words[b] in edits(words[a], "aé🐝") for a, b in pairs]
+    assert [bool(flanks[a] & flanks[b]) for a, b in pairs] == near
+    assert letters.one_edit_apart(*np.array(pairs).T).tolist() == near
+
+
+def test_only_words_that_grams_cannot_tell_apart_are_left_unsettled(spark):
+    ordinary = invented_words(5000)
+    words = [*ordinary, *hard_to_tell_apart()]
+    dictionary = GramDictionary.build(word_table(spark, words), range(2, 6), 1e-4)
+    grams = dictionary.decompose(pa.array(words))
+    found = candidates(Entries.unmerged(grams), grams)
+    assert np.concatenate([a[b == UNSETTLED] for a, b in found]).min() >= len(ordinary)
+
+
+@pytest.mark.parametrize(("max_steps", "max_list_size"), [(16, 20_000), (2, 100)])
+def test_words_with_the_same_grams_are_grouped_as_by_brute_force(
+    spark, monkeypatch, max_steps, max_list_size
+):
+    monkeypatch.setattr(gram_lists, "MAX_STEPS", max_steps)
+    random, words = Random(1), [*invented_words(300), *hard_to_tell_apart()]
+    counts = Counter({word: random.choice([1, 2, 2, 3, 20, 200]) for word in words})
+    grouped = group_variants(word_table(spark, counts.elements()), max_list_size=max_list_size)
+    assert_same_rows(grouped, grouped_by_brute_force(counts))
+
+
+def test_a_letter_at_every_length_and_variants_of_a_very_long_word(spark):
+    long = "".join(Random(1).choices("acgt", k=100_000))
+    variants = [f"{long[:place]}x{long[place:]}" for place in range(0, 100_000, 1400)]
+    counts = Counter(dict.fromkeys([*variants, *("z" * n for n in range(7, 1000))], 2))
+    grouped = group_variants(word_table(spark, [*counts.elements(), *[long] * 20]))
+    found = grouped.selectExpr("length(word)", "n_near", "length(root)")
+    expected = [(n, 2 - (n in (7, 999)), n) for n in range(7, 1000)]
+    expected += [(100_000, len(variants), 100_000), *[(100_001, 1, 100_000)] * len(variants)]
+    assert_same_rows(found, expected)
+
+
 def test_only_a_to_z_are_lower_cased_and_other_letters_end_a_run(spark):
     runs = letter_runs(documents(spark, [(1, "ÉCOLE naïve×x, Žluť 3d"), (2, None), (None, "a A")]))
     words = [(1, "École"), (1, "naïve×x"), (1, "lu"), (1, "d"), (None, "a"), (None, "a")]

@@ -2,8 +2,8 @@
 
 The format is that of PostgreSQL's ``COPY ... CSV HEADER``: UTF-8, quotes doubled inside quoted
 values, a bare empty field for null and "" for the empty string. A table is ``NAME.csv``, one file
-or a folder of files. Values may hold line breaks, so each file is read by one task; a large table
-should come as many files.
+or a folder with files at any depth. Values may hold line breaks, so each file is read by one task;
+a large table should come as many files.
 """
 
 import csv
@@ -64,11 +64,12 @@ def read_export(spark: SparkSession, folder: str, name: str) -> DataFrame:
     # Spark also reads every value equal to nullValue as null, so that must be a text nobody has.
     reader = spark.read.options(**_FORMAT, header=True, multiLine=True, nullValue=uuid4().hex)
     strict = reader.options(mode="FAILFAST", enforceSchema=False, columnPruning=False)
-    return strict.schema(as_written).csv(path).select(*declared.names)
+    return strict.schema(as_written).csv(path, recursiveFileLookup=True).select(*declared.names)
 
 
 def _header(spark: SparkSession, path: str) -> list[str]:
-    first_line = spark.read.text(path).where("_metadata.file_block_start = 0").first()
+    lines = spark.read.text(path, recursiveFileLookup=True)
+    first_line = lines.where("_metadata.file_block_start = 0").first()
     return next(csv.reader([first_line.value]), []) if first_line else []
 
 

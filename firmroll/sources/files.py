@@ -1,11 +1,17 @@
 """The few file operations that Spark's readers and writers do not offer."""
 
+import re
 from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
+def literally(path: str) -> str:
+    """The pattern that matches just this path. Spark's readers take every path for a pattern."""
+    return re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", path)
+
+
 class Files:
     """The Hadoop file system that holds a location, so any URI that Spark can read will do."""
 
@@ -24,9 +30,12 @@ class Files:
             return []
         return [entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder))]
 
+    def size(self, uri: str) -> int:
+        return self._fs.getFileStatus(self._path_of(uri)).getLen()
+
     def tail(self, uri: str, n_bytes: int) -> bytes:
         """The last bytes of a file, or all of a shorter one."""
-        path = self._path(getattr(self._context._jvm, "java.net.URI")(uri))
+        path = self._path_of(uri)
         stream = self._fs.open(path)
         try:
             stream.seek(max(self._fs.getFileStatus(path).getLen() - n_bytes, 0))
@@ -63,6 +72,9 @@ class Files:
             return False
         return True
 
+    def _path_of(self, uri: str):
+        return self._path(getattr(self._context._jvm, "java.net.URI")(uri))
+
     def _rename_without_replacing(self, source, destination) -> None:
         """Use Hadoop's strict rename where the file system has one, and else look first."""
         uri = self._fs.getUri()

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from firmroll.sources.files import Files
+from firmroll.sources.files import Files, literally
 from firmroll.sources.scratch import materialize, scratch_scope
 
 OK, UNREADABLE, MISSING_COLUMN, WRONG_TYPE = "ok", "unreadable", "missing_column", "wrong_type"
@@ -49,10 +49,18 @@ class Finding(NamedTuple):
         }[self.status]
 
 
+class _Footer(NamedTuple):
+    """The end of a file, and the size of the whole."""
+
+    content: bytes
+    file_bytes: int
+
+
 def audit_files(spark: SparkSession, uris: Sequence[str], declared: StructType) -> DataFrame:
     """One ``Finding`` for each file; no fault stops the others from being found.
 
-    The order and case of columns, further columns and typed columns of nulls are no faults.
+    The order and case of columns, further columns and typed columns of nulls are no faults. A file
+    that has a declared column twice, or is shorter than its footer says, is unreadable.
     """
     expected, layout = to_arrow_schema(declared), to_arrow_schema(StructType.fromDDL(FINDINGS))
 
@@ -60,21 +68,23 @@ def audit_files(spark: SparkSession, uris: Sequence[str], declared: StructType)
         for batch in batches:
             findings = []
             for file in batch.to_pylist():
-                footer = file["footer"] if "footer" in file else _fetch_footer(file["path"])
-                findings.append(_judge(file["path"], footer, expected)._asdict())
+                path = file.pop("path")
+                footer = _Footer(**file) if file else _fetch_footer(path)
+                findings.append(_judge(path, footer, expected)._asdict())
             yield pa.RecordBatch.from_pylist(findings, layout)
 
     n_tasks = max(len(uris) // FILES_PER_TASK, spark.sparkContext.defaultParallelism)
     listed = spark.createDataFrame(pa.table({"path": pa.array(uris, pa.string())}))
     findings = materialize(listed.repartition(n_tasks).mapInArrow(inspect, FINDINGS))
     unreached = findings.where("status IS NULL").select("path")
-    if not (paths := [unquote(row.path) for row in unreached.collect()]):
+    if not (paths := [literally(unquote(row.path)) for row in unreached.collect()]):
         return findings
     contents = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
-    footers = contents.select(_location(F.col("_metadata.file_path")), _footer_of("content"))
+    location = _location(F.col("_metadata.file_path"))
+    footers = contents.select(location, _footer_of("content"), "length")
     # Spark's reader skips a file without bytes.
     handed = unreached.select("path", _location(F.col("path"))).join(footers, "location", "left")
-    handed = handed.select("path", F.coalesce("footer", F.lit(b"")).alias("footer"))
+    handed = handed.selectExpr("path", "nvl(footer, X'') content", "nvl(length, 0) file_bytes")
     return findings.where("status IS NOT NULL").union(handed.mapInArrow(inspect, FINDINGS))
 
 
@@ -89,7 +99,7 @@ def first_fault(spark: SparkSession, uris: Sequence[str], declared: StructType)
     for uri in sorted(uris):
         files = Files(spark, uri)
         footer = files.tail(uri, _footer_bytes(files.tail(uri, _TRAILER_BYTES)))
-        if (finding := _judge(uri, footer, expected)).status != OK:
+        if (finding := _judge(uri, _Footer(footer, files.size(uri)), expected)).status != OK:
             return finding
     return None
 
@@ -113,7 +123,7 @@ def _location(uri: Column) -> Column:
     return F.regexp_replace(uri, "^([^:/]+):/+", "$1:/").alias("location")
 
 
-def _fetch_footer(uri: str) -> bytes | None:
+def _fetch_footer(uri: str) -> _Footer | None:
     """None if Arrow cannot reach the file."""
     try:
         file_system, path = FileSystem.from_uri(uri)
@@ -122,25 +132,48 @@ def _fetch_footer(uri: str) -> bytes | None:
             def tail(n_bytes: int) -> bytes:
                 return file.read_at(min(n_bytes, file.size()), max(file.size() - n_bytes, 0))
 
-            return tail(_footer_bytes(tail(_TRAILER_BYTES)))
+            return _Footer(tail(_footer_bytes(tail(_TRAILER_BYTES))), file.size())
     except (OSError, pa.ArrowException):
         return None
 
 
-def _judge(path: str, footer: bytes | None, expected: pa.Schema) -> Finding:
+def _judge(path: str, footer: _Footer | None, expected: pa.Schema) -> Finding:
     if footer is None:
         return Finding(path, None)
     try:
-        metadata = pq.read_metadata(pa.BufferReader(footer))
-        stored = {field.name.lower(): field.type for field in metadata.schema.to_arrow_schema()}
+        metadata = pq.read_metadata(pa.BufferReader(footer.content))
+        schema = metadata.schema.to_arrow_schema()
     except (OSError, pa.ArrowException):
         return Finding(path, UNREADABLE)
-    if missing := sorted(set(expected.names) - stored.keys()):
+    names = [name.lower() for name in schema.names]
+    is_short = _end_of_rows(metadata) + len(footer.content) > footer.file_bytes
+    if is_short or any(names.count(name) > 1 for name in expected.names):
+        return Finding(path, UNREADABLE)
+    if missing := sorted(set(expected.names) - set(names)):
         return Finding(path, MISSING_COLUMN, missing, metadata.num_rows)
-    mistyped = sorted(field.name for field in expected if not _fits(stored[field.name], field.type))
+    stored, too_fine = dict(zip(names, schema.types)), _in_nanoseconds(metadata)
+    mistyped = sorted(
+        field.name
+        for field in expected
+        if field.name in too_fine or not _fits(stored[field.name], field.type)
+    )
     return Finding(path, WRONG_TYPE if mistyped else OK, mistyped, metadata.num_rows)
 
 
+def _end_of_rows(metadata: pq.FileMetaData) -> int:
+    """How many bytes must stand before the footer."""
+    if not metadata.num_row_groups or not metadata.num_columns:
+        return 0
+    last = metadata.row_group(metadata.num_row_groups - 1).column(metadata.num_columns - 1)
+    return (last.dictionary_page_offset or last.data_page_offset) + last.total_compressed_size
+
+
+def _in_nanoseconds(metadata: pq.FileMetaData) -> set[str]:
+    """Spark cannot read these instants. Arrow gives their type to INT96 too, which Spark can."""
+    columns = map(metadata.schema.column, range(metadata.num_columns))
+    return {own.path.lower() for own in columns if "nanoseconds" in own.logical_type.to_json()}
+
+
 def _fits(stored: pa.DataType, declared: pa.DataType) -> bool:
     """Whether Spark reads the stored type as the declared one without changing a value."""
     kinds = pa.types

@@ -13,14 +13,22 @@ from firmroll.errors import SourceError
 from firmroll.register import Register
 from firmroll.session import max_batch_bytes
 from firmroll.sources.absent_columns import marking_absent, refuse_absent
-from firmroll.sources.files import Files
+from firmroll.sources.files import Files, literally
 from firmroll.sources.footers import audit_files, first_fault
 
+_READING = {
+    # Spark otherwise skips subfolders without a word, unless they are named like ``year=2020``, and
+    # lets such a name overrule the files' own column.
+    "recursiveFileLookup": True,
+    "parquet.page.verify-checksum.enabled": True,
+}
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``NAME.parquet``, which may be one file or a folder of files.
+    """Read ``NAME.parquet``, which may be one file or a folder with files at any depth.
 
-    Raises ``SourceError``, naming the file, if any is unreadable or does not fit the schema.
+    Raises ``SourceError``, naming the file, if any is unreadable or does not fit the schema. A page
+    that differs from its checksum fails the job that reads it.
     """
     return _checked(name, _open_table(spark, folder, name))
 
@@ -29,7 +37,7 @@ def read_files(spark: SparkSession, name: str, paths: Sequence[str]) -> DataFram
     """Read some files of a table, checked in the same way."""
     if not paths:
         return empty_table(spark, schemas.TABLES[name])
-    return _checked(name, spark.read.schema(schemas.TABLES[name]).parquet(*paths))
+    return _checked(name, _scan(spark, name, *map(literally, paths)))
 
 
 def audit_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -38,9 +46,13 @@ def audit_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return audit_files(spark, uris, StructType.fromDDL(schemas.TABLES[name]))
 
 
+def _scan(spark: SparkSession, name: str, *patterns: str) -> DataFrame:
+    return spark.read.schema(schemas.TABLES[name]).options(**_READING).parquet(*patterns)
+
+
 def _open_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     try:
-        return spark.read.schema(schemas.TABLES[name]).parquet(f"{folder}/{name}.parquet")
+        return _scan(spark, name, f"{folder}/{name}.parquet")
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -51,16 +63,15 @@ def _checked(name: str, rows: DataFrame) -> DataFrame:
     declared = StructType.fromDDL(schemas.TABLES[name])
     if fault := first_fault(rows.sparkSession, rows.inputFiles(), declared):
         raise SourceError(f"table {name} {fault.complaint()}")
-    # Folders named like ``year=2020`` add a column that the files themselves do not have.
-    return rows if rows.columns == declared.names else rows.select(*declared.names)
+    return rows
 
 
 def list_files(rows: DataFrame) -> DataFrame:
     """The ``path``, ``length`` and ``modificationTime`` of the files that a scan reads."""
-    spark, paths = rows.sparkSession, [unquote(uri) for uri in rows.inputFiles()]
+    spark, paths = rows.sparkSession, [literally(unquote(uri)) for uri in rows.inputFiles()]
     if not paths:
         return empty_table(spark, "path string, length bigint, modificationTime timestamp")
-    listed = spark.read.format("binaryFile").load(paths)
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
     return listed.select("path", "length", "modificationTime")
 
 
@@ -75,7 +86,7 @@ def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     reader = spark.readStream.schema(marking_absent(StructType.fromDDL(schemas.TABLES[name])))
     # The stream reader takes a plain path for a folder; as a pattern it also accepts one file.
     pattern = f"{folder}/{{{name}.parquet}}"
-    rows = reader.option("maxBytesPerTrigger", max_batch_bytes(spark)).parquet(pattern)
+    rows = reader.options(**_READING, maxBytesPerTrigger=max_batch_bytes(spark)).parquet(pattern)
     return refuse_absent(rows, name)
 
 

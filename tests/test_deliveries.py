@@ -5,14 +5,16 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import StreamingQueryException
 
 from firmroll.cli import main
 from firmroll.errors import SourceError
 from firmroll.sources import footers
+from firmroll.sources.csv_export import read_export
 from firmroll.sources.deliveries import audit_delivery, audit_parts
 from firmroll.sources.store import TableStore
-from firmroll.sources.tables import audit_table, read_table, stream_table
+from firmroll.sources.tables import audit_table, list_files, read_files, read_table, stream_table
 from firmroll.streaming.sink import write_batches
 from tests.support import assert_same_rows, tuples, write_tables
 
@@ -33,11 +35,14 @@ def retyped(**types: pa.DataType) -> pa.Table:
     return ROWS.cast(pa.schema([(f.name, types.get(f.name, f.type)) for f in ROWS.schema]))
 
 
-def put(folder: Path, name: str, rows: pa.Table = ROWS, kept_share: float = 1) -> None:
+def put(
+    folder: Path, name: str, rows: pa.Table = ROWS, kept_share: float = 1, lost: int = 0, **options
+) -> Path:
     file = folder / "organizations.parquet" / f"{name}.parquet"
     file.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows, file)
-    file.write_bytes(file.read_bytes()[: int(file.stat().st_size * kept_share)])
+    pq.write_table(rows, file, **options)
+    file.write_bytes(file.read_bytes()[lost : int(file.stat().st_size * kept_share)])
+    return file
 
 
 @pytest.mark.parametrize("n_files", [3, footers.MAX_DIRECT_FILES + 1])
@@ -48,6 +53,9 @@ def put(folder: Path, name: str, rows: pa.Table = ROWS, kept_share: float = 1) -
         ({"rows": retyped(id=pa.string())}, "wrong type for the columns id in"),
         ({"kept_share": 0.5}, "unreadable file"),
         ({"kept_share": 0}, "unreadable file"),
+        ({"lost": 1}, "unreadable file"),
+        ({"rows": ROWS.append_column("ID", pa.array([3, 4]))}, "unreadable file"),
+        ({"rows": retyped(deleted_at=pa.timestamp("ns"))}, "type for the columns deleted_at in"),
     ],
 )
 def test_one_faulty_file_in_the_middle_is_named(spark, tmp_path, n_files, damage, complaint):
@@ -73,6 +81,52 @@ def test_whatever_passes_is_read_without_loss(spark, tmp_path):
     assert tuples(stored) == tuples(pa.concat_tables([ROWS] * len(variants)))
 
 
+def test_instants_in_the_older_encoding_pass(spark, tmp_path):
+    put(tmp_path, "rows", use_deprecated_int96_timestamps=True)
+    assert tuples(read_table(spark, str(tmp_path), "organizations")) == tuples(ROWS)
+
+
+@pytest.mark.parametrize(
+    "names",
+    [
+        ["2019/a", "2020/06/b"],
+        ["a", "2020/b", "year=2021/c"],
+        ["source_register=other/a", "source_register=__HIVE_DEFAULT_PARTITION__/b"],
+        ["a1", "a[1]", "{b}", "a*"],
+    ],
+)
+def test_files_are_read_once_wherever_they_lie_and_however_they_are_named(spark, tmp_path, names):
+    for name in [*names, "_temporary/unfinished"]:
+        put(tmp_path, name)
+    expected, store = tuples(ROWS) * len(names), TableStore(spark, f"{tmp_path}/out")
+    stored = read_table(spark, str(tmp_path), "organizations")
+    assert_same_rows(stored, expected)
+    paths = [file.path for file in list_files(stored).collect()]
+    assert_same_rows(read_files(spark, "organizations", paths), expected)
+
+    rows = stream_table(spark, str(tmp_path), "organizations")
+    query = write_batches(rows, store, "copy", lambda version, new: version.replace("copy", new))
+    query.awaitTermination()
+    assert_same_rows(store.current().read("copy"), expected)
+
+
+def test_exports_in_subfolders_are_read_too(spark, tmp_path):
+    for number, name in enumerate(["2019/a", "2020/06/b", "id=9/c"]):
+        file = tmp_path / "activity_codes.csv" / f"{name}.csv"
+        file.parent.mkdir(parents=True)
+        file.write_text(f"id,name\n{number},Trade\n")
+    stored = read_export(spark, str(tmp_path), "activity_codes")
+    assert tuples(stored) == [(number, "Trade") for number in range(3)]
+
+
+def test_a_changed_byte_in_a_page_with_a_checksum_fails_the_read(spark, tmp_path):
+    file = put(tmp_path, "rows", compression="none", write_page_checksum=True)
+    assert tuples(read_table(spark, str(tmp_path), "organizations")) == tuples(ROWS)
+    file.write_bytes(file.read_bytes().replace(b"trades", b"grades", 1))
+    with pytest.raises(Py4JJavaError, match="checksum"):
+        read_table(spark, str(tmp_path), "organizations").collect()
+
+
 @pytest.mark.parametrize("reader", ["arrow", "spark"])
 def test_the_audit_reports_every_fault_whoever_can_open_the_files(
     spark, tmp_path, monkeypatch, reader
@@ -85,12 +139,15 @@ def test_the_audit_reports_every_fault_whoever_can_open_the_files(
     put(folder, "c", retyped(id=pa.float64(), established_on=pa.string()))
     put(folder, "d", kept_share=0.5)
     put(folder, "e", kept_share=0)
+    put(folder, "f/g", lost=1)
+    put(folder, "h[1]")
     findings = audit_table(spark, str(folder), "organizations").orderBy("path").drop("path")
     assert list(map(tuple, findings.collect())) == [
         ("ok", [], 2),
         ("missing_column", ["deleted_at", "terminated_on"], 2),
         ("wrong_type", ["established_on", "id"], 2),
-        *[("unreadable", [], None)] * 2,
+        *[("unreadable", [], None)] * 3,
+        ("ok", [], 2),
     ]
 
 

@@ -27,3 +27,7 @@ class SlotStateError(FirmrollError):
 
 class WriteConflictError(FirmrollError):
     """Another writer changed the target in a way that this write cannot be combined with."""
+
+
+class AlreadyMergedError(WriteConflictError):
+    """An earlier attempt has merged this stage, so there is nothing left to do."""

@@ -3,6 +3,8 @@
 Spark's tasks write over many connections, so a stage cannot be a temporary table. Each run gets an
 ordinary table of its own instead, which no statement of another run names. A small list of these
 tables says which are complete, and so what may be merged, and what stopped runs have left behind.
+A second list gains a row in the transaction of every merge. It tells a run that has lost its
+connection whether its merge took effect, and a reader whether any did while it was reading.
 """
 
 from collections.abc import Iterator
@@ -15,16 +17,18 @@ from uuid import UUID, uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from firmroll import schemas
-from firmroll.errors import WriteConflictError
+from firmroll.errors import AlreadyMergedError, WriteConflictError
 from firmroll.publishing import statements
 from firmroll.publishing.target import STAGE_TABLE
 from firmroll.sources.jdbc import Database, Transaction
 from firmroll.sources.scratch import Scratch
 from firmroll.sources.splits import text_predicates
 
-LIST_TABLE = "open_stages"
+LIST_TABLE, MERGED_TABLE = "open_stages", "merged_stages"
 KEYWORDS, COMPANIES = STAGE_TABLE, "company_stage"
 MAX_ATTEMPTS = 3
+# PostgreSQL cuts names at 63 bytes. This leaves room for a stage's id and its index's suffix.
+MAX_STEM_BYTES = 26
 
 _LAYOUT = {KEYWORDS: schemas.STAGE, COMPANIES: schemas.COMPANIES}
 
@@ -54,9 +58,16 @@ class Stages:
         self._database = database
         self._dialect = statements.dialect_of(database)
         self._list = database.table(LIST_TABLE)
+        self._merged = database.table(MERGED_TABLE)
 
     def table(self, stage: Stage) -> str:
-        return f"{self._database.table(stage.kind)}_{UUID(stage.stage_id).hex}"
+        schema, dot, name = self._database.table(stage.kind).rpartition(".")
+        stem = name.encode()[:MAX_STEM_BYTES].decode(errors="ignore")
+        return f"{schema}{dot}{stem}_{UUID(stage.stage_id).hex}"
+
+    def n_merged(self, sql: Transaction) -> int:
+        """How many stages have ever been merged."""
+        return sql.count(self._merged) if sql.has_table(self._merged) else 0
 
     def listed(self) -> list[Stage]:
         """All stages that exist, oldest first."""
@@ -102,10 +113,14 @@ class Stages:
         """
         # Updating the entry first makes anyone who is abandoning the stage wait.
         self._set(sql, stage_id, "n_rows = n_rows")
+        if sql.count(f"{self._merged} WHERE stage_id = ?", stage_id):
+            raise AlreadyMergedError(f"stage {stage_id} has been merged already")
         stage = self.find(sql, stage_id)
         if stage.kind != kind or sql.count(self.table(stage)) != stage.n_rows:
             raise WriteConflictError(f"stage {stage_id} is not a complete {kind}")
         self._set(sql, stage_id, "n_rows = NULL")
+        record = stage_id, kind, stage.n_rows, datetime.now(UTC)
+        sql.execute(f"INSERT INTO {self._merged} VALUES (?, ?, ?, ?)", *record)
         return stage
 
     def assign_slot(self, sql: Transaction, slot: str, stage_id: str | None) -> None:

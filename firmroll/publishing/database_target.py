@@ -14,7 +14,14 @@ from firmroll import schemas
 from firmroll.concurrency import run_together
 from firmroll.errors import WriteConflictError
 from firmroll.publishing import statements
-from firmroll.publishing.database_stages import COMPANIES, KEYWORDS, LIST_TABLE, Stage, Stages
+from firmroll.publishing.database_stages import (
+    COMPANIES,
+    KEYWORDS,
+    LIST_TABLE,
+    MERGED_TABLE,
+    Stage,
+    Stages,
+)
 from firmroll.publishing.statements import IS_COMPANY, IS_META
 from firmroll.publishing.target import (
     CACHE_TABLE,
@@ -29,6 +36,7 @@ from firmroll.publishing.target import (
     other_slot,
     refuse_live,
 )
+from firmroll.sources.extract import shared_snapshot, shares_snapshots
 from firmroll.sources.jdbc import Database, Transaction
 from firmroll.sources.scratch import Scratch, materialize
 from firmroll.sources.splits import text_predicates
@@ -39,6 +47,7 @@ _LAYOUT = {
     **dict.fromkeys(SLOT_TABLES.values(), schemas.SLOT),
     CACHE_TABLE: schemas.CACHE,
     LIST_TABLE: schemas.OPEN_STAGES,
+    MERGED_TABLE: schemas.MERGED_STAGES,
 }
 
 
@@ -70,7 +79,7 @@ class DatabaseTarget(Target):
                     sql.execute(self._dialect.create_cache(table))
                     continue
                 sql.execute(self._dialect.create_table(table, schema))
-                key = "stage_id" if name == LIST_TABLE else "row_type, ico"
+                key = "stage_id" if name in (LIST_TABLE, MERGED_TABLE) else "row_type, ico"
                 sql.execute(statements.create_index(table, key))
 
     def init_snapshot_tables(self, run_time: datetime) -> None:
@@ -178,18 +187,36 @@ class DatabaseTarget(Target):
         return self._dialect.decode(rows) if table == CACHE_TABLE else rows
 
     def read_active_snapshot(self) -> Snapshot:
-        """Parallel reads share no transaction, so they are repeated if a swap comes in between."""
+        """The live slot and the cache, with all or nothing of every refresh, rollout and upsert.
+
+        Tasks share one snapshot where the database allows it. Elsewhere they read again if a stage
+        has been merged in between.
+        """
         for _ in range(MAX_ATTEMPTS):
-            before = self.meta_rows()
-            slot = live_slot(before)
-            companies, cache = run_together(
-                self._spark,
-                partial(materialize, self.read(SLOT_TABLES[slot]).where(IS_COMPANY)),
-                partial(materialize, self.read(CACHE_TABLE)),
-            )
-            if self.meta_rows() == before:
-                return Snapshot(slot, before[slot][0], companies, cache)
-        raise WriteConflictError("the slots kept being swapped while they were read")
+            _, meta_rows = before = self._progress()
+            if shares_snapshots(self._database):
+                with shared_snapshot(self._spark, self._database) as frozen:
+                    if self._progress() == before:
+                        return DatabaseTarget(self._spark, frozen)._copy_live(meta_rows)
+            else:
+                live = self._copy_live(meta_rows)
+                if self._progress() == before:
+                    return live
+        raise WriteConflictError("the target kept changing while it was read")
+
+    def _progress(self) -> tuple[int, MetaRows]:
+        """What differs after any run has taken effect."""
+        with self._database.transaction(self._spark) as sql:
+            return self.stages.n_merged(sql), self._meta_rows(sql)
+
+    def _copy_live(self, meta_rows: MetaRows) -> Snapshot:
+        slot = live_slot(meta_rows)
+        companies, cache = run_together(
+            self._spark,
+            partial(materialize, self.read(SLOT_TABLES[slot]).where(IS_COMPANY)),
+            partial(materialize, self.read(CACHE_TABLE)),
+        )
+        return Snapshot(slot, meta_rows[slot][0], companies, cache)
 
     @contextmanager
     def _exclusive(self) -> Iterator[Transaction]:

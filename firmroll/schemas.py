@@ -38,6 +38,7 @@ OPEN_STAGES = (
     "stage_id string, kind string, opened_at timestamp, n_rows bigint, slot string, "
     "based_on string"
 )
+MERGED_STAGES = "stage_id string, kind string, n_rows bigint, merged_at timestamp"
 CACHE = (
     "ico string, email string, phone string, keywords array<string>, "
     "created_at timestamp, updated_at timestamp"

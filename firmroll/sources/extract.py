@@ -74,7 +74,7 @@ def copy_register(
         kept = run_together(spark, *(partial(keep, name, rows) for name, rows in tables.items()))
         return Register(**dict(zip(tables, kept)))
 
-    if database.url.startswith("jdbc:postgresql:"):
+    if shares_snapshots(database):
         with shared_snapshot(spark, database) as frozen:
             return copy(frozen)
     earlier = None
@@ -89,6 +89,11 @@ def copy_register(
     raise SourceError(f"the register kept changing while it was read {MAX_PASSES} times")
 
 
+def shares_snapshots(database: Database) -> bool:
+    """Whether ``shared_snapshot`` works on this database."""
+    return database.url.startswith("jdbc:postgresql:")
+
+
 @contextmanager
 def shared_snapshot(spark: SparkSession, database: Database) -> Iterator[Database]:
     """Settings under which all of Spark's reads see one state of a PostgreSQL database.
@@ -111,7 +116,7 @@ def scan_database(
     fetch = partial(database.fetch, spark)
 
     def scan(name: str) -> DataFrame:
-        table, condition = database.table(name), (wanted or {}).get(name, "1 = 1")
+        table, condition = database.table(name), f"({(wanted or {}).get(name, '1 = 1')})"
         ranges = range_predicates(fetch, table, SPLIT_KEYS[name], database.connections, condition)
         rows = database.read(spark, table, [f"{condition} AND {own}" for own in ranges])
         declared = StructType.fromDDL(schemas.REGISTER[name])

@@ -6,14 +6,16 @@ from types import SimpleNamespace
 import pytest
 
 from firmroll import schemas
-from firmroll.errors import SlotStateError, WriteConflictError
+from firmroll.errors import AlreadyMergedError, SlotStateError, WriteConflictError
 from firmroll.operators.loading import company_rows
 from firmroll.publishing.database_stages import KEYWORDS
 from firmroll.publishing.database_target import DatabaseTarget
 from firmroll.publishing.refresh import load_slot, publish
 from firmroll.publishing.statements import POSTGRESQL
 from firmroll.sources.dictionaries import load_dictionary
-from tests.stand_in import StandIn
+from firmroll.sources.jdbc import Database
+from firmroll.sources.scratch import materialize
+from tests.stand_in import SNAPSHOT_ID, StandIn
 from tests.support import frame, tuples, utc
 
 DAY_1, DAY_2, DAY_3, DAY_4 = (utc(2025, 7, day) for day in (1, 2, 3, 4))
@@ -131,6 +133,52 @@ def test_runs_that_finish_at_the_same_moment_take_turns(runs):
     assert first == second
 
 
+@pytest.mark.parametrize("runs", ["derby"], indirect=True)
+@pytest.mark.parametrize("table", ["company_cache", "companies_b"])
+def test_a_reader_never_gets_half_of_a_rollout_or_upsert(runs, monkeypatch, table):
+    target, read = runs.target, Database.read
+    rollout = runs.rollout("1", "2")
+    waiting = [target.stage_upsert(runs.companies({"1": "Renamed", "2": "Renamed"}))]
+
+    def interrupted(database, spark, name, predicates):
+        if name != table or not waiting:
+            return read(database, spark, name, predicates)
+        first = materialize(read(database, spark, name, ["ico = '1'"]))
+        target.finish_sync(rollout.stage_id, DAY_2)
+        target.finish_upsert(waiting.pop().stage_id, DAY_2)
+        return first.union(read(database, spark, name, ["ico > '1'"]))
+
+    monkeypatch.setattr(Database, "read", interrupted)
+    assert runs.served("business_name", "keywords") == [(key, "Renamed", ["new"]) for key in "12"]
+
+
+@pytest.mark.parametrize("runs", ["postgresql"], indirect=True)
+def test_a_postgresql_target_is_read_in_one_snapshot(runs):
+    assert runs.served("email") == [("1", EMAIL), ("2", EMAIL)]
+    assert [SNAPSHOT_ID in own["sessionInitStatement"] for own in runs.database.reads] == [True] * 2
+
+
+def test_a_repeated_merge_changes_nothing_and_is_told_from_a_refused_one(runs):
+    target = runs.target
+    merged, dropped = (target.stage_upsert(runs.companies({"1": name})) for name in "ab")
+    target.finish_upsert(merged.stage_id, DAY_2)
+    target.stages.abandon(dropped.stage_id)
+    runs.execute("UPDATE companies_b SET business_name = 'Later' WHERE ico = '1'")
+    for stage, error in [(merged, AlreadyMergedError), (dropped, WriteConflictError)]:
+        with pytest.raises(WriteConflictError) as refusal:
+            target.finish_upsert(stage.stage_id, DAY_3)
+        assert refusal.type is error
+    assert runs.served("business_name") == [("1", "Later"), ("2", "Shop")]
+
+
+def test_a_long_stage_name_keeps_its_id_within_postgresqls_limit(spark):
+    database = StandIn(table_names={KEYWORDS: "main.keywords_of_the_companies_that_are_loaded"})
+    stage = DatabaseTarget(spark, database).stage_sync(frame(spark, schemas.STAGE, [("1", [])]))
+    _, _, index, _, table, _ = [own for own in database.log if "CREATE INDEX" in own][-1].split()
+    assert table.startswith("main.") and table.endswith(stage.stage_id.replace("-", ""))
+    assert len(table.removeprefix("main.")) < len(index) <= 63
+
+
 @pytest.mark.parametrize("runs", ["postgresql"], indirect=True)
 def test_postgresql_locks_checks_and_changes_in_one_transaction(runs):
     load, log = runs.load("A", {"1": "Auto"}), runs.database.log

@@ -145,6 +145,12 @@ def test_all_readers_of_postgresql_adopt_one_snapshot_that_outlasts_them(spark,
     assert all(o["sessionInitStatement"] == adopt and int(o["fetchsize"]) for o in source.reads)
 
 
+def test_a_condition_with_alternatives_selects_each_row_once(spark, register):
+    source = fill_database(spark, StandIn(), register)
+    names = scan_database(spark, source, {"name_entries": "entry_id < 2 OR entry_id > 6"})
+    assert tuples(names.name_entries.select("entry_id")) == [(0,), (1,), (7,), (8,)]
+
+
 def test_a_source_table_that_lacks_a_column_is_refused(spark, register):
     source = fill_database(spark, StandIn(), register)
     source.engine.execute("ALTER TABLE organizations DROP COLUMN terminated_on")

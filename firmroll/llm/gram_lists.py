@@ -100,10 +100,12 @@ def near_pairs(words: DataFrame, dictionary: GramDictionary, max_list_size: int)
     fitting, unsettled = _lists_that_fit(words, dictionary, max_list_size)
     lists = before_fan_out(fitting, "merged").sortWithinPartitions("merged")
     merge = partial(_merge_rows, dictionary=dictionary)
-    found = materialize(lists.mapInArrow(merge, _PAIRS).distinct())
+    found = materialize(lists.mapInArrow(merge, _PAIRS))
     unsettled.append(found.where("b IS NULL").selectExpr("a AS word", "n_a AS n"))
     pairs, rest = found.where("b IS NOT NULL"), union_all(unsettled)
-    return pairs if rest.isEmpty() else pairs.union(pairs_by_flanks(rest.distinct())).distinct()
+    if not rest.isEmpty():
+        pairs = pairs.union(materialize(pairs_by_flanks(rest.distinct())))
+    return pairs.distinct()
 
 
 def _lists_that_fit(

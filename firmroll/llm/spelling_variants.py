@@ -69,17 +69,18 @@ def group_variants(
 
 
 def _with_forms(words: DataFrame, pairs: DataFrame, min_ratio: float) -> DataFrame:
-    both_ways = pairs.selectExpr("stack(2, a, b, -n_b, b, a, -n_a) AS (word, near, rarity)")
-    neighbours = both_ways.groupBy("word").agg(
-        F.count("*").alias("n_near"), F.min(F.struct("rarity", "near")).alias("best")
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("word"))
+    neighbours = ends.groupBy("word").agg(F.count("*").alias("n_near"))
+    # Choosing among texts takes a sort, so only the few pairs that can give a form come to it.
+    lopsided = pairs.where(F.greatest("n_a", "n_b") >= min_ratio * F.least("n_a", "n_b"))
+    offers = lopsided.selectExpr(
+        "if(n_a < n_b, a, b) AS word",
+        "struct(-greatest(n_a, n_b) AS rarity, if(n_a < n_b, b, a) AS form) AS offer",
     )
-    dominates = -F.col("best.rarity") >= min_ratio * F.col("n")
-    return words.join(neighbours, "word", "left").select(
-        "word",
-        "n",
-        F.coalesce("n_near", F.lit(0)).alias("n_near"),
-        F.when(dominates, F.col("best.near")).alias("form"),
-        F.when(dominates, -F.col("best.rarity")).alias("form_n"),
+    best = offers.groupBy("word").agg(F.min("offer").alias("best"))
+    joined = words.join(neighbours, "word", "left").join(best, "word", "left")
+    return joined.selectExpr(
+        "word", "n", "coalesce(n_near, 0) AS n_near", "best.form", "-best.rarity AS form_n"
     )
 
 

@@ -7,25 +7,74 @@ so neither the vocabulary nor the number of labels has to fit on one machine.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from firmroll.functions.text import stem, words
-from firmroll.operators.skew import lookup
+from firmroll.operators.skew import lookup, split_large_groups
+from firmroll.session import max_group_rows
+from firmroll.sources.scratch import materialize
 from firmroll.sources.store import TableStore
 
 # Added to a token's count, so that a rare token is not trusted fully.
 SMOOTHING = 3
+# Rows are predicted in blocks of about this many words. A token's votes reach each block once.
+WORDS_PER_BLOCK = 500_000
 
 
 def vocabularies(texts: DataFrame, key: str, text: str) -> DataFrame:
-    """The distinct pairs of ``id`` and ``word`` in folded texts, of which an id may have many."""
-    return texts.select(F.col(key).alias("id"), F.explode(words(text)).alias("word")).distinct()
+    """Each ``id`` with the distinct ``words`` of its folded texts, of which it may have many.
+
+    An id with too many texts for one task gets several rows, which share no word.
+    """
+    rows = texts.select(F.col(key).alias("id"), F.col(text).alias("text"))
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    small, large = split_large_groups(rows, ["id"], max_group_rows(rows.sparkSession))
+    own_words = F.array_distinct(words(F.array_join(F.collect_list("text"), " ")))
+    whole = small.repartition(n_tasks, "id").groupBy("id").agg(own_words.alias("words"))
+    if large is None:
+        return whole
+    pairs = large.select("id", F.explode(words("text")).alias("word")).distinct()
+    pieces = pairs.groupBy("id", F.pmod(F.xxhash64("word"), F.lit(n_tasks)).alias("piece"))
+    return whole.unionByName(pieces.agg(F.collect_list("word").alias("words")).drop("piece"))
 
 
-def _as_tokens(rows: DataFrame) -> DataFrame:
-    """Each word counts as itself and as its stem."""
-    return rows.withColumn("token", F.explode(F.array("word", F.concat(stem("word"), F.lit("-")))))
+def _tokens(word: Column) -> Column:
+    """A word counts as itself and as its stem."""
+    return F.array(word, F.concat(stem(word), F.lit("-")))
+
+
+def _count_votes(asked: pa.Table, ballots: pa.Table) -> pa.Table:
+    """For each ``id`` with a known token, the lowest label with the ``most`` of ``total`` votes.
+
+    ``asked`` has lists of ``tokens``, and ``ballots`` each ``token``'s ``labels`` and ``votes``.
+    """
+    ids, named = pc.unique(asked["id"]), pc.list_flatten(ballots["labels"])
+    labels = pc.unique(named).sort()
+    choices = pc.index_in(named, labels).to_numpy()
+    votes = pc.list_flatten(ballots["votes"]).to_numpy()
+    lengths = pc.list_value_length(ballots["votes"]).to_numpy()
+    ends = np.cumsum(lengths)
+
+    tokens = asked["tokens"].combine_chunks()
+    voter = pc.index_in(asked["id"], ids).take(pc.list_parent_indices(tokens))
+    ballot = pc.index_in(tokens.flatten(), ballots["token"].combine_chunks())
+    known = pa.table({"voter": voter, "ballot": ballot}).drop_null().sort_by("voter")
+    voters, starts = np.unique(known["voter"].to_numpy(), return_index=True)
+    results = np.zeros((len(voters), 3), np.int64)
+    for result, own in zip(results, np.split(known["ballot"].to_numpy(), starts[1:])):
+        own, times = np.unique(own, return_counts=True)
+        sizes, sums = lengths[own], np.zeros(len(labels), np.int64)
+        places = np.repeat(ends[own] - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
+        np.add.at(sums, choices[places], votes[places] * np.repeat(times, sizes))
+        result[:] = sums.argmax(), sums.max(), sums.sum()
+    best, most, total = results.T
+    columns = {"id": ids.take(voters), "label": labels.take(best), "most": most, "total": total}
+    return pa.table(columns)
 
 
 @dataclass(frozen=True)
@@ -43,11 +92,14 @@ class TokenClassifier:
         priors = examples.groupBy("label").agg(
             (F.count("*") / examples.agg(F.count("*")).scalar()).alias("prior")
         )
-        labelled_words = lookup(vocabulary, examples.select("id", "label"), ["id"])
         counts = (
-            _as_tokens(labelled_words)
-            .groupBy("token", "label")
+            vocabulary.join(examples.select("id", "label"), "id")
+            .select(F.explode("words").alias("word"), "label")
+            .groupBy("word", "label")
             .count()
+            .withColumn("token", F.explode(_tokens(F.col("word"))))
+            .groupBy("token", "label")
+            .agg(F.sum("count").alias("count"))
             .withColumn("total", F.sum("count").over(Window.partitionBy("token")))
         )
         weight = F.expr(f"count / (total + {SMOOTHING}) * ln(count / total / prior)")
@@ -73,18 +125,9 @@ class TokenClassifier:
         A row without a known token gets the commonest label. Votes are summed as integers, so
         equal texts get equal results in whatever order their tokens arrive.
         """
-        asked = _as_tokens(lookup(vocabulary, rows.select("id"), ["id"], "left_semi"))
-        winners = (
-            lookup(asked, self.weights, ["token"])
-            .groupBy("id", "label")
-            .agg(F.sum(F.ceil(F.col("weight") * 1e9)).alias("votes"))
-            .groupBy("id")
-            .agg(
-                F.struct(
-                    F.min_by("label", F.struct(-F.col("votes"), "label")).alias("prediction"),
-                    (F.max("votes") / F.sum("votes")).alias("confidence"),
-                ).alias("winner")
-            )
+        asked = materialize(lookup(vocabulary, rows.select("id"), ["id"], "left_semi"))
+        winners = self._tallies(asked).selectExpr(
+            "id", "struct(label AS prediction, most / total AS confidence) AS winner"
         )
         fallback = self.weights.where("token IS NULL").select(
             F.struct(F.col("label").alias("prediction"), F.col("weight").alias("confidence"))
@@ -93,3 +136,24 @@ class TokenClassifier:
             "winner", F.coalesce("winner", fallback.scalar())
         )
         return decided.select(*rows.columns, "winner.*")
+
+    def _tallies(self, asked: DataFrame) -> DataFrame:
+        """Bring each block of ids together with the votes of its distinct tokens, and add them up.
+
+        Joining the weights to every occurrence of a token would multiply the words by the labels.
+        """
+        n_blocks = 1 + (asked.agg(F.sum(F.size("words"))).first()[0] or 0) // WORDS_PER_BLOCK
+        # Spare partitions keep several blocks from landing in the same task.
+        n_tasks = 4 * n_blocks
+        blocks = asked.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(n_blocks)))
+        blocks = blocks.repartition(n_tasks, "block").select(
+            "block", "id", F.flatten(F.transform("words", _tokens)).alias("tokens")
+        )
+        needed = blocks.selectExpr("block AS needed_in", "explode_outer(tokens) AS token")
+        vote = F.struct("label", F.ceil(F.col("weight") * 1e9).alias("votes"))
+        by_token = self.weights.groupBy("token").agg(F.collect_list(vote).alias("given"))
+        by_token = by_token.selectExpr("token", "given.label AS labels", "given.votes AS votes")
+        ballots = lookup(needed.distinct(), by_token, ["token"]).repartition(n_tasks, "needed_in")
+        keys = StructType([asked.schema["id"], self.weights.schema["label"]]).toNullable()
+        together = blocks.groupBy("block").cogroup(ballots.groupBy("needed_in"))
+        return together.applyInArrow(_count_votes, keys.add("most", "long").add("total", "long"))

@@ -15,7 +15,7 @@ from firmroll.operators.skew import spread
 from firmroll.operators.synonyms import propose_synonyms
 from firmroll.plans.common import Location, Stored, output_store
 from firmroll.sources.dictionaries import load_dictionary
-from firmroll.sources.scratch import materialize
+from firmroll.sources.scratch import materialize, short_lived_shuffles
 from firmroll.sources.store import TableStore
 from firmroll.sources.tables import read_table, scan_registry
 
@@ -24,10 +24,11 @@ def _train_and_predict(
     vocabulary: DataFrame, rows: DataFrame, store: TableStore, model: str
 ) -> DataFrame:
     """Learn from the labelled rows that are not ``held_out``, store the model, predict the rest."""
-    vocabulary = materialize(vocabulary)
     trains = F.isnotnull("label") & ~F.col("held_out")
-    TokenClassifier.train(vocabulary, rows.where(trains)).save(store, model)
-    return TokenClassifier.load(store, model).predict(vocabulary, rows.where(~trains))
+    with short_lived_shuffles(rows.sparkSession):
+        vocabulary = materialize(vocabulary)
+        TokenClassifier.train(vocabulary, rows.where(trains)).save(store, model)
+        return TokenClassifier.load(store, model).predict(vocabulary, rows.where(~trains))
 
 
 def sector_prediction(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

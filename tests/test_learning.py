@@ -1,10 +1,13 @@
 """The learning jobs, judged on held-out rows and on structure planted for the test."""
 
+import re
 from collections import Counter
+from math import ceil
 from random import Random
 
 import pytest
 
+from firmroll.operators import classifier
 from firmroll.operators.classifier import TokenClassifier, vocabularies
 from firmroll.operators.clustering import cluster_by_words, word_features
 from firmroll.operators.dictionary import Dictionary
@@ -16,6 +19,7 @@ from tests.support import (
     TERMS,
     assert_same_rows,
     dicts,
+    explained,
     frame,
     read_rows,
     run_sql,
@@ -51,6 +55,37 @@ def test_a_token_keeps_its_vote_for_every_label_that_it_makes_likelier(spark):
     assert weights.where("token = 'shared'").count() == 8
 
 
+def test_votes_add_up_in_blocks_without_a_row_for_each_id_and_label(spark, monkeypatch):
+    monkeypatch.setattr(classifier, "WORDS_PER_BLOCK", 100, raising=False)
+    random = Random(1)
+    known = [f"word{stem}{ending}" for stem in "abcdefgh" for ending in "xyz"]
+    texts = [" ".join(random.choices(known, k=6)) for _ in range(120)]
+    vocabulary = vocabularies(frame(spark, "key int, text string", enumerate(texts)), "key", "text")
+    examples = frame(spark, "id int, label int", [(n, n % 9) for n in range(60)])
+    weights = tuples(TokenClassifier.train(vocabulary, examples).weights)
+    expected = []
+    for key in range(60, 120):
+        tokens = [token for word in set(texts[key].split()) for token in (word, f"{word[:5]}-")]
+        votes = Counter()
+        for token, label, weight in weights:
+            votes[label] += tokens.count(token) * ceil(weight * 1e9)
+        best = min(votes, key=lambda label: (-votes[label], label))
+        expected.append((key, best, votes[best] / votes.total()))
+    model = TokenClassifier(frame(spark, "token string, label int, weight double", weights))
+    predicted = model.predict(vocabulary, frame(spark, "id int", zip(range(60, 120))))
+    assert_same_rows(predicted, expected)
+    assert not re.search(r"hashpartitioning\(id#\d+, label#", explained(predicted))
+
+
+def test_a_tie_goes_to_the_lowest_label_and_a_block_may_know_no_token(spark, monkeypatch):
+    monkeypatch.setattr(classifier, "WORDS_PER_BLOCK", 1)
+    weights = [("a", "ž", 0.5), ("a", "z", 0.5), (None, "usual", 0.25)]
+    model = TokenClassifier(frame(spark, "token string, label string, weight double", weights))
+    texts = frame(spark, "id int, text string", enumerate("abcd"))
+    predicted = model.predict(vocabularies(texts, "id", "text"), texts.select("id"))
+    assert_same_rows(predicted, [(0, "z", 0.5), *((key, "usual", 0.25) for key in (1, 2, 3))])
+
+
 def test_sectors_of_held_out_organizations_are_mostly_right(spark, folder):
     known = {row["id"] for row in read_rows(folder, "activity_codes")}
     codes = {row["id"]: row["main_activity_code_id"] for row in read_rows(folder, "organizations")}

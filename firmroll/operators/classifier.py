@@ -15,13 +15,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from firmroll.functions.text import stem, words
-from firmroll.operators.skew import lookup, split_large_groups
+from firmroll.operators.skew import lookup, split_large_groups, task_count
 from firmroll.session import max_group_rows
 from firmroll.sources.scratch import materialize
 from firmroll.sources.store import TableStore
 
 # Added to a token's count, so that a rare token is not trusted fully.
 SMOOTHING = 3
+# A task takes apart about this many texts or lists of words, however many there are in all.
+TEXTS_PER_TASK = 125_000
 # Rows are predicted in blocks of about this many words. A token's votes reach each block once.
 WORDS_PER_BLOCK = 500_000
 
@@ -32,7 +34,7 @@ def vocabularies(texts: DataFrame, key: str, text: str) -> DataFrame:
     An id with too many texts for one task gets several rows, which share no word.
     """
     rows = texts.select(F.col(key).alias("id"), F.col(text).alias("text"))
-    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = task_count(rows, TEXTS_PER_TASK)
     small, large = split_large_groups(rows, ["id"], max_group_rows(rows.sparkSession))
     own_words = F.array_distinct(words(F.array_join(F.collect_list("text"), " ")))
     whole = small.repartition(n_tasks, "id").groupBy("id").agg(own_words.alias("words"))
@@ -92,8 +94,9 @@ class TokenClassifier:
         priors = examples.groupBy("label").agg(
             (F.count("*") / examples.agg(F.count("*")).scalar()).alias("prior")
         )
+        divided = vocabulary.repartition(task_count(vocabulary, TEXTS_PER_TASK), "id")
         counts = (
-            vocabulary.join(examples.select("id", "label"), "id")
+            divided.join(examples.select("id", "label"), "id")
             .select(F.explode("words").alias("word"), "label")
             .groupBy("word", "label")
             .count()

@@ -30,15 +30,26 @@ def split_large_groups(
 
     Costs one pre-aggregated pass over the key columns, which must not be null.
     """
+    large = large_keys(rows, key, max_rows)
+    if large is None:
+        return rows, None
+    return rows.join(large, list(key), "left_anti"), rows.join(large, list(key), "left_semi")
+
+
+def large_keys(rows: DataFrame, key: Sequence[str], max_rows: int) -> DataFrame | None:
+    """The keys with more than ``max_rows`` rows, ready to be joined, or None if there is none."""
     large = rows.groupBy(*key).count().where(F.col("count") > max_rows).select(*key)
     first_keys = large.limit(MAX_BROADCAST_KEYS + 1).toArrow()
     if len(first_keys) == 0:
-        return rows, None
+        return None
     if len(first_keys) <= MAX_BROADCAST_KEYS:
-        large = F.broadcast(rows.sparkSession.createDataFrame(first_keys))
-    else:
-        large = materialize(large)
-    return rows.join(large, list(key), "left_anti"), rows.join(large, list(key), "left_semi")
+        return F.broadcast(rows.sparkSession.createDataFrame(first_keys))
+    return materialize(large)
+
+
+def task_count(rows: DataFrame, rows_per_task: int) -> int:
+    """How many tasks give each about ``rows_per_task`` rows at most, and every core a task."""
+    return max(rows.sparkSession.sparkContext.defaultParallelism, -(-rows.count() // rows_per_task))
 
 
 def before_fan_out(rows: DataFrame, *key: str) -> DataFrame:

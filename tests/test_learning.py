@@ -13,6 +13,7 @@ from firmroll.operators.clustering import cluster_by_words, word_features
 from firmroll.operators.dictionary import Dictionary
 from firmroll.operators.synonyms import propose_synonyms
 from firmroll.plans import common_sql, learning, stages_sql
+from firmroll.session import MAX_GROUP_ROWS
 from firmroll.sources.store import TableStore
 from tests.awkward import awkward_tables
 from tests.support import (
@@ -86,6 +87,18 @@ def test_a_tie_goes_to_the_lowest_label_and_a_block_may_know_no_token(spark, mon
     assert_same_rows(predicted, [(0, "z", 0.5), *((key, "usual", 0.25) for key in (1, 2, 3))])
 
 
+def test_more_texts_get_more_tasks_and_an_oversized_id_is_divided(spark, configure, monkeypatch):
+    monkeypatch.setattr(classifier, "TEXTS_PER_TASK", 2, raising=False)
+    rows = [(max(key, 39), f"all own{key}") for key in range(80)]
+    texts = frame(spark, "key int, text string", rows)
+    assert vocabularies(texts, "key", "text").rdd.getNumPartitions() >= 40
+    configure(MAX_GROUP_ROWS, 10)
+    lists = tuples(vocabularies(texts, "key", "text"))
+    pairs = {(key, word) for key, text in rows for word in text.split()}
+    assert sorted((key, word) for key, own in lists for word in own) == sorted(pairs)
+    assert max(len(own) for _, own in lists) < 10
+
+
 def test_sectors_of_held_out_organizations_are_mostly_right(spark, folder):
     known = {row["id"] for row in read_rows(folder, "activity_codes")}
     codes = {row["id"]: row["main_activity_code_id"] for row in read_rows(folder, "organizations")}

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from firmroll import schemas
 from firmroll.functions.companies import address_line, company_number
 from firmroll.operators.keyed import first_per_key, require_fields
-from firmroll.operators.skew import lookup
+from firmroll.operators.skew import large_keys, lookup
 from firmroll.register import Register
 from firmroll.session import activity_collation, max_group_rows
 
@@ -85,7 +85,7 @@ def compose_addresses(entries: DataFrame) -> DataFrame:
 
 def latest_address(entries: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Each organization's newest address: its entry, its one-line form and its place."""
-    latest = compose_addresses(latest_entries(entries, scope))
+    latest = latest_entries(compose_addresses(entries), scope)
     return latest.select(*_owner(scope), "entry_id", "address", "municipality", "district")
 
 
@@ -93,39 +93,55 @@ def concat_activities(entries: DataFrame, scope: Sequence[str] = ()) -> DataFram
     """Each organization's descriptions as one sorted ``business_activity``, and ``n_entries``.
 
     Repeats and empty descriptions stay, nulls are skipped. The order is by code point unless the
-    session names a collation. The keys alone are counted first; unless that shows an oversized
-    organization, one shuffle does all the rest.
+    session names a collation. The keys alone are counted first. One shuffle then does all the rest,
+    except for oversized organizations.
     """
     spark, owner = entries.sparkSession, _owner(scope)
     collation = activity_collation(spark)
     order = [F.collate("description", collation), "description"] if collation else ["description"]
-    runs = entries.selectExpr(*owner, "description", "1L AS n_entries", "string(NULL) AS text")
-    if not _oversized(runs, owner).isEmpty():
-        runs = _with_ranges_joined(runs, owner, order)
-    joined = _join_runs(runs, owner, order)
+    entries = entries.select(*owner, "description")
+    large = large_keys(entries, owner, max_group_rows(spark))
+    if large is None:
+        joined = entries.groupBy(*owner).agg(*_whole_run(order, F.lit(True)))
+    else:
+        joined = _join_in_ranges(entries, large, order)
     return joined.selectExpr(*owner, "text AS business_activity", "n_entries")
 
 
-def _oversized(runs: DataFrame, owner: Sequence[str]) -> DataFrame:
-    is_large = F.sum("n_entries") > max_group_rows(runs.sparkSession)
-    return runs.groupBy(*owner).agg(is_large.alias("is_large")).where("is_large")
+def _whole_run(order: Sequence[Column | str], included: Column) -> list[Column]:
+    """Aggregates for a group's ``n_entries`` and the ``text`` of its ``included`` descriptions."""
+    is_described = included & F.isnotnull("description")
+    # Bare strings travel in much less space than structs do.
+    is_bare = len(order) == 1
+    listed = F.collect_list(F.when(is_described, F.col(order[0]) if is_bare else F.struct(*order)))
+    descriptions = F.sort_array(listed) if is_bare else F.sort_array(listed)["description"]
+    text = F.when(F.size(listed) > 0, F.array_join(descriptions, ACTIVITY_SEPARATOR))
+    return [text.alias("text"), F.count("*").alias("n_entries")]
 
 
-def _with_ranges_joined(
-    runs: DataFrame, owner: Sequence[str], order: Sequence[Column | str]
+def _join_in_ranges(
+    entries: DataFrame, large: DataFrame, order: Sequence[Column | str]
 ) -> DataFrame:
-    """Turn repeats into counts, and let many tasks sort and join each oversized organization.
+    """Join descriptions, with many tasks sorting and joining each of the ``large`` organizations.
 
-    The task that builds its row then only lines up those pieces.
+    The shuffle that finishes all others only turns their repeats into counts. The task that builds
+    such an organization's row then only lines up its pieces.
     """
-    counted = runs.groupBy(*owner, "description", "text").agg(F.sum("n_entries").alias("n_entries"))
-    # All uses of the counts read one shuffle, so the descriptions are scanned once. Semi and anti
-    # joins would not do: the optimizer moves them below the aggregate.
-    marked = counted.join(_oversized(counted, owner), list(owner), "left")
-    ranged = marked.where("is_large").repartitionByRange(*owner, *order)
+    owner, marked = large.columns, F.isnotnull("mark")
+    # Both uses of the runs read one shuffle, so the descriptions are scanned once. For that they
+    # must need the same aggregates in the same order, which this condition ensures by coming first.
+    is_large = (F.count("mark") == F.count("*")).alias("is_large")
+    runs = (
+        entries.join(large.withColumn("mark", F.lit(True)), owner, "left")
+        .withColumn("repeated", F.when(marked, F.col("description")))
+        .groupBy(*owner, "repeated")
+        .agg(is_large, *_whole_run(order, ~marked))
+        .withColumnRenamed("repeated", "description")
+    )
+    ranged = runs.where("is_large").repartitionByRange(*owner, *order)
     ranged = ranged.withColumn("_range", F.spark_partition_id())
-    pieces = _join_runs(ranged, [*owner, "_range"], order).drop("_range")
-    return marked.where("is_large IS NULL").drop("is_large").unionByName(pieces)
+    lined_up = _join_runs(_join_runs(ranged, [*owner, "_range"], order), owner, order)
+    return runs.where("NOT is_large").drop("is_large").unionByName(lined_up)
 
 
 def _join_runs(runs: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -173,12 +189,19 @@ def lookup_sector(organizations: DataFrame, codes: DataFrame) -> DataFrame:
     return organizations.join(sectors, "main_activity_code_id", "left")
 
 
-def join_attributes(named: DataFrame, state: Register, scope: Sequence[str] = ()) -> DataFrame:
-    """Add each organization's sector, address and activities, null where it has none."""
+def join_attributes(
+    named: DataFrame, state: Register, scope: Sequence[str] = (), hot_keys: bool = True
+) -> DataFrame:
+    """Add each organization's sector, address and activities, null where it has none.
+
+    If ``named`` is known to have no ``hot_keys``, the texts are joined where they were gathered.
+    """
+    owner, sectored = _owner(scope), lookup_sector(named, state.activity_codes)
     addresses = latest_address(state.address_entries, scope).drop("entry_id")
     activities = concat_activities(state.activity_entries, scope).drop("n_entries")
-    attributes = addresses.join(activities, _owner(scope), "full")
-    return lookup(lookup_sector(named, state.activity_codes), attributes, _owner(scope), "left")
+    if hot_keys:
+        return lookup(sectored, addresses.join(activities, owner, "full"), owner, "left")
+    return sectored.join(addresses, owner, "left").join(activities, owner, "left")
 
 
 def organization_profiles(state: Register) -> DataFrame:
@@ -187,11 +210,16 @@ def organization_profiles(state: Register) -> DataFrame:
 
 
 def join_identifiers(
-    organizations: DataFrame, identifier_entries: DataFrame, scope: Sequence[str] = ()
+    organizations: DataFrame,
+    identifier_entries: DataFrame,
+    scope: Sequence[str] = (),
+    hot_keys: bool = True,
 ) -> DataFrame:
     """One row per numbered identifier entry of the given organizations."""
     identifiers = format_identifiers(identifier_entries).select(*_owner(scope), "ipo", "ico")
-    return lookup(identifiers, organizations, _owner(scope))
+    if hot_keys:
+        return lookup(identifiers, organizations, _owner(scope))
+    return identifiers.join(organizations, _owner(scope))
 
 
 def number_owners(claims: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -224,10 +252,14 @@ def companies_of(state: Register, scope: Sequence[str] = ()) -> DataFrame:
     """One profile per ico in a state of the register, with its place and ``n_rows``.
 
     Owners are settled before addresses and activities join, so long texts never shuffle by ico.
+    They are joined where they were gathered, unless an organization has too many numbers for that.
     """
+    identifiers = state.identifier_entries
+    max_rows = max_group_rows(identifiers.sparkSession)
+    hot_keys = large_keys(identifiers, _owner(scope), max_rows) is not None
     named = named_organizations(state.organizations, state.name_entries, scope)
-    owners = number_owners(join_identifiers(named, state.identifier_entries, scope), scope)
-    return _without_coordinates(join_attributes(owners, state, scope))
+    owners = number_owners(join_identifiers(named, identifiers, scope, hot_keys), scope)
+    return _without_coordinates(join_attributes(owners, state, scope, hot_keys))
 
 
 def current_companies(register: Register) -> DataFrame:

@@ -21,6 +21,9 @@ from firmroll.errors import SourceError, WriteConflictError
 from firmroll.sources.files import Files
 from firmroll.sources.tables import empty_table
 
+# Every version stays on disk until a retention job runs, so stored tables are packed tightly.
+COMPRESSION = "zstd"
+
 _SORTABLE_TIME = "%Y%m%dT%H%M%S%f"
 
 
@@ -85,7 +88,7 @@ class TableStore:
     def write(self, rows: DataFrame) -> StoredTable:
         """Write rows to a new folder, which no reader sees until a version names it."""
         folder = self.new_folder()
-        rows.write.parquet(self.data_path(folder))
+        rows.write.parquet(self.data_path(folder), compression=COMPRESSION)
         return StoredTable.of(rows.schema, [folder])
 
     def read(self, table: StoredTable) -> DataFrame:

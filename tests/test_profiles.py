@@ -1,5 +1,6 @@
 """Consolidation cases with hand-worked answers, which a mistake shared with the SQL cannot pass."""
 
+import re
 from datetime import date
 
 import pytest
@@ -8,7 +9,7 @@ from firmroll import schemas
 from firmroll.operators import profiles
 from firmroll.register import Register
 from firmroll.session import ACTIVITY_COLLATION, MAX_GROUP_ROWS
-from tests.support import assert_same_rows, frame, tuples, utc
+from tests.support import assert_same_rows, explained, frame, tuples, utc
 
 Y2020, Y2021, Y2999 = date(2020, 1, 1), date(2021, 1, 1), date(2999, 1, 1)
 
@@ -128,3 +129,29 @@ def test_a_past_state_includes_an_entry_but_not_an_organization_on_its_last_day(
     states = profiles.past_states(register_of(spark, cases), [date(2019, 12, 31), Y2020, Y2021])
     companies = profiles.companies_of(states, ["as_of"]).select("as_of", "business_name")
     assert_same_rows(companies, [(Y2020, "Then"), (Y2020, "Usual")])
+
+
+def test_an_oversized_organization_does_not_make_the_others_travel_again(spark, configure):
+    configure(MAX_GROUP_ROWS, 10)
+    rows = [(owner, f"trade {n}") for owner in range(100) for n in range(5 if owner else 12)]
+    joined = profiles.concat_activities(frame(spark, "activity_entries", [*rows, (0, None)]))
+    found = {owner: (text, n_entries) for owner, text, n_entries in joined.collect()}
+    assert found[0] == ("; ".join(sorted(f"trade {n}" for n in range(12))), 13)
+    assert len(found) == 100 and found[1] == ("; ".join(f"trade {n}" for n in range(5)), 5)
+    rows_of_a_shuffle = r"ShuffleQueryStage.*rowCount=(\d+)\)\n[ :+-]*Exchange"
+    shuffled = re.findall(rows_of_a_shuffle, explained(joined))
+    assert 100 <= sum(map(int, shuffled)) < 250
+
+
+def test_texts_are_joined_in_place_unless_an_organization_has_too_many_numbers(spark, configure):
+    case = {
+        "identifier_entries": [{"ipo": number} for number in range(3)],
+        "activity_entries": [{"description": "trade"}],
+    }
+    register = register_of(spark, [case])
+    expected = [(f"{number:08}", "trade", None) for number in range(3)]
+    for max_rows, is_routed in (3, False), (2, True):
+        configure(MAX_GROUP_ROWS, max_rows)
+        companies = profiles.current_companies(register)
+        assert ("_route" in explained(companies)) == is_routed
+        assert_same_rows(companies.select("ico", "business_activity", "address"), expected)

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from firmroll.operators.sifting import sift
+
 
 def all_filled(*columns: str) -> Column:
     """True if no column is null or ''. White space counts as a value."""
@@ -49,8 +51,9 @@ def upsert(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFra
 def replace_groups(stored: DataFrame, groups: DataFrame, key: str) -> DataFrame:
     """Stored rows, with those of each key in ``groups``, null included, replaced by its rows."""
     keys = groups.select(F.col(key).alias("_key")).distinct()
-    others = stored.join(keys, F.col(key).eqNullSafe(F.col("_key")), "left_anti")
-    return others.unionByName(groups)
+    suspects, others = sift(stored, groups, [key])
+    cleared = suspects.join(keys, F.col(key).eqNullSafe(F.col("_key")), "left_anti")
+    return others.unionByName(cleared).unionByName(groups)
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

@@ -25,6 +25,7 @@ from firmroll.operators.tagging import tag_rows
 from firmroll.publishing import stored_register
 from firmroll.publishing.stored_register import COMPANIES, TABLES
 from firmroll.register import Register
+from firmroll.sources.buckets import unshuffled_writes
 from firmroll.sources.scratch import current_scratch, materialize, scratch_scope
 from firmroll.sources.store import TableStore, Version
 from firmroll.sources.tables import list_files, read_files, scan_registry
@@ -127,7 +128,7 @@ def catch_up(
 
 
 def _update(store: TableStore, change: Callable[[Version], None]) -> Version:
-    with scratch_scope(store.spark):
+    with scratch_scope(store.spark), unshuffled_writes(store.spark):
         return store.update(change)
 
 

@@ -16,6 +16,7 @@ from firmroll import schemas
 from firmroll.concurrency import run_together
 from firmroll.operators import profiles
 from firmroll.operators.keyed import replace_groups, union_all, upsert
+from firmroll.operators.sifting import without_keys
 from firmroll.operators.skew import lookup
 from firmroll.register import Register
 from firmroll.sources.buckets import BucketedTable
@@ -87,7 +88,7 @@ def replace_companies(version: Version, numbers: DataFrame, companies: DataFrame
     """Put ``companies`` in place of the stored ones with these numbers, which may end unowned."""
 
     def change(stored: DataFrame) -> DataFrame:
-        return stored.join(numbers, "ico", "left_anti").unionByName(companies)
+        return without_keys(stored, numbers, ["ico"]).unionByName(companies)
 
     COMPANIES.rewrite(version, numbers, change)
 

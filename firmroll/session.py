@@ -1,5 +1,8 @@
 """The recommended Spark session and the library's own session settings."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 MAX_GROUP_ROWS = "spark.firmroll.maxGroupRows"
@@ -8,6 +11,7 @@ MAX_BATCH_BYTES = "spark.firmroll.maxBatchBytes"
 STATE_BUCKETS = "spark.firmroll.stateBuckets"
 ACTIVITY_COLLATION = "spark.firmroll.activityCollation"
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 # Settings that cannot be changed in a running session. Recording the Python call site of every
 # column expression would double the time it takes to build a plan.
@@ -40,6 +44,20 @@ def build_session(name: str = "firmroll", settings: dict[str, str] | None = None
     return spark
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
+    """Change a session setting for the block. Queries that run meanwhile see it too."""
+    earlier = spark.conf.get(key)
+    if earlier == str(value):
+        yield
+        return
+    spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, earlier)
+
+
 def max_group_rows(spark: SparkSession) -> int:
     """The most rows of one key that a single task may put in order."""
     return int(spark.conf.get(MAX_GROUP_ROWS, "10000"))

@@ -6,15 +6,28 @@ ordinary joins and writes those instead. All other buckets stay where they are.
 """
 
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmroll.operators.keyed import upsert
+from firmroll.operators.sifting import sift, without_keys
 from firmroll.operators.skew import lookup
-from firmroll.session import state_buckets
-from firmroll.sources.store import StoredTable, Version
+from firmroll.session import OPEN_FILES, setting, state_buckets
+from firmroll.sources.store import COMPRESSION, StoredTable, Version
+
+# The most buckets that one task writes side by side; each open file has buffers of its own.
+MAX_OPEN_BUCKETS = 32
+
+
+def unshuffled_writes(spark: SparkSession) -> AbstractContextManager:
+    """Let tasks write straight into the buckets, unless there are over ``MAX_OPEN_BUCKETS``.
+
+    That saves a shuffle of every written row, and costs a file for each task and bucket.
+    """
+    return setting(spark, OPEN_FILES, MAX_OPEN_BUCKETS + 1)
 
 
 @dataclass(frozen=True)
@@ -33,7 +46,8 @@ class BucketedTable:
         if table.n_buckets and table.folders:
             table = _only(table, self._touched(keys, table.n_buckets))
         rows = version.store.read(table)
-        return lookup(rows, keys.select(*self.by), self.by, "left_semi").select(*rows.columns)
+        suspects, _ = sift(rows, keys, self.by)
+        return lookup(suspects, keys.select(*self.by), self.by, "left_semi").select(*rows.columns)
 
     def replace(self, version: Version, rows: DataFrame) -> None:
         """Write the whole table anew."""
@@ -51,7 +65,7 @@ class BucketedTable:
     def remove(self, version: Version, rows: DataFrame, key: Sequence[str]) -> None:
         """Take out stored rows, given by their ``key`` and their dividing columns."""
         if version.tables[self.name].folders:
-            self.rewrite(version, rows, lambda stored: stored.join(rows, list(key), "left_anti"))
+            self.rewrite(version, rows, lambda stored: without_keys(stored, rows, key))
 
     def upsert(self, version: Version, rows: DataFrame) -> None:
         """Overwrite or insert rows, given once each, where the dividing columns are the key."""
@@ -81,8 +95,10 @@ class BucketedTable:
     def _write(self, version: Version, rows: DataFrame, n_buckets: int, kept: list[str]) -> None:
         store = version.store
         folder = store.new_folder()
-        filed = rows.withColumn("bucket", self._bucket(n_buckets)).hint("rebalance", "bucket")
-        filed.write.partitionBy("bucket").parquet(store.data_path(folder))
+        filed = rows.withColumn("bucket", self._bucket(n_buckets))
+        if n_buckets >= int(rows.sparkSession.conf.get(OPEN_FILES)):
+            filed = filed.hint("rebalance", "bucket")
+        filed.write.partitionBy("bucket").parquet(store.data_path(folder), compression=COMPRESSION)
         names = store.files.names(store.data_path(folder))
         added = [f"{folder}/{name}" for name in names if name.startswith("bucket=")]
         table = StoredTable.of(rows.schema, [*kept, *added])

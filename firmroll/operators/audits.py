@@ -15,10 +15,13 @@ from firmroll.operators import profiles
 from firmroll.operators.dictionary import Dictionary
 from firmroll.operators.keyed import dedupe_last, require_fields, union_all
 from firmroll.operators.loading import has_contact, obsolete_cache_rows
-from firmroll.operators.skew import lookup
+from firmroll.operators.skew import lookup, task_count
 from firmroll.operators.tagging import DEFAULT_LIMIT
 from firmroll.register import Register
 
+# A task of the quality report groups about this many entries, however long the histories are.
+ENTRIES_PER_TASK = 250_000
+
 _BOOKKEEPING = ("entry_id", "updated_at")
 _PLACE = "folded_address"
 _PLACEMENT = ("organization_id", "effective_from", "effective_to")
@@ -85,12 +88,15 @@ def renumbered_contacts(register: Register, cache: DataFrame) -> DataFrame:
 
 def entry_quality(register: Register, export_date: date) -> DataFrame:
     """For each history table, how many rows fail each check. A row may fail several."""
+    histories = register.histories()
+    n_tasks = {name: task_count(rows, ENTRIES_PER_TASK) for name, rows in histories.items()}
 
     def distinct_entries(name: str, entries: DataFrame) -> DataFrame:
         content = [column for column in entries.columns if column not in _BOOKKEEPING]
         values = [F.col(column).cast("string") for column in content if column not in _PLACEMENT]
         is_blank = F.concat_ws("", *values) == ""
-        copies = entries.groupBy(*content).count()
+        # Nearly all entries differ, so counting before the shuffle would hold a whole split.
+        copies = entries.repartition(n_tasks[name], *content).groupBy(*content).count()
         return copies.select(
             F.lit(name).alias("table_name"), *_PLACEMENT, is_blank.alias("is_blank"), "count"
         )
@@ -107,13 +113,13 @@ def entry_quality(register: Register, export_date: date) -> DataFrame:
     }
     amounts = {name: F.when(holds, F.col("count")) for name, holds in checks.items()}
     amounts["n_repeats"] = F.col("count") - 1
-    histories = register.histories()
     known = register.organizations.selectExpr("id AS organization_id", "true AS is_known")
     # Summing per organization comes before the join, so the join has no hot key.
     per_organization = (
         union_all(distinct_entries(name, rows) for name, rows in histories.items())
         .groupBy("table_name", "organization_id")
         .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+        .repartition(sum(n_tasks.values()), "organization_id")
         .join(known, "organization_id", "left")
         .withColumn("n_orphans", F.when(F.isnull("is_known"), F.col("n_orphans")))
     )

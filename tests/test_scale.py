@@ -3,17 +3,18 @@
 import io
 import re
 from contextlib import redirect_stdout
+from datetime import date
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
 from firmroll import schemas
-from firmroll.operators import intervals, skew
+from firmroll.operators import audits, intervals, skew
 from firmroll.operators.skew import lookup, split_large_groups, spread
 from firmroll.plans import history, history_sql, profiles, profiles_sql, tagging
 from firmroll.session import MAX_GROUP_ROWS
-from tests.support import assert_same_rows, explained, frame, run_sql
+from tests.support import assert_same_rows, explained, frame, named_register, run_sql
 
 
 @pytest.mark.parametrize(
@@ -76,6 +77,18 @@ def test_only_oversized_groups_are_set_apart(spark, monkeypatch, broadcast_keys)
     assert (small.count(), large.count()) == (2, 3)
 
 
+def test_a_longer_history_is_searched_for_repeats_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(audits, "ENTRIES_PER_TASK", 2, raising=False)
+    n_tasks = spark.sparkContext.defaultParallelism + 9
+    register = named_register(spark, [(number, "Bar") for number in range(n_tasks)])
+    doubled = register.narrow(lambda rows: rows, lambda rows: rows.union(rows))
+    report = audits.entry_quality(doubled, date(2025, 1, 1))
+    by_content = r"hashpartitioning\(organization_id#\w+, name#.*, (\d+)\)"
+    assert re.findall(by_content, explained(report)) == [str(n_tasks)]
+    names = report.where("table_name = 'name_entries'").select("n_rows", "n_repeats")
+    assert_same_rows(names, [(2 * n_tasks, n_tasks)])
+
+
 def test_a_scan_with_enough_splits_is_not_shuffled(spark):
     wide = spark.range(0, 100, 1, spark.sparkContext.defaultParallelism)
     assert spread(wide) is wide

@@ -1,21 +1,31 @@
 """Running array code inside Spark tasks, on a bounded amount of text at a time."""
 
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
 from itertools import pairwise
 from math import prod
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firmroll.session import setting
+
 # Array code needs many times the memory of its text, so it gets about this much at once.
 SLICE_BYTES = 1 << 20
+# A batch on its way to Python is held several times over, outside the executor's heap.
+BATCH_BYTES = 3 << 20
 # The cells of a summed array travel in blocks of this many, each block under its own key.
 BLOCK_CELLS = 1024
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager:
+    """Have the actions in a block send about ``BATCH_BYTES`` to Python at a time."""
+    return setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> list[slice]:
     """Cut rows into ranges that hold at most ``max_bytes`` of text besides their first text."""
     return _slices([texts], max_bytes)

@@ -12,7 +12,6 @@ out of the join that looks up all others.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmroll.llm.batches import slices, text_udf
+from firmroll.llm.batches import slices, small_batches, text_udf
 from firmroll.llm.rows import row_key
 from firmroll.llm.vector_sums import packed, sum_vectors, unpacked
 from firmroll.llm.words import Words, flat_bytes, group_sums, mixed, offsets_of, string_hashes
@@ -35,8 +34,8 @@ CONTEXT_LENGTH = 127
 NEIGHBOUR_DISTANCES = (1, 2)
 # Means are taken as if a text had this many more words, so that a few words cannot look extreme.
 SHRINKAGE_WORDS = 4
-# A task sums this many slices of text before it sends their words on, this many at a time.
-SLICES_PER_SUM, WORDS_PER_BATCH = 32, 16_384
+# A task sums this many bytes of text before it sends their words on, this many at a time.
+BYTES_PER_SUM, WORDS_PER_BATCH = 32 << 20, 16_384
 # A longer word is never among those that are sent to every task.
 MAX_COMMON_WORD_BYTES = 32
 
@@ -78,7 +77,14 @@ class WordVectors:
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             parts = (batch["text"][rows] for batch in batches for rows in slices(batch["text"]))
-            while held := [_neighbours(texts) for texts in islice(parts, SLICES_PER_SUM)]:
+            held, n_bytes = [], 0
+            for texts in parts:
+                held.append(_neighbours(texts))
+                n_bytes += texts.nbytes
+                if n_bytes >= BYTES_PER_SUM:
+                    yield from _neighbour_sums(held, dimensions)
+                    held, n_bytes = [], 0
+            if held:
                 yield from _neighbour_sums(held, dimensions)
 
         def normalise(words: pa.Array, sums: np.ndarray) -> dict:
@@ -88,7 +94,7 @@ class WordVectors:
 
         partial_sums = docs.select("text").mapInArrow(count, "word string, sums binary")
         schema = "word string, count long, context binary"
-        with short_lived_shuffles(docs.sparkSession):
+        with short_lived_shuffles(docs.sparkSession), small_batches(docs.sparkSession):
             table = materialize(sum_vectors(partial_sums, 1 + dimensions, normalise, schema))
         return cls.of(table, dimensions, n_common)
 
@@ -119,7 +125,8 @@ class WordVectors:
         )
         summed = docs.select(row_key().alias("key"), summarise("text").alias("sums"))
         number = F.monotonically_increasing_id().alias("row")
-        rows = materialize(summed.select(number, "key", "sums.*"))
+        with small_batches(docs.sparkSession):
+            rows = materialize(summed.select(number, "key", "sums.*"))
         rare = lookup(rows.select("row", F.explode("rare").alias("word")), self.table, ["word"])
         contexts = sum_vectors(
             rare.select("row", "context").union(rows.select("row", "context")),
@@ -129,7 +136,9 @@ class WordVectors:
         )
         size = F.col("n_words") + SHRINKAGE_WORDS
         means = F.transform(F.concat("contexts", "surface"), lambda own: (own / size).cast("float"))
-        return rows.join(contexts, "row").select("key", means.alias("features"))
+        # After a broadcast join, a task would run these sums and the caller's next Python step at
+        # once, and the executor would keep two Python workers for each core from then on.
+        return rows.hint("merge").join(contexts, "row").select("key", means.alias("features"))
 
 
 def index_places(words: pa.Array, dimensions: int) -> np.ndarray:

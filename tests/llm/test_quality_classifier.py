@@ -8,13 +8,14 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from firmroll.llm import queries
+from firmroll.llm import queries, random_indexing
+from firmroll.llm.batches import BATCH_BYTES
 from firmroll.llm.network import Network, best_temperature
 from firmroll.llm.quality_classifier import classify_quality, train_quality_model
 from firmroll.llm.random_indexing import WordVectors, index_places
 from firmroll.llm.vector_sums import packed, unpacked
 from tests.llm.support import documents, intact, odd_rows, prose, spoiled, with_clashes, words_of
-from tests.support import dicts, frame, read_rows, sample_folder
+from tests.support import dicts, explained, frame, read_rows, sample_folder
 
 LABELS = "doc_id long, quality int"
 
@@ -158,3 +159,26 @@ def test_the_job_is_right_on_the_held_out_fold(spark):
     for label in (0, 1):
         right = [row["predicted"] == label for row in rows if labels.get(row["doc_id"]) == label]
         assert np.mean(right) > 0.9
+
+
+def test_a_shuffle_parts_the_pooling_from_the_next_python_step(spark):
+    docs = documents(spark, enumerate(["the cat sleeps", "the dog sleeps"]))
+    features = WordVectors.learn(docs).pool(docs)
+    features.collect()
+    above_the_sums = explained(features).partition("MapInArrow")[0]
+    assert "SortMergeJoin" in above_the_sums and "BroadcastHashJoin" not in above_the_sums
+
+
+def test_long_texts_reach_python_a_few_megabytes_at_a_time(spark, monkeypatch):
+    slices = random_indexing.slices
+
+    def slices_of_a_small_batch(texts: pa.Array) -> list[slice]:
+        if texts.nbytes > 2 * BATCH_BYTES:
+            raise MemoryError(texts.nbytes)
+        return slices(texts)
+
+    monkeypatch.setattr(random_indexing, "slices", slices_of_a_small_batch)
+    monkeypatch.setattr(random_indexing, "BYTES_PER_SUM", 4 << 20)
+    text = F.repeat(F.lit("w" * 99 + " "), 1000).alias("text")
+    vectors = WordVectors.learn(spark.range(0, 100, 1, 1).select(text))
+    assert dicts(vectors.table.select("count")) == [{"count": 100_000}]

Shuffle descriptions instead of words in large_dictionary_keywords

Symptom: Deriving the dictionary made the query shuffle about five times the size of its input.
Evidence: Every word travelled as a row of its own just to be made distinct per organization: 721,774 rows and 10.6 MB of the 24.6 MB shuffled.
Fix: Gather each organization's descriptions first, split them there, and join one list of distinct words per organization. Organizations with over 10,000 entries still go word by word, so that no task or row holds all of one.
Effect: at 1 GB of input CPU 777 -> 664 s, shuffle 2.37 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.59 GB, longest task 30 -> 20 s, peak JVM execution memory of a task 570 -> 235 MB; at 6 GB of input CPU 3576 -> 2409 s, shuffle 14.51 -> 8.16 GB, spill 4.78 -> 0.00 GB, read 2.05 -> 3.54 GB, longest task 61 -> 46 s, peak JVM execution memory of a task 1141 -> 294 MB; with hot keys, at 1 GB of input CPU 641 -> 552 s, shuffle 1.80 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.53 GB, longest task 21 -> 12 s, peak JVM execution memory of a task 503 -> 201 MB.

@@ -3,7 +3,7 @@
 ``texts`` is a table of companies with ``ico`` and ``search_text``.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmroll.functions.lists import distinct_values
@@ -13,7 +13,7 @@ from firmroll.operators.activities import folded_activities
 from firmroll.operators.dictionary import Dictionary
 from firmroll.operators.keyed import first_per_key, top_per_key
 from firmroll.operators.profiles import current_entries
-from firmroll.operators.skew import lookup
+from firmroll.operators.skew import lookup, split_large_groups
 from firmroll.sources.scratch import materialize
 
 # A suggested term has at least this many code points and is seen in this many of the segment's
@@ -27,6 +27,9 @@ MIN_DERIVED_LENGTH = 5
 MIN_DERIVED_ORGANIZATIONS = 2
 DERIVED_MIN_HITS = 2
 
+# Up to this many entries of one organization are gathered into one row.
+MAX_GATHERED_ENTRIES = 10_000
+
 
 def _with_labels(texts: DataFrame, dictionary: Dictionary, name: str) -> DataFrame:
     scored = tagging.count_rule_hits(texts, dictionary)
@@ -158,14 +161,9 @@ def derive_terms(organizations: DataFrame, activity_entries: DataFrame) -> DataF
     coded = organizations.where("main_activity_code_id IS NOT NULL").selectExpr(
         "id AS organization_id", "main_activity_code_id AS rule_pos"
     )
-    vocabulary = (
-        folded_activities(activity_entries.where("organization_id IS NOT NULL"))
-        .select("organization_id", F.explode(words("activity")).alias("term"))
-        .where(F.length("term") >= MIN_DERIVED_LENGTH)
-        .distinct()
-    )
     uses = (
-        lookup(vocabulary, coded, ["organization_id"])
+        lookup(_vocabularies(activity_entries), coded, ["organization_id"])
+        .select("rule_pos", F.explode("terms").alias("term"))
         .groupBy("term", "rule_pos")
         .count()
         .where(F.col("count") >= MIN_DERIVED_ORGANIZATIONS)
@@ -176,3 +174,32 @@ def derive_terms(organizations: DataFrame, activity_entries: DataFrame) -> DataF
         F.lit(DERIVED_MIN_HITS).alias("min_hits"),
         "term",
     )
+
+
+def _vocabularies(activity_entries: DataFrame) -> DataFrame:
+    """Each organization's distinct long words as ``terms``, in several rows if it is very large.
+
+    Descriptions are brought together before they are split, so that a word does not travel as a
+    row of its own. Only the words of very large organizations do, to be shared among the tasks.
+    """
+
+    def long_words(text: Column) -> Column:
+        distinct = F.array_distinct(words(text))
+        return F.filter(distinct, lambda word: F.length(word) >= MIN_DERIVED_LENGTH)
+
+    entries = activity_entries.where("organization_id IS NOT NULL")
+    ordinary, large = split_large_groups(entries, ["organization_id"], MAX_GATHERED_ENTRIES)
+    gathered = (
+        folded_activities(ordinary.repartition("organization_id"))
+        .groupBy("organization_id")
+        .agg(long_words(F.concat_ws(" ", F.collect_set("activity"))).alias("terms"))
+    )
+    if large is None:
+        return gathered
+    single_words = (
+        folded_activities(large)
+        .select("organization_id", F.explode(long_words(F.col("activity"))).alias("term"))
+        .distinct()
+        .select("organization_id", F.array("term").alias("terms"))
+    )
+    return gathered.unionByName(single_words)
